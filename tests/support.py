@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import io
+import itertools
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,15 +20,52 @@ from pyspark.sql.types import StructType
 
 from txrisk import schemas
 from txrisk.graph.edges import DETECTOR_COLUMNS, TransferGraph
+from txrisk.models.bundle import ModelSettings
+from txrisk.models.classifiers import BoostingSettings, ForestSettings
 from txrisk.plans.inputs import TABLES
+from txrisk.sources.tables import Table
 
 NOON = datetime(2025, 3, 7, 12, tzinfo=timezone.utc)
 
+# For tests of what happens around the models. One test fits them at their full size.
+SMALL_MODELS = ModelSettings(ForestSettings(trees=20, max_depth=8), BoostingSettings(trees=6, max_depth=4))
+
 
 def ago(**length: float) -> datetime:
     return NOON - timedelta(**length)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, Any]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def failing_write(table_name: str, at_call: int = 1, after_writing: bool = False) -> Iterator[None]:
+    """Make one append to the named table fail, as if the job had died just before or after it."""
+    append, calls = Table.append, itertools.count(1)
+
+    def unreliable(table: Table, rows: DataFrame, batch: str | None = None) -> None:
+        fails = table.path.endswith(table_name) and next(calls) == at_call
+        if after_writing or not fails:
+            append(table, rows, batch)
+        if fails:
+            raise OSError("made-up failure")
+
+    with mock.patch.object(Table, "append", unreliable):
+        yield
+
+
 def frame(spark: SparkSession, schema: StructType | str, records: Iterable[dict]) -> DataFrame:
     """A DataFrame of ``records``; fields that a record leaves out are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -40,6 +81,12 @@ def column(df: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in records(df, *(order or [name]))]
 
 
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def transfer(seq: int, **changes: Any) -> dict:
     """A valid raw transfer."""
     return {

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.times import HOUR, instant
 from txrisk.operators.joins import HotKeys
 from txrisk.operators.ordering import first_per_key
-from txrisk.session import materialize_measured
+from txrisk.session import in_session, iteration_session, materialize_measured
 
 FLOW_COLUMNS = ("src", "dst", "amount")
 DETECTOR_COLUMNS = ("transaction_id", *FLOW_COLUMNS, "event_time", "is_fraud")
@@ -46,6 +46,10 @@ class TransferGraph:
     def where(self, condition: Column) -> TransferGraph:
         return replace(self, edges=self.edges.where(condition))
 
+    def for_iteration(self) -> TransferGraph:
+        """The same graph in a session that is sized for looping over it."""
+        return replace(self, edges=in_session(iteration_session(self.edges.sparkSession, self.size), self.edges))
+
 
 def first_edges(stored_edges: DataFrame) -> DataFrame:
     """Of several edges for one transaction, which redeliveries can leave behind, the first written."""

@@ -95,6 +95,11 @@ def stratified_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int
     return rows.withColumn("split_name", F.when(is_test, "test").otherwise("train"))
 
 
+def split_history(lines: DataFrame) -> DataFrame:
+    """The training set of the history lines, split as usual."""
+    return stratified_split(training_set(lines).rows)
+
+
 def part(split: DataFrame, name: str) -> DataFrame:
     """The ``train`` or ``test`` rows of a split."""
     return split.where(F.col("split_name") == name)

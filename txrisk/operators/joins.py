@@ -27,6 +27,7 @@ class HotKeys:
     """
 
     values: tuple[str, ...] = ()
+    salts: int = 1
 
     @classmethod
     def of(cls, df: DataFrame, *columns: str, size: int | None = None) -> HotKeys:
@@ -47,7 +48,7 @@ class HotKeys:
             .where(F.col("count") >= needed)
             .orderBy(F.desc("count"), "key")
         )
-        return cls(tuple(row.key for row in busiest.take(MAX_HOT_KEYS)))
+        return cls(tuple(row.key for row in busiest.take(MAX_HOT_KEYS)), 4 * shuffle_partitions(df.sparkSession))
 
     def join(
         self, rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
@@ -81,7 +82,7 @@ class HotKeys:
         for name in on:
             if df.schema[name].dataType == TEXT:
                 is_hot &= F.col(name).isin(*self.values)
-        return F.when(is_hot, 2 * shuffle_partitions(df.sparkSession)).otherwise(1)
+        return F.when(is_hot, self.salts).otherwise(1)
 
 
 def without_known(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:

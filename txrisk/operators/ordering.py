@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType
 from txrisk.session import SLICE_ROWS, cached, setting, shuffle_partitions
 
 MAX_CUTS = 50_000
-_CUTS_PER_PARTITION = 8
+_CUTS_PER_PARTITION = 32
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -117,14 +117,17 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 def _sliced(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, bool]:
     """Add ``_slice`` and ``_continues`` (the key goes on in the next slice); tell if any cut was made."""
     position = F.struct(*key, *order)
-    cuts = _sample_cuts(df.select(position.alias("cut")))
-    if cuts is None:
+    positions = df.select(position.alias("cut"))
+    sampled = set(_sample_cuts(positions))
+    if not sampled:
         return df.withColumn("_slice", F.lit(0)), False
+    cut_list = ArrayType(positions.schema["cut"].dataType)
+    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(sampled)}]"), cut_list, _EXACT_JSON))
 
     def narrow(passed: Column, step: Column) -> Column:
         return F.when(F.try_element_at(cuts, passed + step) <= position, passed + step).otherwise(passed)
 
-    halving_steps = F.lit([2**power for power in reversed(range(_cut_limit(df).bit_length()))])
+    halving_steps = F.lit([2**power for power in reversed(range(len(sampled).bit_length()))])
     next_cut = F.get(cuts, F.col("_slice"))
     continues = next_cut.isNotNull()
     for name in key:
@@ -133,18 +136,16 @@ def _sliced(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> tuple[Da
     return sliced.withColumn("_continues", continues), True
 
 
-def _cut_limit(df: DataFrame) -> int:
-    return min(MAX_CUTS, 2 * _CUTS_PER_PARTITION * shuffle_partitions(df.sparkSession))
-
-
-def _sample_cuts(positions: DataFrame) -> Column | None:
-    """A sorted array constant of hash-picked positions, or ``None`` if the input is too small for one."""
-    stride, limit = setting(positions.sparkSession, SLICE_ROWS), _cut_limit(positions)
-    draw = F.xxhash64("cut")
-    with cached(positions.where(draw % stride == 0)) as candidates:
-        thinning = math.ceil(2 * candidates.count() / limit)
-        if not thinning:
-            return None
-        picked = candidates.where(draw % (stride * thinning) == 0).orderBy(draw).limit(limit)
-        as_json = picked.agg(F.to_json(F.collect_set("cut"), _EXACT_JSON)).first()[0]
-    return F.sort_array(F.from_json(F.lit(as_json), ArrayType(positions.schema["cut"].dataType), _EXACT_JSON))
+def _sample_cuts(positions: DataFrame) -> list[str]:
+    """Hash-picked positions as JSON: a few per shuffle partition, or none if the input is small."""
+    spark = positions.sparkSession
+    stride, limit = setting(spark, SLICE_ROWS), min(MAX_CUTS, _CUTS_PER_PARTITION * shuffle_partitions(spark))
+    draw = F.col("draw")
+    candidates = positions.select(F.xxhash64("cut").alias("draw"), F.to_json("cut", _EXACT_JSON).alias("cut"))
+    candidates = candidates.where(draw % stride == 0)
+    picked = candidates.take(limit + 1)
+    if len(picked) > limit:
+        with cached(candidates):
+            thinning = math.ceil(2 * candidates.count() / limit)
+            picked = candidates.where(draw % (stride * thinning) == 0).orderBy(draw).take(limit)
+    return [row.cut for row in picked]

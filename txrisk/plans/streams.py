@@ -12,12 +12,13 @@ from txrisk.graph.edges import first_edges
 from txrisk.graph.scan import LOGGED_COUNTS, listed_transactions
 from txrisk.jobs.dashboard import latest_snapshot
 from txrisk.jobs.end_to_end import run_end_to_end
-from txrisk.jobs.training import train_and_evaluate
+from txrisk.models.bundle import ModelSettings
 from txrisk.operators.dashboard import snapshot_fields
 from txrisk.operators.rules import Rules
 from txrisk.plans import inputs
 from txrisk.plans.graph import agents
 from txrisk.plans.inputs import STORES_AS_OF, TOPIC_AS_OF, imported_stores, read, replayed_stores, replayed_topic
+from txrisk.plans.training import fitted_models
 from txrisk.session import scratch_folder
 from txrisk.sources.messages import decode_messages
 from txrisk.sources.stores import Stores
@@ -84,10 +85,12 @@ def stream_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.rule_hits.read()
 
 
-def stream_score_to_alert_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_to_alert_file(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """The votes on every valid message, and how many lines it put into the alert file."""
     stores = imported_stores(spark, data_dir)
-    topic, models = replayed_topic(spark, data_dir), _saved_models(spark, data_dir)
+    topic, models = replayed_topic(spark, data_dir), _saved_models(spark, data_dir, settings)
     consume(spark, topic, stores.root, models, sinks=ALERT_FILE_ONLY, drain=True)
     return _with_alert_lines(stores.scores.read(), stores, "seq").select(
         "seq",
@@ -101,10 +104,10 @@ def stream_score_to_alert_file(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_score_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_to_stores(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Each transaction that the consumer logged into empty stores, with its edge and its alert."""
     stores = imported_stores(spark, data_dir)
-    consume(spark, replayed_topic(spark, data_dir), stores.root, _saved_models(spark, data_dir), drain=True)
+    consume(spark, replayed_topic(spark, data_dir), stores.root, _saved_models(spark, data_dir, settings), drain=True)
     logged = stores.transactions.read().select(
         "transaction_id", "sender_id", "receiver_id", "amount", "tx_type", "kafka_offset", "created_at"
     )
@@ -171,16 +174,18 @@ def stream_graph_scan(spark: SparkSession, data_dir: str, as_of: datetime = STOR
     return findings.join(confirmed, finding, "left").fillna(0, ["confirmed_alerts"]).join(logged, "pattern")
 
 
-def detect_fraud_end_to_end(spark: SparkSession, data_dir: str, as_of: datetime = TOPIC_AS_OF) -> DataFrame:
+def detect_fraud_end_to_end(
+    spark: SparkSession, data_dir: str, as_of: datetime = TOPIC_AS_OF, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """The state of new stores after training, consuming the topic, scanning and reporting."""
     csv_path, topic = inputs.history_csv(spark, data_dir), replayed_topic(spark, data_dir)
     folder = scratch_folder(spark, "system")
-    return run_end_to_end(spark, csv_path, topic, f"{folder}/models", f"{folder}/stores", as_of, numbered=True)
+    return run_end_to_end(spark, csv_path, topic, f"{folder}/models", f"{folder}/stores", as_of, settings, numbered=True)
 
 
-def _saved_models(spark: SparkSession, data_dir: str) -> str:
+def _saved_models(spark: SparkSession, data_dir: str, settings: ModelSettings) -> str:
     path = scratch_folder(spark, "models")
-    train_and_evaluate(spark, inputs.history_csv(spark, data_dir), path, numbered=True)
+    fitted_models(spark, data_dir, settings).save(spark, path)
     return path
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txrisk.jobs.training import retrain_with_feedback, train_and_evaluate
 from txrisk.models import dataset
-from txrisk.models.bundle import ModelBundle
+from txrisk.models.bundle import ModelBundle, ModelSettings
 from txrisk.models.classifiers import fit_boosted_trees, fit_forest, with_fraud_probability
 from txrisk.models.isolation import fit_isolation_forest
 from txrisk.operators.alerts import with_decision
@@ -41,18 +41,18 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.class_weights(dataset.part(_split(spark, data_dir), "train"))
 
 
-def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_random_forest(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """The training set scored by the forest that was fitted to its train rows."""
     split = _split(spark, data_dir)
-    scored = with_fraud_probability(split, fit_forest(dataset.part(split, "train")), "rf_score")
-    return scored.select("line_pos", "label", "split_name", "rf_score")
+    forest = fit_forest(dataset.part(split, "train"), settings.forest)
+    return with_fraud_probability(split, forest, "rf_score").select("line_pos", "label", "split_name", "rf_score")
 
 
-def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_boosted_trees(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """The training set scored by the boosted trees that were fitted to its train rows."""
     split = _split(spark, data_dir)
-    scored = with_fraud_probability(split, fit_boosted_trees(dataset.part(split, "train")), "xgb_score")
-    return scored.select("line_pos", "label", "split_name", "xgb_score")
+    boosted = fit_boosted_trees(dataset.part(split, "train"), settings.boosting)
+    return with_fraud_probability(split, boosted, "xgb_score").select("line_pos", "label", "split_name", "xgb_score")
 
 
 def train_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +68,9 @@ def detect_unlabelled_anomalies(spark: SparkSession, data_dir: str) -> DataFrame
     return fit_isolation_forest(transfers, "seq").transform(transfers).drop(*FEATURES)
 
 
-def score_topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_topic_backlog(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """All valid messages scored in one batch, with the three votes and the decision."""
-    models = ModelBundle.fit(dataset.part(_split(spark, data_dir), "train"))
+    models = fitted_models(spark, data_dir, settings)
     transfers = materialize(clean(decode_messages(read(spark, data_dir, "topic_messages"))).drop("msg_value"))
     return with_decision(models.vote(featurize(transfers))).select(
         "seq",
@@ -85,10 +85,10 @@ def score_topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def save_and_load_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def save_and_load_models(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """The votes on the training set before the models are saved and after they are loaded again."""
     scored, path = _split(spark, data_dir), scratch_folder(spark, "models")
-    fitted = ModelBundle.fit(dataset.part(scored, "train"))
+    fitted = ModelBundle.fit(dataset.part(scored, "train"), settings)
     fitted.save(spark, path)
     for moment, models in (("before", fitted), ("after", ModelBundle.load(spark, path))):
         names = {"rf_score": f"rf_{moment}", "xgb_score": f"xgb_{moment}", "iso_flag": f"iso_{moment}"}
@@ -102,9 +102,12 @@ def save_and_load_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_and_evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_evaluate_models(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
     """The held-out measures of the three models, which are trained from the CSV history and saved."""
-    return train_and_evaluate(spark, history_csv(spark, data_dir), scratch_folder(spark, "models"), numbered=True)
+    csv_path, model_path = history_csv(spark, data_dir), scratch_folder(spark, "models")
+    return train_and_evaluate(spark, csv_path, model_path, settings=settings, numbered=True)
 
 
 def retrain_with_confirmed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,5 +118,9 @@ def retrain_with_confirmed_alerts(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def fitted_models(spark: SparkSession, data_dir: str, settings: ModelSettings) -> ModelBundle:
+    return ModelBundle.fit(dataset.part(_split(spark, data_dir), "train"), settings)
+
+
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dataset.stratified_split(build_training_set(spark, data_dir))
+    return dataset.split_history(read(spark, data_dir, "history_lines"))

@@ -27,7 +27,7 @@ _DEFAULTS = {
     # Largest measured size of a key list that is still broadcast.
     BROADCAST_BYTES: 32 * 1024 * 1024,
     # Rows per partition or file, where the library sizes these from a row count.
-    PARTITION_ROWS: 50_000,
+    PARTITION_ROWS: 20_000,
 }
 
 
@@ -115,6 +115,29 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def in_session(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df``, to be planned with the settings of ``spark`` instead of those of its own session."""
+    return empty_frame(spark, df.schema).union(df)
+
+
+def iteration_session(spark: SparkSession, rows: int) -> SparkSession:
+    """A sibling session for loops over about ``rows`` rows; the caller's settings stay untouched.
+
+    All its shuffles have the same, fixed width. Data that is partitioned once then stays aligned from
+    step to step, also across checkpoints, which adaptive execution would undo.
+    """
+    sibling = spark.newSession()
+    inherited = {name: setting(spark, name) for name in _DEFAULTS}
+    fixed = {
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": partitions_for(spark, rows),
+    }
+    for name, value in (inherited | fixed).items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

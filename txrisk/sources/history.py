@@ -29,7 +29,9 @@ _LINE = record(
     is_fraud=TEXT,
     is_flagged_fraud=TEXT,
 )
-_HEADER = r'\A﻿?"?step"?,'
+_HEADER = r'\A"?step"?,'
+_FIELD = r'(?:"[^"]*+")*+[^,]*+'
+_KNOWN_FIELDS = rf"\A(?:{_FIELD},){{0,{len(_LINE) - 1}}}{_FIELD}"
 _LABELS = ("is_fraud", "is_flagged_fraud")
 
 
@@ -90,8 +92,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         feed_source=F.lit("paysim"),
     )
     unreadable = [F.col(name).isNull() for name in ("step", *MONEY_COLUMNS, *_LABELS)]
+    # Surplus fields are ignored. They are taken off first, because the parser fails on very many.
+    known_fields = F.regexp_extract("csv_line", _KNOWN_FIELDS, 0)
     return (
-        lines.withColumn("_cells", evaluated_once(F.from_csv("csv_line", _LINE.simpleString(), {"escape": '"'})))
+        lines.withColumn("_cells", evaluated_once(F.from_csv(known_fields, _LINE.simpleString(), {"escape": '"'})))
         .select(*lines.columns, F.inline(F.array(F.struct(*fields))))
         .withColumn("is_malformed", F.greatest(*unreadable))
     )

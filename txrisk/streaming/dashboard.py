@@ -17,6 +17,7 @@ from txrisk.functions.times import resolve_time
 from txrisk.jobs.dashboard import publish_snapshot
 from txrisk.operators import reports
 from txrisk.operators.dashboard import DashboardInputs
+from txrisk.operators.ordering import top_per_key
 from txrisk.operators.tallies import alert_tallies, merge_tallies, transaction_tallies
 from txrisk.sources.stores import Stores
 from txrisk.sources.tables import Table
@@ -36,12 +37,12 @@ def refresh_dashboard(
     """
     stores = Stores(spark, store_path)
     alerts = stores.alerts.read_stream()
-    confirmed = alerts.unionByName(stores.confirmations.read_stream(), allowMissingColumns=True)
+    listed = alerts.unionByName(stores.confirmations.read_stream(), allowMissingColumns=True)
     arrivals = side_by_side(
         transactions=transaction_tallies(stores.transactions.read_stream()),
         alerts=alert_tallies(alerts),
-        recent=alerts.select(*reports.RECENT_COLUMNS),
-        confirmed=confirmed.where(F.col("graph_pattern").isNotNull()).select(*reports.CONFIRMED_COLUMNS),
+        recent=listed.select(*reports.RECENT_COLUMNS),
+        confirmed=listed.where(F.col("graph_pattern").isNotNull()).select(*reports.CONFIRMED_COLUMNS),
         scans=stores.scan_log.read_stream(),
     )
     work_path = stores.work_folder("dashboard")
@@ -61,10 +62,13 @@ def _inputs(digest: DataFrame) -> DashboardInputs:
 
 
 def _condensed(inputs: DashboardInputs, horizon: datetime) -> DataFrame:
+    # An alert arrives a second time when it is confirmed, and that version replaces the first.
+    versions = reports.recent_alerts(inputs.recent, 2 * reports.RECENT_ALERTS)
+    current = top_per_key(versions, ["transaction_id"], [F.col("graph_pattern").isNull()], 1)
     return side_by_side(
         transactions=merge_tallies(inputs.transactions, horizon),
         alerts=merge_tallies(inputs.alerts, horizon),
-        recent=reports.recent_alerts(inputs.recent).drop("list_rank"),
+        recent=reports.recent_alerts(current).drop("list_rank"),
         confirmed=reports.confirmed_alerts(inputs.confirmed).drop("list_rank"),
         scans=reports.last_scan(inputs.scans),
     )

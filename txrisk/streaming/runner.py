@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.session import empty_frame, materialize
+from txrisk.session import in_session, materialize
 
 
 @dataclass(frozen=True)
@@ -51,9 +51,9 @@ def run_stream(
     spark = stream.sparkSession
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        # The batch is computed once, however often it is used, so state is updated once. The union
-        # moves it from the stream's own session, where adaptive execution is off, to the caller's.
-        rows = empty_frame(spark, rows.schema).union(materialize(rows))
+        # The batch is computed once, however often it is used, so state is updated once. It then
+        # leaves the stream's own session, where adaptive execution is off.
+        rows = in_session(spark, materialize(rows))
         handle(MicroBatch(rows, number, spark.sparkContext.getLocalProperty("sql.streaming.queryId")))
 
     trigger = {"availableNow": True} if drain else {"processingTime": f"{round(interval_seconds * 1000)} milliseconds"}
