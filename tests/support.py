@@ -81,6 +81,11 @@ def column(df: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in records(df, *(order or [name]))]
 
 
+def tuples(df: DataFrame, *names: str, by: str | None = None) -> list[tuple]:
+    """The named columns, or all, of each row."""
+    return [tuple(row[name] for name in names or row) for row in records(df, *([by] if by else []))]
+
+
 def plan_of(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         df.explain("formatted")
@@ -108,7 +113,7 @@ def transfer(seq: int, **changes: Any) -> dict:
 def message(seq: int, value: str | None = "", **changes: Any) -> dict:
     """A topic message with the given text, or else with a valid transfer."""
     fields = transfer(seq, **changes)
-    position = {"seq": fields.pop("seq"), "kafka_partition": 0, "kafka_offset": seq, "received_at": fields.pop("received_at")}
+    position = {name: fields.pop(name) for name in ("seq", "received_at")} | {"kafka_partition": 0, "kafka_offset": seq}
     fields["type"], fields["timestamp"] = fields.pop("tx_type"), fields.pop("event_time")
     return position | {"msg_value": json.dumps(fields) if value == "" else value}
 

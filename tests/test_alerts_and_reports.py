@@ -5,7 +5,7 @@ from math import ceil
 
 from pyspark.sql import functions as F
 
-from tests.support import NOON, ago, alert, assert_same_rows, column, frame, records
+from tests.support import NOON, ago, alert, assert_same_rows, column, frame, records, tuples
 from txrisk.operators import alerts, reports
 from txrisk.operators.balances import running_balances
 from txrisk.operators.scenarios import inject_patterns
@@ -35,7 +35,7 @@ def test_alerts_are_formatted_for_display(spark):
         alert("2", confidence=0.8, amount=0.0, fraud_pattern=""),
         alert("3", amount=1e15),
     ]
-    assert [tuple(row.values()) for row in records(alerts.alert_display(frame(spark, ALERTS, stored)), "transaction_id")] == [
+    assert tuples(alerts.alert_display(frame(spark, ALERTS, stored)), by="transaction_id") == [
         ("1", "Ç123456789...", "$1,234.13", "57%", "medium", "RING"),
         ("2", "A...", "$0.00", "80%", "high", "UNKNOWN"),
         ("3", "A...", "$1,000,000,000,000,000.00", "0%", "low", "UNKNOWN"),
@@ -46,7 +46,8 @@ def test_windows_include_both_ends_for_rows_and_for_merged_tallies(spark):
     ages = [-1e-6, 0, 1e-6, 60, 60.000001, 3600, 3600.000001, 7200, 90_000]
     rows = [alert(str(age), created_at=ago(seconds=age)) for age in ages]
     stored = frame(spark, TRANSACTIONS, rows), frame(spark, ALERTS, rows)
-    merged = [merge_tallies(tallies, ago(hours=6)) for tallies in (transaction_tallies(stored[0]), alert_tallies(stored[1]))]
+    tallied = transaction_tallies(stored[0]), alert_tallies(stored[1])
+    merged = [merge_tallies(tallies, horizon=ago(hours=6)) for tallies in tallied]
     for logged, alerted in (stored, merged):
         assert tuple(reports.summary_stats(logged, alerted, NOON).first()) == (9, 9, 100.0, 5, 3, 3)
         assert column(reports.alerts_over_time(alerted, NOON, hours=1), "alert_count", "bucket") == [1, 1, 2, 1]
@@ -75,10 +76,13 @@ def test_injected_scenarios_have_their_shapes(spark, data_dir):
     for row in added:
         scenarios[row["fraud_pattern"], row["scenario_no"]].append(row)
     shapes = {"cycle": (8, 3, 500, 5000), "ring": (7, 12, 100, 3000), "burst": (5, 20, 10, 500)}
-    assert Counter(kind for kind, _ in scenarios) == {kind: ceil(shape[0] * len(logged) / 1000) for kind, shape in shapes.items()}
+    expected_counts = {kind: ceil(per_mille * len(logged) / 1000) for kind, (per_mille, *_) in shapes.items()}
+    assert Counter(kind for kind, _ in scenarios) == expected_counts
     for (kind, _), rows in scenarios.items():
         _, size, lowest, highest = shapes[kind]
-        senders, receivers, amounts, times = ([row[name] for row in rows] for name in ("sender_id", "receiver_id", "amount", "event_time"))
+        senders, receivers, amounts, times = (
+            [row[name] for row in rows] for name in ("sender_id", "receiver_id", "amount", "event_time")
+        )
         assert [row["hop"] for row in rows] == list(range(1, size + 1))
         assert all(lowest <= amount == round(amount, 2) <= highest for amount in amounts)
         assert {*senders, *receivers} <= known and all(a != b for a, b in zip(senders, receivers))

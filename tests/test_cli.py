@@ -6,14 +6,16 @@ from txrisk.sources.stores import Stores
 
 def test_a_csv_file_travels_through_the_commands(spark, tmp_path, capsys):
     pairs = [("A", "B", 1), ("B", "A", 1), ("A", "M", 0)]
-    (tmp_path / "history.csv").write_text("".join(f"1,TRANSFER,5,{src},9,4,{dst},0,5,{label},0\n" for src, dst, label in pairs))
-    csv, topic, work, stores, export = (str(tmp_path / name) for name in ("history.csv", "topic", "work", "stores", "export"))
+    lines = [f"1,TRANSFER,5,{src},9,4,{dst},0,5,{label},0" for src, dst, label in pairs]
+    (tmp_path / "csv").write_text("\n".join(lines))
+    csv, topic, work, stores, export = (str(tmp_path / name) for name in ("csv", "topic", "work", "stores", "export"))
     for command in (
         ["publish", csv, topic, work, "--interval", "1"],
         ["consume", topic, stores, "--test-mode", "--drain"],
         ["scan", stores, "--cycle-hours", "0"],
         ["dashboard", stores],
-        ["export", stores, export],
+        ["compact", stores, f"{stores}-compact"],
+        ["export", f"{stores}-compact", export],
     ):
         main(command, spark)
     assert "total_transactions" in capsys.readouterr().out

@@ -8,7 +8,7 @@ from math import comb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, ago, alert, column, edge, edges_along, frame, graph_of, records
+from tests.support import NOON, ago, alert, column, edge, edges_along, frame, graph_of, records, tuples
 from txrisk.graph.cycle_census import accounts_in_cycles, cycle_edges
 from txrisk.graph.cycle_closures import closing_edges
 from txrisk.graph.cycles import CycleRule, detect_cycles
@@ -117,7 +117,7 @@ def test_cycles_per_account_are_counted_exactly(spark, as_if_large, max_depth):
     ]
     graph, rule = graph_of(spark, edges), CycleRule(max_depth, hours=None)
     census = accounts_in_cycles(graph, frame(spark, ALERTS, map(alert, alerted)), rule=rule)
-    assert [tuple(row.values()) for row in records(census, "account_id")] == expected
+    assert tuples(census, by="account_id") == expected
     assert column(cycle_edges(graph, rule=rule), "transaction_id") == sorted(set().union(*sent.values()))
 
 
@@ -125,21 +125,24 @@ def test_hubs_and_parallel_edges_do_not_multiply_the_work(spark):
     partners, parallel = 5_000, 2_000
     pair = [edge(20_000 + number, *("XY" if number % 2 else "YX"), 2) for number in range(2 * parallel)]
     graph = graph_of(spark, two_way_hub(partners) + pair)
-    counts = {row["account_id"]: row["cycle_count"] for row in records(accounts_in_cycles(graph, frame(spark, ALERTS, []), NOON))}
+    counts = dict(tuples(accounts_in_cycles(graph, frame(spark, ALERTS, []), NOON), "account_id", "cycle_count"))
     assert (counts["hub"], counts["p7"]) == (partners + comb(partners, 2), partners)
     assert counts["X"] == parallel**2 + 2 * comb(parallel, 2) ** 2
     assert column(detect_cycles(graph, NOON), "total_amount") == [8] * 50
 
 
-def test_an_edge_closes_the_timely_cycles_on_which_it_is_newest(spark, as_if_large):
+@pytest.mark.parametrize("new_edges", [400, 30])
+def test_an_edge_closes_the_timely_cycles_on_which_it_is_newest(spark, as_if_large, new_edges):
     edges = tangle(7, 60, [1, 2.5, 40, 77], size=14)
-    first_new = len(edges) // 2
+    edges += [edge(len(edges) + step, f"long{step}", f"long{(step + 1) % 5}") for step in range(5)]
+    first_new = len(edges) - new_edges
     closed = defaultdict(list)
     for cycle in every_cycle(edges):
         times, closer = [hop["event_time"] for hop in cycle], max(hop["edge_id"] for hop in cycle)
         if max(times) - min(times) < timedelta(hours=24) and closer >= first_new:
             closed[closer].append(cycle)
     graph = TransferGraph.of(graph_of(spark, edges).edges.withColumn("is_new", F.col("edge_id") >= first_new))
-    assert [tuple(row.values()) for row in records(closing_edges(graph).drop("transaction_id"), "edge_id")] == [
-        (closer, len(cycles), min(map(len, cycles)), max(map(total, cycles))) for closer, cycles in sorted(closed.items())
+    assert tuples(closing_edges(graph).drop("transaction_id"), by="edge_id") == [
+        (closer, len(cycles), min(map(len, cycles)), max(map(total, cycles)))
+        for closer, cycles in sorted(closed.items())
     ]

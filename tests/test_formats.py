@@ -10,7 +10,10 @@ from txrisk.schemas import HISTORY_LINES, MONEY_COLUMNS, RAW_TRANSACTIONS, TOPIC
 from txrisk.sources import history, topics
 from txrisk.sources.messages import decode_messages, encode_messages, with_archive_line
 
-HEADER = "step,type,amount,nameOrig,oldbalanceOrg,newbalanceOrig,nameDest,oldbalanceDest,newbalanceDest,isFraud,isFlagged"
+HEADER = (
+    "step,type,amount,nameOrig,oldbalanceOrg,newbalanceOrig,"
+    "nameDest,oldbalanceDest,newbalanceDest,isFraud,isFlaggedFraud"
+)
 LINE = "1,PAYMENT,9.5,C1,10,0.5,M1,0,9.5,0,0"
 
 
@@ -90,7 +93,8 @@ def test_encoded_messages_give_back_the_rows(spark, data_dir):
     spellings = {"nan": "NaN", "inf": "Infinity", "-inf": "-Infinity"}
     sent = records(inputs.read(spark, data_dir, "raw_transactions"), "seq")
     for row, encoded in zip(sent, records(intake.encode_messages(spark, data_dir), "seq"), strict=True):
-        expected = {name: row[name] for name in ("transaction_id", "sender_id", "receiver_id", "is_fraud", "fraud_pattern")}
+        expected = {name: row[name] for name in ("transaction_id", "sender_id", "receiver_id")}
+        expected |= {name: row[name] for name in ("is_fraud", "fraud_pattern")}
         expected |= {name: spellings.get(str(row[name]), row[name]) for name in MONEY_COLUMNS}
         expected |= {"timestamp": row["event_time"], "type": row["tx_type"], "source": row["feed_source"]}
         assert json.loads(encoded["msg_value"]) == expected

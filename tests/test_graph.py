@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support import ago, assert_same_rows, column, edge, edges_along, frame, graph_of, records, run_sql
+from tests.support import ago, assert_same_rows, column, edge, edges_along, frame, graph_of, records, run_sql, tuples
 from txrisk.graph.bursts import BurstRule, audit_bursts, detect_bursts
 from txrisk.graph.communities import community_summary, detect_rings
 from txrisk.graph.edges import TransferGraph
@@ -72,7 +72,7 @@ def test_a_later_transfer_hides_a_burst_only_from_the_live_check(spark, as_if_la
     burst = [edge(number, "A", "B", 1.5, event_time=ago(hours=2, seconds=number // 2)) for number in range(22)]
     graph = graph_of(spark, [*burst, edge(99, "A", "B")])
     assert records(detect_bursts(graph)) == []
-    assert [tuple(row.values()) for row in records(audit_bursts(graph))] == [("A", 4, 22, ago(hours=2), 33.0, False)]
+    assert tuples(audit_bursts(graph)) == [("A", 4, 22, ago(hours=2), 33.0, False)]
 
 
 def test_pagerank_follows_amounts_and_ignores_empty_transfers(spark):
@@ -95,7 +95,8 @@ def test_without_weight_every_account_stands_alone(spark, edges):
 
 def test_communities_do_not_depend_on_the_partitioning(spark, request):
     rng = random.Random(5)
-    edges = [edge(n, rng.choice("AAAABCDEFGHIJKL"), rng.choice("ABCDEFGHIJKL"), rng.choice([0.1, 0.2])) for n in range(30)]
+    accounts = "ABCDEFGHIJKL"
+    edges = [edge(n, rng.choice("AAA" + accounts), rng.choice(accounts), rng.choice([0.1, 0.2])) for n in range(30)]
     graph = graph_of(spark, edges)
     plain = louvain(graph).membership
     request.getfixturevalue("as_if_large")
@@ -117,7 +118,8 @@ def test_a_ring_needs_enough_senders_and_flags(spark):
     edges = edges_along("AB BC CA CD" + " EF FG GH HE EF FG GH HE EF HH" + " IJ JK KL LI" + " EA EZ")
     edges = [hop | {"is_fraud": hop["edge_id"] < 7 or hop["src"] == "I"} for hop in edges]
     grouping = [{"account_id": name, "community_id": index // 4} for index, name in enumerate("ABCDEFGHIJKL")]
-    (ring,) = records(detect_rings(graph_of(spark, edges), frame(spark, "account_id string, community_id long", grouping)))
+    membership = frame(spark, "account_id string, community_id long", grouping)
+    (ring,) = records(detect_rings(graph_of(spark, edges), membership))
     assert (ring["community_id"], ring["fraud_ratio"], ring["sample_accounts"]) == (1, 0.3, list("EFGH"))
 
 

@@ -42,12 +42,16 @@ def test_areas_handle_ties_and_a_missing_class(spark, as_if_large):
 def test_scores_that_crowd_into_one_bin_are_measured_exactly(spark):
     crowded = [(step % 7 == 0 or step > 80, 0.4 + step * 1e-9) for step in range(100)]
     spread = [(label, (score - 0.4) * 1e7) for label, score in crowded]
-    estimates = records(monitoring.approx_ranking_metrics(cases_of(spark, crowded=crowded, spread=spread), ["model_name"]))
+    cases = cases_of(spark, crowded=crowded, spread=spread)
+    estimates = records(monitoring.approx_ranking_metrics(cases, ["model_name"]))
     assert [(row["roc_auc"], row["pr_auc"]) for row in estimates] == [pytest.approx(exact_areas(crowded))] * 2
 
 
 def test_daily_estimates_are_within_their_errors(spark, data_dir):
-    labelled = "SELECT received_at::DATE AS day, * FROM model_votes JOIN raw_transactions USING (seq) WHERE is_fraud NOT NULL"
+    labelled = """
+        SELECT received_at::DATE AS day, *
+        FROM model_votes JOIN raw_transactions USING (seq) WHERE is_fraud IS NOT NULL
+    """
     votes = run_sql(labelled, data_dir).to_pylist()
     estimates = records(decisions.approx_ranking_metrics(spark, data_dir))
     assert len(estimates) == 2 * len({vote["day"] for vote in votes})

@@ -46,7 +46,8 @@ def test_the_split_reports_its_class_sizes(spark, data_dir):
 
 def test_skipped_lines_are_counted_and_steps_can_be_times(spark):
     texts = [f"{step},{kind},5,A,9,4,B,0,5,0,0" for step, kind in enumerate(["CASH OUT", "REFUND", "DEBIT", "Cash_In"])]
-    lines = frame(spark, HISTORY_LINES, [{"line_pos": n, "csv_line": text} for n, text in enumerate([*texts, "", "1,2"])])
+    texts += ["", "1,2"]
+    lines = frame(spark, HISTORY_LINES, [{"line_pos": n, "csv_line": text} for n, text in enumerate(texts)])
     built = dataset.training_set(lines, step_origin=NOON)
     assert (built.malformed_lines, built.invalid_lines) == (2, 1)
     assert column(built.rows, "sender_tx_frequency", "line_pos") == pytest.approx([0, 0, 2 / 180])
@@ -54,7 +55,8 @@ def test_skipped_lines_are_counted_and_steps_can_be_times(spark):
 
 def test_the_same_rows_give_the_same_forest(spark):
     rows = examples(spark, [float(n * 37 % 100) for n in range(200)])
-    scores = [with_fraud_probability(rows, fit_forest(train, SMALL_MODELS.forest), "score") for train in (rows, rows.repartition(5))]
+    forests = [fit_forest(train, SMALL_MODELS.forest) for train in (rows, rows.repartition(5))]
+    scores = [with_fraud_probability(rows, forest, "score") for forest in forests]
     assert_same_rows(*scores)
     with pytest.raises(ValueError, match="both fraud and normal"):
         fit_forest(rows.where(F.col("label") == 0))
@@ -69,7 +71,8 @@ def isolation_depths(values, sample, random, depth=0):
     if depth == 8 or len(sample) == 1:
         return np.full(len(values), depth + typical_depth(len(sample)))
     cut = random.uniform(sample.min(), sample.max())
-    below, above = (isolation_depths(values, side, random, depth + 1) for side in (sample[sample <= cut], sample[sample > cut]))
+    below = isolation_depths(values, sample[sample <= cut], random, depth + 1)
+    above = isolation_depths(values, sample[sample > cut], random, depth + 1)
     return np.where(values > cut, above, below)
 
 
@@ -120,7 +123,9 @@ def test_the_full_models_rank_held_out_fraud_well(spark, data_dir):
     assert anomaly["roc_auc"] is None
 
 
-@pytest.mark.parametrize("query, score", [(training.train_random_forest, "rf_score"), (training.train_boosted_trees, "xgb_score")])
+@pytest.mark.parametrize(
+    "query, score", [(training.train_random_forest, "rf_score"), (training.train_boosted_trees, "xgb_score")]
+)
 def test_a_classifier_scores_the_whole_training_set(spark, data_dir, query, score):
     scored = query(spark, data_dir, SMALL_MODELS).toPandas()
     assert scored.line_pos.is_unique and scored[score].between(0, 1).all()
@@ -148,6 +153,7 @@ def test_the_models_carry_over_to_the_topic(spark, data_dir):
 
 def test_feedback_is_added_to_the_train_rows_only(spark, data_dir):
     baseline, retrained = records(training.retrain_with_confirmed_alerts(spark, data_dir), "variant")
-    assert retrained["train_rows"] - baseline["train_rows"] == retrained["feedback_rows"] > baseline["feedback_rows"] == 0
+    assert retrained["feedback_rows"] > baseline["feedback_rows"] == 0
+    assert retrained["train_rows"] == baseline["train_rows"] + retrained["feedback_rows"]
     assert retrained["test_rows"] == baseline["test_rows"]
     assert min(baseline["roc_auc"], retrained["roc_auc"]) > 0.85

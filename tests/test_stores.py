@@ -4,9 +4,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import NOON, ago, alert, column, edge, edges_along, failing_write, frame, records, transfer
+from tests.support import NOON, ago, alert, column, edge, edges_along, failing_write, frame, records, transfer, tuples
 from txrisk import schemas
-from txrisk.jobs.export import AuditExport
+from txrisk.jobs.export import AuditExport, id_ranges
 from txrisk.jobs.scanning import scan_and_confirm
 from txrisk.operators.alerts import with_decision, with_flag
 from txrisk.operators.cleaning import clean
@@ -22,7 +22,8 @@ def stores(spark, tmp_path):
 
 def decided(spark, transfers):
     votes = {"rf_score": F.lit(0.912345), "xgb_score": F.lit(0.1), "iso_flag": F.lit(False)}
-    return with_flag(with_decision(clean(frame(spark, schemas.RAW_TRANSACTIONS, transfers)).withColumns(votes)), "label")
+    scored = clean(frame(spark, schemas.RAW_TRANSACTIONS, transfers)).withColumns(votes)
+    return with_flag(with_decision(scored), "label")
 
 
 def marks(spark, *entries):
@@ -32,7 +33,7 @@ def marks(spark, *entries):
 def test_an_interrupted_append_leaves_nothing_and_a_repeated_one_adds_nothing(spark, tmp_path):
     table = Table(spark, str(tmp_path), schemas.record(id=schemas.LONG))
     with pytest.raises(PySparkException, match="lost"):
-        table.append(spark.range(10).select(F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error("lost")).alias("id")), "one")
+        table.append(spark.range(10).selectExpr("if(id < 9, id, raise_error('lost')) AS id"), "one")
     assert list(tmp_path.iterdir()) == []
     for size in (3, 5):
         table.append(spark.range(size), "one")
@@ -42,7 +43,11 @@ def test_an_interrupted_append_leaves_nothing_and_a_repeated_one_adds_nothing(sp
 
 
 def test_the_first_write_wins_in_every_store(spark, stores):
-    first = [transfer(1, amount=-1.0, transaction_id="x"), transfer(2, transaction_id="x"), transfer(3, transaction_id="x", is_fraud=True, amount=3.0)]
+    first = [
+        transfer(1, transaction_id="x", amount=-1.0),
+        transfer(2, transaction_id="x"),
+        transfer(3, transaction_id="x", amount=3.0, is_fraud=True),
+    ]
     second = [transfer(0, transaction_id="x", amount=4.0, is_fraud=True), transfer(1, transaction_id="X", sender_id="")]
     for transfers in (decided(spark, first), decided(spark, second)):
         stores.add_transactions(transfers)
@@ -51,8 +56,8 @@ def test_the_first_write_wins_in_every_store(spark, stores):
         stores.add_alerts(transfers.where("flagged"))
     assert column(stores.transactions.read(), "amount") == [100, 100]
     assert column(stores.accounts.read(), "account_id") == ["", "A", "B"]
-    assert [(row["transaction_id"], row["is_fraud"]) for row in records(stores.read_edges(), "edge_id")] == [("x", False), ("X", False)]
-    assert [(row["amount"], row["rf_score"], row["is_fraud_label"]) for row in records(stores.read_alerts())] == [(3, 0.9123, 1)]
+    assert tuples(stores.read_edges(), "transaction_id", "is_fraud", by="edge_id") == [("x", False), ("X", False)]
+    assert tuples(stores.read_alerts(), "amount", "rf_score", "is_fraud_label") == [(3, 0.9123, 1)]
 
 
 def test_an_alert_line_is_nested_and_spells_out_nulls(spark, stores, tmp_path):
@@ -63,11 +68,12 @@ def test_an_alert_line_is_nested_and_spells_out_nulls(spark, stores, tmp_path):
 
 
 def test_an_alert_keeps_its_first_confirmation(spark, stores):
-    stores.alerts.append(frame(spark, schemas.ALERTS, [alert("a"), alert("b"), alert("c", graph_pattern="burst"), alert("d")]))
-    stores.confirm_alerts(marks(spark, (5, "a", "burst"), (5, "a", "ring"), (6, "a", "cycle"), (5, "b", "hub"), (5, "c", "cycle")))
+    stores.alerts.append(frame(spark, schemas.ALERTS, [*map(alert, "abd"), alert("c", graph_pattern="burst")]))
+    competing = [(5, "a", "burst"), (5, "a", "ring"), (6, "a", "cycle")]
+    stores.confirm_alerts(marks(spark, *competing, (5, "b", "hub"), (5, "c", "cycle")))
     stores.confirm_alerts(marks(spark, (1, "a", "cycle"), (7, "b", "burst"), (7, "d", "Cycle"), (7, "unknown", "ring")))
-    confirmed = records(stores.read_alerts(), "transaction_id")
-    assert [(row["graph_pattern"], row["confirmed_by_scan"]) for row in confirmed] == [("ring", 5), ("burst", 7), ("burst", None), (None, None)]
+    confirmed = tuples(stores.read_alerts(), "graph_pattern", "confirmed_by_scan", by="transaction_id")
+    assert confirmed == [("ring", 5), ("burst", 7), ("burst", None), (None, None)]
 
 
 def test_the_latest_mark_overwrites_an_edge(spark, stores, as_if_large):
@@ -87,7 +93,7 @@ def test_a_failed_scan_logs_nothing_and_is_finished_by_a_rerun(spark, stores):
     assert records(stores.scan_log.read()) == []
     for _ in range(2):
         scan_and_confirm(spark, stores.root, NOON)
-    assert [tuple(row.values()) for row in records(stores.scan_log.read())] == [(1, 1, 0, 0, 4, NOON)]
+    assert tuples(stores.scan_log.read()) == [(1, 1, 0, 0, 4, NOON)]
     assert column(stores.read_alerts(), "graph_pattern", "transaction_id") == ["cycle", None]
     assert column(stores.communities.read(), "community_id", "account_id") == list("AACC")
 
@@ -109,5 +115,13 @@ def test_the_export_refuses_what_the_typed_schema_cannot_hold(spark, tmp_path):
         export.add(frame(spark, schemas.TRANSACTIONS, logged), frame(spark, schemas.ALERTS, alerted))
     assert list(map(str, column(export.transactions.read(), "amount"))) == ["0.13", "100.00"]
     assert column(export.alerts.read(), "iso_flag") == [True]
-    assert column(export.refused_transactions.read(), "refusal", "transaction_id") == ["overflow", "missing_sender_id", "duplicate"]
+    refusals = dict(tuples(export.refused_transactions.read(), "transaction_id", "refusal"))
+    assert refusals == {"huge": "overflow", "nobody": "missing_sender_id", "twice": "duplicate"}
+    assert export.refused_transactions.read().count() == 3
     assert column(export.refused_alerts.read(), "refusal", "transaction_id") == ["orphan", "overflow"]
+
+
+def test_every_id_falls_into_exactly_one_range(spark):
+    ids = frame(spark, schemas.ALERTS, map(alert, ["", "0", "1", "9f", "A", "e", "f", "Ç"]))
+    matches = sum(F.expr(condition).cast("int") for condition in id_ranges())
+    assert set(column(ids.withColumn("matches", matches), "matches")) == {1}

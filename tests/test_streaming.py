@@ -1,4 +1,7 @@
-"""Streams must end up where the batch operators do, also when they die in the middle of a batch."""
+"""Streams must end up where the batch operators do, also when they die in the middle of a batch.
+
+The corrupt messages and the failures here are made up for the tests.
+"""
 
 import json
 import random
@@ -20,6 +23,7 @@ from tests.support import (
     message,
     records,
     transfer,
+    tuples,
 )
 from txrisk import schemas
 from txrisk.jobs.dashboard import latest_snapshot, publish_dashboard
@@ -48,7 +52,8 @@ def crash_and_resume(job, table_name, after_writing=True):
 
 
 def topic_of(spark, tmp_path, messages, per_batch):
-    return stage_replay(frame(spark, schemas.TOPIC_MESSAGES, messages), ["seq"], str(tmp_path / "topic"), per_batch).path
+    rows = frame(spark, schemas.TOPIC_MESSAGES, messages)
+    return stage_replay(rows, ["seq"], str(tmp_path / "topic"), per_batch).path
 
 
 def stores_with_edges(spark, tmp_path, edges, per_batch):
@@ -68,7 +73,7 @@ def test_sender_history_starts_warm_and_survives_a_restart(spark, tmp_path, as_i
     rng = random.Random(4)
     times = [None, "n/a", *map(str, range(1000, 1100))]
     transfers = [
-        transfer(seq, sender_id=rng.choice(["A", "A", "A", "", "B"]), amount=rng.uniform(-5, 99), event_time=rng.choice(times))
+        transfer(seq, sender_id=rng.choice([*"AAA", "", "B"]), amount=rng.uniform(-5, 99), event_time=rng.choice(times))
         for seq in range(80)
     ]
     raw, is_live = frame(spark, schemas.RAW_TRANSACTIONS, transfers), F.col("seq") >= 12
@@ -81,7 +86,8 @@ def test_sender_history_starts_warm_and_survives_a_restart(spark, tmp_path, as_i
 def test_the_consumer_scores_like_a_batch_and_resumes_between_its_writes(spark, tmp_path, model_path):
     drained = {"amount": 9000.0, "sender_balance_before": 9000.0, "sender_balance_after": 0.0, "is_fraud": True}
     messages = [message(seq, amount=float(seq)) for seq in range(1, 12)]
-    messages += [message(12, "{cut"), message(13, tx_type="refund"), message(14, transaction_id="t001", **drained), message(15, **drained)]
+    messages += [message(12, "{cut"), message(13, tx_type="refund")]
+    messages += [message(14, transaction_id="t001", **drained), message(15, **drained)]
     topic, stores = topic_of(spark, tmp_path, messages, per_batch=8), Stores(spark, str(tmp_path / "stores"))
     sinks = (*consumer.ALL_STORES, consumer.model_scores)
     crash_and_resume(
@@ -90,10 +96,12 @@ def test_the_consumer_scores_like_a_batch_and_resumes_between_its_writes(spark,
         after_writing=False,
     )
     transfers = featurize(clean(decode_messages(frame(spark, schemas.TOPIC_MESSAGES, messages))))
-    assert_same_rows(stores.scores.read(), ModelBundle.load(spark, model_path).vote(transfers).select(*stores.scores.schema.names))
+    batch_votes = ModelBundle.load(spark, model_path).vote(transfers)
+    assert_same_rows(stores.scores.read(), batch_votes.select(*stores.scores.schema.names))
     assert stores.transactions.read().count() == stores.edges.read().count() == 12
     assert column(stores.read_edges().where("is_fraud"), "transaction_id") == ["t015"]
-    assert column(stores.read_alerts(), "transaction_id") == column(stores.alert_file.read(), "transaction_id") == ["t001", "t015"]
+    assert column(stores.read_alerts(), "transaction_id") == ["t001", "t015"]
+    assert column(stores.alert_file.read(), "transaction_id") == ["t001", "t015"]
     assert column(stores.quarantine.read(), "reject_reason", "seq") == ["corrupt", "unknown_type"]
     assert column(stores.quarantine.read(), "msg_value", "seq")[0] == "{cut"
     assert tuple(consumer.run_report(stores).first())[:5] == (15, 2, 2, 2, 0)
@@ -117,7 +125,8 @@ def test_publishing_resumes_without_repeats(spark, tmp_path):
 
 
 def test_archive_and_quarantine_add_up_to_the_topic(spark, tmp_path):
-    topic = topic_of(spark, tmp_path, [message(1), message(2, None), message(3, '{"a":\n1}'), message(4, "[]")], per_batch=2)
+    messages = [message(1), message(2, None), message(3, '{"a":\n1}'), message(4, "[]")]
+    topic = topic_of(spark, tmp_path, messages, per_batch=2)
     archive = TopicArchive(spark, str(tmp_path / "archive"))
     crash_and_resume(lambda: archive.run(topic), "lines")
     assert [(row["seq"], row["transaction_id"]) for row in records(archive.read(), "seq")] == [(1, "t001"), (3, None)]
@@ -125,9 +134,15 @@ def test_archive_and_quarantine_add_up_to_the_topic(spark, tmp_path):
 
 
 def test_the_monitor_counts_on_across_batches(spark, tmp_path):
-    messages = [message(1, "{"), message(2, "{"), message(3, amount=None, is_fraud=True), message(4, amount=1234.5), message(5), message(6)]
-    topic, monitor, handled = topic_of(spark, tmp_path, messages, per_batch=2), TopicMonitor(spark, str(tmp_path / "monitor")), {}
-    crash_and_resume(lambda: monitor.run(topic, 2, lambda rows, name: handled.update({name: rows.count()}), drain=True), "totals")
+    messages = [message(1, "{"), message(2, "{"), message(3, amount=None, is_fraud=True)]
+    messages += [message(4, amount=1234.5), message(5), message(6)]
+    topic = topic_of(spark, tmp_path, messages, per_batch=2)
+    monitor, handled = TopicMonitor(spark, str(tmp_path / "monitor")), {}
+
+    def handler(rows, batch):
+        handled[batch] = rows.count()
+
+    crash_and_resume(lambda: monitor.run(topic, every=2, handler=handler, drain=True), "totals")
     assert [(row["feed_position"], row["display_line"]) for row in records(monitor.feed.read(), "seq")] == [
         (1, "fraud | A -> B | ? | unknown"),
         (2, "normal | A -> B | $1,234.50"),
@@ -142,15 +157,19 @@ def test_live_reports_follow_growing_stores(spark, tmp_path):
     for part in ([("a", 0), ("b", 90)], [("c", 70), ("late", 30_000)]):
         rows = [alert(name, created_at=ago(seconds=age), confidence=age / 1e5) for name, age in part]
         stores.transactions.append(frame(spark, schemas.TRANSACTIONS, rows))
-        stores.confirm_alerts(frame(spark, schemas.PATTERN_MARKS, [{"scan_id": 1, "transaction_id": "a", "graph_pattern": "ring"}]))
+        # The mark finds its alert only the second time, after the dashboard has shown it unconfirmed.
+        mark = {"scan_id": 1, "transaction_id": "a", "graph_pattern": "ring"}
+        stores.confirm_alerts(frame(spark, schemas.PATTERN_MARKS, [mark]))
         stores.alerts.append(frame(spark, schemas.ALERTS, rows[:1]))
         metrics.run(drain=True)
         refresh_dashboard(spark, stores.root, as_of=NOON, drain=True)
     assert [tuple(row.values())[1:] for row in records(metrics.counts.read(), "bucket")] == [(1, 0), (2, 1), (1, 1)]
 
-    (document,) = [json.loads(file.read_text()) for file in max((tmp_path / "dashboards").glob("batch=*")).glob("part-*")]
+    newest = max((tmp_path / "dashboards").glob("batch=*"))
+    (document,) = [json.loads(file.read_text()) for file in newest.glob("part-*")]
     assert len(document) == 8 and [row["transaction_id"] for row in document["graph_confirmed"]] == ["a"]
-    assert_same_rows(snapshot_fields(latest_snapshot(stores)), snapshot_fields(publish_dashboard(spark, stores.root, NOON)))
+    streamed = snapshot_fields(latest_snapshot(stores))
+    assert_same_rows(streamed, snapshot_fields(publish_dashboard(spark, stores.root, NOON)))
 
 
 def test_senders_enter_and_leave_the_burst_watch_list(spark, tmp_path):
@@ -163,14 +182,15 @@ def test_senders_enter_and_leave_the_burst_watch_list(spark, tmp_path):
         watch.run(drain=True)
     assert column(watch.read(), "account_id") == ["leaves"]
     watch.run(drain=True)
-    assert [tuple(row.values()) for row in records(watch.read())] == [("late", ago(minutes=1), 2, 200)]
+    assert tuples(watch.read()) == [("late", ago(minutes=1), 2, 200)]
 
 
 def test_a_late_edge_still_closes_its_cycle(spark, tmp_path):
-    edges = [edge(1, "A", "B", event_time=ago(days=9)), edge(2, "B", "A"), edge(3, "B", "A", event_time=ago(days=9, hours=23))]
+    edges = [edge(1, "A", "B", event_time=ago(days=9)), edge(2, "B", "A")]
+    edges.append(edge(3, "B", "A", event_time=ago(days=9, hours=23)))
     watch = CycleWatch(spark, stores_with_edges(spark, tmp_path, edges, per_batch=2).root)
     crash_and_resume(lambda: watch.run(drain=True), "counted_edges")
-    assert [tuple(row.values()) for row in records(watch.closures.read())] == [(3, "t003", 1, 2, 200)]
+    assert tuples(watch.closures.read()) == [(3, "t003", 1, 2, 200)]
 
 
 def test_each_batch_is_scanned_and_logged_once(spark, tmp_path):

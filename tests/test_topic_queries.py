@@ -2,7 +2,7 @@
 
 import json
 
-from tests.support import SMALL_MODELS, records, run_sql
+from tests.support import SMALL_MODELS, records, run_sql, tuples
 from txrisk.plans import intake_sql, streams
 
 
@@ -25,13 +25,14 @@ def test_the_archive_holds_every_decodable_message_whole(spark, data_dir):
         json.loads(row["msg_value"]) | {f"_{name}": row[name] for name in ("seq", "kafka_partition", "kafka_offset")}
         for row in run_sql(f"{decodable} ORDER BY seq", data_dir).to_pylist()
     ]
-    assert [json.loads(row["json_line"]) for row in records(streams.archive_topic_to_jsonl(spark, data_dir), "seq")] == expected
+    archived = records(streams.archive_topic_to_jsonl(spark, data_dir), "seq")
+    assert [json.loads(row["json_line"]) for row in archived] == expected
 
 
 def test_the_feed_shows_fraud_and_every_hundredth_message(spark, data_dir):
     decoded = run_sql(f"FROM ({intake_sql.DECODE_MESSAGES}) WHERE NOT is_corrupt ORDER BY seq", data_dir).to_pylist()
-    expected = [(row["seq"], position) for position, row in enumerate(decoded, 1) if row["is_fraud"] or position % 100 == 0]
-    assert [(row["seq"], row["feed_position"]) for row in records(streams.monitor_topic_feed(spark, data_dir), "seq")] == expected
+    expected = [(row["seq"], place) for place, row in enumerate(decoded, 1) if row["is_fraud"] or place % 100 == 0]
+    assert tuples(streams.monitor_topic_feed(spark, data_dir), "seq", "feed_position", by="seq") == expected
 
 
 def test_the_alert_file_has_one_line_per_flagged_delivery(spark, data_dir):
@@ -46,7 +47,8 @@ def test_the_alert_file_has_one_line_per_flagged_delivery(spark, data_dir):
 
 
 def test_the_stores_agree_after_scoring(spark, data_dir):
-    stored = streams.stream_score_to_stores(spark, data_dir, SMALL_MODELS).toPandas().set_index("transaction_id").sort_index()
+    stored = streams.stream_score_to_stores(spark, data_dir, SMALL_MODELS).toPandas()
+    stored = stored.set_index("transaction_id").sort_index()
     deliveries = valid_messages(data_dir).groupby("transaction_id")
     assert stored.amount.equals(deliveries.amount.first()) and (stored.edge_count == 1).all()
     assert ((stored.edge_flag == stored.has_alert) | (stored.has_alert & (deliveries.size() > 1))).all()
@@ -54,7 +56,8 @@ def test_the_stores_agree_after_scoring(spark, data_dir):
 
 
 def test_the_whole_system_finds_and_confirms_fraud(spark, data_dir):
-    overview, valid = streams.detect_fraud_end_to_end(spark, data_dir, settings=SMALL_MODELS).first(), valid_messages(data_dir)
+    overview = streams.detect_fraud_end_to_end(spark, data_dir, settings=SMALL_MODELS).first()
+    valid = valid_messages(data_dir)
     assert overview.rejected == run_sql("FROM topic_messages", data_dir).num_rows - len(valid)
     assert overview.total_transactions == valid.transaction_id.nunique()
     assert overview.total_accounts == len({*valid.sender_id, *valid.receiver_id})

@@ -58,7 +58,7 @@ def consume(spark: SparkSession, args: Namespace) -> Outcome:
         alert_source="label" if args.test_mode else "model",
         sinks=consumer.ALERT_FILE_ONLY if args.alert_file_only else consumer.ALL_STORES,
         rules=Rules() if args.rules else None,
-        group=args.group,
+        work_path=args.work,
         drain=args.drain,
     )
 
@@ -112,6 +112,11 @@ def export(spark: SparkSession, args: Namespace) -> Outcome:
         target.copy_to_database(args.jdbc_url)
 
 
+def compact(spark: SparkSession, args: Namespace) -> Outcome:
+    """Copy the stores to a new root with few, large files. Their writers must be stopped."""
+    Stores(spark, args.stores).compact_into(args.output)
+
+
 def run(spark: SparkSession, args: Namespace) -> Outcome:
     """Train if need be, drain the topic, scan the graph and publish the dashboard."""
     return run_end_to_end(spark, args.csv, args.topic, args.models, args.stores, args.as_of)
@@ -144,7 +149,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--test-mode", action="store_true", help="raise alerts from labels")
     options.add_argument("--alert-file-only", action="store_true", help="skip the log, graph and alert table")
     options.add_argument("--rules", action="store_true", help="also run the rule checks")
-    options.add_argument("--group", default="consumer", help="the name of this consumer's position in the topic")
+    options.add_argument("--work", help="the folder of this consumer's checkpoint; by default inside STORES")
 
     options = command(scan, "stores", streams=True, dated=True)
     options.add_argument("--every", type=float, nargs="?", const=60, metavar="SECONDS")
@@ -165,6 +170,7 @@ def build_parser() -> ArgumentParser:
     command(monitor, "topic", "output", streams=True)
     command(quality, "topic", "output", streams=True)
     command(export, "stores", "output").add_argument("--jdbc-url")
+    command(compact, "stores", "output")
     command(run, "csv", "topic", "models", "stores", dated=True)
     return parser
 

@@ -22,7 +22,7 @@ MAX_CENSUS_DEPTH = 5
 
 def cycle_edges(graph: TransferGraph, as_of: datetime | None = None, rule: CycleRule = CycleRule()) -> DataFrame:
     """The edges on at least one cycle."""
-    graph = rule.eligible(graph, as_of)
+    graph = graph.where(rule.admits(as_of))
     return _edges_of(graph, routes.find_loops(graph, rule.max_depth))
 
 
@@ -33,7 +33,7 @@ def accounts_in_cycles(
     of the edges that it sent lie on one and have an alert."""
     if rule.max_depth > MAX_CENSUS_DEPTH:
         raise ValueError(f"Cycles per account are counted up to a depth of {MAX_CENSUS_DEPTH}")
-    graph = rule.eligible(graph, as_of)
+    graph = graph.where(rule.admits(as_of))
     loops = routes.find_loops(graph, rule.max_depth, lambda edges: _link_amounts(edges, rule.max_depth))
     cycles = (
         _credited(loops, _cycles_on_route())

@@ -6,30 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import to_cents
+from txrisk.functions.structs import stacked
 from txrisk.functions.times import HOUR
 from txrisk.graph import routes
 from txrisk.graph.edges import TransferGraph
 from txrisk.session import materialize
 
+# Below this share of new edges, narrowing the graph to their surroundings costs less than it saves.
+_FEW_NEW_EDGES = 0.05
+
 
 def closing_edges(graph: TransferGraph, max_depth: int = 5, hours: float = 24.0) -> DataFrame:
     """For each edge marked ``is_new``, the cycles on which it has the highest ``edge_id``.
 
     A cycle counts if its event times lie less than ``hours`` apart. Edges are laid only along routes
-    that are known to close, and partial paths that can only continue alike are merged after each hop.
+    that a new edge is known to close, and partial paths that can only continue alike are merged after
+    each hop. The work therefore follows the number of such routes.
     """
     span = round(hours * HOUR)
-    loops = routes.find_loops(graph, max_depth, _link_times)
+    if graph.edges.where("is_new").count() < _FEW_NEW_EDGES * graph.size:
+        graph = _surroundings(graph, max_depth)
     could_be_timely = F.array_max("hops.earliest") - F.array_min("hops.latest") < span
-    loops = loops.where(could_be_timely)
-    closed = loops.unionByName(routes.chained(loops, max_depth, graph.busy)).where(could_be_timely)
+    loops = routes.find_loops(graph, max_depth, _link_times).where(could_be_timely)
     edges = materialize(
         routes.edges_on(graph, loops.select(F.inline("hops"))).withColumn("time", F.unix_micros("event_time"))
     )
 
-    hops = F.transform("hops", lambda hop: F.struct(*[hop[name].alias(name) for name in (*routes.LINK, "has_new")]))
-    rotations = F.array_distinct(F.transform("hops", lambda _, start: routes.rotated(hops, start)))
-    starts = closed.select(F.explode(F.filter(rotations, lambda ahead: ahead[0]["has_new"])).alias("ahead"))
+    # A cycle is read from its closing edge, so the loop that holds this edge opens the route.
+    openers = loops.where(F.array_contains("hops.has_new", True)).withColumn("opening", F.col("hops.has_new"))
+    closed = openers.unionByName(routes.chains_from(openers, loops, max_depth, graph.busy)).where(could_be_timely)
+    links = F.transform("hops", lambda hop: F.struct(*[hop[end].alias(end) for end in routes.LINK]))
+    readings = F.transform("opening", lambda has_new, start: F.when(has_new, routes.rotated(links, start)))
+    starts = closed.select(F.explode(F.array_distinct(F.array_compact(readings))).alias("ahead"))
     paths = _next_hop(starts, edges.where("is_new")).select(
         F.struct("edge_id", "transaction_id").alias("closer"),
         "ahead",
@@ -51,6 +59,27 @@ def closing_edges(graph: TransferGraph, max_depth: int = 5, hours: float = 24.0)
     )
 
 
+def _surroundings(graph: TransferGraph, max_depth: int) -> TransferGraph:
+    """The edges between accounts that lie on a short enough path from a new edge back to a new edge."""
+    directions = stacked(
+        {"origin": F.col(origin), "target": F.col(target), "forward": F.lit(origin == "src")}
+        for origin, target in (routes.LINK, reversed(routes.LINK))
+    )
+    arcs = graph.edges.select(directions, "transaction_id", "is_new")
+    arrival = F.col("target").alias("origin")
+    reached = arcs.where("is_new").select(arrival, "forward", F.lit(0).alias("distance")).distinct()
+    for _ in range(max_depth - 1):
+        onward = graph.busy.join(arcs, reached, ["origin", "forward"], "transaction_id")
+        reached = reached.unionByName(onward.select(arrival, "forward", (F.col("distance") + 1).alias("distance")))
+        reached = materialize(reached.groupBy("origin", "forward").agg(F.min("distance").alias("distance")))
+    is_near = (F.count("*") == 2) & (F.sum("distance") < max_depth)
+    near = reached.groupBy("origin").agg(is_near.alias("is_near")).where("is_near").select("origin")
+    edges = graph.edges
+    for end in routes.LINK:
+        edges = graph.busy.join(edges, near.toDF(end), [end], "transaction_id", "left_semi")
+    return TransferGraph.of(edges)
+
+
 def _link_times(edges: DataFrame) -> DataFrame:
     time = F.unix_micros("event_time")
     return edges.groupBy(*routes.LINK).agg(

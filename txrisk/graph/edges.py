@@ -33,9 +33,11 @@ class TransferGraph:
     busy: HotKeys
 
     @classmethod
-    def snapshot(cls, stored_edges: DataFrame, columns: Sequence[str] = DETECTOR_COLUMNS) -> TransferGraph:
-        """Freeze the stored edges, without their repeats."""
-        return cls.of(first_edges(stored_edges).select(*columns))
+    def snapshot(
+        cls, stored_edges: DataFrame, columns: Sequence[str] = DETECTOR_COLUMNS, where: Column | None = None
+    ) -> TransferGraph:
+        """Freeze the :func:`first_edges` of a store."""
+        return cls.of(first_edges(stored_edges, columns, where))
 
     @classmethod
     def of(cls, edges: DataFrame) -> TransferGraph:
@@ -51,9 +53,15 @@ class TransferGraph:
         return replace(self, edges=in_session(iteration_session(self.edges.sparkSession, self.size), self.edges))
 
 
-def first_edges(stored_edges: DataFrame) -> DataFrame:
-    """Of several edges for one transaction, which redeliveries can leave behind, the first written."""
-    return first_per_key(stored_edges, ["transaction_id"], "edge_id")
+def first_edges(stored_edges: DataFrame, columns: Sequence[str], where: Column | None = None) -> DataFrame:
+    """Each transaction's first edge, if that meets ``where``; redeliveries can leave several behind.
+
+    The condition cannot go first, because an edge that fails it still outranks its repeats. Such an
+    edge goes through the shuffle as a bare id.
+    """
+    edge = F.struct(*columns) if where is None else F.when(where, F.struct(*columns))
+    firsts = stored_edges.groupBy("transaction_id").agg(F.min_by(edge, "edge_id").alias("edge"))
+    return firsts.where(F.col("edge").isNotNull()).select("edge.*")
 
 
 def happened_within(hours: float, as_of: datetime) -> Column:
@@ -72,11 +80,7 @@ def edge_records(transfers: DataFrame, fraud_ids: DataFrame | None = None) -> Da
 
     An edge is flagged if its id is in ``fraud_ids`` or, without such a list, if it was ``flagged``.
     """
-    first = first_per_key(transfers, ["transaction_id"], "seq")
-    if fraud_ids is not None:
-        listed = fraud_ids.select("transaction_id").distinct().withColumn("flagged", F.lit(True))
-        first = first.drop("flagged").join(listed, "transaction_id", "left")
-    return first.select(
+    deliveries = transfers.select(
         "seq",
         "transaction_id",
         F.col("sender_id").alias("src"),
@@ -84,10 +88,15 @@ def edge_records(transfers: DataFrame, fraud_ids: DataFrame | None = None) -> Da
         "amount",
         "event_time",
         "tx_type",
-        F.col("flagged").eqNullSafe(True).alias("is_fraud"),
         "fraud_pattern",
         "feed_source",
+        *(["flagged"] if fraud_ids is None else []),
     )
+    edges = first_per_key(deliveries, ["transaction_id"], "seq")
+    if fraud_ids is not None:
+        listed = fraud_ids.select("transaction_id").distinct().withColumn("flagged", F.lit(True))
+        edges = edges.join(listed, "transaction_id", "left")
+    return edges.withColumn("is_fraud", F.col("flagged").eqNullSafe(True)).drop("flagged")
 
 
 def weighted_links(edges: DataFrame) -> DataFrame:

@@ -31,5 +31,6 @@ def graph_growth(transactions: DataFrame) -> DataFrame:
     return hourly.select(
         "hour_start",
         F.sum("edges").over(so_far).alias("edge_count"),
-        *[F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).alias(f"{name}_estimate") for name in ("account", "pair")],
+        F.hll_sketch_estimate(F.hll_union_agg("account").over(so_far)).alias("account_estimate"),
+        F.hll_sketch_estimate(F.hll_union_agg("pair").over(so_far)).alias("pair_estimate"),
     )

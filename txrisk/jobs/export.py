@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk import schemas
 from txrisk.operators import audit
 from txrisk.operators.joins import without_known
+from txrisk.schemas import ALERTS, TEXT, TRANSACTIONS, record
 from txrisk.session import materialize, run_together
 from txrisk.sources.tables import Table
 
 
+def id_ranges() -> list[str]:
+    """SQL conditions that divide all transaction ids by their first hex digit, for reading in parallel."""
+    bounds = [f"'{digit:x}'" for digit in range(1, 16)]
+    between = [f"transaction_id >= {low} AND transaction_id < {high}" for low, high in pairwise(bounds)]
+    return [f"transaction_id < {bounds[0]}", *between, f"transaction_id >= {bounds[-1]}"]
+
+
 class AuditExport:
     """The typed tables under one folder, each with a quarantine of the rows that it refused."""
 
@@ -19,10 +28,8 @@ class AuditExport:
         self.spark = spark
         self.transactions = Table(spark, f"{path}/transactions", audit.TYPED_TRANSACTIONS)
         self.alerts = Table(spark, f"{path}/fraud_alerts", audit.TYPED_ALERTS)
-        self.refused_transactions = Table(
-            spark, f"{path}/refused_transactions", schemas.record(schemas.TRANSACTIONS, refusal=schemas.TEXT)
-        )
-        self.refused_alerts = Table(spark, f"{path}/refused_alerts", schemas.record(schemas.ALERTS, refusal=schemas.TEXT))
+        self.refused_transactions = Table(spark, f"{path}/refused_transactions", record(TRANSACTIONS, refusal=TEXT))
+        self.refused_alerts = Table(spark, f"{path}/refused_alerts", record(ALERTS, refusal=TEXT))
 
     def add(self, transactions: DataFrame, alerts: DataFrame) -> None:
         """Export what isn't exported yet. Alerts go second, so none is ever visible without its transaction."""
@@ -34,7 +41,7 @@ class AuditExport:
         # Listing the alerts first keeps out any whose transaction is exported while this runs.
         alerts, transactions = self.alerts.read(), self.transactions.read()
         for name, rows in (("transactions", transactions), ("fraud_alerts", alerts)):
-            present = self.spark.read.jdbc(url, name, properties=properties)
+            present = self.spark.read.jdbc(url, name, predicates=id_ranges(), properties=properties)
             materialize(without_known(rows, present, "transaction_id")).write.jdbc(url, name, "append", properties)
 
     def _add(self, checked: DataFrame, exported: Table, quarantine: Table) -> None:

@@ -26,11 +26,12 @@ def score_cutoffs(votes: DataFrame, per_mille: Sequence[int] = (500, 900, 950, 9
         *[F.percentile_approx(score, shares, _QUANTILE_ACCURACY).alias(name) for name, score in scores.items()],
     )
     cutoffs = stacked(
-        {"score_name": F.lit(name), "per_mille": F.lit(value), "row_count": F.col("row_count"), "cutoff": F.col(name)[index]}
+        {"score_name": F.lit(name), "per_mille": F.lit(value), "cutoff": F.col(name)[index]}
         for name in scores
         for index, value in enumerate(per_mille)
     )
-    return quantiles.where(F.col("row_count") > 0).select(cutoffs)
+    listed = quantiles.where(F.col("row_count") > 0).select("row_count", cutoffs)
+    return listed.select("score_name", "per_mille", "row_count", "cutoff")
 
 
 def approx_ranking_metrics(

@@ -1,4 +1,4 @@
-"""Checks on the stores: their consistency with each other, and their fit to the typed audit schema."""
+"""Checks on deliveries and stores: lost and repeated rows, and the fit to the typed audit schema."""
 
 from __future__ import annotations
 
@@ -51,6 +51,22 @@ def reconcile(transactions: DataFrame, edges: DataFrame, alerts: DataFrame) -> D
     return facts.select("transaction_id", F.explode(found).alias("problem"), in_log, edge_count, has_alert)
 
 
+def delivery_audit(messages: DataFrame) -> DataFrame:
+    """Per topic partition, the offsets that were delivered again and those that were skipped.
+
+    Repeats explain doubled history entries and alert lines. Gaps point to lost messages, unless the
+    topic is compacted or transactional.
+    """
+    offset = F.col("kafka_offset")
+    return messages.groupBy("kafka_partition").agg(
+        F.min(offset).alias("first_offset"),
+        F.max(offset).alias("last_offset"),
+        F.count("*").alias("deliveries"),
+        (F.count("*") - F.count_distinct(offset)).alias("redeliveries"),
+        (F.max(offset) - F.min(offset) + 1 - F.count_distinct(offset)).alias("missing_offsets"),
+    )
+
+
 def check_transactions(transactions: DataFrame) -> DataFrame:
     """One row per id with the ``refusal`` that keeps it out of the typed log, or null."""
     return _checked(transactions, TYPED_TRANSACTIONS)

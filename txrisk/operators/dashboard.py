@@ -14,6 +14,7 @@ from txrisk.functions.structs import named
 from txrisk.functions.times import resolve_time
 from txrisk.operators import reports
 from txrisk.schemas import ALERTS, DOUBLE, INT, LONG, SCAN_LOG, TEXT, TIME, record
+from txrisk.session import one_row
 
 _VALUE_COLUMNS = {"number_value": DOUBLE, "text_value": TEXT, "time_value": TIME}
 
@@ -80,8 +81,7 @@ def snapshot(inputs: DashboardInputs, as_of: datetime | None = None) -> DataFram
         "scan": reports.last_scan(inputs.scans),
         "graph_confirmed": reports.confirmed_alerts(inputs.confirmed),
     }
-    one_row = inputs.scans.sparkSession.range(1, numPartitions=1)
-    return one_row.select(*[_as_array(report).alias(name) for name, report in sections.items()])
+    return one_row(inputs.scans.sparkSession, *[_as_array(report).alias(name) for name, report in sections.items()])
 
 
 def snapshot_fields(document: DataFrame) -> DataFrame:

@@ -17,9 +17,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
-from txrisk.session import SLICE_ROWS, cached, setting, shuffle_partitions
+from txrisk.functions.structs import stacked
+from txrisk.session import SLICE_ROWS, cached, one_row, setting, shuffle_partitions
 
 MAX_CUTS = 50_000
 _CUTS_PER_PARTITION = 32
@@ -110,34 +111,39 @@ def top_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]
 
 def first_per_key(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The row with the lowest ``order`` of each key, reduced in every task before the shuffle."""
-    others = [F.min_by(name, order).alias(name) for name in df.columns if name not in key]
-    return df.groupBy(*key).agg(*others).select(*df.columns)
+    others = F.struct(*[name for name in df.columns if name not in key])
+    return df.groupBy(*key).agg(F.min_by(others, order).alias("_first")).select(*key, "_first.*")
 
 
 def _sliced(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, bool]:
     """Add ``_slice`` and ``_continues`` (the key goes on in the next slice); tell if any cut was made."""
     position = F.struct(*key, *order)
     positions = df.select(position.alias("cut"))
-    sampled = set(_sample_cuts(positions))
-    if not sampled:
-        return df.withColumn("_slice", F.lit(0)), False
-    cut_list = ArrayType(positions.schema["cut"].dataType)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(sampled)}]"), cut_list, _EXACT_JSON))
-
-    def narrow(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + step) <= position, passed + step).otherwise(passed)
-
-    halving_steps = F.lit([2**power for power in reversed(range(len(sampled).bit_length()))])
-    next_cut = F.get(cuts, F.col("_slice"))
-    continues = next_cut.isNotNull()
+    cuts, cut_type = _sample_cuts(positions), positions.schema["cut"].dataType
+    sliced, index = df.withColumn("_slice", F.lit(0)), F.col("_slice")
+    if not cuts:
+        return sliced, False
+
+    # A binary search, unrolled so that it is compiled: each step adds one bit of the slice number.
+    sliced = sliced.withColumn("_place", position)
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = _constant(cuts[2**bit - 1 :: 2 ** (bit + 1)], cut_type)
+        is_above = F.when(F.get(middles, index) <= F.col("_place"), 1).otherwise(0)
+        sliced = sliced.withColumn("_slice", 2 * index + is_above)
+    next_cut = F.get(_constant(cuts, cut_type), index)
+    continues = index < len(cuts)
     for name in key:
         continues &= next_cut[name] == F.col(name)
-    sliced = df.withColumn("_slice", F.aggregate(halving_steps, F.lit(0), narrow))
-    return sliced.withColumn("_continues", continues), True
+    # The generator keeps the optimizer from copying the whole search into later filters.
+    return sliced.select(*df.columns, stacked([{"_slice": index, "_continues": continues}])), True
+
+
+def _constant(cuts: Sequence[str], cut_type: DataType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(cut_type), _EXACT_JSON)
 
 
 def _sample_cuts(positions: DataFrame) -> list[str]:
-    """Hash-picked positions as JSON: a few per shuffle partition, or none if the input is small."""
+    """Hash-picked positions in order, as JSON: a few per shuffle partition, or none if the input is small."""
     spark = positions.sparkSession
     stride, limit = setting(spark, SLICE_ROWS), min(MAX_CUTS, _CUTS_PER_PARTITION * shuffle_partitions(spark))
     draw = F.col("draw")
@@ -148,4 +154,8 @@ def _sample_cuts(positions: DataFrame) -> list[str]:
         with cached(candidates):
             thinning = math.ceil(2 * candidates.count() / limit)
             picked = candidates.where(draw % (stride * thinning) == 0).orderBy(draw).take(limit)
-    return [row.cut for row in picked]
+    cuts = list({row.cut for row in picked})
+    if len(cuts) < 2:
+        return cuts
+    in_order = F.sort_array(_constant(cuts, positions.schema["cut"].dataType))
+    return one_row(spark, F.transform(in_order, lambda cut: F.to_json(cut, _EXACT_JSON))).first()[0]

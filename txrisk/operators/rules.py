@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.functions.numbers import share
 from txrisk.functions.structs import stacked
 from txrisk.operators.cleaning import MONEY_SCALE
 from txrisk.schemas import DOUBLE, LONG, TEXT, TIME, record
@@ -47,6 +48,23 @@ class Rules:
 
 def rule_hits(featurized: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """One row per transfer and rule that it trips, with the value ``observed``. Labels play no part."""
+    return _checks(featurized, rules).where("fired").select(*RULE_HITS.names)
+
+
+def rule_quality(featurized: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Per rule, how often it fires and its precision and recall on the transfers that have a label by now."""
+    fired, label = F.col("fired"), F.col("is_fraud")
+    hits, false_alarms = F.count_if(fired & label), F.count_if(fired & ~label)
+    return _checks(featurized, rules).groupBy("rule").agg(
+        F.count_if(fired).alias("fired"),
+        hits.alias("true_positives"),
+        false_alarms.alias("false_positives"),
+        share(hits, hits + false_alarms).alias("precision_score"),
+        share(hits, F.count_if(label)).alias("recall"),
+    )
+
+
+def _checks(featurized: DataFrame, rules: Rules) -> DataFrame:
     amount, before, after = map(F.col, ("amount", "sender_balance_before", "sender_balance_after"))
     expected_change = F.when(F.col("tx_type") == "cash_in", amount).otherwise(-amount)
     is_known = F.col("sender_tx_count") >= rules.min_history
@@ -61,4 +79,4 @@ def rule_hits(featurized: DataFrame, rules: Rules = Rules()) -> DataFrame:
         {"rule": F.lit(name), "observed": observed, "threshold": F.lit(float(getattr(rules, name)))}
         for name, observed in observations.items()
     )
-    return featurized.select("*", checks).where(F.col("observed") >= F.col("threshold")).select(*RULE_HITS.names)
+    return featurized.select("*", checks).withColumn("fired", F.col("observed") >= F.col("threshold"))

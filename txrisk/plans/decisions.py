@@ -9,7 +9,9 @@ from txrisk.functions.ensemble import CLASSIFIERS, reported
 from txrisk.functions.times import utc_date
 from txrisk.models import metrics, monitoring
 from txrisk.operators import alerts, cleaning, feeds
+from txrisk.operators.features import featurize
 from txrisk.operators.ordering import number_rows
+from txrisk.operators.rules import rule_quality
 from txrisk.plans.inputs import read
 from txrisk.plans.intake import clean_transfers
 
@@ -90,6 +92,11 @@ def ensemble_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.threshold_sweep(_labelled_votes(spark, data_dir), F.col("is_fraud"))
 
 
+def rule_check_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each plain rule matches the labels, to decide which rules to keep beside the models."""
+    return rule_quality(featurize(clean_transfers(spark, data_dir)))
+
+
 def approx_score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated score cutoffs that would alert on given shares of the traffic."""
     return monitoring.score_cutoffs(read(spark, data_dir, "model_votes"))

@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
-from txrisk.plans.intake_sql import VALID_TRANSFERS, half_even
+from txrisk.plans.intake_sql import VALID_TRANSFERS, featurized, half_even
 
 
 def ratio(part: str, whole: str) -> str:
     return f"coalesce(({part}) / nullif({whole}, 0), 0)"
 
 
+def rule_checks(transfers: str) -> str:
+    return f"""
+    SELECT seq, transaction_id, sender_id, receiver_id, amount, received_at, is_fraud,
+           unnest(['large_transfer', 'account_drained', 'unbalanced_books', 'amount_spike', 'rapid_fire']) AS rule,
+           unnest([
+               CASE WHEN tx_type IN ('transfer', 'cash_out') THEN amount END,
+               CASE WHEN sender_balance_after = 0 THEN sender_balance_before END,
+               abs(sender_balance_after - sender_balance_before - if(tx_type = 'cash_in', amount, -amount)),
+               CASE WHEN sender_tx_count >= 5 THEN amount_norm / nullif(sender_max_amount::FLOAT, 0) END,
+               CASE WHEN sender_tx_count >= 5 THEN sender_tx_frequency::FLOAT END
+           ]) AS observed,
+           unnest([200000, 100, 1, 5, 5])::DOUBLE AS threshold
+    FROM ({featurized(transfers)})
+    """
+
+
 DECISIONS = f"""
 SELECT seq, top >= 0.5 OR (iso_flag AND top >= 0.3) AS is_fraud_predicted,
        {half_even("if(iso_flag, greatest(top, 0.3), top)", 4)} AS confidence,
@@ -56,6 +72,15 @@ JOIN ({DECISIONS}) USING (seq)
 WHERE is_fraud_predicted OR feed_position % 500 = 0
 """
 
+RULE_CHECK_QUALITY = f"""
+SELECT rule, count(*) FILTER (observed >= threshold) AS fired,
+       count(*) FILTER (observed >= threshold AND is_fraud) AS true_positives,
+       count(*) FILTER (observed >= threshold AND NOT is_fraud) AS false_positives,
+       {ratio("true_positives", "true_positives + false_positives")} AS precision_score,
+       {ratio("true_positives", "count(*) FILTER (is_fraud)")} AS recall
+FROM ({rule_checks(VALID_TRANSFERS)}) GROUP BY rule
+"""
+
 _LABELLED_VOTES = """
 SELECT rf_score, xgb_score, iso_flag, is_fraud
 FROM model_votes JOIN raw_transactions USING (seq) WHERE is_fraud IS NOT NULL

@@ -17,7 +17,7 @@ from txrisk.plans.inputs import STORES_AS_OF, read
 
 def project_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """All transfers collapsed into the directed, amount-weighted graph."""
-    return edges.project_graph(edges.first_edges(read(spark, data_dir, "sent_edges")))
+    return edges.project_graph(edges.first_edges(read(spark, data_dir, "sent_edges"), FLOW_COLUMNS))
 
 
 def approx_graph_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def approx_graph_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_cycles(spark: SparkSession, data_dir: str, as_of: datetime = STORES_AS_OF) -> DataFrame:
     """The fifty largest loops of money in the last 24 hours."""
-    return cycles.detect_cycles(_graph(spark, data_dir), as_of)
+    return cycles.detect_cycles(_recent_graph(spark, data_dir, as_of), as_of)
 
 
 def audit_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,8 @@ def audit_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accounts_in_cycles(spark: SparkSession, data_dir: str, as_of: datetime = STORES_AS_OF) -> DataFrame:
     """Every account on a loop of money in the last 24 hours."""
-    return cycle_census.accounts_in_cycles(_graph(spark, data_dir), read(spark, data_dir, "fraud_alerts"), as_of)
+    graph = _recent_graph(spark, data_dir, as_of)
+    return cycle_census.accounts_in_cycles(graph, read(spark, data_dir, "fraud_alerts"), as_of)
 
 
 def detect_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +109,7 @@ def agents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _graph(spark: SparkSession, data_dir: str, columns: Sequence[str] = DETECTOR_COLUMNS) -> TransferGraph:
     return TransferGraph.snapshot(read(spark, data_dir, "sent_edges"), columns)
+
+
+def _recent_graph(spark: SparkSession, data_dir: str, as_of: datetime) -> TransferGraph:
+    return TransferGraph.snapshot(read(spark, data_dir, "sent_edges"), where=cycles.CycleRule().admits(as_of))

@@ -70,7 +70,9 @@ def read_marking_new(store: Table) -> DataFrame:
     return store.read_with_batch().withColumn("is_new", F.col("batch") != _IMPORT).drop("batch")
 
 
-def replayed(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES, path: str | None = None) -> Table:
+def replayed(
+    spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES, path: str | None = None
+) -> Table:
     """A folder that streams ``table`` in its order of arrival."""
     path = path or scratch_folder(spark, "replay")
     return stage_in_batches(read(spark, data_dir, table), _ARRIVAL_ORDER[table], path, batches)
@@ -84,7 +86,8 @@ def replayed_topic(spark: SparkSession, data_dir: str) -> str:
 def replayed_stores(spark: SparkSession, data_dir: str, *tables: str, batches: int = REPLAY_BATCHES) -> Stores:
     """New stores that, followed as streams, grow into ``tables`` batch by batch."""
     stores = Stores(spark, scratch_folder(spark, "stores"))
-    run_together(spark, *[partial(replayed, spark, data_dir, table, batches, _store(stores, table).path) for table in tables])
+    replays = [partial(replayed, spark, data_dir, table, batches, _store(stores, table).path) for table in tables]
+    run_together(spark, *replays)
     return stores
 
 

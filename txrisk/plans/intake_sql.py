@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 _TYPES = "['transfer', 'payment', 'cash_out', 'cash_in', 'debit']"
-_MONEY = ("amount", "sender_balance_before", "sender_balance_after", "receiver_balance_before", "receiver_balance_after")
+_MONEY = "amount sender_balance_before sender_balance_after receiver_balance_before receiver_balance_after".split()
 
 
 def event_time_of(text: str) -> str:
@@ -63,7 +63,8 @@ _TRANSFER_FEATURES = (
     "amount_to_balance_ratio"
 )
 _HISTORY_FEATURES = "sender_tx_count, sender_avg_amount, sender_max_amount, sender_tx_frequency"
-FLOAT_FEATURES = ", ".join(f"{name}::FLOAT AS {name}" for name in f"{_TRANSFER_FEATURES}, {_HISTORY_FEATURES}".split(", "))
+_FEATURES = f"{_TRANSFER_FEATURES}, {_HISTORY_FEATURES}".split(", ")
+FLOAT_FEATURES = ", ".join(f"{name}::FLOAT AS {name}" for name in _FEATURES)
 
 REJECT_REASON = f"""CASE
     WHEN transaction_id IS NULL THEN 'missing_transaction_id'

@@ -71,3 +71,8 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = STO
 def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions about which the log, the graph and the alerts disagree."""
     return audit.reconcile(*[read(spark, data_dir, name) for name in ("tx_log", "sent_edges", "fraud_alerts")])
+
+
+def audit_topic_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated and skipped offsets in each partition of the topic."""
+    return audit.delivery_audit(read(spark, data_dir, "topic_messages"))

@@ -15,7 +15,8 @@ def _section(name: str, report: str, order: str) -> str:
     """A report as one row per value; every column is boxed, with its type, in a struct of one shape."""
     return f"""
     SELECT '{name}' AS section, row_no, field_name,
-           CASE WHEN cell.kind IN ('INTEGER', 'BIGINT', 'DOUBLE') THEN try_cast(cell.text AS DOUBLE) END AS number_value,
+           CASE WHEN cell.kind IN ('INTEGER', 'BIGINT', 'DOUBLE') THEN try_cast(cell.text AS DOUBLE) END
+               AS number_value,
            CASE WHEN cell.kind = 'VARCHAR' THEN cell.text END AS text_value,
            CASE WHEN cell.kind LIKE 'TIMESTAMP%' THEN try_cast(cell.text AS TIMESTAMPTZ) END AS time_value
     FROM (
@@ -127,3 +128,14 @@ WITH graph AS (
 )
 SELECT * FROM problems WHERE problem IS NOT NULL
 """
+
+AUDIT_TOPIC_DELIVERIES = """
+SELECT kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+       count(*) AS deliveries, count(*) FILTER (step = 0) AS redeliveries,
+       coalesce(sum(step - 1) FILTER (step > 1), 0)::BIGINT AS missing_offsets
+FROM (
+    SELECT *, kafka_offset - lag(kafka_offset) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset) AS step
+    FROM topic_messages
+)
+GROUP BY kafka_partition
+"""

@@ -24,7 +24,7 @@ from txrisk.sources.messages import decode_messages
 from txrisk.sources.stores import Stores
 from txrisk.sources.tables import Table
 from txrisk.sources.topics import open_topic
-from txrisk.streaming.consumer import ALERT_FILE_ONLY, consume
+from txrisk.streaming.consumer import consume, score_to_alert_file
 from txrisk.streaming.counters import FeedQuality, MinuteMetrics
 from txrisk.streaming.dashboard import refresh_dashboard
 from txrisk.streaming.graph_watch import BurstWatch, CycleWatch, ScanWatch
@@ -91,7 +91,7 @@ def stream_score_to_alert_file(
     """The votes on every valid message, and how many lines it put into the alert file."""
     stores = imported_stores(spark, data_dir)
     topic, models = replayed_topic(spark, data_dir), _saved_models(spark, data_dir, settings)
-    consume(spark, topic, stores.root, models, sinks=ALERT_FILE_ONLY, drain=True)
+    score_to_alert_file(spark, topic, models, stores.root, drain=True)
     return _with_alert_lines(stores.scores.read(), stores, "seq").select(
         "seq",
         "transaction_id",
@@ -121,9 +121,11 @@ def stream_labels_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged transaction after the consumer, in label mode, has added to the existing stores."""
     stores = imported_stores(spark, data_dir, "tx_log", "sent_edges", "fraud_alerts")
     consume(spark, replayed_topic(spark, data_dir), stores.root, alert_source="label", drain=True)
-    logged = inputs.read_marking_new(stores.transactions).select("transaction_id", "amount", "tx_type", "created_at", "is_new")
-    flags = first_edges(stores.edges.read()).select("transaction_id", F.col("is_fraud").alias("edge_flag"))
-    return _with_alert_lines(_with_alert(logged.join(flags, "transaction_id", "left"), stores), stores, "transaction_id")
+    log = inputs.read_marking_new(stores.transactions)
+    logged = log.select("transaction_id", "amount", "tx_type", "created_at", "is_new")
+    flags = first_edges(stores.edges.read(), ["transaction_id", "is_fraud"]).toDF("transaction_id", "edge_flag")
+    outcomes = _with_alert(logged.join(flags, "transaction_id", "left"), stores)
+    return _with_alert_lines(outcomes, stores, "transaction_id")
 
 
 def stream_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,8 +181,8 @@ def detect_fraud_end_to_end(
 ) -> DataFrame:
     """The state of new stores after training, consuming the topic, scanning and reporting."""
     csv_path, topic = inputs.history_csv(spark, data_dir), replayed_topic(spark, data_dir)
-    folder = scratch_folder(spark, "system")
-    return run_end_to_end(spark, csv_path, topic, f"{folder}/models", f"{folder}/stores", as_of, settings, numbered=True)
+    model_path, store_path = scratch_folder(spark, "models"), scratch_folder(spark, "stores")
+    return run_end_to_end(spark, csv_path, topic, model_path, store_path, as_of, settings, numbered=True)
 
 
 def _saved_models(spark: SparkSession, data_dir: str, settings: ModelSettings) -> str:

@@ -1,7 +1,8 @@
 """DuckDB statements of what the streaming queries end up with, however their input is cut into batches."""
 
+from txrisk.plans.decisions_sql import rule_checks
 from txrisk.plans.graph_sql import BURSTS, EDGES, SCAN_FINDINGS, all_cycles
-from txrisk.plans.intake_sql import DECODE_MESSAGES, REJECT_REASON, featurized
+from txrisk.plans.intake_sql import DECODE_MESSAGES, REJECT_REASON
 from txrisk.plans.storage_sql import first_deliveries
 
 _RECEIVED_MESSAGES = f"SELECT * FROM ({DECODE_MESSAGES}) JOIN (SELECT seq, received_at FROM topic_messages) USING (seq)"
@@ -19,22 +20,7 @@ SELECT time_bucket(INTERVAL 1 HOUR, received_at) AS hour_start,
 FROM ({_RECEIVED_MESSAGES}) GROUP BY ALL
 """
 
-RULE_CHECKS = f"""
-SELECT * FROM (
-    SELECT seq, transaction_id, sender_id, receiver_id, amount, received_at,
-           unnest(['large_transfer', 'account_drained', 'unbalanced_books', 'amount_spike', 'rapid_fire']) AS rule,
-           unnest([
-               CASE WHEN tx_type IN ('transfer', 'cash_out') THEN amount END,
-               CASE WHEN sender_balance_after = 0 THEN sender_balance_before END,
-               abs(sender_balance_after - sender_balance_before - if(tx_type = 'cash_in', amount, -amount)),
-               CASE WHEN sender_tx_count >= 5 THEN amount_norm / nullif(sender_max_amount::FLOAT, 0) END,
-               CASE WHEN sender_tx_count >= 5 THEN sender_tx_frequency::FLOAT END
-           ]) AS observed,
-           unnest([200000, 100, 1, 5, 5])::DOUBLE AS threshold
-    FROM ({featurized(_VALID_MESSAGES)})
-)
-WHERE observed >= threshold
-"""
+RULE_CHECKS = f"SELECT * EXCLUDE (is_fraud) FROM ({rule_checks(_VALID_MESSAGES)}) WHERE observed >= threshold"
 
 LABELS_TO_STORES = f"""
 WITH valid AS ({_VALID_MESSAGES}),

@@ -33,7 +33,8 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("class_rows"), F.count_if(F.col("split_name") == "test").alias("class_test_rows")
     )
     # One row per label is broadcast.
-    return split.join(F.broadcast(sizes), "label").select("line_pos", "label", "split_name", "class_rows", "class_test_rows")
+    sized = split.join(F.broadcast(sizes), "label")
+    return sized.select("line_pos", "label", "split_name", "class_rows", "class_test_rows")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,8 @@ def train_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_unlabelled_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live traffic scored by an anomaly model that was fitted to it, without labels."""
-    transfers = materialize(featurize(clean_transfers(spark, data_dir)).select("seq", "transaction_id", "amount", *FEATURES))
+    featurized = featurize(clean_transfers(spark, data_dir))
+    transfers = materialize(featurized.select("seq", "transaction_id", "amount", *FEATURES))
     return fit_isolation_forest(transfers, "seq").transform(transfers).drop(*FEATURES)
 
 

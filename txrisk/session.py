@@ -115,6 +115,11 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
+    """Evaluate columns that need no input."""
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def in_session(spark: SparkSession, df: DataFrame) -> DataFrame:
     """``df``, to be planned with the settings of ``spark`` instead of those of its own session."""
     return empty_frame(spark, df.schema).union(df)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, VariantType
 
@@ -92,4 +92,5 @@ def _with_body(messages: DataFrame) -> DataFrame:
     parsed = F.from_json(envelope, record(items=ArrayType(MESSAGE_SCHEMA), error=TEXT), _STRICT)
     items = F.col("_parsed.items")
     is_intact = F.col("_parsed.error").isNull() & (F.get(items, 1)["transaction_id"] == checksum)
-    return messages.withColumn("_parsed", evaluated_once(parsed)).withColumn("_body", F.when(is_intact, F.get(items, 0)))
+    body = F.when(is_intact, F.get(items, 0))
+    return messages.withColumn("_parsed", evaluated_once(parsed)).withColumn("_body", body)

@@ -47,10 +47,22 @@ class Stores:
         """Where a streaming job on these stores keeps its checkpoint and its own tables."""
         return f"{self.root}/jobs/{job}"
 
+    def compact_into(self, root: str) -> Stores:
+        """Copy the stores to a new root with one batch per table, and return these.
+
+        A long-running stream leaves many small folders. Stop the writers, compact, and restart them on
+        the new root; the old one is left untouched.
+        """
+        compacted = Stores(self.spark, root)
+        for source, target in zip(self._records(), compacted._records()):
+            if source.batches():
+                target.append(source.read(), "compacted")
+        return compacted
+
     def add_transactions(self, transfers: DataFrame, batch: str | None = None) -> None:
         """Log the first delivery of each clean transfer that the log lacks."""
-        first = first_per_key(transfers, [_ID], "seq").withColumnRenamed("received_at", "created_at")
-        self.transactions.append_new(first.select(*schemas.TRANSACTIONS.names), _ID, batch)
+        entries = transfers.withColumnRenamed("received_at", "created_at").select("seq", *schemas.TRANSACTIONS.names)
+        self.transactions.append_new(first_per_key(entries, [_ID], "seq"), _ID, batch)
 
     def add_accounts(self, transfers: DataFrame, batch: str | None = None) -> None:
         """Register the senders and receivers that are not yet known."""
@@ -92,3 +104,9 @@ class Stores:
         if not self.edge_marks.batches():
             return edges.withColumn("was_marked", F.lit(False))
         return with_marks(edges, self.edge_marks.read())
+
+    def _records(self) -> list[Table]:
+        """All tables but those whose batches are separate snapshots, which the next run makes anew."""
+        snapshots = (self.communities, self.findings, self.dashboards)
+        tables = [value for value in vars(self).values() if isinstance(value, Table) and value not in snapshots]
+        return [*tables, self.alert_file.table]

@@ -12,7 +12,7 @@ from txrisk.sources.messages import check_messages
 from txrisk.sources.stores import Stores
 from txrisk.sources.tables import Table, UpsertTable
 from txrisk.sources.topics import open_topic
-from txrisk.streaming.runner import run_stream
+from txrisk.streaming.runner import MicroBatch, run_stream
 
 
 class MinuteMetrics:
@@ -61,5 +61,8 @@ class FeedQuality:
         return _keep_current(counts, self.counts, self._path, interval_seconds, drain)
 
 
-def _keep_current(counts: DataFrame, table: UpsertTable, path: str, interval_seconds: float, drain: bool) -> StreamingQuery:
-    return run_stream(counts, lambda batch: table.upsert(batch.rows, batch.number), path, interval_seconds, drain, "update")
+def _keep_current(counts: DataFrame, table: UpsertTable, path: str, interval: float, drain: bool) -> StreamingQuery:
+    def upsert(batch: MicroBatch) -> None:
+        table.upsert(batch.rows, batch.number)
+
+    return run_stream(counts, upsert, path, interval, drain, output_mode="update")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.functions.times import resolve_time
-from txrisk.jobs.dashboard import publish_snapshot
+from txrisk.jobs.dashboard import publish_dashboard, publish_snapshot
 from txrisk.operators import reports
 from txrisk.operators.dashboard import DashboardInputs
 from txrisk.operators.ordering import top_per_key
@@ -36,6 +36,9 @@ def refresh_dashboard(
     The report time is ``as_of`` or else the time of each refresh, cut to the second.
     """
     stores = Stores(spark, store_path)
+    if not any(table.batches() for table in (stores.scan_log, stores.alerts, stores.transactions)):
+        # No batch will come until the stores get their first rows, so the zeros are published now.
+        publish_dashboard(spark, store_path, as_of)
     alerts = stores.alerts.read_stream()
     listed = alerts.unionByName(stores.confirmations.read_stream(), allowMissingColumns=True)
     arrivals = side_by_side(

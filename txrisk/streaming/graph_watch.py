@@ -38,7 +38,7 @@ class _EdgeWatch(ABC):
 
     def run(self, interval_seconds: float = 3, drain: bool = False) -> StreamingQuery:
         def handle(batch: MicroBatch) -> None:
-            self.counted.append_new(first_edges(batch.rows), "transaction_id", batch.name)
+            self.counted.append_new(first_edges(batch.rows, EDGES.names), "transaction_id", batch.name)
             self._update(self.counted.read(batch.name), batch)
 
         return run_stream(self.stores.edges.read_stream(), handle, self.path, interval_seconds, drain)
@@ -83,7 +83,9 @@ class CycleWatch(_EdgeWatch):
     def __init__(self, spark: SparkSession, store_path: str, max_depth: int = 5, hours: float = 24.0) -> None:
         super().__init__(spark, store_path, "cycle_watch")
         self.max_depth, self.hours = max_depth, hours
-        schema = record(edge_id=LONG, transaction_id=TEXT, cycles_closed=LONG, shortest_length=INT, max_total_amount=DOUBLE)
+        schema = record(
+            edge_id=LONG, transaction_id=TEXT, cycles_closed=LONG, shortest_length=INT, max_total_amount=DOUBLE
+        )
         self.closures = Table(spark, f"{self.path}/closures", schema)
 
     def _update(self, new_edges: DataFrame, batch: MicroBatch) -> None:
@@ -92,7 +94,8 @@ class CycleWatch(_EdgeWatch):
         if earliest is None or self.closures.has(batch.name):
             return
         nearby = self.counted.read_between(earliest - reach, latest + reach)
-        graph = TransferGraph.of(nearby.select("edge_id", *DETECTOR_COLUMNS, (F.col("edge_id") >= first_id).alias("is_new")))
+        is_new = (F.col("edge_id") >= first_id).alias("is_new")
+        graph = TransferGraph.of(nearby.select("edge_id", *DETECTOR_COLUMNS, is_new))
         self.closures.append(closing_edges(graph, self.max_depth, self.hours), batch.name)
 
 

@@ -30,7 +30,8 @@ def stage_replay(rows: DataFrame, order: Sequence[str], path: str, rows_per_batc
         index = F.col("_position") - 1
         batch_index = F.call_function("div", index, F.lit(rows_per_batch))
         file_index = batch_index * files_per_batch + index % rows_per_batch % files_per_batch
-        laid_out = number_rows(rows, order, "_position").select(*rows.columns, F.format_string("%012d", file_index).alias("batch"))
+        file_name = F.format_string("%012d", file_index).alias("batch")
+        laid_out = number_rows(rows, order, "_position").select(*rows.columns, file_name)
         with files.publishing(path) as draft:
             laid_out.repartition("batch").write.option("maxRecordsPerFile", 0).partitionBy("batch").parquet(draft)
             written = files.glob(f"{draft}/batch=*/part-*")

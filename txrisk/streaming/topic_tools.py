@@ -65,7 +65,8 @@ def publish_history(
     after the last batch sent. Returns how many messages were sent, were fraud, and were malformed.
     """
     target = open_topic(spark, topic)
-    sent, malformed = Table(spark, f"{work_path}/sent", _MESSAGE_COUNTS), Table(spark, f"{work_path}/malformed", HISTORY_LINES)
+    sent = Table(spark, f"{work_path}/sent", _MESSAGE_COUNTS)
+    malformed = Table(spark, f"{work_path}/malformed", HISTORY_LINES)
     lines = history.read_lines(spark, csv_path, numbered)
     parsed = materialize(history.parse_lines(history.slice_lines(lines, skip) if skip else lines))
     malformed.append(parsed.where("is_malformed"), "all")
@@ -109,7 +110,8 @@ class TopicArchive:
                 lambda: self.quarantine.append(batch.rows.where(line.isNull()), batch.name),
             )
 
-        return run_stream(with_archive_line(open_topic(self.spark, topic).read_stream()), handle, self.path, drain=drain)
+        messages = open_topic(self.spark, topic).read_stream()
+        return run_stream(with_archive_line(messages), handle, self.path, drain=drain)
 
     def read(self) -> DataFrame:
         """Each ``json_line`` with the position and transaction id that it holds."""
