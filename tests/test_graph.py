@@ -88,6 +88,12 @@ def test_two_joined_triangles_are_two_communities(spark):
     assert column(community_summary(graph, found.membership), "modularity") == pytest.approx([5 / 14])
 
 
+def test_a_self_transfer_is_inside_the_community_of_an_ungrouped_account(spark):
+    membership = frame(spark, "account_id string, community_id long", [{"account_id": "A"}])
+    summary = community_summary(graph_of(spark, edges_along("AA AB BB")), membership)
+    assert tuples(summary) == [(2, 2, 300, 200, pytest.approx(2 / 3 - 1 / 2))]
+
+
 @pytest.mark.parametrize("edges", [[], edges_along("AB", amount=0)], ids=["no edges", "no money"])
 def test_without_weight_every_account_stands_alone(spark, edges):
     assert louvain(graph_of(spark, edges)).count == 2 * len(edges)

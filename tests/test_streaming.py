@@ -71,9 +71,10 @@ def test_a_replay_delivers_full_batches_in_order(spark, tmp_path, as_if_large):
 
 def test_sender_history_starts_warm_and_survives_a_restart(spark, tmp_path, as_if_large):
     rng = random.Random(4)
+    senders = ["A", "A", "A", "", "\0"]
     times = [None, "n/a", *map(str, range(1000, 1100))]
     transfers = [
-        transfer(seq, sender_id=rng.choice([*"AAA", "", "B"]), amount=rng.uniform(-5, 99), event_time=rng.choice(times))
+        transfer(seq, sender_id=rng.choice(senders), amount=rng.uniform(-5, 99), event_time=rng.choice(times))
         for seq in range(80)
     ]
     raw, is_live = frame(spark, schemas.RAW_TRANSACTIONS, transfers), F.col("seq") >= 12

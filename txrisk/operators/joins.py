@@ -51,7 +51,7 @@ class HotKeys:
         return cls(tuple(row.key for row in busiest.take(MAX_HOT_KEYS)), 4 * shuffle_partitions(df.sparkSession))
 
     def join(
-        self, rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+        self, rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "inner"
     ) -> DataFrame:
         """An inner, left, semi or anti join in which the ``rows`` of a hot key go to many tasks.
 
@@ -65,7 +65,7 @@ class HotKeys:
         """The columns on which the results of ``spread`` and ``replicate`` match."""
         return [*on, "_salt"] if self.values else list(on)
 
-    def spread(self, rows: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
+    def spread(self, rows: DataFrame, on: Sequence[str], spread_by: Column | str) -> DataFrame:
         """Give each row of a hot key one of the salts."""
         if not self.values:
             return rows
