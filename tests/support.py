@@ -86,9 +86,9 @@ def tuples(df: DataFrame, *names: str, by: str | None = None) -> list[tuple]:
     return [tuple(row[name] for name in names or row) for row in records(df, *([by] if by else []))]
 
 
-def plan_of(df: DataFrame) -> str:
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
+        df.explain(mode)
     return text.getvalue()
 
 

@@ -6,6 +6,10 @@ from math import ceil
 from pyspark.sql import functions as F
 
 from tests.support import NOON, ago, alert, assert_same_rows, column, frame, records, tuples
+from txrisk.graph.bursts import audit_bursts
+from txrisk.graph.cycle_census import cycle_edges
+from txrisk.graph.cycles import CycleRule
+from txrisk.graph.edges import TransferGraph
 from txrisk.operators import alerts, reports
 from txrisk.operators.balances import running_balances
 from txrisk.operators.scenarios import inject_patterns
@@ -93,6 +97,15 @@ def test_injected_scenarios_have_their_shapes(spark, data_dir):
         assert kind != "cycle" or (receivers == senders[1:] + senders[:1] and len(set(amounts)) == 1)
 
 
+def test_the_detectors_recover_injected_cycles_and_bursts(spark, data_dir):
+    combined = inject_patterns(inputs.read(spark, data_dir, "tx_log"))
+    graph = TransferGraph.of(combined.withColumnsRenamed({"sender_id": "src", "receiver_id": "dst"}))
+    cycles, bursts = (graph.edges.where(F.col("fraud_pattern") == kind) for kind in ("cycle", "burst"))
+    on_cycles = cycle_edges(graph, rule=CycleRule(max_depth=3, hours=None))
+    assert set(column(cycles, "transaction_id")) <= set(column(on_cycles, "transaction_id"))
+    assert set(column(bursts, "src")) <= set(column(audit_bursts(graph), "account_id"))
+
+
 def test_injection_is_repeatable_and_keeps_the_original_rows(spark, as_if_large):
     logged = frame(spark, TRANSACTIONS, [alert(a + b, sender_id=a, receiver_id=b) for a, b in ("AB", "CD", "EF")])
     combined = inject_patterns(logged)

@@ -11,6 +11,7 @@ def test_a_csv_file_travels_through_the_commands(spark, tmp_path, capsys):
     csv, topic, work, stores, export = (str(tmp_path / name) for name in ("csv", "topic", "work", "stores", "export"))
     for command in (
         ["publish", csv, topic, work, "--interval", "1"],
+        ["monitor", topic, f"{work}-monitor", "--drain"],
         ["consume", topic, stores, "--test-mode", "--drain"],
         ["scan", stores, "--cycle-hours", "0"],
         ["dashboard", stores],
@@ -18,6 +19,7 @@ def test_a_csv_file_travels_through_the_commands(spark, tmp_path, capsys):
         ["export", f"{stores}-compact", export],
     ):
         main(command, spark)
-    assert "total_transactions" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "fraud | A -> B | $5.00" in shown and "total_transactions" in shown
     assert column(Stores(spark, stores).scan_log.read(), "cycles_found") == [1]
     assert column(AuditExport(spark, export).alerts.read(), "graph_pattern") == ["cycle", "cycle"]

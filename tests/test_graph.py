@@ -1,9 +1,22 @@
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support import ago, assert_same_rows, column, edge, edges_along, frame, graph_of, records, run_sql, tuples
+from tests.support import (
+    ago,
+    assert_same_rows,
+    column,
+    edge,
+    edges_along,
+    frame,
+    graph_of,
+    plan_of,
+    records,
+    run_sql,
+    tuples,
+)
 from txrisk.graph.bursts import BurstRule, audit_bursts, detect_bursts
 from txrisk.graph.communities import community_summary, detect_rings
 from txrisk.graph.edges import TransferGraph
@@ -109,6 +122,19 @@ def test_communities_do_not_depend_on_the_partitioning(spark, request):
     assert_same_rows(louvain(TransferGraph.of(graph.edges.repartition(5))).membership, plain)
 
 
+def test_a_hierarchy_of_many_levels_is_planned_as_cheaply_as_its_first(spark, monkeypatch):
+    estimates, merge = [], TransferGraph.of.__func__
+
+    def recording(cls, edges):
+        estimates.extend(re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", plan_of(edges, "cost")))
+        return merge(cls, edges)
+
+    monkeypatch.setattr(TransferGraph, "of", classmethod(recording))
+    chain = [edge(step, f"{step:03d}", f"{step + 1:03d}") for step in range(127)]
+    assert louvain(graph_of(spark, chain), max_sweeps=3).modularity > 0.75
+    assert max(map(int, estimates), default=0) < 100
+
+
 def test_communities_come_close_to_the_sequential_method(spark, data_dir):
     ties = ties_of(run_sql(graph_sql.EDGES, data_dir).to_pylist())
     membership = graph_queries.louvain_communities(spark, data_dir)

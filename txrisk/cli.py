@@ -23,6 +23,7 @@ from txrisk.jobs.end_to_end import run_end_to_end
 from txrisk.jobs.export import AuditExport
 from txrisk.jobs.scanning import scan_and_confirm
 from txrisk.jobs.training import train_and_evaluate
+from txrisk.operators.feeds import labelled_feed
 from txrisk.operators.rules import Rules
 from txrisk.session import build_session
 from txrisk.sources.stores import Stores
@@ -69,8 +70,12 @@ def archive(spark: SparkSession, args: Namespace) -> Outcome:
 
 
 def monitor(spark: SparkSession, args: Namespace) -> Outcome:
-    """Keep a feed of the messages labelled fraud and of every hundredth other one."""
-    return TopicMonitor(spark, args.output).run(args.topic, drain=args.drain)
+    """Show and store the messages labelled fraud and every hundredth other one."""
+
+    def show(messages: DataFrame, batch: str) -> None:
+        labelled_feed(messages).orderBy("seq").select("display_line").show(_SHOWN_ROWS, truncate=False)
+
+    return TopicMonitor(spark, args.output).run(args.topic, handler=show, drain=args.drain)
 
 
 def quality(spark: SparkSession, args: Namespace) -> Outcome:

@@ -48,7 +48,7 @@ def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) ->
         weightCol="weight",
         seed=settings.seed,
     )
-    return forest.fit(_examples(train, "forest_weight"))
+    return forest.fit(_examples(train, "forest_weight", trees_at_once=settings.trees))
 
 
 def fit_boosted_trees(train: DataFrame, settings: BoostingSettings = BoostingSettings()) -> GBTClassificationModel:
@@ -69,14 +69,17 @@ def with_fraud_probability(featurized: DataFrame, model: Classifier, name: str)
     return scored.select(*featurized.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
 
-def _examples(train: DataFrame, weight: str) -> DataFrame:
-    """Weighted vectors, laid out by their content: MLlib samples by partition and position, so the
-    same rows then give the same model however they arrived."""
+def _examples(train: DataFrame, weight: str, trees_at_once: int = 1) -> DataFrame:
+    """Weighted vectors, in partitions sized by the work that one pass does on them.
+
+    MLlib samples by partition and position. Rows are laid out by their content, so that the same rows
+    give the same model however they arrived.
+    """
     classes = sorted(class_weights(train).collect())
     if len(classes) < len(LABELS):
         raise ValueError("Training needs both fraud and normal examples")
     weights = F.lit([row[weight] for row in classes])
-    partitions = partitions_for(train.sparkSession, sum(row.train_rows for row in classes))
+    partitions = partitions_for(train.sparkSession, trees_at_once * sum(row.train_rows for row in classes))
     content = F.xxhash64(*train.columns)
     examples = with_feature_vector(train.repartition(partitions, content).sortWithinPartitions(content, *FEATURES))
     label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "binary"}})

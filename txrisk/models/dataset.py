@@ -58,9 +58,13 @@ def training_set(lines: DataFrame, step_origin: datetime | None = None) -> Train
         invalid_lines=F.count_if(~F.col("is_malformed") & ~F.col("is_valid")),
     )
     logger.info("Skipped %(malformed_lines)d malformed and %(invalid_lines)d invalid history lines", skipped)
-    featurized = featurize(standardize(checked.where("is_valid")))
-    label = F.col("is_fraud").cast("int").alias("label")
-    return TrainingSet(featurized.select("line_pos", label, *FEATURES), **skipped)
+    return TrainingSet(training_rows(standardize(checked.where("is_valid"))), **skipped)
+
+
+def training_rows(transfers: DataFrame) -> DataFrame:
+    """Clean transfers from any source as training rows. Unlabelled ones only count as sender history."""
+    labelled = featurize(transfers).dropna(subset="is_fraud")
+    return labelled.select(F.col("seq").alias("line_pos"), F.col("is_fraud").cast("int").alias("label"), *FEATURES)
 
 
 def feedback_rows(transactions: DataFrame, alerts: DataFrame) -> DataFrame:

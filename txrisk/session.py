@@ -37,6 +37,7 @@ def build_session(master: str | None = None, config: dict[str, Any] | None = Non
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -137,6 +138,8 @@ def iteration_session(spark: SparkSession, rows: int) -> SparkSession:
         "spark.sql.adaptive.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.shuffle.partitions": partitions_for(spark, rows),
+        # Without a class loader of its own, the sibling reuses code that has been compiled before.
+        "spark.sql.artifact.isolation.enabled": False,
     }
     for name, value in (inherited | fixed).items():
         sibling.conf.set(name, value)
