@@ -2,14 +2,24 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tests.awkward_tables import awkward_rows, write_tables
 from tests.support import SMALL_MODELS, session_settings
 from txrisk import session
 from txrisk.plans.training import fitted_models
 
+# Low limits cut the test tables into slices and salt their busy accounts. The zone is half an hour off UTC.
+DEMANDING = {
+    session.SLICE_ROWS: 100,
+    session.HOT_KEY_ROWS: 30,
+    session.PARTITION_ROWS: 2000,
+    "spark.sql.session.timeZone": "Asia/Kolkata",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -32,6 +42,36 @@ def model_path(spark: SparkSession, data_dir: str, tmp_path_factory: pytest.Temp
     return path
 
 
+@pytest.fixture(scope="session")
+def results(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str, tmp_path_factory: pytest.TempPathFactory
+) -> dict[str, Future]:
+    """The outcome of every selected test's query. On small data they mostly wait, so several run at once."""
+    folders = {
+        "sample": data_dir,
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+    def run(mark: pytest.Mark) -> tuple[DataFrame, str]:
+        query, tables = mark.args
+        return session.materialize(query(spark, folders[tables], **mark.kwargs)), folders[tables]
+
+    marks = {item.nodeid: item.get_closest_marker("runs") for item in request.session.items}
+    with session_settings(spark, DEMANDING), ThreadPoolExecutor(5) as pool:
+        return {test: pool.submit(run, mark) for test, mark in marks.items() if mark}
+
+
+@pytest.fixture
+def result(request: pytest.FixtureRequest, results: dict[str, Future]) -> DataFrame:
+    return results[request.node.nodeid].result()[0]
+
+
+@pytest.fixture
+def queried_dir(request: pytest.FixtureRequest, results: dict[str, Future]) -> str:
+    return results[request.node.nodeid].result()[1]
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make a handful of rows take the paths meant for large, skewed data."""

@@ -6,7 +6,7 @@ import io
 import itertools
 import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from typing import Any
@@ -14,6 +14,7 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,10 +28,15 @@ from txrisk.sources.tables import Table
 
 NOON = datetime(2025, 3, 7, 12, tzinfo=timezone.utc)
 
-# For tests of what happens around the models. One test fits them at their full size.
+# For tests of what happens around the models. The tests of their quality fit them at full size.
 SMALL_MODELS = ModelSettings(ForestSettings(trees=20, max_depth=8), BoostingSettings(trees=6, max_depth=4))
 
 
+def runs(query: Callable[..., DataFrame], tables: str = "sample", **arguments: Any) -> pytest.MarkDecorator:
+    """Mark a test whose ``result`` is that of ``query`` on the ``sample``, ``awkward`` or ``empty`` tables."""
+    return pytest.mark.runs(query, tables, **arguments)
+
+
 def ago(**length: float) -> datetime:
     return NOON - timedelta(**length)
 
@@ -97,7 +103,7 @@ def transfer(seq: int, **changes: Any) -> dict:
     return {
         "seq": seq,
         "transaction_id": f"t{seq:03d}",
-        "event_time": str(1_741_000_000 + 60 * seq),
+        "event_time": str(1_741_000_000 + 60 * (seq % 1000)),
         "tx_type": "transfer",
         "amount": 100.0,
         "sender_id": "A",
@@ -106,7 +112,7 @@ def transfer(seq: int, **changes: Any) -> dict:
         "sender_balance_after": 400.0,
         "receiver_balance_before": 0.0,
         "receiver_balance_after": 100.0,
-        "received_at": NOON + timedelta(seconds=seq),
+        "received_at": NOON + timedelta(seconds=seq % 1000),
     } | changes
 
 

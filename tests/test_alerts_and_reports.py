@@ -5,7 +5,7 @@ from math import ceil
 
 from pyspark.sql import functions as F
 
-from tests.support import NOON, ago, alert, assert_same_rows, column, frame, records, tuples
+from tests.support import NOON, ago, alert, assert_same_rows, column, frame, records, runs, tuples
 from txrisk.graph.bursts import audit_bursts
 from txrisk.graph.cycle_census import cycle_edges
 from txrisk.graph.cycles import CycleRule
@@ -70,10 +70,11 @@ def test_balances_follow_cash_ins_and_self_transfers(spark, as_if_large):
     assert [[row[name] for name in BALANCES] for row in result] == [list(map(Decimal, row.split())) for row in expected]
 
 
-def test_injected_scenarios_have_their_shapes(spark, data_dir):
+@runs(storage.inject_patterns)
+def test_injected_scenarios_have_their_shapes(result, spark, data_dir):
     logged = records(inputs.read(spark, data_dir, "tx_log"))
     known = {row[party] for row in logged for party in ("sender_id", "receiver_id")}
-    added = records(storage.inject_patterns(spark, data_dir), "hop")
+    added = records(result, "hop")
     assert len({row["transaction_id"] for row in added + logged}) == len(added + logged)
 
     scenarios = defaultdict(list)

@@ -79,10 +79,11 @@ def two_way_hub(partners, amounts=(1,)):
         (tangle(3, 12, [5, 7]), CycleRule(hours=None, limit=10_000, max_depth=2)),
         (tangle(4, 4, [100], size=20), CycleRule(hours=None, limit=3)),
         (tangle(5, 3, [1.0001, 1.0022, 1.0043, 1.0164], size=20), CycleRule(hours=None, limit=2)),
+        (edges_along("AA " * 9), CycleRule(hours=None, limit=3)),
         (two_way_hub(40), CycleRule(hours=None, limit=4)),
         (two_way_hub(40, range(1, 9)), CycleRule(hours=None, limit=7)),
     ],
-    ids=["all", "six hops", "two hops", "equal amounts", "fractions of a cent", "tied hub", "hub"],
+    ids=["all", "six hops", "two hops", "equal amounts", "fractions of a cent", "self-transfers", "tied hub", "hub"],
 )
 def test_the_largest_cycles_are_exact(spark, as_if_large, edges, rule):
     assert reported(spark, edges, rule) == largest(edges, rule)

@@ -15,6 +15,7 @@ from tests.support import (
     plan_of,
     records,
     run_sql,
+    runs,
     tuples,
 )
 from txrisk.graph.bursts import BurstRule, audit_bursts, detect_bursts
@@ -135,14 +136,14 @@ def test_a_hierarchy_of_many_levels_is_planned_as_cheaply_as_its_first(spark, mo
     assert max(map(int, estimates), default=0) < 100
 
 
-def test_communities_come_close_to_the_sequential_method(spark, data_dir):
+@runs(graph_queries.louvain_communities)
+def test_communities_come_close_to_the_sequential_method(result, data_dir):
     ties = ties_of(run_sql(graph_sql.EDGES, data_dir).to_pylist())
-    membership = graph_queries.louvain_communities(spark, data_dir)
-    members = groups(membership)
+    members = groups(result)
     community = {account: name for name, accounts in members.items() for account in accounts}
     assert community.keys() == ties.keys()
     assert all(name == accounts[0] for name, accounts in members.items())
-    assert all(row["community_size"] == len(members[row["community_id"]]) for row in records(membership))
+    assert all(row["community_size"] == len(members[row["community_id"]]) for row in records(result))
     assert modularity_of_nodes(contracted(ties, community)) >= 0.98 * sequential_louvain(ties)
 
 
@@ -155,17 +156,19 @@ def test_a_ring_needs_enough_senders_and_flags(spark):
     assert (ring["community_id"], ring["fraud_ratio"], ring["sample_accounts"]) == (1, 0.3, list("EFGH"))
 
 
-def test_discovered_rings_are_distinct_and_flagged(spark, data_dir):
-    rings = records(graph_queries.detect_rings(spark, data_dir), "finding_rank")
+@runs(graph_queries.detect_rings)
+def test_discovered_rings_are_distinct_and_flagged(result):
+    rings = records(result, "finding_rank")
     listed = [entry for ring in rings for entry in ring["sample_accounts"] + ring["transaction_ids"]]
     shares = [ring["fraud_edges"] / ring["total_edges"] for ring in rings]
     assert len(rings) >= 5 and len(listed) == len(set(listed))
     assert shares == sorted(shares, reverse=True) and shares[-1] >= 0.3
 
 
-def test_growth_estimates_are_close_to_the_true_counts(spark, data_dir):
+@runs(graph_queries.approx_graph_growth)
+def test_growth_estimates_are_close_to_the_true_counts(result, data_dir):
     logged = run_sql("SELECT date_trunc('hour', created_at) AS hour, * FROM tx_log", data_dir).to_pylist()
-    estimates = records(graph_queries.approx_graph_growth(spark, data_dir))
+    estimates = records(result)
     assert {row["hour_start"] for row in estimates} == {row["hour"] for row in logged}
     for estimate in estimates:
         pairs = [(row["sender_id"], row["receiver_id"]) for row in logged if row["hour"] <= estimate["hour_start"]]

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, records, run_sql
+from tests.support import frame, records, run_sql, runs
 from txrisk.models import metrics, monitoring
 from txrisk.plans import decisions
 
@@ -47,13 +47,14 @@ def test_scores_that_crowd_into_one_bin_are_measured_exactly(spark):
     assert [(row["roc_auc"], row["pr_auc"]) for row in estimates] == [pytest.approx(exact_areas(crowded))] * 2
 
 
-def test_daily_estimates_are_within_their_errors(spark, data_dir):
+@runs(decisions.approx_ranking_metrics)
+def test_daily_estimates_are_within_their_errors(result, data_dir):
     labelled = """
         SELECT received_at::DATE AS day, *
         FROM model_votes JOIN raw_transactions USING (seq) WHERE is_fraud IS NOT NULL
     """
     votes = run_sql(labelled, data_dir).to_pylist()
-    estimates = records(decisions.approx_ranking_metrics(spark, data_dir))
+    estimates = records(result)
     assert len(estimates) == 2 * len({vote["day"] for vote in votes})
     for estimate in estimates:
         score = {"RandomForest": "rf_score", "XGBoost": "xgb_score"}[estimate["model_name"]]
@@ -64,9 +65,10 @@ def test_daily_estimates_are_within_their_errors(spark, data_dir):
         assert estimate["pr_auc"] == pytest.approx(pr_auc, abs=0.01)
 
 
-def test_cutoffs_lie_at_their_quantiles(spark, data_dir):
+@runs(decisions.approx_score_cutoffs)
+def test_cutoffs_lie_at_their_quantiles(result, data_dir):
     votes = run_sql("SELECT *, greatest(rf_score, xgb_score) AS max_score FROM model_votes", data_dir)
-    cutoffs = records(decisions.approx_score_cutoffs(spark, data_dir))
+    cutoffs = records(result)
     assert len(cutoffs) == 15
     for row in cutoffs:
         scores, wanted = votes[row["score_name"]].to_numpy(), row["per_mille"] / 1000

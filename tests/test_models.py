@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, SMALL_MODELS, assert_same_rows, column, frame, records
+from tests.support import NOON, SMALL_MODELS, assert_same_rows, column, frame, records, runs
 from txrisk.models import dataset
 from txrisk.models.bundle import ModelBundle
 from txrisk.models.classifiers import fit_forest, with_fraud_probability
@@ -38,8 +38,9 @@ def test_the_split_is_exact_and_independent_of_the_layout(spark, as_if_large):
     assert [tuple(row.values()) for row in weights] == [(0, 90, 5 / 9, 1), (1, 10, 5, 9)]
 
 
-def test_the_split_reports_its_class_sizes(spark, data_dir):
-    for _, rows in training.stratified_split(spark, data_dir).toPandas().groupby("label"):
+@runs(training.stratified_split)
+def test_the_split_reports_its_class_sizes(result):
+    for _, rows in result.toPandas().groupby("label"):
         assert set(rows.class_rows) == {len(rows)}
         assert set(rows.class_test_rows) == {(rows.split_name == "test").sum()} == {round(len(rows) / 5)}
 
@@ -114,8 +115,9 @@ def test_an_incomplete_or_foreign_bundle_is_refused(spark, model_path, tmp_path)
         ModelBundle.load(spark, str(foreign))
 
 
-def test_the_full_models_rank_held_out_fraud_well(spark, data_dir):
-    anomaly, *classifiers = records(training.train_and_evaluate_models(spark, data_dir), "model_name")
+@runs(training.train_and_evaluate_models)
+def test_the_full_models_rank_held_out_fraud_well(result):
+    anomaly, *classifiers = records(result, "model_name")
     for row in (anomaly, *classifiers):
         assert row["tn"] + row["fp"] + row["fn"] + row["tp"] == row["test_rows"]
         assert row["fn"] + row["tp"] == row["test_fraud"]
@@ -124,35 +126,47 @@ def test_the_full_models_rank_held_out_fraud_well(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "query, score", [(training.train_random_forest, "rf_score"), (training.train_boosted_trees, "xgb_score")]
+    "score",
+    [
+        pytest.param("rf_score", marks=runs(training.train_random_forest, settings=SMALL_MODELS)),
+        pytest.param("xgb_score", marks=runs(training.train_boosted_trees, settings=SMALL_MODELS)),
+    ],
 )
-def test_a_classifier_scores_the_whole_training_set(spark, data_dir, query, score):
-    scored = query(spark, data_dir, SMALL_MODELS).toPandas()
+def test_a_classifier_scores_the_whole_training_set(result, score):
+    scored = result.toPandas()
     assert scored.line_pos.is_unique and scored[score].between(0, 1).all()
     assert roc_auc(scored[scored.split_name == "test"], "label", score) > 0.85
 
 
-def test_the_anomaly_model_marks_the_oddest_two_percent(spark, data_dir):
-    history = training.train_isolation_forest(spark, data_dir).toPandas()
+@runs(training.train_isolation_forest)
+def test_the_anomaly_model_marks_the_oddest_two_percent(result):
+    history = result.toPandas()
     assert history[history.split_name == "train"].iso_flag.mean() == pytest.approx(0.02, abs=0.002)
-    live = training.detect_unlabelled_anomalies(spark, data_dir).toPandas()
+
+
+@runs(training.detect_unlabelled_anomalies)
+def test_large_amounts_stand_out_in_unlabelled_traffic(result):
+    live = result.toPandas()
     assert live.iso_flag.mean() == pytest.approx(0.02, abs=0.002)
     assert live.nlargest(len(live) // 100, "amount").anomaly_score.mean() > live.anomaly_score.quantile(0.75)
 
 
-def test_loaded_models_vote_like_the_fitted_ones(spark, data_dir):
-    votes = training.save_and_load_models(spark, data_dir, SMALL_MODELS).toPandas()
+@runs(training.save_and_load_models, settings=SMALL_MODELS)
+def test_loaded_models_vote_like_the_fitted_ones(result):
+    votes = result.toPandas()
     assert votes.unchanged.all() and votes.rf_after.nunique() > 1 and votes.iso_after.any()
 
 
-def test_the_models_carry_over_to_the_topic(spark, data_dir):
-    scored = training.score_topic_backlog(spark, data_dir, SMALL_MODELS).toPandas()
+@runs(training.score_topic_backlog)
+def test_the_models_carry_over_to_the_topic(result):
+    scored = result.toPandas()
     assert min(roc_auc(scored, "is_fraud_label", score) for score in ("rf_score", "xgb_score")) > 0.85
     assert (scored.is_fraud_predicted == (scored.reason != "none")).all()
 
 
-def test_feedback_is_added_to_the_train_rows_only(spark, data_dir):
-    baseline, retrained = records(training.retrain_with_confirmed_alerts(spark, data_dir), "variant")
+@runs(training.retrain_with_confirmed_alerts)
+def test_feedback_is_added_to_the_train_rows_only(result):
+    baseline, retrained = records(result, "variant")
     assert retrained["feedback_rows"] > baseline["feedback_rows"] == 0
     assert retrained["train_rows"] == baseline["train_rows"] + retrained["feedback_rows"]
     assert retrained["test_rows"] == baseline["test_rows"]

@@ -4,7 +4,20 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import NOON, ago, alert, column, edge, edges_along, failing_write, frame, records, transfer, tuples
+from tests.support import (
+    NOON,
+    ago,
+    alert,
+    column,
+    edge,
+    edges_along,
+    failing_write,
+    frame,
+    records,
+    runs,
+    transfer,
+    tuples,
+)
 from txrisk import schemas
 from txrisk.jobs.export import AuditExport, id_ranges
 from txrisk.jobs.scanning import scan_and_confirm
@@ -98,8 +111,9 @@ def test_a_failed_scan_logs_nothing_and_is_finished_by_a_rerun(spark, stores):
     assert column(stores.communities.read(), "community_id", "account_id") == list("AACC")
 
 
-def test_a_scan_confirms_by_strength_and_keeps_earlier_patterns(spark, data_dir):
-    alerts = records(storage.scan_graph_and_confirm(spark, data_dir))
+@runs(storage.scan_graph_and_confirm)
+def test_a_scan_confirms_by_strength_and_keeps_earlier_patterns(result):
+    alerts = records(result)
     for row in alerts:
         listed = [pattern for pattern in schemas.PATTERNS if row[f"in_{pattern}"]]
         assert row["graph_pattern"] == (row["previous_pattern"] or next(iter(listed), None))

@@ -2,7 +2,7 @@
 
 import json
 
-from tests.support import SMALL_MODELS, records, run_sql, tuples
+from tests.support import SMALL_MODELS, records, run_sql, runs, tuples
 from txrisk.plans import intake_sql, streams
 
 
@@ -11,32 +11,36 @@ def valid_messages(data_dir):
     return run_sql(statement, data_dir).to_pandas()
 
 
-def test_every_well_formed_line_is_published_once(spark, data_dir):
+@runs(streams.publish_history_to_topic)
+def test_every_well_formed_line_is_published_once(result, data_dir):
     lines = run_sql(f"FROM ({intake_sql.READ_HISTORY_CSV}) ORDER BY transaction_id", data_dir).drop(["line_pos"])
     expected = lines.rename_columns({"tx_type": "type", "feed_source": "source"}).to_pylist()
-    published = records(streams.publish_history_to_topic(spark, data_dir), "transaction_id")
+    published = records(result, "transaction_id")
     assert [json.loads(row["msg_value"]) for row in published] == expected
     assert [row["msg_key"] for row in published] == [line["sender_id"] or None for line in expected]
 
 
-def test_the_archive_holds_every_decodable_message_whole(spark, data_dir):
+@runs(streams.archive_topic_to_jsonl)
+def test_the_archive_holds_every_decodable_message_whole(result, data_dir):
     decodable = f"FROM topic_messages SEMI JOIN (FROM ({intake_sql.DECODE_MESSAGES}) WHERE NOT is_corrupt) USING (seq)"
     expected = [
         json.loads(row["msg_value"]) | {f"_{name}": row[name] for name in ("seq", "kafka_partition", "kafka_offset")}
         for row in run_sql(f"{decodable} ORDER BY seq", data_dir).to_pylist()
     ]
-    archived = records(streams.archive_topic_to_jsonl(spark, data_dir), "seq")
+    archived = records(result, "seq")
     assert [json.loads(row["json_line"]) for row in archived] == expected
 
 
-def test_the_feed_shows_fraud_and_every_hundredth_message(spark, data_dir):
+@runs(streams.monitor_topic_feed)
+def test_the_feed_shows_fraud_and_every_hundredth_message(result, data_dir):
     decoded = run_sql(f"FROM ({intake_sql.DECODE_MESSAGES}) WHERE NOT is_corrupt ORDER BY seq", data_dir).to_pylist()
     expected = [(row["seq"], place) for place, row in enumerate(decoded, 1) if row["is_fraud"] or place % 100 == 0]
-    assert tuples(streams.monitor_topic_feed(spark, data_dir), "seq", "feed_position", by="seq") == expected
+    assert tuples(result, "seq", "feed_position", by="seq") == expected
 
 
-def test_the_alert_file_has_one_line_per_flagged_delivery(spark, data_dir):
-    scored = streams.stream_score_to_alert_file(spark, data_dir, SMALL_MODELS).toPandas().sort_values("seq")
+@runs(streams.stream_score_to_alert_file, settings=SMALL_MODELS)
+def test_the_alert_file_has_one_line_per_flagged_delivery(result, data_dir):
+    scored = result.toPandas().sort_values("seq")
     valid, top = valid_messages(data_dir), scored[["rf_score", "xgb_score"]].max(axis=1)
     assert list(scored.seq) == list(valid.seq)
     assert list(scored.sender_tx_count) == list(valid.groupby("sender_id").cumcount().clip(upper=10))
@@ -46,8 +50,9 @@ def test_the_alert_file_has_one_line_per_flagged_delivery(spark, data_dir):
     assert labelled[labelled.is_fraud_label].alert_lines.mean() > 0.5
 
 
-def test_the_stores_agree_after_scoring(spark, data_dir):
-    stored = streams.stream_score_to_stores(spark, data_dir, SMALL_MODELS).toPandas()
+@runs(streams.stream_score_to_stores, settings=SMALL_MODELS)
+def test_the_stores_agree_after_scoring(result, data_dir):
+    stored = result.toPandas()
     stored = stored.set_index("transaction_id").sort_index()
     deliveries = valid_messages(data_dir).groupby("transaction_id")
     assert stored.amount.equals(deliveries.amount.first()) and (stored.edge_count == 1).all()
@@ -55,8 +60,9 @@ def test_the_stores_agree_after_scoring(spark, data_dir):
     assert (stored.has_alert == (stored.confidence >= 0.3)).all() and "none" not in set(stored.reason)
 
 
-def test_the_whole_system_finds_and_confirms_fraud(spark, data_dir):
-    overview = streams.detect_fraud_end_to_end(spark, data_dir, settings=SMALL_MODELS).first()
+@runs(streams.detect_fraud_end_to_end, settings=SMALL_MODELS)
+def test_the_whole_system_finds_and_confirms_fraud(result, data_dir):
+    overview = result.first()
     valid = valid_messages(data_dir)
     assert overview.rejected == run_sql("FROM topic_messages", data_dir).num_rows - len(valid)
     assert overview.total_transactions == valid.transaction_id.nunique()

@@ -107,7 +107,7 @@ def _figure_eights(loops: DataFrame, max_depth: int, busy: HotKeys) -> DataFrame
     )
 
     def with_touching_trips(some_lobes: DataFrame) -> DataFrame:
-        return busy.join(some_lobes.withColumn("via", F.explode("away")), return_trips, ["root", "via"], "hops")
+        return busy.join(some_lobes.withColumn("via", F.explode("away")), return_trips, ["root", "via"], "away")
 
     touching = with_touching_trips(lobes)
     listed = touching.select(F.concat("trip.hops", "hops").alias("hops")).where(routes.is_walkable())
@@ -117,7 +117,7 @@ def _figure_eights(loops: DataFrame, max_depth: int, busy: HotKeys) -> DataFrame
     leaders = best.select("root", "hops").unionByName(with_touching_trips(best).select("root", "trip.hops"))
     return (
         _credited(listed, _cycles_on_route())
-        .unionByName(_credited(routes.followed_by(lobes, leaders, max_depth, busy), F.lit(0)))
+        .unionByName(_credited(routes.chains_from(lobes, leaders, max_depth, busy), F.lit(0)))
         .unionByName(_count_separate_pairs(lobes, touching, busy), allowMissingColumns=True)
     )
 

@@ -34,7 +34,7 @@ def closing_edges(graph: TransferGraph, max_depth: int = 5, hours: float = 24.0)
 
     # A cycle is read from its closing edge, so the loop that holds this edge opens the route.
     openers = loops.where(F.array_contains("hops.has_new", True)).withColumn("opening", F.col("hops.has_new"))
-    closed = openers.unionByName(routes.chains_from(openers, loops, max_depth, graph.busy)).where(could_be_timely)
+    closed = openers.unionByName(routes.chains_from(openers, loops, max_depth, graph.busy, could_be_timely))
     links = F.transform("hops", lambda hop: F.struct(*[hop[end].alias(end) for end in routes.LINK]))
     readings = F.transform("opening", lambda has_new, start: F.when(has_new, routes.rotated(links, start)))
     starts = closed.select(F.explode(F.array_distinct(F.array_compact(readings))).alias("ahead"))
