@@ -54,7 +54,12 @@ _IMPORT = "import"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(TABLES[table]).parquet(_path(data_dir, table))
+
+
+def store_locations(data_dir: str, *tables: str) -> dict[str, str]:
+    """The ``locations`` under which a job that only reads ``tables`` finds them in place."""
+    return {_STORES[table]: _path(data_dir, table) for table in tables}
 
 
 def imported_stores(spark: SparkSession, data_dir: str, *tables: str) -> Stores:
@@ -98,5 +103,9 @@ def history_csv(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
+def _path(data_dir: str, table: str) -> str:
+    return f"{data_dir}/{table}.parquet"
+
+
 def _store(stores: Stores, table: str) -> Table:
     return getattr(stores, _STORES[table])

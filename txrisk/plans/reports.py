@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.jobs.dashboard import publish_dashboard
 from txrisk.operators import alerts, audit, reports
 from txrisk.operators.dashboard import snapshot_fields
-from txrisk.plans.inputs import STORES_AS_OF, imported_stores, read
+from txrisk.plans.inputs import STORES_AS_OF, read, store_locations
+from txrisk.session import scratch_folder
 
 
 def summary_stats(spark: SparkSession, data_dir: str, as_of: datetime = STORES_AS_OF) -> DataFrame:
@@ -64,8 +65,8 @@ def alert_display(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = STORES_AS_OF) -> DataFrame:
     """The published dashboard document, read back field by field."""
-    stores = imported_stores(spark, data_dir, "tx_log", "fraud_alerts", "scan_log")
-    return snapshot_fields(publish_dashboard(spark, stores.root, as_of))
+    locations = store_locations(data_dir, "tx_log", "fraud_alerts", "scan_log")
+    return snapshot_fields(publish_dashboard(spark, scratch_folder(spark, "stores"), as_of, **locations))
 
 
 def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,25 +23,34 @@ _ID = "transaction_id"
 
 
 class Stores:
-    """Every write takes an optional ``batch`` name; repeating a named write does nothing."""
+    """Every write takes an optional ``batch`` name; repeating a named write does nothing.
+
+    ``locations`` gives the paths of stores that lie outside the root, as in ``edges="..."``. One that is
+    only read may be any Parquet data with the store's columns.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, **locations: str) -> None:
+        def path(store: str) -> str:
+            return locations.pop(store, f"{root}/{store}")
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, root
-        self.transactions = Table(spark, f"{root}/transactions", schemas.TRANSACTIONS, dated_by="created_at")
-        self.accounts = Table(spark, f"{root}/accounts", schemas.ACCOUNTS)
-        self.edges = Table(spark, f"{root}/edges", schemas.EDGES)
-        self.edge_marks = Table(spark, f"{root}/edge_marks", schemas.PATTERN_MARKS)
-        self.alerts = Table(spark, f"{root}/alerts", schemas.ALERTS, dated_by="created_at")
-        self.confirmations = Table(spark, f"{root}/confirmations", schemas.CONFIRMATIONS)
-        self.alert_file = AlertFile(spark, f"{root}/alert_lines")
-        self.quarantine = Table(spark, f"{root}/quarantine", schemas.QUARANTINED_MESSAGES)
-        self.scores = Table(spark, f"{root}/scores", schemas.SCORED_DELIVERIES)
-        self.rule_hits = Table(spark, f"{root}/rule_hits", RULE_HITS)
-        self.run_counts = Table(spark, f"{root}/run_counts", schemas.RUN_COUNTS)
-        self.communities = Table(spark, f"{root}/communities", schemas.COMMUNITIES)
-        self.findings = Table(spark, f"{root}/findings", schemas.FINDINGS)
-        self.scan_log = Table(spark, f"{root}/scan_log", schemas.SCAN_LOG)
-        self.dashboards = Table(spark, f"{root}/dashboards", SNAPSHOT, file_format="json")
+        self.transactions = Table(spark, path("transactions"), schemas.TRANSACTIONS, dated_by="created_at")
+        self.accounts = Table(spark, path("accounts"), schemas.ACCOUNTS)
+        self.edges = Table(spark, path("edges"), schemas.EDGES)
+        self.edge_marks = Table(spark, path("edge_marks"), schemas.PATTERN_MARKS)
+        self.alerts = Table(spark, path("alerts"), schemas.ALERTS, dated_by="created_at")
+        self.confirmations = Table(spark, path("confirmations"), schemas.CONFIRMATIONS)
+        self.alert_file = AlertFile(spark, path("alert_lines"))
+        self.quarantine = Table(spark, path("quarantine"), schemas.QUARANTINED_MESSAGES)
+        self.scores = Table(spark, path("scores"), schemas.SCORED_DELIVERIES)
+        self.rule_hits = Table(spark, path("rule_hits"), RULE_HITS)
+        self.run_counts = Table(spark, path("run_counts"), schemas.RUN_COUNTS)
+        self.communities = Table(spark, path("communities"), schemas.COMMUNITIES)
+        self.findings = Table(spark, path("findings"), schemas.FINDINGS)
+        self.scan_log = Table(spark, path("scan_log"), schemas.SCAN_LOG)
+        self.dashboards = Table(spark, path("dashboards"), SNAPSHOT, file_format="json")
+        if locations:
+            raise ValueError(f"There are no such stores: {', '.join(locations)}")
 
     def work_folder(self, job: str) -> str:
         """Where a streaming job on these stores keeps its checkpoint and its own tables."""

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txrisk.functions.numbers import percent, total
 from txrisk.operators.feeds import label_prevalence, labelled_feed
 from txrisk.operators.ordering import number_rows
-from txrisk.schemas import BALANCES, DOUBLE, HISTORY_LINES, INT, LONG, TEXT, TOPIC_MESSAGES, record
+from txrisk.schemas import BALANCES, DOUBLE, FLAG, HISTORY_LINES, INT, LONG, TEXT, TOPIC_MESSAGES, record
 from txrisk.session import materialize, run_together
 from txrisk.sources import history
 from txrisk.sources.messages import decode_messages, encode_messages, with_archive_line
@@ -35,6 +35,7 @@ _PUBLISHED_COLUMNS = (
     "is_flagged_fraud",
     "feed_source",
 )
+_OUTBOX = record(seq=LONG, msg_key=TEXT, msg_value=TEXT, is_fraud=FLAG)
 _MESSAGE_COUNTS = record(total_rows=LONG, fraud_rows=LONG)
 _FEED = record(
     seq=LONG,
@@ -67,13 +68,13 @@ def publish_history(
     target = open_topic(spark, topic)
     sent = Table(spark, f"{work_path}/sent", _MESSAGE_COUNTS)
     malformed = Table(spark, f"{work_path}/malformed", HISTORY_LINES)
-    lines = history.read_lines(spark, csv_path, numbered)
-    parsed = materialize(history.parse_lines(history.slice_lines(lines, skip) if skip else lines))
-    malformed.append(parsed.where("is_malformed"), "all")
-    messages = encode_messages(history.well_formed(parsed), _PUBLISHED_COLUMNS).select(
-        F.col("line_pos").alias("seq"), "msg_key", "msg_value", "is_fraud"
-    )
-    outbox = stage_replay(messages, ["seq"], f"{work_path}/outbox", max(1, int(per_second * interval_seconds)))
+    outbox = Table(spark, f"{work_path}/outbox", _OUTBOX)
+    if not outbox.batches():
+        lines = history.read_lines(spark, csv_path, numbered)
+        parsed = materialize(history.parse_lines(history.slice_lines(lines, skip) if skip else lines))
+        malformed.append(parsed.where("is_malformed"), "all")
+        messages = encode_messages(history.well_formed(parsed), _PUBLISHED_COLUMNS).withColumnRenamed("line_pos", "seq")
+        stage_replay(messages.select(*_OUTBOX.names), ["seq"], outbox.path, max(1, int(per_second * interval_seconds)))
 
     def send(batch: MicroBatch) -> None:
         if not sent.has(batch.name):
@@ -121,7 +122,7 @@ class TopicArchive:
 
 
 class TopicMonitor:
-    """A ``feed`` of every message labelled fraud and of every so-manieth other one."""
+    """A ``feed`` of every message labelled fraud and of a regular sample of the others."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
