@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, SMALL_MODELS, assert_same_rows, column, frame, records, runs
+from tests.support import NOON, SMALL_MODELS, assert_same_rows, column, frame, records, runs, tuples
+from txrisk.jobs.training import train_and_evaluate
 from txrisk.models import dataset
 from txrisk.models.bundle import ModelBundle
 from txrisk.models.classifiers import fit_forest, with_fraud_probability
@@ -95,6 +96,13 @@ def test_identical_rows_are_no_anomalies(spark, size):
     assert column(fit_isolation_forest(rows, "line_pos").transform(rows), "iso_flag") == [False] * size
 
 
+def test_a_row_limit_shortens_training(spark, tmp_path):
+    lines = [f"1,TRANSFER,{n},C{n % 7},500,{500 * (n % 5 > 0)},M,0,{n},{int(n % 5 == 0)},0" for n in range(300)]
+    (tmp_path / "history.csv").write_text("\n".join(["step,type", *lines]))
+    measures = train_and_evaluate(spark, str(tmp_path / "history.csv"), str(tmp_path / "models"), 100, SMALL_MODELS)
+    assert tuples(measures, "train_rows", "test_rows", "test_fraud") == [(80, 20, 4)] * 3
+
+
 def test_saving_again_replaces_the_bundle(spark, model_path, tmp_path):
     path = str(shutil.copytree(model_path, tmp_path / "models"))
     bundle = ModelBundle.load(spark, path)

@@ -27,6 +27,7 @@ from tests.support import (
 )
 from txrisk import schemas
 from txrisk.jobs.dashboard import latest_snapshot, publish_dashboard
+from txrisk.jobs.end_to_end import run_end_to_end
 from txrisk.models.bundle import ModelBundle
 from txrisk.operators.cleaning import clean
 from txrisk.operators.dashboard import snapshot_fields
@@ -108,6 +109,14 @@ def test_the_consumer_scores_like_a_batch_and_resumes_between_its_writes(spark,
     assert tuple(consumer.run_report(stores).first())[:5] == (15, 2, 2, 2, 0)
 
 
+def test_running_the_whole_system_again_adds_nothing(spark, tmp_path, model_path):
+    topic = topic_of(spark, tmp_path, [message(1), message(2, sender_id="B", receiver_id="A"), message(3, None)], 3)
+    paths = str(tmp_path / "unused.csv"), topic, model_path, str(tmp_path / "stores")
+    first, second = (run_end_to_end(spark, *paths, NOON).first() for _ in range(2))
+    assert first == second and (first.rejected, first.total_transactions, first.hubs_found) == (1, 2, 2)
+    assert Stores(spark, paths[-1]).scan_log.read().count() == 1
+
+
 def test_the_consumer_does_not_start_without_its_models(spark, tmp_path):
     with pytest.raises(ValueError, match="model_path"):
         consumer.consume(spark, str(tmp_path / "topic"), str(tmp_path / "stores"))
@@ -173,6 +182,16 @@ def test_live_reports_follow_growing_stores(spark, tmp_path):
     assert_same_rows(streamed, snapshot_fields(publish_dashboard(spark, stores.root, NOON)))
 
 
+def test_minute_metrics_can_give_up_on_very_late_rows(spark, tmp_path):
+    stores, metrics = Stores(spark, str(tmp_path)), MinuteMetrics(spark, str(tmp_path))
+    for hours_late in ([0], [0], [0.5, 3]):
+        rows = [alert(str(hours), created_at=ago(hours=hours)) for hours in hours_late]
+        stores.transactions.append(frame(spark, schemas.TRANSACTIONS, rows))
+        stores.alerts.append(frame(spark, schemas.ALERTS, rows))
+        metrics.run(max_lateness="1 hour", drain=True)
+    assert tuples(metrics.counts.read(), by="bucket") == [(ago(hours=0.5), 1, 1), (NOON, 2, 2)]
+
+
 def test_senders_enter_and_leave_the_burst_watch_list(spark, tmp_path):
     minutes_ago = [("leaves", 60), ("leaves", 59), ("late", 1), ("timeless", None)]
     minutes_ago += [("leaves", 5), ("late", 11), ("late", 12), ("timeless", 1)]

@@ -13,6 +13,9 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# Options under which instants survive JSON to the microsecond.
+JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 _EPOCH_SECONDS = r"[0-9]{1,10}(\.[0-9]{1,6})?"

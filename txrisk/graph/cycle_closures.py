@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import to_cents
-from txrisk.functions.structs import stacked
 from txrisk.functions.times import HOUR
 from txrisk.graph import routes
 from txrisk.graph.edges import TransferGraph
@@ -61,11 +60,7 @@ def closing_edges(graph: TransferGraph, max_depth: int = 5, hours: float = 24.0)
 
 def _surroundings(graph: TransferGraph, max_depth: int) -> TransferGraph:
     """The edges between accounts that lie on a short enough path from a new edge back to a new edge."""
-    directions = stacked(
-        {"origin": F.col(origin), "target": F.col(target), "forward": F.lit(origin == "src")}
-        for origin, target in (routes.LINK, reversed(routes.LINK))
-    )
-    arcs = graph.edges.select(directions, "transaction_id", "is_new")
+    arcs = graph.edges.select(routes.both_directions(), "transaction_id", "is_new")
     arrival = F.col("target").alias("origin")
     reached = arcs.where("is_new").select(arrival, "forward", F.lit(0).alias("distance")).distinct()
     for _ in range(max_depth - 1):

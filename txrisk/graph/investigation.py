@@ -26,6 +26,7 @@ def hub_exposure(graph: TransferGraph, alerts: DataFrame, limit: int = HUB_LIMIT
     hubs = materialize(detect_hubs(graph, limit))
 
     def at_hubs(rows: DataFrame) -> DataFrame:
+        # At most ``limit`` ids are broadcast.
         return rows.join(F.broadcast(hubs.select("account_id")), "account_id", "left_semi")
 
     incoming, amount = F.col("incoming"), F.col("amount")

@@ -93,6 +93,7 @@ def stratified_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int
     held_out = F.lit([int(size * test_share + 0.5) for size in class_sizes(rows).values()])[F.col("label")]
     ranked = number_rows(rows.select("label", draw.alias("draw"), "line_pos"), ["draw", "line_pos"], "rank", ["label"])
     is_test = F.lit(False)
+    # One row per label: the last one that is held out.
     for last in ranked.where(F.col("rank") == held_out).collect():
         is_drawn = (draw < last.draw) | ((draw == last.draw) & (F.col("line_pos") <= last.line_pos))
         is_test |= (F.col("label") == last.label) & is_drawn

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from txrisk.functions.structs import stacked
+from txrisk.functions.times import JSON_TIMES
 from txrisk.session import SLICE_ROWS, cached, one_row, setting, shuffle_partitions
 
 MAX_CUTS = 50_000
 _CUTS_PER_PARTITION = 32
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def running_totals(df: DataFrame, key: Sequence[str], order: Sequence[str], **terms: Column) -> DataFrame:
@@ -102,8 +102,8 @@ def top_ranked(df: DataFrame, limit: int, order: Sequence[Column | str], rank: s
 def top_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each key.
 
-    Spark applies a rank limit in every task before the shuffle, so a hot key sends only ``limit``
-    rows from each.
+    Spark applies a rank limit of up to 1,000 in every task before the shuffle, so a hot key sends only
+    ``limit`` rows from each.
     """
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return df.withColumn("_position", position).where(F.col("_position") <= limit).drop("_position")
@@ -139,7 +139,7 @@ def _sliced(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> tuple[Da
 
 
 def _constant(cuts: Sequence[str], cut_type: DataType) -> Column:
-    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(cut_type), _EXACT_JSON)
+    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(cut_type), JSON_TIMES)
 
 
 def _sample_cuts(positions: DataFrame) -> list[str]:
@@ -147,7 +147,7 @@ def _sample_cuts(positions: DataFrame) -> list[str]:
     spark = positions.sparkSession
     stride, limit = setting(spark, SLICE_ROWS), min(MAX_CUTS, _CUTS_PER_PARTITION * shuffle_partitions(spark))
     draw = F.col("draw")
-    candidates = positions.select(F.xxhash64("cut").alias("draw"), F.to_json("cut", _EXACT_JSON).alias("cut"))
+    candidates = positions.select(F.xxhash64("cut").alias("draw"), F.to_json("cut", JSON_TIMES).alias("cut"))
     candidates = candidates.where(draw % stride == 0)
     picked = candidates.take(limit + 1)
     if len(picked) > limit:
@@ -158,4 +158,4 @@ def _sample_cuts(positions: DataFrame) -> list[str]:
     if len(cuts) < 2:
         return cuts
     in_order = F.sort_array(_constant(cuts, positions.schema["cut"].dataType))
-    return one_row(spark, F.transform(in_order, lambda cut: F.to_json(cut, _EXACT_JSON))).first()[0]
+    return one_row(spark, F.transform(in_order, lambda cut: F.to_json(cut, JSON_TIMES))).first()[0]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from txrisk.functions.times import utc_date
+from txrisk.functions.times import JSON_TIMES, utc_date
 from txrisk.operators.joins import without_known
 from txrisk.schemas import LONG, TEXT, record
 from txrisk.session import empty_frame
@@ -24,8 +24,6 @@ from txrisk.sources.files import Files
 # A folder with this file is streamed a fixed number of files at a time.
 PACE_FILE = "_pace.json"
 
-JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
 
 @dataclass(frozen=True)
 class Table:
@@ -48,7 +46,7 @@ class Table:
         """Add ``rows``, all or nothing, unless a batch of this name has been added before."""
         if self.has(batch):
             return
-        rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        rows = rows.to(self.schema)
         days = ["day"] if self.dated_by else []
         if self.dated_by:
             rows = rows.withColumn("day", utc_date(self.dated_by))
@@ -103,7 +101,7 @@ class Table:
         return f"{self.path}/batch={batch}"
 
     def _options(self) -> dict:
-        return JSON_OPTIONS if self.file_format == "json" else {}
+        return JSON_TIMES | {"ignoreNullFields": "false"} if self.file_format == "json" else {}
 
 
 class UpsertTable:
