@@ -3,6 +3,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.support import (
     ago,
@@ -102,6 +103,12 @@ def test_two_joined_triangles_are_two_communities(spark):
     assert column(community_summary(graph, found.membership), "modularity") == pytest.approx([5 / 14])
 
 
+def test_iterating_leaves_the_callers_session_alone(spark):
+    graph, before = graph_of(spark, edges_along("AB")), spark.conf.getAll
+    assert louvain(graph).membership.sparkSession is spark
+    assert SparkSession.getActiveSession().conf.getAll == spark.conf.getAll == before
+
+
 def test_a_self_transfer_is_inside_the_community_of_an_ungrouped_account(spark):
     membership = frame(spark, "account_id string, community_id long", [{"account_id": "A"}])
     summary = community_summary(graph_of(spark, edges_along("AA AB BB")), membership)

@@ -115,9 +115,12 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A DataFrame without rows that the optimizer recognises as empty."""
-    return spark.createDataFrame([], schema).limit(0)
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame that the optimizer knows to be empty.
+
+    ``createDataFrame`` is avoided because it would make ``spark`` the thread's active session.
+    """
+    return one_row(spark).limit(0).to(schema.toNullable())
 
 
 def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
