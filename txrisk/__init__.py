@@ -1,3 +1,10 @@
 """Fraud detection for money transfers on Apache Spark, over tables and streams."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the few functions they need, so executors don't have to have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,6 +15,7 @@ from txrisk.session import BROADCAST_BYTES, HOT_KEY_ROWS, materialize_measured,
 MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _BYTES_PER_HASH_ENTRY = 32
+_ROWS_PER_SALT = 100
 
 
 @dataclass(frozen=True)
@@ -85,6 +86,42 @@ class HotKeys:
         return F.when(is_hot, self.salts).otherwise(1)
 
 
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join of ``rows`` to a ``table`` that has few rows per key.
+
+    The busiest keys are salted in proportion to their size, so each of the others holds under a quarter
+    of a partition's share, and ``table`` grows by at most a hundredth of ``rows``. The salt is a hash of
+    the whole row. ``rows`` is read once more to count its keys, unless ``sizes`` has their ``count``.
+    """
+    width = 4 * shuffle_partitions(rows.sparkSession)
+    key, size = F.xxhash64(*on), F.col("count")
+    busiest = (
+        (rows.groupBy(*on).count() if sizes is None else sizes)
+        .where(size > _ROWS_PER_SALT)
+        .select(key.alias("_key"), size)
+        .orderBy(size.desc(), "_key")
+        .limit(width)
+        .groupBy("_key")
+        .agg(F.least(F.ceil(F.sum(size) / _ROWS_PER_SALT), F.lit(width)).alias("_salts"))
+    )
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        marked = df.join(F.broadcast(busiest), key == F.col("_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = salted(rows, F.when(salts > 1, F.pmod(F.xxhash64(*rows.columns), salts)).otherwise(0))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def fits_broadcast(df: DataFrame, rows: int, row_bytes: int) -> bool:
+    """Whether ``df``, counted at ``rows`` rows of up to ``row_bytes`` each, is within the broadcast limit."""
+    return rows * (row_bytes + _BYTES_PER_HASH_ENTRY) <= setting(df.sparkSession, BROADCAST_BYTES)
+
+
 def without_known(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The ``rows``, unique by their text ``key``, whose key is not in ``stored``.
 

@@ -105,6 +105,13 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     return stored, dict(zip(measures, stored.agg(*measures.values()).collect()[0]))
 
 
+def as_table(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as compressed Parquet: for bulky rows, or ones that are read by column."""
+    path = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in the executors' cache for the duration of the block."""
@@ -147,6 +154,8 @@ def iteration_session(spark: SparkSession, rows: int) -> SparkSession:
         "spark.sql.shuffle.partitions": partitions_for(spark, rows),
         # Without a class loader of its own, the sibling reuses code that has been compiled before.
         "spark.sql.artifact.isolation.enabled": False,
+        # Every step ends in the shared folder, so its shuffle files need not wait for a garbage collection.
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
     }
     for name, value in (inherited | fixed).items():
         sibling.conf.set(name, value)
