@@ -35,7 +35,7 @@ class PackingSettings:
     islands: int = 3
     epochs: int = 3
     population: int = 4
-    children: int = 24
+    children: int = 40
     seed: int = 42
 
 

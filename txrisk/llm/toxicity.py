@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from txrisk.llm.ftrl import Features, FtrlSettings, LinearClassifier, bag, fit_classifier
 from txrisk.llm.label_model import LabelModel
 from txrisk.llm.rows import labelled_sample, whole_text
-from txrisk.llm.voters import LEXICONS, PATTERNS, Panel, bare_words, mine_lexicons
+from txrisk.llm.voters import LEXICONS, PATTERNS, Panel, assemble_panel, bare_words
 from txrisk.llm.words import hashes, portions
 
 # At most two to this power vote patterns exist, and only their counts are collected.
@@ -73,7 +73,7 @@ def fit_toxicity(
     everything = docs.select("doc_id", F.lit(0).alias("label"))
     sample = partial(labelled_sample, docs, limit=settings.max_examples)
     known = sample(everything.limit(0) if labels is None else labels, seed=settings.training.seed)
-    panel = Panel(settings.lexicons, mine_lexicons(known), settings.patterns)
+    panel = assemble_panel(known, settings.lexicons, settings.patterns)
     voters = len(panel.names)
     if voters > MAX_VOTERS:
         raise ValueError(f"The lexicons and patterns make {voters} voters; merge some, as {MAX_VOTERS} is the most")

@@ -1,10 +1,12 @@
 """Cheap, fallible voters on toxicity: word lists, patterns, and lexicons mined from labelled texts.
 
-A lexicon's term is a lower-case word, or a stem such as ``idiot*`` that matches how a word begins.
+A lexicon's term is a lower-case word or a stem. ``idiot*`` matches every word that begins so, and
+``idiot+`` only the longer ones.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.words import Words, as_mask, portions, split_words, unpunctuated
+from txrisk.session import materialize
 
 # Common English abuse, by kind. Other languages and slang come from labelled examples, or from the caller.
 LEXICONS = {
@@ -39,6 +42,7 @@ MAX_MINED_TERMS = 5_000
 
 _DENSE_SHARE = 0.008
 _HITS_PER_TEXT = 3
+_VOTES_PER_TEXT = 2
 _LEAST_PRECISION = 0.55
 
 
@@ -82,19 +86,34 @@ def bare_words(texts: pa.Array) -> Words:
     return words._replace(distinct=bare.dictionary, codes=bare.indices.to_numpy()[words.codes])
 
 
-def mine_lexicons(examples: DataFrame) -> dict[str, list[str]]:
-    """The words and the stems that mark the examples whose ``label`` is 1.
+def assemble_panel(examples: DataFrame, lexicons: Mapping[str, Sequence[str]], patterns: Mapping[str, str]) -> Panel:
+    """The voters for a corpus of which ``examples`` has some texts, with the ``label`` 1 for toxic ones.
 
-    A candidate occurs in two such texts or more, and its precision has a high Wilson lower bound. Each
-    such text then elects its best candidates. That leaves out harmless words which merely stand near
-    abuse, such as those of a much-copied text.
+    Two lexicons are mined from them. A given word that they show to be mostly harmless is struck off: it
+    may be a term of some trade, or belong to another language.
     """
     counts = examples.mapInArrow(_count_terms, "term string, texts long, toxic long, hits long")
     counts = counts.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("texts", "toxic", "hits")])
+    is_given = F.col("term").isin(*[term for terms in lexicons.values() for term in terms])
+    counts = materialize(counts.where(is_given | (F.col("texts") >= 2)))
+    harmless = counts.where(is_given & (F.col("hits") >= 2 * F.col("toxic") + _HITS_PER_TEXT))
+    struck_off = {row.term for row in harmless.collect()}
+    given = {name: [term for term in terms if term not in struck_off] for name, terms in lexicons.items()}
+    return Panel(given, _mine_lexicons(examples, counts), patterns)
+
+
+def _mine_lexicons(examples: DataFrame, counts: DataFrame) -> dict[str, list[str]]:
+    """The words and the stems that mark the toxic examples.
+
+    A candidate occurs in two such texts or more, and its precision has a high Wilson lower bound. Each
+    such text then elects the best candidates for its two worst words, a stem only if it beats the word
+    itself. That leaves out harmless words which merely stand near abuse, as in a much-copied text.
+    """
     toxic, hits = F.col("toxic"), F.col("hits")
     precision = (toxic + 2 - 2 * F.sqrt(toxic * (hits - toxic) / hits + 1)) / (hits + 4)
     ranked = counts.where((F.col("texts") >= 2) & (precision >= _LEAST_PRECISION))
-    ranked = ranked.orderBy(precision.desc(), F.length("term").desc(), "term").take(MAX_CANDIDATES)
+    narrowest = [F.col("term").endswith("+"), F.length("term").desc(), "term"]
+    ranked = ranked.orderBy(precision.desc(), *narrowest).take(MAX_CANDIDATES)
     candidates = pa.array([row.term for row in ranked], pa.string())
 
     def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,26 +121,29 @@ def mine_lexicons(examples: DataFrame) -> dict[str, list[str]]:
             for part in portions(batch["text"]):
                 words = bare_words(batch["text"][part])
                 ranks = [pc.index_in(terms, candidates).fill_null(len(candidates)) for terms in _terms(words.distinct)]
-                for rank, seats in ((ranks[0].to_numpy(), 2), (np.min(ranks[1:], axis=0), 1)):
-                    yield pa.record_batch({"rank": _best_per_text(words, rank, len(candidates), seats)})
+                yield pa.record_batch({"rank": _best_per_text(words, np.min(ranks, axis=0), len(candidates))})
 
     ballots = examples.where("label = 1").mapInArrow(elect, "rank long").groupBy("rank").count()
     elected = sorted(ranked[row.rank].term for row in ballots.orderBy(F.desc("count"), "rank").take(MAX_MINED_TERMS))
     return {
-        "mined_words": [term for term in elected if not term.endswith("*")],
-        "mined_stems": [term for term in elected if term.endswith("*")],
+        "mined_words": [term for term in elected if not term.endswith("+")],
+        "mined_stems": [term for term in elected if term.endswith("+")],
     }
 
 
 def _matches(words: pa.Array, lexicons: Mapping[str, Sequence[str]]) -> dict[str, np.ndarray]:
     """By lexicon, which of ``words`` it lists or has a stem of."""
-    matches = {name: as_mask(pc.is_in(words, pa.array(terms, pa.string()))) for name, terms in lexicons.items()}
-    stems = {name: [term[:-1] for term in terms if term.endswith("*")] for name, terms in lexicons.items()}
-    for letters in {len(stem) for listed in stems.values() for stem in listed}:
+    matches, stems = {}, defaultdict(lambda: defaultdict(list))
+    for name, terms in lexicons.items():
+        matches[name] = as_mask(pc.is_in(words, pa.array([term.removesuffix("*") for term in terms], pa.string())))
+        for term in terms:
+            if term.endswith(("*", "+")):
+                stems[len(term) - 1][name].append(term[:-1])
+    lengths = pc.utf8_length(words).to_numpy()
+    for letters, by_lexicon in stems.items():
         beginnings = pc.utf8_slice_codeunits(words, 0, letters)
-        for name, listed in stems.items():
-            if fitting := [stem for stem in listed if len(stem) == letters]:
-                matches[name] = matches[name] | as_mask(pc.is_in(beginnings, pa.array(fitting)))
+        for name, listed in by_lexicon.items():
+            matches[name] = matches[name] | (as_mask(pc.is_in(beginnings, pa.array(listed))) & (lengths > letters))
     return matches
 
 
@@ -130,8 +152,8 @@ def _terms(words: pa.Array) -> Iterator[pa.Array]:
     lengths = pc.utf8_length(words)
     yield pc.if_else(pc.and_(pc.greater(lengths, 0), pc.less_equal(lengths, 64)), words, None)
     for letters in STEM_LETTERS:
-        stems = pc.utf8_replace_slice(words, letters, np.iinfo(np.int32).max, "*")
-        yield pc.if_else(pc.greater_equal(lengths, letters), stems, None)
+        stems = pc.utf8_replace_slice(words, letters, np.iinfo(np.int32).max, "+")
+        yield pc.if_else(pc.greater(lengths, letters), stems, None)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,9 +170,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([terms.dictionary, *sums], ["term", "texts", "toxic", "hits"]).drop_null()
 
 
-def _best_per_text(words: Words, rank: np.ndarray, unranked: int, seats: int) -> np.ndarray:
-    """The lowest few distinct ranks among the words of each text."""
-    ranks = rank[words.codes]
-    cells = np.unique((words.owners.astype(np.int64) * (unranked + 1) + ranks)[ranks < unranked])
-    owners, ranks = np.divmod(cells, unranked + 1)
-    return ranks[np.arange(len(cells)) - np.searchsorted(owners, owners) < seats]
+def _best_per_text(words: Words, rank: np.ndarray, unranked: int) -> np.ndarray:
+    """The lowest ranks among the distinct words of each text."""
+    cells = np.unique((words.owners.astype(np.int64) * len(rank) + words.codes)[rank[words.codes] < unranked])
+    owners, codes = np.divmod(cells, max(len(rank), 1))
+    ranks = rank[codes][np.lexsort((rank[codes], owners))].astype(np.int64)
+    return ranks[np.arange(len(cells)) - np.searchsorted(owners, owners) < _VOTES_PER_TEXT]
