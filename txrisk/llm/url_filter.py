@@ -165,10 +165,10 @@ def _with_lineage(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
     hosts = hosts.withColumn("site", F.regexp_replace("host", _AROUND_THE_NAME, ""))
     site, labels = F.col("site"), F.lit(1)
     for count in sorted({suffix.count(".") + 1 for suffix in suffixes}):
-        labels = F.when(F.substring_index(site, ".", count).isin(*suffixes), count).otherwise(labels)
+        labels = F.when(F.substring_index(site, ".", -count).isin(*suffixes), count).otherwise(labels)
 
     def ending(count: Column) -> Column:
-        return F.call_function("substring_index", site, F.lit("."), count)
+        return F.call_function("substring_index", site, F.lit("."), -count)
 
     is_address = site.rlike(_ADDRESS)
     domain, suffix = F.when(is_address, site).otherwise(ending(labels + 1)), F.when(is_address, "").otherwise(ending(labels))
