@@ -136,7 +136,7 @@ class LanguageModel:
 
         def answer(parcels: pa.Table, numbering: Numbering, facts: dict[str, np.ndarray]) -> pa.Table:
             ids, counts, chances = _predict(parcels, numbering, facts, settings.contexts, floors)
-            starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+            starts = np.flatnonzero(np.diff(ids, prepend=~ids[:1]))
             terms = counts > 0, np.log10(smoothed_total / (counts + 1)) / _BASE_UNIT, -np.log10(chances) / _SCORE_UNIT
             sums = [np.rint(np.add.reduceat(term, starts, dtype=float)).clip(min=0) for term in terms]
             sizes, ids = np.diff(starts, append=len(ids)), ids[starts]
