@@ -105,10 +105,13 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     return stored, dict(zip(measures, stored.agg(*measures.values()).collect()[0]))
 
 
-def as_table(df: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as compressed Parquet: for bulky rows, or ones that are read by column."""
+def as_table(df: DataFrame, rows_per_file: int = 0) -> DataFrame:
+    """Like :func:`materialize`, but as compressed Parquet: for bulky rows, or ones that are read by column.
+
+    Parquet buffers many rows at a time, so rows of megabytes need a limit of ``rows_per_file``.
+    """
     path = scratch_folder(df.sparkSession, "table")
-    df.write.parquet(path, compression="zstd")
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
