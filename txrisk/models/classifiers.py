@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -16,10 +17,13 @@ from pyspark.sql import functions as F
 
 from txrisk.models.dataset import LABELS, SEED, class_weights
 from txrisk.operators.features import FEATURES, with_feature_vector
-from txrisk.session import materialize, partitions_for
+from txrisk.session import materialize
 
 Classifier = RandomForestClassificationModel | GBTClassificationModel
 
+_WORK_PER_TASK = 60_000
+_MOST_ROWS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -72,14 +76,16 @@ def with_fraud_probability(featurized: DataFrame, model: Classifier, name: str)
 def _examples(train: DataFrame, weight: str, trees_at_once: int = 1) -> DataFrame:
     """Weighted vectors, in partitions sized by the work that one pass does on them.
 
-    MLlib samples by partition and position. Rows are laid out by their content, so that the same rows
-    give the same model however they arrived.
+    MLlib samples by partition and position. Rows are laid out by their number and content alone, so that
+    the same rows give the same model however they arrived and on any cluster.
     """
     classes = sorted(class_weights(train).collect())
     if len(classes) < len(LABELS):
         raise ValueError("Training needs both fraud and normal examples")
     weights = F.lit([row[weight] for row in classes])
-    partitions = partitions_for(train.sparkSession, trees_at_once * sum(row.train_rows for row in classes))
+    rows = sum(row.train_rows for row in classes)
+    # Every task returns the statistics of all open nodes, so more tasks pay off only with the root of the work.
+    partitions = math.ceil(max(math.sqrt(trees_at_once * rows / _WORK_PER_TASK), rows / _MOST_ROWS_PER_TASK))
     content = F.xxhash64(*train.columns)
     examples = with_feature_vector(train.repartition(partitions, content).sortWithinPartitions(content, *FEATURES))
     label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "binary"}})

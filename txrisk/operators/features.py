@@ -107,11 +107,14 @@ def featurize(transfers: DataFrame, earlier: DataFrame | None = None, order: Seq
 
 
 def feature_values() -> list[Column]:
-    """The features in model order. One that overflowed single precision becomes the largest float."""
+    """The features as the models read them: one that overflowed to infinity becomes the largest float.
+
+    Tables always show the infinity. Trees only compare values, so the two rank alike.
+    """
     return [F.greatest(F.least(name, F.lit(_LARGEST_FLOAT)), F.lit(-_LARGEST_FLOAT)).alias(name) for name in FEATURES]
 
 
-def with_feature_vector(featurized: DataFrame) -> DataFrame:
-    """Pack the features into the ``features`` vector that the classifiers take."""
-    vector = array_to_vector(F.array(*feature_values()))
+def with_feature_vector(featurized: DataFrame, finite: bool = True) -> DataFrame:
+    """Pack the features into the ``features`` vector. The classifiers need it ``finite``."""
+    vector = array_to_vector(F.array(*(feature_values() if finite else FEATURES)))
     return featurized.select("*", vector.alias("features", metadata={"ml_attr": {"num_attrs": len(FEATURES)}}))

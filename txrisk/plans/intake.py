@@ -84,7 +84,7 @@ def sender_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model input of every valid transfer, read out of the vector that the models take."""
-    packed = features.with_feature_vector(features.featurize(clean_transfers(spark, data_dir)))
+    packed = features.with_feature_vector(features.featurize(clean_transfers(spark, data_dir)), finite=False)
     values = packed.withColumn("values", evaluated_once(vector_to_array(F.col("features"), "float32")))
     positions = [F.col("values")[index].alias(name) for index, name in enumerate(features.FEATURES)]
     return values.select("seq", "transaction_id", *positions)
