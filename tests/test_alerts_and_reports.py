@@ -70,6 +70,19 @@ def test_balances_follow_cash_ins_and_self_transfers(spark, as_if_large):
     assert [[row[name] for name in BALANCES] for row in result] == [list(map(Decimal, row.split())) for row in expected]
 
 
+def test_a_change_too_large_to_add_leaves_later_balances_unknown(spark):
+    logged = [
+        alert("a", amount=1e25, receiver_id="A"),
+        alert("b", amount=1e25),
+        alert("c", sender_id="B", receiver_id="C"),
+        alert("d", sender_id="rich", receiver_id="C"),
+    ]
+    accounts = frame(spark, ACCOUNTS, [{"account_id": "rich", "opening_balance": 1e300}])
+    result = running_balances(frame(spark, TRANSACTIONS, logged), accounts)
+    expected = [(0, 0, 0, 0), (0, None, 0, None), (None, None, 0, 100), (None, None, 100, 200)]
+    assert tuples(result, *BALANCES, by="transaction_id") == expected
+
+
 @runs(storage.inject_patterns)
 def test_injected_scenarios_have_their_shapes(result, spark, data_dir):
     logged = records(inputs.read(spark, data_dir, "tx_log"))

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from tests.support import NOON, assert_same_rows, column, frame, message, records, session_settings, transfer
+from tests.support import NOON, assert_same_rows, column, frame, message, records, session_settings, transfer, tuples
 from txrisk.plans import inputs, intake
 from txrisk.schemas import HISTORY_LINES, MONEY_COLUMNS, RAW_TRANSACTIONS, TOPIC_MESSAGES
 from txrisk.sources import history, topics
@@ -89,6 +89,26 @@ def test_a_wrongly_typed_field_harms_no_other(spark):
     assert column(decoded, "tx_type", "seq") == [None] * 3
 
 
+def test_a_number_in_a_text_field_keeps_its_digits(spark):
+    values = ["1.50", "1e3", "12345678901234567890.123", "-0", "1e999", '[1.50,"2.50",{"a\\"1":-1E+2}]']
+    texts = [f'{{"x": "7 \\" 8", "transaction_id" : {value}, "source": "1.50", "amount": 2.50}}' for value in values]
+    decoded = records(decode_messages(messages_of(spark, texts)), "seq")
+    assert [row["transaction_id"] for row in decoded] == values
+    assert {(row["feed_source"], row["amount"]) for row in decoded} == {("1.50", 2.5)}
+
+
+def test_a_repeated_key_inside_a_field_spoils_only_that_field(spark):
+    texts = [
+        '{"transaction_id":"a","amount":5,"is_fraud":{"x":1,"x":2},"timestamp":1741348800}',
+        '{"timestamp":{"y":[{"x":1,"x":2}],"is_fraud":false},"is_fraud":true,"transaction_id":"b","amount":5}',
+    ]
+    decoded = decode_messages(messages_of(spark, texts))
+    assert tuples(decoded, "is_corrupt", "transaction_id", "amount", "is_fraud", "event_time", by="seq") == [
+        (False, "a", 5, None, NOON),
+        (False, "b", 5, True, None),
+    ]
+
+
 def test_encoded_messages_give_back_the_rows(spark, data_dir):
     spellings = {"nan": "NaN", "inf": "Infinity", "-inf": "-Infinity"}
     sent = records(inputs.read(spark, data_dir, "raw_transactions"), "seq")

@@ -16,26 +16,30 @@ def running_balances(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Both parties' balances around each transfer, applied by ``created_at`` and then by id.
 
     A ``cash_in`` credits the sender only; any other type moves the amount to the receiver. Accounts
-    start at their ``opening_balance``, or at 0. A balance too large for the result type is null.
+    start at their ``opening_balance``, or at 0. A balance too large for the result type is null, and so are
+    all of an account's balances after a change too large to add exactly (1e24 or more).
     """
     # The opening balance is an account's first posting, which saves a join on the skewed account id.
     openings = accounts.select(
         "account_id",
         F.lit(-(2**63)).alias("posted_at"),
         F.lit("").alias("transaction_id"),
-        F.coalesce(F.col("opening_balance").cast(_EXACT_MONEY), F.lit(0)).alias("change"),
+        F.coalesce("opening_balance", F.lit(0)).try_cast(_EXACT_MONEY).alias("change"),
     )
+    change, is_lost = F.coalesce("change", F.lit(0)), F.isnull("change").cast("int")
     ledger = running_totals(
         _postings(transactions).unionByName(openings, allowMissingColumns=True),
         key=["account_id"],
         order=["posted_at", "transaction_id"],
-        after=F.col("change"),
+        after=change,
+        lost=is_lost,
     )
 
     def balance(party: str, value: Column) -> Column:
         return F.max(F.when(F.col(f"is_{party}"), value.try_cast(_STORED_MONEY)))
 
-    moments = {"before": F.col("after") - F.col("change"), "after": F.col("after")}
+    after, lost = F.col("after"), F.col("lost")
+    moments = {"before": F.when(lost == is_lost, after - change), "after": F.when(lost == 0, after)}
     balances = [
         balance(party, value).alias(f"{party}_balance_{moment}")
         for party in ("sender", "receiver")
@@ -45,7 +49,7 @@ def running_balances(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def _postings(transactions: DataFrame) -> DataFrame:
-    """One row per transfer and account involved, with the ``change`` of that account's balance."""
+    """One row per transfer and account involved, with the ``change`` of its balance, or null if that is too large."""
     to_self = F.col("sender_id") == F.col("receiver_id")
     parties = stacked(
         [
@@ -62,7 +66,7 @@ def _postings(transactions: DataFrame) -> DataFrame:
             "account_id",
             F.unix_micros("created_at").alias("posted_at"),
             "transaction_id",
-            (F.col("amount").cast(_EXACT_MONEY) * direction).cast(_EXACT_MONEY).alias("change"),
+            (F.col("amount") * direction).try_cast(_EXACT_MONEY).alias("change"),
             "is_sender",
             "is_receiver",
         )

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from txrisk.functions.numbers import parse_decimal
 from txrisk.functions.structs import evaluated_once, named
@@ -37,6 +37,12 @@ MESSAGE_SCHEMA = record(
     is_fraud=VariantType(),
 )
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+_VARIANTS = ("timestamp", "is_fraud")
+_TEXT_FIELDS = [name for name in MESSAGE_SCHEMA.names if name not in (*_VARIANTS, *MONEY_COLUMNS)]
+
+# A line that could be a parsed number or hold one; and, in valid JSON, all up to the next number outside a string.
+_REWRITTEN_NUMBER = r'(?m)^([\[{]|"?-?Infinity|0$|-?[0-9]++\.)'
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def encode_messages(transfers: DataFrame, columns: Sequence[str] = MESSAGE_COLUMNS) -> DataFrame:
@@ -82,15 +88,56 @@ def with_archive_line(messages: DataFrame) -> DataFrame:
 
 
 def _with_body(messages: DataFrame) -> DataFrame:
-    """Add ``_body``, the parsed object, or null.
+    """Add ``_body``, the parsed object, or null. All but a few unusual messages are parsed only once."""
+    text, body = F.col("msg_value"), F.col("_body")
+    messages = messages.withColumn("_body", evaluated_once(_strict_object(text, MESSAGE_SCHEMA)))
+
+    # A variant cannot hold every JSON value, such as an object with a repeated key. That spoils only its field.
+    def with_variants(as_text: Column) -> Column:
+        for name in _VARIANTS:
+            as_text = as_text.withField(name, F.from_json(text, record(**{name: VariantType()}), _STRICT)[name])
+        return as_text
+
+    retried = _bound(_strict_object(text, record(MESSAGE_SCHEMA, **dict.fromkeys(_VARIANTS, TEXT))), with_variants)
+    messages = messages.withColumn("_body", evaluated_once(F.coalesce(body, retried)))
+    may_be_rounded = F.concat_ws("\n", *[body[name] for name in _TEXT_FIELDS]).rlike(_REWRITTEN_NUMBER)
+    return messages.withColumn("_body", evaluated_once(F.when(may_be_rounded, _with_digits(body, text)).otherwise(body)))
+
+
+def _strict_object(text: Column, schema: StructType) -> Column:
+    """``text`` as a struct, or null unless it is exactly one strict JSON object that fits ``schema``.
 
     ``from_json`` ignores whatever follows the first value. So the message is parsed as the first item
     of a list whose second item is a checksum of it, which comes out in place only if nothing followed.
     """
-    checksum = F.xxhash64("msg_value").cast("string")
-    envelope = F.concat(F.lit('{"items":['), "msg_value", F.lit(',{"transaction_id":"'), checksum, F.lit('"}]}'))
-    parsed = F.from_json(envelope, record(items=ArrayType(MESSAGE_SCHEMA), error=TEXT), _STRICT)
-    items = F.col("_parsed.items")
-    is_intact = F.col("_parsed.error").isNull() & (F.get(items, 1)["transaction_id"] == checksum)
-    body = F.when(is_intact, F.get(items, 0))
-    return messages.withColumn("_parsed", evaluated_once(parsed)).withColumn("_body", body)
+    checksum = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"transaction_id":"'), checksum, F.lit('"}]}'))
+
+    def first_item(parsed: Column) -> Column:
+        is_intact = parsed["error"].isNull() & (F.get(parsed["items"], 1)["transaction_id"] == checksum)
+        return F.when(is_intact, F.get(parsed["items"], 0))
+
+    return _bound(F.from_json(envelope, record(items=ArrayType(schema), error=TEXT), _STRICT), first_item)
+
+
+def _with_digits(body: Column, text: Column) -> Column:
+    """``body`` with the numbers in its text fields as ``text`` spells them.
+
+    The parser passes such numbers through a double, which could merge different ids. So they are quoted,
+    between marks that no message contains, and these quotes are taken out of the parsed fields again.
+    """
+    mark = F.sha2(text, 256)
+    opening, closing = F.concat(mark, F.lit("<")), F.concat(F.lit(">"), mark)
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, F.concat(F.lit('$1"'), opening, F.lit("$2"), closing, F.lit('"')))
+    quotes = F.concat(F.lit('"?'), opening, F.lit("|"), closing, F.lit('"?'))
+
+    def unquoted(fields: Column) -> Column:
+        exact = {name: F.regexp_replace(fields[name], quotes, "") for name in _TEXT_FIELDS}
+        return F.struct(*[exact.get(name, body[name]).alias(name) for name in MESSAGE_SCHEMA.names])
+
+    return _bound(F.from_json(quoted, record(**dict.fromkeys(_TEXT_FIELDS, TEXT))), unquoted)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
