@@ -7,7 +7,7 @@ import itertools
 import json
 import math
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from typing import Any
 from unittest import mock
@@ -72,6 +72,25 @@ def failing_write(table_name: str, at_call: int = 1, after_writing: bool = False
         yield
 
 
+@contextmanager
+def watching_checkpoints(spark: SparkSession, observe: Callable[[DataFrame, DataFrame], Any]) -> Iterator[list]:
+    """Collect what ``observe`` makes of each DataFrame that is materialized, and of its stored form."""
+    frame_class, seen = type(spark.range(1)), []
+    checkpoint = frame_class.checkpoint
+
+    def watched(df: DataFrame) -> DataFrame:
+        stored = checkpoint(df)
+        seen.append(observe(df, stored))
+        return stored
+
+    with mock.patch.object(frame_class, "checkpoint", watched):
+        yield seen
+
+
+def intermediate_sizes(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    return watching_checkpoints(spark, lambda _, stored: stored.count())
+
+
 def frame(spark: SparkSession, schema: StructType | str, records: Iterable[dict]) -> DataFrame:
     """A DataFrame of ``records``; fields that a record leaves out are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

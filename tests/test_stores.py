@@ -1,5 +1,8 @@
 import json
+import re
+from unittest import mock
 
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,19 +16,27 @@ from tests.support import (
     edges_along,
     failing_write,
     frame,
+    plan_of,
     records,
+    run_sql,
     runs,
+    session_settings,
     transfer,
     tuples,
+    watching_checkpoints,
 )
 from txrisk import schemas
-from txrisk.jobs.export import AuditExport, id_ranges
+from txrisk.functions.times import DAY
+from txrisk.jobs.dashboard import publish_dashboard
+from txrisk.jobs.export import AuditExport, id_ranges, table_definitions
 from txrisk.jobs.scanning import scan_and_confirm
 from txrisk.operators.alerts import with_decision, with_flag
 from txrisk.operators.cleaning import clean
-from txrisk.plans import storage
+from txrisk.plans import graph, graph_sql, storage
+from txrisk.session import PARTITION_ROWS
 from txrisk.sources.stores import Stores
-from txrisk.sources.tables import Table
+from txrisk.sources.tables import Table, UpsertTable
+from txrisk.streaming.runner import one_side, side_by_side
 
 
 @pytest.fixture
@@ -73,6 +84,58 @@ def test_the_first_write_wins_in_every_store(spark, stores):
     assert tuples(stores.read_alerts(), "amount", "rf_score", "is_fraud_label") == [(3, 0.9123, 1)]
 
 
+def test_a_lookup_opens_few_files_and_still_knows_the_oldest_id(spark, tmp_path):
+    table = Table(spark, str(tmp_path), schemas.record(id=schemas.LONG))
+    with session_settings(spark, {PARTITION_ROWS: 25}):
+        for start in range(0, 900, 100):
+            table.append(spark.range(start, start + 100))
+        table.append_new(spark.range(-1, 1), "id", "latest")
+    assert column(table.read("latest"), "id") == [-1]
+    known = table.keys("id")
+    assert (len(known.rows().inputFiles()), len(known.rows(spark.range(1)).inputFiles())) == (32 + 2, 1 + 2)
+    assert column(known.rows(), "id") == list(range(-1, 900))
+
+
+def test_old_versions_of_an_upserted_row_are_folded_away(spark, tmp_path):
+    schema = schemas.record(id=schemas.LONG, value=schemas.INT)
+    table, copy = (UpsertTable(spark, str(tmp_path / name), schema, ["id"]) for name in ("table", "copy"))
+    for version in range(9):
+        table.upsert(spark.range(2 if version else 3).withColumn("value", F.lit(version)), version)
+    table.compact_into(copy)
+    for stored in (table, copy):
+        assert len(stored.read().inputFiles()) == 2
+        assert tuples(stored.read(), by="id") == [(0, 8), (1, 8), (2, 0)]
+        assert tuples(stored.look_up(spark.range(1, 4), version=8), by="id") == [(1, 7), (2, 0)]
+
+
+def test_edges_are_numbered_on_without_reading_the_stored_ones(spark, stores):
+    stores.edges.append(frame(spark, schemas.EDGES, [edge(41, "A", "B")]))
+    stores.add_edges(decided(spark, [transfer(1), transfer(2)]))
+    with mock.patch.object(Table, "read", side_effect=AssertionError):
+        stores.add_edges(decided(spark, [transfer(3)]))
+    assert column(stores.edges.read(), "edge_id") == [41, 42, 43, 44]
+
+
+def test_reading_around_a_late_row_leaves_the_days_in_between_closed(spark, stores, tmp_path):
+    rows = frame(spark, schemas.TRANSACTIONS, [alert(str(days), created_at=ago(days=days)) for days in range(9)])
+    stores.transactions.append(rows)
+    # A file made unreadable for the test proves that its day is never opened.
+    for file in tmp_path.glob("transactions/*/day=2025-03-03/part-*"):
+        file.write_bytes(bytes(file.stat().st_size))
+    times = frame(spark, "time timestamp", [{"time": ago(days=7)}, {"time": NOON}, {}])
+    assert column(stores.transactions.read_around(times, DAY, DAY), "transaction_id") == list("01678")
+
+
+def test_the_dashboard_reads_no_column_of_the_days_before_its_charts(spark, stores):
+    rows = [alert(str(days), created_at=ago(days=days)) for days in range(3)]
+    stores.transactions.append(frame(spark, schemas.TRANSACTIONS, rows))
+    with watching_checkpoints(spark, lambda df, _: plan_of(df)) as plans:
+        (document,) = records(publish_dashboard(spark, stores.root, NOON))
+    assert (document["stats"][0]["total_transactions"], len(document["volume"])) == (3, 1)
+    scans = re.findall(r"PartitionFilters: \[.*day.*\]\nReadSchema: (.*)", "".join(plans))
+    assert set(scans) == {"struct<>", "struct<created_at:timestamp>"}
+
+
 def test_an_alert_line_is_nested_and_spells_out_nulls(spark, stores, tmp_path):
     stores.alert_file.append(decided(spark, [transfer(1, event_time="1.000001")]))
     (line,) = [json.loads(text) for file in tmp_path.rglob("part-*.json") for text in file.read_text().splitlines()]
@@ -111,9 +174,25 @@ def test_a_failed_scan_logs_nothing_and_is_finished_by_a_rerun(spark, stores):
     assert column(stores.communities.read(), "community_id", "account_id") == list("AACC")
 
 
-@runs(storage.scan_graph_and_confirm)
-def test_a_scan_confirms_by_strength_and_keeps_earlier_patterns(result):
-    alerts = records(result)
+def scan_beside_rings(spark, data_dir):
+    return side_by_side(scan=storage.scan_graph_and_confirm(spark, data_dir), rings=graph.detect_rings(spark, data_dir))
+
+
+@runs(scan_beside_rings)
+def test_a_scan_confirms_by_strength_and_keeps_earlier_patterns(result, data_dir):
+    alerts = records(one_side(result, "scan"), "transaction_id")
+    before = run_sql("FROM fraud_alerts ORDER BY transaction_id", data_dir).to_pylist()
+    assert [(row["transaction_id"], row["previous_pattern"]) for row in alerts] == [
+        (row["transaction_id"], row["graph_pattern"]) for row in before
+    ]
+    findings = {
+        "cycle": run_sql(graph_sql.DETECT_CYCLES, data_dir),
+        "ring": one_side(result, "rings").toArrow(),
+        "burst": run_sql(graph_sql.DETECT_BURSTS, data_dir),
+    }
+    for pattern, found in findings.items():
+        ids = set().union(*found["transaction_ids"].to_pylist())
+        assert all(row[f"in_{pattern}"] == (row["transaction_id"] in ids) for row in alerts)
     for row in alerts:
         listed = [pattern for pattern in schemas.PATTERNS if row[f"in_{pattern}"]]
         assert row["graph_pattern"] == (row["previous_pattern"] or next(iter(listed), None))
@@ -135,6 +214,13 @@ def test_the_export_refuses_what_the_typed_schema_cannot_hold(spark, tmp_path):
     assert column(export.refused_alerts.read(), "refusal", "transaction_id") == ["orphan", "overflow"]
 
 
+def test_the_table_definitions_state_the_exported_columns_and_their_link():
+    logged, alerted = table_definitions().split("CREATE TABLE ")[1:]
+    assert "amount DECIMAL(18,2) NOT NULL" in logged and "event_time TIMESTAMP WITH TIME ZONE," in logged
+    assert "confidence DECIMAL(5,4)," in alerted and "REFERENCES transactions (transaction_id)" in alerted
+    assert len(duckdb.extract_statements(table_definitions())) == 4
+
+
 def test_every_id_falls_into_exactly_one_range(spark):
     ids = frame(spark, schemas.ALERTS, map(alert, ["", "0", "1", "9f", "A", "e", "f", "Ç"]))
     matches = sum(F.expr(condition).cast("int") for condition in id_ranges())

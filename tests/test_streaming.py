@@ -5,6 +5,7 @@ The corrupt messages and the failures here are made up for the tests.
 
 import json
 import random
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -26,12 +27,15 @@ from tests.support import (
     tuples,
 )
 from txrisk import schemas
+from txrisk.jobs.compaction import compact_stores
 from txrisk.jobs.dashboard import latest_snapshot, publish_dashboard
 from txrisk.jobs.end_to_end import run_end_to_end
 from txrisk.models.bundle import ModelBundle
 from txrisk.operators.cleaning import clean
 from txrisk.operators.dashboard import snapshot_fields
 from txrisk.operators.features import featurize, history_state, with_history_features
+from txrisk.operators.rules import Rules
+from txrisk.session import run_together
 from txrisk.sources.messages import decode_messages
 from txrisk.sources.stores import Stores
 from txrisk.sources.tables import Table
@@ -47,7 +51,8 @@ from txrisk.streaming.topic_tools import TopicArchive, TopicMonitor, publish_his
 
 def crash_and_resume(job, table_name, after_writing=True):
     """Run ``job``, let it die at its second write to a table, and run it again."""
-    with failing_write(table_name, 2, after_writing), pytest.raises(StreamingQueryException, match="made-up failure"):
+    failure = pytest.raises((StreamingQueryException, OSError), match="made-up failure")
+    with failing_write(table_name, 2, after_writing), failure:
         job()
     return job()
 
@@ -109,6 +114,73 @@ def test_the_consumer_scores_like_a_batch_and_resumes_between_its_writes(spark,
     assert tuple(consumer.run_report(stores).first())[:5] == (15, 2, 2, 2, 0)
 
 
+def test_every_job_carries_on_after_a_crash_and_a_compaction(spark, tmp_path):
+    pairs = "AB BA AC AB CA AB BA AD AC".split()
+    messages = [
+        message(seq, sender_id=src, receiver_id=dst, amount=float(seq), is_fraud=seq % 2 == 0)
+        for seq, (src, dst) in zip((0, 1, 2, 4, 5, 6, 8, 9, 10), pairs)
+    ]
+    messages += [message(3, "{cut"), message(7, "{cut"), message(11, transaction_id="t000", is_fraud=True)]
+    topic, old, new = topic_of(spark, tmp_path, messages, per_batch=4), str(tmp_path / "old"), str(tmp_path / "new")
+    features, alert_path = Table(spark, str(tmp_path / "features"), SENDER_FEATURES), str(tmp_path / "alerts")
+    sinks = (*consumer.ALL_STORES, lambda _, transfers, batch: features.append(transfers, batch))
+
+    def consume(root, **locations):
+        consumer.consume(spark, topic, root, alert_source="label", sinks=sinks, rules=Rules(), drain=True, **locations)
+
+    def follow(root):
+        jobs = BurstWatch(spark, root, threshold=2), CycleWatch(spark, root, max_depth=2), MinuteMetrics(spark, root)
+        dashboard = partial(refresh_dashboard, spark, root, as_of=ago(minutes=-1), drain=True)
+        run_together(spark, dashboard, *[partial(job.run, drain=True) for job in jobs])
+        return jobs
+
+    with failing_write("/edges", at_call=2), pytest.raises(StreamingQueryException):
+        consume(old, alert_lines=alert_path)
+    mark = {"scan_id": 1, "transaction_id": "t002", "graph_pattern": "ring"}
+    Stores(spark, old).confirm_alerts(frame(spark, schemas.PATTERN_MARKS, [mark]))
+    follow(old)
+    with failing_write("quarantine"), pytest.raises(OSError):
+        compact_stores(spark, old, new, alert_lines=alert_path)
+    stores = compact_stores(spark, old, new, alert_lines=alert_path)
+    consume(new)
+    bursts, cycles, minutes = follow(new)
+
+    unbroken = featurize(clean(decode_messages(frame(spark, schemas.TOPIC_MESSAGES, messages))))
+    assert_same_rows(features.read(), unbroken.to(SENDER_FEATURES))
+    assert column(stores.alert_file.read(), "seq") == [0, 2, 4, 6, 8, 10, 11]
+    assert column(stores.quarantine.read(), "seq") == [3, 7]
+    assert stores.transactions.read().count() == stores.edges.read().count() == 9
+    assert tuple(consumer.run_report(stores).first())[:5] == (12, 7, 7, 7, 0)
+    assert column(stores.read_alerts().dropna(subset="graph_pattern"), "transaction_id") == ["t002"]
+    assert tuples(bursts.read(), "account_id", "tx_count", by="account_id") == [("A", 6), ("B", 2)]
+    assert column(cycles.closures.read(), "cycles_closed", "edge_id") == [1, 1, 1, 1, 3, 1]
+    assert tuples(minutes.counts.read()) == [(NOON, 9, 6)]
+    streamed = snapshot_fields(latest_snapshot(stores))
+    assert_same_rows(streamed, snapshot_fields(publish_dashboard(spark, new, ago(minutes=-1))))
+
+
+def test_a_live_consumer_shows_its_work_and_reads_each_message_once(spark, tmp_path, caplog):
+    messages = [message(1, "{"), message(2), message(3, is_fraud=True), message(4, "{"), message(5), message(6)]
+    topic, shown = topic_of(spark, tmp_path, messages, per_batch=3), []
+    options = {"alert_source": "label", "sinks": (), "rules": Rules(), "feed": consumer.Feed(2, shown.append)}
+    start = partial(consumer.consume, spark, topic, str(tmp_path / "stores"), interval_seconds=0, **options)
+    with failing_write("feed", at_call=2), pytest.raises(StreamingQueryException):
+        start(drain=True)
+    caplog.clear()
+    with caplog.at_level("INFO", "txrisk"):
+        query = start()
+        query.processAllAvailable()
+        query.stop()
+    assert shown == [
+        "normal | #2 | A -> B | $100.00",
+        "fraud | t003 | A -> B | $100.00 | none",
+        "normal | #6 | A -> B | $100.00",
+    ]
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+    running, summary = caplog.messages
+    assert "'processed': 6" in running and "16.67% flagged" in running and summary.startswith("Summary: {'processed': 6")
+
+
 def test_running_the_whole_system_again_adds_nothing(spark, tmp_path, model_path):
     topic = topic_of(spark, tmp_path, [message(1), message(2, sender_id="B", receiver_id="A"), message(3, None)], 3)
     paths = str(tmp_path / "unused.csv"), topic, model_path, str(tmp_path / "stores")

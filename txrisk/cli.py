@@ -7,6 +7,8 @@ command runs until it is stopped or, with ``--drain``, until it has worked off i
 from __future__ import annotations
 
 import logging
+import signal
+import threading
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -18,9 +20,10 @@ from txrisk.graph.bursts import BurstRule
 from txrisk.graph.communities import RingRule
 from txrisk.graph.cycles import CycleRule
 from txrisk.graph.scan import ScanSettings
+from txrisk.jobs.compaction import compact_stores
 from txrisk.jobs.dashboard import publish_dashboard
 from txrisk.jobs.end_to_end import run_end_to_end
-from txrisk.jobs.export import AuditExport
+from txrisk.jobs.export import AuditExport, table_definitions
 from txrisk.jobs.scanning import scan_and_confirm
 from txrisk.jobs.training import train_and_evaluate
 from txrisk.operators.feeds import labelled_feed
@@ -59,8 +62,11 @@ def consume(spark: SparkSession, args: Namespace) -> Outcome:
         alert_source="label" if args.test_mode else "model",
         sinks=consumer.ALERT_FILE_ONLY if args.alert_file_only else consumer.ALL_STORES,
         rules=Rules() if args.rules else None,
+        feed=None if args.quiet else consumer.Feed(show=print),
+        warm_start=spark.read.parquet(args.warm_start) if args.warm_start else None,
         work_path=args.work,
         drain=args.drain,
+        **dict(args.store),
     )
 
 
@@ -92,34 +98,40 @@ def scan(spark: SparkSession, args: Namespace) -> Outcome:
         args.hubs,
     )
     if args.every is None:
-        return scan_and_confirm(spark, args.stores, args.as_of, settings).orderBy("pattern", "finding_rank")
-    return ScanWatch(spark, args.stores, args.as_of, settings=settings).run(args.every, args.drain)
+        findings = scan_and_confirm(spark, args.stores, args.as_of, settings, **dict(args.store))
+        return findings.orderBy("pattern", "finding_rank")
+    return ScanWatch(spark, args.stores, args.as_of, settings=settings, **dict(args.store)).run(args.every, args.drain)
 
 
 def watch(spark: SparkSession, args: Namespace) -> Outcome:
     """Follow the stores for bursting senders, closing cycles or per-minute counts."""
-    return _WATCHES[args.subject](spark, args.stores).run(drain=args.drain)
+    return _WATCHES[args.subject](spark, args.stores, **dict(args.store)).run(drain=args.drain)
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> Outcome:
     """Publish the dashboard document: once, or every so many seconds."""
     if args.every is None:
-        return publish_dashboard(spark, args.stores, args.as_of).selectExpr("inline(stats)")
-    return refresh_dashboard(spark, args.stores, args.every, args.as_of, args.drain)
+        return publish_dashboard(spark, args.stores, args.as_of, **dict(args.store)).selectExpr("inline(stats)")
+    return refresh_dashboard(spark, args.stores, args.every, args.as_of, args.drain, **dict(args.store))
 
 
 def export(spark: SparkSession, args: Namespace) -> Outcome:
     """Export the log and the alerts in typed form, and optionally copy them to a database."""
-    stores, target = Stores(spark, args.stores), AuditExport(spark, args.output)
+    stores, target = Stores(spark, args.stores, **dict(args.store)), AuditExport(spark, args.output)
     alerts = stores.read_alerts()
     target.add(stores.transactions.read(), alerts)
     if args.jdbc_url:
         target.copy_to_database(args.jdbc_url)
 
 
+def schema(spark: SparkSession, args: Namespace) -> Outcome:
+    """Print the SQL that creates the audit database's tables."""
+    print(table_definitions())
+
+
 def compact(spark: SparkSession, args: Namespace) -> Outcome:
-    """Copy the stores to a new root with few, large files. Their writers must be stopped."""
-    Stores(spark, args.stores).compact_into(args.output)
+    """Copy the stores to a new root with few, large files. Stop their jobs first, and restart them there."""
+    compact_stores(spark, args.stores, args.output, **dict(args.store))
 
 
 def run(spark: SparkSession, args: Namespace) -> Outcome:
@@ -136,6 +148,9 @@ def build_parser() -> ArgumentParser:
         options.set_defaults(job=job)
         for path in paths:
             options.add_argument(path, metavar=path.upper())
+        if "stores" in paths and job is not run:
+            described = {"metavar": ("NAME", "PATH"), "help": "a store outside STORES, such as alert_lines"}
+            options.add_argument("--store", nargs=2, action="append", default=[], **described)
         if streams:
             options.add_argument("--drain", action="store_true", help="stop when the input is worked off")
         if dated:
@@ -154,6 +169,8 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--test-mode", action="store_true", help="raise alerts from labels")
     options.add_argument("--alert-file-only", action="store_true", help="skip the log, graph and alert table")
     options.add_argument("--rules", action="store_true", help="also run the rule checks")
+    options.add_argument("--quiet", action="store_true", help="run without the live feed")
+    options.add_argument("--warm-start", metavar="PATH", help="a Parquet table of sender histories to start from")
     options.add_argument("--work", help="the folder of this consumer's checkpoint; by default inside STORES")
 
     options = command(scan, "stores", streams=True, dated=True)
@@ -175,6 +192,7 @@ def build_parser() -> ArgumentParser:
     command(monitor, "topic", "output", streams=True)
     command(quality, "topic", "output", streams=True)
     command(export, "stores", "output").add_argument("--jdbc-url")
+    command(schema)
     command(compact, "stores", "output")
     command(run, "csv", "topic", "models", "stores", dated=True)
     return parser
@@ -186,6 +204,18 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("txrisk").setLevel(logging.INFO)
     outcome = args.job(spark or build_session(), args)
     if isinstance(outcome, StreamingQuery):
-        outcome.awaitTermination()
+        _await_stop(outcome)
     elif outcome is not None:
         outcome.show(_SHOWN_ROWS, truncate=40)
+
+
+def _await_stop(query: StreamingQuery) -> None:
+    """Wait for a stream to end, and stop it in good order on an interrupt or a request to terminate."""
+    if not query.isActive:
+        return query.awaitTermination()
+    asked_to_stop = threading.Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: asked_to_stop.set())
+    while not query.awaitTermination(1):
+        if asked_to_stop.is_set():
+            query.stop()

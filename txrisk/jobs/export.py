@@ -6,13 +6,16 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txrisk.operators import audit
 from txrisk.operators.joins import without_known
-from txrisk.schemas import ALERTS, TEXT, TRANSACTIONS, record
+from txrisk.schemas import ALERTS, TEXT, TIME, TRANSACTIONS, record
 from txrisk.session import materialize, run_together
 from txrisk.sources.tables import Table
 
+_SQL_TYPES = {TEXT: "VARCHAR", TIME: "TIMESTAMP WITH TIME ZONE"}
+
 
 def id_ranges() -> list[str]:
     """SQL conditions that divide all transaction ids by their first hex digit, for reading in parallel."""
@@ -21,6 +24,22 @@ def id_ranges() -> list[str]:
     return [f"transaction_id < {bounds[0]}", *between, f"transaction_id >= {bounds[-1]}"]
 
 
+def table_definitions() -> str:
+    """The standard SQL that creates the two tables of the audit database, with the rules the export checks."""
+
+    def definition(name: str, schema: StructType, *constraints: str) -> str:
+        columns = [
+            f"{field.name} {_SQL_TYPES.get(field.dataType, field.dataType.simpleString().upper())}"
+            + (" NOT NULL" if field.name in audit.NOT_NULL else "")
+            for field in schema
+        ]
+        lines = ",\n    ".join([*columns, "PRIMARY KEY (transaction_id)", *constraints])
+        return f"CREATE TABLE {name} (\n    {lines}\n);\nCREATE INDEX {name}_by_time ON {name} (created_at);\n"
+
+    link = "FOREIGN KEY (transaction_id) REFERENCES transactions (transaction_id)"
+    return definition("transactions", audit.TYPED_TRANSACTIONS) + definition("fraud_alerts", audit.TYPED_ALERTS, link)
+
+
 class AuditExport:
     """The typed tables under one folder, each with a quarantine of the rows that it refused."""
 
@@ -37,12 +56,13 @@ class AuditExport:
         self._add(audit.check_alerts(alerts, self.transactions.read()), self.alerts, self.refused_alerts)
 
     def copy_to_database(self, url: str, properties: dict[str, str] | None = None) -> None:
-        """Insert the rows that the existing JDBC tables ``transactions`` and ``fraud_alerts`` lack."""
+        """Insert the rows that the JDBC tables lack. Create those first, from :func:`table_definitions`."""
         # Listing the alerts first keeps out any whose transaction is exported while this runs.
         alerts, transactions = self.alerts.read(), self.transactions.read()
         for name, rows in (("transactions", transactions), ("fraud_alerts", alerts)):
             present = self.spark.read.jdbc(url, name, predicates=id_ranges(), properties=properties)
-            materialize(without_known(rows, present, "transaction_id")).write.jdbc(url, name, "append", properties)
+            missing = without_known(rows, "transaction_id", lambda _, present=present: present)
+            materialize(missing).write.jdbc(url, name, "append", properties)
 
     def _add(self, checked: DataFrame, exported: Table, quarantine: Table) -> None:
         checked = materialize(checked)

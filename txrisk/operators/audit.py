@@ -8,15 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
+from txrisk.operators.ordering import trailing_aggregates
 from txrisk.operators.tallies import SCORES
 from txrisk.schemas import ALERTS, FLAG, MONEY_COLUMNS, TRANSACTIONS, record
+from txrisk.session import materialize
 
 _MONEY, _SCORE = DecimalType(18, 2), DecimalType(5, 4)
 
 TYPED_TRANSACTIONS = record(TRANSACTIONS, **dict.fromkeys(MONEY_COLUMNS, _MONEY))
 TYPED_ALERTS = record(ALERTS, amount=_MONEY, **dict.fromkeys(SCORES, _SCORE), iso_flag=FLAG, is_fraud_label=FLAG)
 
-_NOT_NULL = ("transaction_id", "tx_type", "amount", "sender_id", "receiver_id", "created_at")
+NOT_NULL = ("transaction_id", "tx_type", "amount", "sender_id", "receiver_id", "created_at")
 
 
 def reconcile(transactions: DataFrame, edges: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -52,18 +54,23 @@ def reconcile(transactions: DataFrame, edges: DataFrame, alerts: DataFrame) -> D
 
 
 def delivery_audit(messages: DataFrame) -> DataFrame:
-    """Per topic partition, the offsets that were delivered again and those that were skipped.
+    """Per topic partition, the offsets that were delivered again, and the number and size of the gaps.
 
-    Repeats explain doubled history entries and alert lines. Gaps point to lost messages, unless the
-    topic is compacted or transactional.
+    Repeats explain doubled history entries and alert lines. A compacted or transactional topic has gaps
+    everywhere, so it is a ``largest_gap`` far above the ``mean_gap`` that points to lost messages.
     """
     offset = F.col("kafka_offset")
-    return messages.groupBy("kafka_partition").agg(
+    offsets = materialize(messages.groupBy("kafka_partition", offset).count())
+    steps = trailing_aggregates(offsets, ["kafka_partition"], ["kafka_offset"], 1, [], previous=F.max(offset))
+    skipped = F.nullif(offset - F.col("previous") - 1, F.lit(0))
+    return steps.groupBy("kafka_partition").agg(
         F.min(offset).alias("first_offset"),
         F.max(offset).alias("last_offset"),
-        F.count("*").alias("deliveries"),
-        (F.count("*") - F.count_distinct(offset)).alias("redeliveries"),
-        (F.max(offset) - F.min(offset) + 1 - F.count_distinct(offset)).alias("missing_offsets"),
+        F.sum("count").alias("deliveries"),
+        (F.sum("count") - F.count("*")).alias("redeliveries"),
+        F.count(skipped).alias("gaps"),
+        F.avg(skipped).alias("mean_gap"),
+        F.max(skipped).alias("largest_gap"),
     )
 
 
@@ -97,7 +104,7 @@ def _checked(rows: DataFrame, schema: StructType) -> DataFrame:
         .agg(F.min(whole_row).alias("row"), (F.min(whole_row) != F.max(whole_row)).alias("_conflicting"))
         .select("row.*", "_conflicting")
     )
-    refusals = [F.when(F.col(name).isNull(), f"missing_{name}") for name in _NOT_NULL if name in schema.names]
+    refusals = [F.when(F.col(name).isNull(), f"missing_{name}") for name in NOT_NULL if name in schema.names]
     refusals.append(F.when(F.col("_conflicting"), "duplicate"))
     for field in schema:
         if isinstance(field.dataType, DecimalType):

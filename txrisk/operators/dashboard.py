@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,8 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from txrisk.functions.structs import named
 from txrisk.functions.times import resolve_time
 from txrisk.operators import reports
+from txrisk.operators.ordering import top_per_key
+from txrisk.operators.tallies import alert_tallies, merge_tallies, transaction_tallies
 from txrisk.schemas import ALERTS, DOUBLE, INT, LONG, SCAN_LOG, TEXT, TIME, record
 from txrisk.session import one_row
 
@@ -55,7 +57,7 @@ SNAPSHOT = record(**{name: ArrayType(row) for name, row in _SECTIONS.items()})
 
 @dataclass(frozen=True)
 class DashboardInputs:
-    """What the reports read: the stores themselves, or the tallies and short lists that a stream keeps."""
+    """What the reports read: tallies of the transactions and alerts, and the candidates for three lists."""
 
     transactions: DataFrame
     alerts: DataFrame
@@ -64,12 +66,40 @@ class DashboardInputs:
     scans: DataFrame
 
     @classmethod
-    def of(cls, transactions: DataFrame, alerts: DataFrame, scan_log: DataFrame) -> DashboardInputs:
-        return cls(transactions, alerts, recent=alerts, confirmed=alerts, scans=scan_log)
+    def of(
+        cls, transactions: DataFrame, alerts: DataFrame, confirmations: DataFrame, scan_log: DataFrame
+    ) -> DashboardInputs:
+        """From tables or streams. A confirmation repeats its whole alert, so nothing has to be joined."""
+        listed = alerts.unionByName(confirmations, allowMissingColumns=True)
+        return cls(
+            transactions=transaction_tallies(transactions),
+            alerts=alert_tallies(alerts),
+            recent=listed.select(*reports.RECENT_COLUMNS),
+            confirmed=listed.dropna(subset="graph_pattern").select(*reports.CONFIRMED_COLUMNS),
+            scans=scan_log,
+        )
+
+    def condensed(self, as_of: datetime) -> DashboardInputs:
+        """The little that reports need as of this time, or of any whole number of seconds later."""
+        # A confirmed alert is listed twice, and the confirmed version replaces the other.
+        versions = reports.recent_alerts(self.recent, 2 * reports.RECENT_ALERTS)
+        current = top_per_key(versions, ["transaction_id"], [F.col("graph_pattern").isNull()], 1)
+        return DashboardInputs(
+            transactions=merge_tallies(self.transactions, chart_start(as_of)),
+            alerts=merge_tallies(self.alerts, chart_start(as_of)),
+            recent=reports.recent_alerts(current).drop("list_rank"),
+            confirmed=reports.confirmed_alerts(self.confirmed).drop("list_rank"),
+            scans=reports.last_scan(self.scans),
+        )
+
+
+def chart_start(as_of: datetime) -> datetime:
+    """Before this time, the reports need only totals."""
+    return as_of - timedelta(hours=reports.CHART_HOURS)
 
 
 def snapshot(inputs: DashboardInputs, as_of: datetime | None = None) -> DataFrame:
-    """One row with one column per section, each an array of that report's rows in display order."""
+    """One row with one column per section, each an array of that report's rows, from condensed ``inputs``."""
     as_of = resolve_time(as_of)
     sections = {
         "stats": reports.summary_stats(inputs.transactions, inputs.alerts, as_of),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from txrisk.functions.numbers import total
 from txrisk.schemas import TEXT
 from txrisk.session import BROADCAST_BYTES, HOT_KEY_ROWS, materialize_measured, setting, shuffle_partitions
 
-MAX_HOT_KEYS = 1_000
+_SALTS_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _BYTES_PER_HASH_ENTRY = 32
 _ROWS_PER_SALT = 100
@@ -34,7 +34,8 @@ class HotKeys:
     def of(cls, df: DataFrame, *columns: str, size: int | None = None) -> HotKeys:
         """Estimate from a sample which values are frequent in any of ``columns``.
 
-        A ``size`` (number of rows) that is known to be small saves the scan.
+        The list grows with the session's width: a key that misses it holds under a quarter of one
+        partition's share. A ``size`` (number of rows) that is known to be small saves the scan.
         """
         hot_rows = setting(df.sparkSession, HOT_KEY_ROWS)
         if size is not None and size < hot_rows:
@@ -49,7 +50,8 @@ class HotKeys:
             .where(F.col("count") >= needed)
             .orderBy(F.desc("count"), "key")
         )
-        return cls(tuple(row.key for row in busiest.take(MAX_HOT_KEYS)), 4 * shuffle_partitions(df.sparkSession))
+        salts = _SALTS_PER_PARTITION * shuffle_partitions(df.sparkSession)
+        return cls(tuple(row.key for row in busiest.take(salts * len(columns))), salts)
 
     def join(
         self, rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "inner"
@@ -62,6 +64,13 @@ class HotKeys:
         salted = self.spread(rows, on, spread_by)
         return salted.join(self.replicate(other, on), self.join_key(on), how).drop("_salt")
 
+    def pair(self, rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+        """An inner join in which both sides may have many rows per hot key.
+
+        ``other`` is copied in proportion to ``rows``, so the copies stay a small share of the result.
+        """
+        return lookup(rows, other, on) if self.values else rows.join(other, list(on))
+
     def join_key(self, on: Sequence[str]) -> list[str]:
         """The columns on which the results of ``spread`` and ``replicate`` match."""
         return [*on, "_salt"] if self.values else list(on)
@@ -89,13 +98,13 @@ class HotKeys:
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
 ) -> DataFrame:
-    """An inner, left, semi or anti join of ``rows`` to a ``table`` that has few rows per key.
+    """An inner, left, semi or anti join of ``rows``, whose keys may be skewed, to a ``table``.
 
-    The busiest keys are salted in proportion to their size, so each of the others holds under a quarter
-    of a partition's share, and ``table`` grows by at most a hundredth of ``rows``. The salt is a hash of
-    the whole row. ``rows`` is read once more to count its keys, unless ``sizes`` has their ``count``.
+    The busiest keys are salted, so each of the others holds under a quarter of a partition's share. Their
+    rows in ``table`` are copied at most once per hundred ``rows``, and the salt is a hash of the whole
+    row. ``rows`` is read once more to count its keys, unless ``sizes`` has their ``count``.
     """
-    width = 4 * shuffle_partitions(rows.sparkSession)
+    width = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     key, size = F.xxhash64(*on), F.col("count")
     busiest = (
         (rows.groupBy(*on).count() if sizes is None else sizes)
@@ -122,15 +131,25 @@ def fits_broadcast(df: DataFrame, rows: int, row_bytes: int) -> bool:
     return rows * (row_bytes + _BYTES_PER_HASH_ENTRY) <= setting(df.sparkSession, BROADCAST_BYTES)
 
 
-def without_known(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The ``rows``, unique by their text ``key``, whose key is not in ``stored``.
+def rows_for_keys(keys: DataFrame, on: Sequence[str], stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of a store that have one of the distinct ``keys``. ``stored`` gives at least those rows.
 
-    A plain anti join shuffles every stored key, however few rows arrive. So if the new keys measure
-    small enough to broadcast, the store is only scanned for them. Larger inputs take the shuffle.
+    A plain semi join shuffles all that it reads of the store, however few keys there are. So if they
+    measure small enough to broadcast, the store is only scanned. Larger inputs take the shuffle.
     """
-    rows, measured = materialize_measured(rows, size=total(F.octet_length(key) + _BYTES_PER_HASH_ENTRY))
-    known = stored.select(key)
-    if measured["size"] > setting(rows.sparkSession, BROADCAST_BYTES):
-        return rows.join(known.distinct(), key, "left_anti")
-    repeated = known.join(F.broadcast(rows.select(key)), key, "left_semi").distinct()
-    return rows.join(F.broadcast(repeated), key, "left_anti")
+    keys, hinted = _measured_keys(keys, on)
+    return stored(keys).join(hinted(keys), list(on), "left_semi")
+
+
+def without_known(rows: DataFrame, key: str, stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``rows``, unique by ``key``, whose key is not in a store, which is read as in :func:`rows_for_keys`."""
+    rows, hinted = _measured_keys(rows, [key])
+    repeated = stored(rows).select(key).join(hinted(rows.select(key)), key, "left_semi").distinct()
+    return rows.join(hinted(repeated), key, "left_anti")
+
+
+def _measured_keys(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``rows`` materialized, and a function that marks their keys for broadcast if these are small enough."""
+    entry_bytes = F.octet_length(F.concat_ws("", *on)) + _BYTES_PER_HASH_ENTRY
+    rows, measured = materialize_measured(rows, size=total(entry_bytes))
+    return rows, F.broadcast if measured["size"] <= setting(rows.sparkSession, BROADCAST_BYTES) else lambda keys: keys

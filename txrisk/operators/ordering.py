@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from txrisk.functions.structs import stacked
+from txrisk.functions.structs import named, stacked
 from txrisk.functions.times import JSON_TIMES
 from txrisk.session import SLICE_ROWS, cached, one_row, setting, shuffle_partitions
 
@@ -29,27 +29,14 @@ _CUTS_PER_PARTITION = 32
 
 def running_totals(df: DataFrame, key: Sequence[str], order: Sequence[str], **terms: Column) -> DataFrame:
     """Add, for each keyword, the sum of its non-null term over the key's rows up to this one."""
-    sliced, is_cut = _sliced(df.withColumns(terms), key, order)
-    group = [*key, "_slice"]
-    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = sliced.withColumns({name: F.sum(name).over(so_far) for name in terms})
-    if is_cut:
-        earlier_slices = Window.partitionBy(*key).orderBy("_slice")
-        handed_over = (
-            sliced.where("_continues")
-            .groupBy(*group)
-            .agg(*[F.sum(name).alias(name) for name in terms])
-            .select(
-                *key,
-                (F.col("_slice") + 1).alias("_slice"),
-                F.struct(*[F.sum(name).over(earlier_slices).alias(name) for name in terms]).alias("_before"),
-            )
-        )
-        # At most one row per cut, so at most MAX_CUTS rows are broadcast.
-        totals = totals.join(F.broadcast(handed_over), group, "left").withColumns(
-            {name: F.col(name) + F.coalesce(F.col("_before")[name], F.lit(0)) for name in terms}
-        )
-    return totals.select(*dict.fromkeys([*df.columns, *terms]))
+    return _running(df, key, order, terms, {}, last_row=0)
+
+
+def earlier_aggregates(
+    df: DataFrame, key: Sequence[str], order: Sequence[str], sums: dict[str, Column], maxima: dict[str, Column]
+) -> DataFrame:
+    """Add ``sums`` and ``maxima`` of terms over the key's rows before this one: 0 and null if there is none."""
+    return _running(df, key, order, sums, maxima, last_row=-1)
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str, key: Sequence[str] = ()) -> DataFrame:
@@ -115,6 +102,36 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return df.groupBy(*key).agg(F.min_by(others, order).alias("_first")).select(*key, "_first.*")
 
 
+def _running(
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    sums: dict[str, Column],
+    maxima: dict[str, Column],
+    last_row: int,
+) -> DataFrame:
+    sliced, is_cut = _sliced(df.withColumns(sums | maxima), key, order)
+    group, aggregates = [*key, "_slice"], {name: (F.sum if name in sums else F.max)(name) for name in sums | maxima}
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
+    totals = sliced.withColumns({name: aggregate.over(so_far) for name, aggregate in aggregates.items()})
+    totals = totals.withColumns({name: F.zeroifnull(name) for name in sums})
+    if is_cut:
+        earlier_slices = Window.partitionBy(*key).orderBy("_slice")
+        before = F.struct(*[aggregate.over(earlier_slices).alias(name) for name, aggregate in aggregates.items()])
+        handed_over = (
+            sliced.where("_continues")
+            .groupBy(*group)
+            .agg(*named(**aggregates))
+            .select(*key, (F.col("_slice") + 1).alias("_slice"), before.alias("_before"))
+        )
+        # At most one row per cut, so at most MAX_CUTS rows are broadcast.
+        totals = totals.join(F.broadcast(handed_over), group, "left").withColumns(
+            {name: F.col(name) + F.zeroifnull(F.col("_before")[name]) for name in sums}
+            | {name: F.greatest(name, F.col("_before")[name]) for name in maxima}
+        )
+    return totals.select(*dict.fromkeys([*df.columns, *aggregates]))
+
+
 def _sliced(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, bool]:
     """Add ``_slice`` and ``_continues`` (the key goes on in the next slice); tell if any cut was made."""
     position = F.struct(*key, *order)

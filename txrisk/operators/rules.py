@@ -30,7 +30,7 @@ class Rules:
     """The value from which each rule fires.
 
     Attributes:
-        large_transfer: The amount of a transfer or cash-out.
+        large_transfer: The amount of a transfer or cash-out; by default the common reporting limit.
         account_drained: The balance that a sender gave up entirely.
         unbalanced_books: The gap between the amount and the change of the sender's balance.
         amount_spike: The amount as a multiple of the largest in the sender's history.
@@ -38,7 +38,7 @@ class Rules:
         min_history: The earlier transfers that the last two rules need to judge a sender.
     """
 
-    large_transfer: float = 200_000.0
+    large_transfer: float = 10_000.0
     account_drained: float = 100.0
     unbalanced_books: float = 1.0
     amount_spike: float = 5.0

@@ -20,7 +20,7 @@ def rule_checks(transfers: str) -> str:
                CASE WHEN sender_tx_count >= 5 THEN amount_norm / nullif(sender_max_amount::FLOAT, 0) END,
                CASE WHEN sender_tx_count >= 5 THEN sender_tx_frequency::FLOAT END
            ]) AS observed,
-           unnest([200000, 100, 1, 5, 5])::DOUBLE AS threshold
+           unnest([10000, 100, 1, 5, 5])::DOUBLE AS threshold
     FROM ({featurized(transfers)})
     """
 

@@ -132,7 +132,8 @@ SELECT * FROM problems WHERE problem IS NOT NULL
 AUDIT_TOPIC_DELIVERIES = """
 SELECT kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
        count(*) AS deliveries, count(*) FILTER (step = 0) AS redeliveries,
-       coalesce(sum(step - 1) FILTER (step > 1), 0)::BIGINT AS missing_offsets
+       count(*) FILTER (step > 1) AS gaps, avg(step - 1) FILTER (step > 1) AS mean_gap,
+       max(step - 1) FILTER (step > 1) AS largest_gap
 FROM (
     SELECT *, kafka_offset - lag(kafka_offset) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset) AS step
     FROM topic_messages

@@ -67,7 +67,10 @@ TOPIC_MESSAGES = record(
 
 QUARANTINED_MESSAGES = record(TOPIC_MESSAGES, reject_reason=TEXT)
 
-SCORED_DELIVERIES = record(MODEL_VOTES, transaction_id=TEXT, is_fraud=FLAG, sender_tx_count=INT)
+# ``feed_position`` is null unless the consumer runs with a feed.
+SCORED_DELIVERIES = record(MODEL_VOTES, transaction_id=TEXT, is_fraud=FLAG, sender_tx_count=INT, feed_position=LONG)
+
+FEED_LINES = record(seq=LONG, feed_position=LONG, kind=TEXT, display_line=TEXT)
 
 RUN_COUNTS = record(processed=LONG, labeled_fraud=LONG, flagged=LONG, true_positives=LONG, false_positives=LONG)
 

@@ -17,6 +17,7 @@ class Files:
 
     def __init__(self, spark: SparkSession) -> None:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._file_util = spark._jvm.org.apache.hadoop.fs.FileUtil
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def exists(self, path: str) -> bool:
@@ -32,11 +33,17 @@ class Files:
         system, location = self._locate(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
-    def set_modified(self, path: str, epoch_millis: int) -> None:
+    def copy(self, source: str, target: str) -> None:
+        """Copy a small folder to a path that doesn't exist yet."""
+        self._file_util.copy(*self._locate(source), *self._locate(target), False, False, self._configuration)
+
+    def summary(self, path: str) -> tuple[int, int] | None:
+        """The number of files under ``path`` and their bytes, if it exists."""
         system, location = self._locate(path)
-        system.setTimes(location, epoch_millis, -1)
-        if system.getFileStatus(location).getModificationTime() != epoch_millis:
-            raise OSError(f"The file system of {path} doesn't let modification times be set")
+        if not system.exists(location):
+            return None
+        content = system.getContentSummary(location)
+        return content.getFileCount(), content.getLength()
 
     def read_json(self, path: str) -> Any:
         system, location = self._locate(path)
@@ -57,7 +64,7 @@ class Files:
 
     @contextmanager
     def publishing(self, target: str) -> Iterator[str]:
-        """Yield a hidden folder that becomes ``target`` in one rename if the block succeeds.
+        """Yield a hidden path that becomes ``target`` in one rename if the block succeeds.
 
         Readers therefore see all of ``target`` or none of it. An existing target is never replaced.
         """

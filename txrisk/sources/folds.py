@@ -1,0 +1,126 @@
+"""Finding a table's rows by key at a cost that follows the keys asked for, not the size of the table.
+
+A *ledger* numbers the table's appends. Every eight of them are condensed into a *fold*, every eight
+folds into a larger one, and so on, so a few folds and the newest appends always cover the table. A fold
+is split into buckets by a hash of the key, and a lookup opens only the buckets of its keys. Folds are
+derived data: without one, its parts are read instead.
+"""
+
+from __future__ import annotations
+
+import math
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from txrisk.session import PARTITION_ROWS, empty_frame, setting
+from txrisk.sources.files import Files
+
+FOLD_WIDTH = 8
+# This also bounds the bucket numbers that a lookup collects.
+MAX_BUCKETS = 2**16
+
+
+class Ledger:
+    """One small file per append, numbered from 1: the ``batches`` it added and any notes of the writer.
+
+    An entry is written just before its batch appears, so after a failure it may name one that never did.
+    """
+
+    def __init__(self, spark: SparkSession, table_path: str) -> None:
+        self._files, self._path = Files(spark), f"{table_path}/_ledger"
+
+    def __len__(self) -> int:
+        beyond = 1
+        while self._files.exists(self._file(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._files.exists(self._file(n)))
+
+    def entry(self, number: int) -> dict[str, Any]:
+        return self._files.read_json(self._file(number))
+
+    def latest(self) -> dict[str, Any]:
+        return self.entry(count) if (count := len(self)) else {}
+
+    def add(self, batches: Sequence[str], **notes: Any) -> None:
+        with self._files.publishing(self._file(len(self) + 1)) as draft:
+            self._files.write_json(draft, {"batches": batches} | notes)
+
+    def _file(self, number: int) -> str:
+        return f"{self._path}/{number:012d}.json"
+
+
+@dataclass(frozen=True)
+class Folds:
+    """The ``schema`` columns of the Parquet table in ``path``, which ``condense`` reduces to a row per ``key``."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    key: Sequence[str]
+    condense: Callable[[DataFrame], DataFrame]
+
+    def rows(self, wanted: DataFrame | None = None) -> DataFrame:
+        """Rows that condense to the whole table or, for the keys in ``wanted``, to at least those."""
+        return self._read(0, len(Ledger(self.spark, self.path)), wanted)
+
+    def refresh(self) -> None:
+        """Make the newest fold that is due. Only the table's writer calls this."""
+        last = len(Ledger(self.spark, self.path)) // FOLD_WIDTH * FOLD_WIDTH
+        files, span = Files(self.spark), _widest_span(last)
+        if not last or files.exists(self._folder(last, span)):
+            return
+        rows = self._read(last - span, last)
+        needed = math.ceil(rows.count() / setting(self.spark, PARTITION_ROWS))
+        buckets = min(1 << max(needed - 1, 0).bit_length(), MAX_BUCKETS)
+        bucketed = self.condense(rows).withColumn("bucket", self._bucket() % buckets).repartition("bucket")
+        with files.publishing(self._folder(last, span)) as draft:
+            bucketed.sortWithinPartitions("bucket", *self.key).write.partitionBy("bucket").parquet(draft)
+            files.write_json(f"{draft}/_buckets.json", buckets)
+
+    def _read(self, after: int, last: int, wanted: DataFrame | None = None) -> DataFrame:
+        files, ledger, folds, batches = Files(self.spark), Ledger(self.spark, self.path), [], set()
+        while last > after:
+            span = _widest_span(last)
+            while span > 1 and not files.exists(self._folder(last, span)):
+                span //= FOLD_WIDTH
+            if span > 1:
+                folds.append(self._folder(last, span))
+            else:
+                batches.update(f"{self.path}/batch={name}" for name in ledger.entry(last)["batches"])
+            last -= span
+        paths = [*filter(files.exists, sorted(batches)), *(folds if wanted is None else self._narrowed(folds, wanted))]
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _narrowed(self, folds: list[str], wanted: DataFrame) -> list[str]:
+        """The buckets of ``folds`` that can hold the ``wanted`` keys, or a whole fold if most of its buckets can."""
+        files = Files(self.spark)
+        widths = {fold: files.read_json(f"{fold}/_buckets.json") for fold in folds}
+        if max(widths.values(), default=1) == 1:
+            return folds
+        numbers, paths = wanted.agg(F.collect_set(self._bucket())).first()[0], []
+        for fold, width in widths.items():
+            buckets = {f"{fold}/bucket={number % width}" for number in numbers}
+            paths += [fold] if 2 * len(buckets) > width else filter(files.exists, sorted(buckets))
+        return paths
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(MAX_BUCKETS))
+
+    def _folder(self, last: int, span: int) -> str:
+        return f"{self.path}/_folds/{'-'.join(self.key)}/{last - span + 1:012d}-{last:012d}"
+
+
+def _widest_span(last: int) -> int:
+    """How many appends the largest fold covers that can end with number ``last``."""
+    span = 1
+    while last and last % (span * FOLD_WIDTH) == 0:
+        span *= FOLD_WIDTH
+    return span

@@ -15,7 +15,7 @@ from txrisk.operators.alerts import alert_records, new_confirmations, with_confi
 from txrisk.operators.dashboard import SNAPSHOT
 from txrisk.operators.ordering import first_per_key, number_rows
 from txrisk.operators.rules import RULE_HITS
-from txrisk.session import materialize
+from txrisk.session import materialize_measured
 from txrisk.sources.alert_file import AlertFile
 from txrisk.sources.tables import Table
 
@@ -44,6 +44,7 @@ class Stores:
         self.quarantine = Table(spark, path("quarantine"), schemas.QUARANTINED_MESSAGES)
         self.scores = Table(spark, path("scores"), schemas.SCORED_DELIVERIES)
         self.rule_hits = Table(spark, path("rule_hits"), RULE_HITS)
+        self.feed = Table(spark, path("feed"), schemas.FEED_LINES)
         self.run_counts = Table(spark, path("run_counts"), schemas.RUN_COUNTS)
         self.communities = Table(spark, path("communities"), schemas.COMMUNITIES)
         self.findings = Table(spark, path("findings"), schemas.FINDINGS)
@@ -56,17 +57,8 @@ class Stores:
         """Where a streaming job on these stores keeps its checkpoint and its own tables."""
         return f"{self.root}/jobs/{job}"
 
-    def compact_into(self, root: str) -> Stores:
-        """Copy the stores to a new root with one batch per table, and return these.
-
-        A long-running stream leaves many small folders. Stop the writers, compact, and restart them on
-        the new root; the old one is left untouched.
-        """
-        compacted = Stores(self.spark, root)
-        for source, target in zip(self._records(), compacted._records()):
-            if source.batches():
-                target.append(source.read(), "compacted")
-        return compacted
+    def tables(self) -> list[Table]:
+        return [*[value for value in vars(self).values() if isinstance(value, Table)], self.alert_file.table]
 
     def add_transactions(self, transfers: DataFrame, batch: str | None = None) -> None:
         """Log the first delivery of each clean transfer that the log lacks."""
@@ -82,10 +74,13 @@ class Stores:
         """Add an edge for each clean transfer that has none, numbered after the stored edges."""
         if self.edges.has(batch):
             return
-        last_id = self.edges.read().agg(F.max("edge_id")).first()[0] or 0
-        edges = number_rows(materialize(edge_records(transfers, fraud_ids)), ["seq"], "edge_id")
+        last_id = self.edges.last_append().get("last_edge_id")
+        if last_id is None:
+            last_id = self.edges.read().agg(F.max("edge_id")).first()[0] or 0
+        edges, measured = materialize_measured(edge_records(transfers, fraud_ids), size=F.count("*"))
+        edges = number_rows(edges, ["seq"], "edge_id")
         edges = edges.withColumns({"edge_id": F.col("edge_id") + last_id, "graph_pattern": F.lit(None)})
-        self.edges.append_new(edges, _ID, batch)
+        self.edges.append_new(edges, _ID, batch, last_edge_id=last_id + measured["size"])
 
     def add_alerts(self, flagged: DataFrame, batch: str | None = None) -> None:
         """Store the first flagged delivery of each transfer that has no alert."""
@@ -110,12 +105,6 @@ class Stores:
 
     def marked(self, edges: DataFrame) -> DataFrame:
         """Apply the stored marks to ``edges``."""
-        if not self.edge_marks.batches():
+        if not self.edge_marks.last_append():
             return edges.withColumn("was_marked", F.lit(False))
         return with_marks(edges, self.edge_marks.read())
-
-    def _records(self) -> list[Table]:
-        """All tables but those whose batches are separate snapshots, which the next run makes anew."""
-        snapshots = (self.communities, self.findings, self.dashboards)
-        tables = [value for value in vars(self).values() if isinstance(value, Table) and value not in snapshots]
-        return [*tables, self.alert_file.table]

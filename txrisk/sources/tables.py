@@ -7,22 +7,30 @@ any Spark job can read it as an ordinary partitioned folder.
 
 from __future__ import annotations
 
+import operator
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from txrisk.functions.times import JSON_TIMES, utc_date
-from txrisk.operators.joins import without_known
+from txrisk.functions.times import DAY, JSON_TIMES, utc_date
+from txrisk.operators.joins import rows_for_keys, without_known
 from txrisk.schemas import LONG, TEXT, record
 from txrisk.session import empty_frame
 from txrisk.sources.files import Files
+from txrisk.sources.folds import Folds, Ledger
 
 # A folder with this file is streamed a fixed number of files at a time.
 PACE_FILE = "_pace.json"
+# The batch into which compaction merges the others. It sorts before all their names.
+MERGED = "0"
+
+_MOST_TIME_FILTERS = 32
 
 
 @dataclass(frozen=True)
@@ -36,29 +44,60 @@ class Table:
     file_format: str = "parquet"
 
     def batches(self) -> list[str]:
-        """The names of all appends so far, in ascending order."""
+        """The names of all appends so far, in ascending order. This lists the whole folder."""
         return [path.rpartition("batch=")[2] for path in Files(self.spark).glob(self._folder("*"))]
 
+    def last_append(self) -> dict[str, Any]:
+        """The ``batch`` that was added last, with its writer's notes; empty if there is none."""
+        ledger = Ledger(self.spark, self.path)
+        for number in range(len(ledger), 0, -1):
+            if self.has(batch := (entry := ledger.entry(number))["batches"][-1]):
+                return entry | {"batch": batch}
+        return {"batch": batches[-1]} if (batches := self.batches()) else {}
+
     def has(self, batch: str | None) -> bool:
         return batch is not None and Files(self.spark).exists(self._folder(batch))
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+    def append(self, rows: DataFrame, batch: str | None = None, **notes: Any) -> None:
         """Add ``rows``, all or nothing, unless a batch of this name has been added before."""
         if self.has(batch):
             return
-        rows = rows.to(self.schema)
+        rows, batch = rows.to(self.schema), batch or uuid.uuid4().hex
         days = ["day"] if self.dated_by else []
         if self.dated_by:
             rows = rows.withColumn("day", utc_date(self.dated_by))
         # Rebalancing merges small partitions into few files and splits a busy day over many tasks.
         writer = rows.hint("rebalance", *days).write.format(self.file_format).options(**self._options())
-        with Files(self.spark).publishing(self._folder(batch or uuid.uuid4().hex)) as draft:
+        with Files(self.spark).publishing(self._folder(batch)) as draft:
             writer.partitionBy(days).save(draft)
+            self._ledger().add([batch], **notes)
 
-    def append_new(self, rows: DataFrame, key: str, batch: str | None = None) -> None:
-        """Add those ``rows``, unique by ``key``, whose key the table lacks: the first write wins."""
-        if not self.has(batch):
-            self.append(without_known(rows, self.read(), key) if self._exists() else rows, batch)
+    def append_new(self, rows: DataFrame, key: str, batch: str | None = None, **notes: Any) -> None:
+        """Add those ``rows``, unique by ``key``, whose key the table lacks: the first write wins, however old."""
+        if self.has(batch):
+            return
+        if len(self._ledger()):
+            known = self.keys(key)
+            known.refresh()
+            rows = without_known(rows, key, known.rows)
+        self.append(rows, batch, **notes)
+
+    def keys(self, key: str) -> Folds:
+        """The values of the column ``key``, arranged for lookups."""
+        return Folds(self.spark, self.path, StructType([self.schema[key]]), [key], lambda keys: keys)
+
+    def compact_into(self, target: Table) -> None:
+        """Copy all rows to ``target`` in few files.
+
+        A stream that was cut short repeats its last batch, so that of each writer keeps its name. A writer
+        is whatever precedes the first dash of a name.
+        """
+        batches = self.batches()
+        newest = {name[: max(name.find("-"), 0)]: name for name in batches if name != MERGED}.values()
+        if len(newest) < len(batches):
+            target.append(self.read_with_batch().where(~F.col("batch").isin(*newest)), MERGED)
+        for name in newest:
+            target.append(self.read(name), name)
 
     def read(self, batch: str | None = None) -> DataFrame:
         """All rows, or those of one batch, as of this call; later appends don't show."""
@@ -68,13 +107,21 @@ class Table:
         """All rows, each with the name of the ``batch`` that added it."""
         return self._load(self.path).select(*self.schema.names, "batch")
 
-    def read_between(self, first: int, last: int | None = None) -> DataFrame:
-        """The rows dated from ``first`` up to ``last``, in epoch microseconds; other days are not opened."""
-        time, start = F.col(self.dated_by), F.timestamp_micros(F.lit(first))
-        rows = self._load(self.path).where((F.col("day") >= utc_date(start)) & (time >= start))
-        if last is not None:
-            end = F.timestamp_micros(F.lit(last))
-            rows = rows.where((F.col("day") <= utc_date(end)) & (time <= end))
+    def split_at_day(self, time: Column) -> tuple[DataFrame, DataFrame]:
+        """From one listing: the rows of the days before that of ``time``, and all the others."""
+        rows, is_earlier = self._load(self.path), (F.col("day") < utc_date(time)).eqNullSafe(True)
+        return rows.where(is_earlier).select(*self.schema.names), rows.where(~is_earlier).select(*self.schema.names)
+
+    def read_around(self, times: DataFrame, before: int, after: int) -> DataFrame:
+        """At least the rows dated up to so many microseconds around any ``time``; other days are not opened."""
+        micros = F.unix_micros("time")
+        per_day = times.dropna(subset="time").groupBy(utc_date("time")).agg(F.min(micros), F.max(micros)).collect()
+        spans = [(first - before, last + after) for _, first, last in per_day]
+        days = {day for first, last in spans for day in range(first // DAY, last // DAY + 1)}
+        rows = self._load(self.path).where(F.unix_date("day").isin(*days))
+        if 0 < len(spans) <= _MOST_TIME_FILTERS:
+            inside = [F.col(self.dated_by).between(*[F.timestamp_micros(F.lit(end)) for end in span]) for span in spans]
+            rows = rows.where(reduce(operator.or_, inside))
         return rows.select(*self.schema.names)
 
     def read_stream(self) -> DataFrame:
@@ -86,17 +133,21 @@ class Table:
             options["maxFilesPerTrigger"] = files.read_json(pace)["files_per_batch"]
         return self.spark.readStream.load(self.path, self.file_format, self.schema, **options)
 
+    def _ledger(self) -> Ledger:
+        """The ledger, for the writer. Batches that were there before it become its first entry."""
+        ledger = Ledger(self.spark, self.path)
+        if not len(ledger) and (batches := self.batches()):
+            ledger.add(batches)
+        return ledger
+
     def _load(self, path: str) -> DataFrame:
         schema = record(self.schema, batch=TEXT, day=DateType())
-        if not self._exists():
+        if not Files(self.spark).exists(self.path):
             return empty_frame(self.spark, schema)
         if self.file_format == "text":
             return self.spark.read.text(path)
         return self.spark.read.load(path, self.file_format, schema, **self._options())
 
-    def _exists(self) -> bool:
-        return Files(self.spark).exists(self.path)
-
     def _folder(self, batch: str) -> str:
         return f"{self.path}/batch={batch}"
 
@@ -105,17 +156,39 @@ class Table:
 
 
 class UpsertTable:
-    """A table whose rows can be replaced by key. Changes are appended, and reading keeps the newest."""
+    """A table whose rows can be replaced by key. Changes are appended, and older ones are folded away."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]) -> None:
         self._changes = Table(spark, path, record(schema, version=LONG))
-        self._columns = schema.names
+        self._folds = Folds(spark, path, self._changes.schema, key, self._newest)
         self._key = key
 
+    def is_empty(self) -> bool:
+        return not self._changes.last_append()
+
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows``. Versions must rise; repeating one does nothing."""
-        self._changes.append(rows.withColumn("version", F.lit(version)), f"{version:012d}")
+        if not self._changes.has(_name_of(version)):
+            self._folds.refresh()
+            self._changes.append(rows.withColumn("version", F.lit(version)), _name_of(version))
 
     def read(self) -> DataFrame:
-        newest = F.max_by(F.struct(*self._columns), "version").alias("row")
-        return self._changes.read().groupBy(*self._key).agg(newest).select("row.*")
+        return self._newest(self._folds.rows()).drop("version")
+
+    def look_up(self, keys: DataFrame, version: int) -> DataFrame:
+        """The rows of the distinct ``keys`` as they were before ``version``, which must be the last or the next."""
+        stored = rows_for_keys(keys, self._key, self._folds.rows)
+        return self._newest(stored.where(F.col("version") < version)).drop("version")
+
+    def compact_into(self, target: UpsertTable) -> None:
+        """Copy the last version, which may be repeated, and the state that it changed."""
+        if last := self._changes.last_append().get("batch"):
+            target._changes.append(self._newest(self._folds.rows().where(F.col("version") < int(last))), MERGED)
+            target._changes.append(self._changes.read(last), last)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*self._key).agg(F.max_by(F.struct("*"), "version").alias("row")).select("row.*")
+
+
+def _name_of(version: int) -> str:
+    return f"{version:012d}"

@@ -18,8 +18,8 @@ from txrisk.streaming.runner import MicroBatch, run_stream
 class MinuteMetrics:
     """Transactions and alerts per minute of ``created_at``, kept current while the stores grow."""
 
-    def __init__(self, spark: SparkSession, store_path: str) -> None:
-        self._stores = Stores(spark, store_path)
+    def __init__(self, spark: SparkSession, store_path: str, **locations: str) -> None:
+        self._stores = Stores(spark, store_path, **locations)
         self._path = self._stores.work_folder("minute_metrics")
         schema = record(bucket=TIME, tx_count=LONG, alert_count=LONG)
         self.counts = UpsertTable(spark, f"{self._path}/counts", schema, ["bucket"])

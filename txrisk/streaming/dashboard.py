@@ -7,18 +7,14 @@ so a refresh costs only as much as the rows that are new.
 from __future__ import annotations
 
 from dataclasses import fields
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.functions.times import resolve_time
 from txrisk.jobs.dashboard import publish_dashboard, publish_snapshot
-from txrisk.operators import reports
 from txrisk.operators.dashboard import DashboardInputs
-from txrisk.operators.ordering import top_per_key
-from txrisk.operators.tallies import alert_tallies, merge_tallies, transaction_tallies
 from txrisk.sources.stores import Stores
 from txrisk.sources.tables import Table
 from txrisk.streaming.runner import MicroBatch, one_side, run_stream, side_by_side
@@ -30,31 +26,25 @@ def refresh_dashboard(
     interval_seconds: float = 2,
     as_of: datetime | None = None,
     drain: bool = False,
+    **locations: str,
 ) -> StreamingQuery:
     """Publish a whole snapshot after every batch of new transactions, alerts, confirmations and scans.
 
     The report time is ``as_of`` or else the time of each refresh, cut to the second.
     """
-    stores = Stores(spark, store_path)
-    if not any(table.batches() for table in (stores.scan_log, stores.alerts, stores.transactions)):
+    stores = Stores(spark, store_path, **locations)
+    followed = (stores.transactions, stores.alerts, stores.confirmations, stores.scan_log)
+    if not any(table.last_append() for table in followed):
         # No batch will come until the stores get their first rows, so the zeros are published now.
-        publish_dashboard(spark, store_path, as_of)
-    alerts = stores.alerts.read_stream()
-    listed = alerts.unionByName(stores.confirmations.read_stream(), allowMissingColumns=True)
-    arrivals = side_by_side(
-        transactions=transaction_tallies(stores.transactions.read_stream()),
-        alerts=alert_tallies(alerts),
-        recent=listed.select(*reports.RECENT_COLUMNS),
-        confirmed=listed.where(F.col("graph_pattern").isNotNull()).select(*reports.CONFIRMED_COLUMNS),
-        scans=stores.scan_log.read_stream(),
-    )
+        publish_dashboard(spark, store_path, as_of, **locations)
+    arrivals = side_by_side(**vars(DashboardInputs.of(*[table.read_stream() for table in followed])))
     work_path = stores.work_folder("dashboard")
     digests = Table(spark, f"{work_path}/digests", arrivals.schema.toNullable())
 
     def handle(batch: MicroBatch) -> None:
         moment = resolve_time(as_of).replace(microsecond=0)
         known = batch.rows.unionByName(digests.read(batch.previous)) if batch.previous else batch.rows
-        digests.append(_condensed(_inputs(known), moment - timedelta(hours=reports.CHART_HOURS)), batch.name)
+        digests.append(side_by_side(**vars(_inputs(known).condensed(moment))), batch.name)
         publish_snapshot(stores, _inputs(digests.read(batch.name)), moment)
 
     return run_stream(arrivals, handle, work_path, interval_seconds, drain)
@@ -62,16 +52,3 @@ def refresh_dashboard(
 
 def _inputs(digest: DataFrame) -> DashboardInputs:
     return DashboardInputs(*[one_side(digest, part.name) for part in fields(DashboardInputs)])
-
-
-def _condensed(inputs: DashboardInputs, horizon: datetime) -> DataFrame:
-    # An alert arrives a second time when it is confirmed, and that version replaces the first.
-    versions = reports.recent_alerts(inputs.recent, 2 * reports.RECENT_ALERTS)
-    current = top_per_key(versions, ["transaction_id"], [F.col("graph_pattern").isNull()], 1)
-    return side_by_side(
-        transactions=merge_tallies(inputs.transactions, horizon),
-        alerts=merge_tallies(inputs.alerts, horizon),
-        recent=reports.recent_alerts(current).drop("list_rank"),
-        confirmed=reports.confirmed_alerts(inputs.confirmed).drop("list_rank"),
-        scans=reports.last_scan(inputs.scans),
-    )

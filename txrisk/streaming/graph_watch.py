@@ -10,7 +10,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +22,7 @@ from txrisk.graph.scan import Scan, ScanSettings, scan
 from txrisk.jobs.scanning import record_scan
 from txrisk.operators.joins import HotKeys
 from txrisk.schemas import DOUBLE, EDGES, INT, LONG, TEXT, TIME, record
-from txrisk.session import materialize_measured
+from txrisk.session import materialize
 from txrisk.sources.stores import Stores
 from txrisk.sources.tables import Table, UpsertTable
 from txrisk.streaming.runner import MicroBatch, run_stream
@@ -31,57 +31,65 @@ from txrisk.streaming.runner import MicroBatch, run_stream
 class _EdgeWatch(ABC):
     """Follows the edge store and keeps, as ``counted``, the first edge of every transaction."""
 
-    def __init__(self, spark: SparkSession, store_path: str, job: str) -> None:
-        self.stores = Stores(spark, store_path)
+    def __init__(self, spark: SparkSession, store_path: str, job: str, **locations: str) -> None:
+        self.stores = Stores(spark, store_path, **locations)
         self.path = self.stores.work_folder(job)
         self.counted = Table(spark, f"{self.path}/counted_edges", EDGES, dated_by="event_time")
 
     def run(self, interval_seconds: float = 3, drain: bool = False) -> StreamingQuery:
         def handle(batch: MicroBatch) -> None:
             self.counted.append_new(first_edges(batch.rows, EDGES.names), "transaction_id", batch.name)
-            self._update(self.counted.read(batch.name), batch)
+            if not (new_edges := self.counted.read(batch.name)).isEmpty():
+                self._update(new_edges, batch)
 
         return run_stream(self.stores.edges.read_stream(), handle, self.path, interval_seconds, drain)
 
+    def tables(self) -> list[Table | UpsertTable]:
+        return [value for value in vars(self).values() if isinstance(value, Table | UpsertTable)]
+
     @abstractmethod
     def _update(self, new_edges: DataFrame, batch: MicroBatch) -> None:
         """React to the edges that ``batch`` added to ``counted``. It may be called again for the same batch."""
 
 
 class BurstWatch(_EdgeWatch):
-    """The list of senders that are bursting now. Each batch re-examines only its own senders."""
+    """The list of senders that are bursting now. Each batch re-examines only the windows that it changes."""
 
-    def __init__(self, spark: SparkSession, store_path: str, window_minutes: int = 10, threshold: int = 20) -> None:
-        super().__init__(spark, store_path, "burst_watch")
+    def __init__(
+        self, spark: SparkSession, store_path: str, window_minutes: int = 10, threshold: int = 20, **locations: str
+    ) -> None:
+        super().__init__(spark, store_path, "burst_watch", **locations)
         self.rule = BurstRule(window_minutes, threshold)
         schema = record(account_id=TEXT, latest_time=TIME, tx_count=LONG, total_amount=DOUBLE)
-        # A sender that leaves the list is stored without values.
+        # Every sender's latest time is kept. One that is not on the list has no other values.
         self._senders = UpsertTable(spark, f"{self.path}/watch_list", schema, ["account_id"])
 
     def read(self) -> DataFrame:
         return self._senders.read().dropna(subset="tx_count")
 
     def _update(self, new_edges: DataFrame, batch: MicroBatch) -> None:
-        # A sender's window ends no earlier than its newest edge in this batch.
-        floors = new_edges.dropna(subset="event_time").groupBy("src").agg(
-            (F.max(F.unix_micros("event_time")) - self.rule.span).alias("floor")
-        )
-        floors, bounds = materialize_measured(floors, earliest=F.min("floor"))
-        if bounds["earliest"] is None:
-            return
-        stored = self.counted.read_between(bounds["earliest"]).select(*DETECTOR_COLUMNS)
-        relevant = HotKeys.of(stored, "src").join(stored, floors, ["src"], "transaction_id")
-        graph = TransferGraph.of(relevant.where(F.unix_micros("event_time") > F.col("floor")))
-        bursting = bursting_senders(latest_windows(graph, self.rule), self.rule)
-        examined = self.read().join(floors.withColumnRenamed("src", "account_id"), "account_id", "left_semi")
-        self._senders.upsert(bursting.join(examined.select("account_id"), "account_id", "full"), batch.number)
+        def is_in_window(time: str) -> Column:
+            return F.unix_micros(time) > F.unix_micros("time") - self.rule.span
+
+        active = new_edges.groupBy(F.col("src").alias("account_id")).agg(F.max("event_time").alias("newest"))
+        known = self._senders.look_up(active.select("account_id"), batch.number)
+        windows = active.join(known, "account_id", "left").withColumn("time", F.greatest("newest", "latest_time"))
+        windows = materialize(windows.where(is_in_window("newest")).select("account_id", "time"))
+
+        stored = self.counted.read_around(windows, self.rule.span, 0).select(*DETECTOR_COLUMNS)
+        relevant = HotKeys.of(stored, "src").join(stored, windows.toDF("src", "time"), ["src"], "transaction_id")
+        graph = TransferGraph.of(relevant.where(is_in_window("event_time")).drop("time"))
+        bursting = bursting_senders(latest_windows(graph, self.rule), self.rule).drop("latest_time")
+        self._senders.upsert(windows.toDF("account_id", "latest_time").join(bursting, "account_id", "left"), batch.number)
 
 
 class CycleWatch(_EdgeWatch):
     """Reports an edge, in the batch in which it arrives, if it closes cycles made within ``hours``."""
 
-    def __init__(self, spark: SparkSession, store_path: str, max_depth: int = 5, hours: float = 24.0) -> None:
-        super().__init__(spark, store_path, "cycle_watch")
+    def __init__(
+        self, spark: SparkSession, store_path: str, max_depth: int = 5, hours: float = 24.0, **locations: str
+    ) -> None:
+        super().__init__(spark, store_path, "cycle_watch", **locations)
         self.max_depth, self.hours = max_depth, hours
         schema = record(
             edge_id=LONG, transaction_id=TEXT, cycles_closed=LONG, shortest_length=INT, max_total_amount=DOUBLE
@@ -89,11 +97,11 @@ class CycleWatch(_EdgeWatch):
         self.closures = Table(spark, f"{self.path}/closures", schema)
 
     def _update(self, new_edges: DataFrame, batch: MicroBatch) -> None:
-        time, reach = F.unix_micros("event_time"), round(self.hours * HOUR)
-        earliest, latest, first_id = new_edges.agg(F.min(time), F.max(time), F.min("edge_id")).first()
-        if earliest is None or self.closures.has(batch.name):
+        timed, first_id = new_edges.agg(F.count("event_time"), F.min("edge_id")).first()
+        if not timed or self.closures.has(batch.name):
             return
-        nearby = self.counted.read_between(earliest - reach, latest + reach)
+        reach = round(self.hours * HOUR)
+        nearby = self.counted.read_around(new_edges.select(F.col("event_time").alias("time")), reach, reach)
         is_new = (F.col("edge_id") >= first_id).alias("is_new")
         graph = TransferGraph.of(nearby.select("edge_id", *DETECTOR_COLUMNS, is_new))
         self.closures.append(closing_edges(graph, self.max_depth, self.hours), batch.name)
@@ -113,8 +121,9 @@ class ScanWatch(_EdgeWatch):
         as_of: datetime | None = None,
         membership: DataFrame | None = None,
         settings: ScanSettings = ScanSettings(),
+        **locations: str,
     ) -> None:
-        super().__init__(spark, store_path, "scan_watch")
+        super().__init__(spark, store_path, "scan_watch", **locations)
         self.as_of, self.membership, self.settings = as_of, membership, settings
 
     def run(self, interval_seconds: float = 60, drain: bool = False) -> StreamingQuery:

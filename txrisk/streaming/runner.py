@@ -58,12 +58,16 @@ def run_stream(
 
     trigger = {"availableNow": True} if drain else {"processingTime": f"{round(interval_seconds * 1000)} milliseconds"}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-    query = writer.start(checkpointLocation=f"{work_path}/_checkpoint")
+    query = writer.start(checkpointLocation=checkpoint_of(work_path))
     if drain:
         query.awaitTermination()
     return query
 
 
+def checkpoint_of(work_path: str) -> str:
+    return f"{work_path}/_checkpoint"
+
+
 def side_by_side(**parts: DataFrame) -> DataFrame:
     """Rows of different shapes in one DataFrame, each part in a struct column of its name."""
     boxed = [rows.select(F.struct(*rows.columns).alias(name)) for name, rows in parts.items()]

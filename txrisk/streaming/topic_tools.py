@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 from collections.abc import Callable
+from itertools import filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +18,11 @@ from txrisk.operators.ordering import number_rows
 from txrisk.schemas import BALANCES, DOUBLE, FLAG, HISTORY_LINES, INT, LONG, TEXT, TOPIC_MESSAGES, record
 from txrisk.session import materialize, run_together
 from txrisk.sources import history
+from txrisk.sources.files import Files
 from txrisk.sources.messages import decode_messages, encode_messages, with_archive_line
 from txrisk.sources.tables import Table
 from txrisk.sources.topics import open_topic
-from txrisk.streaming.replay import stage_replay
+from txrisk.streaming.replay import cut_into_batches
 from txrisk.streaming.runner import MicroBatch, run_stream
 
 logger = logging.getLogger(__name__)
@@ -65,27 +69,24 @@ def publish_history(
     A batch goes out every ``interval_seconds``. Called again with the same ``work_path``, it resumes
     after the last batch sent. Returns how many messages were sent, were fraud, and were malformed.
     """
-    target = open_topic(spark, topic)
+    target, per_batch = open_topic(spark, topic), max(1, int(per_second * interval_seconds))
     sent = Table(spark, f"{work_path}/sent", _MESSAGE_COUNTS)
     malformed = Table(spark, f"{work_path}/malformed", HISTORY_LINES)
     outbox = Table(spark, f"{work_path}/outbox", _OUTBOX)
-    if not outbox.batches():
+    if not Files(spark).exists(outbox.path):
         lines = history.read_lines(spark, csv_path, numbered)
         parsed = materialize(history.parse_lines(history.slice_lines(lines, skip) if skip else lines))
         malformed.append(parsed.where("is_malformed"), "all")
         messages = encode_messages(history.well_formed(parsed), _PUBLISHED_COLUMNS).withColumnRenamed("line_pos", "seq")
-        stage_replay(messages.select(*_OUTBOX.names), ["seq"], outbox.path, max(1, int(per_second * interval_seconds)))
-
-    def send(batch: MicroBatch) -> None:
-        if not sent.has(batch.name):
-            target.publish(batch.rows, batch.name)
-            sent.append(label_prevalence(batch.rows), batch.name)
-
-    query = run_stream(outbox.read_stream(), send, work_path, max(interval_seconds, 1 / per_second))
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+        cut_into_batches(messages.select(*_OUTBOX.names), ["seq"], outbox.path, per_batch)
+
+    publisher, due = uuid.uuid5(uuid.NAMESPACE_URL, work_path), time.monotonic()
+    for name in filterfalse(sent.has, outbox.batches()):
+        time.sleep(max(due - time.monotonic(), 0))
+        due = time.monotonic() + per_batch / per_second
+        target.publish(outbox.read(name), f"{publisher}-{name}")
+        sent.append(label_prevalence(outbox.read(name)), name)
+
     totals = _summed(sent.read()).first()
     report = {"sent": totals.total_rows, "fraud": totals.fraud_rows, "malformed": malformed.read().count()}
     logger.info("Published the history: %s", report)
@@ -155,7 +156,7 @@ class TopicMonitor:
 
     def report(self) -> DataFrame:
         """One row: the messages consumed so far, those labelled fraud, and their percentage."""
-        return _summed(self._totals.read(max(self._totals.batches(), default=None)))
+        return _summed(self._totals.read(self._totals.last_append().get("batch")))
 
 
 def _summed(counts: DataFrame) -> DataFrame:
