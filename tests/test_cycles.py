@@ -8,7 +8,19 @@ from math import comb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, ago, alert, column, edge, edges_along, frame, graph_of, records, tuples
+from tests.support import (
+    NOON,
+    ago,
+    alert,
+    column,
+    edge,
+    edges_along,
+    frame,
+    graph_of,
+    intermediate_sizes,
+    records,
+    tuples,
+)
 from txrisk.graph.cycle_census import accounts_in_cycles, cycle_edges
 from txrisk.graph.cycle_closures import closing_edges
 from txrisk.graph.cycles import CycleRule, detect_cycles
@@ -64,13 +76,31 @@ def reported(spark, edges, rule):
     return [(-row["total_amount"], row["transaction_ids"], row["cycle_accounts"]) for row in rows]
 
 
-def two_way_hub(partners, amounts=(1,)):
+def two_way_hub(partners, amounts=(1,), hubs=("hub",), extra=()):
     rng = random.Random(3)
-    pairs = [pair for number in range(partners) for pair in (("hub", f"p{number}"), (f"p{number}", "hub"))]
+    pairs = [pair for hub in hubs for n in range(partners) for pair in ((hub, f"p{n}"), (f"p{n}", hub))] + list(extra)
     rng.shuffle(pairs)
     return [edge(number, *pair, rng.choice(amounts)) for number, pair in enumerate(pairs)]
 
 
+def closures(spark, edges, first_new=0, **settings):
+    graph = TransferGraph.of(graph_of(spark, edges).edges.withColumn("is_new", F.col("edge_id") >= first_new))
+    return tuples(closing_edges(graph, **settings).drop("transaction_id"), by="edge_id")
+
+
+def every_closure(edges, first_new=0, max_depth=5):
+    closed = defaultdict(list)
+    for cycle in every_cycle(edges, max_depth):
+        times, closer = [hop["event_time"] for hop in cycle], max(hop["edge_id"] for hop in cycle)
+        if max(times) - min(times) < timedelta(hours=24) and closer >= first_new:
+            closed[closer].append(cycle)
+    return [(n, len(cycles), min(map(len, cycles)), max(map(total, cycles))) for n, cycles in sorted(closed.items())]
+
+
+TWO_HUBS = ("G", "H")
+SHORTCUTS = ("GH", "HG", "HH", ("p1", "p2"), ("p3", "p3"), ("G", "p4"), ("p5", "H"))
+
+
 @pytest.mark.parametrize(
     "edges, rule",
     [
@@ -82,8 +112,13 @@ def two_way_hub(partners, amounts=(1,)):
         (edges_along("AA " * 9), CycleRule(hours=None, limit=3)),
         (two_way_hub(40), CycleRule(hours=None, limit=4)),
         (two_way_hub(40, range(1, 9)), CycleRule(hours=None, limit=7)),
+        (two_way_hub(25, hubs=TWO_HUBS), CycleRule(hours=None, limit=4)),
+        (two_way_hub(25, [1, 1.001, 2], TWO_HUBS, SHORTCUTS), CycleRule(hours=None, limit=3)),
+    ],
+    ids=[
+        *("all", "six hops", "two hops", "equal amounts", "fractions of a cent", "self-transfers"),
+        *("tied hub", "hub", "two tied hubs", "two linked hubs"),
     ],
-    ids=["all", "six hops", "two hops", "equal amounts", "fractions of a cent", "self-transfers", "tied hub", "hub"],
 )
 def test_the_largest_cycles_are_exact(spark, as_if_large, edges, rule):
     assert reported(spark, edges, rule) == largest(edges, rule)
@@ -105,6 +140,7 @@ def test_rotations_can_be_listed_separately(spark):
 @pytest.mark.parametrize("max_depth", [4, 5])
 def test_cycles_per_account_are_counted_exactly(spark, as_if_large, max_depth):
     edges = tangle(6, 90, [1, 2.5, 40, 77, 300], size=14)
+    edges += [hop | {"edge_id": -1 - hop["edge_id"]} for hop in two_way_hub(7, [1, 5, 9], TWO_HUBS, SHORTCUTS)]
     alerted = {hop["transaction_id"] for hop in edges[::3]}
     through, sent = defaultdict(list), defaultdict(set)
     for cycle in every_cycle(edges, max_depth):
@@ -132,18 +168,42 @@ def test_hubs_and_parallel_edges_do_not_multiply_the_work(spark):
     assert column(detect_cycles(graph, NOON), "total_amount") == [8] * 50
 
 
-@pytest.mark.parametrize("new_edges", [400, 30])
-def test_an_edge_closes_the_timely_cycles_on_which_it_is_newest(spark, as_if_large, new_edges):
-    edges = tangle(7, 60, [1, 2.5, 40, 77], size=14)
+def test_two_hubs_with_the_same_partners_do_not_multiply_the_work(spark):
+    partners = 5_000
+    edges = two_way_hub(partners, hubs=TWO_HUBS)
+    rich = {f"p{number}" for number in range(6)}
+    edges = [hop | {"amount": 9.0} if {hop["src"], hop["dst"]} & rich else hop for hop in edges]
+    graph = graph_of(spark, edges)
+    with intermediate_sizes(spark) as sizes:
+        counts = dict(tuples(accounts_in_cycles(graph, frame(spark, ALERTS, []), NOON), "account_id", "cycle_count"))
+        assert reported(spark, edges, CycleRule()) == largest([hop for hop in edges if hop["amount"] == 9], CycleRule())
+    assert counts["H"] == partners + comb(partners, 2) + partners**2
+    assert counts["p7"] == 2 + 2 * (partners - 1) + 2 * partners - 1
+    assert max(sizes) < 10 * len(edges)
+
+
+@pytest.mark.parametrize("new_edges, max_depth", [(400, 5), (30, 5), (100, 6)])
+def test_an_edge_closes_the_timely_cycles_on_which_it_is_newest(spark, as_if_large, new_edges, max_depth):
+    edges = tangle(7, 60, [1, 2.5, 40, 77], size=14) if max_depth == 5 else tangle(8, 18, [1, 2.5, 40], size=9)
     edges += [edge(len(edges) + step, f"long{step}", f"long{(step + 1) % 5}") for step in range(5)]
     first_new = len(edges) - new_edges
-    closed = defaultdict(list)
-    for cycle in every_cycle(edges):
-        times, closer = [hop["event_time"] for hop in cycle], max(hop["edge_id"] for hop in cycle)
-        if max(times) - min(times) < timedelta(hours=24) and closer >= first_new:
-            closed[closer].append(cycle)
-    graph = TransferGraph.of(graph_of(spark, edges).edges.withColumn("is_new", F.col("edge_id") >= first_new))
-    assert tuples(closing_edges(graph).drop("transaction_id"), by="edge_id") == [
-        (closer, len(cycles), min(map(len, cycles)), max(map(total, cycles)))
-        for closer, cycles in sorted(closed.items())
-    ]
+    assert closures(spark, edges, first_new, max_depth=max_depth) == every_closure(edges, first_new, max_depth)
+
+
+def test_closures_are_exact_when_all_edges_are_timely(spark):
+    edges = [hop | {"event_time": ago(minutes=hop["edge_id"])} for hop in tangle(9, 60, range(1, 99), size=16)]
+    assert closures(spark, edges, 300) == every_closure(edges, 300)
+
+
+def test_closures_at_a_hub_and_on_parallel_edges_are_counted_not_listed(spark):
+    peaks = []
+    for partners, parallel in ((2_500, 1_000), (5_000, 2_000)):
+        pairs = [pair for n in range(partners) for pair in (("hub", f"p{n}"), (f"p{n}", "hub"))] + ["XY", "YX"] * parallel
+        with intermediate_sizes(spark) as sizes:
+            found = closures(spark, [edge(n, *pair, 1, event_time=ago(seconds=n)) for n, pair in enumerate(pairs)])
+        # Each transfer pairs with one in the other direction, or with two of those and an earlier one of its own.
+        arrivals = [(n // 2, (n + 1) // 2) for n in range(1, 2 * parallel)]
+        on_the_pair = [other + own * other * (other - 1) for own, other in arrivals]
+        assert [cycles for _, cycles, _, _ in found] == [*range(1, partners + 1), *on_the_pair]
+        peaks.append(max(sizes))
+    assert peaks[1] < 2.3 * peaks[0]

@@ -1,8 +1,14 @@
-"""Which accounts and edges lie on any cycle at all. Cycles are counted here, never listed."""
+"""Which accounts and edges lie on any cycle at all. Cycles are counted here, never listed.
+
+Up to five hops, a route is of one of three kinds. *Short loops* visit at most three accounts and are few
+enough to list. *Figure-eights* are two of those that meet at an account. *Wide loops* visit four or five
+accounts once each. The last two kinds can be quadratically many, and are counted from sums.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +18,7 @@ from txrisk.functions.structs import stacked
 from txrisk.graph import routes
 from txrisk.graph.cycles import CycleRule
 from txrisk.graph.edges import TransferGraph
+from txrisk.graph.wedges import Wedges
 from txrisk.operators.joins import HotKeys
 from txrisk.operators.ordering import top_per_key
 from txrisk.session import materialize
@@ -19,11 +26,19 @@ from txrisk.session import materialize
 # Up to this depth, a chain is always one there-and-back loop plus one loop of two or three hops.
 MAX_CENSUS_DEPTH = 5
 
+_STEP = ("start", "end")
+
 
 def cycle_edges(graph: TransferGraph, as_of: datetime | None = None, rule: CycleRule = CycleRule()) -> DataFrame:
     """The edges on at least one cycle."""
     graph = graph.where(rule.admits(as_of))
-    return _edges_of(graph, routes.find_loops(graph, rule.max_depth))
+    links, is_self = routes.ranked_links(graph, rule.max_depth), F.col("src") == F.col("dst")
+    cyclic = materialize(_links_on_loops(links.where(~is_self), rule.max_depth, graph.busy))
+    # A self-transfer needs a second one, or a loop with room for it.
+    shortest = cyclic.groupBy("src").agg(F.min("length").alias("length"))
+    spins = links.where(is_self).select("src.account", "dst.account", "edges").toDF(*routes.LINK, "edges")
+    spins = spins.join(shortest, "src", "left").where((F.col("edges") > 1) | (F.col("length") < rule.max_depth))
+    return routes.edges_on(graph, cyclic.unionByName(spins.drop("edges")))
 
 
 def accounts_in_cycles(
@@ -33,11 +48,13 @@ def accounts_in_cycles(
     of the edges that it sent lie on one and have an alert."""
     if rule.max_depth > MAX_CENSUS_DEPTH:
         raise ValueError(f"Cycles per account are counted up to a depth of {MAX_CENSUS_DEPTH}")
-    graph = graph.where(rule.admits(as_of))
-    loops = routes.find_loops(graph, rule.max_depth, lambda edges: _link_amounts(edges, rule.max_depth))
+    graph = TransferGraph.of(cycle_edges(graph, as_of, rule))
+    wedges = Wedges(graph, rule.max_depth)
+    loops = routes.as_routes(wedges.short_loops(), graph, partial(_link_amounts, max_depth=rule.max_depth))
     cycles = (
         _credited(loops, _cycles_on_route())
         .unionByName(_figure_eights(loops, rule.max_depth, graph.busy), allowMissingColumns=True)
+        .unionByName(wedges.wide_loop_credits(), allowMissingColumns=True)
         .groupBy("account_id")
         .agg(
             F.sum("cycles").alias("cycle_count"),
@@ -47,17 +64,35 @@ def accounts_in_cycles(
     )
     alerted = alerts.select("transaction_id", F.lit(True).alias("alerted"))
     sent = (
-        _edges_of(graph, loops)
-        .join(alerted, "transaction_id", "left")
+        graph.edges.join(alerted, "transaction_id", "left")
         .groupBy(F.col("src").alias("account_id"))
         .agg(F.count("*").alias("cycle_edges"), F.count("alerted").alias("alerted_edges"))
     )
     return cycles.join(sent, "account_id")
 
 
-def _edges_of(graph: TransferGraph, loops: DataFrame) -> DataFrame:
-    """Parallel edges can stand in for each other and chains add no links, so the loops' links decide."""
-    return routes.edges_on(graph, loops.select(F.inline("hops")))
+def _links_on_loops(links: DataFrame, max_depth: int, busy: HotKeys) -> DataFrame:
+    """The links that lie on a loop of up to ``max_depth`` hops, with the ``length`` of one or more such loops.
+
+    The half-paths of a root are merged per account at every step, so only distances are kept, never paths.
+    The last steps learn their way home from the other direction, and pass it on to the steps before them.
+    """
+    first, onward = routes.arcs_of(links)
+    end, home = F.col("target.account").alias("end"), F.col("home")
+    levels = [first.select("root", "forward", F.col("root.account").alias("start"), end, F.lit(1).alias("depth"))]
+    for depth in range(2, (max_depth + 1) // 2 + 1):
+        reached = levels[-1].where(routes.half_length(max_depth) >= depth).select(*routes.BUNDLE).distinct()
+        steps = busy.join(onward, reached, ["end", "forward"], "target").where(F.col("target") < F.col("root"))
+        levels.append(steps.select("root", "forward", F.col("end").alias("start"), end, F.lit(depth).alias("depth")))
+    steps = materialize(reduce(DataFrame.union, levels))
+
+    homes, closed = steps.select("root", ~F.col("forward"), "end", "depth").toDF(*routes.BUNDLE, "home"), []
+    for depth in range(len(levels), 0, -1):
+        nearest = homes.where(depth + home <= max_depth).groupBy(*routes.BUNDLE).agg(F.min(home).alias("home"))
+        closed.append(materialize(busy.join(steps.where(F.col("depth") == depth), nearest, routes.BUNDLE, "start")))
+        homes = homes.union(closed[-1].select("root", "forward", "start", home + 1))
+    src, dst = (F.when(F.col("forward"), F.col(one)).otherwise(F.col(other)) for one, other in (_STEP, _STEP[::-1]))
+    return reduce(DataFrame.union, closed).select(src, dst, F.col("depth") + home).toDF(*routes.LINK, "length")
 
 
 def _link_amounts(edges: DataFrame, max_depth: int) -> DataFrame:
@@ -92,8 +127,11 @@ def _figure_eights(loops: DataFrame, max_depth: int, busy: HotKeys) -> DataFrame
     every lobe with a few leading ones, which include the best lobe that avoids any given one.
     """
     length = F.size("hops")
+    # Any account of a loop can be where two lobes meet, and is then called their root.
+    turned = F.explode(F.transform("hops", lambda _, start: routes.rotated(F.col("hops"), start))).alias("hops")
+    lobes = loops.where(length <= max_depth - routes.MIN_LENGTH).select(turned).withColumn("root", F.col("hops.src")[0])
     lobes = materialize(
-        loops.where(routes.leaves_root() & (length <= max_depth - routes.MIN_LENGTH)).withColumns(
+        lobes.where(routes.leaves_root()).withColumns(
             {
                 "away": F.array_except("hops.src", F.array("root")),
                 "is_return_trip": length == routes.MIN_LENGTH,
@@ -110,7 +148,8 @@ def _figure_eights(loops: DataFrame, max_depth: int, busy: HotKeys) -> DataFrame
         return busy.join(some_lobes.withColumn("via", F.explode("away")), return_trips, ["root", "via"], "away")
 
     touching = with_touching_trips(lobes)
-    listed = touching.select(F.concat("trip.hops", "hops").alias("hops")).where(routes.is_walkable())
+    # Such a route passes both accounts of the trip twice, so it turns up at both.
+    listed = touching.where("root < via").select(F.concat("trip.hops", "hops").alias("hops")).where(routes.is_walkable())
 
     # A lobe touches at most two return trips, so one of the best three is free for it.
     best = top_per_key(lobes, ["root", "is_return_trip"], [F.desc("total"), "hops.src"], 3)

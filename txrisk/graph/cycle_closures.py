@@ -1,57 +1,58 @@
-"""Which newly arrived edges complete a cycle."""
+"""Which newly arrived edges complete a cycle. Cycles are counted in order of arrival, never listed.
+
+An edge closes, on a route, as many cycles as there are ways to pick earlier edges for the other hops. That
+is a product of running counts, and the greatest total is a sum of running maxima.
+
+Event times enter only through *windows*. A route whose edges all fit in the allowed span has one. Any other
+has its maximal runs of edges that fit, which count positively, and the overlaps of neighbouring runs,
+which count negatively, so that every timely cycle is counted once in all.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import to_cents
+from txrisk.functions.structs import named, stacked
 from txrisk.functions.times import HOUR
 from txrisk.graph import routes
+from txrisk.graph.cycle_census import MAX_CENSUS_DEPTH
 from txrisk.graph.edges import TransferGraph
-from txrisk.session import materialize
+from txrisk.graph.lobes import closed_by_settled_pairs, lobes_of, other_pairs
+from txrisk.operators.joins import lookup
+from txrisk.operators.ordering import earlier_aggregates
+from txrisk.session import materialize, materialize_measured
 
 # Below this share of new edges, narrowing the graph to their surroundings costs less than it saves.
 _FEW_NEW_EDGES = 0.05
+_WINDOW = ["route", "first", "sign"]
 
 
 def closing_edges(graph: TransferGraph, max_depth: int = 5, hours: float = 24.0) -> DataFrame:
     """For each edge marked ``is_new``, the cycles on which it has the highest ``edge_id``.
 
-    A cycle counts if its event times lie less than ``hours`` apart. Edges are laid only along routes
-    that a new edge is known to close, and partial paths that can only continue alike are merged after
-    each hop. The work therefore follows the number of such routes.
+    New edges have higher ids than all others. A cycle counts if its event times lie less than ``hours`` apart.
     """
     span = round(hours * HOUR)
     if graph.edges.where("is_new").count() < _FEW_NEW_EDGES * graph.size:
         graph = _surroundings(graph, max_depth)
     could_be_timely = F.array_max("hops.earliest") - F.array_min("hops.latest") < span
+    has_new = F.array_max("hops.newest").isNotNull()
     loops = routes.find_loops(graph, max_depth, _link_times).where(could_be_timely)
-    edges = materialize(
-        routes.edges_on(graph, loops.select(F.inline("hops"))).withColumn("time", F.unix_micros("event_time"))
-    )
-
-    # A cycle is read from its closing edge, so the loop that holds this edge opens the route.
-    openers = loops.where(F.array_contains("hops.has_new", True)).withColumn("opening", F.col("hops.has_new"))
-    closed = openers.unionByName(routes.chains_from(openers, loops, max_depth, graph.busy, could_be_timely))
-    links = F.transform("hops", lambda hop: F.struct(*[hop[end].alias(end) for end in routes.LINK]))
-    readings = F.transform("opening", lambda has_new, start: F.when(has_new, routes.rotated(links, start)))
-    starts = closed.select(F.explode(F.array_distinct(F.array_compact(readings))).alias("ahead"))
-    paths = _next_hop(starts, edges.where("is_new")).select(
-        F.struct("edge_id", "transaction_id").alias("closer"),
-        "ahead",
-        F.col("time").alias("earliest"),
-        F.col("time").alias("latest"),
-        F.array().cast("array<long>").alias("taken"),
-        F.lit(1).cast("long").alias("cycles"),
-        (F.size("ahead") + 1).alias("length"),
-        F.col("amount").alias("total"),
-    )
-    finished = paths.limit(0)
-    for _ in range(max_depth - 1):
-        paths = materialize(_extend(paths.where(F.size("ahead") > 0), edges, span))
-        finished = finished.unionByName(paths.where(F.size("ahead") == 0))
-    return finished.groupBy("closer.edge_id", "closer.transaction_id").agg(
+    if max_depth > MAX_CENSUS_DEPTH:
+        chains = routes.chained(loops, max_depth, graph.busy, could_be_timely)
+        closed = _closed_on(loops.unionByName(chains).where(has_new), graph, max_depth, span)
+    else:
+        lobes = lobes_of(loops, max_depth, span, graph.busy)
+        listed = [loops.where(has_new), lobes.where(F.col("settled") & ~has_new), other_pairs(lobes, graph.busy)]
+        listed = reduce(DataFrame.union, [some.select("hops") for some in listed]).where(could_be_timely)
+        closed = materialize(_closed_on(listed, graph, max_depth, span))
+        closed = closed.drop("stops").unionByName(closed_by_settled_pairs(lobes, closed, graph.busy))
+    return closed.dropna(subset="closer").groupBy("closer.edge_id", "closer.transaction_id").agg(
         F.sum("cycles").alias("cycles_closed"),
         F.min("length").alias("shortest_length"),
         to_cents(F.max("total")).alias("max_total_amount"),
@@ -81,30 +82,82 @@ def _link_times(edges: DataFrame) -> DataFrame:
         F.count("*").alias("edges"),
         F.min(time).alias("earliest"),
         F.max(time).alias("latest"),
-        F.bool_or("is_new").alias("has_new"),
+        F.max(F.when(F.col("is_new"), time)).alias("newest"),
     )
 
 
-def _next_hop(paths: DataFrame, edges: DataFrame) -> DataFrame:
-    """Pair each path with the edges of the first hop ``ahead`` of it, and take that hop off the list."""
-    link = {name: F.get("ahead", 0)[name] for name in routes.LINK}
-    return paths.withColumns(link | {"ahead": F.slice("ahead", 2, F.size("ahead"))}).join(edges, routes.LINK)
-
-
-def _extend(paths: DataFrame, edges: DataFrame, span: int) -> DataFrame:
-    """Add one older, unused, timely edge to every path."""
-    # An edge needs remembering only while its link is still to be crossed again.
-    comes_again = routes.uses_of(F.struct(*routes.LINK), F.col("ahead")) > 0
-    taken = F.when(comes_again, F.array_append("taken", F.col("edge_id"))).otherwise(F.col("taken"))
-    return (
-        _next_hop(paths, edges)
-        .where((F.col("edge_id") < F.col("closer.edge_id")) & ~F.array_contains("taken", F.col("edge_id")))
-        .withColumns({"earliest": F.least("earliest", "time"), "latest": F.greatest("latest", "time"), "taken": taken})
-        .where(F.col("latest") - F.col("earliest") < span)
-        .groupBy("closer", "ahead", "earliest", "latest", "taken")
-        .agg(
-            F.sum("cycles").alias("cycles"),
-            F.min("length").alias("length"),
-            F.max(F.col("total") + F.col("amount")).alias("total"),
-        )
+def _closed_on(listed: DataFrame, graph: TransferGraph, max_depth: int, span: int) -> DataFrame:
+    """Per route (``stops``, ``length``) and ``closer``: the ``cycles`` that it closes, and their best ``total``.
+
+    The closer is null for all edges that are not new.
+    """
+    laid, most_uses = _edges_by_window(listed, graph, span)
+    positions, slot = range(max_depth), F.col("slot")
+    # Pass ``rank`` finds each link's largest amount but so many. An amount contends for the next rank if
+    # a larger one came before it, and otherwise the one that it displaces does.
+    counts, contender = {f"count_{n}": (slot == n).cast("long") for n in positions}, F.col("amount")
+    ranks = range(min(most_uses, max_depth - 1))
+    for rank in ranks:
+        largest = {f"largest_{n}_{rank}": F.when(slot == n, contender) for n in positions}
+        laid = earlier_aggregates(materialize(laid), _WINDOW, ["edge_id"], {} if rank else counts, largest)
+        before = F.array(*largest)[slot]
+        contender = F.when(before.isNotNull(), F.least(contender, before))
+
+    earlier = F.array(*counts)
+    amounts = F.array(*[F.array(*[f"largest_{n}_{rank}" for rank in ranks]) for n in positions])
+    choices, total = [], F.col("amount")
+    for position in positions:
+        link, rank = F.get("slots", position), F.get("ranks", position)
+        # The closer can stand at any of its link's hops, and is counted at the last.
+        is_other = (link != slot) | (rank < F.col("uses") - 1)
+        choices.append(F.when(is_other, earlier[link] - rank).otherwise(1))
+        total += F.when(is_other, F.get(amounts[link], rank)).otherwise(0)
+    cycles = F.call_function("div", reduce(operator.mul, choices, F.col("uses").cast("long")), F.col("symmetry"))
+    closer = F.when(F.col("is_new"), F.struct("edge_id", "transaction_id"))
+    closing = laid.select("stops", "sign", *named(closer=closer, cycles=cycles, total=total)).where("cycles > 0")
+    return closing.groupBy("stops", "closer", F.size("stops").alias("length")).agg(
+        F.sum(F.col("sign") * F.col("cycles")).alias("cycles"), F.max("total").alias("total")
+    )
+
+
+def _edges_by_window(listed: DataFrame, graph: TransferGraph, span: int) -> tuple[DataFrame, int]:
+    """Every route's edges, once per window that they lie in; and the most hops that any route has on one link.
+
+    An edge's ``slot`` is the route's first hop on its link, and ``uses`` the number of these hops. The route
+    has the ``slots`` of all its hops, and their ``ranks`` among the hops of their link.
+    """
+    links = F.arrays_zip("hops.src", "hops.dst")
+    shapes = listed.where(routes.is_walkable()).select(
+        F.monotonically_increasing_id().alias("route"),
+        F.col("hops.src").alias("stops"),
+        F.transform(links, lambda link: F.array_position(links, link).cast("int") - 1).alias("slots"),
+        routes.per_hop(lambda _, earlier: earlier).alias("ranks"),
+        routes.symmetry().alias("symmetry"),
+        (F.array_max("hops.latest") - F.array_min("hops.earliest") < span).alias("fits"),
+    )
+    shapes, measured = materialize_measured(shapes, last_rank=F.max(F.array_max("ranks")))
+
+    slot = F.col("slot")
+    slots = shapes.withColumn("slot", F.explode(F.array_distinct("slots"))).withColumns(
+        {
+            "src": F.col("stops")[slot],
+            "dst": F.col("stops")[(slot + 1) % F.size("stops")],
+            "uses": F.size(F.filter("slots", lambda other: other == slot)),
+        }
     )
+    edges = graph.edges.select(*routes.LINK, "edge_id", "transaction_id", "amount", "event_time", "is_new")
+    time = F.when(F.col("fits"), 0).otherwise(F.unix_micros("event_time"))
+    laid = graph.busy.pair(edges.dropna(subset="event_time"), slots, routes.LINK).withColumn("time", time)
+    laid = materialize(laid.drop(*routes.LINK, "event_time", "fits"))
+    inside = F.col("time").between(F.col("first"), F.col("last"))
+    return lookup(laid, _windows(laid, span), ["route"]).where(inside), (measured["last_rank"] or 0) + 1
+
+
+def _windows(laid: DataFrame, span: int) -> DataFrame:
+    """Each route's windows: the ``first`` and ``last`` time in it, and the ``sign`` with which it counts."""
+    by_time, reach = Window.partitionBy("route").orderBy("first"), F.col("reach")
+    runs = laid.select("route", F.col("time").alias("first")).distinct()
+    runs = runs.withColumn("reach", F.max("first").over(by_time.rangeBetween(Window.unboundedPreceding, span - 1)))
+    runs = runs.withColumn("overlap", F.lag(reach).over(by_time)).where(~reach.eqNullSafe(F.col("overlap")))
+    signed = stacked([{"last": reach, "sign": F.lit(1)}, {"last": F.col("overlap"), "sign": F.lit(-1)}])
+    return runs.select("route", "first", signed).where("last >= first")

@@ -1,0 +1,106 @@
+"""The figure-eights that new edges close at a hub, without pairing all of the hub's loops.
+
+A *lobe* is a loop that leaves room for a there-and-back *trip* from the same root. It is *settled* if all
+its edges lie in the span of time that ends at the root's newest edge. Two settled lobes are always timely
+together, and if they share no other account, their edges combine freely. Such pairs, which are nearly all
+on a live stream, are counted from running sums. Only the others are listed as routes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from txrisk.functions.structs import named, stacked
+from txrisk.graph import routes
+from txrisk.operators.joins import HotKeys, lookup
+from txrisk.operators.ordering import earlier_aggregates, number_rows
+from txrisk.session import materialize, materialize_measured
+
+_BEFORE_ALL_EDGES = -(2**63)
+
+
+def lobes_of(loops: DataFrame, max_depth: int, span: int, busy: HotKeys) -> DataFrame:
+    """The lobes of each root at which one ``has_new`` edges, with the accounts ``away`` from it and ``settled``.
+
+    Hops have the ``earliest`` and ``latest`` time of their edges, and the ``newest`` of the new ones.
+    """
+    times = {"earliest": F.array_min("hops.earliest"), "newest": F.array_max("hops.newest")}
+    lobes = loops.where(routes.leaves_root() & (F.size("hops") <= max_depth - routes.MIN_LENGTH)).withColumns(times)
+    horizon = F.when(F.max("newest").isNotNull(), F.greatest(F.max("newest"), F.min("earliest") + span - 1))
+    horizons, horizon = lobes.groupBy("root").agg(horizon.alias("horizon")).dropna(), F.col("horizon")
+    return materialize(
+        busy.join(lobes, horizons, ["root"], "hops.src").select(
+            "root",
+            "hops",
+            F.array_except("hops.src", F.array("root")).alias("away"),
+            F.isnotnull("newest").alias("has_new"),
+            ((F.col("earliest") > horizon - span) & (F.array_max("hops.latest") <= horizon)).alias("settled"),
+        )
+    )
+
+
+def other_pairs(lobes: DataFrame, busy: HotKeys) -> DataFrame:
+    """The ``hops`` of each pair of a lobe and a trip that has a new edge, unless both are settled and apart."""
+    settled, has_new = F.col("settled"), F.col("has_new")
+    trips = lobes.where(_is_trip()).select(
+        "root", *named(via=F.col("away")[0], trip=F.col("hops"), trip_settled=settled, trip_new=has_new)
+    )
+    kinds = stacked({"trip_settled": F.lit(one), "trip_new": F.lit(other)} for one in (False, True) for other in (False, True))
+    seeking = lobes.select("*", kinds).where(has_new | F.col("trip_new"))
+    are_settled, key = settled & F.col("trip_settled"), ["root", "trip_settled", "trip_new"]
+    touching = busy.join(seeking.where(are_settled).withColumn("via", F.explode("away")), trips, [*key, "via"], "away")
+    pairs = touching.unionByName(busy.pair(seeking.where(~are_settled), trips, key))
+    return pairs.where(~_is_trip() | (F.col("away")[0] >= F.col("via"))).select(F.concat("hops", "trip").alias("hops"))
+
+
+def closed_by_settled_pairs(lobes: DataFrame, closed: DataFrame, busy: HotKeys) -> DataFrame:
+    """The ``closer``, ``length``, ``cycles`` and best ``total`` of the pairs that are settled and apart.
+
+    ``closed`` has the same for single lobes, by their ``stops``. Whichever half of a pair is completed
+    later closes it, with all that the other half has completed by then.
+    """
+    seats, is_inside = _seats(lobes.where("settled"), busy), F.col("is_inside")
+    arrival = F.coalesce("closer.edge_id", F.lit(_BEFORE_ALL_EDGES)).alias("arrival")
+    halves = lookup(closed, seats, ["stops"]).groupBy("root", "node", "is_inside", "closer", arrival).agg(
+        F.min("length").alias("length"), F.sum("cycles").alias("cycles"), F.max("total").alias("total")
+    )
+
+    def per_side(name: str, value: Column) -> dict[str, Column]:
+        return {f"{name}_{side}": F.when(is_inside == side, value) for side in (False, True)}
+
+    def other(name: str) -> Column:
+        return F.when(is_inside, F.col(f"{name}_False")).otherwise(F.col(f"{name}_True"))
+
+    length, cycles, total = map(F.col, ("length", "cycles", "total"))
+    sums, maxima = per_side("cycles", cycles), per_side("total", total) | per_side("brevity", -length)
+    met = earlier_aggregates(materialize(halves), ["root", "node"], ["arrival", "is_inside"], sums, maxima)
+    pair = named(length=length - other("brevity"), cycles=cycles * other("cycles"), total=total + other("total"))
+    return met.where(other("cycles") > 0).select("closer", *pair)
+
+
+def _seats(lobes: DataFrame, busy: HotKeys) -> DataFrame:
+    """The nodes of a binary tree at which each lobe sits, so that two that are apart meet at exactly one.
+
+    A root's trips are the leaves, and each ``is_inside`` all nodes above it. A lobe sits beside the paths to
+    the trips that it touches, which covers all other trips. A trip itself does so on its left only.
+    """
+    trips = lobes.where(_is_trip()).select("root", F.col("away")[0].alias("via"))
+    leaves, measured = materialize_measured(number_rows(trips, ["via"], "leaf", ["root"]), most=F.max("leaf"))
+    height = ((measured["most"] or 1) - 1).bit_length()
+    path = F.array(*[F.shiftright(F.col("leaf") - 1 + 2**height, level) for level in range(height + 1)])
+    touched = lobes.select("root", F.col("hops.src").alias("stops"), F.explode("away").alias("via"))
+    above = busy.join(touched, leaves, ["root", "via"], "stops", "left").groupBy("root", "stops").agg(
+        F.array_compact(F.flatten(F.collect_list(path))).alias("above")
+    )
+
+    node, is_trip = F.col("node"), F.size("stops") == routes.MIN_LENGTH
+    siblings = F.array_prepend(F.transform("above", lambda ancestor: ancestor.bitwiseXOR(1)), F.lit(1).cast("long"))
+    beside = above.withColumn("node", F.explode(F.array_except(siblings, "above")))
+    beside = beside.where((node > 0) & (~is_trip | (node % 2 == 0))).withColumn("is_inside", F.lit(False))
+    inside = above.where(is_trip).withColumn("node", F.explode("above")).withColumn("is_inside", F.lit(True))
+    return beside.union(inside).drop("above")
+
+
+def _is_trip() -> Column:
+    return F.size("hops") == routes.MIN_LENGTH
