@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward_tables import awkward_rows, write_tables
-from tests.support import SMALL_MODELS, session_settings
+from tests.support import SMALL_MODELS, session_settings, watching_checkpoints
 from txrisk import session
 from txrisk.plans.training import fitted_models
 
@@ -42,9 +43,19 @@ def model_path(spark: SparkSession, data_dir: str, tmp_path_factory: pytest.Temp
     return path
 
 
+@pytest.fixture(scope="session")
+def plan_steps() -> set[str]:
+    """The kinds of step in the physical plans of all ``results``, intermediate ones included."""
+    return set()
+
+
 @pytest.fixture(scope="session")
 def results(
-    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str, tmp_path_factory: pytest.TempPathFactory
+    request: pytest.FixtureRequest,
+    spark: SparkSession,
+    data_dir: str,
+    tmp_path_factory: pytest.TempPathFactory,
+    plan_steps: set[str],
 ) -> dict[str, Future]:
     """The outcome of every selected test's query. On small data they mostly wait, so several run at once."""
     folders = {
@@ -57,8 +68,11 @@ def results(
         query, tables = mark.args
         return session.materialize(query(spark, folders[tables], **mark.kwargs)), folders[tables]
 
+    def note_steps(df: DataFrame, _: DataFrame) -> None:
+        plan_steps.update(re.findall(r"(?m)^[\s:+*()\d-]*(\w+)", df._jdf.queryExecution().executedPlan().toString()))
+
     marks = {item.nodeid: item.get_closest_marker("runs") for item in request.session.items}
-    with session_settings(spark, DEMANDING), ThreadPoolExecutor(5) as pool:
+    with session_settings(spark, DEMANDING), watching_checkpoints(spark, note_steps), ThreadPoolExecutor(5) as pool:
         return {test: pool.submit(run, mark) for test, mark in marks.items() if mark}
 
 

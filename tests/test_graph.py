@@ -4,9 +4,11 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tests.support import (
     ago,
+    alert,
     assert_same_rows,
     column,
     edge,
@@ -20,12 +22,18 @@ from tests.support import (
     tuples,
 )
 from txrisk.graph.bursts import BurstRule, audit_bursts, detect_bursts
+from txrisk.graph.cases import group_into_cases
 from txrisk.graph.communities import community_summary, detect_rings
+from txrisk.graph.components import connected_components
 from txrisk.graph.edges import TransferGraph
 from txrisk.graph.louvain import louvain
 from txrisk.graph.pagerank import pagerank
+from txrisk.graph.tracing import trace_funds
 from txrisk.plans import graph as graph_queries
 from txrisk.plans import graph_sql
+from txrisk.schemas import ALERTS
+from txrisk.session import materialize_measured
+from txrisk.streaming.runner import one_side, side_by_side
 
 
 def groups(membership):
@@ -163,13 +171,78 @@ def test_a_ring_needs_enough_senders_and_flags(spark):
     assert (ring["community_id"], ring["fraud_ratio"], ring["sample_accounts"]) == (1, 0.3, list("EFGH"))
 
 
-@runs(graph_queries.detect_rings)
-def test_discovered_rings_are_distinct_and_flagged(result):
-    rings = records(result, "finding_rank")
-    listed = [entry for ring in rings for entry in ring["sample_accounts"] + ring["transaction_ids"]]
-    shares = [ring["fraud_edges"] / ring["total_edges"] for ring in rings]
-    assert len(rings) >= 5 and len(listed) == len(set(listed))
-    assert shares == sorted(shares, reverse=True) and shares[-1] >= 0.3
+def rings_and_members(spark, data_dir):
+    rings, membership = graph_queries.detect_rings(spark, data_dir), graph_queries.louvain_communities(spark, data_dir)
+    return side_by_side(rings=rings, membership=membership)
+
+
+@runs(rings_and_members)
+def test_discovered_rings_follow_from_the_communities(result, data_dir):
+    community = dict(tuples(one_side(result, "membership"), "account_id", "community_id"))
+    inner, expected = defaultdict(list), []
+    for hop in run_sql(graph_sql.EDGES, data_dir).to_pylist():
+        if community[hop["src"]] == community[hop["dst"]]:
+            inner[community[hop["src"]]].append(hop)
+    for name, hops in inner.items():
+        senders, flagged = sorted({hop["src"] for hop in hops}), sum(hop["is_fraud"] for hop in hops)
+        amount, ids = round(sum(hop["amount"] for hop in hops), 2), sorted(hop["transaction_id"] for hop in hops)
+        if len(senders) >= 4 and flagged / len(hops) >= 0.3:
+            expected.append((-flagged / len(hops), name, len(senders), len(hops), flagged, amount, senders[:10], ids[:50]))
+    rings = tuples(one_side(result, "rings").drop("fraud_ratio"), by="finding_rank")
+    assert len(rings) >= 5 and [ring[1:] for ring in rings] == [ring[1:] for ring in sorted(expected)[:20]]
+
+
+def test_a_level_goes_on_while_a_gain_is_to_be_had(spark, monkeypatch):
+    rng, sweeps = random.Random(2), []
+    edges = [edge(n, str(a := rng.randrange(300)), str((a + rng.randrange(1, 9)) % 300)) for n in range(900)]
+
+    def recording(df, **measures):
+        stored, measured = materialize_measured(df, **measures)
+        if "regret" in measured:
+            sweeps.append(2 * measured["regret"] / stored.agg(F.sum("strength")).first()[0])
+        return stored, measured
+
+    monkeypatch.setattr("txrisk.graph.louvain.materialize_measured", recording)
+    louvain(graph_of(spark, edges), max_levels=1)
+    assert len(sweeps) == 10 or sweeps[-1] < 1e-4
+    assert 1e-4 <= min(sweeps[:-1]) < 0.02
+
+
+@pytest.mark.parametrize("vertex", [int, str])
+def test_components_survive_long_chains_and_busy_vertices(spark, as_if_large, vertex):
+    rng = random.Random(8)
+    links = [(n, n + 1) for n in range(250)] + [(1000, 1000 + n) for n in range(150)] + [(7, 8), (2000, 2000)]
+    links += [(rng.randrange(3000, 3200), rng.randrange(3000, 3200)) for _ in range(130)]
+    expected = {end: {vertex(end)} for link in links for end in link}
+    for src, dst in links:
+        merged = expected[src] | expected[dst]
+        expected |= dict.fromkeys(map(int, merged), merged)
+    found = defaultdict(set)
+    typed = spark.createDataFrame([tuple(map(vertex, link)) for link in links], ["src", "dst"])
+    for member, component in tuples(connected_components(typed)):
+        found[component].add(member)
+    assert set(map(frozenset, found.values())) == set(map(frozenset, expected.values()))
+
+
+def test_alerts_chain_into_a_case_through_either_account(spark, as_if_large):
+    chain = [("b", "A", "B", 0), ("a", "C", "B", 3600), ("c", "C", "C", 7200), ("d", "C", "A", 10_801), ("", "", "Z", 0)]
+    alerts = [alert(name, sender_id=src, receiver_id=dst, created_at=ago(seconds=age)) for name, src, dst, age in chain]
+    cases = group_into_cases(frame(spark, ALERTS, alerts))
+    expected = [("", 1, 2), *[("a", 3, 3)] * 3, ("d", 1, 2)]
+    assert tuples(cases, "case_id", "case_alerts", "case_accounts", by="transaction_id") == expected
+
+
+def test_the_shortest_trail_and_the_earliest_one_may_differ(spark, as_if_large):
+    timed = [("SA", 9), ("AD", 1), ("AB", 9), ("BC", 8), ("CD", 7), ("DE", 5), ("AX", 10), ("EE", 5), ("AY", None)]
+    edges = [edge(n, *pair, event_time=hours and ago(hours=hours)) for n, (pair, hours) in enumerate(timed)]
+    alerts = frame(spark, ALERTS, [alert("t000", graph_pattern="ring"), alert("t006")])
+    assert tuples(trace_funds(graph_of(spark, edges), alerts), by="account_id") == [
+        ("A", 1, ago(hours=9), 2, 200),
+        ("B", 2, ago(hours=9), 1, 100),
+        ("C", 3, ago(hours=8), 1, 100),
+        ("D", 2, ago(hours=7), 1, 100),
+        ("E", 5, ago(hours=5), 1, 100),
+    ]
 
 
 @runs(graph_queries.approx_graph_growth)

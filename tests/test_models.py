@@ -6,15 +6,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, SMALL_MODELS, assert_same_rows, column, frame, records, runs, tuples
+from tests.support import NOON, SMALL_MODELS, assert_same_rows, column, frame, records, runs, session_settings, tuples
 from txrisk.jobs.training import train_and_evaluate
 from txrisk.models import dataset
 from txrisk.models.bundle import ModelBundle
 from txrisk.models.classifiers import fit_forest, with_fraud_probability
-from txrisk.models.isolation import fit_isolation_forest
+from txrisk.models.drift import feature_drift
+from txrisk.models.isolation import IsolationSettings, fit_isolation_forest, tree_samples
 from txrisk.operators.features import FEATURES
 from txrisk.plans import training
 from txrisk.schemas import HISTORY_LINES
+from txrisk.session import PARTITION_ROWS
 
 
 def examples(spark, amounts):
@@ -57,7 +59,9 @@ def test_skipped_lines_are_counted_and_steps_can_be_times(spark):
 
 def test_the_same_rows_give_the_same_forest(spark):
     rows = examples(spark, [float(n * 37 % 100) for n in range(200)])
-    forests = [fit_forest(train, SMALL_MODELS.forest) for train in (rows, rows.repartition(5))]
+    forests = [fit_forest(rows, SMALL_MODELS.forest)]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 3, PARTITION_ROWS: 10}):
+        forests.append(fit_forest(rows.repartition(5), SMALL_MODELS.forest))
     scores = [with_fraud_probability(rows, forest, "score") for forest in forests]
     assert_same_rows(*scores)
     with pytest.raises(ValueError, match="both fraud and normal"):
@@ -96,6 +100,14 @@ def test_identical_rows_are_no_anomalies(spark, size):
     assert column(fit_isolation_forest(rows, "line_pos").transform(rows), "iso_flag") == [False] * size
 
 
+def test_each_isolation_tree_samples_from_all_rows(spark):
+    size = 1_000_000
+    samples = tree_samples(spark.range(size), "id", size, IsolationSettings()).toPandas()
+    assert samples.groupby("tree").id.nunique().to_dict() == dict.fromkeys(range(1, 101), 256)
+    assert samples.id.nunique() == pytest.approx(size * (1 - (1 - 256 / size) ** 100), rel=0.004)
+    assert samples.id.mean() == pytest.approx(size / 2, rel=0.02)
+
+
 def test_a_row_limit_shortens_training(spark, tmp_path):
     lines = [f"1,TRANSFER,{n},C{n % 7},500,{500 * (n % 5 > 0)},M,0,{n},{int(n % 5 == 0)},0" for n in range(300)]
     (tmp_path / "history.csv").write_text("\n".join(["step,type", *lines]))
@@ -179,3 +191,12 @@ def test_feedback_is_added_to_the_train_rows_only(result):
     assert retrained["train_rows"] == baseline["train_rows"] + retrained["feedback_rows"]
     assert retrained["test_rows"] == baseline["test_rows"]
     assert min(baseline["roc_auc"], retrained["roc_auc"]) > 0.85
+
+
+def test_drift_is_the_largest_gap_between_the_two_distributions(spark, as_if_large):
+    def drift(trained, live):
+        report = feature_drift(examples(spark, trained), examples(spark, live).withColumn("received_at", F.lit(NOON)))
+        return tuples(report.where("feature_name = 'amount_norm'").drop("live_day", "feature_name"))
+
+    assert drift([0.0, 1.0, 2.0, 3.0], [-0.0, 3.0, 3.0, 4.0, float("inf")]) == [(4, 5, 1, 3, pytest.approx(0.55), 2)]
+    assert drift([], [1.0, 2.0]) == [(0, 2, None, 1, None, None)]

@@ -4,31 +4,35 @@ import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
 
-from tests.support import plan_of, session_settings
+from tests.support import plan_of, session_settings, watching_checkpoints
 from txrisk import session
 from txrisk.operators.cleaning import clean
 from txrisk.plans import decisions, graph, inputs, intake, reports, storage
 from txrisk.sources import history, messages
 
 
+def test_no_query_pairs_all_rows_or_calls_python_per_row_or_sender(results, plan_steps):
+    slow = "CartesianProduct|NestedLoopJoin|BatchEvalPython|WithState"
+    assert [step for step in plan_steps if re.search(slow, step)] == []
+    assert "Exchange" in plan_steps or not results
+
+
 @pytest.mark.parametrize(
     "query",
-    [intake.sender_history_features, decisions.ensemble_threshold_sweep, graph.audit_cycles, storage.running_balances],
+    [
+        intake.decode_messages,
+        intake.sender_history_features,
+        decisions.ensemble_threshold_sweep,
+        graph.audit_cycles,
+        storage.running_balances,
+    ],
     ids=lambda query: query.__name__,
 )
-def test_no_step_pairs_all_rows_or_leaves_the_jvm(spark, data_dir, monkeypatch, query):
-    plans, frame_class = [], type(spark.range(1))
-    checkpoint = frame_class.checkpoint
-
-    def recording(df: DataFrame) -> DataFrame:
-        plans.append(plan_of(df))
-        return checkpoint(df)
-
-    monkeypatch.setattr(frame_class, "checkpoint", recording)
-    plans.append(plan_of(query(spark, data_dir)))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", "".join(plans))
+def test_no_step_leaves_the_jvm(spark, data_dir, query):
+    with watching_checkpoints(spark, lambda df, _: plan_of(df)) as plans:
+        plans.append(plan_of(query(spark, data_dir)))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", "".join(plans))
 
 
 def test_a_time_window_reaches_the_scan(spark, data_dir):

@@ -50,6 +50,20 @@ def test_the_alert_file_has_one_line_per_flagged_delivery(result, data_dir):
     assert labelled[labelled.is_fraud_label].alert_lines.mean() > 0.5
 
 
+@runs(streams.stream_consumer_feed, settings=SMALL_MODELS)
+def test_the_consumer_shows_every_alert_and_every_five_hundredth_message(result, data_dir):
+    rows, deliveries = records(result, "seq"), run_sql("SELECT seq FROM topic_messages ORDER BY seq", data_dir)
+    position = {seq: number for number, seq in enumerate(deliveries["seq"].to_pylist(), 1)}
+    for row, sent in zip(rows, valid_messages(data_dir).itertuples(), strict=True):
+        is_flagged = max(row["rf_score"], row["xgb_score"]) >= (0.3 if row["iso_flag"] else 0.5)
+        kind = "fraud" if is_flagged else None if position[sent.seq] % 500 else "normal"
+        assert (row["seq"], row["feed_position"], row["kind"]) == (sent.seq, position[sent.seq], kind)
+        assert f"{sent.sender_id} -> {sent.receiver_id}" in row["display_line"] if kind else row["display_line"] is None
+    labels = [row["is_fraud_label"] for row in rows if row["kind"] == "fraud"]
+    summary = len(position), sum(bool(row["is_fraud_label"]) for row in rows), len(labels), *map(labels.count, (1, 0))
+    assert {tuple(row.values())[-5:] for row in rows} == {summary}
+
+
 @runs(streams.stream_score_to_stores, settings=SMALL_MODELS)
 def test_the_stores_agree_after_scoring(result, data_dir):
     stored = result.toPandas()

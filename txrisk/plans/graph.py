@@ -8,10 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.graph import bursts, communities, cycle_census, cycles, edges, investigation, pagerank
+from txrisk.graph.cases import group_into_cases
 from txrisk.graph.edges import DETECTOR_COLUMNS, FLOW_COLUMNS, TransferGraph
 from txrisk.graph.growth import graph_growth
 from txrisk.graph.louvain import louvain
 from txrisk.graph.scan import Scan, scan
+from txrisk.graph.tracing import trace_funds
 from txrisk.plans.inputs import STORES_AS_OF, read
 
 
@@ -99,6 +101,16 @@ def backtest_detectors(spark: SparkSession, data_dir: str, as_of: datetime = STO
     return investigation.backtest(graph, agents(spark, data_dir), as_of)
 
 
+def group_alerts_into_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each alert with its case: the alerts that are chained to it by shared accounts within an hour."""
+    return group_into_cases(read(spark, data_dir, "fraud_alerts"))
+
+
+def trace_confirmed_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that the money of graph-confirmed alerts could have reached, and what they sent on."""
+    return trace_funds(_graph(spark, data_dir), read(spark, data_dir, "fraud_alerts"))
+
+
 def scan_by_agent(spark: SparkSession, data_dir: str, as_of: datetime) -> Scan:
     return scan(_graph(spark, data_dir), as_of, agents(spark, data_dir))
 

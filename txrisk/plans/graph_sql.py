@@ -193,3 +193,46 @@ SELECT detector, count(*) FILTER (is_found) AS found, count(*) FILTER (is_labell
        {ratio("hits", "found")} AS precision_score, {ratio("hits", "labelled")} AS recall
 FROM judged GROUP BY detector
 """
+
+ALERT_CASES = """
+WITH RECURSIVE visits AS (
+    SELECT DISTINCT transaction_id, created_at, unnest([sender_id, receiver_id]) AS account_id FROM fraud_alerts
+), stays AS (
+    SELECT transaction_id, account_id, sum(is_first) OVER (ORDER BY account_id, created_at, transaction_id) AS stay
+    FROM (
+        SELECT *, (epoch_us(created_at) - lag(epoch_us(created_at)) OVER earlier <= 3600e6 IS NOT TRUE)::INT AS is_first
+        FROM visits WINDOW earlier AS (PARTITION BY account_id ORDER BY created_at, transaction_id)
+    )
+), links AS (
+    SELECT DISTINCT one.stay, other.stay AS neighbour FROM stays AS one JOIN stays AS other USING (transaction_id)
+), labels (stay, case_id) USING KEY (stay) AS (
+    SELECT stay, min(transaction_id) FROM stays GROUP BY stay
+    UNION
+    SELECT neighbour, min(labels.case_id)
+    FROM labels JOIN links USING (stay) JOIN recurring.labels AS held ON held.stay = neighbour
+    WHERE labels.case_id < held.case_id GROUP BY neighbour
+), members AS (
+    SELECT DISTINCT transaction_id, case_id, count(DISTINCT account_id) OVER (PARTITION BY case_id) AS case_accounts
+    FROM stays JOIN labels USING (stay)
+)
+SELECT transaction_id, case_id, count(*) OVER whole AS case_alerts, count(graph_pattern) OVER whole AS case_confirmed,
+       case_accounts, round(sum(amount) OVER whole, 2) AS case_amount, min(created_at) OVER whole AS opened_at,
+       max(created_at) OVER whole AS last_alert_at
+FROM fraud_alerts JOIN members USING (transaction_id) WINDOW whole AS (PARTITION BY case_id)
+"""
+
+TRACED_FUNDS = f"""
+WITH RECURSIVE edges AS (FROM ({EDGES}) WHERE event_time IS NOT NULL),
+taken (edge_id, dst, event_time, hops) USING KEY (edge_id) AS (
+    SELECT edge_id, dst, event_time, 1
+    FROM edges SEMI JOIN (FROM fraud_alerts WHERE graph_pattern IS NOT NULL) USING (transaction_id)
+    UNION
+    SELECT edges.edge_id, edges.dst, edges.event_time, hops + 1
+    FROM taken JOIN edges ON edges.src = taken.dst AND edges.event_time >= taken.event_time
+    WHERE edges.edge_id NOT IN (SELECT edge_id FROM recurring.taken)
+), reached AS (
+    SELECT dst AS account_id, min(hops) AS hops, min(event_time) AS first_reached FROM taken GROUP BY dst
+)
+SELECT reached.*, count(edge_id) AS onward_edges, coalesce(round(sum(amount), 2), 0) AS onward_amount
+FROM reached LEFT JOIN edges ON src = account_id AND event_time >= first_reached GROUP BY ALL
+"""

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.graph.edges import first_edges
 from txrisk.graph.scan import LOGGED_COUNTS, listed_transactions
+from txrisk.jobs import compaction
 from txrisk.jobs.dashboard import latest_snapshot
 from txrisk.jobs.end_to_end import run_end_to_end
 from txrisk.models.bundle import ModelSettings
@@ -18,13 +20,15 @@ from txrisk.operators.rules import Rules
 from txrisk.plans import inputs
 from txrisk.plans.graph import agents
 from txrisk.plans.inputs import STORES_AS_OF, TOPIC_AS_OF, imported_stores, read, replayed_stores, replayed_topic
+from txrisk.plans.intake import sender_history_state
 from txrisk.plans.training import fitted_models
+from txrisk.schemas import RUN_COUNTS
 from txrisk.session import scratch_folder
 from txrisk.sources.messages import decode_messages
 from txrisk.sources.stores import Stores
 from txrisk.sources.tables import Table
 from txrisk.sources.topics import open_topic
-from txrisk.streaming.consumer import consume, score_to_alert_file
+from txrisk.streaming.consumer import ALL_STORES, Feed, consume, model_scores, run_report, score_to_alert_file
 from txrisk.streaming.counters import FeedQuality, MinuteMetrics
 from txrisk.streaming.dashboard import refresh_dashboard
 from txrisk.streaming.graph_watch import BurstWatch, CycleWatch, ScanWatch
@@ -47,6 +51,14 @@ def stream_sender_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.read()
 
 
+def stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history features of the topic's messages, on a stream that starts from the archive's histories."""
+    output = Table(spark, scratch_folder(spark, "features"), SENDER_FEATURES)
+    messages = decode_messages(open_topic(spark, replayed_topic(spark, data_dir)).read_stream())
+    stream_sender_features(messages, output, sender_history_state(spark, data_dir), drain=True)
+    return output.read()
+
+
 def publish_history_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages in a topic to which the CSV history has been published over a few seconds."""
     topic = scratch_folder(spark, "topic")
@@ -117,6 +129,56 @@ def stream_score_to_stores(spark: SparkSession, data_dir: str, settings: ModelSe
     return _with_alert(logged.join(edges, "transaction_id", "left"), stores, "confidence", "reason")
 
 
+def stream_consumer_feed(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
+    """The votes on every valid message, its line in the consumer's live feed, and the run's closing summary."""
+    stores, alert_path = imported_stores(spark, data_dir), scratch_folder(spark, "alerts")
+    topic, models = replayed_topic(spark, data_dir), _saved_models(spark, data_dir, settings)
+    sinks = (*ALL_STORES, model_scores)
+    consume(spark, topic, stores.root, models, sinks=sinks, feed=Feed(), drain=True, alert_lines=alert_path)
+    summary = run_report(stores).select(*RUN_COUNTS.names).first().asDict()
+    return stores.scores.read().join(stores.feed.read().drop("feed_position"), "seq", "left").select(
+        "seq",
+        "feed_position",
+        F.col("is_fraud").alias("is_fraud_label"),
+        "rf_score",
+        "xgb_score",
+        "iso_flag",
+        "kind",
+        "display_line",
+        *[F.lit(count).cast("long").alias(name) for name, count in summary.items()],
+    )
+
+
+def compact_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the stores after a run in label mode that was compacted midway and at its end."""
+    stores = imported_stores(spark, data_dir, "tx_log", "sent_edges", "fraud_alerts")
+    stores.confirm_alerts(read(spark, data_dir, "pattern_marks"))
+    backlog = inputs.replayed(spark, data_dir, "topic_messages", batches=4)
+    topic, names = open_topic(spark, scratch_folder(spark, "topic")).table, backlog.batches()
+    for half in (names[: len(names) // 2], names[len(names) // 2 :]):
+        for name in half:
+            topic.append(backlog.read(name), name)
+            consume(spark, topic.path, stores.root, alert_source="label", drain=True)
+        stores = compaction.compact_stores(spark, stores.root, scratch_folder(spark, "stores"))
+
+    record_id = F.col("transaction_id").alias("record_id")
+    held = {
+        "log": stores.transactions.read().select(record_id, "amount"),
+        "edges": stores.edges.read().select(record_id, "amount"),
+        "alerts": stores.read_alerts().select(record_id, "amount", "graph_pattern"),
+        "alert_file": stores.alert_file.read().select(record_id, "amount"),
+        "quarantine": stores.quarantine.read().select(F.col("seq").cast("string").alias("record_id")),
+    }
+    labelled = [rows.withColumn("store_name", F.lit(name)) for name, rows in held.items()]
+    records = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
+    return records.groupBy("store_name", "record_id").agg(
+        F.count("*").alias("row_count"),
+        F.sum("amount").alias("total_amount"),
+        F.max("graph_pattern").alias("graph_pattern"),
+        F.lit(run_report(stores).first().processed).cast("long").alias("processed"),
+    )
+
+
 def stream_labels_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged transaction after the consumer, in label mode, has added to the existing stores."""
     stores = imported_stores(spark, data_dir, "tx_log", "sent_edges", "fraud_alerts")

@@ -2,8 +2,8 @@
 
 from txrisk.plans.decisions_sql import rule_checks
 from txrisk.plans.graph_sql import BURSTS, EDGES, SCAN_FINDINGS, all_cycles
-from txrisk.plans.intake_sql import DECODE_MESSAGES, REJECT_REASON
-from txrisk.plans.storage_sql import first_deliveries
+from txrisk.plans.intake_sql import DECODE_MESSAGES, REJECT_REASON, VALID_TRANSFERS, featurized
+from txrisk.plans.storage_sql import CONFIRM_ALERTS, first_deliveries
 
 _RECEIVED_MESSAGES = f"SELECT * FROM ({DECODE_MESSAGES}) JOIN (SELECT seq, received_at FROM topic_messages) USING (seq)"
 _VALID_MESSAGES = f"SELECT * FROM ({_RECEIVED_MESSAGES}) WHERE {REJECT_REASON} IS NULL"
@@ -42,6 +42,36 @@ SELECT log.*, edge_flag,
 FROM log LEFT JOIN flags USING (transaction_id) LEFT JOIN lines USING (transaction_id)
 """
 
+_ARCHIVE_THEN_TOPIC = f"""
+SELECT * REPLACE (row_number() OVER (ORDER BY is_live, seq) AS seq), seq AS own_seq
+FROM (SELECT *, false AS is_live FROM ({VALID_TRANSFERS}) UNION ALL BY NAME
+      SELECT *, true AS is_live FROM ({_VALID_MESSAGES}))
+"""
+WARM_START = f"""
+SELECT own_seq AS seq, sender_id, sender_tx_count, sender_avg_amount, sender_max_amount, sender_tx_frequency
+FROM ({featurized(_ARCHIVE_THEN_TOPIC)}) WHERE is_live
+"""
+
+COMPACTED_STORES = f"""
+WITH valid AS ({_VALID_MESSAGES}),
+firsts AS ({first_deliveries("FROM valid")}),
+held (store_name, record_id, amount, graph_pattern) AS (
+    SELECT 'alerts', transaction_id, amount, graph_pattern FROM ({CONFIRM_ALERTS})
+    UNION ALL
+    SELECT 'alerts', transaction_id, amount, NULL
+    FROM ({first_deliveries("FROM valid WHERE is_fraud")}) ANTI JOIN fraud_alerts USING (transaction_id)
+    UNION ALL SELECT 'log', transaction_id, amount, NULL FROM tx_log
+    UNION ALL SELECT 'log', transaction_id, amount, NULL FROM firsts ANTI JOIN tx_log USING (transaction_id)
+    UNION ALL SELECT 'edges', transaction_id, amount, NULL FROM sent_edges
+    UNION ALL SELECT 'edges', transaction_id, amount, NULL FROM firsts ANTI JOIN sent_edges USING (transaction_id)
+    UNION ALL SELECT 'alert_file', transaction_id, amount, NULL FROM valid WHERE is_fraud
+    UNION ALL SELECT 'quarantine', seq::VARCHAR, NULL, NULL FROM topic_messages ANTI JOIN valid USING (seq)
+)
+SELECT store_name, record_id, count(*) AS row_count, sum(amount) AS total_amount,
+       max(graph_pattern) AS graph_pattern, (SELECT count(*) FROM topic_messages) AS processed
+FROM held GROUP BY store_name, record_id
+"""
+
 MINUTE_METRICS = """
 SELECT date_trunc('minute', created_at) AS bucket, count(*) FILTER (NOT is_alert) AS tx_count,
        count(*) FILTER (is_alert) AS alert_count

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.jobs.training import retrain_with_feedback, train_and_evaluate
-from txrisk.models import dataset
+from txrisk.models import dataset, drift
 from txrisk.models.bundle import ModelBundle, ModelSettings
 from txrisk.models.classifiers import fit_boosted_trees, fit_forest, with_fraud_probability
 from txrisk.models.isolation import fit_isolation_forest
@@ -70,6 +70,11 @@ def detect_unlabelled_anomalies(spark: SparkSession, data_dir: str) -> DataFrame
     return fit_isolation_forest(transfers, "seq").transform(transfers).drop(*FEATURES)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's live features compared with the training set's, which shows when to retrain."""
+    return drift.feature_drift(build_training_set(spark, data_dir), featurize(clean_transfers(spark, data_dir)))
+
+
 def score_topic_backlog(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """All valid messages scored in one batch, with the three votes and the decision."""
     models = fitted_models(spark, data_dir, settings)
