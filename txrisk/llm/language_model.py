@@ -32,13 +32,14 @@ from txrisk.llm.parcels import PARCELS, addressed, pack, unpack_all
 from txrisk.llm.rows import whole_text
 from txrisk.llm.seating import Restaurants
 from txrisk.llm.vocabulary import Numbering, Vocabulary, with_facts
-from txrisk.llm.words import combined, portions
+from txrisk.llm.words import combined, places_of, portions
 from txrisk.session import as_table, in_session, iteration_session, materialize, partitions_for
 
 _NO_ID = np.iinfo(np.int64).min
 _BYTES_PER_TOKEN = 6
+_SHARDS_PER_FILE = 16
 # Partial sums of log probabilities travel in parcels, as whole multiples of these.
-_SCORE_UNIT, _BASE_UNIT = 2.0**-20, 2.0**-36
+_SCORE_UNIT, _BASE_UNIT = 2.0**-20, 2.0**-32
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -88,18 +89,20 @@ class LanguageModel:
         texts = in_session(iteration_session(docs.sparkSession, _measure(docs)[1]), texts)
         vocabulary = Vocabulary.of(texts, settings.head_words)
         loads = np.zeros(max(1, math.ceil(vocabulary.tokens / settings.shard_tokens)))
-        shards = materialize(_count_pairs(texts, vocabulary, len(loads)))
-        reseatable = materialize(shards.select("address", "tokens", "rare", F.col("repeated").alias("payload")))
-        measured = reseatable.select("address", "tokens").toArrow()
+        shards = as_table(_count_pairs(texts, vocabulary, len(loads)), _SHARDS_PER_FILE)
+        measured = shards.select("address", "tokens").toArrow()
         loads[measured["address"].to_numpy()] = measured["tokens"].to_numpy()
 
         # The chain starts with a table for every customer, which is the unigram model.
-        parent, seatings, parents = _draw_parent(vocabulary, None, vocabulary.distinct, settings, 0), [], []
+        groups = 1 + (10 * (vocabulary.distinct - vocabulary.singles) + vocabulary.tokens // 20) // settings.shard_tokens
+        counts, seatings, parents = materialize(_repeated_tokens(vocabulary, groups)), [], []
+        parent = _draw_parent(vocabulary, counts, vocabulary.distinct, settings, 0)
         for sweep in range(1, settings.burn_in + settings.samples + 1):
-            seating = as_table(_reseat_pairs(reseatable, parent, vocabulary.head.size, settings, sweep))
-            parent = _draw_parent(vocabulary, seating, parent.tables, settings, sweep)
+            seating = materialize(_reseat_pairs(shards, parent, vocabulary.head.size, groups, settings, sweep))
+            changes = counts.union(seating.where("kind = 'joiners'"))
+            parent = _draw_parent(vocabulary, changes, parent.tables, settings, sweep)
             if sweep > settings.burn_in:
-                seatings.append(seating.select("address", "payload", F.lit("tables").alias("kind")))
+                seatings.append(seating.where("kind = 'tables'"))
                 parents.append(parent)
         parcels = reduce(DataFrame.union, seatings, shards.select("address", "payload", F.lit("pairs").alias("kind")))
         floors = [_floor(parent, vocabulary, settings.parent) for parent in parents]
@@ -137,7 +140,7 @@ class LanguageModel:
         def answer(parcels: pa.Table, numbering: Numbering, facts: dict[str, np.ndarray]) -> pa.Table:
             ids, counts, chances = _predict(parcels, numbering, facts, settings.contexts, floors)
             starts = np.flatnonzero(np.diff(ids, prepend=~ids[:1]))
-            terms = counts > 0, np.log10(smoothed_total / (counts + 1)) / _BASE_UNIT, -np.log10(chances) / _SCORE_UNIT
+            terms = counts == 0, np.log10(smoothed_total / (counts + 1)) / _BASE_UNIT, -np.log10(chances) / _SCORE_UNIT
             sums = [np.rint(np.add.reduceat(term, starts, dtype=float)).clip(min=0) for term in terms]
             sizes, ids = np.diff(starts, append=len(ids)), ids[starts]
             return pa.table(addressed(combined(ids, 1) % homes, ids, sizes, *sums))
@@ -192,11 +195,24 @@ def _count_pairs(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> DataF
     return parcels.groupBy("address").applyInArrow(merge, f"{PARCELS}, repeated binary, rare array<long>, tokens long")
 
 
-def _reseat_pairs(shards: DataFrame, parent: _Parent, head_size: int, settings: ModelSettings, sweep: int) -> DataFrame:
-    """Per shard: the tables of its repeated pairs, and by ``key`` the customers who joined another's table.
+def _repeated_tokens(vocabulary: Vocabulary, groups: int) -> DataFrame:
+    """Parcels of the keys and ``counts`` of the tokens that occur more than once, by group of tokens."""
 
-    A pair that occurs once has one table in every seating. ``hosted`` counts the joiners in a token's own
-    restaurant, and ``served`` those of its dish anywhere.
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["key"].to_numpy().view(np.uint64)
+            yield addressed(combined(keys, 2) % groups, keys, batch["count"].to_numpy())
+
+    return vocabulary.counts.where("count > 1").mapInArrow(grouped, PARCELS).withColumn("kind", F.lit("counts"))
+
+
+def _reseat_pairs(
+    shards: DataFrame, parent: _Parent, head_size: int, groups: int, settings: ModelSettings, sweep: int
+) -> DataFrame:
+    """Parcels of each shard's ``tables`` for its repeated pairs and, by group of tokens, of the ``joiners``.
+
+    A pair that occurs once has one table in every seating. Joiners are the customers who sit at another's
+    table. They are counted per token twice: in its own restaurant, and at its dish anywhere.
     """
     mass = parent.mass
 
@@ -206,42 +222,40 @@ def _reseat_pairs(shards: DataFrame, parent: _Parent, head_size: int, settings:
         random = np.random.default_rng([settings.seed, sweep, 0, shard["address"][0].as_py()])
         appeal = facts["openness"][contexts].astype(float) * facts["mass"][words] / mass
         tables = settings.contexts.draw_tables(counts, appeal, random)
-        hosted, served = (np.bincount(side, counts - tables, numbering.size).astype(np.int64) for side in (contexts, words))
-        joined = np.flatnonzero(hosted + served)
-        sums = {"key": [numbering.keys()[joined]], "hosted": [hosted[joined]], "served": [served[joined]]}
-        return pa.table({"address": shard["address"], "payload": [pack(tables)]} | sums)
 
-    schema = f"{PARCELS}, key array<long>, hosted array<long>, served array<long>"
-    facts = parent.tokens.select("key", "openness", "mass")
-    return with_facts(shards.select("address", "payload"), shards, facts, head_size, reseat, schema)
+        numbers, sides = np.unique([contexts, words], return_inverse=True)
+        keys = numbering.keys(numbers)
+        joiners = addressed(combined(keys, 2) % groups, keys, *[np.bincount(side, counts - tables, len(keys)) for side in sides])
+        parcels = pa.concat_tables([pa.table({"address": shard["address"], "payload": [pack(tables)]}), pa.table(joiners)])
+        return parcels.append_column("kind", [["tables", *["joiners"] * len(joiners)]])
+
+    facts, repeated = parent.tokens.select("key", "openness", "mass"), shards.selectExpr("address", "repeated AS payload")
+    return with_facts(repeated, shards, facts, head_size, reseat, f"{PARCELS}, kind string")
 
 
 def _draw_parent(
-    vocabulary: Vocabulary, seating: DataFrame | None, tables_before: int, settings: ModelSettings, sweep: int
+    vocabulary: Vocabulary, changes: DataFrame, tables_before: int, settings: ModelSettings, sweep: int
 ) -> _Parent:
-    """Reseat the parent for the contexts' ``seating``; then draw its distribution and every context's openness."""
+    """Reseat the parent, given parcels of counts and joiners; then draw its distribution and each context's openness."""
     parent, random = settings.parent, np.random.default_rng([settings.seed, sweep, 1])
     appeal = parent.draw_openness(tables_before, random) / (vocabulary.distinct + 1)
 
-    def draw(group: tuple, tokens: pa.Table) -> pa.Table:
-        tokens, random = tokens.sort_by("key"), np.random.default_rng([settings.seed, sweep, 2, group[0].as_py()])
-        customers = tokens["customers"].to_numpy()
+    def draw(group: tuple, parcels: pa.Table) -> pa.Table:
+        counted, joiners = _opened(parcels, "counts", 2), _opened(parcels, "joiners", 3).view(np.int64)
+        keys, counts = counted.view(np.int64)[:, np.argsort(counted[0])]
+        # Each occurrence of a token is the context of one customer, and is one customer itself.
+        places = places_of(joiners[0], keys)
+        own_tables, customers = (counts - np.bincount(places, side, len(keys)).astype(np.int64) for side in joiners[1:])
+
+        random = np.random.default_rng([settings.seed, sweep, 2, group[0].as_py()])
         tables = parent.draw_tables(customers, appeal, random)
         mass = parent.draw_mass(customers - parent.discount * tables, appeal, random)
-        openness = settings.contexts.draw_openness(tokens["own_tables"].to_numpy(), random)
+        openness = settings.contexts.draw_openness(own_tables, random)
         drawn = {"tables": tables, "mass": mass.astype(np.float32), "openness": openness.astype(np.float32)}
-        return pa.table({name: tokens[name] for name in ("key", "own_tables", "customers")} | drawn)
-
-    # Each occurrence of a token is the context of one customer, and is one customer itself.
-    changes = vocabulary.counts.where("count > 1").select("key", *named(own_tables=F.col("count"), customers=F.col("count")))
-    if seating is not None:
-        joiners = seating.select(F.inline(F.arrays_zip("key", "hosted", "served")))
-        changes = changes.union(joiners.select("key", -F.col("hosted"), -F.col("served")))
-    tokens = changes.groupBy("key").agg(*named(own_tables=F.sum("own_tables"), customers=F.sum("customers")))
-    groups = 1 + 10 * (vocabulary.distinct - vocabulary.singles) // settings.shard_tokens
-    tokens = tokens.groupBy(F.pmod(F.xxhash64("key"), F.lit(groups)).alias("group"))
+        return pa.table({"key": keys, "own_tables": own_tables, "customers": customers} | drawn)
+
     schema = "key long, own_tables long, customers long, tables long, mass float, openness float"
-    tokens = as_table(tokens.applyInArrow(draw, schema))
+    tokens = as_table(changes.groupBy("address").applyInArrow(draw, schema))
 
     singles = vocabulary.singles
     customers, tables, mass = tokens.agg(total("customers"), total("tables"), total("mass")).first()
@@ -274,35 +288,34 @@ def _predict(
     parcels: pa.Table, numbering: Numbering, facts: dict[str, np.ndarray], level: Restaurants, floors: list[float]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each token that a shard is asked about: its document, its training count and its probability."""
-    asked, pairs, seatings = (
-        parcels["payload"].filter(pc.equal(parcels["kind"], kind)) for kind in ("asked", "pairs", "tables")
-    )
-    contexts, words, counts = unpack_all(pairs, 3)
-    known = np.append(numbering.of(contexts) * numbering.size + numbering.of(words), numbering.size**2)
+    contexts, words, counts = _opened(parcels, "pairs", 3)
+    known = numbering.of(contexts) * numbering.size + numbering.of(words)
     tables = np.ones(len(counts))
-    tables[counts > 1] = unpack_all(seatings, 1).reshape(len(floors), -1).mean(axis=0)
+    tables[counts > 1] = _opened(parcels, "tables", 1).reshape(len(floors), -1).mean(axis=0)
     seated = np.append(counts - level.discount * tables, 0)
 
-    ids, contexts, words = unpack_all(asked, 3)
+    ids, contexts, words = _opened(parcels, "asked", 3)
     contexts, words = numbering.of(contexts), numbering.of(words)
-    wanted = contexts * numbering.size + words
-    places = np.searchsorted(known, wanted)
-    chances = seated[places] * (known[places] == wanted) / (level.strength + facts["count"][contexts])
+    chances = seated[places_of(contexts * numbering.size + words, known)] / (level.strength + facts["count"][contexts])
     for sample, floor in enumerate(floors):
         handed = np.where(facts["count"] > 0, facts[f"handed_{sample}"], 1)
         chances += handed[contexts] * (facts[f"served_{sample}"][words].astype(float) + floor) / len(floors)
     return ids, facts["count"][words], chances
 
 
+def _opened(parcels: pa.Table, kind: str, width: int) -> np.ndarray:
+    return unpack_all(parcels["payload"].filter(pc.equal(parcels["kind"], kind)), width)
+
+
 def _add_up(answers: pa.Table) -> pa.Table:
     parts = unpack_all(answers["payload"], 5).view(np.int64)
     ids, owners = np.unique(parts[0], return_inverse=True)
-    tokens, known, base, score = (np.bincount(owners, part) for part in parts[1:])
+    tokens, unknown, base, score = (np.bincount(owners, part) for part in parts[1:])
     return pa.table(
         {
             "doc_id": pa.array(ids, mask=ids == _NO_ID),
             "n_tokens": tokens.astype(np.int64),
-            "n_known": known.astype(np.int64),
+            "n_known": (tokens - unknown).astype(np.int64),
             "base_score": -base * _BASE_UNIT,
             "score": -score * _SCORE_UNIT,
         }

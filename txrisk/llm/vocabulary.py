@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.llm.words import hashes, portions, split_words
+from txrisk.llm.words import hashes, places_of, portions, split_words
 from txrisk.session import as_table
 
 _TOP_BIT = np.uint64(1 << 63)
@@ -89,17 +89,19 @@ class Numbering:
     def __init__(self, head_size: int, keys: np.ndarray) -> None:
         rare = np.sort(keys[keys >= _TOP_BIT])
         self.rare = rare[np.diff(rare, prepend=_BOUNDARY) > 0]
-        self.head_size, self.size = head_size, head_size + len(self.rare)
+        self.head_size, self.size = head_size, head_size + len(self.rare) + 1
 
     def of(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key. All that the task doesn't hold share the last."""
         numbers = keys.astype(np.int64)
         is_rare = numbers < 0
-        numbers[is_rare] = self.head_size + np.searchsorted(self.rare, keys[is_rare])
+        numbers[is_rare] = self.head_size + places_of(keys[is_rare], self.rare)
         return numbers
 
-    def keys(self) -> np.ndarray:
-        """The signed key of every number."""
-        return np.append(np.arange(self.head_size), self.rare.view(np.int64))
+    def keys(self, numbers: np.ndarray) -> np.ndarray:
+        keys, is_rare = numbers.astype(np.uint64), numbers >= self.head_size
+        keys[is_rare] = self.rare[numbers[is_rare] - self.head_size]
+        return keys
 
 
 def with_facts(

@@ -62,6 +62,11 @@ def combined(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
+def places_of(wanted: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The index of each wanted value among the ``known`` ones, or else their number."""
+    return pc.index_in(wanted, pa.array(known)).fill_null(len(known)).to_numpy()
+
+
 def as_mask(flags: pa.Array) -> np.ndarray:
     return flags.to_numpy(zero_copy_only=False)
 
