@@ -198,7 +198,8 @@ def test_closures_are_exact_when_all_edges_are_timely(spark):
 def test_closures_at_a_hub_and_on_parallel_edges_are_counted_not_listed(spark):
     peaks = []
     for partners, parallel in ((2_500, 1_000), (5_000, 2_000)):
-        pairs = [pair for n in range(partners) for pair in (("hub", f"p{n}"), (f"p{n}", "hub"))] + ["XY", "YX"] * parallel
+        pairs = [pair for n in range(partners) for pair in (("hub", f"p{n}"), (f"p{n}", "hub"))]
+        pairs += ["XY", "YX"] * parallel
         with intermediate_sizes(spark) as sizes:
             found = closures(spark, [edge(n, *pair, 1, event_time=ago(seconds=n)) for n, pair in enumerate(pairs)])
         # Each transfer pairs with one in the other direction, or with two of those and an earlier one of its own.

@@ -187,7 +187,8 @@ def test_discovered_rings_follow_from_the_communities(result, data_dir):
         senders, flagged = sorted({hop["src"] for hop in hops}), sum(hop["is_fraud"] for hop in hops)
         amount, ids = round(sum(hop["amount"] for hop in hops), 2), sorted(hop["transaction_id"] for hop in hops)
         if len(senders) >= 4 and flagged / len(hops) >= 0.3:
-            expected.append((-flagged / len(hops), name, len(senders), len(hops), flagged, amount, senders[:10], ids[:50]))
+            counts = len(senders), len(hops), flagged
+            expected.append((-flagged / len(hops), name, *counts, amount, senders[:10], ids[:50]))
     rings = tuples(one_side(result, "rings").drop("fraud_ratio"), by="finding_rank")
     assert len(rings) >= 5 and [ring[1:] for ring in rings] == [ring[1:] for ring in sorted(expected)[:20]]
 
@@ -225,7 +226,8 @@ def test_components_survive_long_chains_and_busy_vertices(spark, as_if_large, ve
 
 
 def test_alerts_chain_into_a_case_through_either_account(spark, as_if_large):
-    chain = [("b", "A", "B", 0), ("a", "C", "B", 3600), ("c", "C", "C", 7200), ("d", "C", "A", 10_801), ("", "", "Z", 0)]
+    chain = [("b", "A", "B", 0), ("a", "C", "B", 3600), ("c", "C", "C", 7200)]
+    chain += [("d", "C", "A", 10_801), ("", "", "Z", 0)]
     alerts = [alert(name, sender_id=src, receiver_id=dst, created_at=ago(seconds=age)) for name, src, dst, age in chain]
     cases = group_into_cases(frame(spark, ALERTS, alerts))
     expected = [("", 1, 2), *[("a", 3, 3)] * 3, ("d", 1, 2)]

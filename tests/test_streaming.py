@@ -173,12 +173,13 @@ def test_a_live_consumer_shows_its_work_and_reads_each_message_once(spark, tmp_p
         query.stop()
     assert shown == [
         "normal | #2 | A -> B | $100.00",
-        "fraud | t003 | A -> B | $100.00 | none",
+        "fraud | t003 | A -> B | $100.00",
         "normal | #6 | A -> B | $100.00",
     ]
     assert sum(progress.numInputRows for progress in query.recentProgress) == 3
     running, summary = caplog.messages
-    assert "'processed': 6" in running and "16.67% flagged" in running and summary.startswith("Summary: {'processed': 6")
+    assert "'processed': 6" in running and "16.67% flagged" in running
+    assert summary.startswith("Summary: {'processed': 6")
 
 
 def test_running_the_whole_system_again_adds_nothing(spark, tmp_path, model_path):

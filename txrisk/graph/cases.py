@@ -47,7 +47,8 @@ def group_into_cases(alerts: DataFrame, hours: float = 1.0) -> DataFrame:
         F.min("created_at").alias("opened_at"),
         F.max("created_at").alias("last_alert_at"),
     )
-    return lookup(members.select("transaction_id", "component"), cases.join(accounts, "component"), ["component"]).select(
+    cases = cases.join(accounts, "component")
+    return lookup(members.select("transaction_id", "component"), cases, ["component"]).select(
         "transaction_id",
         "case_id",
         "case_alerts",

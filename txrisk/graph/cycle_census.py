@@ -149,13 +149,13 @@ def _figure_eights(loops: DataFrame, max_depth: int, busy: HotKeys) -> DataFrame
 
     touching = with_touching_trips(lobes)
     # Such a route passes both accounts of the trip twice, so it turns up at both.
-    listed = touching.where("root < via").select(F.concat("trip.hops", "hops").alias("hops")).where(routes.is_walkable())
+    listed = touching.where("root < via").select(F.concat("trip.hops", "hops").alias("hops"))
 
     # A lobe touches at most two return trips, so one of the best three is free for it.
     best = top_per_key(lobes, ["root", "is_return_trip"], [F.desc("total"), "hops.src"], 3)
     leaders = best.select("root", "hops").unionByName(with_touching_trips(best).select("root", "trip.hops"))
     return (
-        _credited(listed, _cycles_on_route())
+        _credited(listed.where(routes.is_walkable()), _cycles_on_route())
         .unionByName(_credited(routes.chains_from(lobes, leaders, max_depth, busy), F.lit(0)))
         .unionByName(_count_separate_pairs(lobes, touching, busy), allowMissingColumns=True)
     )

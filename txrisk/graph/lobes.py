@@ -46,7 +46,8 @@ def other_pairs(lobes: DataFrame, busy: HotKeys) -> DataFrame:
     trips = lobes.where(_is_trip()).select(
         "root", *named(via=F.col("away")[0], trip=F.col("hops"), trip_settled=settled, trip_new=has_new)
     )
-    kinds = stacked({"trip_settled": F.lit(one), "trip_new": F.lit(other)} for one in (False, True) for other in (False, True))
+    either = F.lit(False), F.lit(True)
+    kinds = stacked({"trip_settled": one, "trip_new": other} for one in either for other in either)
     seeking = lobes.select("*", kinds).where(has_new | F.col("trip_new"))
     are_settled, key = settled & F.col("trip_settled"), ["root", "trip_settled", "trip_new"]
     touching = busy.join(seeking.where(are_settled).withColumn("via", F.explode("away")), trips, [*key, "via"], "away")

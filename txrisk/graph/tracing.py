@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import to_cents
+from txrisk.functions.structs import named
 from txrisk.graph.edges import TransferGraph
 from txrisk.session import cached, in_session, materialize, materialize_measured
 
@@ -37,8 +38,9 @@ def trace_funds(graph: TransferGraph, alerts: DataFrame) -> DataFrame:
         for step in itertools.count(1):
             arrivals = taken.select("dst", F.lit(step), time).toDF("src", "hops", "first_reached")
             known = arrivals if reached is None else arrivals.unionByName(reached.drop("improved"))
-            improved = (F.min(F.struct(first_reached, hops))["hops"] == step).alias("improved")
-            merged = known.groupBy("src").agg(F.min(hops).alias("hops"), F.min(first_reached).alias("first_reached"), improved)
+            improved = F.min(F.struct(first_reached, hops))["hops"] == step
+            best = named(hops=F.min(hops), first_reached=F.min(first_reached), improved=improved)
+            merged = known.groupBy("src").agg(*best)
             reached, measured = materialize_measured(merged, improved=F.count_if("improved"))
             if not measured["improved"]:
                 break

@@ -17,8 +17,9 @@ FEATURE_DRIFT = f"""
 WITH training AS (
     UNPIVOT (SELECT {FLOAT_FEATURES} FROM ({featurized(VALID_HISTORY)})) ON COLUMNS(*) INTO NAME feature_name VALUE x
 ), live AS (
-    UNPIVOT (SELECT timezone('UTC', received_at)::DATE AS live_day, {FLOAT_FEATURES} FROM ({featurized(VALID_TRANSFERS)}))
-    ON COLUMNS(* EXCLUDE live_day) INTO NAME feature_name VALUE x
+    UNPIVOT (
+        SELECT timezone('UTC', received_at)::DATE AS live_day, {FLOAT_FEATURES} FROM ({featurized(VALID_TRANSFERS)})
+    ) ON COLUMNS(* EXCLUDE live_day) INTO NAME feature_name VALUE x
 ), ranked AS (
     SELECT *, sum(is_live) OVER up_to AS live_rank, sum(1 - is_live) OVER up_to AS training_rank,
            sum(is_live) OVER whole AS live_size, sum(1 - is_live) OVER whole AS training_size,

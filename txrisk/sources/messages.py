@@ -101,7 +101,8 @@ def _with_body(messages: DataFrame) -> DataFrame:
     retried = _bound(_strict_object(text, record(MESSAGE_SCHEMA, **dict.fromkeys(_VARIANTS, TEXT))), with_variants)
     messages = messages.withColumn("_body", evaluated_once(F.coalesce(body, retried)))
     may_be_rounded = F.concat_ws("\n", *[body[name] for name in _TEXT_FIELDS]).rlike(_REWRITTEN_NUMBER)
-    return messages.withColumn("_body", evaluated_once(F.when(may_be_rounded, _with_digits(body, text)).otherwise(body)))
+    exact = F.when(may_be_rounded, _with_digits(body, text)).otherwise(body)
+    return messages.withColumn("_body", evaluated_once(exact))
 
 
 def _strict_object(text: Column, schema: StructType) -> Column:

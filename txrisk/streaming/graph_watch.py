@@ -80,7 +80,8 @@ class BurstWatch(_EdgeWatch):
         relevant = HotKeys.of(stored, "src").join(stored, windows.toDF("src", "time"), ["src"], "transaction_id")
         graph = TransferGraph.of(relevant.where(is_in_window("event_time")).drop("time"))
         bursting = bursting_senders(latest_windows(graph, self.rule), self.rule).drop("latest_time")
-        self._senders.upsert(windows.toDF("account_id", "latest_time").join(bursting, "account_id", "left"), batch.number)
+        examined = windows.toDF("account_id", "latest_time")
+        self._senders.upsert(examined.join(bursting, "account_id", "left"), batch.number)
 
 
 class CycleWatch(_EdgeWatch):
