@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import operator
 from collections.abc import Iterator
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +24,7 @@ TOKEN_ID = np.dtype("<u4")
 _REMEMBERED_BYTES = 160 * 1024 * 1024
 _BYTES_PER_ENTRY = 120
 _WORDS_PER_CALL = 64
+_STOPS = ".,"
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -48,9 +51,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
 class Encoder:
     """A tokenizer that is asked about each word only once.
 
-    The standard byte-level pre-tokenizer always starts anew at a space that follows a visible character,
-    so the words between such spaces can be encoded apart and remembered. Any other tokenizer gets whole
-    texts.
+    The standard byte-level pre-tokenizer always starts anew at a space after a visible character, and at
+    a full stop or comma after a letter. So the words between these can be encoded apart and remembered.
+    Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
@@ -58,7 +61,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = np.array([end_id], TOKEN_ID).tobytes()
-        self._by_word = _starts_anew_at_spaces(json.loads(definition))
+        self._by_word = _splits_into_words(json.loads(definition))
         self._known: dict[bytes, bytes] = {b"": self._end}
         self._room = _REMEMBERED_BYTES
         vocabulary = self._tokenizer.get_vocab()
@@ -100,26 +103,30 @@ class Encoder:
         return np.array(encoding.ids, TOKEN_ID)
 
 
-def _starts_anew_at_spaces(definition: dict) -> bool:
+def _splits_into_words(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     is_standard = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
     stay_in_a_word = all(
-        all("!" <= letter <= "~" for letter in token["content"]) and not token["rstrip"]
+        all("!" <= letter <= "~" and letter not in _STOPS for letter in token["content"]) and not token["rstrip"]
         for token in definition.get("added_tokens", [])
     )
     return bool(is_standard and stay_in_a_word and not definition.get("normalizer"))
 
 
 def _words_and_ends(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that follows a visible character. An empty word ends each text; also tell where."""
+    """Cut before spaces and stops, where that is safe. An empty word ends each text; also tell where."""
     _, offsets, data = pa.concat_arrays([texts.cast(pa.large_binary())]).buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
     letters = np.frombuffer(data, np.uint8, offsets[-1])
-    spaces = np.flatnonzero(letters == ord(" "))
-    last, lead = letters.take(spaces - 1, mode="clip"), letters.take(spaces - 2, mode="clip")
+    may_cut = np.append(reduce(operator.or_, [letters == mark for mark in f" {_STOPS}".encode()]), False)
+    may_cut[offsets] = False
+    marks = np.flatnonzero(may_cut)
+    last, lead = letters[marks - 1], letters.take(marks - 2, mode="clip")
     # Printable ASCII, or a two-byte character from U+00C0: none of these is white space.
-    spaces = spaces[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]
-    starts = np.concatenate([spaces[~np.isin(spaces, offsets)], np.unique(offsets)[:-1], offsets[1:]])
+    is_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    is_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+    marks = marks[is_letter | (is_visible & (letters[marks] == ord(" ")))]
+    starts = np.concatenate([marks, np.unique(offsets)[:-1], offsets[1:]])
     cuts = np.append(np.sort(starts, kind="stable"), offsets[-1])
     words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(cuts), data])
     return words, np.flatnonzero(np.diff(cuts) == 0)
