@@ -32,8 +32,9 @@ LEVELS = ("site", "domain", "suffix")
 _HOST_AND_PATH = r"://([^/?#]*+)([^?#]*+)"
 _AROUND_THE_NAME = r"(?s)\A.*@|\.?(:[0-9]*+)?\z"
 _ADDRESS = r"\A(\[.*|[0-9.]*+)\z"
-# The correlation of two pages of one child: its limits, and its value if no two siblings have labels.
-_LEAST_SPREAD, _UNKNOWN_SPREAD, _MOST_SPREAD = 0.001, 0.05, 0.9
+# The correlation of two pages of one child: its limits, and a first guess that weighs as a few siblings.
+_LEAST_SPREAD, _MOST_SPREAD = 0.001, 0.9
+_GUESSED_SPREAD, _GUESSED_SIBLINGS = 0.05, 4
 
 
 @dataclass(frozen=True)
@@ -48,8 +49,10 @@ class Rule:
     def name(self) -> str:
         return self.host + self.path
 
-    def fits(self, host: Column, path: Column) -> Column:
-        return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
+    def decision(self, host: Column, path: Column) -> Column:
+        """The ``rule`` and its ``verdict`` if it fits, else null."""
+        fits = ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
+        return F.when(fits, F.struct(*named(rule=F.lit(self.name), verdict=F.lit(self.verdict))))
 
 
 @dataclass(frozen=True)
@@ -104,7 +107,8 @@ class HostReputation:
                 weight = _weight_for_parent(seen(child, "pages"), self.spreads[child])
                 pages, bad = pages - weight * seen(child, "pages"), bad - weight * seen(child, "bad")
             prior = 1 / (self.spreads[level] + (1 - self.spreads[level]) * doubt) - 1
-            hosts = hosts.withColumns({"mean": (prior * mean + bad) / (prior + pages), "doubt": 1 / (prior + pages + 1)})
+            strength = prior + pages
+            hosts = hosts.withColumns({"mean": (prior * mean + bad) / strength, "doubt": 1 / (strength + 1)})
         return hosts.select("host", *named(alpha=mean * (1 / doubt - 1), beta=(1 - mean) * (1 / doubt - 1)))
 
 
@@ -139,10 +143,8 @@ def judge_urls(
         "host", *named(bad_rate=alpha / (alpha + beta), bad_bound=lower_bound(alpha, beta))
     )
     by_reputation = F.when(F.col("bad_bound") > max_bad_rate, "block").otherwise("allow")
-    decisions = [
-        F.when(rule.fits(F.col("host"), F.col("path")), F.struct(*named(rule=F.lit(rule.name), verdict=F.lit(rule.verdict))))
-        for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block"))
-    ]
+    in_order = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block"))
+    decisions = [rule.decision(F.col("host"), F.col("path")) for rule in in_order]
     decision = F.coalesce(*decisions, F.struct(*named(rule=F.lit(None).cast("string"), verdict=by_reputation)))
     judged = lookup(urls, rated, ["host"], sizes=hosts).withColumn("decision", decision)
     return judged.select(*urls.columns, "decision.*", "bad_rate", "bad_bound")
@@ -171,8 +173,8 @@ def _with_lineage(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
         return F.call_function("substring_index", site, F.lit("."), -count)
 
     is_address = site.rlike(_ADDRESS)
-    domain, suffix = F.when(is_address, site).otherwise(ending(labels + 1)), F.when(is_address, "").otherwise(ending(labels))
-    return hosts.withColumns({"domain": domain, "suffix": suffix})
+    domain = F.when(is_address, site).otherwise(ending(labels + 1))
+    return hosts.withColumns({"domain": domain, "suffix": F.when(is_address, "").otherwise(ending(labels))})
 
 
 def _weight_for_parent(pages: Column, spread: float) -> Column:
@@ -187,6 +189,10 @@ def _spread(children: DataFrame, parent: Sequence[str]) -> float:
     families = children.groupBy(*parent).agg(
         (F.sum(F.col("bad") ** 2 / F.col("pages")) - bad**2 / pages - variance * freedom).alias("excess"),
         (variance * (pages - F.sum(F.col("pages") ** 2) / pages - freedom)).alias("possible"),
+        F.when(variance > 0, freedom).alias("siblings"),
     )
-    excess, possible = families.agg(total("excess"), total("possible")).first()
-    return min(max(excess / possible, _LEAST_SPREAD), _MOST_SPREAD) if possible > 1 else _UNKNOWN_SPREAD
+    excess, possible, siblings = families.agg(total("excess"), total("possible"), total("siblings")).first()
+    if possible <= 1:
+        return _GUESSED_SPREAD
+    measured = min(max(excess / possible, _LEAST_SPREAD), _MOST_SPREAD)
+    return (siblings * measured + _GUESSED_SIBLINGS * _GUESSED_SPREAD) / (siblings + _GUESSED_SIBLINGS)
