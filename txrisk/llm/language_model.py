@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import total
 from txrisk.functions.structs import named
-from txrisk.llm.parcels import PARCELS, addressed, pack, unpack_all
+from txrisk.llm.parcels import PARCELS, Post, pack, unpack_all
 from txrisk.llm.rows import whole_text
 from txrisk.llm.seating import Restaurants
 from txrisk.llm.vocabulary import Numbering, Vocabulary, with_facts
@@ -47,7 +47,8 @@ _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score do
 class ModelSettings:
     """The two levels' parameters, and the ``samples`` of the seating that are kept after ``burn_in`` sweeps.
 
-    ``shard_tokens`` bounds the work of a task, and ``head_words`` what is collected and broadcast.
+    ``shard_tokens`` bounds the work of a task, ``fan_out`` the parcels that it makes at a time, and
+    ``head_words`` what is collected and broadcast.
     """
 
     contexts: Restaurants = Restaurants(discount=0.9, strength=10.0)
@@ -55,6 +56,7 @@ class ModelSettings:
     burn_in: int = 2
     samples: int = 3
     shard_tokens: int = 1_000_000
+    fan_out: int = 1024
     head_words: int = 2**20
     seed: int = 42
 
@@ -68,6 +70,23 @@ class _Parent(NamedTuple):
     mass: float
 
 
+class _TokenGroups(NamedTuple):
+    """The groups, by hash, in which the tokens' sums are gathered and the parent is reseated."""
+
+    size: int
+    post: Post
+
+    @classmethod
+    def of(cls, vocabulary: Vocabulary, settings: ModelSettings) -> _TokenGroups:
+        """As many as keep both a group's repeated tokens and the sums sent to it well below a shard's size."""
+        work = 10 * (vocabulary.distinct - vocabulary.singles) + vocabulary.tokens // 20
+        size = 1 + work // settings.shard_tokens
+        return cls(size, Post.to(size, settings.fan_out))
+
+    def parcels(self, keys: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        return self.post.parcels(combined(keys, 2) % self.size, keys, *columns)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The ``vocabulary``, the ``parcels`` of pair counts and table counts by shard, and each token's ``facts``.
@@ -89,22 +108,22 @@ class LanguageModel:
         texts = in_session(iteration_session(docs.sparkSession, _measure(docs)[1]), texts)
         vocabulary = Vocabulary.of(texts, settings.head_words)
         loads = np.zeros(max(1, math.ceil(vocabulary.tokens / settings.shard_tokens)))
-        shards = as_table(_count_pairs(texts, vocabulary, len(loads)), _SHARDS_PER_FILE)
+        shards = as_table(_count_pairs(texts, vocabulary, len(loads), settings), _SHARDS_PER_FILE)
         measured = shards.select("address", "tokens").toArrow()
         loads[measured["address"].to_numpy()] = measured["tokens"].to_numpy()
 
         # The chain starts with a table for every customer, which is the unigram model.
-        groups = 1 + (10 * (vocabulary.distinct - vocabulary.singles) + vocabulary.tokens // 20) // settings.shard_tokens
+        groups = _TokenGroups.of(vocabulary, settings)
         counts, seatings, parents = materialize(_repeated_tokens(vocabulary, groups)), [], []
         parent = _draw_parent(vocabulary, counts, vocabulary.distinct, settings, 0)
         for sweep in range(1, settings.burn_in + settings.samples + 1):
             seating = materialize(_reseat_pairs(shards, parent, vocabulary.head.size, groups, settings, sweep))
-            changes = counts.union(seating.where("kind = 'joiners'"))
-            parent = _draw_parent(vocabulary, changes, parent.tables, settings, sweep)
+            joiners = _marked(groups.post.delivered(seating.where("kind = 'joiners'")), "joiners")
+            parent = _draw_parent(vocabulary, counts.union(joiners), parent.tables, settings, sweep)
             if sweep > settings.burn_in:
                 seatings.append(seating.where("kind = 'tables'"))
                 parents.append(parent)
-        parcels = reduce(DataFrame.union, seatings, shards.select("address", "payload", F.lit("pairs").alias("kind")))
+        parcels = reduce(DataFrame.union, seatings, _marked(shards, "pairs"))
         floors = [_floor(parent, vocabulary, settings.parent) for parent in parents]
         return cls(settings, vocabulary, parcels, as_table(_token_facts(vocabulary, parents, settings)), floors, loads)
 
@@ -123,6 +142,7 @@ class LanguageModel:
         copies = np.maximum(np.rint(shares * tokens / settings.shard_tokens), 1).astype(np.uint64)
         first_copy = np.cumsum(copies) - copies
         homes = max(1, math.ceil(min(tokens, rows * len(copies)) * 2 / settings.shard_tokens))
+        to_shards, to_homes = (Post.to(int(count), settings.fan_out) for count in (copies.sum(), homes))
         head, floors, smoothed_total = vocabulary.head, self.floors, vocabulary.tokens + vocabulary.distinct + 1
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +151,8 @@ class LanguageModel:
                     keys, owners, contexts, words = head.bigrams(batch["text"][part])
                     ids, contexts, words = batch["doc_id"][part].to_numpy().view(np.uint64), keys[contexts], keys[words]
                     shard = (combined(contexts, words) % len(copies)).view(np.int64)
-                    yield addressed((first_copy + combined(ids[:1], 0) % copies)[shard], ids[owners], contexts, words)
+                    reader = first_copy[shard] + combined(ids[:1], len(words)) % copies[shard]
+                    yield to_shards.parcels(reader, ids[owners], contexts, words)
 
         def rare_keys(asked: pa.Table) -> pa.Table:
             rare = Numbering(head.size, unpack_all(asked["payload"], 3)[1:]).rare.view(np.int64)
@@ -143,7 +164,7 @@ class LanguageModel:
             terms = counts == 0, np.log10(smoothed_total / (counts + 1)) / _BASE_UNIT, -np.log10(chances) / _SCORE_UNIT
             sums = [np.rint(np.add.reduceat(term, starts, dtype=float)).clip(min=0) for term in terms]
             sizes, ids = np.diff(starts, append=len(ids)), ids[starts]
-            return pa.table(addressed(combined(ids, 1) % homes, ids, sizes, *sums))
+            return pa.table(to_homes.parcels(combined(ids, 1) % homes, ids, sizes, *sums))
 
         @F.arrow_udf("array<long>")
         def readers(shards: pa.Array) -> pa.Array:
@@ -152,12 +173,13 @@ class LanguageModel:
 
         doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
         asked = docs.select(doc_id.alias("doc_id"), whole_text().alias("text")).mapInArrow(ask, PARCELS)
-        asked = asked.repartition(partitions_for(spark, tokens), "address")
+        width = partitions_for(spark, tokens)
+        asked = to_shards.delivered(asked).repartition(width, "address")
         needs = asked.groupBy("address").applyInArrow(rare_keys, "address long, rare array<long>")
         model = in_session(spark, self.parcels).withColumn("address", F.explode(readers("address")))
-        parcels = asked.withColumn("kind", F.lit("asked")).union(model.repartition(partitions_for(spark, tokens), "address"))
+        parcels = _marked(asked, "asked").union(model.repartition(width, "address"))
         answers = with_facts(parcels, needs, in_session(spark, self.facts), head.size, answer, PARCELS)
-        scores = answers.groupBy("address").applyInArrow(_add_up, _SCORES)
+        scores = to_homes.delivered(answers).groupBy("address").applyInArrow(_add_up, _SCORES)
         return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
@@ -167,9 +189,9 @@ def _measure(docs: DataFrame) -> tuple[int, int]:
     return rows, rows + size // _BYTES_PER_TOKEN
 
 
-def _count_pairs(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFrame:
+def _count_pairs(texts: DataFrame, vocabulary: Vocabulary, shards: int, settings: ModelSettings) -> DataFrame:
     """Per shard: all pairs with their counts, the ``repeated`` ones again, and the ``rare`` keys in those."""
-    head = vocabulary.head
+    head, post = vocabulary.head, Post.to(shards, settings.fan_out)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,7 +199,7 @@ def _count_pairs(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> DataF
                 keys, _, contexts, words = head.bigrams(batch["text"][part])
                 pairs, counts = np.unique(contexts * len(keys) + words, return_counts=True)
                 contexts, words = (keys[side] for side in np.divmod(pairs, len(keys)))
-                yield addressed(combined(contexts, words) % shards, contexts, words, counts)
+                yield post.parcels(combined(contexts, words) % shards, contexts, words, counts)
 
     def merge(parcels: pa.Table) -> pa.Table:
         entries = unpack_all(parcels["payload"], 3)
@@ -191,23 +213,22 @@ def _count_pairs(texts: DataFrame, vocabulary: Vocabulary, shards: int) -> DataF
         shard = {"payload": pack(*merged), "repeated": pack(*repeated), "rare": rare, "tokens": int(merged[2].sum())}
         return pa.table({"address": parcels["address"][:1]} | {name: [value] for name, value in shard.items()})
 
-    parcels = texts.mapInArrow(count, PARCELS)
+    parcels = post.delivered(texts.mapInArrow(count, PARCELS))
     return parcels.groupBy("address").applyInArrow(merge, f"{PARCELS}, repeated binary, rare array<long>, tokens long")
 
 
-def _repeated_tokens(vocabulary: Vocabulary, groups: int) -> DataFrame:
+def _repeated_tokens(vocabulary: Vocabulary, groups: _TokenGroups) -> DataFrame:
     """Parcels of the keys and ``counts`` of the tokens that occur more than once, by group of tokens."""
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch["key"].to_numpy().view(np.uint64)
-            yield addressed(combined(keys, 2) % groups, keys, batch["count"].to_numpy())
+            yield groups.parcels(batch["key"].to_numpy().view(np.uint64), batch["count"].to_numpy())
 
-    return vocabulary.counts.where("count > 1").mapInArrow(grouped, PARCELS).withColumn("kind", F.lit("counts"))
+    return _marked(groups.post.delivered(vocabulary.counts.where("count > 1").mapInArrow(grouped, PARCELS)), "counts")
 
 
 def _reseat_pairs(
-    shards: DataFrame, parent: _Parent, head_size: int, groups: int, settings: ModelSettings, sweep: int
+    shards: DataFrame, parent: _Parent, head_size: int, groups: _TokenGroups, settings: ModelSettings, sweep: int
 ) -> DataFrame:
     """Parcels of each shard's ``tables`` for its repeated pairs and, by group of tokens, of the ``joiners``.
 
@@ -224,19 +245,20 @@ def _reseat_pairs(
         tables = settings.contexts.draw_tables(counts, appeal, random)
 
         numbers, sides = np.unique([contexts, words], return_inverse=True)
-        keys = numbering.keys(numbers)
-        joiners = addressed(combined(keys, 2) % groups, keys, *[np.bincount(side, counts - tables, len(keys)) for side in sides])
-        parcels = pa.concat_tables([pa.table({"address": shard["address"], "payload": [pack(tables)]}), pa.table(joiners)])
+        joined = [np.bincount(side, counts - tables, len(numbers)) for side in sides]
+        joiners = pa.table(groups.parcels(numbering.keys(numbers), *joined))
+        parcels = pa.concat_tables([pa.table({"address": shard["address"], "payload": [pack(tables)]}), joiners])
         return parcels.append_column("kind", [["tables", *["joiners"] * len(joiners)]])
 
-    facts, repeated = parent.tokens.select("key", "openness", "mass"), shards.selectExpr("address", "repeated AS payload")
+    repeated = shards.select("address", F.col("repeated").alias("payload"))
+    facts = parent.tokens.select("key", "openness", "mass")
     return with_facts(repeated, shards, facts, head_size, reseat, f"{PARCELS}, kind string")
 
 
 def _draw_parent(
     vocabulary: Vocabulary, changes: DataFrame, tables_before: int, settings: ModelSettings, sweep: int
 ) -> _Parent:
-    """Reseat the parent, given parcels of counts and joiners; then draw its distribution and each context's openness."""
+    """Reseat the parent, from counts and joiners; then draw its distribution and each context's openness."""
     parent, random = settings.parent, np.random.default_rng([settings.seed, sweep, 1])
     appeal = parent.draw_openness(tables_before, random) / (vocabulary.distinct + 1)
 
@@ -281,7 +303,8 @@ def _token_facts(vocabulary: Vocabulary, parents: list[_Parent], settings: Model
 
 def _floor(parent: _Parent, vocabulary: Vocabulary, root: Restaurants) -> float:
     """The probability that the parent gives any token, known or not, through a new table."""
-    return (root.strength + root.discount * parent.tables) / (root.strength + parent.customers) / (vocabulary.distinct + 1)
+    new_table = (root.strength + root.discount * parent.tables) / (root.strength + parent.customers)
+    return new_table / (vocabulary.distinct + 1)
 
 
 def _predict(
@@ -303,6 +326,10 @@ def _predict(
     return ids, facts["count"][words], chances
 
 
+def _marked(parcels: DataFrame, kind: str) -> DataFrame:
+    return parcels.select("address", "payload", F.lit(kind).alias("kind"))
+
+
 def _opened(parcels: pa.Table, kind: str, width: int) -> np.ndarray:
     return unpack_all(parcels["payload"].filter(pc.equal(parcels["kind"], kind)), width)
 

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from txrisk.llm.words import portions
+from txrisk.session import shuffle_partitions
 
 PARCELS = "address long, payload binary"
 _HEADER = "<3Q"
@@ -43,14 +49,55 @@ def unpack(payload: bytes) -> np.ndarray:
     return values
 
 
-def unpack_all(payloads: Iterable[pa.BinaryScalar], width: int) -> np.ndarray:
-    return np.concatenate([np.empty((width, 0), np.uint64), *(unpack(each.as_py()) for each in payloads)], axis=1)
+def unpack_all(payloads: Iterable[pa.BinaryScalar], width: int = 0) -> np.ndarray:
+    """The columns of several parcels, end to end; or ``width`` empty ones if there is no parcel."""
+    return np.hstack([unpack(payload.as_py()) for payload in payloads] or [np.empty((width, 0), np.uint64)])
+
+
+@dataclass(frozen=True)
+class Post:
+    """Carries rows to numbered addresses, in parcels that stay large however many addresses there are.
+
+    A task makes at most ``fan_out`` parcels at a time, each for a range of ``stride`` addresses. If these
+    ranges are wider than one, relays gather the parcels of a range and split them again in the same way.
+    """
+
+    stride: int
+    fan_out: int
+
+    @classmethod
+    def to(cls, addresses: int, fan_out: int) -> Post:
+        stride = 1
+        while stride * fan_out < addresses:
+            stride *= fan_out
+        return cls(stride, fan_out)
+
+    def parcels(self, addresses: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        """In a task: wrap rows for their ``addresses``, keeping their order."""
+        ranges = addresses.astype(np.int64)
+        if self.stride > 1:
+            ranges, columns = ranges // self.stride, (*columns, ranges % self.stride)
+        order = np.argsort(ranges.astype(np.min_scalar_type(ranges.max(initial=0))), kind="stable")
+        starts = np.flatnonzero(np.diff(ranges[order], prepend=-1))
+        payloads = [pack(*[column.take(rows) for column in columns]) for rows in np.split(order, starts)[1:]]
+        first_addresses = ranges[order[starts]] * self.stride
+        return pa.record_batch({"address": first_addresses, "payload": pa.array(payloads, pa.binary())})
+
+    def delivered(self, parcels: DataFrame) -> DataFrame:
+        """What tasks have wrapped, as parcels for single addresses."""
+        if self.stride == 1:
+            return parcels
+        onward, width = replace(self, stride=self.stride // self.fan_out), shuffle_partitions(parcels.sparkSession)
 
+        def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                firsts, starts, counts = np.unique(batch["address"], return_index=True, return_counts=True)
+                for first, payloads in zip(firsts, map(batch["payload"].slice, starts, counts)):
+                    for part in portions(payloads):
+                        *columns, places = unpack_all(payloads[part])
+                        yield onward.parcels(first + places.view(np.int64), *columns)
 
-def addressed(addresses: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """One parcel per address, with its rows in their present order."""
-    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
-    addresses = addresses[order].astype(np.int64)
-    starts = np.flatnonzero(np.diff(addresses, prepend=-1))
-    payloads = [pack(*[column[rows] for column in columns]) for rows in np.split(order, starts)[1:]]
-    return pa.record_batch({"address": addresses[starts], "payload": pa.array(payloads, pa.binary())})
+        # Each range has enough relays to keep all tasks busy.
+        relays = F.pmod(F.xxhash64("payload"), F.lit(min(width, self.stride)))
+        gathered = parcels.repartition(width, "address", relays).sortWithinPartitions("address")
+        return onward.delivered(gathered.mapInArrow(relay, PARCELS))

@@ -46,7 +46,7 @@ class Restaurants:
             chances = np.exp(chances - chances.max(axis=0)).cumsum(axis=0)
             tables[dishes] += (chances < random.random(len(dishes)) * chances[-1]).sum(axis=0)
         crowded = customers > EXACT_CUSTOMERS
-        tables[crowded] = self._draw_many_tables(customers[crowded], log_appeal[crowded], random)
+        tables[crowded] = self._draw_many(customers[crowded], log_appeal[crowded], random)
         return tables
 
     def draw_mass(self, seated: np.ndarray, appeal: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -68,7 +68,7 @@ class Restaurants:
             weights[2 : seated + 2, seated + 1] = np.logaddexp(weights[2 : seated + 2, seated + 1], before)
         return weights
 
-    def _draw_many_tables(self, customers: np.ndarray, log_appeal: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    def _draw_many(self, customers: np.ndarray, log_appeal: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Use the mean and variance at the saddle point ``z``, where ``appeal * z * (1 - z) ** (d - 1)`` sit."""
         kept, log_odds = 1 - self.discount, np.zeros(len(customers))
         for step in 2.0 ** np.arange(8, -32, -1):

@@ -62,8 +62,8 @@ class Vocabulary:
     def of(cls, texts: DataFrame, head_words: int) -> Vocabulary:
         """Count the tokens of every non-null ``text``; at most ``head_words`` words form the head."""
         count = F.col("count")
-        counts = texts.mapInArrow(_count_hashes, "hash long, count long").groupBy("hash").agg(F.sum(count).alias("count"))
-        counts = as_table(counts)
+        counts = texts.mapInArrow(_count_hashes, "hash long, count long")
+        counts = as_table(counts.groupBy("hash").agg(F.sum(count).alias("count")))
 
         band, is_word = F.floor(8 * F.log2(count)).alias("band"), F.col("hash") != 0
         bands = counts.groupBy(band).agg(F.count("*"), F.count_if(is_word), F.sum(count)).collect()
