@@ -41,7 +41,8 @@ def odd_rows() -> list[tuple]:
     rng = random.Random(0)
     repeated = (9001, prose(rng, 30), "web")
     blank = [(9002, None, None), (9003, "", "web"), (9004, " \t\n", "books")]
-    reused = [(None, prose(rng, 20), "web"), (None, prose(rng, 20), None), (9005, "Éa 中文\xa0x", "web"), (9005, "one", "web")]
+    reused = [(None, prose(rng, 20), "web"), (None, prose(rng, 20), None)]
+    reused += [(9005, "Éa 中文\xa0x", "web"), (9005, "one", "web")]
     return [repeated, repeated, *blank, *reused, (-(2**40), prose(rng, 60_000), "books"), (9006, "x" * 5_000, "books")]
 
 

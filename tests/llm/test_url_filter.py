@@ -33,7 +33,8 @@ def test_the_query_applies_the_longest_rule(result, data_dir):
 
 def test_odd_urls_are_judged_without_any_outcomes(spark):
     urls = [None, "", "example.org/es/", "://", "HTTP://A.Example.ORG/es/É?q=/#f", "x://example.org/en/12", "x://org"]
-    urls += ["x://notexample.org/es/", "x://a.com/de", "x://a.com?/de/", "x://u@a.org:80/", "x://É.com/de/://b\n", "x://[::1]/"]
+    urls += ["x://notexample.org/es/", "x://a.com/de", "x://a.com?/de/", "x://u@a.org:80/"]
+    urls += ["x://É.com/de/://b\n", "x://[::1]/"]
     rows = [*enumerate(urls), (0, None), (None, "x://a.com/fr/")]
     pages, reputation = spark.createDataFrame(rows, PAGES), HostReputation.fit(spark.createDataFrame([], OUTCOMES))
     verdicts = judge_urls(with_clashing_columns(pages), reputation, URL_RULES)
@@ -49,7 +50,8 @@ def test_hosts_inherit_the_reputation_of_their_relatives_until_they_earn_their_o
         for site, rate in enumerate(rng.beta(19 * centre, 19 * (1 - centre), 8)):
             outcomes += [(f"x://s{site}.d{domain}.com/", bool(draw < rate)) for draw in rng.random(25)]
     outcomes += [(f"x://s{site}.spam.co.uk/", True) for site in range(8)] * 20
-    outcomes += [("x://reformed.spam.co.uk/", False)] * 200 + [("x://unlucky.com/", True), *[("x://bad.com/", True)] * 30]
+    outcomes += [("x://reformed.spam.co.uk/", False)] * 200
+    outcomes += [("x://unlucky.com/", True), *[("x://bad.com/", True)] * 30]
     reputation = HostReputation.fit(spark.createDataFrame(outcomes, OUTCOMES))
 
     expected = {"new.spam.co.uk": "block", "me@S1.spam.co.uk.:8080": "block", "reformed.spam.co.uk": "allow"}

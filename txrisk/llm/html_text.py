@@ -20,7 +20,8 @@ from txrisk.llm.rows import whole_text
 
 # Groups of elements by how browsers show them by default.
 _NEVER_SHOWN = frozenset(
-    "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title video".split()
+    "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template "
+    "title video".split()
 )
 _WITH_MARGINS = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 _PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
@@ -46,7 +47,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     @F.arrow_udf("title string, text string")
     def rendered(htmls: pa.Array) -> pa.Array:
-        return pa.array([render(html.as_py()) for html in htmls], pa.struct({"title": pa.string(), "text": pa.string()}))
+        fields = pa.struct({"title": pa.string(), "text": pa.string()})
+        return pa.array([render(html.as_py()) for html in htmls], fields)
 
     page = rendered(whole_text("html"))
     return pages.withColumns({"title": page["title"], "text": page["text"]}).drop("html")
@@ -76,7 +78,7 @@ class _Flow:
         if _is_removed(element, style):
             return
         visible = _is_visible(style, visible)
-        verbatim = style["white-space"].startswith("pre") if "white-space" in style else verbatim or tag in _PREFORMATTED
+        verbatim = style.get("white-space", "pre" if verbatim or tag in _PREFORMATTED else "normal").startswith("pre")
         gap, outer_indent = self._gap_around(tag, style.get("display")), self._indent
         self._breaks = max(self._breaks + (tag == "br"), gap)
 
@@ -194,7 +196,8 @@ def _table_lines(table: Element, visible: bool) -> Iterator[str]:
                 column += 1
             lines = [line for line in _Flow().lines_of(cell, cell_shown, verbatim=False) if line]
             end = column + min(max(_number(cell, "colspan", 1), 1), _WIDEST_SPAN)
-            free_from_row |= dict.fromkeys(range(column, min(end, _WIDEST_SPAN)), len(rows) + _number(cell, "rowspan", 1))
+            row_below = len(rows) + _number(cell, "rowspan", 1)
+            free_from_row |= dict.fromkeys(range(column, min(end, _WIDEST_SPAN)), row_below)
             if lines:
                 needs[end].append((column, min(max(map(_width, lines)), _WIDEST_COLUMN) + _GUTTER))
                 cells.append((column, lines))

@@ -159,7 +159,7 @@ def fit_rates(memberships: DataFrame, weights: Sequence[float], settings: MixSet
         for step in range(1, settings.max_steps + 1):
             if _within(totals, targets, margins):
                 break
-            excess = [(have - want) / supply if supply else 0.0 for have, want, supply in zip(totals, targets, supplies)]
+            excess = [supply and (have - want) / supply for have, want, supply in zip(totals, targets, supplies)]
             moved = F.col("rate") - _sum(map(operator.mul, shares, excess))
             rated = rated.withColumn("rate", F.greatest(F.lit(0.0), F.least(moved, F.lit(float(settings.max_rate)))))
             if step % _STEPS_PER_CHECKPOINT == 0:

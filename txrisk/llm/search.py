@@ -129,7 +129,9 @@ def build_blocks(ids: np.ndarray, weights: np.ndarray, block_size: int) -> Block
     return Blocks(ids[order], forward, forward.max(axis=1), forward.min(axis=1))
 
 
-def best_in_blocks(blocks: Blocks, query: np.ndarray, k: int, skipped_id: int | None) -> tuple[np.ndarray, np.ndarray, int]:
+def best_in_blocks(
+    blocks: Blocks, query: np.ndarray, k: int, skipped_id: int | None
+) -> tuple[np.ndarray, np.ndarray, int]:
     """The ids and scores of the ``k`` best documents, and the number of blocks that had to be scored.
 
     Blocks are scored in steps that double in length, and the k-th score is renewed after each step. A block
@@ -163,7 +165,8 @@ def _dealt(vectors: DataFrame, name: str, weights_each: int) -> tuple[DataFrame,
     usable = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
         F.max(F.col("vector").cast("array<long>")).alias("vector")
     )
-    usable, measured = materialize_measured(usable, weights=F.count("*") * F.greatest(F.max(F.size("vector")), F.lit(1)))
+    longest = F.greatest(F.max(F.size("vector")), F.lit(1))
+    usable, measured = materialize_measured(usable, weights=F.count("*") * longest)
     groups = max(1, math.ceil(measured["weights"] / weights_each))
     return usable.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")), groups
 

@@ -76,9 +76,11 @@ def near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings
     components = connected_components(spanning_links(copies.select("fingerprint"), settings))
     linked = materialize(copies.join(components.withColumnRenamed("vertex", "fingerprint"), "fingerprint"))
     groups = linked.groupBy("component").agg(F.min("claim").alias("keeper"), F.sum("count").alias("group_size"))
-    grouped = copies.join(lookup(linked.select("fingerprint", "component"), groups, ["component"]), "fingerprint", "left")
-    grouped = grouped.select(
-        "fingerprint", F.coalesce("keeper", "claim").alias("keeper"), F.coalesce("group_size", "count").alias("group_size")
+    members = lookup(linked.select("fingerprint", "component"), groups, ["component"])
+    grouped = copies.join(members, "fingerprint", "left").select(
+        "fingerprint",
+        F.coalesce("keeper", "claim").alias("keeper"),
+        F.coalesce("group_size", "count").alias("group_size"),
     )
     return lookup(rows, grouped, ["fingerprint"], sizes=copies).select(
         *[F.col("claim")[name].alias(name) for name in IDENTITY],

@@ -90,7 +90,8 @@ def fit_toxicity(
         return (ballots.to_numpy()[:, None] >> np.arange(voters) & 1).astype(np.uint8)
 
     voting = docs.unionByName(known, allowMissingColumns=True).select(ballot("text").alias("ballot"), "label")
-    tally = voting.groupBy("ballot", "label").count().toArrow().sort_by([("ballot", "ascending"), ("label", "ascending")])
+    tally = voting.groupBy("ballot", "label").count().toArrow()
+    tally = tally.sort_by([("ballot", "ascending"), ("label", "ascending")])
     label_model = LabelModel.fit(votes_of(tally["ballot"]), tally["count"].to_numpy(), tally["label"].to_numpy())
 
     @F.arrow_udf("double")
