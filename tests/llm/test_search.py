@@ -35,6 +35,7 @@ def test_ties_are_exact_across_blocks_shards_and_batches(spark):
 
 def test_odd_vectors_have_a_defined_result(spark):
     usable = {1: [1, 2], 2: [], 3: [5, 0, 7], 4: [2**53 + 1, 1], 5: [2**63 - 1, -(2**63)], 6: [-(2**62), 0]}
+    usable[9] = [3] * 100_000
     rows = [*usable.items(), (1, [1, 2]), (3, [4, 9]), (None, [1, 1]), (7, None), (8, [1, None])]
     table = with_clashing_columns(spark.createDataFrame(rows, VECTORS))
     index = BlockMaxIndex.build(table)

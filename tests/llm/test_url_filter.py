@@ -55,11 +55,12 @@ def test_hosts_inherit_the_reputation_of_their_relatives_until_they_earn_their_o
     reputation = HostReputation.fit(spark.createDataFrame(outcomes, OUTCOMES))
 
     expected = {"new.spam.co.uk": "block", "me@S1.spam.co.uk.:8080": "block", "reformed.spam.co.uk": "allow"}
-    expected |= {"other.co.uk": "allow", "unlucky.com": "allow", "bad.com": "block", "10.0.0.1": "allow"}
+    expected |= {"other.co.uk": "allow", "unlucky.com": "allow", "unseen.com": "allow", "bad.com": "block"}
     pages = spark.createDataFrame([(number, f"x://{host}/") for number, host in enumerate(expected)], PAGES)
     judged = dict(zip(expected, records(judge_urls(pages, reputation), "page_id")))
     assert {host: row["verdict"] for host, row in judged.items()} == expected
-    assert reputation.bad_rate < judged["unlucky.com"]["bad_rate"] < 0.5 < 0.85 < judged["bad.com"]["bad_rate"]
+    unseen, unlucky, bad = (judged[f"{name}.com"]["bad_rate"] for name in ("unseen", "unlucky", "bad"))
+    assert 0.15 < unseen < 0.3 < unlucky < 0.5 < 0.85 < bad
     assert 0.03 < reputation.spreads["site"] < reputation.spreads["domain"] < 0.3
 
 

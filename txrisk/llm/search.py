@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions.numbers import is_finite
+from txrisk.functions.numbers import is_finite, total
 from txrisk.session import materialize, materialize_measured, shuffle_partitions
 
 _LONG = np.iinfo(np.int64)
@@ -44,6 +44,14 @@ class Blocks(NamedTuple):
     maxima: np.ndarray
     minima: np.ndarray
 
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> Blocks:
+        return cls(**np.load(io.BytesIO(stored)))
+
+    def to_bytes(self) -> bytes:
+        np.savez(stored := io.BytesIO(), **self._asdict())
+        return stored.getvalue()
+
 
 def quantized(vector: Column | str, scale: int) -> Column:
     """``floor(scale * x)`` of each component; null if the vector or a component is null or not finite."""
@@ -53,7 +61,7 @@ def quantized(vector: Column | str, scale: int) -> Column:
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """Indexed vectors, one row per shard."""
+    """Indexed vectors: rows of ``blocks`` by ``shard``."""
 
     shards: DataFrame
     shard_count: int
@@ -69,8 +77,11 @@ class BlockMaxIndex:
         block_size = layout.block_size
 
         def index(key: tuple, rows: pa.Table) -> pa.Table:
-            np.savez(stored := io.BytesIO(), *build_blocks(*_as_matrix(rows), block_size))
-            return pa.table({"shard": [key[0]], "blocks": [stored.getvalue()]})
+            # Vectors of very different lengths are indexed apart, so that padding at most doubles a shard.
+            _, length_classes = np.frexp(pc.list_value_length(rows["vector"]).to_numpy())
+            parts = [rows.filter(length_classes == length_class) for length_class in np.unique(length_classes)]
+            stored = [build_blocks(*_as_matrix(part), block_size).to_bytes() for part in parts]
+            return pa.table({"shard": [key[0]] * len(stored), "blocks": stored})
 
         dealt, shard_count = _dealt(vectors, "shard", layout.shard_weights)
         shards = dealt.groupBy("shard").applyInArrow(index, "shard int, blocks binary")
@@ -86,8 +97,8 @@ class BlockMaxIndex:
         def scan(shard: pa.Table, batch: pa.Table) -> pa.Table:
             found = [np.empty((3, 0), dtype=np.int64)]
             for stored in shard["blocks"]:
-                ids, *weights = np.load(io.BytesIO(stored.as_py())).values()
-                exact, fast = Blocks(ids, *weights), Blocks(ids, *[part.astype(float) for part in weights])
+                exact = Blocks.from_bytes(stored.as_py())
+                fast = Blocks(exact.ids, *[weights.astype(float) for weights in exact[1:]])
                 largest = max(fast.maxima.max(initial=0), -fast.minima.min(initial=0))
                 for query_id, query in zip(*_as_matrix(batch, exact.maxima.shape[1])):
                     # Doubles are exact, and much faster, while no sum can pass 53 bits.
@@ -165,8 +176,7 @@ def _dealt(vectors: DataFrame, name: str, weights_each: int) -> tuple[DataFrame,
     usable = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
         F.max(F.col("vector").cast("array<long>")).alias("vector")
     )
-    longest = F.greatest(F.max(F.size("vector")), F.lit(1))
-    usable, measured = materialize_measured(usable, weights=F.count("*") * longest)
+    usable, measured = materialize_measured(usable, weights=total(F.greatest(F.size("vector"), F.lit(1))))
     groups = max(1, math.ceil(measured["weights"] / weights_each))
     return usable.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")), groups
 
@@ -174,6 +184,8 @@ def _dealt(vectors: DataFrame, name: str, weights_each: int) -> tuple[DataFrame,
 def _as_matrix(rows: pa.Table, terms: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The ids, and the vectors filled with zeros or cut to so many ``terms``."""
     vectors = rows["vector"].combine_chunks()
+    if terms is not None:
+        vectors = pc.list_slice(vectors, 0, max(terms, 1))
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(lengths), lengths.max(initial=terms or 0)), dtype=np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
