@@ -252,7 +252,7 @@ def _reseat_pairs(
 
     repeated = shards.select("address", F.col("repeated").alias("payload"))
     facts = parent.tokens.select("key", "openness", "mass")
-    return with_facts(repeated, shards, facts, head_size, reseat, f"{PARCELS}, kind string")
+    return with_facts(repeated, shards, facts, head_size, reseat, f"{PARCELS}, kind string", at_once=True)
 
 
 def _draw_parent(

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.words import hashes, places_of, portions, split_words
-from txrisk.session import as_table
+from txrisk.session import as_table, materialize
 
 _TOP_BIT = np.uint64(1 << 63)
 _BOUNDARY = np.zeros(1, np.uint64)
@@ -111,11 +111,12 @@ def with_facts(
     head_size: int,
     work: Callable[[pa.Table, Numbering, dict[str, np.ndarray]], pa.Table],
     schema: str,
+    at_once: bool = False,
 ) -> DataFrame:
     """Call ``work`` on the parcels of each ``address``, with each column of ``facts`` by token number.
 
     ``facts`` has a row per ``key``, and ``needs`` the ``rare`` keys of each address. A token without a row
-    has 0 for every fact.
+    has 0 for every fact. With ``at_once``, the result is materialized and the broadcast is released.
     """
     names = [name for name in facts.columns if name != "key"]
     listed = facts.where("key >= 0").toArrow()
@@ -131,7 +132,11 @@ def with_facts(
 
     answers = needs.select(F.col("address").alias("asker"), F.explode("rare").alias("key"))
     answers = answers.join(facts.where("key < 0"), "key", "left")
-    return parcels.groupBy("address").cogroup(answers.groupBy("asker")).applyInArrow(informed, schema)
+    result = parcels.groupBy("address").cogroup(answers.groupBy("asker")).applyInArrow(informed, schema)
+    if at_once:
+        result = materialize(result)
+        shared.destroy()
+    return result
 
 
 def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
