@@ -117,7 +117,7 @@ class LanguageModel:
         counts, seatings, parents = materialize(_repeated_tokens(vocabulary, groups)), [], []
         parent = _draw_parent(vocabulary, counts, vocabulary.distinct, settings, 0)
         for sweep in range(1, settings.burn_in + settings.samples + 1):
-            seating = materialize(_reseat_pairs(shards, parent, vocabulary.head.size, groups, settings, sweep))
+            seating = _reseat_pairs(shards, parent, vocabulary.head.size, groups, settings, sweep)
             joiners = _marked(groups.post.delivered(seating.where("kind = 'joiners'")), "joiners")
             parent = _draw_parent(vocabulary, counts.union(joiners), parent.tables, settings, sweep)
             if sweep > settings.burn_in:
@@ -151,7 +151,7 @@ class LanguageModel:
                     keys, owners, contexts, words = head.bigrams(batch["text"][part])
                     ids, contexts, words = batch["doc_id"][part].to_numpy().view(np.uint64), keys[contexts], keys[words]
                     shard = (combined(contexts, words) % len(copies)).view(np.int64)
-                    reader = first_copy[shard] + combined(ids[:1], len(words)) % copies[shard]
+                    reader = first_copy[shard] + combined(ids, 0)[owners] % copies[shard]
                     yield to_shards.parcels(reader, ids[owners], contexts, words)
 
         def rare_keys(asked: pa.Table) -> pa.Table:

@@ -97,7 +97,8 @@ class Post:
                         *columns, places = unpack_all(payloads[part])
                         yield onward.parcels(first + places.view(np.int64), *columns)
 
-        # Each range has enough relays to keep all tasks busy.
-        relays = F.pmod(F.xxhash64("payload"), F.lit(min(width, self.stride)))
-        gathered = parcels.repartition(width, "address", relays).sortWithinPartitions("address")
+        # Each range has enough relays to keep all tasks busy. They are chosen by sender, because a task that
+        # is run again sends the same rows but may wrap them differently.
+        routed = parcels.withColumn("relay", F.spark_partition_id() % min(width, self.stride))
+        gathered = routed.repartition(width, "address", "relay").sortWithinPartitions("address")
         return onward.delivered(gathered.mapInArrow(relay, PARCELS))
