@@ -182,9 +182,9 @@ def test_two_hubs_with_the_same_partners_do_not_multiply_the_work(spark):
     assert max(sizes) < 10 * len(edges)
 
 
-@pytest.mark.parametrize("new_edges, max_depth", [(400, 5), (30, 5), (100, 6)])
+@pytest.mark.parametrize("new_edges, max_depth", [(400, 5), (30, 5), (400, 4), (100, 6)])
 def test_an_edge_closes_the_timely_cycles_on_which_it_is_newest(spark, as_if_large, new_edges, max_depth):
-    edges = tangle(7, 60, [1, 2.5, 40, 77], size=14) if max_depth == 5 else tangle(8, 18, [1, 2.5, 40], size=9)
+    edges = tangle(7, 60, [1, 2.5, 40, 77], size=14) if max_depth <= 5 else tangle(8, 18, [1, 2.5, 40], size=9)
     edges += [edge(len(edges) + step, f"long{step}", f"long{(step + 1) % 5}") for step in range(5)]
     first_new = len(edges) - new_edges
     assert closures(spark, edges, first_new, max_depth=max_depth) == every_closure(edges, first_new, max_depth)
@@ -195,6 +195,18 @@ def test_closures_are_exact_when_all_edges_are_timely(spark):
     assert closures(spark, edges, 300) == every_closure(edges, 300)
 
 
+def test_closures_between_two_linked_hubs_grow_with_the_partners_and_not_their_pairs(spark):
+    def crowd(partners):
+        among_partners = [(f"p{n}", f"p{n + 1}") for n in range(0, partners - 1, 2)]
+        return two_way_hub(partners, [1, 5, 9], TWO_HUBS, [*SHORTCUTS, *among_partners])
+
+    late = [hop | {"event_time": ago(hours=1 + n % 3 if n % 9 else 26)} for n, hop in enumerate(crowd(8))]
+    assert closures(spark, late) == every_closure(late)
+    with intermediate_sizes(spark) as sizes:
+        assert len(closures(spark, crowd(2_000))) > 2 * 2_000
+    assert max(sizes) < 2_000**2 / 4
+
+
 def test_closures_at_a_hub_and_on_parallel_edges_are_counted_not_listed(spark):
     peaks = []
     for partners, parallel in ((2_500, 1_000), (5_000, 2_000)):

@@ -127,11 +127,8 @@ def _figure_eights(loops: DataFrame, max_depth: int, busy: HotKeys) -> DataFrame
     every lobe with a few leading ones, which include the best lobe that avoids any given one.
     """
     length = F.size("hops")
-    # Any account of a loop can be where two lobes meet, and is then called their root.
-    turned = F.explode(F.transform("hops", lambda _, start: routes.rotated(F.col("hops"), start))).alias("hops")
-    lobes = loops.where(length <= max_depth - routes.MIN_LENGTH).select(turned).withColumn("root", F.col("hops.src")[0])
     lobes = materialize(
-        lobes.where(routes.leaves_root()).withColumns(
+        routes.lobes_of(loops, max_depth).withColumns(
             {
                 "away": F.array_except("hops.src", F.array("root")),
                 "is_return_trip": length == routes.MIN_LENGTH,

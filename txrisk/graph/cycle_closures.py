@@ -17,15 +17,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import to_cents
-from txrisk.functions.structs import named, stacked
+from txrisk.functions.structs import stacked
 from txrisk.functions.times import HOUR
 from txrisk.graph import routes
 from txrisk.graph.cycle_census import MAX_CENSUS_DEPTH
 from txrisk.graph.edges import TransferGraph
-from txrisk.graph.lobes import closed_by_settled_pairs, lobes_of, other_pairs
+from txrisk.graph.halves import closed_by_settled_pairs, halves_of, other_pairs
+from txrisk.graph.wedges import Wedges
 from txrisk.operators.joins import lookup
 from txrisk.operators.ordering import earlier_aggregates
-from txrisk.session import materialize, materialize_measured
+from txrisk.session import materialize, materialize_measured, run_together
 
 # Below this share of new edges, narrowing the graph to their surroundings costs less than it saves.
 _FEW_NEW_EDGES = 0.05
@@ -41,17 +42,24 @@ def closing_edges(graph: TransferGraph, max_depth: int = 5, hours: float = 24.0)
     if graph.edges.where("is_new").count() < _FEW_NEW_EDGES * graph.size:
         graph = _surroundings(graph, max_depth)
     could_be_timely = F.array_max("hops.earliest") - F.array_min("hops.latest") < span
-    has_new = F.array_max("hops.newest").isNotNull()
-    loops = routes.find_loops(graph, max_depth, _link_times).where(could_be_timely)
+    has_new, is_whole = F.array_max("hops.newest").isNotNull(), F.lit(False).alias("is_half")
     if max_depth > MAX_CENSUS_DEPTH:
+        loops = routes.find_loops(graph, max_depth, _link_times).where(could_be_timely)
         chains = routes.chained(loops, max_depth, graph.busy, could_be_timely)
-        closed = _closed_on(loops.unionByName(chains).where(has_new), graph, max_depth, span)
+        closed = _closed_on(loops.unionByName(chains).where(has_new).select("hops", is_whole), graph, max_depth, span)
     else:
-        lobes = lobes_of(loops, max_depth, span, graph.busy)
-        listed = [loops.where(has_new), lobes.where(F.col("settled") & ~has_new), other_pairs(lobes, graph.busy)]
-        listed = reduce(DataFrame.union, [some.select("hops") for some in listed]).where(could_be_timely)
-        closed = materialize(_closed_on(listed, graph, max_depth, span))
-        closed = closed.drop("stops").unionByName(closed_by_settled_pairs(lobes, closed, graph.busy))
+        wedges = Wedges(graph, max_depth)
+        loops, wide = run_together(
+            graph.edges.sparkSession,
+            lambda: routes.as_routes(wedges.short_loops(), graph, _link_times).where(could_be_timely),
+            lambda: materialize(routes.with_hops(wedges.halves(), graph, _link_times).where(could_be_timely)),
+        )
+        halves = halves_of(routes.lobes_of(loops, max_depth), wide, span, graph.busy)
+        whole = loops.where(has_new).select("hops").union(other_pairs(halves, graph.busy).where(could_be_timely))
+        settled = halves.where("settled").select("hops", F.lit(True)).distinct()
+        counted = materialize(_closed_on(whole.select("hops", is_whole).union(settled), graph, max_depth, span))
+        paired = closed_by_settled_pairs(halves, counted.where("is_half"), graph.busy)
+        closed = counted.where("NOT is_half").select(*paired.columns).union(paired)
     return closed.dropna(subset="closer").groupBy("closer.edge_id", "closer.transaction_id").agg(
         F.sum("cycles").alias("cycles_closed"),
         F.min("length").alias("shortest_length"),
@@ -87,9 +95,9 @@ def _link_times(edges: DataFrame) -> DataFrame:
 
 
 def _closed_on(listed: DataFrame, graph: TransferGraph, max_depth: int, span: int) -> DataFrame:
-    """Per route (``stops``, ``length``) and ``closer``: the ``cycles`` that it closes, and their best ``total``.
+    """Per route (``accounts``, ``length``) and ``closer``: the ``cycles`` that it closes, and their best ``total``.
 
-    The closer is null for all edges that are not new.
+    The closer is null for all edges that are not new. A path that ``is_half`` a route is treated alike.
     """
     laid, most_uses = _edges_by_window(listed, graph, span)
     positions, slot = range(max_depth), F.col("slot")
@@ -114,8 +122,8 @@ def _closed_on(listed: DataFrame, graph: TransferGraph, max_depth: int, span: in
         total += F.when(is_other, F.get(amounts[link], rank)).otherwise(0)
     cycles = F.call_function("div", reduce(operator.mul, choices, F.col("uses").cast("long")), F.col("symmetry"))
     closer = F.when(F.col("is_new"), F.struct("edge_id", "transaction_id"))
-    closing = laid.select("stops", "sign", *named(closer=closer, cycles=cycles, total=total)).where("cycles > 0")
-    return closing.groupBy("stops", "closer", F.size("stops").alias("length")).agg(
+    closing = laid.withColumns({"closer": closer, "cycles": cycles, "total": total}).where("cycles > 0")
+    return closing.groupBy("accounts", "is_half", "closer", (F.size("accounts") - 1).alias("length")).agg(
         F.sum(F.col("sign") * F.col("cycles")).alias("cycles"), F.max("total").alias("total")
     )
 
@@ -129,7 +137,8 @@ def _edges_by_window(listed: DataFrame, graph: TransferGraph, span: int) -> tupl
     links = F.arrays_zip("hops.src", "hops.dst")
     shapes = listed.where(routes.is_walkable()).select(
         F.monotonically_increasing_id().alias("route"),
-        F.col("hops.src").alias("stops"),
+        "is_half",
+        routes.accounts().alias("accounts"),
         F.transform(links, lambda link: F.array_position(links, link).cast("int") - 1).alias("slots"),
         routes.per_hop(lambda _, earlier: earlier).alias("ranks"),
         routes.symmetry().alias("symmetry"),
@@ -140,8 +149,8 @@ def _edges_by_window(listed: DataFrame, graph: TransferGraph, span: int) -> tupl
     slot = F.col("slot")
     slots = shapes.withColumn("slot", F.explode(F.array_distinct("slots"))).withColumns(
         {
-            "src": F.col("stops")[slot],
-            "dst": F.col("stops")[(slot + 1) % F.size("stops")],
+            "src": F.col("accounts")[slot],
+            "dst": F.col("accounts")[slot + 1],
             "uses": F.size(F.filter("slots", lambda other: other == slot)),
         }
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.structs import named, stacked
@@ -88,6 +88,38 @@ class Wedges:
         )
         return credits.unionByName(self._refunds(), allowMissingColumns=True) if has_room else credits
 
+    def halves(self) -> DataFrame:
+        """The ``accounts`` of paths that pair up to every wide loop in exactly one way.
+
+        One of the two ``is_trip``: a plain wedge. The other is a wedge back, with the loop's self-transfer or
+        bridge if it has one. A bridge goes with the smaller of its two bundles, so a large one is not multiplied.
+        """
+
+        def along_the_links(*nodes: Column | str) -> Column:
+            return F.when(F.col("forward"), F.array(*nodes)).otherwise(F.array(*reversed(nodes)))
+
+        sizes = materialize(self._rows.groupBy(*BUNDLE).count())
+        opposite = sizes.select("root", ~F.col("forward"), "end", "count").toDF(*BUNDLE, "other")
+        nodes = along_the_links("root", "via", "target")
+        accounts, is_first = nodes["account"], nodes[0] < nodes[2]
+        spun = [
+            F.when(may_spin & (nodes[n]["self_transfers"] > 0), F.array_insert(accounts, n + 1, accounts[n]))
+            for n, may_spin in enumerate((is_first, F.lit(True), is_first))
+        ]
+        met = self._busy.join(self._rows, opposite, BUNDLE, "via", "left_semi")
+        met = met.select(F.explode(F.array_compact(F.array(F.when(is_first, accounts), *spun))).alias("accounts"))
+
+        bridges = self._stepped(sizes).withColumns({"foot": F.col("end"), "end": F.col("target.account")})
+        bridges = self._busy.join(bridges, opposite, BUNDLE, "foot").where("count < other OR count = other AND forward")
+        bridges = bridges.select("root", "forward", "foot", "target").toDF(*BUNDLE, "beyond")
+        bridged = self._busy.pair(self._rows, bridges, BUNDLE).where("via != beyond")
+        ways_back = met.union(bridged.select(along_the_links("root", "via", "target", "beyond")["account"]))
+
+        awaited = opposite.select(*BUNDLE).union(bridges.select("root", ~F.col("forward"), "beyond.account")).distinct()
+        trips = self._busy.join(self._rows, awaited, BUNDLE, "via", "left_semi").select(accounts, F.lit(True))
+        halves = ways_back.withColumn("is_trip", F.lit(False)).union(trips)
+        return halves.where(F.size("accounts") - 1 + routes.MIN_LENGTH <= self._max_depth)
+
     def _bridges(self, bundles: DataFrame, twins: DataFrame) -> DataFrame:
         """Per bundle and next account (``via``): the ways and best total of going there, and home in two hops.
 
