@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,8 +22,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 # Ids are stored as little-endian unsigned 32-bit numbers.
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 160 * 1024 * 1024
-_BYTES_PER_ENTRY = 120
+_REMEMBERED_BYTES = 32 * 1024 * 1024
 _WORDS_PER_CALL = 64
 _STOPS = ".,"
 
@@ -62,8 +62,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end = np.array([end_id], TOKEN_ID).tobytes()
         self._by_word = _splits_into_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {b"": self._end}
-        self._room = _REMEMBERED_BYTES
+        self._known = [pa.record_batch({"word": [b""], "ids": [self._end]})]
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -75,27 +74,30 @@ class Encoder:
             return pa.py_buffer(b"".join(encoded)), np.array(list(map(len, encoded))) // TOKEN_ID.itemsize
         words, text_ends = _words_and_ends(texts)
         words = words.dictionary_encode()
-        encoded = pa.array(self._recall(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        _, offsets, ids = encoded.take(words.indices).buffers()
-        return ids, np.diff(np.frombuffer(offsets, np.int64)[text_ends + 1], prepend=0) // TOKEN_ID.itemsize
-
-    def _recall(self, words: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        unknown = [word for word, ids in zip(words, encoded) if ids is None]
-        learned = dict(self._learn(unknown))
-        if self._room > 0:
-            self._known |= learned
-            self._room -= sum(map(len, learned)) + sum(map(len, learned.values())) + _BYTES_PER_ENTRY * len(learned)
-        return [learned[word] if ids is None else ids for word, ids in zip(words, encoded)]
-
-    def _learn(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        _, offsets, ids = self._recall(words.dictionary).take(words.indices).buffers()
+        return ids, np.diff(np.frombuffer(offsets, np.int32)[text_ends + 1], prepend=0) // TOKEN_ID.itemsize
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the distinct ``words``. New ones are remembered while there is room."""
+        places = pc.index_in(pa.chunked_array([known["word"] for known in self._known]), words)
+        ids, start = [], 0
+        for known in self._known:
+            ids.append(known["ids"].filter(places.slice(start, len(known)).is_valid().combine_chunks()))
+            start += len(known)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        learned = pa.record_batch({"word": (new := words.take(missing)), "ids": self._learn(new)})
+        if len(new) and sum(known.nbytes for known in self._known) < _REMEMBERED_BYTES:
+            self._known.append(learned)
+        return pa.concat_arrays([*ids, learned["ids"]]).take(np.argsort(np.append(found, missing)))
+
+    def _learn(self, words: pa.Array) -> pa.Array:
         """Encode several words a call, and tell their ids apart by the bytes that the tokens cover."""
-        texts = [word.decode() for word in words]
-        calls = [self._ids(texts[start : start + _WORDS_PER_CALL]) for start in range(0, len(texts), _WORDS_PER_CALL)]
+        texts, starts = words.view(pa.string()), range(0, len(words), _WORDS_PER_CALL)
+        calls = [self._ids(texts.slice(start, _WORDS_PER_CALL).to_pylist()) for start in starts]
         ids = np.concatenate([np.empty(0, TOKEN_ID), *calls])
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(list(map(len, words))), side="right")
-        ends, packed = (ends * TOKEN_ID.itemsize).tolist(), ids.tobytes()
-        return zip(words, [packed[start:end] for start, end in zip([0, *ends], ends)])
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(pc.binary_length(words)), side="right")
+        return _runs_of(pa.py_buffer(ids), ends)
 
     def _ids(self, text: str | list[str]) -> np.ndarray:
         is_split = isinstance(text, list)
@@ -115,8 +117,8 @@ def _splits_into_words(definition: dict) -> bool:
 
 def _words_and_ends(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut before spaces and stops, where that is safe. An empty word ends each text; also tell where."""
-    _, offsets, data = pa.concat_arrays([texts.cast(pa.large_binary())]).buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    _, offsets, data = pa.concat_arrays([texts.cast(pa.binary())]).buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1)
     letters = np.frombuffer(data, np.uint8, offsets[-1])
     may_cut = np.append(reduce(operator.or_, [letters == mark for mark in f" {_STOPS}".encode()]), False)
     may_cut[offsets] = False
@@ -127,8 +129,8 @@ def _words_and_ends(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
     marks = marks[is_letter | (is_visible & (letters[marks] == ord(" ")))]
     starts = np.concatenate([marks, np.unique(offsets)[:-1], offsets[1:]])
-    cuts = np.append(np.sort(starts, kind="stable"), offsets[-1])
-    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(cuts), data])
+    cuts = np.append(np.sort(starts, kind="stable"), offsets[-1]).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(cuts), data])
     return words, np.flatnonzero(np.diff(cuts) == 0)
 
 
@@ -137,13 +139,18 @@ def _pieces(doc_ids: pa.Array, ids: pa.Buffer, sizes: np.ndarray, capacity: int)
     owner, piece = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
     end = sizes[owner] - (counts[owner] - 1 - piece) * capacity
     start = np.maximum(end - capacity, 0)
-    offsets = pa.array(np.append(0, np.cumsum(end - start)) * TOKEN_ID.itemsize, pa.int32())
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owner),
             "piece": piece.astype(np.int32),
             "start": start,
             "length": end - start,
-            "ids": pa.Array.from_buffers(pa.binary(), len(piece), [None, offsets.buffers()[1], ids]),
+            "ids": _runs_of(ids, np.cumsum(end - start)),
         }
     )
+
+
+def _runs_of(ids: pa.Buffer, ends: np.ndarray) -> pa.Array:
+    """``ids`` as binary values that end after so many of them."""
+    offsets = pa.array(np.append(0, ends) * TOKEN_ID.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets.buffers()[1], ids])
