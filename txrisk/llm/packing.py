@@ -62,9 +62,10 @@ def pack(pieces: DataFrame, capacity: int, settings: PackingSettings = PackingSe
         return alone
 
     ranked = number_rows(short, ["length", "draw", "key"], "rank")
-    places = ranked.join(_sequences_by_rank(pieces.sparkSession, histogram, capacity, settings), "rank")
+    # These sides have a row per piece, though their estimated size is small enough to be broadcast.
+    places = ranked.join(_sequences_by_rank(pieces.sparkSession, histogram, capacity, settings).hint("merge"), "rank")
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("rank")))
-    places = places.select("key", "sequence_id", (filled - F.col("length")).alias("offset"))
+    places = places.select("key", "sequence_id", (filled - F.col("length")).alias("offset")).hint("shuffle_hash")
     return alone.union(rows.where(is_short).join(places, "key").select("piece.*", "sequence_id", "offset"))
 
 
