@@ -49,6 +49,7 @@ def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) ->
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
         weightCol="weight",
         seed=settings.seed,
     )
