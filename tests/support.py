@@ -61,10 +61,10 @@ def failing_write(table_name: str, at_call: int = 1, after_writing: bool = False
     """Make one append to the named table fail, as if the job had died just before or after it."""
     append, calls = Table.append, itertools.count(1)
 
-    def unreliable(table: Table, rows: DataFrame, batch: str | None = None) -> None:
+    def unreliable(table: Table, rows: DataFrame, batch: str | None = None, **notes: Any) -> None:
         fails = table.path.endswith(table_name) and next(calls) == at_call
         if after_writing or not fails:
-            append(table, rows, batch)
+            append(table, rows, batch, **notes)
         if fails:
             raise OSError("made-up failure")
 

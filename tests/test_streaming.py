@@ -49,10 +49,13 @@ from txrisk.streaming.replay import record_deliveries, stage_replay
 from txrisk.streaming.topic_tools import TopicArchive, TopicMonitor, publish_history
 
 
+def the_failure():
+    return pytest.raises((StreamingQueryException, OSError), match="made-up failure")
+
+
 def crash_and_resume(job, table_name, after_writing=True):
     """Run ``job``, let it die at its second write to a table, and run it again."""
-    failure = pytest.raises((StreamingQueryException, OSError), match="made-up failure")
-    with failing_write(table_name, 2, after_writing), failure:
+    with failing_write(table_name, 2, after_writing), the_failure():
         job()
     return job()
 
@@ -134,12 +137,12 @@ def test_every_job_carries_on_after_a_crash_and_a_compaction(spark, tmp_path):
         run_together(spark, dashboard, *[partial(job.run, drain=True) for job in jobs])
         return jobs
 
-    with failing_write("/edges", at_call=2), pytest.raises(StreamingQueryException):
+    with failing_write("/edges", at_call=2), the_failure():
         consume(old, alert_lines=alert_path)
     mark = {"scan_id": 1, "transaction_id": "t002", "graph_pattern": "ring"}
     Stores(spark, old).confirm_alerts(frame(spark, schemas.PATTERN_MARKS, [mark]))
     follow(old)
-    with failing_write("quarantine"), pytest.raises(OSError):
+    with failing_write("quarantine"), the_failure():
         compact_stores(spark, old, new, alert_lines=alert_path)
     stores = compact_stores(spark, old, new, alert_lines=alert_path)
     consume(new)
@@ -164,7 +167,7 @@ def test_a_live_consumer_shows_its_work_and_reads_each_message_once(spark, tmp_p
     topic, shown = topic_of(spark, tmp_path, messages, per_batch=3), []
     options = {"alert_source": "label", "sinks": (), "rules": Rules(), "feed": consumer.Feed(2, shown.append)}
     start = partial(consumer.consume, spark, topic, str(tmp_path / "stores"), interval_seconds=0, **options)
-    with failing_write("feed", at_call=2), pytest.raises(StreamingQueryException):
+    with failing_write("feed", at_call=2), the_failure():
         start(drain=True)
     caplog.clear()
     with caplog.at_level("INFO", "txrisk"):
@@ -271,7 +274,7 @@ def test_senders_enter_and_leave_the_burst_watch_list(spark, tmp_path):
     edges = [edge(n, src, "B", event_time=age and ago(minutes=age)) for n, (src, age) in enumerate(minutes_ago)]
     edges.append(edge(8, "timeless", "B", transaction_id="t003", event_time=ago(minutes=1)))
     watch = BurstWatch(spark, stores_with_edges(spark, tmp_path, edges, per_batch=4).root, threshold=2)
-    with failing_write("watch_list", at_call=2), pytest.raises(StreamingQueryException):
+    with failing_write("watch_list", at_call=2), the_failure():
         watch.run(drain=True)
     assert column(watch.read(), "account_id") == ["leaves"]
     watch.run(drain=True)
