@@ -99,14 +99,14 @@ def test_the_consumer_scores_like_a_batch_and_resumes_between_its_writes(spark,
     messages += [message(12, "{cut"), message(13, tx_type="refund")]
     messages += [message(14, transaction_id="t001", **drained), message(15, **drained)]
     topic, stores = topic_of(spark, tmp_path, messages, per_batch=8), Stores(spark, str(tmp_path / "stores"))
-    sinks = (*consumer.ALL_STORES, consumer.model_scores)
+    options = {"sinks": (*consumer.ALL_STORES, consumer.model_scores), "feed": consumer.Feed(), "drain": True}
     crash_and_resume(
-        lambda: consumer.consume(spark, topic, stores.root, model_path, alert_source="label", sinks=sinks, drain=True),
+        lambda: consumer.consume(spark, topic, stores.root, model_path, alert_source="label", **options),
         "/alerts",
         after_writing=False,
     )
     transfers = featurize(clean(decode_messages(frame(spark, schemas.TOPIC_MESSAGES, messages))))
-    batch_votes = ModelBundle.load(spark, model_path).vote(transfers)
+    batch_votes = ModelBundle.load(spark, model_path).vote(transfers).withColumn("feed_position", F.col("seq"))
     assert_same_rows(stores.scores.read(), batch_votes.select(*stores.scores.schema.names))
     assert stores.transactions.read().count() == stores.edges.read().count() == 12
     assert column(stores.read_edges().where("is_fraud"), "transaction_id") == ["t015"]
