@@ -48,6 +48,29 @@ LAYOUTS = {
         "<table><tr><td>a<td><table><tr><td>b<td>c<tr><td>dd<td>e</table><tr hidden><td>f",
         "a  b   c\n   dd  e",
     ),
+    "style sheet": (
+        "<i class='x off'>no</i>a<i id=k>no</i><U>no</U><i class=OFF>b</i>"
+        "<style>@import 'more.css'; .off, /* i, */ #k, U {color: red; DISPLAY: none}</style>",
+        "ab",
+    ),
+    "cascade": (
+        "<style>#k{display:inline} .off{display:none} .on{display:inline} u{display:none!important;display:inline}"
+        "</style><i class=off id=k>a</i><i class='on off'>b</i><i class=off style='display:inline'>c</i>"
+        "<u id=k style='display:inline'>no</u>",
+        "abc",
+    ),
+    "layout by sheet": (
+        "<style>b{display:block} .code{white-space:pre} .off{visibility:hidden}</style>"
+        "a<b>b</b><i class=code>c  d</i><table><tr class=off><td>no<tr><td>e",
+        "a\nb\nc  d\n\ne",
+    ),
+    "doubtful rules": (
+        "<style>body, .tab, .wide {display:none} nav > .tab.open {display:inline} .fade {opacity:0}"
+        "@media (min-width: 9em) {.wide {display:inline} u {display:none}}</style>"
+        "<style media=print>s {display:none}</style><template><style>q {display:none}</style></template>"
+        "<i class='tab open'>a</i><i class=wide>b</i><u>c</u><s>d</s><q>e</q><i class=fade>f</i>",
+        "abcdef",
+    ),
     "cut off": ("a<div class='b", "a"),
 }
 
@@ -97,6 +120,13 @@ def test_endless_nesting_and_repetition_stay_cheap(unit):
     assert time.process_time() - started < 5
 
 
+@pytest.mark.parametrize("unit", ["{", "}", "/*", "a", ",{display:x}", ".a{display:inline}", ".a .a{display:block}"])
+def test_endless_style_sheets_stay_cheap(unit):
+    started = time.process_time()
+    assert render(f"<style>{unit * 20_000}</style>" + "<i class=a>x</i>" * 5_000)[1] == "x" * 5_000
+    assert time.process_time() - started < 5
+
+
 def test_odd_pages_keep_their_rows_and_other_columns(spark):
     rows = [(1, "<title>A &amp;\n b</title>c"), (1, "<title>A &amp;\n b</title>c"), (None, None), (2, "")]
     pages = spark.createDataFrame(rows, "page_id long, html string").withColumns({"text": F.lit(0), "tag": F.lit(7)})

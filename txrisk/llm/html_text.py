@@ -1,7 +1,7 @@
 """The visible text of web pages, laid out as a text browser would show it.
 
-Nothing is judged to be boilerplate: menus and footers stay. Only a page's own markup and inline styles
-decide what is hidden; style sheets and scripts are not run.
+Nothing is judged to be boilerplate: menus and footers stay. Only a page's own markup and styles decide
+what is hidden; linked style sheets are not fetched and scripts are not run.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.llm.html_styles import HIDING, apply_styles
 from txrisk.llm.html_tree import BLOCKS, HEADINGS, LISTS, ROW_GROUPS, Element, parse_html
 from txrisk.llm.rows import whole_text
 
@@ -56,7 +57,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def render(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
-    root, title = parse_html(html)
+    root, title, sheets = parse_html(html)
+    apply_styles(root, sheets)
     return title, "\n".join(_Flow().lines_of(root, visible=True, verbatim=False))
 
 
@@ -74,8 +76,8 @@ class _Flow:
         return [line.rstrip() for line in "".join(self._parts).split("\n")]
 
     def _show(self, element: Element, visible: bool, verbatim: bool) -> None:
-        tag, style = element.tag, _style(element)
-        if _is_removed(element, style):
+        tag, style = element.tag, element.style
+        if _is_removed(element):
             return
         visible = _is_visible(style, visible)
         verbatim = style.get("white-space", "pre" if verbatim or tag in _PREFORMATTED else "normal").startswith("pre")
@@ -140,17 +142,10 @@ class _Flow:
         self._breaks, self._space, self._marked_indent = 0, False, ""
 
 
-def _style(element: Element) -> dict[str, str]:
-    if "style" not in element.attributes:
-        return {}
-    declarations = (part.partition(":") for part in element.attributes["style"].lower().split(";"))
-    return {name.strip(): value.partition("!")[0].strip() for name, _, value in declarations}
-
-
-def _is_removed(element: Element, style: dict[str, str]) -> bool:
+def _is_removed(element: Element) -> bool:
     """Whether neither the element nor anything in it is shown."""
     is_closed = element.tag == "dialog" and "open" not in element.attributes
-    is_styled_away = style.get("display") == "none" or style.get("opacity") in ("0", "0.0", "0%")
+    is_styled_away = any(element.style.get(feature) in HIDING[feature] for feature in ("display", "opacity"))
     return element.tag in _NEVER_SHOWN or "hidden" in element.attributes or is_closed or is_styled_away
 
 
@@ -176,8 +171,8 @@ def _number(element: Element, attribute: str, default: int) -> int:
 def _table_parts(parent: Element, visible: bool) -> Iterator[tuple[Element, bool]]:
     """The captions and rows of a table, or the cells of a row, each with its visibility."""
     for part in parent.children:
-        if not _is_removed(part, style := _style(part)):
-            shown = part, _is_visible(style, visible)
+        if not _is_removed(part):
+            shown = part, _is_visible(part.style, visible)
             yield from _table_parts(*shown) if part.tag in ROW_GROUPS else [shown]
 
 

@@ -6,6 +6,7 @@ import re
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 # Groups of elements, as the HTML standard defines them.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -47,11 +48,20 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
+    style: dict[str, str] = field(default_factory=dict)
 
 
-def parse_html(html: str) -> tuple[Element, str | None]:
-    """The tree of any text, however broken, and its first title. Time is linear in its length."""
-    builder, position, title = _Builder(), 0, None
+class Page(NamedTuple):
+    """A page's tree, its first title, and the style sheets that it holds."""
+
+    root: Element
+    title: str | None
+    sheets: list[str]
+
+
+def parse_html(html: str) -> Page:
+    """Read any text, however broken. Time is linear in its length."""
+    builder, position, title, sheets = _Builder(), 0, None, []
     html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
     while markup := _MARKUP.search(html, position):
         builder.add(_decoded(html[position : markup.start()]))
@@ -63,16 +73,19 @@ def parse_html(html: str) -> tuple[Element, str | None]:
             continue
         written = _ATTRIBUTE.findall(markup["attributes"])
         element = Element(tag, {name.lower(): "".join(value) for name, *value in reversed(written)})
-        is_empty = tag in _VOID or (markup["attributes"].endswith("/") and (tag in _FOREIGN or builder.is_foreign()))
+        is_empty = tag in _VOID or (markup["attributes"].endswith("/") and (tag in _FOREIGN or builder.is_in(_FOREIGN)))
         if tag in _RAW_TEXT_ENDS and not is_empty:
             end = _RAW_TEXT_ENDS[tag].search(html, position)
             text, position = html[position : end.start()], end.end()
             element.children.append(_decoded(text) if tag in _ESCAPABLE_TEXT else text)
-            if tag == "title" and title is None and not builder.is_foreign():
+            if tag == "title" and title is None and not builder.is_in(_FOREIGN):
                 title = " ".join(element.children[0].split())
+            elif tag == "style" and not builder.is_in({"template"}):
+                media = element.attributes.get("media", "").strip().lower()
+                sheets.append(text if media in ("", "all", "screen") else f"@media {{{text}}}")
         builder.start(element, stays_open=not is_empty and tag not in _RAW_TEXT_ENDS)
     builder.add(_decoded(html[position:]))
-    return builder.root, title
+    return Page(builder.root, title, sheets)
 
 
 def _decoded(text: str) -> str:
@@ -86,8 +99,8 @@ class _Builder:
         self.root = Element("body")
         self._open = [self.root]
 
-    def is_foreign(self) -> bool:
-        return any(element.tag in _FOREIGN for element in self._open)
+    def is_in(self, tags: Collection[str]) -> bool:
+        return any(element.tag in tags for element in self._open)
 
     def add(self, node: Element | str) -> None:
         """Append to the current element. What strays between a table's cells goes in front of the table."""
