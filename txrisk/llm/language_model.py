@@ -32,7 +32,7 @@ from txrisk.llm.parcels import PARCELS, Post, pack, unpack_all
 from txrisk.llm.rows import whole_text
 from txrisk.llm.seating import Restaurants
 from txrisk.llm.vocabulary import Numbering, Vocabulary, with_facts
-from txrisk.llm.words import combined, places_of, portions
+from txrisk.llm.words import combined, places_of, portions, send_in_portions
 from txrisk.session import as_table, in_session, iteration_session, materialize, partitions_for
 
 _NO_ID = np.iinfo(np.int64).min
@@ -106,6 +106,7 @@ class LanguageModel:
         """Fit to the whole ``text`` of every row, repeated ones included. A null text is just a boundary."""
         texts = docs.select(whole_text().alias("text"))
         texts = in_session(iteration_session(docs.sparkSession, _measure(docs)[1]), texts)
+        send_in_portions(texts.sparkSession)
         vocabulary = Vocabulary.of(texts, settings.head_words)
         loads = np.zeros(max(1, math.ceil(vocabulary.tokens / settings.shard_tokens)))
         shards = as_table(_count_pairs(texts, vocabulary, len(loads), settings), _SHARDS_PER_FILE)
@@ -136,6 +137,7 @@ class LanguageModel:
         fitted on nothing gives every token probability 1.
         """
         spark, vocabulary, settings = docs.sparkSession, self.vocabulary, self.settings
+        send_in_portions(spark)
         rows, tokens = _measure(docs)
         # A shard that is asked too much, say about one very common pair, is copied to several tasks.
         shares = (self.loads + 1) / (self.loads + 1).sum()

@@ -10,10 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 # A task's working memory is a multiple of this, or of its longest text.
 PORTION_BYTES = 4 * 1024 * 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„…–—"
 
 
@@ -26,10 +28,21 @@ class Words(NamedTuple):
     counts: np.ndarray
 
 
+def send_in_portions(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a portion at a time, unless the session has chosen a size itself.
+
+    By default a batch may reach 64 MB, and each task holds it several times over outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, PORTION_BYTES)
+
+
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
-    """Cut ``texts`` into runs of whole texts that hold about ``size`` bytes."""
-    starts = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64) // size
-    cuts = np.flatnonzero(np.diff(starts, prepend=-1)).tolist()
+    """Cut ``texts`` into even runs of whole texts that hold about ``size`` bytes."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
+    in_all = int(ends.max(initial=1))
+    runs = (ends - 1) * max(1, round(in_all / size)) // in_all
+    cuts = np.flatnonzero(np.diff(runs, prepend=-1)).tolist()
     return map(slice, cuts, [*cuts[1:], len(texts)])
 
 
