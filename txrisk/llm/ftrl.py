@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import total
 from txrisk.llm.rows import whole_text
-from txrisk.llm.words import portions
+from txrisk.llm.words import portions, send_in_portions
 
 # The size of every model, and so of all that is collected or broadcast.
 BUCKETS = 2**18
@@ -74,6 +74,7 @@ class LinearClassifier:
 
     def score(self, docs: DataFrame) -> Column:
         """The probability of label 1 for the texts of ``docs``, from a sparse dot product."""
+        send_in_portions(docs.sparkSession)
         featurize, weights = self.featurize, docs.sparkSession.sparkContext.broadcast(self.weights)
 
         @F.arrow_udf("double")
@@ -96,6 +97,7 @@ def bag(rows: np.ndarray, hashes: np.ndarray) -> Features:
 
 def fit_classifier(examples: DataFrame, featurize: Featurizer, settings: FtrlSettings) -> LinearClassifier:
     """Fit to non-null ``text`` and ``label``, a probability. Without examples, every score is 0.5."""
+    send_in_portions(examples.sparkSession)
     size = examples.agg(total(F.octet_length("text") + _BYTES_PER_EXAMPLE)).first()[0]
     shards = max(1, math.ceil(size / _SHARD_BYTES))
     dealt = examples.select("text", "label", F.xxhash64(F.lit(settings.seed), *examples.columns).alias("draw"))

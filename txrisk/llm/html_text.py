@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from txrisk.llm.html_styles import HIDING, apply_styles
 from txrisk.llm.html_tree import BLOCKS, HEADINGS, LISTS, ROW_GROUPS, Element, parse_html
 from txrisk.llm.rows import whole_text
+from txrisk.llm.words import send_in_portions
 
 # Groups of elements by how browsers show them by default.
 _NEVER_SHOWN = frozenset(
@@ -51,6 +52,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
         fields = pa.struct({"title": pa.string(), "text": pa.string()})
         return pa.array([render(html.as_py()) for html in htmls], fields)
 
+    send_in_portions(pages.sparkSession)
     page = rendered(whole_text("html"))
     return pages.withColumns({"title": page["title"], "text": page["text"]}).drop("html")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from txrisk.llm.rows import whole_text
-from txrisk.llm.words import portions, ranges
+from txrisk.llm.words import portions, ranges, send_in_portions
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 # Ids are stored as little-endian unsigned 32-bit numbers.
@@ -34,6 +34,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     A null or empty text is the end id alone. Every row is cut on its own, whatever its id. The file, in
     the format of the ``tokenizers`` library, is read where this function is called.
     """
+    send_in_portions(docs.sparkSession)
     # A reused Python worker keeps a broadcast's value, and with it the encoder and the words it knows.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 

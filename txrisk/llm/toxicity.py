@@ -21,7 +21,7 @@ from txrisk.llm.ftrl import Features, FtrlSettings, LinearClassifier, bag, fit_c
 from txrisk.llm.label_model import LabelModel
 from txrisk.llm.rows import labelled_sample, whole_text
 from txrisk.llm.voters import LEXICONS, PATTERNS, Panel, assemble_panel, bare_words
-from txrisk.llm.words import hashes, portions
+from txrisk.llm.words import hashes, portions, send_in_portions
 
 # At most two to this power vote patterns exist, and only their counts are collected.
 MAX_VOTERS = 22
@@ -69,6 +69,7 @@ def fit_toxicity(
     null labels and ids with both labels count as unlabelled. Rows without an id vote but are not sampled,
     and a repeated id is sampled once. With nothing to sample, every text scores 0.5.
     """
+    send_in_portions(docs.sparkSession)
     docs = docs.select("doc_id", whole_text().alias("text"))
     everything = docs.select("doc_id", F.lit(0).alias("label"))
     sample = partial(labelled_sample, docs, limit=settings.max_examples)
