@@ -58,6 +58,14 @@ def test_a_clear_text_overrules_its_declared_source_and_an_empty_one_does_not(sp
     assert min(between[:2]) > 0.25 > between[2]
 
 
+def test_every_source_of_a_long_tail_gets_its_own_target(spark):
+    lengths = [400 if number % 10 == 0 else 40 + number for number in range(70)]
+    rows = [(number, f"w{number:02d} " * length, f"s{number:02d}") for number, length in enumerate(lengths)]
+    plan, weights = records(plan_source_mix(documents(spark, rows)), "doc_id"), np.sqrt(lengths)
+    assert [row["domain"] for row in plan] == [source for _, _, source in rows]
+    assert expected_tokens(plan) == pytest.approx(weights / weights.sum() * sum(lengths), rel=1e-3)
+
+
 def test_targets_out_of_reach_end_at_the_bounds(spark, caplog):
     memberships = spark.createDataFrame([(1, 0, 1, 100, [0.8, 0.2]), (2, 0, 2, 50, [0.0, 1.0])], MEMBERSHIPS)
     rated = fit_rates(memberships, [1, 0], MixSettings(budget=1000, max_rate=2))

@@ -10,8 +10,8 @@ Tokens are words between ASCII white space.
 
 from __future__ import annotations
 
+import json
 import logging
-import operator
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from txrisk.functions.numbers import total
 from txrisk.functions.structs import evaluated_once
 from txrisk.llm.rows import IDENTITY, identity, uniform, whole_text, with_copies
-from txrisk.session import materialize, materialize_measured
+from txrisk.session import materialize
 
 log = logging.getLogger(__name__)
 
-# Together these bound the classifier's table, which is broadcast, at about 8 MB.
-MAX_DOMAINS = 64
+# Together these bound the table that one pass over the texts broadcasts at about 8 MB. More domains take more passes.
+DOMAINS_PER_PASS = 64
 WORD_BUCKETS = 2**14
 
 _POOLED_SHARE = 0.2
@@ -53,10 +53,11 @@ class MixSettings:
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """Multinomial naive Bayes over hashed words: the ``domains``, and each bucket's log likelihood in them."""
+    """Multinomial naive Bayes over hashed words: the ``domains``, their words in all, and by bucket and domain."""
 
     domains: tuple[str, ...]
-    likelihoods: DataFrame
+    sizes: tuple[float, ...]
+    counts: DataFrame
 
     @classmethod
     def fit(cls, labelled: DataFrame, domains: Iterable[str], examples_per_domain: int = 1000) -> DomainClassifier:
@@ -66,25 +67,16 @@ class DomainClassifier:
         pooled words of all others.
         """
         domains = tuple(domains)
-        if not 1 <= len(domains) <= MAX_DOMAINS:
-            raise ValueError(f"A mix takes 1 to {MAX_DOMAINS} domains")
-        numbers, domain = range(len(domains)), F.col("domain")
+        if not domains:
+            raise ValueError("A mix takes at least one domain")
+        domain = F.col("domain")
         examples = labelled.select("text", _number_among(domains, "domain").alias("domain")).where(domain >= 0)
-        sizes = examples.agg(F.array(*[F.count_if(domain == number) for number in numbers])).first()[0]
-        examples = examples.where(uniform(0, "text") * F.lit(sizes)[domain] < examples_per_domain)
+        available = _constants(_domain_totals(examples, F.lit(1), len(domains)))[domain]
+        examples = examples.where(uniform(0, "text") * available < examples_per_domain)
 
         words = examples.select("domain", F.explode(_words()).alias("word")).where("word != ''")
-        cells = words.groupBy(_bucket().alias("bucket"), "domain").count()
-        counts = cells.groupBy("bucket").agg(
-            *[total(F.when(domain == number, F.col("count"))).alias(f"in_{number}") for number in numbers]
-        )
-        counts, totals = materialize_measured(counts, **{name: total(name) for name in counts.columns[1:]})
-        pooled = _sum(map(F.col, totals)) / max(sum(totals.values()), 1)
-        smoothed = {
-            name: F.log(_POOLED_SHARE * pooled + (1 - _POOLED_SHARE) * (F.col(name) / size if size else pooled))
-            for name, size in totals.items()
-        }
-        return cls(domains, counts.withColumns(smoothed))
+        counts = materialize(words.groupBy(_bucket().alias("bucket"), "domain").count())
+        return cls(domains, tuple(_domain_totals(counts, F.col("count"), len(domains))), counts)
 
     def memberships(
         self, docs: DataFrame, declared: str | None = None, trust: float = 0.9, evidence_words: int = 32
@@ -99,22 +91,14 @@ class DomainClassifier:
         claimed = _number_among(self.domains, declared) if declared else F.lit(-1)
         words = docs.select(*identity(), claimed.alias("claimed"), _words().alias("words"))
         words = words.select(*IDENTITY, "claimed", F.posexplode("words").alias("position", "word"))
-        evidence = (
-            words.withColumn("bucket", F.when(F.col("word") != "", _bucket()))
-            .join(F.broadcast(self.likelihoods), "bucket", "left")
-            .groupBy(*IDENTITY)
-            .agg(
-                F.count_if(F.col("position") == 0).alias("rows"),
-                F.count("bucket").alias("words"),
-                F.max("claimed").alias("claimed"),
-                *[total(f"in_{number}").alias(f"in_{number}") for number in numbers],
-            )
-            .withColumn("n_tokens", F.expr("words DIV rows"))
-        )
+        words = words.withColumn("bucket", F.when(F.col("word") != "", _bucket()))
+        blocks = [numbers[first : first + DOMAINS_PER_PASS] for first in numbers[::DOMAINS_PER_PASS]]
+        evidence = _end_to_end([self._evidence(words, block) for block in blocks])
+        evidence = evidence.withColumn("n_tokens", F.expr("words DIV rows"))
         weight = F.least("n_tokens", F.lit(evidence_words)) / F.greatest("words", F.lit(1))
         head_start = F.log(F.lit(1 + len(numbers) * trust / (1 - trust)))
         logits = F.transform(
-            F.array(*[f"in_{number}" for number in numbers]),
+            "fits",
             lambda fit, number: weight * fit + F.when(F.col("claimed") == number, head_start).otherwise(0),
         )
         columns = [*IDENTITY, "rows", "n_tokens"]
@@ -126,16 +110,34 @@ class DomainClassifier:
             .select(*columns, F.transform("odds", lambda odds: odds / F.col("all_odds")).alias("posterior"))
         )
 
+    def _evidence(self, words: DataFrame, numbers: range) -> DataFrame:
+        """Per identity: its counts, and as ``fits`` the log likelihood of its words in each of these domains."""
+        scored = words.join(F.broadcast(self._likelihoods(numbers)), "bucket", "left")
+        return scored.groupBy(*IDENTITY).agg(
+            F.count_if(F.col("position") == 0).alias("rows"),
+            F.count("bucket").alias("words"),
+            F.max("claimed").alias("claimed"),
+            F.array(*[total(f"in_{number}") for number in numbers]).alias("fits"),
+        )
+
+    def _likelihoods(self, numbers: range) -> DataFrame:
+        """Each bucket's log likelihood in these domains, smoothed with the pooled words of all domains."""
+        pooled, smoothed = total("count") / max(sum(self.sizes), 1), []
+        for number in numbers:
+            size = self.sizes[number]
+            own = total(F.when(F.col("domain") == number, F.col("count"))) / size if size else pooled
+            smoothed.append(F.log(_POOLED_SHARE * pooled + (1 - _POOLED_SHARE) * own).alias(f"in_{number}"))
+        return self.counts.groupBy("bucket").agg(*smoothed)
+
 
 def tempered_weights(docs: DataFrame, source: str = "source", exponent: float = 0.5) -> dict[str, float]:
     """Target weights that flatten the corpus: each source's bytes of text to the power ``exponent``.
 
-    The ``MAX_DOMAINS`` largest sources become domains. Documents of any other, or of none, stay in the
-    mix and belong to the domains that their texts resemble.
+    Every source with any text becomes a domain. Documents without a source stay in the mix and belong to
+    the domains that their texts resemble.
     """
     sizes = docs.groupBy(F.col(source).cast("string").alias("domain")).agg(total(F.octet_length("text")).alias("size"))
-    largest = sizes.where("domain IS NOT NULL AND size > 0").orderBy(F.desc("size"), "domain").take(MAX_DOMAINS)
-    return {domain: size**exponent for domain, size in sorted(largest)}
+    return {domain: size**exponent for domain, size in sorted(sizes.where("domain IS NOT NULL AND size > 0").collect())}
 
 
 def fit_rates(memberships: DataFrame, weights: Sequence[float], settings: MixSettings = MixSettings()) -> DataFrame:
@@ -147,10 +149,8 @@ def fit_rates(memberships: DataFrame, weights: Sequence[float], settings: MixSet
     """
     if min(weights) < 0 or not sum(weights) > 0:
         raise ValueError("Weights must not be negative, and one must be positive")
-    shares = [F.col("posterior")[number] for number in range(len(weights))]
-    expected = F.array(*[total(F.col("rate") * F.col("rows") * F.col("n_tokens") * share) for share in shares])
-    rated, measured = materialize_measured(memberships.withColumn("rate", F.lit(1.0)), supplies=expected)
-    supplies = measured["supplies"]
+    rated = materialize(memberships.withColumn("rate", F.lit(1.0)))
+    supplies = _expected_tokens(rated, len(weights))
     if sum(supplies):
         targets = _targets(supplies, weights, settings)
         start = min(sum(targets) / sum(supplies), settings.max_rate)
@@ -160,11 +160,11 @@ def fit_rates(memberships: DataFrame, weights: Sequence[float], settings: MixSet
             if _within(totals, targets, margins):
                 break
             excess = [supply and (have - want) / supply for have, want, supply in zip(totals, targets, supplies)]
-            moved = F.col("rate") - _sum(map(operator.mul, shares, excess))
+            moved = F.col("rate") - _posterior_mean(excess)
             rated = rated.withColumn("rate", F.greatest(F.lit(0.0), F.least(moved, F.lit(float(settings.max_rate)))))
             if step % _STEPS_PER_CHECKPOINT == 0:
                 rated = materialize(rated)
-            before, totals = totals, rated.agg(expected).first()[0]
+            before, totals = totals, _expected_tokens(rated, len(weights))
             if _within(totals, before, [margin / settings.max_steps for margin in margins]):
                 break
         if not _within(totals, targets, margins):
@@ -189,7 +189,7 @@ def plan_mix(
     memberships = DomainClassifier.fit(labelled, weights).memberships(docs, declared)
     likeliest = F.array_position("posterior", F.array_max("posterior")).cast("int")
     planned = fit_rates(memberships, list(weights.values()), settings)
-    return planned.withColumn("domain", F.element_at(F.lit(list(weights)), likeliest))
+    return planned.withColumn("domain", F.element_at(_constants(weights, "string"), likeliest))
 
 
 def mix_sources(docs: DataFrame, source: str = "source", settings: MixSettings = MixSettings()) -> DataFrame:
@@ -212,13 +212,50 @@ def _targets(supplies: Sequence[float], weights: Sequence[float], settings: MixS
     return [budget * share for share in shares]
 
 
+def _end_to_end(passes: Sequence[DataFrame]) -> DataFrame:
+    """One row per identity with the ``fits`` of all passes. They run in turn, so one broadcast is in use at a time."""
+    if len(passes) == 1:
+        return passes[0]
+    parts = [materialize(part).withColumn("part", F.lit(number)) for number, part in enumerate(passes)]
+    fits = F.flatten(F.sort_array(F.collect_list(F.struct("part", "fits")))["fits"]).alias("fits")
+    return reduce(DataFrame.union, parts).groupBy(*IDENTITY, "rows", "words", "claimed").agg(fits)
+
+
+def _expected_tokens(rated: DataFrame, domains: int) -> list[float]:
+    """Each domain's tokens at the present rates. A few domains are summed faster as columns than as rows."""
+    drawn = rated.selectExpr("rate * rows * n_tokens AS drawn", "posterior")
+    if domains <= DOMAINS_PER_PASS:
+        sums = ", ".join(f"coalesce(sum(drawn * posterior[{number}]), 0)" for number in range(domains))
+        return drawn.agg(F.expr(f"array({sums})")).first()[0]
+    shares = drawn.select("drawn", F.posexplode("posterior").alias("domain", "share"))
+    return _domain_totals(shares, F.col("drawn") * F.col("share"), domains)
+
+
+def _posterior_mean(values: Sequence[float]) -> Column:
+    """The mean of one value per domain. A few terms are spelled out, which lets Spark compile them."""
+    if len(values) <= DOMAINS_PER_PASS:
+        return F.expr(" + ".join(f"posterior[{number}] * {float(value)!r}D" for number, value in enumerate(values)))
+    terms = F.zip_with("posterior", _constants(values), lambda share, value: share * value)
+    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+
+
+def _domain_totals(rows: DataFrame, amount: Column, domains: int) -> list[float]:
+    totals = dict(rows.groupBy("domain").agg(total(amount)).collect())
+    return [totals.get(number, 0) for number in range(domains)]
+
+
+def _constants(values: Iterable, kind: str = "double") -> Column:
+    """An array that is a single node of the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+
+
 def _within(values: Sequence[float], others: Sequence[float], margins: Sequence[float]) -> bool:
     return all(abs(value - other) <= margin for value, other, margin in zip(values, others, margins))
 
 
 def _number_among(domains: Sequence[str], column: str) -> Column:
     """The index of the domain that ``column`` names, or -1."""
-    position = F.array_position(F.lit(list(domains)), F.col(column).cast("string"))
+    position = F.array_position(_constants(domains, "string"), F.col(column).cast("string"))
     return F.coalesce(position, F.lit(0)).cast("int") - 1
 
 
@@ -228,7 +265,3 @@ def _words() -> Column:
 
 def _bucket() -> Column:
     return F.pmod(F.xxhash64("word"), F.lit(WORD_BUCKETS))
-
-
-def _sum(terms: Iterable[Column]) -> Column:
-    return reduce(operator.add, terms)
