@@ -37,6 +37,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def even_out_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin the large sources to their target weights. No document is repeated, as copies have just gone.
 
+    A source that is too small for its target stays whole, and its shortfall is logged.
     A document without a source is mixed by what its text resembles.
     """
     return mix_sources(docs, settings=MixSettings(max_rate=1.0))

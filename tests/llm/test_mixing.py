@@ -66,6 +66,23 @@ def test_every_source_of_a_long_tail_gets_its_own_target(spark):
     assert expected_tokens(plan) == pytest.approx(weights / weights.sum() * sum(lengths), rel=1e-3)
 
 
+@pytest.mark.parametrize("max_rate", [1, 4])
+def test_a_scarce_source_saturates_without_shrinking_the_others(spark, caplog, max_rate):
+    rows = [(0, "rare " * 50, "tiny"), *[(doc_id, "common " * 50, "large") for doc_id in range(1, 401)]]
+    tiny, *large = records(plan_source_mix(documents(spark, rows), settings=MixSettings(max_rate=max_rate)), "doc_id")
+    weights = np.sqrt([len("rare "), 400 * len("common ")])
+    tiny_target, large_target = 401 * 50 * weights / weights.sum()
+    assert sum(50 * row["rate"] for row in large) == pytest.approx(large_target, rel=1e-3)
+    assert tiny["rate"] == tiny["copies"] == max_rate
+    assert f"'tiny' expects {50 * max_rate} of {tiny_target:.0f} tokens" in caplog.text and "'large'" not in caplog.text
+
+
+def test_a_balanced_corpus_passes_through_whole(spark, caplog):
+    rows = [(doc_id, f"{source} " * 50, source) for doc_id, source in enumerate(["news", "code"] * 100)]
+    mixed = tuples(mix_sources(documents(spark, rows), settings=MixSettings(max_rate=1)), by="doc_id")
+    assert len(mixed) == len(rows) and mixed == rows and "misses its targets" not in caplog.text
+
+
 def test_targets_out_of_reach_end_at_the_bounds(spark, caplog):
     memberships = spark.createDataFrame([(1, 0, 1, 100, [0.8, 0.2]), (2, 0, 2, 50, [0.0, 1.0])], MEMBERSHIPS)
     rated = fit_rates(memberships, [1, 0], MixSettings(budget=1000, max_rate=2))

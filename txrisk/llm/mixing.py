@@ -38,14 +38,14 @@ _STEPS_PER_CHECKPOINT = 5
 class MixSettings:
     """The mix holds ``budget`` tokens, and draws no document more than ``max_rate`` times on average.
 
-    Without a budget, it is as large as the corpus, or else as the scarcest domain allows at ``headroom``
-    times the maximum rate. The fit ends when every total is within ``tolerance`` of its target, relatively,
+    Without a budget, the targets share out the tokens of the whole corpus. A domain that is too scarce for
+    its target saturates at ``max_rate``; the mix is smaller by its shortfall, which is logged. The fit ends
+    when every total is within ``tolerance``, relatively, of its target or of all that the domain can give,
     or when the totals stop moving because the targets are out of reach.
     """
 
     budget: float | None = None
     max_rate: float = 4.0
-    headroom: float = 0.9
     tolerance: float = 1e-3
     max_steps: int = 200
     seed: int = 42
@@ -140,24 +140,30 @@ def tempered_weights(docs: DataFrame, source: str = "source", exponent: float =
     return {domain: size**exponent for domain, size in sorted(sizes.where("domain IS NOT NULL AND size > 0").collect())}
 
 
-def fit_rates(memberships: DataFrame, weights: Sequence[float], settings: MixSettings = MixSettings()) -> DataFrame:
+def fit_rates(
+    memberships: DataFrame, weights: Sequence[float], settings: MixSettings = MixSettings(), names: Sequence[str] = ()
+) -> DataFrame:
     """Add each identity's ``rate`` per row, and the ``copies`` that a repeatable draw at that rate gives.
 
     ``weights`` follow the order of the posterior and need not add up to 1. Each domain's squared error is
     divided by its tokens in the corpus, and each document's gradient by its own tokens. That bounds the
     curvature at 1, so steps of length 1 always descend. A corpus without tokens is left as it is.
+    Domains that miss their targets are logged under their ``names``, or else their numbers.
     """
     if min(weights) < 0 or not sum(weights) > 0:
         raise ValueError("Weights must not be negative, and one must be positive")
     rated = materialize(memberships.withColumn("rate", F.lit(1.0)))
     supplies = _expected_tokens(rated, len(weights))
     if sum(supplies):
-        targets = _targets(supplies, weights, settings)
-        start = min(sum(targets) / sum(supplies), settings.max_rate)
+        budget = sum(supplies) if settings.budget is None else settings.budget
+        per_weight = budget / sum(weights)
+        targets = [per_weight * weight for weight in weights]
+        reachable = [min(target, settings.max_rate * supply) for target, supply in zip(targets, supplies)]
+        start = min(budget / sum(supplies), float(settings.max_rate))
         rated, totals = rated.withColumn("rate", F.lit(start)), [start * supply for supply in supplies]
         margins = [settings.tolerance * (target or sum(targets)) for target in targets]
         for step in range(1, settings.max_steps + 1):
-            if _within(totals, targets, margins):
+            if _within(totals, reachable, margins):
                 break
             excess = [supply and (have - want) / supply for have, want, supply in zip(totals, targets, supplies)]
             moved = F.col("rate") - _posterior_mean(excess)
@@ -167,8 +173,7 @@ def fit_rates(memberships: DataFrame, weights: Sequence[float], settings: MixSet
             before, totals = totals, _expected_tokens(rated, len(weights))
             if _within(totals, before, [margin / settings.max_steps for margin in margins]):
                 break
-        if not _within(totals, targets, margins):
-            log.warning("The mix misses its targets: it expects %s tokens instead of %s", totals, targets)
+        _report_misses(names or range(len(weights)), totals, targets, margins)
     return rated.withColumn("copies", F.floor(F.col("rate") * F.col("rows") + uniform(settings.seed, *IDENTITY)))
 
 
@@ -188,7 +193,7 @@ def plan_mix(
     weights = weights or {"": 1.0}
     memberships = DomainClassifier.fit(labelled, weights).memberships(docs, declared)
     likeliest = F.array_position("posterior", F.array_max("posterior")).cast("int")
-    planned = fit_rates(memberships, list(weights.values()), settings)
+    planned = fit_rates(memberships, list(weights.values()), settings, list(weights))
     return planned.withColumn("domain", F.element_at(_constants(weights, "string"), likeliest))
 
 
@@ -203,13 +208,14 @@ def plan_source_mix(docs: DataFrame, source: str = "source", settings: MixSettin
     return plan_mix(docs, labelled, tempered_weights(docs, source), source, settings)
 
 
-def _targets(supplies: Sequence[float], weights: Sequence[float], settings: MixSettings) -> list[float]:
-    shares = [weight / sum(weights) for weight in weights]
-    budget = settings.budget
-    if budget is None:
-        scarcest = min((supply / share for supply, share in zip(supplies, shares) if supply and share), default=0)
-        budget = min(sum(supplies), (settings.headroom if len(shares) > 1 else 1) * settings.max_rate * scarcest)
-    return [budget * share for share in shares]
+def _report_misses(domains: Iterable, totals: list[float], targets: list[float], margins: list[float]) -> None:
+    misses = [
+        f"{domain!r} expects {have:.0f} of {want:.0f} tokens ({have - want:+.0f})"
+        for domain, have, want, margin in zip(domains, totals, targets, margins)
+        if abs(have - want) > margin
+    ]
+    if misses:
+        log.warning("The mix misses its targets: %s", "; ".join(misses))
 
 
 def _end_to_end(passes: Sequence[DataFrame]) -> DataFrame:
