@@ -96,6 +96,13 @@ def test_layout(html, text):
     assert render(html)[1] == text
 
 
+@pytest.mark.parametrize("unclosed", ["<div>", "<font>", "<table><td>", "<table><caption>"])
+def test_hiding_and_layout_hold_at_any_depth(unclosed):
+    html = "<p hidden>no</p><i style='display:none'>no</i><ol><li>a<li>b</ol><table><td>c<td>d<tr><td>ee<td>f</table>"
+    lines = render(unclosed * 5_000 + html)[1].split("\n")
+    assert list(filter(None, lines)) == ["1. a", "2. b", "c   d", "ee  f"]
+
+
 @runs(queries.page_texts)
 def test_the_query_keeps_every_visible_character_in_order(result, data_dir):
     pages = corpus_sql("FROM pages ORDER BY page_id", data_dir).to_pylist()

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -61,7 +61,19 @@ def render(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     root, title, sheets = parse_html(html)
     apply_styles(root, sheets)
-    return title, "\n".join(_Flow().lines_of(root, visible=True, verbatim=False))
+    flow = _Flow()
+    _run(flow.show(root, visible=True, verbatim=False))
+    return title, "\n".join(flow.lines())
+
+
+def _run(step: Iterator) -> None:
+    """Finish a step, and each step that it yields before it goes on. Unlike calls, steps nest to any depth."""
+    stack = [step]
+    while stack:
+        if inner := next(stack[-1], None):
+            stack.append(inner)
+        else:
+            stack.pop()
 
 
 class _Flow:
@@ -70,14 +82,14 @@ class _Flow:
     def __init__(self) -> None:
         self._parts: list[str] = []
         self._breaks, self._space = 0, False
-        self._indent, self._marked_indent = "", ""
+        self._indent, self._marked_indent = 0, ""
         self._numbers: list[int | None] = []
 
-    def lines_of(self, element: Element, visible: bool, verbatim: bool) -> list[str]:
-        self._show(element, visible, verbatim)
+    def lines(self) -> list[str]:
         return [line.rstrip() for line in "".join(self._parts).split("\n")]
 
-    def _show(self, element: Element, visible: bool, verbatim: bool) -> None:
+    def show(self, element: Element, visible: bool, verbatim: bool) -> Iterator[Iterator]:
+        """The step for :func:`_run` that writes ``element``."""
         tag, style = element.tag, element.style
         if _is_removed(element):
             return
@@ -91,14 +103,15 @@ class _Flow:
         elif tag == "li" and gap:
             self._mark_item(element)
         elif tag in _INDENTED:
-            self._indent += "  "
+            self._indent += 2
 
         if tag == "table":
-            self._write_verbatim("\n".join(_table_lines(element, visible)))
+            lines = yield from _table_lines(element, visible)
+            self._write_verbatim("\n".join(lines))
         else:
             for child in _shown_children(element):
                 if isinstance(child, Element):
-                    self._show(child, visible, verbatim)
+                    yield self.show(child, visible, verbatim)
                 elif visible and verbatim:
                     self._write_verbatim(child)
                 else:
@@ -107,7 +120,7 @@ class _Flow:
         if tag in LISTS:
             self._numbers.pop()
         self._breaks, self._indent = max(self._breaks, gap), outer_indent
-        self._marked_indent = self._marked_indent[: len(outer_indent)]
+        self._marked_indent = self._marked_indent[:outer_indent]
 
     def _gap_around(self, tag: str, display: str | None) -> int:
         if not (display in _BLOCK_DISPLAYS if display else tag in BLOCKS or tag == "option"):
@@ -119,8 +132,8 @@ class _Flow:
         if self._numbers and self._numbers[-1] is not None:
             number = _number(item, "value", self._numbers[-1])
             mark, self._numbers[-1] = f"{number}. ", number + 1
-        self._marked_indent = self._marked_indent.ljust(len(self._indent)) + mark
-        self._indent += " " * len(mark)
+        self._marked_indent = self._marked_indent.ljust(self._indent) + mark
+        self._indent += len(mark)
 
     def _write_collapsed(self, text: str) -> None:
         text = _COLLAPSIBLE.sub(" ", text)
@@ -137,7 +150,7 @@ class _Flow:
         if not text:
             return
         if self._breaks or not self._parts:
-            self._parts += ["\n" * self._breaks if self._parts else "", self._marked_indent.ljust(len(self._indent))]
+            self._parts += ["\n" * self._breaks if self._parts else "", self._marked_indent.ljust(self._indent)]
         elif self._space:
             self._parts.append(" ")
         self._parts.append(text.replace("\xa0", " "))
@@ -178,20 +191,25 @@ def _table_parts(parent: Element, visible: bool) -> Iterator[tuple[Element, bool
             yield from _table_parts(*shown) if part.tag in ROW_GROUPS else [shown]
 
 
-def _table_lines(table: Element, visible: bool) -> Iterator[str]:
+def _table_lines(table: Element, visible: bool) -> Generator[Iterator, None, list[str]]:
     """The captions, then the rows with every cell starting at the left edge of its column."""
+    laid_out: list[str] = []
     rows: list[list[tuple[int, list[str]]]] = []
     needs: dict[int, list[tuple[int, int]]] = defaultdict(list)
     free_from_row: dict[int, int] = {}
     for part, shown in _table_parts(table, visible):
         if part.tag == "caption":
-            yield from _Flow().lines_of(part, shown, verbatim=False)
+            flow = _Flow()
+            yield flow.show(part, shown, verbatim=False)
+            laid_out += flow.lines()
             continue
         cells, column = [], 0
         for cell, cell_shown in _table_parts(part, shown):
             while free_from_row.get(column, 0) > len(rows):
                 column += 1
-            lines = [line for line in _Flow().lines_of(cell, cell_shown, verbatim=False) if line]
+            flow = _Flow()
+            yield flow.show(cell, cell_shown, verbatim=False)
+            lines = [line for line in flow.lines() if line]
             end = column + min(max(_number(cell, "colspan", 1), 1), _WIDEST_SPAN)
             row_below = len(rows) + _number(cell, "rowspan", 1)
             free_from_row |= dict.fromkeys(range(column, min(end, _WIDEST_SPAN)), row_below)
@@ -205,7 +223,8 @@ def _table_lines(table: Element, visible: bool) -> Iterator[str]:
     for end in range(1, max(needs, default=0) + 1):
         edges.append(max([edges[-1], *(edges[column] + width for column, width in needs.get(end, ()))]))
     for cells in rows:
-        yield from _side_by_side([(min(edges[column], _WIDEST_PADDING), lines) for column, lines in cells])
+        laid_out += _side_by_side([(min(edges[column], _WIDEST_PADDING), lines) for column, lines in cells])
+    return laid_out
 
 
 def _side_by_side(cells: list[tuple[int, list[str]]]) -> list[str]:

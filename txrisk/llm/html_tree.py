@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
@@ -39,9 +40,6 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _ENDLESS_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
 
-# As in browsers, deeper elements are flattened. Their text stays.
-MAX_DEPTH = 150
-
 
 @dataclass
 class Element:
@@ -60,7 +58,10 @@ class Page(NamedTuple):
 
 
 def parse_html(html: str) -> Page:
-    """Read any text, however broken. Time is linear in its length."""
+    """Read any text, however broken or deeply nested.
+
+    Time is linear in its length, plus one step for each block that a misplaced inline end tag leaves open.
+    """
     builder, position, title, sheets = _Builder(), 0, None, []
     html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
     while markup := _MARKUP.search(html, position):
@@ -98,9 +99,11 @@ class _Builder:
     def __init__(self) -> None:
         self.root = Element("body")
         self._open = [self.root]
+        # Where each tag stands in the stack, so that no search has to walk it.
+        self._depths: dict[str, list[int]] = defaultdict(list)
 
     def is_in(self, tags: Collection[str]) -> bool:
-        return any(element.tag in tags for element in self._open)
+        return self._innermost(tags) > 0
 
     def add(self, node: Element | str) -> None:
         """Append to the current element. What strays between a table's cells goes in front of the table."""
@@ -117,7 +120,7 @@ class _Builder:
             if not self._find({"table"}, {"template"}):
                 return self.add(" ")
             holders = {"table"} | (_TABLE_FRAME if tag in CELLS else ROW_GROUPS if tag == "tr" else set())
-            del self._open[self._find(holders, ()) + 1 :]
+            self._close_from(self._find(holders, ()) + 1)
             if tag in CELLS and self._open[-1].tag != "tr":
                 self.start(Element("tr"))
         elif tag in BLOCKS:
@@ -125,16 +128,15 @@ class _Builder:
                 self._close({"li"} if tag == "li" else {"dd", "dt"}, _SCOPES | LISTS | {"dl"})
             self._close({"p"}, _SCOPES)
             if tag in HEADINGS and self._open[-1].tag in HEADINGS:
-                self._open.pop()
+                self._close_from(len(self._open) - 1)
             elif tag == "table":
                 self._close({"table"}, _SCOPES)
         elif tag in ("a", "button", "option", "optgroup", "rp", "rt"):
             self._close({"rp", "rt"} if tag in ("rp", "rt") else {tag}, _SCOPES | BLOCKS)
 
         self.add(element)
-        # A table that is open can always take its rows and cells.
-        if stays_open and (len(self._open) < MAX_DEPTH or tag in _TABLE_PARTS):
-            self._open.append(element)
+        if stays_open:
+            self._push(element)
 
     def end(self, tag: str) -> None:
         if tag == "template":
@@ -152,23 +154,32 @@ class _Builder:
     def _end_inline(self, depth: int) -> None:
         """Close an inline element. Blocks that are still open in it move out, with a copy of it inside them."""
         inline, *inner = self._open[depth:]
-        del self._open[depth:]
+        self._close_from(depth)
         blocks = [parent.children.pop() for parent, child in zip([inline, *inner], inner) if child.tag in BLOCKS]
         for block in blocks:
             block.children = [Element(inline.tag, inline.attributes, block.children)]
             self.add(block)
-            self._open.append(block)
+            self._push(block)
 
     def _find(self, tags: Collection[str], barriers: Collection[str]) -> int:
         """The depth of the innermost open element among ``tags``; 0 if there is none, or a barrier comes first."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                return depth
-            if self._open[depth].tag in barriers:
-                break
-        return 0
+        if self._open[-1].tag in tags:
+            return len(self._open) - 1
+        depth = self._innermost(tags)
+        return depth if depth and depth >= self._innermost(barriers) else 0
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        return max([depths[-1] for depths in map(self._depths.get, tags) if depths], default=0)
+
+    def _push(self, element: Element) -> None:
+        self._depths[element.tag].append(len(self._open))
+        self._open.append(element)
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            self._depths[self._open.pop().tag].pop()
 
     def _close(self, tags: Collection[str], barriers: Collection[str]) -> bool:
         if depth := self._find(tags, barriers):
-            del self._open[depth:]
+            self._close_from(depth)
         return bool(depth)
