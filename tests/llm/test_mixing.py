@@ -1,15 +1,19 @@
+import itertools
 import random
 import re
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from tests.llm.support import WORDS, corpus_sql, documents, odd_rows, prose, with_clashing_columns
 from tests.support import plan_of, records, runs, tuples, watching_checkpoints
-from txrisk.llm import queries
-from txrisk.llm.mixing import DomainClassifier, MixSettings, fit_rates, mix_sources, plan_mix, plan_source_mix
+from txrisk.llm import mixing, queries
+from txrisk.llm.domains import POOLED_SHARE, WORD_BUCKETS, DomainClassifier
+from txrisk.llm.mixing import MixSettings, fit_rates, mix_sources, plan_mix, plan_source_mix
 from txrisk.llm.rows import with_copies
+from txrisk.session import as_table
 
 TOPICS = {"web": WORDS[:40], "books": WORDS[30:70], "code": WORDS[60:]}
 MEMBERSHIPS = "doc_id long, text_hash long, rows long, n_tokens long, posterior array<double>"
@@ -29,13 +33,86 @@ def expected_tokens(plan):
     return sum(row["rate"] * row.get("rows", 1) * row["n_tokens"] * np.array(row["posterior"]) for row in plan)
 
 
+def bounded_least_squares(matrix, wanted, most):
+    """The least squared error, from trying every variable at either bound or free."""
+    best = np.inf
+    for pattern in map(np.array, itertools.product([0, most, np.nan], repeat=matrix.shape[1])):
+        free = np.isnan(pattern)
+        pattern[free] = np.linalg.lstsq(matrix[:, free], wanted - matrix[:, ~free] @ pattern[~free])[0]
+        if (pattern >= 0).all() and (pattern <= most).all():
+            best = min(best, ((matrix @ pattern - wanted) ** 2).sum())
+    return best
+
+
 @runs(queries.source_mix)
 def test_the_query_meets_the_tempered_weights(result, data_dir):
-    sizes = corpus_sql("SELECT sum(strlen(text))::DOUBLE FROM documents GROUP BY source ORDER BY source", data_dir)
-    plan, weights = records(result), np.sqrt(sizes[0].to_numpy())
-    assert len(plan) == corpus_sql("FROM documents", data_dir).num_rows
-    targets = weights / weights.sum() * sum(row["n_tokens"] for row in plan)
-    assert expected_tokens(plan) == pytest.approx(targets, rel=1e-3)
+    def targets(column):
+        sizes = f"SELECT sum(strlen(text))::DOUBLE FROM documents GROUP BY {column} ORDER BY {column}"
+        weights = np.sqrt(corpus_sql(sizes, data_dir)[0])
+        return weights / weights.sum() * sum(row["n_tokens"] for row in plan)
+
+    plan, docs = records(result, "doc_id"), corpus_sql("FROM documents ORDER BY doc_id", data_dir).to_pandas()
+    assert [row["doc_id"] for row in plan] == list(docs.doc_id)
+    assert expected_tokens(plan) == pytest.approx(targets("lang"), rel=1e-3)
+    drawn = docs.assign(tokens=[row["rate"] * row["n_tokens"] for row in plan]).groupby("source").tokens.sum()
+    assert drawn.to_numpy() == pytest.approx(targets("source"), rel=1e-3)
+    assert (docs.lang == [row["domain"] for row in plan]).mean() > 0.95
+
+
+def test_posteriors_are_those_of_a_plain_naive_bayes(spark):
+    classifier = DomainClassifier.fit(examples(spark), TOPICS)
+    words = spark.createDataFrame([(word,) for word in WORDS], "word string")
+    bucket = dict(tuples(words.selectExpr("word", f"pmod(xxhash64(word), {WORD_BUCKETS})")))
+    counts = {topic: Counter() for topic in TOPICS}
+    for _, text, topic in corpus(1, 150):
+        counts[topic].update(map(bucket.get, text.split()))
+    pooled, rng = sum(counts.values(), Counter()), random.Random(5)
+
+    def likelihood(word, own):
+        in_all, in_own = (counted[bucket[word]] / counted.total() for counted in (pooled, own))
+        return POOLED_SHARE * in_all + (1 - POOLED_SHARE) * in_own
+
+    rows = [(doc_id, prose(rng, doc_id)) for doc_id in range(60)]
+    for (_, text), row in zip(rows, records(classifier.memberships(documents(spark, rows * 2)), "doc_id"), strict=True):
+        odds = np.array([np.prod([likelihood(word, own) for word in text.split()]) for own in counts.values()])
+        odds **= 1 / classifier.temperature
+        assert row["posterior"] == pytest.approx(odds / odds.sum(), abs=1e-6)
+
+
+def test_the_temperature_rises_when_a_text_only_repeats_itself(spark):
+    rng = random.Random(6)
+    topics = [rng.choice(["web", "books"]) for _ in range(600)]
+    heard = [topic if rng.random() < 0.8 else rng.choice(["web", "books"]) for topic in topics]
+    rows = [(n, f"{word} " * 50 + f"n{n}", topic) for n, (word, topic) in enumerate(zip(heard, topics))]
+    labelled = documents(spark, rows).withColumnRenamed("source", "domain")
+    classifier = DomainClassifier.fit(labelled, ["web", "books"])
+    [sure] = records(classifier.memberships(documents(spark, [(1, "web " * 50)])))
+    assert classifier.temperature > 10 and sure["posterior"][0] == pytest.approx(0.9, abs=0.06)
+
+
+@pytest.mark.parametrize("source_weights", [(), (1, 3)], ids=["domains", "domains and sources"])
+def test_capped_rates_reach_the_bounded_optimum_from_one_stored_table(spark, source_weights):
+    rng = np.random.default_rng(7)
+    tokens, posteriors, weights = rng.integers(20, 200, 7), rng.dirichlet([0.5, 0.3, 0.2], 7), np.array([1, 2, 3])
+    rows = [(n, 0, 1, int(tokens[n]), posteriors[n].tolist(), n % 2) for n in range(7)]
+    memberships = spark.createDataFrame(rows, f"{MEMBERSHIPS}, source_number int")
+    with mock.patch.object(mixing, "as_table", wraps=as_table) as stored, watching_checkpoints(spark, print) as cuts:
+        rated = fit_rates(memberships, weights.tolist(), MixSettings(max_rate=1), source_weights)
+    assert stored.call_count == 1 and not cuts
+
+    shares, targets = posteriors, weights / weights.sum() * tokens.sum()
+    if source_weights:
+        shares, targets = np.c_[shares, np.eye(2)[np.arange(7) % 2]], np.r_[targets, tokens.sum() * np.r_[0.25, 0.75]]
+    scale = 1 / np.sqrt(tokens @ shares)
+    matrix, rates = (tokens[:, None] * shares * scale).T, [row["rate"] for row in records(rated, "doc_id")]
+    error = ((matrix @ rates - targets * scale) ** 2).sum()
+    assert error == pytest.approx(bounded_least_squares(matrix, targets * scale, 1), rel=1e-4)
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark):
+    memberships = spark.createDataFrame([(1, 0, 1, 100, [0.6, 0.4]), (2, 0, 1, 100, [0.4, 0.6])], MEMBERSHIPS)
+    with pytest.raises(RuntimeError, match="not converged"):
+        fit_rates(memberships, [11, 9], MixSettings(max_steps=3))
 
 
 def test_unlabelled_documents_are_mixed_by_what_their_texts_are(spark):
@@ -46,7 +123,8 @@ def test_unlabelled_documents_are_mixed_by_what_their_texts_are(spark):
     assert expected_tokens(records(plan)) == pytest.approx([150_000, 200_000, 150_000], rel=1e-3)
     drawn = {topic: sum(len(row["text"].split()) for row in mixed if row["source"] == topic) for topic in TOPICS}
     assert drawn == pytest.approx({topic: 500_000 * weight for topic, weight in weights.items()}, rel=0.04)
-    assert not re.search("Python|Pandas|Arrow", "".join(plans))
+    scoring = DomainClassifier.fit(examples(spark), TOPICS).memberships(docs)
+    assert not re.search("Python|Pandas|Arrow", "".join([*plans, plan_of(scoring)]))
 
 
 def test_a_clear_text_overrules_its_declared_source_and_an_empty_one_does_not(spark):

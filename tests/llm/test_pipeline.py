@@ -10,7 +10,9 @@ from txrisk.streaming.runner import one_side, side_by_side
 
 
 def every_stage(spark, data_dir, rows=None):
-    docs = read(spark, data_dir, "documents") if rows is None else with_clashing_columns(documents(spark, rows))
+    docs = read(spark, data_dir, "documents")
+    if rows is not None:
+        docs = with_clashing_columns(documents(spark, rows).selectExpr("*", "if(doc_id > 0, 'en', null) AS lang"))
     columns, results = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns

@@ -1,9 +1,12 @@
 """Mixing a corpus to target weights when documents belong to domains only in part. Built-in functions only.
 
-A naive Bayes classifier, fitted on a labelled table, gives every document a posterior over the domains.
-Drawn at ``rate``, a document adds ``rate * tokens * posterior`` expected tokens to each domain. Projected
-gradient descent finds the rates, from 0 to a maximum, that bring those totals closest to the targets in
-least squares. The rates stay with their rows; each step returns only one total per domain.
+A classifier, fitted on a labelled table, gives every text a posterior over the domains. Drawn at ``rate``,
+a document adds ``rate * tokens * posterior`` expected tokens to each domain and, if sources have targets
+too, all its tokens to its source. Projected gradient descent finds the rates, from 0 to a maximum, that
+bring those totals closest to the targets in least squares.
+
+The projection is lazy: the gradients are summed, one number per target, and a document's rate is its start
+less its share of those sums, clipped. So the memberships are stored once, and a step is a single aggregate.
 
 Tokens are words between ASCII white space.
 """
@@ -14,24 +17,23 @@ import json
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import total
 from txrisk.functions.structs import evaluated_once
-from txrisk.llm.rows import IDENTITY, identity, uniform, whole_text, with_copies
-from txrisk.session import materialize
+from txrisk.llm.domains import DomainClassifier, constants, number_among
+from txrisk.llm.rows import IDENTITY, uniform, with_copies
+from txrisk.session import as_table, in_session, iteration_session
 
 log = logging.getLogger(__name__)
 
-# Together these bound the table that one pass over the texts broadcasts at about 8 MB. More domains take more passes.
-DOMAINS_PER_PASS = 64
-WORD_BUCKETS = 2**14
+# Weights and gradients are lists with an entry per target. A corpus with more sources than this is refused.
+MAX_TARGETS = 100_000
 
-_POOLED_SHARE = 0.2
-_STEPS_PER_CHECKPOINT = 5
+# The fit has settled when a further step would move less than this part of each target's tolerance.
+_SETTLED = 0.1
 
 
 @dataclass(frozen=True)
@@ -40,140 +42,56 @@ class MixSettings:
 
     Without a budget, the targets share out the tokens of the whole corpus. A domain that is too scarce for
     its target saturates at ``max_rate``; the mix is smaller by its shortfall, which is logged. The fit ends
-    when every total is within ``tolerance``, relatively, of its target or of all that the domain can give,
-    or when the totals stop moving because the targets are out of reach.
+    when every total is within ``tolerance``, relatively, of its target or of all that it can get, or when
+    the projected gradient has vanished. If neither happens in ``max_steps``, it raises an error.
     """
 
     budget: float | None = None
     max_rate: float = 4.0
     tolerance: float = 1e-3
-    max_steps: int = 200
+    max_steps: int = 1000
     seed: int = 42
 
 
-@dataclass(frozen=True)
-class DomainClassifier:
-    """Multinomial naive Bayes over hashed words: the ``domains``, their words in all, and by bucket and domain."""
-
-    domains: tuple[str, ...]
-    sizes: tuple[float, ...]
-    counts: DataFrame
-
-    @classmethod
-    def fit(cls, labelled: DataFrame, domains: Iterable[str], examples_per_domain: int = 1000) -> DomainClassifier:
-        """Fit to ``text`` and ``domain``, from a hash sample of about ``examples_per_domain`` rows each.
-
-        Rows with a null or unlisted domain are ignored. A domain without examples is taken to use the
-        pooled words of all others.
-        """
-        domains = tuple(domains)
-        if not domains:
-            raise ValueError("A mix takes at least one domain")
-        domain = F.col("domain")
-        examples = labelled.select("text", _number_among(domains, "domain").alias("domain")).where(domain >= 0)
-        available = _constants(_domain_totals(examples, F.lit(1), len(domains)))[domain]
-        examples = examples.where(uniform(0, "text") * available < examples_per_domain)
-
-        words = examples.select("domain", F.explode(_words()).alias("word")).where("word != ''")
-        counts = materialize(words.groupBy(_bucket().alias("bucket"), "domain").count())
-        return cls(domains, tuple(_domain_totals(counts, F.col("count"), len(domains))), counts)
-
-    def memberships(
-        self, docs: DataFrame, declared: str | None = None, trust: float = 0.9, evidence_words: int = 32
-    ) -> DataFrame:
-        """Per identity: its number of ``rows``, the ``n_tokens`` of each, and the ``posterior`` by domain.
-
-        The prior is uniform. If the column ``declared`` names one of the domains, that domain first gets
-        ``trust``, below 1, of it, and the text may overrule it. As words are far from independent, a text
-        weighs as at most ``evidence_words`` of its average word; an empty one keeps the prior.
-        """
-        numbers = range(len(self.domains))
-        claimed = _number_among(self.domains, declared) if declared else F.lit(-1)
-        words = docs.select(*identity(), claimed.alias("claimed"), _words().alias("words"))
-        words = words.select(*IDENTITY, "claimed", F.posexplode("words").alias("position", "word"))
-        words = words.withColumn("bucket", F.when(F.col("word") != "", _bucket()))
-        blocks = [numbers[first : first + DOMAINS_PER_PASS] for first in numbers[::DOMAINS_PER_PASS]]
-        evidence = _end_to_end([self._evidence(words, block) for block in blocks])
-        evidence = evidence.withColumn("n_tokens", F.expr("words DIV rows"))
-        weight = F.least("n_tokens", F.lit(evidence_words)) / F.greatest("words", F.lit(1))
-        head_start = F.log(F.lit(1 + len(numbers) * trust / (1 - trust)))
-        logits = F.transform(
-            "fits",
-            lambda fit, number: weight * fit + F.when(F.col("claimed") == number, head_start).otherwise(0),
-        )
-        columns = [*IDENTITY, "rows", "n_tokens"]
-        return (
-            evidence.select(*columns, evaluated_once(logits).alias("logits"))
-            .withColumn("peak", evaluated_once(F.array_max("logits")))
-            .withColumn("odds", evaluated_once(F.transform("logits", lambda logit: F.exp(logit - F.col("peak")))))
-            .withColumn("all_odds", evaluated_once(F.aggregate("odds", F.lit(0.0), lambda so_far, odds: so_far + odds)))
-            .select(*columns, F.transform("odds", lambda odds: odds / F.col("all_odds")).alias("posterior"))
-        )
-
-    def _evidence(self, words: DataFrame, numbers: range) -> DataFrame:
-        """Per identity: its counts, and as ``fits`` the log likelihood of its words in each of these domains."""
-        scored = words.join(F.broadcast(self._likelihoods(numbers)), "bucket", "left")
-        return scored.groupBy(*IDENTITY).agg(
-            F.count_if(F.col("position") == 0).alias("rows"),
-            F.count("bucket").alias("words"),
-            F.max("claimed").alias("claimed"),
-            F.array(*[total(f"in_{number}") for number in numbers]).alias("fits"),
-        )
-
-    def _likelihoods(self, numbers: range) -> DataFrame:
-        """Each bucket's log likelihood in these domains, smoothed with the pooled words of all domains."""
-        pooled, smoothed = total("count") / max(sum(self.sizes), 1), []
-        for number in numbers:
-            size = self.sizes[number]
-            own = total(F.when(F.col("domain") == number, F.col("count"))) / size if size else pooled
-            smoothed.append(F.log(_POOLED_SHARE * pooled + (1 - _POOLED_SHARE) * own).alias(f"in_{number}"))
-        return self.counts.groupBy("bucket").agg(*smoothed)
-
-
-def tempered_weights(docs: DataFrame, source: str = "source", exponent: float = 0.5) -> dict[str, float]:
-    """Target weights that flatten the corpus: each source's bytes of text to the power ``exponent``.
+def tempered_weights(docs: DataFrame, column: str = "source", exponent: float = 0.5) -> dict[str, float]:
+    """Target weights that flatten the corpus: the bytes of text of each value of ``column``, to a power.
 
-    Every source with any text becomes a domain. Documents without a source stay in the mix and belong to
-    the domains that their texts resemble.
+    Every value with any text gets a weight; null gets none.
     """
-    sizes = docs.groupBy(F.col(source).cast("string").alias("domain")).agg(total(F.octet_length("text")).alias("size"))
-    return {domain: size**exponent for domain, size in sorted(sizes.where("domain IS NOT NULL AND size > 0").collect())}
+    sizes = docs.groupBy(F.col(column).cast("string").alias("name")).agg(total(F.octet_length("text")).alias("size"))
+    sizes = sizes.where("name IS NOT NULL AND size > 0").orderBy("name").take(MAX_TARGETS + 1)
+    if len(sizes) > MAX_TARGETS:
+        raise ValueError(f"{column} has over {MAX_TARGETS} values; group them before mixing")
+    return {name: size**exponent for name, size in sizes}
 
 
 def fit_rates(
-    memberships: DataFrame, weights: Sequence[float], settings: MixSettings = MixSettings(), names: Sequence[str] = ()
+    memberships: DataFrame,
+    weights: Sequence[float],
+    settings: MixSettings = MixSettings(),
+    source_weights: Sequence[float] = (),
+    names: Sequence[str] = (),
 ) -> DataFrame:
     """Add each identity's ``rate`` per row, and the ``copies`` that a repeatable draw at that rate gives.
 
-    ``weights`` follow the order of the posterior and need not add up to 1. Each domain's squared error is
-    divided by its tokens in the corpus, and each document's gradient by its own tokens. That bounds the
-    curvature at 1, so steps of length 1 always descend. A corpus without tokens is left as it is.
-    Domains that miss their targets are logged under their ``names``, or else their numbers.
+    ``weights`` follow the order of the posterior, and ``source_weights`` the column ``source_number``, where
+    -1 counts towards no source; neither need add up to 1. Each target's squared error is divided by its
+    tokens in the corpus. A corpus without tokens is left as it is. Targets that are missed are logged under
+    their ``names``, the domains' first, or else their numbers.
     """
-    if min(weights) < 0 or not sum(weights) > 0:
+    families = [weights, source_weights] if source_weights else [weights]
+    if any(min(family) < 0 or not sum(family) > 0 for family in families):
         raise ValueError("Weights must not be negative, and one must be positive")
-    rated = materialize(memberships.withColumn("rate", F.lit(1.0)))
-    supplies = _expected_tokens(rated, len(weights))
-    if sum(supplies):
-        budget = sum(supplies) if settings.budget is None else settings.budget
-        per_weight = budget / sum(weights)
-        targets = [per_weight * weight for weight in weights]
-        reachable = [min(target, settings.max_rate * supply) for target, supply in zip(targets, supplies)]
-        start = min(budget / sum(supplies), float(settings.max_rate))
-        rated, totals = rated.withColumn("rate", F.lit(start)), [start * supply for supply in supplies]
-        margins = [settings.tolerance * (target or sum(targets)) for target in targets]
-        for step in range(1, settings.max_steps + 1):
-            if _within(totals, reachable, margins):
-                break
-            excess = [supply and (have - want) / supply for have, want, supply in zip(totals, targets, supplies)]
-            moved = F.col("rate") - _posterior_mean(excess)
-            rated = rated.withColumn("rate", F.greatest(F.lit(0.0), F.least(moved, F.lit(float(settings.max_rate)))))
-            if step % _STEPS_PER_CHECKPOINT == 0:
-                rated = materialize(rated)
-            before, totals = totals, _expected_tokens(rated, len(weights))
-            if _within(totals, before, [margin / settings.max_steps for margin in margins]):
-                break
-        _report_misses(names or range(len(weights)), totals, targets, margins)
+    stored = as_table(memberships)
+    problem = _LeastSquares(stored, len(weights), len(source_weights), settings)
+    rate = F.lit(1.0)
+    if problem.tokens:
+        budgets = [problem.budget, problem.budget * sum(problem.supplies[len(weights) :]) / problem.tokens]
+        targets = [budget * weight / sum(family) for family, budget in zip(families, budgets) for weight in family]
+        sums, totals = problem.solve(targets)
+        _report_misses(names or range(len(targets)), totals, targets, problem.margins(targets))
+        rate = F.expr(problem.rate(sums))
+    rated = stored.withColumn("rate", evaluated_once(rate))
     return rated.withColumn("copies", F.floor(F.col("rate") * F.col("rows") + uniform(settings.seed, *IDENTITY)))
 
 
@@ -181,93 +99,132 @@ def plan_mix(
     docs: DataFrame,
     labelled: DataFrame,
     weights: Mapping[str, float],
-    declared: str | None = None,
+    source_weights: Mapping[str, float] | None = None,
+    source: str = "source",
     settings: MixSettings = MixSettings(),
 ) -> DataFrame:
     """Classify ``docs`` by the examples in ``labelled`` and fit their rates to the domains' ``weights``.
 
+    With ``source_weights``, the same rates also bring the values of the column ``source`` to theirs.
     Returns ``doc_id``, ``text_hash``, ``rows``, ``n_tokens``, ``posterior`` (in the order of ``weights``),
     ``rate``, ``copies`` and the likeliest ``domain``, the first of them on a tie. Repeated rows share one
-    result row and count in full. Without any weights there is one unnamed domain.
+    result row and count in full, under the last listed of their sources. A null text has no tokens, and a
+    text of any length costs in proportion to it. Other columns are left out, and an empty table gives no
+    rows. Without any weights there is one unnamed domain.
     """
-    weights = weights or {"": 1.0}
-    memberships = DomainClassifier.fit(labelled, weights).memberships(docs, declared)
+    weights, source_weights = weights or {"": 1.0}, source_weights or {}
+    number = number_among(list(source_weights), source) if source_weights else F.lit(-1)
+    memberships = DomainClassifier.fit(labelled, weights).memberships(docs, source_number=number)
+    names = [*weights, *source_weights]
+    planned = fit_rates(memberships, list(weights.values()), settings, list(source_weights.values()), names)
     likeliest = F.array_position("posterior", F.array_max("posterior")).cast("int")
-    planned = fit_rates(memberships, list(weights.values()), settings, list(weights))
-    return planned.withColumn("domain", F.element_at(_constants(weights, "string"), likeliest))
-
-
-def mix_sources(docs: DataFrame, source: str = "source", settings: MixSettings = MixSettings()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, dropped or repeated as :func:`plan_source_mix` says."""
-    return with_copies(docs, plan_source_mix(docs, source, settings))
-
-
-def plan_source_mix(docs: DataFrame, source: str = "source", settings: MixSettings = MixSettings()) -> DataFrame:
-    """:func:`plan_mix` for :func:`tempered_weights`, with the documents that name a ``source`` as examples."""
-    labelled = docs.select("text", F.col(source).alias("domain"))
-    return plan_mix(docs, labelled, tempered_weights(docs, source), source, settings)
-
-
-def _report_misses(domains: Iterable, totals: list[float], targets: list[float], margins: list[float]) -> None:
-    misses = [
-        f"{domain!r} expects {have:.0f} of {want:.0f} tokens ({have - want:+.0f})"
-        for domain, have, want, margin in zip(domains, totals, targets, margins)
-        if abs(have - want) > margin
-    ]
-    if misses:
-        log.warning("The mix misses its targets: %s", "; ".join(misses))
-
+    return planned.withColumn("domain", F.element_at(constants(weights, "string"), likeliest)).drop("source_number")
 
-def _end_to_end(passes: Sequence[DataFrame]) -> DataFrame:
-    """One row per identity with the ``fits`` of all passes. They run in turn, so one broadcast is in use at a time."""
-    if len(passes) == 1:
-        return passes[0]
-    parts = [materialize(part).withColumn("part", F.lit(number)) for number, part in enumerate(passes)]
-    fits = F.flatten(F.sort_array(F.collect_list(F.struct("part", "fits")))["fits"]).alias("fits")
-    return reduce(DataFrame.union, parts).groupBy(*IDENTITY, "rows", "words", "claimed").agg(fits)
-
-
-def _expected_tokens(rated: DataFrame, domains: int) -> list[float]:
-    """Each domain's tokens at the present rates. A few domains are summed faster as columns than as rows."""
-    drawn = rated.selectExpr("rate * rows * n_tokens AS drawn", "posterior")
-    if domains <= DOMAINS_PER_PASS:
-        sums = ", ".join(f"coalesce(sum(drawn * posterior[{number}]), 0)" for number in range(domains))
-        return drawn.agg(F.expr(f"array({sums})")).first()[0]
-    shares = drawn.select("drawn", F.posexplode("posterior").alias("domain", "share"))
-    return _domain_totals(shares, F.col("drawn") * F.col("share"), domains)
-
-
-def _posterior_mean(values: Sequence[float]) -> Column:
-    """The mean of one value per domain. A few terms are spelled out, which lets Spark compile them."""
-    if len(values) <= DOMAINS_PER_PASS:
-        return F.expr(" + ".join(f"posterior[{number}] * {float(value)!r}D" for number, value in enumerate(values)))
-    terms = F.zip_with("posterior", _constants(values), lambda share, value: share * value)
-    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
 
+def plan_source_mix(
+    docs: DataFrame, source: str = "source", domain: str | None = None, settings: MixSettings = MixSettings()
+) -> DataFrame:
+    """:func:`plan_mix` for :func:`tempered_weights`, with the corpus as its own labelled table.
 
-def _domain_totals(rows: DataFrame, amount: Column, domains: int) -> list[float]:
-    totals = dict(rows.groupBy("domain").agg(total(amount)).collect())
-    return [totals.get(number, 0) for number in range(domains)]
+    The classifier learns the column ``domain``, such as a language or a topic, from the documents that have
+    one, and both domains and sources are evened out. Without that column the sources are the domains, and
+    a document counts towards those that its text resembles.
+    """
+    labelled = docs.select("text", F.col(domain or source).alias("domain"))
+    source_weights = tempered_weights(docs, source) if domain else None
+    return plan_mix(docs, labelled, tempered_weights(docs, domain or source), source_weights, source, settings)
 
 
-def _constants(values: Iterable, kind: str = "double") -> Column:
-    """An array that is a single node of the plan, however long it is."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+def mix_sources(
+    docs: DataFrame, source: str = "source", domain: str | None = None, settings: MixSettings = MixSettings()
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, dropped or repeated as :func:`plan_source_mix` says."""
+    return with_copies(docs, plan_source_mix(docs, source, domain, settings))
 
 
-def _within(values: Sequence[float], others: Sequence[float], margins: Sequence[float]) -> bool:
-    return all(abs(value - other) <= margin for value, other, margin in zip(values, others, margins))
+class _LeastSquares:
+    """The fit over stored memberships. Targets are numbered with the domains first and the sources after.
 
+    Rates are SQL text, which reaches Spark in one call per step.
+    """
 
-def _number_among(domains: Sequence[str], column: str) -> Column:
-    """The index of the domain that ``column`` names, or -1."""
-    position = F.array_position(_constants(domains, "string"), F.col(column).cast("string"))
-    return F.coalesce(position, F.lit(0)).cast("int") - 1
+    def __init__(self, memberships: DataFrame, domains: int, sources: int, settings: MixSettings) -> None:
+        self.domains, self.sources, self.settings = domains, sources, settings
+        # A step shuffles one row per target and task, so the loop's session is narrow.
+        self.rows = in_session(iteration_session(memberships.sparkSession, domains + sources), memberships)
+        [self.supplies] = self._totals("1D")
+        self.tokens = sum(self.supplies[:domains])
+        self.budget = self.tokens if settings.budget is None else settings.budget
 
+    def margins(self, targets: list[float]) -> list[float]:
+        return [self.settings.tolerance * (target or self.budget) for target in targets]
 
-def _words() -> Column:
-    return F.split(F.lower(whole_text()), r"[\x20\x09-\x0D]+")
+    def rate(self, sums: list[float]) -> str:
+        """The rate that these summed gradients give a document."""
+        start = min(self.budget / self.tokens, self.settings.max_rate)
+        return self._projected(f"{start}D - {self._share_of(sums)}")
 
+    def solve(self, targets: list[float]) -> tuple[list[float], list[float]]:
+        """The summed gradients and the totals at the optimum, by Nesterov's method with restarts.
 
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("word"), F.lit(WORD_BUCKETS))
+        A document's gradient is divided by its tokens. That bounds the curvature at 1 for the domains and 1
+        for the sources, which gives the length of a step.
+        """
+        length, margins = 0.5 if self.sources else 1.0, self.margins(targets)
+        reachable = [min(target, self.settings.max_rate * supply) for target, supply in zip(targets, self.supplies)]
+        sums = ahead = [0.0] * len(targets)
+        last, last_move, run = None, "0D", 0
+        for _ in range(self.settings.max_steps):
+            # A point's projected gradient needs its totals, so it is measured along with the next point's.
+            totals, moves = self._totals(rate := self.rate(ahead), last_move)
+            if all(abs(have - most) <= margin for have, most, margin in zip(totals, reachable, margins)):
+                return ahead, totals
+            if last and all(move <= _SETTLED * margin for move, margin in zip(moves, margins)):
+                return last
+            errors = [have - want for have, want in zip(totals, targets)]
+            gradient = [supply and error / supply for error, supply in zip(errors, self.supplies)]
+            descended = self._projected(f"{rate} - {self._share_of(gradient)}")
+            last, last_move = (ahead, totals), f"abs({rate} - {descended})"
+
+            before, sums = sums, [value + length * slope for value, slope in zip(ahead, gradient)]
+            overshot = sum(error * (new - old) for error, new, old in zip(errors, sums, before)) < 0
+            run = 0 if overshot else run + 1
+            ahead = [new + max(run - 1, 0) / (run + 2) * (new - old) for new, old in zip(sums, before)]
+        raise RuntimeError(f"The rates have not converged in {self.settings.max_steps} steps")
+
+    def _projected(self, rate: str) -> str:
+        return f"greatest(0D, least({rate}, {self.settings.max_rate}D))"
+
+    def _share_of(self, values: list[float]) -> str:
+        """The sum of one value per target, each weighted by the document's membership."""
+        domains, sources = (
+            f"from_json('{json.dumps(part)}', 'array<double>')"
+            for part in (values[: self.domains], values[self.domains :])
+        )
+        terms = f"zip_with(posterior, {domains}, (share, value) -> share * value)"
+        of_source = f"coalesce(get({sources}, source_number), 0D)" if self.sources else "0D"
+        return f"aggregate({terms}, {of_source}, (so_far, term) -> so_far + term)"
+
+    def _totals(self, *rates: str) -> list[list[float]]:
+        """Each target's expected tokens at each of these rates, from one pass."""
+        target, shares = "place", "posterior"
+        if self.sources:
+            shares = "if(source_number >= 0, array_append(posterior, 1F), posterior)"
+            target = f"if(place < {self.domains}, place, {self.domains} + source_number)"
+        drawn = ", ".join(f"{rate} * rows * n_tokens" for rate in rates)
+        sums = ", ".join(f"sum(drawn[{number}] * share)" for number in range(len(rates)))
+        parts = self.rows.selectExpr("*", f"explode(array(array({drawn}))) AS drawn")
+        parts = parts.selectExpr("*", f"posexplode({shares}) AS (place, share)")
+        found = dict(parts.groupBy(F.expr(target)).agg(F.expr(f"array({sums})")).collect())
+        by_target = [found.get(number, [0.0] * len(rates)) for number in range(self.domains + self.sources)]
+        return [list(totals) for totals in zip(*by_target)]
+
+
+def _report_misses(names: Iterable, totals: list[float], targets: list[float], margins: list[float]) -> None:
+    misses = [
+        f"{name!r} expects {have:.0f} of {want:.0f} tokens ({have - want:+.0f})"
+        for name, have, want, margin in zip(names, totals, targets, margins)
+        if abs(have - want) > margin
+    ]
+    if misses:
+        log.warning("The mix misses its targets: %s", "; ".join(misses))

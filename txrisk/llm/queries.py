@@ -1,6 +1,6 @@
 """Ready-made queries that apply each corpus operator, with its usual settings, to a folder of Parquet tables.
 
-The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic), ``embeddings``
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``embeddings``
 (vec_id, embedding) and ``pages`` (page_id, url, html). Models learn from one fold of the ids only, and
 their results mark the other rows as ``held_out``.
 """
@@ -57,8 +57,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's domain memberships, and its rate and copies in a mix that evens out the sources."""
-    planned = plan_source_mix(read(spark, data_dir, "documents"))
+    """Every document's rate and copies in a mix that evens out the sources and the languages of the texts.
+
+    The domains are the languages, and a document's ``posterior`` over them comes from its text alone.
+    """
+    planned = plan_source_mix(read(spark, data_dir, "documents"), domain="lang")
     return planned.select("doc_id", "n_tokens", "domain", "posterior", "rate", "copies")
 
 
