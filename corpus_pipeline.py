@@ -3,7 +3,9 @@
 Toxic documents go, then exact and near copies; the rest is mixed to even out its sources, tokenized and
 packed. Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the ``documents`` and
 ``labels`` tables. All but the last return some rows of ``docs``, unchanged and with all their columns.
-A null text counts as empty, and an empty table passes through every stage.
+A null text counts as empty, and an empty table passes through every stage. Extra columns, whatever their
+names, are passed on untouched up to the packing, which leaves them out. Every text is read whole, at a cost
+in time and memory in proportion to its length.
 """
 
 from __future__ import annotations
@@ -35,12 +37,12 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def even_out_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin the large sources to their target weights. No document is repeated, as copies have just gone.
+    """Thin large sources and languages towards their target weights. Nothing is repeated, as copies have just gone.
 
-    A source that is too small for its target stays whole, and its shortfall is logged.
-    A document without a source is mixed by what its text resembles.
+    Languages are predicted from the texts, so a null ``lang`` only teaches nothing. A document without a
+    source is mixed by its language alone. The shortfall of whatever is too scarce for its target is logged.
     """
-    return mix_sources(docs, settings=MixSettings(max_rate=1.0))
+    return mix_sources(docs, domain="lang", settings=MixSettings(max_rate=1.0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
