@@ -12,8 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.functions.structs import evaluated_once
+from txrisk.llm.domains import constants
 from txrisk.llm.exact_dedup import exact_duplicates
 from txrisk.llm.html_text import extract_text
+from txrisk.llm.language_id import LanguageIdentifier
 from txrisk.llm.language_model import LanguageModel
 from txrisk.llm.mixing import plan_source_mix
 from txrisk.llm.packing import pack
@@ -23,12 +26,17 @@ from txrisk.llm.simhash import near_duplicates
 from txrisk.llm.tokens import cut_into_pieces
 from txrisk.llm.toxicity import fit_toxicity
 from txrisk.llm.url_filter import HostReputation, Rule, host_and_path, judge_urls
+from txrisk.llm.whitening import Whitener, WhiteningSettings, usable
 from txrisk.operators.joins import lookup
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# Embeddings are whitened as whole numbers: steps of 1/64, counted from this origin.
+EMBEDDING_STEPS = 64
+EMBEDDING_ORIGIN = 1_000_000
+
 URL_RULES = (
     Rule("allow", "org"),
     Rule("block", "example.org", "/es/"),
@@ -117,6 +125,41 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(checked_pieces(read(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite embedding's 32 whitened coordinates, a row each, with the measures that vouch for them.
+
+    ``deviation`` is the exact squared distance of ``n`` times the vector from the sum of all ``n``, or null
+    if that exceeds a long.
+    """
+    steps = F.transform(quantized("embedding", EMBEDDING_STEPS), lambda step: F.try_add(step, F.lit(EMBEDDING_ORIGIN)))
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", evaluated_once(steps).alias("vector"))
+    vectors = vectors.where(usable("vector"))
+    model = Whitener.fit(vectors, settings=WhiteningSettings(padding=EMBEDDING_ORIGIN))
+
+    def offset(entry: Column, summed: Column) -> Column:
+        return F.try_subtract(F.try_multiply(F.coalesce(entry, F.lit(EMBEDDING_ORIGIN)), F.lit(model.count)), summed)
+
+    offsets, zero = F.zip_with("vector", constants(model.sums, "long"), offset), F.lit(0).cast("long")
+    deviation = F.aggregate(offsets, zero, lambda so_far, term: F.try_add(so_far, F.try_multiply(term, term)))
+    whitened = model.transform(vectors).select("vec_id", "whitened", evaluated_once(deviation).alias("deviation"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        constants(model.explained.tolist())[F.col("place")].alias("explained"),
+        F.lit(model.identity_error(vectors)).alias("identity_error"),
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeliest language and its probability, as learned from four fifths of them."""
+    docs, held_out = read(spark, data_dir, "documents"), _in_fold(0, of=5)
+    predicted = LanguageIdentifier.fit(docs.where(~held_out)).transform(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of ``docs`` with ``ids_crc32``. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)

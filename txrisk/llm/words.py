@@ -56,6 +56,11 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), owners, np.bincount(owners, minlength=len(texts)))
 
 
+def code_points(texts: pa.Array) -> np.ndarray:
+    """The code points of all ``texts``, one text after the other."""
+    return np.frombuffer("".join(texts.to_numpy(zero_copy_only=False)).encode("utf-32-le"), dtype="<u4")
+
+
 def unpunctuated(words: pa.Array) -> pa.Array:
     """``words`` without punctuation at either end."""
     return pc.utf8_trim(words, _PUNCTUATION)
