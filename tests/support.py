@@ -61,10 +61,10 @@ def failing_write(table_name: str, at_call: int = 1, after_writing: bool = False
     """Make one append to the named table fail, as if the job had died just before or after it."""
     append, calls = Table.append, itertools.count(1)
 
-    def unreliable(table: Table, rows: DataFrame, batch: str | None = None, **notes: Any) -> None:
+    def unreliable(table: Table, rows: DataFrame, batch: str | None = None, **options: Any) -> None:
         fails = table.path.endswith(table_name) and next(calls) == at_call
         if after_writing or not fails:
-            append(table, rows, batch, **notes)
+            append(table, rows, batch, **options)
         if fails:
             raise OSError("made-up failure")
 
@@ -117,6 +117,15 @@ def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
+def scan_counts(df: DataFrame) -> tuple[int, int]:
+    """Run ``df`` without adaptive execution, and return the files and the rows that its Parquet scans read."""
+    with session_settings(df.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return tuple(sum(scan.metrics().apply(name).value() for scan in scans) for name in ("numFiles", "numOutputRows"))
+
+
 def transfer(seq: int, **changes: Any) -> dict:
     """A valid raw transfer."""
     return {

@@ -1,5 +1,8 @@
 import json
 import re
+import shutil
+from dataclasses import replace
+from pathlib import Path
 from unittest import mock
 
 import duckdb
@@ -20,6 +23,7 @@ from tests.support import (
     records,
     run_sql,
     runs,
+    scan_counts,
     session_settings,
     transfer,
     tuples,
@@ -33,8 +37,9 @@ from txrisk.jobs.scanning import scan_and_confirm
 from txrisk.operators.alerts import with_decision, with_flag
 from txrisk.operators.cleaning import clean
 from txrisk.plans import graph, graph_sql, storage
-from txrisk.session import PARTITION_ROWS
-from txrisk.sources.stores import Stores
+from txrisk.session import BROADCAST_BYTES, BUCKET_ROWS, LISTED_KEYS, materialize
+from txrisk.sources.keys import WantedKeys
+from txrisk.sources.stores import Stores, keys_of
 from txrisk.sources.tables import Table, UpsertTable
 from txrisk.streaming.runner import one_side, side_by_side
 
@@ -84,28 +89,70 @@ def test_the_first_write_wins_in_every_store(spark, stores):
     assert tuples(stores.read_alerts(), "amount", "rf_score", "is_fraud_label") == [(3, 0.9123, 1)]
 
 
-def test_a_lookup_opens_few_files_and_still_knows_the_oldest_id(spark, tmp_path):
-    table = Table(spark, str(tmp_path), schemas.record(id=schemas.LONG))
-    with session_settings(spark, {PARTITION_ROWS: 25}):
-        for start in range(0, 900, 100):
-            table.append(spark.range(start, start + 100))
-        table.append_new(spark.range(-1, 1), "id", "latest")
-    assert column(table.read("latest"), "id") == [-1]
-    known = table.keys("id")
-    assert (len(known.rows().inputFiles()), len(known.rows(spark.range(1)).inputFiles())) == (32 + 2, 1 + 2)
-    assert column(known.rows(), "id") == list(range(-1, 900))
+def ids(spark, *bounds):
+    return spark.range(*bounds).select(F.md5(F.col("id").cast("string")).alias("id"))
+
+
+@pytest.fixture(scope="module")
+def long_lived(spark, tmp_path_factory):
+    """A table of 16,000 ids in 16 buckets, and two small appends after them."""
+    table = Table(spark, str(tmp_path_factory.mktemp("keyed")), schemas.record(id=schemas.TEXT), key="id")
+    with session_settings(spark, {BUCKET_ROWS: 500}):
+        for bounds in ((0, 16_000), (16_000, 16_100), (16_100, 16_200)):
+            table.append(ids(spark, *bounds))
+    return table
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys_and_shuffles_nothing(spark, long_lived):
+    with session_settings(spark, {LISTED_KEYS: 0}):
+        found = long_lived.find(WantedKeys.of(ids(spark, 1)))
+    assert scan_counts(long_lived.read())[0] == 16 + 2 and scan_counts(found)[0] == 1 + 2 and found.count() == 1
+    assert "dynamicpruning" in plan_of(found) and "hashpartitioning" not in plan_of(found)
+    assert {path.name.partition("=")[0] for path in Path(long_lived.path).iterdir()} == {"batch"}
+
+
+def test_bloom_filters_rule_out_new_ids_without_reading_a_row(spark, long_lived):
+    assert scan_counts(long_lived.find(WantedKeys.of(ids(spark, -300, 0)))) == (16 + 2, 0)
+
+
+@pytest.mark.parametrize("limits", [{}, {LISTED_KEYS: 0}, {BROADCAST_BYTES: 0}], ids=["list", "broadcast", "shuffle"])
+def test_the_oldest_id_is_still_ignored(spark, long_lived, tmp_path, limits):
+    table = replace(long_lived, path=str(shutil.copytree(long_lived.path, tmp_path / "copy")))
+    # The last of these made-up ids is not even valid UTF-8.
+    odd = spark.sql(r"SELECT explode(array('', 'it\'s $' || '{x}', string(X'ff00'))) AS id")
+    with session_settings(spark, limits):
+        for batch in ("first", "again"):
+            table.append_new(ids(spark, -50, 16_200, 50).union(odd), batch)
+    assert (table.read("first").count(), table.read("again").count()) == (1 + 3, 0)
 
 
-def test_old_versions_of_an_upserted_row_are_folded_away(spark, tmp_path):
+def test_compaction_drops_the_old_versions_of_an_upserted_row(spark, tmp_path):
     schema = schemas.record(id=schemas.LONG, value=schemas.INT)
     table, copy = (UpsertTable(spark, str(tmp_path / name), schema, ["id"]) for name in ("table", "copy"))
     for version in range(9):
         table.upsert(spark.range(2 if version else 3).withColumn("value", F.lit(version)), version)
     table.compact_into(copy)
+    assert len(copy.read().inputFiles()) == 2
     for stored in (table, copy):
-        assert len(stored.read().inputFiles()) == 2
         assert tuples(stored.read(), by="id") == [(0, 8), (1, 8), (2, 0)]
-        assert tuples(stored.look_up(spark.range(1, 4), version=8), by="id") == [(1, 7), (2, 0)]
+        assert tuples(stored.look_up(WantedKeys.of(spark.range(1, 4)), version=8), by="id") == [(1, 7), (2, 0)]
+
+
+@pytest.mark.parametrize("limits", [{}, {BROADCAST_BYTES: 0}], ids=["small batch", "large batch"])
+def test_one_lookup_serves_stores_that_disagree(spark, stores, limits):
+    stores.transactions.append(frame(spark, schemas.TRANSACTIONS, [alert("t001")]))
+    stores.edges.append(frame(spark, schemas.EDGES, [edge(2, "A", "B")]))
+    stores.alerts.append(frame(spark, schemas.ALERTS, [alert("t003")]))
+    stores.accounts.append(frame(spark, schemas.ACCOUNTS, [{"account_id": "A"}, {"account_id": "t002"}]))
+    transfers = decided(spark, [transfer(seq, receiver_id="t001", is_fraud=True) for seq in (1, 2, 3)])
+    with session_settings(spark, limits):
+        transfers = materialize(stores.with_holders(transfers, keys_of(transfers)))
+    with mock.patch.object(WantedKeys, "found_in", side_effect=AssertionError):
+        for add in (stores.add_transactions, stores.add_edges, stores.add_alerts, stores.add_accounts):
+            add(transfers, "new")
+    tables = stores.transactions, stores.edges, stores.alerts, stores.accounts
+    added = [column(table.read("new"), table.key) for table in tables]
+    assert added == [["t002", "t003"], ["t001", "t003"], ["t001", "t002"], ["t001"]]
 
 
 def test_edges_are_numbered_on_without_reading_the_stored_ones(spark, stores):

@@ -4,11 +4,14 @@ The corrupt messages and the failures here are made up for the tests.
 """
 
 import json
+import os
 import random
 from functools import partial
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -78,6 +81,25 @@ def test_a_replay_delivers_full_batches_in_order(spark, tmp_path, as_if_large):
     assert column(received.read(), "batch_no", "id") == [1] * 23 + [2] * 23 + [3] * 23 + [4]
 
 
+@pytest.mark.parametrize("step", [0, -1], ids=["equal", "falling"])
+def test_a_replay_is_staged_in_one_write_and_ignores_file_times(spark, tmp_path, step):
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        source = stage_replay(spark.range(10), ["id"], str(tmp_path / "replay"), rows_per_batch=3)
+    for number, file in enumerate(sorted(tmp_path.glob("replay/**/*.parquet"))):
+        os.utime(file, (1e9 + step * number,) * 2)
+    received = []
+
+    def receive(rows, number):
+        received.append(column(rows, "id"))
+        # Files made unreadable for the test prove that no later trigger reads this batch again.
+        for file in tmp_path.glob(f"replay/batch=*{number}/opens_batch=false/*.parquet"):
+            file.write_bytes(bytes(file.stat().st_size))
+
+    writer = source.read_stream().writeStream.foreachBatch(receive).trigger(availableNow=True)
+    writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert received == [[0, 1, 2], [3, 4, 5], [6, 7, 8], [9]] and write.call_count == 1
+
+
 def test_sender_history_starts_warm_and_survives_a_restart(spark, tmp_path, as_if_large):
     rng = random.Random(4)
     senders = ["A", "A", "A", "", "\0"]
@@ -164,11 +186,13 @@ def test_every_job_carries_on_after_a_crash_and_a_compaction(spark, tmp_path):
 
 def test_a_live_consumer_shows_its_work_and_reads_each_message_once(spark, tmp_path, caplog):
     messages = [message(1, "{"), message(2), message(3, is_fraud=True), message(4, "{"), message(5), message(6)]
-    topic, shown = topic_of(spark, tmp_path, messages, per_batch=3), []
+    topic, shown = open_topic(spark, str(tmp_path / "topic")).table, []
     options = {"alert_source": "label", "sinks": (), "rules": Rules(), "feed": consumer.Feed(2, shown.append)}
-    start = partial(consumer.consume, spark, topic, str(tmp_path / "stores"), interval_seconds=0, **options)
+    start = partial(consumer.consume, spark, topic.path, str(tmp_path / "stores"), interval_seconds=0, **options)
     with failing_write("feed", at_call=2), the_failure():
-        start(drain=True)
+        for part in (messages[:3], messages[3:]):
+            topic.append(frame(spark, schemas.TOPIC_MESSAGES, part))
+            start(drain=True)
     caplog.clear()
     with caplog.at_level("INFO", "txrisk"):
         query = start()

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txrisk.operators import audit
-from txrisk.operators.joins import without_known
 from txrisk.schemas import ALERTS, TEXT, TIME, TRANSACTIONS, record
 from txrisk.session import materialize, run_together
+from txrisk.sources.keys import without_known
 from txrisk.sources.tables import Table
 
 _SQL_TYPES = {TEXT: "VARCHAR", TIME: "TIMESTAMP WITH TIME ZONE"}
@@ -45,8 +45,8 @@ class AuditExport:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.transactions = Table(spark, f"{path}/transactions", audit.TYPED_TRANSACTIONS)
-        self.alerts = Table(spark, f"{path}/fraud_alerts", audit.TYPED_ALERTS)
+        self.transactions = Table(spark, f"{path}/transactions", audit.TYPED_TRANSACTIONS, key="transaction_id")
+        self.alerts = Table(spark, f"{path}/fraud_alerts", audit.TYPED_ALERTS, key="transaction_id")
         self.refused_transactions = Table(spark, f"{path}/refused_transactions", record(TRANSACTIONS, refusal=TEXT))
         self.refused_alerts = Table(spark, f"{path}/refused_alerts", record(ALERTS, refusal=TEXT))
 
@@ -61,7 +61,7 @@ class AuditExport:
         alerts, transactions = self.alerts.read(), self.transactions.read()
         for name, rows in (("transactions", transactions), ("fraud_alerts", alerts)):
             present = self.spark.read.jdbc(url, name, predicates=id_ranges(), properties=properties)
-            missing = without_known(rows, "transaction_id", lambda _, present=present: present)
+            missing = without_known(rows, "transaction_id", present)
             materialize(missing).write.jdbc(url, name, "append", properties)
 
     def _add(self, checked: DataFrame, exported: Table, quarantine: Table) -> None:
@@ -69,6 +69,6 @@ class AuditExport:
         refused = checked.where(F.col("refusal").isNotNull()).select(*quarantine.schema.names)
         run_together(
             self.spark,
-            lambda: exported.append_new(audit.accepted(checked, exported.schema), "transaction_id"),
+            lambda: exported.append_new(audit.accepted(checked, exported.schema)),
             lambda: quarantine.append(refused.subtract(quarantine.read())),
         )

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.numbers import total
 from txrisk.schemas import TEXT
-from txrisk.session import BROADCAST_BYTES, HOT_KEY_ROWS, materialize_measured, setting, shuffle_partitions
+from txrisk.session import BROADCAST_BYTES, HOT_KEY_ROWS, setting, shuffle_partitions
 
 _SALTS_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -129,27 +128,3 @@ def lookup(
 def fits_broadcast(df: DataFrame, rows: int, row_bytes: int) -> bool:
     """Whether ``df``, counted at ``rows`` rows of up to ``row_bytes`` each, is within the broadcast limit."""
     return rows * (row_bytes + _BYTES_PER_HASH_ENTRY) <= setting(df.sparkSession, BROADCAST_BYTES)
-
-
-def rows_for_keys(keys: DataFrame, on: Sequence[str], stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows of a store that have one of the distinct ``keys``. ``stored`` gives at least those rows.
-
-    A plain semi join shuffles all that it reads of the store, however few keys there are. So if they
-    measure small enough to broadcast, the store is only scanned. Larger inputs take the shuffle.
-    """
-    keys, hinted = _measured_keys(keys, on)
-    return stored(keys).join(hinted(keys), list(on), "left_semi")
-
-
-def without_known(rows: DataFrame, key: str, stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The ``rows``, unique by ``key``, whose key is not in a store, which is read as in :func:`rows_for_keys`."""
-    rows, hinted = _measured_keys(rows, [key])
-    repeated = stored(rows).select(key).join(hinted(rows.select(key)), key, "left_semi").distinct()
-    return rows.join(hinted(repeated), key, "left_anti")
-
-
-def _measured_keys(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """``rows`` materialized, and a function that marks their keys for broadcast if these are small enough."""
-    entry_bytes = F.octet_length(F.concat_ws("", *on)) + _BYTES_PER_HASH_ENTRY
-    rows, measured = materialize_measured(rows, size=total(entry_bytes))
-    return rows, F.broadcast if measured["size"] <= setting(rows.sparkSession, BROADCAST_BYTES) else lambda keys: keys

@@ -20,6 +20,8 @@ SLICE_ROWS = "spark.txrisk.sliceRows"
 HOT_KEY_ROWS = "spark.txrisk.hotKeyRows"
 BROADCAST_BYTES = "spark.txrisk.broadcastBytes"
 PARTITION_ROWS = "spark.txrisk.partitionRows"
+BUCKET_ROWS = "spark.txrisk.bucketRows"
+LISTED_KEYS = "spark.txrisk.listedKeys"
 
 _DEFAULTS = {
     # Smallest average size of the slices into which ordered groups are cut.
@@ -30,6 +32,10 @@ _DEFAULTS = {
     BROADCAST_BYTES: 32 * 1024 * 1024,
     # Rows per partition or file, where the library sizes these from a row count.
     PARTITION_ROWS: 20_000,
+    # Smallest average size of the hash buckets into which a write to a keyed table is split.
+    BUCKET_ROWS: 250_000,
+    # Most keys of a lookup that are handed to Parquet as a filter.
+    LISTED_KEYS: 1_000,
 }
 
 

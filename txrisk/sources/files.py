@@ -33,6 +33,12 @@ class Files:
         system, location = self._locate(pattern)
         return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
+    def last_match(self, pattern: str) -> str | None:
+        """The greatest matching path, if any. The others never leave the JVM."""
+        system, location = self._locate(pattern)
+        matches = system.globStatus(location)
+        return matches[-1].getPath().toString() if matches else None
+
     def copy(self, source: str, target: str) -> None:
         """Copy a small folder to a path that doesn't exist yet."""
         self._file_util.copy(*self._locate(source), *self._locate(target), False, False, self._configuration)

@@ -6,20 +6,27 @@ joined in on reading. A store is created by its first write.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk import schemas
+from txrisk.functions.structs import stacked
 from txrisk.graph.edges import distinct_accounts, edge_records, latest_marks, with_marks
 from txrisk.operators.alerts import alert_records, new_confirmations, with_confirmations
 from txrisk.operators.dashboard import SNAPSHOT
 from txrisk.operators.ordering import first_per_key, number_rows
 from txrisk.operators.rules import RULE_HITS
-from txrisk.session import materialize_measured
+from txrisk.session import materialize
 from txrisk.sources.alert_file import AlertFile
+from txrisk.sources.keys import WantedKeys
 from txrisk.sources.tables import Table
 
 _ID = "transaction_id"
+# The column in which ``with_holders`` lists the stores that have a transfer. Its metadata has the batch's size.
+_HELD_BY = "held_by"
+_PARTIES = ("sender", "receiver")
 
 
 class Stores:
@@ -34,12 +41,13 @@ class Stores:
             return locations.pop(store, f"{root}/{store}")
 
         self.spark, self.root = spark, root
-        self.transactions = Table(spark, path("transactions"), schemas.TRANSACTIONS, dated_by="created_at")
-        self.accounts = Table(spark, path("accounts"), schemas.ACCOUNTS)
-        self.edges = Table(spark, path("edges"), schemas.EDGES)
+        self._last_edge_id: int | None = None
+        self.transactions = Table(spark, path("transactions"), schemas.TRANSACTIONS, dated_by="created_at", key=_ID)
+        self.accounts = Table(spark, path("accounts"), schemas.ACCOUNTS, key="account_id")
+        self.edges = Table(spark, path("edges"), schemas.EDGES, key=_ID)
         self.edge_marks = Table(spark, path("edge_marks"), schemas.PATTERN_MARKS)
-        self.alerts = Table(spark, path("alerts"), schemas.ALERTS, dated_by="created_at")
-        self.confirmations = Table(spark, path("confirmations"), schemas.CONFIRMATIONS)
+        self.alerts = Table(spark, path("alerts"), schemas.ALERTS, dated_by="created_at", key=_ID)
+        self.confirmations = Table(spark, path("confirmations"), schemas.CONFIRMATIONS, key=_ID)
         self.alert_file = AlertFile(spark, path("alert_lines"))
         self.quarantine = Table(spark, path("quarantine"), schemas.QUARANTINED_MESSAGES)
         self.scores = Table(spark, path("scores"), schemas.SCORED_DELIVERIES)
@@ -60,35 +68,62 @@ class Stores:
     def tables(self) -> list[Table]:
         return [*[value for value in vars(self).values() if isinstance(value, Table)], self.alert_file.table]
 
+    def with_holders(self, transfers: DataFrame, wanted: WantedKeys) -> DataFrame:
+        """Find out, in one pass over all stores, what they already have of ``transfers``, by their :func:`keys_of`.
+
+        This adds ``held_by``, ``sender_known`` and ``receiver_known``. Each store can then be given these
+        transfers once, and looks nothing up itself. The stores need not agree with each other.
+        """
+        tables = {name: getattr(self, name) for name in ("transactions", "edges", "alerts", "accounts")}
+        found = [table.find(wanted).select(table.key, F.lit(name)) for name, table in tables.items()]
+        found = reduce(DataFrame.union, found).toDF("key", "store")
+        held = materialize(found.groupBy("key").agg(F.collect_set("store")))
+        transfers = wanted.join(transfers, held.toDF(_ID, _HELD_BY), _ID, "left")
+        for party in _PARTIES:
+            transfers = wanted.join(transfers, held.toDF(f"{party}_id", f"{party}_known"), f"{party}_id", "left")
+        known = {f"{party}_known": F.expr(f"array_contains({party}_known, 'accounts') <=> true") for party in _PARTIES}
+        return transfers.withColumns(known).withMetadata(_HELD_BY, {"size": wanted.size // (1 + len(_PARTIES))})
+
     def add_transactions(self, transfers: DataFrame, batch: str | None = None) -> None:
         """Log the first delivery of each clean transfer that the log lacks."""
-        entries = transfers.withColumnRenamed("received_at", "created_at").select("seq", *schemas.TRANSACTIONS.names)
-        self.transactions.append_new(first_per_key(entries, [_ID], "seq"), _ID, batch)
+        entries = _lacking(transfers, "transactions").withColumnRenamed("received_at", "created_at")
+        entries = first_per_key(entries.select("seq", *schemas.TRANSACTIONS.names), [_ID], "seq")
+        _add(self.transactions, entries, transfers, batch)
 
     def add_accounts(self, transfers: DataFrame, batch: str | None = None) -> None:
         """Register the senders and receivers that are not yet known."""
-        accounts = distinct_accounts(transfers).withColumns({"opening_balance": F.lit(None), "agent_id": F.lit(None)})
-        self.accounts.append_new(accounts, "account_id", batch)
+        if _HELD_BY in transfers.columns:
+            parties = stacked({"account_id": F.col(f"{name}_id"), "known": F.col(f"{name}_known")} for name in _PARTIES)
+            accounts = transfers.select(parties).where("NOT known").distinct()
+        else:
+            accounts = distinct_accounts(transfers)
+        _add(self.accounts, accounts.selectExpr("*", "null AS opening_balance", "null AS agent_id"), transfers, batch)
 
     def add_edges(self, transfers: DataFrame, batch: str | None = None, fraud_ids: DataFrame | None = None) -> None:
-        """Add an edge for each clean transfer that has none, numbered after the stored edges."""
+        """Add an edge for each clean transfer that has none, numbered after the stored edges.
+
+        The greatest stored number is read at the first call only, as the edges have one writer.
+        """
         if self.edges.has(batch):
             return
-        last_id = self.edges.last_append().get("last_edge_id")
-        if last_id is None:
-            last_id = self.edges.read().agg(F.max("edge_id")).first()[0] or 0
-        edges, measured = materialize_measured(edge_records(transfers, fraud_ids), size=F.count("*"))
+        if self._last_edge_id is None:
+            self._last_edge_id = self.edges.read().agg(F.max("edge_id")).first()[0] or 0
+        edges, size = edge_records(_lacking(transfers, "edges"), fraud_ids), _looked_up_size(transfers)
+        if size is None:
+            edges = materialize(edges)
+            size = edges.count()
         edges = number_rows(edges, ["seq"], "edge_id")
-        edges = edges.withColumns({"edge_id": F.col("edge_id") + last_id, "graph_pattern": F.lit(None)})
-        self.edges.append_new(edges, _ID, batch, last_edge_id=last_id + measured["size"])
+        edges = edges.withColumns({"edge_id": F.col("edge_id") + self._last_edge_id, "graph_pattern": F.lit(None)})
+        self._last_edge_id += size
+        _add(self.edges, edges, transfers, batch)
 
     def add_alerts(self, flagged: DataFrame, batch: str | None = None) -> None:
         """Store the first flagged delivery of each transfer that has no alert."""
-        self.alerts.append_new(first_per_key(alert_records(flagged), [_ID], "seq"), _ID, batch)
+        _add(self.alerts, first_per_key(alert_records(_lacking(flagged, "alerts")), [_ID], "seq"), flagged, batch)
 
     def confirm_alerts(self, marks: DataFrame, batch: str | None = None) -> None:
         """Confirm the alerts that ``marks`` name. An alert keeps its first confirmation."""
-        self.confirmations.append_new(new_confirmations(self.alerts.read(), marks), _ID, batch)
+        self.confirmations.append_new(new_confirmations(self.alerts.read(), marks), batch)
 
     def mark_edges(self, marks: DataFrame, batch: str | None = None) -> None:
         """Flag the stored edges that ``marks`` name and overwrite their pattern."""
@@ -105,6 +140,30 @@ class Stores:
 
     def marked(self, edges: DataFrame) -> DataFrame:
         """Apply the stored marks to ``edges``."""
-        if not self.edge_marks.last_append():
+        if self.edge_marks.last_batch() is None:
             return edges.withColumn("was_marked", F.lit(False))
         return with_marks(edges, self.edge_marks.read())
+
+
+def keys_of(transfers: DataFrame) -> WantedKeys:
+    """The transaction ids, senders and receivers of ``transfers``."""
+    return WantedKeys.of(transfers.select(F.explode(F.array(_ID, *[f"{party}_id" for party in _PARTIES]))))
+
+
+def _looked_up_size(transfers: DataFrame) -> int | None:
+    """The number of transfers that were looked up together, if these came from ``with_holders``."""
+    return transfers.schema[_HELD_BY].metadata["size"] if _HELD_BY in transfers.columns else None
+
+
+def _lacking(transfers: DataFrame, store: str) -> DataFrame:
+    if _HELD_BY not in transfers.columns:
+        return transfers
+    return transfers.where(~F.array_contains(_HELD_BY, store).eqNullSafe(True))
+
+
+def _add(table: Table, rows: DataFrame, transfers: DataFrame, batch: str | None) -> None:
+    """Add the ``rows`` made of ``transfers``, which the table looks up unless that has been done."""
+    if (size := _looked_up_size(transfers)) is None:
+        table.append_new(rows, batch)
+    else:
+        table.append(rows, batch, size=size)

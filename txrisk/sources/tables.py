@@ -12,21 +12,18 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from txrisk.functions.times import DAY, JSON_TIMES, utc_date
-from txrisk.operators.joins import rows_for_keys, without_known
-from txrisk.schemas import LONG, TEXT, record
-from txrisk.session import empty_frame
+from txrisk.schemas import INT, LONG, TEXT, record
+from txrisk.session import empty_frame, materialize
+from txrisk.sources.batch_source import holds_batches, stream_batches
 from txrisk.sources.files import Files
-from txrisk.sources.folds import Folds, Ledger
+from txrisk.sources.keys import BUCKET, WantedKeys, keyed_writer, without_known
 
-# A folder with this file is streamed a fixed number of files at a time.
-PACE_FILE = "_pace.json"
 # The batch into which compaction merges the others. It sorts before all their names.
 MERGED = "0"
 
@@ -35,56 +32,60 @@ _MOST_TIME_FILTERS = 32
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of rows with a declared schema, partitioned by the UTC day of ``dated_by`` if given."""
+    """A folder of rows with a declared schema, partitioned by the UTC day of ``dated_by`` if given.
+
+    A table with a ``key`` is laid out for lookups by that column; see :mod:`txrisk.sources.keys`.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     dated_by: str | None = None
     file_format: str = "parquet"
+    key: str | None = None
 
     def batches(self) -> list[str]:
-        """The names of all appends so far, in ascending order. This lists the whole folder."""
+        """The names of the appends since the last compaction, in ascending order."""
         return [path.rpartition("batch=")[2] for path in Files(self.spark).glob(self._folder("*"))]
 
-    def last_append(self) -> dict[str, Any]:
-        """The ``batch`` that was added last, with its writer's notes; empty if there is none."""
-        ledger = Ledger(self.spark, self.path)
-        for number in range(len(ledger), 0, -1):
-            if self.has(batch := (entry := ledger.entry(number))["batches"][-1]):
-                return entry | {"batch": batch}
-        return {"batch": batches[-1]} if (batches := self.batches()) else {}
+    def last_batch(self) -> str | None:
+        """The greatest name of an append, if there is any."""
+        last = Files(self.spark).last_match(self._folder("*"))
+        return last and last.rpartition("batch=")[2]
 
     def has(self, batch: str | None) -> bool:
         return batch is not None and Files(self.spark).exists(self._folder(batch))
 
-    def append(self, rows: DataFrame, batch: str | None = None, **notes: Any) -> None:
-        """Add ``rows``, all or nothing, unless a batch of this name has been added before."""
+    def append(self, rows: DataFrame, batch: str | None = None, size: int | None = None) -> None:
+        """Add ``rows``, all or nothing, unless a batch of this name has been added before.
+
+        A keyed table first counts them to size its buckets and filters, unless it is told their rough ``size``.
+        """
         if self.has(batch):
             return
-        rows, batch = rows.to(self.schema), batch or uuid.uuid4().hex
-        days = ["day"] if self.dated_by else []
+        rows, days = rows.to(self.schema), ["day"] if self.dated_by else []
         if self.dated_by:
             rows = rows.withColumn("day", utc_date(self.dated_by))
-        # Rebalancing merges small partitions into few files and splits a busy day over many tasks.
-        writer = rows.hint("rebalance", *days).write.format(self.file_format).options(**self._options())
-        with Files(self.spark).publishing(self._folder(batch)) as draft:
-            writer.partitionBy(days).save(draft)
-            self._ledger().add([batch], **notes)
-
-    def append_new(self, rows: DataFrame, key: str, batch: str | None = None, **notes: Any) -> None:
-        """Add those ``rows``, unique by ``key``, whose key the table lacks: the first write wins, however old."""
-        if self.has(batch):
-            return
-        if len(self._ledger()):
-            known = self.keys(key)
-            known.refresh()
-            rows = without_known(rows, key, known.rows)
-        self.append(rows, batch, **notes)
-
-    def keys(self, key: str) -> Folds:
-        """The values of the column ``key``, arranged for lookups."""
-        return Folds(self.spark, self.path, StructType([self.schema[key]]), [key], lambda keys: keys)
+        if self.key:
+            if size is None:
+                size = rows.groupBy(*days).count().agg(F.max("count")).first()[0] or 0
+            writer = keyed_writer(rows, self.key, size, days)
+        else:
+            # Rebalancing merges small partitions into few files and splits a busy day over many tasks.
+            writer = rows.hint("rebalance", *days).write.partitionBy(days)
+        with Files(self.spark).publishing(self._folder(batch or uuid.uuid4().hex)) as draft:
+            writer.save(draft, self.file_format, **self._options())
+
+    def append_new(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Add those ``rows``, unique by key, whose key the table lacks: the first write wins, however old."""
+        if not self.has(batch):
+            rows = materialize(rows)
+            wanted = WantedKeys.of(rows.select(self.key))
+            self.append(without_known(rows, self.key, self._load(self.path), wanted), batch, size=wanted.size)
+
+    def find(self, wanted: WantedKeys) -> DataFrame:
+        """The rows that have one of the ``wanted`` keys."""
+        return wanted.found_in(self._load(self.path), self.key).select(*self.schema.names)
 
     def compact_into(self, target: Table) -> None:
         """Copy all rows to ``target`` in few files.
@@ -125,23 +126,15 @@ class Table:
         return rows.select(*self.schema.names)
 
     def read_stream(self) -> DataFrame:
-        """The rows as a stream, in the order in which they were added."""
-        files, pace = Files(self.spark), f"{self.path}/{PACE_FILE}"
-        files.make_folder(self.path)
+        """The rows as a stream: as they are added or, if the table is a replay, one batch per trigger."""
+        if holds_batches(self.spark, self.path):
+            return stream_batches(self.spark, self.path, self.schema)
+        Files(self.spark).make_folder(self.path)
         options = self._options() | {"recursiveFileLookup": True}
-        if files.exists(pace):
-            options["maxFilesPerTrigger"] = files.read_json(pace)["files_per_batch"]
         return self.spark.readStream.load(self.path, self.file_format, self.schema, **options)
 
-    def _ledger(self) -> Ledger:
-        """The ledger, for the writer. Batches that were there before it become its first entry."""
-        ledger = Ledger(self.spark, self.path)
-        if not len(ledger) and (batches := self.batches()):
-            ledger.add(batches)
-        return ledger
-
     def _load(self, path: str) -> DataFrame:
-        schema = record(self.schema, batch=TEXT, day=DateType())
+        schema = record(self.schema, batch=TEXT, day=DateType(), **{BUCKET: INT})
         if not Files(self.spark).exists(self.path):
             return empty_frame(self.spark, schema)
         if self.file_format == "text":
@@ -156,39 +149,33 @@ class Table:
 
 
 class UpsertTable:
-    """A table whose rows can be replaced by key. Changes are appended, and older ones are folded away."""
+    """A table whose rows can be replaced by key. Changes are appended, and one ``groupBy`` finds the newest.
+
+    Compaction drops the others. Rows are looked up by the first column of the key.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]) -> None:
-        self._changes = Table(spark, path, record(schema, version=LONG))
-        self._folds = Folds(spark, path, self._changes.schema, key, self._newest)
-        self._key = key
+        self._changes, self._key = Table(spark, path, record(schema, version=LONG), key=key[0]), key
 
     def is_empty(self) -> bool:
-        return not self._changes.last_append()
+        return self._changes.last_batch() is None
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert or replace ``rows``. Versions must rise; repeating one does nothing."""
-        if not self._changes.has(_name_of(version)):
-            self._folds.refresh()
-            self._changes.append(rows.withColumn("version", F.lit(version)), _name_of(version))
+    def upsert(self, rows: DataFrame, version: int, size: int | None = None) -> None:
+        """Insert or replace ``rows``, of which there are about ``size``. Versions rise; a repeat does nothing."""
+        self._changes.append(rows.withColumn("version", F.lit(version)), f"{version:012d}", size=size)
 
     def read(self) -> DataFrame:
-        return self._newest(self._folds.rows()).drop("version")
+        return self._newest(self._changes.read()).drop("version")
 
-    def look_up(self, keys: DataFrame, version: int) -> DataFrame:
-        """The rows of the distinct ``keys`` as they were before ``version``, which must be the last or the next."""
-        stored = rows_for_keys(keys, self._key, self._folds.rows)
-        return self._newest(stored.where(F.col("version") < version)).drop("version")
+    def look_up(self, wanted: WantedKeys, version: int) -> DataFrame:
+        """The rows of the ``wanted`` keys as they were before ``version``."""
+        return self._newest(self._changes.find(wanted).where(F.col("version") < version)).drop("version")
 
     def compact_into(self, target: UpsertTable) -> None:
         """Copy the last version, which may be repeated, and the state that it changed."""
-        if last := self._changes.last_append().get("batch"):
-            target._changes.append(self._newest(self._folds.rows().where(F.col("version") < int(last))), MERGED)
+        if last := self._changes.last_batch():
+            target._changes.append(self._newest(self._changes.read().where(F.col("version") < int(last))), MERGED)
             target._changes.append(self._changes.read(last), last)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return changes.groupBy(*self._key).agg(F.max_by(F.struct("*"), "version").alias("row")).select("row.*")
-
-
-def _name_of(version: int) -> str:
-    return f"{version:012d}"

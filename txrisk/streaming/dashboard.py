@@ -34,7 +34,7 @@ def refresh_dashboard(
     """
     stores = Stores(spark, store_path, **locations)
     followed = (stores.transactions, stores.alerts, stores.confirmations, stores.scan_log)
-    if not any(table.last_append() for table in followed):
+    if not any(table.last_batch() for table in followed):
         # No batch will come until the stores get their first rows, so the zeros are published now.
         publish_dashboard(spark, store_path, as_of, **locations)
     arrivals = side_by_side(**vars(DashboardInputs.of(*[table.read_stream() for table in followed])))

@@ -23,6 +23,7 @@ from txrisk.jobs.scanning import record_scan
 from txrisk.operators.joins import HotKeys
 from txrisk.schemas import DOUBLE, EDGES, INT, LONG, TEXT, TIME, record
 from txrisk.session import materialize
+from txrisk.sources.keys import WantedKeys
 from txrisk.sources.stores import Stores
 from txrisk.sources.tables import Table, UpsertTable
 from txrisk.streaming.runner import MicroBatch, run_stream
@@ -34,11 +35,11 @@ class _EdgeWatch(ABC):
     def __init__(self, spark: SparkSession, store_path: str, job: str, **locations: str) -> None:
         self.stores = Stores(spark, store_path, **locations)
         self.path = self.stores.work_folder(job)
-        self.counted = Table(spark, f"{self.path}/counted_edges", EDGES, dated_by="event_time")
+        self.counted = Table(spark, f"{self.path}/counted_edges", EDGES, dated_by="event_time", key="transaction_id")
 
     def run(self, interval_seconds: float = 3, drain: bool = False) -> StreamingQuery:
         def handle(batch: MicroBatch) -> None:
-            self.counted.append_new(first_edges(batch.rows, EDGES.names), "transaction_id", batch.name)
+            self.counted.append_new(first_edges(batch.rows, EDGES.names), batch.name)
             if not (new_edges := self.counted.read(batch.name)).isEmpty():
                 self._update(new_edges, batch)
 
@@ -72,7 +73,7 @@ class BurstWatch(_EdgeWatch):
             return F.unix_micros(time) > F.unix_micros("time") - self.rule.span
 
         active = new_edges.groupBy(F.col("src").alias("account_id")).agg(F.max("event_time").alias("newest"))
-        known = self._senders.look_up(active.select("account_id"), batch.number)
+        known = self._senders.look_up(WantedKeys.of(new_edges.select("src")), batch.number)
         windows = active.join(known, "account_id", "left").withColumn("time", F.greatest("newest", "latest_time"))
         windows = materialize(windows.where(is_in_window("newest")).select("account_id", "time"))
 

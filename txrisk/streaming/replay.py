@@ -9,43 +9,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.operators.ordering import number_rows
-from txrisk.schemas import INT, LONG, record
-from txrisk.session import partitions_for, scratch_folder
+from txrisk.schemas import INT, record
+from txrisk.sources.batch_source import write_batches
 from txrisk.sources.files import Files
-from txrisk.sources.tables import PACE_FILE, Table
+from txrisk.sources.tables import Table
 from txrisk.streaming.runner import MicroBatch, run_stream
 
 
 def cut_into_batches(rows: DataFrame, order: Sequence[str], path: str, rows_per_batch: int) -> Table:
-    """Write ``rows``, in one job, as a new table whose numbered batches hold ``rows_per_batch`` each, in ``order``.
-
-    Every row gets its ``place`` in its batch, from 0.
-    """
-    index = F.col("place") - 1
-    number = F.format_string("%012d", F.call_function("div", index, F.lit(rows_per_batch)))
-    numbered = number_rows(rows, order, "place").withColumns({"place": index % rows_per_batch, "batch": number})
-    with Files(rows.sparkSession).publishing(path) as draft:
-        numbered.hint("rebalance", "batch").write.partitionBy("batch").parquet(draft)
-    return Table(rows.sparkSession, path, record(rows.schema, place=LONG))
+    """Write ``rows``, in one job, as a new table whose numbered batches hold ``rows_per_batch`` each, in ``order``."""
+    write_batches(number_rows(rows, order, "_number"), F.col("_number") - 1, path, rows_per_batch, rows.columns)
+    return Table(rows.sparkSession, path, rows.schema)
 
 
 def stage_replay(rows: DataFrame, order: Sequence[str], path: str, rows_per_batch: int) -> Table:
     """Lay ``rows`` out in ``path`` so that a stream on it receives ``rows_per_batch`` at a time, in ``order``.
 
-    Spark's file source takes a fixed number of files per trigger, oldest first. So the batches are written
-    one after the other, as a live source would add them, each as that many files in parallel. A replay
-    that has been staged before is left as it is, which lets a stopped reader resume.
+    A replay that has been staged before is left as it is, which lets a stopped reader resume.
     """
-    spark, files = rows.sparkSession, Files(rows.sparkSession)
-    if not files.exists(path):
-        width = partitions_for(spark, rows_per_batch)
-        batches = cut_into_batches(rows, order, scratch_folder(spark, "batches"), rows_per_batch)
-        with files.publishing(path) as draft:
-            for name in batches.batches():
-                dealt = batches.read(name).repartitionById(width, (F.col("place") % width).cast("int"))
-                dealt.drop("place").write.option("maxRecordsPerFile", 0).parquet(f"{draft}/batch={name}")
-            files.write_json(f"{draft}/{PACE_FILE}", {"files_per_batch": width})
-    return Table(spark, path, rows.schema)
+    if Files(rows.sparkSession).exists(path):
+        return Table(rows.sparkSession, path, rows.schema)
+    return cut_into_batches(rows, order, path, rows_per_batch)
 
 
 def stage_in_batches(rows: DataFrame, order: Sequence[str], path: str, batches: int) -> Table:

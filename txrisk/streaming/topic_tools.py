@@ -156,7 +156,7 @@ class TopicMonitor:
 
     def report(self) -> DataFrame:
         """One row: the messages consumed so far, those labelled fraud, and their percentage."""
-        return _summed(self._totals.read(self._totals.last_append().get("batch")))
+        return _summed(self._totals.read(self._totals.last_batch()))
 
 
 def _summed(counts: DataFrame) -> DataFrame:
