@@ -1,6 +1,8 @@
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import SparkSession
@@ -20,6 +22,7 @@ from tests.support import (
     run_sql,
     runs,
     tuples,
+    watching_checkpoints,
 )
 from txrisk.graph.bursts import BurstRule, audit_bursts, detect_bursts
 from txrisk.graph.cases import group_into_cases
@@ -257,3 +260,20 @@ def test_growth_estimates_are_close_to_the_true_counts(result, data_dir):
         assert estimate["edge_count"] == len(pairs)
         assert estimate["pair_estimate"] == pytest.approx(len(set(pairs)), rel=0.05, abs=2)
         assert estimate["account_estimate"] == pytest.approx(len(set().union(*pairs)), rel=0.05, abs=2)
+
+
+@pytest.mark.parametrize("loop", ["tracing", "louvain"])
+def test_a_loop_deletes_the_checkpoints_of_its_earlier_steps(spark, loop):
+    graph = graph_of(spark, [edge(n, f"a{n}", f"a{n + 1}") for n in range(12)])
+    alerts = frame(spark, ALERTS, [alert("t000", graph_pattern="ring")])
+    made = []
+
+    def count_living(_, stored):
+        # Holding on to every step keeps the garbage collector from doing the loop's work.
+        made.append((stored, stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()))
+        return sum(Path(urlsplit(folder).path).exists() for _, folder in made)
+
+    with watching_checkpoints(spark, count_living) as living:
+        result = trace_funds(graph, alerts) if loop == "tracing" else louvain(graph).membership
+    assert len(living) > 10 and max(living) <= 6 and result.count() >= 12
+    assert [stored for stored, folder in made if Path(urlsplit(folder).path).exists()] == [made[-1][0]]

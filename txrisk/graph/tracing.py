@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.numbers import to_cents
 from txrisk.functions.structs import named
 from txrisk.graph.edges import TransferGraph
-from txrisk.session import cached, in_session, materialize, materialize_measured
+from txrisk.session import Checkpoints, cached, in_session, materialize, materialize_measured
 
 
 def trace_funds(graph: TransferGraph, alerts: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def trace_funds(graph: TransferGraph, alerts: DataFrame) -> DataFrame:
     on = busy.join_key(["src"])
     spread = busy.spread(edges, ["src"], "transaction_id").select(*on, "dst", "amount", time)
 
-    with cached(spread.repartition(*on)) as sent:
+    with cached(spread.repartition(*on)) as sent, Checkpoints() as steps:
 
         def sent_on_by(accounts: DataFrame) -> DataFrame:
             return sent.join(busy.replicate(accounts, ["src"]).hint("shuffle_hash"), on).where(time >= first_reached)
@@ -42,6 +42,7 @@ def trace_funds(graph: TransferGraph, alerts: DataFrame) -> DataFrame:
             best = named(hops=F.min(hops), first_reached=F.min(first_reached), improved=improved)
             merged = known.groupBy("src").agg(*best)
             reached, measured = materialize_measured(merged, improved=F.count_if("improved"))
+            steps.release_all_but(steps.own(reached))
             if not measured["improved"]:
                 break
             taken = sent_on_by(reached.where("improved"))

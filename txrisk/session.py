@@ -111,6 +111,45 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     return stored, dict(zip(measures, stored.agg(*measures.values()).collect()[0]))
 
 
+class Checkpoints:
+    """The checkpoints that a loop makes of its steps, which it deletes as soon as it is done with them.
+
+    Its disk use then doesn't grow with the number of steps, or depend on a garbage collection. As a context
+    manager, it also deletes the last ones at the end.
+    """
+
+    def __init__(self) -> None:
+        self._made: dict[str, SparkSession] = {}
+
+    def __enter__(self) -> Checkpoints:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.release_all_but()
+
+    def materialize(self, df: DataFrame) -> DataFrame:
+        return self.own(materialize(df))
+
+    def own(self, stored: DataFrame) -> DataFrame:
+        """Take charge of a DataFrame that the loop has just materialized."""
+        (folder,) = _checkpoint_folders(stored)
+        self._made[folder] = stored.sparkSession
+        return stored
+
+    def release_all_but(self, *needed: DataFrame) -> None:
+        """Delete those of the loop's checkpoints that none of the ``needed`` DataFrames reads."""
+        for folder in set(self._made).difference(*map(_checkpoint_folders, needed)):
+            spark = self._made.pop(folder)
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _checkpoint_folders(df: DataFrame) -> set[str]:
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    rdds = [leaf.rdd() for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRDD"]
+    return {rdd.getCheckpointFile().get() for rdd in rdds if rdd.getCheckpointFile().isDefined()}
+
+
 def as_table(df: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Like :func:`materialize`, but as compressed Parquet: for bulky rows, or ones that are read by column.
 
@@ -149,26 +188,31 @@ def in_session(spark: SparkSession, df: DataFrame) -> DataFrame:
     return empty_frame(spark, df.schema).union(df)
 
 
+def sibling_session(spark: SparkSession, changes: dict[str, Any]) -> SparkSession:
+    """A new session with the present settings of ``spark`` and some ``changes``, which ``spark`` doesn't see."""
+    sibling = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - sibling.conf.getAll.items())
+    # Without a class loader of its own, the sibling reuses code that has been compiled before.
+    for name, value in (inherited | {"spark.sql.artifact.isolation.enabled": False} | changes).items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
 def iteration_session(spark: SparkSession, rows: int) -> SparkSession:
     """A sibling session for loops over about ``rows`` rows; the caller's settings stay untouched.
 
     All its shuffles have the same, fixed width. Data that is partitioned once then stays aligned from
     step to step, also across checkpoints, which adaptive execution would undo.
     """
-    sibling = spark.newSession()
-    inherited = {name: setting(spark, name) for name in _DEFAULTS}
     fixed = {
         "spark.sql.adaptive.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.shuffle.partitions": partitions_for(spark, rows),
-        # Without a class loader of its own, the sibling reuses code that has been compiled before.
-        "spark.sql.artifact.isolation.enabled": False,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions_for(spark, rows),
         # Every step ends in the shared folder, so its shuffle files need not wait for a garbage collection.
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
     }
-    for name, value in (inherited | fixed).items():
-        sibling.conf.set(name, value)
-    return sibling
+    return sibling_session(spark, fixed)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
