@@ -25,6 +25,7 @@ from txrisk.session import SLICE_ROWS, cached, one_row, setting, shuffle_partiti
 
 MAX_CUTS = 50_000
 _CUTS_PER_PARTITION = 32
+_DRAWS_PER_CUT = 16
 
 
 def running_totals(df: DataFrame, key: Sequence[str], order: Sequence[str], **terms: Column) -> DataFrame:
@@ -160,19 +161,23 @@ def _constant(cuts: Sequence[str], cut_type: DataType) -> Column:
 
 
 def _sample_cuts(positions: DataFrame) -> list[str]:
-    """Hash-picked positions in order, as JSON: a few per shuffle partition, or none if the input is small."""
+    """Positions in order, as JSON: a few per shuffle partition, or none if the input is small.
+
+    More positions are picked by hash than are needed, and evenly spaced ones of them kept. Only where a
+    partition gets many slices anyway are they left as uneven as chance makes them.
+    """
     spark = positions.sparkSession
-    stride, limit = setting(spark, SLICE_ROWS), min(MAX_CUTS, _CUTS_PER_PARTITION * shuffle_partitions(spark))
-    draw = F.col("draw")
+    slice_rows, limit = setting(spark, SLICE_ROWS), min(MAX_CUTS, _CUTS_PER_PARTITION * shuffle_partitions(spark))
+    draw, stride = F.col("draw"), math.ceil(slice_rows / _DRAWS_PER_CUT)
     candidates = positions.select(F.xxhash64("cut").alias("draw"), F.to_json("cut", JSON_TIMES).alias("cut"))
     candidates = candidates.where(draw % stride == 0)
     picked = candidates.take(limit + 1)
     if len(picked) > limit:
         with cached(candidates):
-            thinning = math.ceil(2 * candidates.count() / limit)
-            picked = candidates.where(draw % (stride * thinning) == 0).orderBy(draw).take(limit)
-    cuts = list({row.cut for row in picked})
-    if len(cuts) < 2:
-        return cuts
-    in_order = F.sort_array(_constant(cuts, positions.schema["cut"].dataType))
-    return one_row(spark, F.transform(in_order, lambda cut: F.to_json(cut, JSON_TIMES))).first()[0]
+            stride *= math.ceil(2 * candidates.count() / limit)
+            picked = candidates.where(draw % stride == 0).orderBy(draw).take(limit)
+    drawn, spacing = list({row.cut for row in picked}), max(slice_rows // stride, 1)
+    if len(drawn) <= spacing:
+        return []
+    in_order = F.sort_array(_constant(drawn, positions.schema["cut"].dataType))
+    return one_row(spark, F.transform(in_order, lambda cut: F.to_json(cut, JSON_TIMES))).first()[0][spacing::spacing]
