@@ -21,8 +21,9 @@ from pyspark.sql.types import StructType
 
 from txrisk import schemas
 from txrisk.graph.edges import DETECTOR_COLUMNS, TransferGraph
+from txrisk.models.boosting import BoostingSettings
 from txrisk.models.bundle import ModelSettings
-from txrisk.models.classifiers import BoostingSettings, ForestSettings
+from txrisk.models.classifiers import ForestSettings
 from txrisk.plans.inputs import TABLES
 from txrisk.sources.tables import Table
 

@@ -1,25 +1,25 @@
-"""The two supervised models: a class-balanced random forest and gradient-boosted trees, both from MLlib."""
+"""The two supervised models: MLlib's class-balanced random forest, and second-order boosted trees."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.functions.structs import named
+from txrisk.models.boosting import BoostingSettings, boost
 from txrisk.models.dataset import LABELS, SEED, class_weights
-from txrisk.operators.features import FEATURES, with_feature_vector
-from txrisk.session import materialize
+from txrisk.models.trees import NODES, Trees
+from txrisk.operators.features import FEATURES, feature_values, with_feature_vector
+from txrisk.session import materialize, scratch_folder
 
-Classifier = RandomForestClassificationModel | GBTClassificationModel
+Classifier = RandomForestClassificationModel | Trees
 
 _WORK_PER_TASK = 60_000
 _MOST_ROWS_PER_TASK = 1_000_000
@@ -33,16 +33,6 @@ class ForestSettings:
     seed: int = SEED
 
 
-@dataclass(frozen=True)
-class BoostingSettings:
-    trees: int = 200
-    max_depth: int = 6
-    learning_rate: float = 0.1
-    row_share: float = 0.8
-    feature_share: float = 0.8
-    seed: int = SEED
-
-
 def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) -> RandomForestClassificationModel:
     forest = RandomForestClassifier(
         numTrees=settings.trees,
@@ -53,41 +43,61 @@ def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) ->
         weightCol="weight",
         seed=settings.seed,
     )
-    return forest.fit(_examples(train, "forest_weight", trees_at_once=settings.trees))
+    return forest.fit(_vectors(train, settings.trees))
 
 
-def fit_boosted_trees(train: DataFrame, settings: BoostingSettings = BoostingSettings()) -> GBTClassificationModel:
-    booster = GBTClassifier(
-        maxIter=settings.trees,
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        weightCol="weight",
-        seed=settings.seed,
-    )
-    return booster.fit(_examples(train, "boosting_weight"))
+def fit_boosted_trees(train: DataFrame, settings: BoostingSettings = BoostingSettings()) -> Trees:
+    """Trees whose output is the log-odds of fraud."""
+    weight, rows = _class_weight(train, "boosting_weight")
+    columns = named(features=F.array(*feature_values()), weight=weight, draw=F.xxhash64(*train.columns))
+    return boost(train.select("label", *columns), rows, settings)
 
 
 def with_fraud_probability(featurized: DataFrame, model: Classifier, name: str) -> DataFrame:
-    scored = model.transform(with_feature_vector(featurized))
-    return scored.select(*featurized.columns, vector_to_array(F.col("probability"))[1].alias(name))
+    if not isinstance(model, Trees):
+        scored = model.transform(with_feature_vector(featurized))
+        return scored.select(*featurized.columns, vector_to_array(F.col("probability"))[1].alias(name))
+
+    @F.arrow_udf("double")
+    def probability(features: pa.Array) -> pa.Array:
+        return pa.array(np.exp(-np.logaddexp(0, -model.output(feature_matrix(features)))))
+
+    return featurized.withColumn(name, probability(F.array(*feature_values())))
+
 
+def feature_matrix(features: pa.Array) -> np.ndarray:
+    return features.flatten().to_numpy().reshape(-1, len(FEATURES))
 
-def _examples(train: DataFrame, weight: str, trees_at_once: int = 1) -> DataFrame:
+
+def forest_trees(spark: SparkSession, forest: RandomForestClassificationModel) -> Trees:
+    """The forest as trees whose output is its fraud probability. MLlib shows its nodes only when it saves them."""
+    path = scratch_folder(spark, "forest")
+    forest.write().session(spark).save(path)
+    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    weight = "(impurityStats[0] + impurityStats[1])"
+    splits = ["leftChild", "rightChild", "split.featureIndex", "coalesce(get(split.leftCategoriesOrThreshold, 0), 0)"]
+    nodes = nodes.selectExpr("treeID", "id", *splits, f"impurityStats[1] / {weight} / {forest.getNumTrees}", weight)
+    return Trees(nodes.toDF(*NODES.names).toArrow())
+
+
+def _class_weight(train: DataFrame, kind: str) -> tuple[Column, int]:
+    """Each row's weight of this ``kind``, and the number of rows."""
+    classes = sorted(class_weights(train).collect())
+    if len(classes) < len(LABELS):
+        raise ValueError("Training needs both fraud and normal examples")
+    return F.lit([row[kind] for row in classes])[F.col("label")], sum(row.train_rows for row in classes)
+
+
+def _vectors(train: DataFrame, trees_at_once: int) -> DataFrame:
     """Weighted vectors, in partitions sized by the work that one pass does on them.
 
     MLlib samples by partition and position. Rows are laid out by their number and content alone, so that
     the same rows give the same model however they arrived and on any cluster.
     """
-    classes = sorted(class_weights(train).collect())
-    if len(classes) < len(LABELS):
-        raise ValueError("Training needs both fraud and normal examples")
-    weights = F.lit([row[weight] for row in classes])
-    rows = sum(row.train_rows for row in classes)
+    weight, rows = _class_weight(train, "forest_weight")
     # Every task returns the statistics of all open nodes, so more tasks pay off only with the root of the work.
     partitions = math.ceil(max(math.sqrt(trees_at_once * rows / _WORK_PER_TASK), rows / _MOST_ROWS_PER_TASK))
     content = F.xxhash64(*train.columns)
     examples = with_feature_vector(train.repartition(partitions, content).sortWithinPartitions(content, *FEATURES))
     label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "binary"}})
-    return materialize(examples.select(label, weights[F.col("label")].alias("weight"), "features"))
+    return materialize(examples.select(label, weight.alias("weight"), "features"))

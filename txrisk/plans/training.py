@@ -9,6 +9,7 @@ from txrisk.jobs.training import retrain_with_feedback, train_and_evaluate
 from txrisk.models import dataset, drift
 from txrisk.models.bundle import ModelBundle, ModelSettings
 from txrisk.models.classifiers import fit_boosted_trees, fit_forest, with_fraud_probability
+from txrisk.models.explanations import with_explanations
 from txrisk.models.isolation import fit_isolation_forest
 from txrisk.operators.alerts import with_decision
 from txrisk.operators.cleaning import clean
@@ -19,6 +20,7 @@ from txrisk.session import materialize, scratch_folder
 from txrisk.sources.messages import decode_messages
 
 _SAME_SCORE = 1e-9
+_VOTES = ("seq", "transaction_id", "is_fraud AS is_fraud_label", "rf_score", "xgb_score", "iso_flag")
 
 
 def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,19 +79,15 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_topic_backlog(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """All valid messages scored in one batch, with the three votes and the decision."""
+    decided = _scored_backlog(spark, data_dir, fitted_models(spark, data_dir, settings))
+    return decided.selectExpr(*_VOTES, "is_fraud_predicted", "confidence", "reason")
+
+
+def explain_alert_features(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
+    """The scored backlog, and for each alert how much every feature added to its two scores."""
     models = fitted_models(spark, data_dir, settings)
-    transfers = materialize(clean(decode_messages(read(spark, data_dir, "topic_messages"))).drop("msg_value"))
-    return with_decision(models.vote(featurize(transfers))).select(
-        "seq",
-        "transaction_id",
-        F.col("is_fraud").alias("is_fraud_label"),
-        "rf_score",
-        "xgb_score",
-        "iso_flag",
-        "is_fraud_predicted",
-        "confidence",
-        "reason",
-    )
+    explained = with_explanations(materialize(_scored_backlog(spark, data_dir, models)), models)
+    return explained.selectExpr(*_VOTES, "rf_base", "xgb_base", "rf_contributions", "xgb_contributions", "top_feature")
 
 
 def save_and_load_models(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
@@ -129,5 +127,10 @@ def fitted_models(spark: SparkSession, data_dir: str, settings: ModelSettings) -
     return ModelBundle.fit(dataset.part(_split(spark, data_dir), "train"), settings)
 
 
+def _scored_backlog(spark: SparkSession, data_dir: str, models: ModelBundle) -> DataFrame:
+    transfers = materialize(clean(decode_messages(read(spark, data_dir, "topic_messages"))).drop("msg_value"))
+    return with_decision(models.vote(featurize(transfers)))
+
+
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.split_history(read(spark, data_dir, "history_lines"))
