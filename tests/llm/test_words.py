@@ -2,7 +2,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from txrisk.llm.words import PORTION_BYTES, portions, send_in_portions
+from txrisk.llm.words import PORTION_BYTES, in_portions, portions
 
 
 @pytest.mark.parametrize(
@@ -21,7 +21,7 @@ def test_python_gets_a_portion_at_a_time_unless_the_session_says_otherwise(spark
     session = spark.newSession()
     if chosen:
         session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", chosen)
-    send_in_portions(session)
-    texts = session.range(200, numPartitions=1).select(F.lpad("id", 100_000, "x").alias("text"))
+    texts = in_portions(session.range(200, numPartitions=1).select(F.lpad("id", 100_000, "x").alias("text")))
     sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"size": [b.nbytes]}) for b in batches), "size long")
     assert sizes.agg(F.max("size")).first()[0] == pytest.approx(chosen or PORTION_BYTES, abs=100_000)
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) == (chosen and str(chosen))

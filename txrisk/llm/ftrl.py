@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import total
 from txrisk.llm.rows import whole_text
-from txrisk.llm.words import portions, send_in_portions
+from txrisk.llm.words import in_portions, portions
 
 # The size of every model, and so of all that is collected or broadcast.
 BUCKETS = 2**18
@@ -64,17 +64,20 @@ class LinearClassifier:
     featurize: Featurizer
     weights: np.ndarray
 
-    def transform(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+    def transform(
+        self, docs: DataFrame, threshold: float = 0.5, score: str = "score", predicted: str = "predicted"
+    ) -> DataFrame:
         """Add to every row its ``score``, from 0 to 1, and ``predicted``, 1 from ``threshold`` on.
 
-        Only the text is read, and nothing is shuffled. A null text scores as the empty one does.
+        These replace any columns of the same names, so choose others to keep yours. Only the text is read,
+        whole, with memory in proportion to its length, and nothing is shuffled. A null text scores as the empty
+        one does, and an empty table stays empty.
         """
-        scored = docs.withColumn("score", self.score(docs))
-        return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+        scored = in_portions(docs).withColumn(score, self.score(docs))
+        return scored.withColumn(predicted, (F.col(score) >= threshold).cast("int"))
 
     def score(self, docs: DataFrame) -> Column:
         """The probability of label 1 for the texts of ``docs``, from a sparse dot product."""
-        send_in_portions(docs.sparkSession)
         featurize, weights = self.featurize, docs.sparkSession.sparkContext.broadcast(self.weights)
 
         @F.arrow_udf("double")
@@ -97,7 +100,7 @@ def bag(rows: np.ndarray, hashes: np.ndarray) -> Features:
 
 def fit_classifier(examples: DataFrame, featurize: Featurizer, settings: FtrlSettings) -> LinearClassifier:
     """Fit to non-null ``text`` and ``label``, a probability. Without examples, every score is 0.5."""
-    send_in_portions(examples.sparkSession)
+    examples = in_portions(examples)
     size = examples.agg(total(F.octet_length("text") + _BYTES_PER_EXAMPLE)).first()[0]
     shards = max(1, math.ceil(size / _SHARD_BYTES))
     dealt = examples.select("text", "label", F.xxhash64(F.lit(settings.seed), *examples.columns).alias("draw"))

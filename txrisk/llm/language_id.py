@@ -22,7 +22,7 @@ from txrisk.llm.char_ngrams import PORTION_BYTES, CharacterTfidf
 from txrisk.llm.domains import constants, number_among
 from txrisk.llm.ftrl import FtrlSettings
 from txrisk.llm.rows import uniform, whole_text
-from txrisk.llm.words import portions, send_in_portions
+from txrisk.llm.words import in_portions, portions
 from txrisk.session import as_table
 
 UNDETERMINED = "und"
@@ -69,7 +69,7 @@ class LanguageIdentifier:
         Rows with a null label or without a letter teach nothing. Repeated rows count towards the document
         frequencies, but are one example. If nothing is left, every text will be undetermined.
         """
-        send_in_portions(docs.sparkSession)
+        docs = in_portions(docs)
         labelled = docs.select(whole_text().alias("text"), F.col(label).cast("string").alias("language"))
         labelled = labelled.where(F.isnotnull("language") & F.col("text").rlike(r"\p{L}"))
         sizes = dict(labelled.groupBy("language").count().orderBy("language").take(MAX_LANGUAGES + 1))
@@ -95,7 +95,7 @@ class LanguageIdentifier:
         memory in proportion to its length, and nothing is shuffled. The two results replace any columns of
         their names; all others are passed on. An empty table stays empty.
         """
-        send_in_portions(docs.sparkSession)
+        docs = in_portions(docs)
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("language string, probability double")

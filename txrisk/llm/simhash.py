@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from txrisk.graph.components import connected_components, smallest_reachable
 from txrisk.llm.bk_tree import grow_tree, search_tree
 from txrisk.llm.rows import IDENTITY, identity, keep_marked, precedence, whole_text
-from txrisk.llm.words import combined, send_in_portions
+from txrisk.llm.words import combined, in_portions
 from txrisk.operators.joins import lookup
 from txrisk.session import materialize, materialize_measured, shuffle_partitions
 
@@ -67,10 +67,10 @@ def near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings
     Returns a row for every row of ``docs``: ``doc_id``, ``text_hash``, ``fingerprint``, ``component_id``
     (the group's smallest id), ``group_size`` and ``kept``. Null and blank texts have fingerprint 0 and
     link like any other. Exactly one row of each group is kept, also among repeated rows; ``component_id``
-    is null only if all the group's ids are.
+    is null only if all the group's ids are. Other columns are left out, a long text takes time and memory in
+    proportion, and an empty table gives no rows.
     """
-    send_in_portions(docs.sparkSession)
-    rows = docs.select(*identity(), fingerprint(whole_text(), settings).alias("fingerprint"))
+    rows = in_portions(docs).select(*identity(), fingerprint(whole_text(), settings).alias("fingerprint"))
     rows = materialize(rows.select("fingerprint", precedence(F.monotonically_increasing_id()).alias("claim")))
     copies = materialize(rows.groupBy("fingerprint").agg(F.min("claim").alias("claim"), F.count("*").alias("count")))
 

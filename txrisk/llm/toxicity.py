@@ -21,7 +21,7 @@ from txrisk.llm.ftrl import Features, FtrlSettings, LinearClassifier, bag, fit_c
 from txrisk.llm.label_model import LabelModel
 from txrisk.llm.rows import labelled_sample, whole_text
 from txrisk.llm.voters import LEXICONS, PATTERNS, Panel, assemble_panel, bare_words
-from txrisk.llm.words import hashes, portions, send_in_portions
+from txrisk.llm.words import hashes, in_portions, portions
 
 # At most two to this power vote patterns exist, and only their counts are collected.
 MAX_VOTERS = 22
@@ -51,13 +51,13 @@ class ToxicityModel:
     classifier: LinearClassifier
     threshold: float
 
-    def transform(self, docs: DataFrame) -> DataFrame:
-        """Add ``score`` and ``predicted`` to every row, from its text alone; a null text scores as empty."""
-        return self.classifier.transform(docs, self.threshold)
+    def transform(self, docs: DataFrame, score: str = "score", predicted: str = "predicted") -> DataFrame:
+        """Add a score and a prediction to every row, as :meth:`LinearClassifier.transform` describes."""
+        return self.classifier.transform(docs, self.threshold, score, predicted)
 
     def drop_toxic(self, docs: DataFrame) -> DataFrame:
-        """The rows that score below the threshold, unchanged; repeated rows stay repeated."""
-        return docs.where(self.classifier.score(docs) < self.threshold)
+        """The rows that score below the threshold, with all their columns as they are; repeats stay repeated."""
+        return in_portions(docs).where(self.classifier.score(docs) < self.threshold)
 
 
 def fit_toxicity(
@@ -69,12 +69,11 @@ def fit_toxicity(
     null labels and ids with both labels count as unlabelled. Rows without an id vote but are not sampled,
     and a repeated id is sampled once. With nothing to sample, every text scores 0.5.
     """
-    send_in_portions(docs.sparkSession)
-    docs = docs.select("doc_id", whole_text().alias("text"))
+    docs = in_portions(docs.select("doc_id", whole_text().alias("text")))
     everything = docs.select("doc_id", F.lit(0).alias("label"))
     sample = partial(labelled_sample, docs, limit=settings.max_examples)
     known = sample(everything.limit(0) if labels is None else labels, seed=settings.training.seed)
-    panel = assemble_panel(known, settings.lexicons, settings.patterns)
+    panel = assemble_panel(in_portions(known), settings.lexicons, settings.patterns)
     voters = len(panel.names)
     if voters > MAX_VOTERS:
         raise ValueError(f"The lexicons and patterns make {voters} voters; merge some, as {MAX_VOTERS} is the most")

@@ -10,7 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
+
+from txrisk.session import in_session, sibling_session
 
 # A task's working memory is a multiple of this, or of its longest text.
 PORTION_BYTES = 4 * 1024 * 1024
@@ -28,13 +30,15 @@ class Words(NamedTuple):
     counts: np.ndarray
 
 
-def send_in_portions(spark: SparkSession) -> None:
-    """Have Spark hand rows to Python a portion at a time, unless the session has chosen a size itself.
+def in_portions(rows: DataFrame) -> DataFrame:
+    """``rows`` in a session that hands them to Python a portion at a time, unless theirs has chosen a size.
 
-    By default a batch may reach 64 MB, and each task holds it several times over outside the JVM's heap.
+    By default a batch may reach 64 MB, and each task holds it several times over outside the JVM's heap. The
+    caller's own session stays as it is.
     """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, PORTION_BYTES)
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is not None:
+        return rows
+    return in_session(sibling_session(rows.sparkSession, {_BATCH_BYTES: PORTION_BYTES}), rows)
 
 
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
