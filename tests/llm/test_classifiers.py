@@ -1,5 +1,6 @@
 """The quality and toxicity classifiers. All abuse here is made up for the tests."""
 
+import itertools
 import math
 import random
 import zlib
@@ -10,13 +11,13 @@ import pytest
 
 from tests.llm.support import corpus_sql, documents, labels_of, odd_rows, prose, unordered, with_clashing_columns
 from tests.support import column, records, runs, tuples
-from txrisk.llm import queries
-from txrisk.llm.ftrl import FtrlSettings, learn_online
+from txrisk.llm import ftrl, queries
+from txrisk.llm.ftrl import BUCKETS, FtrlSettings, learn_online
 from txrisk.llm.label_model import LabelModel
-from txrisk.llm.quality import fit_quality
+from txrisk.llm.quality import QualitySettings, fit_quality, ngram_features
 from txrisk.llm.rows import labelled_sample
 from txrisk.llm.toxicity import ToxicitySettings, fit_toxicity
-from txrisk.llm.voters import PATTERNS, Panel, bare_words
+from txrisk.llm.voters import PATTERNS, Panel, assemble_panel, bare_words
 
 
 def with_words(rng, text, extra):
@@ -75,6 +76,30 @@ def test_quality_is_learned_from_word_order_on_any_layout(spark):
     assert len({row["score"] for row in scored if not (row["text"] or "").strip()}) == 1
 
 
+def test_quality_scores_are_those_of_plainly_averaged_shards(spark, monkeypatch):
+    monkeypatch.setattr(ftrl, "_SHARD_BYTES", 25_000)
+    rng, rule = random.Random(5), FtrlSettings(epochs=2, passes=1)
+    docs = documents(spark, [(n, prose(rng, 9) + " WOW!" * (n % 2)) for n in range(60)])
+    labelled = docs.selectExpr("doc_id", "double(doc_id % 2) AS label", "text")
+    examples = records(labelled.selectExpr("*", f"xxhash64({rule.seed}, doc_id, label, text) AS draw"), "draw")
+    for example in examples:
+        _, buckets, values = map(np.concatenate, zip(*ngram_features(pa.array([example["text"]]), 2)))
+        dense = np.bincount(buckets, values, BUCKETS)
+        example["features"] = np.flatnonzero(dense), dense[dense > 0]
+
+    weights, squares = np.zeros((2, BUCKETS))
+    for _ in range(rule.epochs):
+        shards = [[(row["features"], row["label"]) for row in examples if row["draw"] % 3 == n] for n in range(3)]
+        learned, seen = np.stack([learn_online(shard, weights, squares, rule) for shard in shards], axis=1)
+        seen -= squares
+        weights, squares = (learned * seen).sum(axis=0) / seen.sum(axis=0).clip(1e-300), squares + seen.sum(axis=0)
+    model = fit_quality(docs, labelled, QualitySettings(training=rule))
+    scores = dict(tuples(model.transform(docs), "doc_id", "score"))
+    for example in examples:
+        buckets, values = example["features"]
+        assert scores[example["doc_id"]] == pytest.approx(1 / (1 + math.exp(-weights[buckets] @ values)))
+
+
 def test_the_sample_is_bounded_and_holds_only_clear_labels(spark):
     docs = documents(spark, [*[(n, "text") for n in range(500)], (1, "again"), (None, "text")])
     unclear = [(None, 1), (2, None), (3, 7), (4, 0), (4, 1), (777, 1)]
@@ -104,6 +129,35 @@ def test_the_label_model_finds_accuracies_and_echoes_without_labels():
     assert np.mean((model.posterior(votes) > 0.5) == truth) > 0.99
 
 
+def test_the_label_model_is_a_plain_expectation_maximisation_over_all_trees():
+    rng = np.random.default_rng(6)
+    truth = rng.random(4000) < 0.3
+    votes = (rng.random((4000, 3)) < np.where(truth[:, None], [0.9, 0.7, 0.6], [0.05, 0.1, 0.2])).astype(np.uint8)
+    votes[::2, 2] = votes[::2, 1]
+    labels, guess = np.where(np.arange(4000) < 1000, truth, np.nan), votes.sum(axis=1) >= 2
+
+    def chances(weight, centre):
+        def agreeing(*voters):
+            cells = votes[:, voters] @ 2 ** np.arange(len(voters))
+            return np.bincount(cells, weight)[cells]
+
+        return np.prod([agreeing(centre, other) for other in {0, 1, 2} - {centre}], axis=0) / agreeing(centre)
+
+    for _ in range(200):
+        weights = np.stack([1 - (positive := np.where(np.isnan(labels), guess, labels)), positive])
+        trees = [np.stack([chances(weight, centre) for weight in weights]) for centre in range(3)]
+        best = max(trees, key=lambda joint: (weights * np.log(joint)).sum())
+        guess = best[1] / best.sum(axis=0)
+    assert LabelModel.fit(votes, np.ones(4000), labels).posterior(votes) == pytest.approx(guess, abs=0.005)
+
+
+def test_mining_keeps_every_elected_term_however_many_and_long(spark):
+    words = ["".join(letters) for letters in itertools.product("abcdefghijklmnopqrs", repeat=3)] + ["z" * 99]
+    rows = [(n, f"{word} " * 3, 1.0) for n, word in enumerate(words * 2)]
+    panel = assemble_panel(spark.createDataFrame(rows, "doc_id long, text string, label double"), {}, {})
+    assert panel.mined["mined_words"] == words
+
+
 def test_each_pattern_and_kind_of_term_has_its_vote():
     texts = ["You're such a total fool", "we will hurt you", "Just SHUT UP.", "what the f*ck", "YOU NEVER LEARN!"]
     texts = pa.array([*texts, "(Grub), grubs!", "blarg", "blargs", "you are welcome"])

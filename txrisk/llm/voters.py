@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.words import Words, as_mask, portions, split_words, unpunctuated
+from txrisk.operators.ordering import top_per_key
 from txrisk.session import materialize
 
 # Common English abuse, by kind. Other languages and slang come from labelled examples, or from the caller.
@@ -36,9 +37,6 @@ PATTERNS = {
 }
 
 STEM_LETTERS = range(4, 9)
-# The bounds on what mining collects.
-MAX_CANDIDATES = 50_000
-MAX_MINED_TERMS = 5_000
 
 _DENSE_SHARE = 0.008
 _HITS_PER_TEXT = 3
@@ -107,24 +105,18 @@ def _mine_lexicons(examples: DataFrame, counts: DataFrame) -> dict[str, list[str
 
     A candidate occurs in two such texts or more, and its precision has a high Wilson lower bound. Each
     such text then elects the best candidates for its two worst words, a stem only if it beats the word
-    itself. That leaves out harmless words which merely stand near abuse, as in a much-copied text.
+    itself. That leaves out harmless words which merely stand near abuse, as in a much-copied text. It also
+    bounds what is collected at two terms per example; the candidates stay in their table.
     """
     toxic, hits = F.col("toxic"), F.col("hits")
     precision = (toxic + 2 - 2 * F.sqrt(toxic * (hits - toxic) / hits + 1)) / (hits + 4)
-    ranked = counts.where((F.col("texts") >= 2) & (precision >= _LEAST_PRECISION))
-    narrowest = [F.col("term").endswith("+"), F.length("term").desc(), "term"]
-    ranked = ranked.orderBy(precision.desc(), *narrowest).take(MAX_CANDIDATES)
-    candidates = pa.array([row.term for row in ranked], pa.string())
-
-    def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in portions(batch["text"]):
-                words = bare_words(batch["text"][part])
-                ranks = [pc.index_in(terms, candidates).fill_null(len(candidates)) for terms in _terms(words.distinct)]
-                yield pa.record_batch({"rank": _best_per_text(words, np.min(ranks, axis=0), len(candidates))})
-
-    ballots = examples.where("label = 1").mapInArrow(elect, "rank long").groupBy("rank").count()
-    elected = sorted(ranked[row.rank].term for row in ballots.orderBy(F.desc("count"), "rank").take(MAX_MINED_TERMS))
+    rank = F.struct(-precision, F.col("term").endswith("+"), -F.length("term"), "term").alias("rank")
+    candidates = counts.where((F.col("texts") >= 2) & (precision >= _LEAST_PRECISION)).select("term", rank)
+    terms = examples.where("label = 1").select(F.xxhash64("doc_id").alias("example"), "text")
+    terms = terms.mapInArrow(_terms_by_word, "example long, word long, term string")
+    best = terms.join(candidates, "term").groupBy("example", "word").agg(F.min("rank").alias("rank"))
+    ballots = top_per_key(best, ["example"], ["rank"], _VOTES_PER_TEXT)
+    elected = sorted(term for (term,) in ballots.select("rank.term").distinct().collect())
     return {
         "mined_words": [term for term in elected if not term.endswith("+")],
         "mined_stems": [term for term in elected if term.endswith("+")],
@@ -150,7 +142,7 @@ def _matches(words: pa.Array, lexicons: Mapping[str, Sequence[str]]) -> dict[str
 def _terms(words: pa.Array) -> Iterator[pa.Array]:
     """The terms that match each word: itself, then its stems. Null stands for none."""
     lengths = pc.utf8_length(words)
-    yield pc.if_else(pc.and_(pc.greater(lengths, 0), pc.less_equal(lengths, 64)), words, None)
+    yield pc.if_else(pc.greater(lengths, 0), words, None)
     for letters in STEM_LETTERS:
         stems = pc.utf8_replace_slice(words, letters, np.iinfo(np.int32).max, "+")
         yield pc.if_else(pc.greater(lengths, letters), stems, None)
@@ -170,9 +162,13 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([terms.dictionary, *sums], ["term", "texts", "toxic", "hits"]).drop_null()
 
 
-def _best_per_text(words: Words, rank: np.ndarray, unranked: int) -> np.ndarray:
-    """The lowest ranks among the distinct words of each text."""
-    cells = np.unique((words.owners.astype(np.int64) * len(rank) + words.codes)[rank[words.codes] < unranked])
-    owners, codes = np.divmod(cells, max(len(rank), 1))
-    ranks = rank[codes][np.lexsort((rank[codes], owners))].astype(np.int64)
-    return ranks[np.arange(len(cells)) - np.searchsorted(owners, owners) < _VOTES_PER_TEXT]
+def _terms_by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every term of every distinct word of each example. Words are numbered within their example."""
+    for batch in batches:
+        for part in portions(batch["text"]):
+            words = bare_words(batch["text"][part])
+            cells = np.unique(words.codes.astype(np.int64) * len(words.counts) + words.owners)
+            codes, owners = np.divmod(cells, len(words.counts))
+            for terms in _terms(words.distinct):
+                rows = {"example": batch["example"][part].take(owners), "word": codes, "term": terms.take(codes)}
+                yield pa.record_batch(rows).drop_null()
