@@ -1,17 +1,18 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
-from tests.llm.support import WORDS, documents, odd_rows, prose, texts_by_id, with_clashing_columns, words_of
+from tests.llm.support import WORDS, documents, odd_rows, prose, texts_by_id, unordered, with_clashing_columns, words_of
 from tests.support import records, runs, tuples
 from txrisk.llm import queries
 from txrisk.llm.language_model import LanguageModel, ModelSettings
 from txrisk.llm.parcels import pack, unpack
-from txrisk.llm.seating import EXACT_CUSTOMERS, Restaurants
+from txrisk.llm.seating import TABULATED_CUSTOMERS, Restaurants
 
 END = " "
 
@@ -24,8 +25,8 @@ def baseline(training_texts):
     counts = Counter(token for text in training_texts for token in tokens_of(text))
     whole = counts.total() + len(counts) + 1
 
-    def measure(*texts):
-        seen = [counts[token] for text in texts for token in tokens_of(text)]
+    def measure(text):
+        seen = [counts[token] for token in tokens_of(text)]
         return len(seen), sum(map(bool, seen)), pytest.approx(sum(math.log10((n + 1) / whole) for n in seen), rel=1e-9)
 
     return counts.total(), measure
@@ -53,13 +54,30 @@ def test_the_query_counts_exactly_and_beats_its_baseline_on_held_out_texts(resul
 
 
 @pytest.mark.parametrize(
-    "customers, appeal", [(2, 0.3), (7, 2.0), (40, 9.0), (EXACT_CUSTOMERS + 88, 4.0), (EXACT_CUSTOMERS + 88, 300.0)]
+    "customers, appeal",
+    [(2, 0.3), (7, 2.0), (40, 9.0), *[(TABULATED_CUSTOMERS + 88, appeal) for appeal in (0.01, 4.0, 300.0, 1e5)]],
 )
 def test_tables_are_drawn_from_their_conditional_distribution(customers, appeal):
     drawn = Restaurants(0.8, 1.0).draw_tables(np.full(20_000, customers), appeal, np.random.default_rng(0))
     chances, tables = table_chances(customers, appeal, 0.8), np.arange(customers + 1)
     assert drawn.mean() == pytest.approx(mean := chances @ tables, rel=0.02)
     assert drawn.var() == pytest.approx(chances @ (tables - mean) ** 2, rel=0.1)
+    assert np.bincount(drawn, minlength=customers + 1).cumsum() / 20_000 == pytest.approx(chances.cumsum(), abs=0.012)
+
+
+@pytest.mark.parametrize("discount", [0.1, 0.7, 0.9])
+def test_the_integral_gives_the_stirling_numbers_of_the_recurrence(discount):
+    level, customers = Restaurants(discount, 1.0), 3 * TABULATED_CUSTOMERS
+    integrated = level.log_stirling(np.array(customers), np.arange(1.0, customers + 1)) + math.lgamma(customers)
+    assert integrated == pytest.approx(level._stirling_table(customers)[1:, customers], abs=1e-7)
+
+
+@pytest.mark.filterwarnings("error")
+def test_tables_can_be_drawn_for_any_number_of_customers():
+    rng = np.random.default_rng(5)
+    customers, appeal = (10 ** rng.uniform(3, 11, 2000)).astype(np.int64), 10 ** rng.uniform(-12, 11, 2000)
+    drawn = Restaurants(0.9, 1.0).draw_tables(customers, appeal, rng)
+    assert ((drawn >= 1) & (drawn <= customers)).all()
 
 
 def test_the_gibbs_chain_reaches_the_exact_posterior_of_a_restaurant():
@@ -87,6 +105,46 @@ def test_without_repeated_pairs_the_scores_follow_the_predictive_rule(spark):
     assert [10 ** row["score"] for row in records(scores, "doc_id")] == pytest.approx(expected, rel=1e-5)
 
 
+def sequential_scores(training, texts, contexts, parent, sweeps=300):
+    """Teh's sampler: take one customer out and seat them again, averaging the predictions over the sweeps."""
+    rng, seating = random.Random(0), defaultdict(lambda: defaultdict(list))
+    pairs = [pair for text in training for pair in pairwise([END, *tokens_of(text)])]
+    uniform = 1 / (len({word for _, word in pairs}) + 1)
+
+    def weights(context, word):
+        level, tables = parent if context is None else contexts, sum(seating[context].values(), [])
+        fresh = (level.strength + level.discount * len(tables)) * (sum(weights(None, word)) if context else uniform)
+        sizes = [size - level.discount for size in seating[context][word]]
+        return [weight / (level.strength + sum(tables)) for weight in (*sizes, fresh)]
+
+    def move(context, word, step):
+        tables = [*seating[context][word], 0]
+        (table,) = rng.choices(range(len(tables)), weights(context, word) if step > 0 else tables)
+        tables[table] += step
+        seating[context][word] = list(filter(None, tables))
+        if context and tables[table] == max(step, 0):
+            move(None, word, step)
+
+    asked = [list(pairwise([END, *tokens_of(text)])) for text in texts]
+    chances = [np.zeros(len(tokens)) for tokens in asked]
+    for sweep in range(sweeps):
+        for pair, step in product(pairs, (-1, 1) if sweep else (1,)):
+            move(*pair, step)
+        for tokens, summed in zip(asked, chances):
+            summed += [sum(weights(*pair)) / sweeps for pair in tokens]
+    return [np.log10(summed).sum() for summed in chances]
+
+
+def test_scores_agree_with_a_sequential_sampler_on_repeated_pairs(spark):
+    rng, words = random.Random(4), [word for rank, word in enumerate(WORDS[:9], 1) for _ in range(18 // rank)]
+    training, texts = [prose(rng, 12, words) for _ in range(30)], [prose(rng, 60, words) for _ in range(5)]
+    settings = ModelSettings(Restaurants(0.5, 2.0), Restaurants(0.3, 1.0))
+    model = LanguageModel.fit(documents(spark, enumerate(training)), settings)
+    scores = model.score(documents(spark, enumerate(texts)))
+    expected = sequential_scores(training, texts, settings.contexts, settings.parent)
+    assert [row["score"] for row in records(scores, "doc_id")] == pytest.approx(expected, rel=0.01)
+
+
 @pytest.mark.parametrize("head_words, fan_out", [(1, 1024), (100, 3)], ids=["joined words", "relayed parcels"])
 def test_the_probabilities_of_all_texts_add_up_to_one(spark, head_words, fan_out):
     rng, words = random.Random(2), WORDS[:5]
@@ -104,13 +162,12 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark, head_words, fan_out
     assert chances[0] + longer.sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_odd_rows_are_scored_by_id(spark):
+def test_every_odd_row_gets_the_score_of_its_own_text(spark):
     rows = odd_rows()
     docs, (_, measure) = with_clashing_columns(documents(spark, rows)), baseline(row[1] for row in rows)
     scores = records(LanguageModel.fit(docs, ModelSettings(burn_in=0, samples=1)).score(docs))
-    assert {row["doc_id"]: (row["n_tokens"], row["n_known"], row["base_score"]) for row in scores} == {
-        doc_id: measure(*[row[1] for row in rows if row[0] == doc_id]) for doc_id, *_ in rows
-    }
+    found = [(row["doc_id"], row["n_tokens"], row["n_known"], row["base_score"]) for row in scores]
+    assert unordered(found) == unordered((doc_id, *measure(text)) for doc_id, text, _ in rows)
     assert all(row["perplexity"] == pytest.approx(10 ** (-row["score"] / row["n_tokens"])) for row in scores)
 
 

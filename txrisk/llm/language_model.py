@@ -32,10 +32,9 @@ from txrisk.llm.parcels import PARCELS, Post, pack, unpack_all
 from txrisk.llm.rows import whole_text
 from txrisk.llm.seating import Restaurants
 from txrisk.llm.vocabulary import Numbering, Vocabulary, with_facts
-from txrisk.llm.words import combined, places_of, portions, send_in_portions
+from txrisk.llm.words import combined, in_portions, places_of, portions
 from txrisk.session import as_table, in_session, iteration_session, materialize, partitions_for
 
-_NO_ID = np.iinfo(np.int64).min
 _BYTES_PER_TOKEN = 6
 _SHARDS_PER_FILE = 16
 # Partial sums of log probabilities travel in parcels, as whole multiples of these.
@@ -105,8 +104,7 @@ class LanguageModel:
     def fit(cls, docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
         """Fit to the whole ``text`` of every row, repeated ones included. A null text is just a boundary."""
         texts = docs.select(whole_text().alias("text"))
-        texts = in_session(iteration_session(docs.sparkSession, _measure(docs)[1]), texts)
-        send_in_portions(texts.sparkSession)
+        texts = in_portions(in_session(iteration_session(docs.sparkSession, _measure(docs)[1]), texts))
         vocabulary = Vocabulary.of(texts, settings.head_words)
         loads = np.zeros(max(1, math.ceil(vocabulary.tokens / settings.shard_tokens)))
         shards = as_table(_count_pairs(texts, vocabulary, len(loads), settings), _SHARDS_PER_FILE)
@@ -129,15 +127,23 @@ class LanguageModel:
         return cls(settings, vocabulary, parcels, as_table(_token_facts(vocabulary, parents, settings)), floors, loads)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per ``doc_id``: ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
+        """For every row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
         ``score`` is the log10 probability of the whole text and its boundary, and ``base_score`` the same
         under add-one unigram counts. Known tokens are those seen in training. A null text is the boundary
-        alone. Rows that share an id, or have none, are the parts of one document and add up. A model
-        fitted on nothing gives every token probability 1.
+        alone, and a long one takes memory in proportion. Rows that share an id, or have none, are scored each
+        on its own, at the price of one stored copy of the texts. Other columns are left out. A model fitted on
+        nothing gives every token probability 1, and an empty table gives no rows.
         """
+        docs = in_portions(docs.select("doc_id", whole_text().alias("text")))
+        if docs.agg(F.count("*") == F.count_distinct("doc_id")).first()[0]:
+            return self._score_by_key(docs)
+        numbered = as_table(docs.withColumn("row", F.monotonically_increasing_id()))
+        scores = self._score_by_key(numbered.selectExpr("row AS doc_id", "text")).withColumnRenamed("doc_id", "row")
+        return numbered.select("row", "doc_id").join(scores, "row").drop("row")
+
+    def _score_by_key(self, docs: DataFrame) -> DataFrame:
         spark, vocabulary, settings = docs.sparkSession, self.vocabulary, self.settings
-        send_in_portions(spark)
         rows, tokens = _measure(docs)
         # A shard that is asked too much, say about one very common pair, is copied to several tasks.
         shares = (self.loads + 1) / (self.loads + 1).sum()
@@ -173,8 +179,7 @@ class LanguageModel:
             tasks = [first_copy[shard] + np.arange(copies[shard], dtype=np.uint64) for shard in shards.to_numpy()]
             return pa.array([each.view(np.int64) for each in tasks], pa.list_(pa.int64()))
 
-        doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
-        asked = docs.select(doc_id.alias("doc_id"), whole_text().alias("text")).mapInArrow(ask, PARCELS)
+        asked = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(ask, PARCELS)
         width = partitions_for(spark, tokens)
         asked = to_shards.delivered(asked).repartition(width, "address")
         needs = asked.groupBy("address").applyInArrow(rare_keys, "address long, rare array<long>")
@@ -342,7 +347,7 @@ def _add_up(answers: pa.Table) -> pa.Table:
     tokens, unknown, base, score = (np.bincount(owners, part) for part in parts[1:])
     return pa.table(
         {
-            "doc_id": pa.array(ids, mask=ids == _NO_ID),
+            "doc_id": ids,
             "n_tokens": tokens.astype(np.int64),
             "n_known": (tokens - unknown).astype(np.int64),
             "base_score": -base * _BASE_UNIT,

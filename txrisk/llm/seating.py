@@ -7,12 +7,20 @@ its *openness*, then makes the dishes independent of each other, and they can be
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
-# Beyond so many customers of one dish, the distribution of its tables is replaced by its normal limit.
-EXACT_CUSTOMERS = 512
+# Up to so many customers of one dish, Stirling numbers come from their recurrence, and beyond from an integral.
+# The draws follow the same exact distribution either way.
+TABULATED_CUSTOMERS = 512
+
+# The trapezoid rule on a hyperbola through the saddle point, in units of the saddle's width.
+_STEP, _BEND, _NEGLIGIBLE = 0.1, 0.4, 1e-14
+# A tangent is taken over a small part of the spread, and lifted by more than the curve can bulge there.
+_SPREAD_PER_BASE, _LIFT = 10, 0.01
 
 
 @dataclass(frozen=True)
@@ -38,14 +46,14 @@ class Restaurants:
         """
         tables = np.ones(len(customers), dtype=np.int64)
         log_appeal = np.broadcast_to(np.log(np.maximum(appeal, np.finfo(float).tiny)), customers.shape)
-        stirling = self._log_stirling(min(int(customers.max(initial=1)), EXACT_CUSTOMERS))
-        for width in 2 ** np.arange(1, EXACT_CUSTOMERS.bit_length()):
+        stirling = self._stirling_table(min(int(customers.max(initial=1)), TABULATED_CUSTOMERS))
+        for width in 2 ** np.arange(1, TABULATED_CUSTOMERS.bit_length()):
             dishes = np.flatnonzero((customers > width // 2) & (customers <= width))
             chances = stirling[1 : width + 1].take(customers[dishes], axis=1)
             chances += np.arange(len(chances))[:, None] * log_appeal[dishes]
             chances = np.exp(chances - chances.max(axis=0)).cumsum(axis=0)
             tables[dishes] += (chances < random.random(len(dishes)) * chances[-1]).sum(axis=0)
-        crowded = customers > EXACT_CUSTOMERS
+        crowded = customers > TABULATED_CUSTOMERS
         tables[crowded] = self._draw_many(customers[crowded], log_appeal[crowded], random)
         return tables
 
@@ -58,8 +66,8 @@ class Restaurants:
         kept = 1 - self.discount
         return random.gamma(seated) + kept * random.gamma(appeal / kept, size=np.shape(seated))
 
-    def _log_stirling(self, most: int) -> np.ndarray:
-        """By tables and customers: the total weight of all such seatings."""
+    def _stirling_table(self, most: int) -> np.ndarray:
+        """By tables and customers: the logarithm of the total weight of all such seatings."""
         weights = np.full((most + 1, most + 1), -np.inf)
         weights[1, 1] = 0
         for seated in range(1, most):
@@ -68,12 +76,78 @@ class Restaurants:
             weights[2 : seated + 2, seated + 1] = np.logaddexp(weights[2 : seated + 2, seated + 1], before)
         return weights
 
+    def log_stirling(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        """The same for any sizes, less ``log((customers - 1)!)``, from Cauchy's formula for a coefficient.
+
+        With ``g = (1 - (1 - z) ** d) / d``, it is that of ``z ** (customers - 1)`` in ``g' * g ** (tables - 1)``,
+        divided by ``(tables - 1)!``.
+        """
+        d, kept, shape = self.discount, 1 - self.discount, tables.shape
+        customers, tables = np.broadcast_to(customers, shape).ravel(), tables.ravel()
+
+        def growth(log_rest: np.ndarray) -> np.ndarray:
+            return -d * np.exp(-kept * log_rest) / np.expm1(d * log_rest)
+
+        def falling(log_z: np.ndarray, log_rest: np.ndarray) -> np.ndarray:
+            return customers * np.exp(-log_z) - kept * np.exp(-log_rest) - (tables - 1) * growth(log_rest)
+
+        def log_integrand(offset: np.ndarray, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+            of_z, of_rest = log_z[at] + _log1p(offset / z[at]), log_rest[at] + _log1p(-offset / rest[at])
+            return (tables[at] - 1) * np.log(-np.expm1(d * of_rest) / d) - kept * of_rest - customers[at] * of_z
+
+        log_z, log_rest = _solved(falling, len(tables))
+        z, rest = np.exp(log_z), np.exp(log_rest)
+        curvature = (tables - 1) * growth(log_rest) * (kept / rest - growth(log_rest))
+        width = np.maximum(curvature + customers / z**2 + 1 / rest**2, 1 / z**2) ** -0.5
+        # Like the path of steepest descent, the contour leans to the side on which the integrand rises faster.
+        bend = np.copysign(_BEND, (log_integrand(width / 2) - log_integrand(-width / 2)).real)
+        peak, integral, at, node = log_integrand(0 * z).real, np.zeros(len(z)), np.arange(len(z)), _STEP / 2
+        while len(at):
+            offset = width[at] * (1j * np.sinh(node) + bend[at] * (np.cosh(node) - 1))
+            terms = np.exp(log_integrand(offset, at) - peak[at]) * (1j * np.cosh(node) + bend[at] * np.sinh(node))
+            integral[at] += terms.imag
+            at, node = at[np.abs(terms) > _NEGLIGIBLE], node + _STEP
+        factorials = np.fromiter(map(math.lgamma, tables), float)
+        return (peak + np.log(integral * width * _STEP / np.pi) - factorials).reshape(shape)
+
     def _draw_many(self, customers: np.ndarray, log_appeal: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """Use the mean and variance at the saddle point ``z``, where ``appeal * z * (1 - z) ** (d - 1)`` sit."""
-        kept, log_odds = 1 - self.discount, np.zeros(len(customers))
-        for step in 2.0 ** np.arange(8, -32, -1):
-            log_z, log_rest = -np.logaddexp(0, -log_odds), -np.logaddexp(0, log_odds)
-            log_odds += step * np.sign(np.log(customers) - log_appeal - log_z + kept * log_rest)
+        """Rejection sampling. The log chances are concave, so a tangent on either side of the mean bounds them."""
+        kept, log_ratio = 1 - self.discount, np.log(customers) - log_appeal
+        log_z, log_rest = _solved(lambda log_z, log_rest: log_ratio - log_z + kept * log_rest, len(customers))
         mean = -np.exp(log_appeal) * np.expm1(self.discount * log_rest) / self.discount
-        variance = np.maximum(mean - customers / (1 + kept * np.exp(log_odds)), 0)
-        return np.clip(np.rint(random.normal(mean + np.exp(log_z), np.sqrt(variance))), 1, customers)
+        spread = np.sqrt(np.maximum(mean - customers / (1 + kept * np.exp(log_z - log_rest)), 0))
+        base = 1 + spread // _SPREAD_PER_BASE
+        left, middle, right = np.floor(mean + np.exp(log_z) + np.outer([-1, 0, 1], spread)).clip(1, customers - base)
+
+        touches = np.stack([left, right])
+        heights, slopes = self.log_stirling(customers, np.stack([touches, touches + base]))
+        heights, slopes = heights + touches * log_appeal + _LIFT, (slopes - heights) / base + log_appeal
+        firsts, lasts = np.stack([np.ones_like(middle), middle + 1]), np.stack([middle, customers])
+        # Under a tangent, the tables are geometric, going away from its higher end.
+        tops, decay = np.where(slopes > 0, lasts, firsts), -np.maximum(np.abs(slopes), np.finfo(float).eps)
+        covered = np.expm1(decay * (lasts - firsts + 1))
+        log_masses = heights + slopes * (tops - touches) + np.log(covered / np.expm1(decay))
+        on_the_right = np.exp(log_masses[1] - np.logaddexp(*log_masses))
+
+        tables, waiting = np.zeros(len(customers)), np.arange(len(customers))
+        while len(waiting):
+            side = (random.random(len(waiting)) < on_the_right[waiting]).astype(int), waiting
+            steps = np.floor(np.log1p(random.random(len(waiting)) * covered[side]) / decay[side])
+            tables[waiting] = drawn = tops[side] + np.where(slopes[side] > 0, -steps, steps)
+            chance = self.log_stirling(customers[waiting], drawn) + drawn * log_appeal[waiting]
+            shortfall = heights[side] + slopes[side] * (drawn - touches[side]) - chance
+            waiting = waiting[random.exponential(size=len(waiting)) < shortfall]
+        return tables
+
+
+def _solved(falling: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """The logarithms of ``z`` and ``1 - z`` at which a function of both, which falls with ``z``, is zero."""
+    log_odds = np.full(size, 64.0)
+    for step in 2.0 ** np.arange(6, -26, -1):
+        log_odds += step * np.sign(falling(*-np.logaddexp(0, [-log_odds, log_odds])))
+    return -np.logaddexp(0, [-log_odds, log_odds])
+
+
+def _log1p(x: np.ndarray) -> np.ndarray:
+    """NumPy's own loses the digits of small complex numbers."""
+    return np.log1p(x.real * (2 + x.real) + x.imag**2) / 2 + 1j * np.arctan2(x.imag, 1 + x.real)
