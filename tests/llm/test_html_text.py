@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import corpus_sql, unordered
 from tests.support import plan_of, records, runs, tuples
 from txrisk.llm import queries
-from txrisk.llm.html_text import extract_text, render
+from txrisk.llm.html_text import UNLIMITED, Layout, extract_text, render
 
 LAYOUTS = {
     "inline": ("a <b> b</b><i>c</i>\n\t d&nbsp;&nbsp;e &amp; 1 < 2", "a bc d  e & 1 < 2"),
@@ -71,6 +71,12 @@ LAYOUTS = {
         "<i class='tab open'>a</i><i class=wide>b</i><u>c</u><s>d</s><q>e</q><i class=fade>f</i>",
         "abcdef",
     ),
+    "compound selectors": (
+        "<style>div.ad, .a.b, p#x {display:none} .ad {display:block}</style>"
+        "<DIV class='wide ad'>no</div><i class=ad>a</i><i class=a>b</i><i class='b a'>no</i><i id=x>c</i><p id=x>no",
+        "a\nbc",
+    ),
+    "hidden body": ("<html style='display:none'><body hidden>a", "a"),
     "cut off": ("a<div class='b", "a"),
 }
 
@@ -127,6 +133,29 @@ def test_endless_nesting_and_repetition_stay_cheap(unit):
     assert time.process_time() - started < 5
 
 
+@pytest.mark.parametrize("unit", ["<ul><li>x", "<blockquote>x", "<table><td>x<br>x<td>", "<td rowspan=99999>x<tr>"])
+def test_text_at_every_level_of_an_endless_nest_stays_in_proportion(unit):
+    started, html = time.process_time(), "<table><td>" + unit * 50_000
+    text = render(html)[1]
+    assert (text.count("x"), text.count("- ")) == (html.count("x"), html.count("<li>"))
+    assert len(text) < 50_000 * (1030 if "rowspan" in unit else 90) and time.process_time() - started < 15
+
+
+def test_every_limit_on_white_space_can_be_lifted():
+    wide = f"<table><td>{'w' * 2000}<td>a<tr><td>b<td>c</table>"
+    assert render(wide)[1].split("\n")[1] == "b".ljust(82) + "c"
+    assert render(wide, UNLIMITED)[1].split("\n")[1] == "b".ljust(2002) + "c"
+    assert render("<ul><li>x" * 100, UNLIMITED)[1].endswith("\n" + " " * 198 + "- x")
+    assert render("<ul><li><b></b>x" * 4, Layout(deepest_indent=2))[1] == "- x\n  - x\n  - x\n  - x"
+    nested = LAYOUTS["nested tables"][0]
+    assert render(nested, Layout(nested_tables=0))[1] == "a\n\nb   c\ndd  e"
+
+
+def test_a_row_span_holds_in_any_column():
+    first, second = render("<table><td colspan=90>a<td rowspan=2>b<td>c<tr><td colspan=90>d<td>e")[1].split("\n")
+    assert (first, second) == ("a  b  c", "d     e")
+
+
 @pytest.mark.parametrize("unit", ["{", "}", "/*", "a", ",{display:x}", ".a{display:inline}", ".a .a{display:block}"])
 def test_endless_style_sheets_stay_cheap(unit):
     started = time.process_time()

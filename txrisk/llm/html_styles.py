@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 from txrisk.llm.html_tree import Element
 
@@ -15,48 +17,52 @@ _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _UP_TO_BRACE = re.compile(r"([^{}]*+)([{}]|\Z)")
 _NAME = re.compile(r"[.#]?[\w-]++")
 _COMBINATOR = re.compile(r"[\s>+~]")
-# Specificity: that of a tag is 0, and an element's own attribute outranks every selector.
-_SPECIFICITY, _INLINE = {".": 1, "#": 2}, 3
+_COMPOUND = re.compile(rf"(?:{_NAME.pattern})++")
+# Specificity is the number of ids, classes and names. An element's own attribute outranks every selector.
+_INLINE = (math.inf,)
 
 
 def apply_styles(root: Element, sheets: Iterable[str]) -> None:
     """Give every element its ``style``, by the cascade of the ``sheets`` and its own attribute.
 
-    Rules for one tag, class or id are applied. Where a longer selector or a media query might show the
-    element after all, the sheets don't hide it: in doubt, text stays. So does text that a sheet only makes
-    transparent, which is how pages prepare to fade it in.
+    Rules for a tag, classes, an id or any compound of them, such as ``div.ad``, are applied. Where another
+    selector or a media query might show the element after all, the sheets don't hide it: in doubt, text stays.
+    So does text that a sheet only makes transparent, which is how pages prepare to fade it in.
     """
     rules, in_doubt = defaultdict(dict), set()
     for order, (selector, is_nested, declared) in enumerate(_rules(sheets)):
         names = [name if name[0] in ".#" else name.lower() for name in _NAME.findall(_COMBINATOR.split(selector)[-1])]
         for feature, (important, value) in declared.items():
-            if not is_nested and _NAME.fullmatch(selector) and feature != "opacity":
-                claim = important, _SPECIFICITY.get(selector[0], 0), order, value
-                rules[names[0]][feature] = max(claim, rules[names[0]].get(feature, claim))
+            if not is_nested and _COMPOUND.fullmatch(selector) and feature != "opacity":
+                claim = important, (selector.count("#"), selector.count("."), len(names)), order, value
+                claims, rule = rules[names[-1]], (frozenset(names), feature)
+                claims[rule] = max(claim, claims.get(rule, claim))
             elif value not in HIDING[feature]:
                 in_doubt.update((name, feature) for name in names)
 
+    @cache
+    def claims_on(names: frozenset[str]) -> list[tuple[tuple, str]]:
+        doubted = {feature for feature in HIDING if any((name, feature) in in_doubt for name in names)}
+        return [
+            (claim, feature)
+            for name in names
+            for (needed, feature), claim in rules.get(name, {}).items()
+            if needed <= names and not (feature in doubted and claim[-1] in HIDING[feature])
+        ]
+
     pending = [root]
     while pending:
         element = pending.pop()
         pending += [child for child in element.children if isinstance(child, Element)]
         if element is not root and (rules or "style" in element.attributes):
-            element.style = _cascade(element, rules, in_doubt)
-
-
-def _cascade(element: Element, rules: dict[str, dict[str, tuple]], in_doubt: set[tuple[str, str]]) -> dict[str, str]:
-    written = element.attributes
-    names = [element.tag, f"#{written.get('id', '')}", *[f".{name}" for name in written.get("class", "").split()]]
-    doubted = {feature for feature in HIDING if any((name, feature) in in_doubt for name in names)}
-    claims = [
-        (claim, feature)
-        for name in names
-        for feature, claim in rules.get(name, {}).items()
-        if not (feature in doubted and claim[-1] in HIDING[feature])
-    ]
-    own = _declarations(written.get("style", ""))
-    claims += [((important, _INLINE, 0, value), feature) for feature, (important, value) in own.items()]
-    return {feature: claim[-1] for claim, feature in sorted(claims)}
+            own = _declarations(element.attributes.get("style", ""))
+            inline = [((important, _INLINE, 0, value), feature) for feature, (important, value) in own.items()]
+            element.style = {feature: claim[-1] for claim, feature in sorted(claims_on(_names_of(element)) + inline)}
+
+
+def _names_of(element: Element) -> frozenset[str]:
+    classes = [f".{name}" for name in element.attributes.get("class", "").split()]
+    return frozenset([element.tag, f"#{element.attributes.get('id', '')}", *classes])
 
 
 def _rules(sheets: Iterable[str]) -> Iterator[tuple[str, bool, dict[str, tuple[bool, str]]]]:

@@ -1,24 +1,27 @@
 """The visible text of web pages, laid out as a text browser would show it.
 
 Nothing is judged to be boilerplate: menus and footers stay. Only a page's own markup and styles decide
-what is hidden; linked style sheets are not fetched and scripts are not run.
+what is hidden; linked style sheets are not fetched and scripts are not run. Whatever hides ``html`` or ``body``
+is ignored, because pages do that only until their scripts have run.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Generator, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.html_styles import HIDING, apply_styles
-from txrisk.llm.html_tree import BLOCKS, HEADINGS, LISTS, ROW_GROUPS, Element, parse_html
+from txrisk.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse_html
 from txrisk.llm.rows import whole_text
-from txrisk.llm.words import send_in_portions
+from txrisk.llm.words import in_portions
 
 # Groups of elements by how browsers show them by default.
 _NEVER_SHOWN = frozenset(
@@ -26,6 +29,7 @@ _NEVER_SHOWN = frozenset(
     "title video".split()
 )
 _WITH_MARGINS = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
+_ON_THEIR_OWN_LINES = BLOCKS | CELLS | {"caption", "option"}
 _PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
 _INDENTED = frozenset({"blockquote", "dd"})
 _BLOCK_DISPLAYS = frozenset({"block", "flex", "grid", "list-item", "table", "table-row"})
@@ -34,34 +38,53 @@ _COLLAPSIBLE = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 _NUMBER = re.compile(r"\s*([+-]?[0-9]{1,9})")
 _NEW_LINE, _BLANK_LINE = 1, 2
 _GUTTER = 2
-# Wider cells and spans push their neighbours aside instead of widening every row. No text is cut.
-_WIDEST_COLUMN, _WIDEST_SPAN, _WIDEST_PADDING = 80, 64, 1024
+# The HTML standard's own limit.
+_MOST_COLUMNS_SPANNED = 1000
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
-    """Replace each row's ``html`` by its ``title`` and its visible ``text``; other columns are passed on.
+@dataclass(frozen=True)
+class Layout:
+    """Limits on white space, which keep a page's text in proportion to its markup. No text or list mark is cut.
+
+    Lists are indented by at most ``deepest_indent`` characters. A cell wider than ``widest_column`` pushes its
+    neighbours aside instead of widening every row, and no cell is padded beyond ``widest_padding``. A table
+    with over ``nested_tables`` levels of tables in it shows its cells one below the other.
+    """
+
+    deepest_indent: float = 80
+    widest_column: float = 80
+    widest_padding: float = 1024
+    nested_tables: float = 16
+
+
+# Aligns everything, at the price of text that can grow with the square of a page's size.
+UNLIMITED = Layout(math.inf, math.inf, math.inf, math.inf)
+
+
+def extract_text(pages: DataFrame, layout: Layout = Layout(), title: str = "title", text: str = "text") -> DataFrame:
+    """Replace each row's ``html`` by its ``title`` and its visible ``text``.
 
     Blocks start a new line, and paragraphs, headings, lists and tables stand between blank lines. List
     items are marked and indented, and the cells of a table are aligned in columns. A null or empty page
     gives an empty text, a page without a title a null one, and broken markup is repaired. Rows are
-    rendered one by one, so nothing is shuffled and repeated rows stay repeated.
+    rendered one by one and whole, so nothing is shuffled, repeated rows stay repeated and an empty table stays
+    empty. Other columns are passed on, except those named like the two results.
     """
 
     @F.arrow_udf("title string, text string")
     def rendered(htmls: pa.Array) -> pa.Array:
         fields = pa.struct({"title": pa.string(), "text": pa.string()})
-        return pa.array([render(html.as_py()) for html in htmls], fields)
+        return pa.array([render(html.as_py(), layout) for html in htmls], fields)
 
-    send_in_portions(pages.sparkSession)
     page = rendered(whole_text("html"))
-    return pages.withColumns({"title": page["title"], "text": page["text"]}).drop("html")
+    return in_portions(pages).withColumns({title: page["title"], text: page["text"]}).drop("html")
 
 
-def render(html: str) -> tuple[str | None, str]:
+def render(html: str, layout: Layout = Layout()) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     root, title, sheets = parse_html(html)
     apply_styles(root, sheets)
-    flow = _Flow()
+    flow = _Flow(layout)
     _run(flow.show(root, visible=True, verbatim=False))
     return title, "\n".join(flow.lines())
 
@@ -79,7 +102,8 @@ def _run(step: Iterator) -> None:
 class _Flow:
     """Text that fills lines from the top. Spaces, breaks and list marks wait until some text follows them."""
 
-    def __init__(self) -> None:
+    def __init__(self, layout: Layout) -> None:
+        self._layout = layout
         self._parts: list[str] = []
         self._breaks, self._space = 0, False
         self._indent, self._marked_indent = 0, ""
@@ -96,7 +120,7 @@ class _Flow:
         visible = _is_visible(style, visible)
         verbatim = style.get("white-space", "pre" if verbatim or tag in _PREFORMATTED else "normal").startswith("pre")
         gap, outer_indent = self._gap_around(tag, style.get("display")), self._indent
-        self._breaks = max(self._breaks + (tag == "br"), gap)
+        self._breaks, outer_marks = max(self._breaks + (tag == "br"), gap), len(self._marked_indent)
 
         if tag in LISTS:
             self._numbers.append(_number(element, "start", 1) if tag == "ol" else None)
@@ -104,9 +128,10 @@ class _Flow:
             self._mark_item(element)
         elif tag in _INDENTED:
             self._indent += 2
+        self._indent = min(self._indent, self._layout.deepest_indent)
 
-        if tag == "table":
-            lines = yield from _table_lines(element, visible)
+        if tag == "table" and element.inner_tables <= self._layout.nested_tables:
+            lines = yield from _table_lines(element, visible, self._layout)
             self._write_verbatim("\n".join(lines))
         else:
             for child in _shown_children(element):
@@ -120,10 +145,10 @@ class _Flow:
         if tag in LISTS:
             self._numbers.pop()
         self._breaks, self._indent = max(self._breaks, gap), outer_indent
-        self._marked_indent = self._marked_indent[:outer_indent]
+        self._marked_indent = self._marked_indent[: max(outer_indent, outer_marks)]
 
     def _gap_around(self, tag: str, display: str | None) -> int:
-        if not (display in _BLOCK_DISPLAYS if display else tag in BLOCKS or tag == "option"):
+        if not (display in _BLOCK_DISPLAYS if display else tag in _ON_THEIR_OWN_LINES):
             return 0
         return _BLANK_LINE if tag in _WITH_MARGINS and not (tag in LISTS and self._numbers) else _NEW_LINE
 
@@ -191,42 +216,61 @@ def _table_parts(parent: Element, visible: bool) -> Iterator[tuple[Element, bool
             yield from _table_parts(*shown) if part.tag in ROW_GROUPS else [shown]
 
 
-def _table_lines(table: Element, visible: bool) -> Generator[Iterator, None, list[str]]:
+def _table_lines(table: Element, visible: bool, layout: Layout) -> Generator[Iterator, None, list[str]]:
     """The captions, then the rows with every cell starting at the left edge of its column."""
     laid_out: list[str] = []
     rows: list[list[tuple[int, list[str]]]] = []
     needs: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    free_from_row: dict[int, int] = {}
+    taken = _RowSpans()
     for part, shown in _table_parts(table, visible):
         if part.tag == "caption":
-            flow = _Flow()
+            flow = _Flow(layout)
             yield flow.show(part, shown, verbatim=False)
             laid_out += flow.lines()
             continue
         cells, column = [], 0
         for cell, cell_shown in _table_parts(part, shown):
-            while free_from_row.get(column, 0) > len(rows):
-                column += 1
-            flow = _Flow()
+            column = taken.first_free(column, len(rows))
+            flow = _Flow(layout)
             yield flow.show(cell, cell_shown, verbatim=False)
             lines = [line for line in flow.lines() if line]
-            end = column + min(max(_number(cell, "colspan", 1), 1), _WIDEST_SPAN)
-            row_below = len(rows) + _number(cell, "rowspan", 1)
-            free_from_row |= dict.fromkeys(range(column, min(end, _WIDEST_SPAN)), row_below)
+            end = column + min(max(_number(cell, "colspan", 1), 1), _MOST_COLUMNS_SPANNED)
+            taken.add(column, end, len(rows) + _number(cell, "rowspan", 1))
             if lines:
-                needs[end].append((column, min(max(map(_width, lines)), _WIDEST_COLUMN) + _GUTTER))
+                needs.setdefault(column, [])
+                needs[end].append((column, min(max(map(_width, lines)), layout.widest_column) + _GUTTER))
                 cells.append((column, lines))
             column = end
         rows.append(cells)
 
-    edges = [0]
-    for end in range(1, max(needs, default=0) + 1):
-        edges.append(max([edges[-1], *(edges[column] + width for column, width in needs.get(end, ()))]))
+    edges, edge = {}, 0
+    for end in sorted(needs):
+        edges[end] = edge = max([edge, *(edges[column] + width for column, width in needs[end])])
     for cells in rows:
-        laid_out += _side_by_side([(min(edges[column], _WIDEST_PADDING), lines) for column, lines in cells])
+        laid_out += _side_by_side([(min(edges[column], layout.widest_padding), lines) for column, lines in cells])
     return laid_out
 
 
+class _RowSpans:
+    """By first column: the end of a cell, or of a run of them, and the row from which its columns are free again."""
+
+    def __init__(self) -> None:
+        self._cells: dict[int, tuple[int, float]] = {}
+        self._runs: dict[int, tuple[int, float]] = {}
+
+    def add(self, column: int, end: int, free_from: int) -> None:
+        self._cells[column] = end, free_from
+
+    def first_free(self, column: int, row: int) -> int:
+        end, free_from = self._runs.get(column, (column, 0))
+        if free_from <= row:
+            end, free_from = column, math.inf
+        while (cell := self._cells.get(end)) and cell[1] > row:
+            end, free_from = cell[0], min(free_from, cell[1])
+        self._runs[column] = end, free_from
+        return end
+
+
 def _side_by_side(cells: list[tuple[int, list[str]]]) -> list[str]:
     height = max((len(lines) for _, lines in cells), default=0)
     parts, widths = [[] for _ in range(height)], [0] * height

@@ -43,10 +43,13 @@ _ENDLESS_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
 
 @dataclass
 class Element:
+    """``inner_tables`` is, for a table, how many levels of tables lie inside it."""
+
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
     style: dict[str, str] = field(default_factory=dict)
+    inner_tables: int = 0
 
 
 class Page(NamedTuple):
@@ -86,7 +89,7 @@ def parse_html(html: str) -> Page:
                 sheets.append(text if media in ("", "all", "screen") else f"@media {{{text}}}")
         builder.start(element, stays_open=not is_empty and tag not in _RAW_TEXT_ENDS)
     builder.add(_decoded(html[position:]))
-    return Page(builder.root, title, sheets)
+    return Page(builder.finish(), title, sheets)
 
 
 def _decoded(text: str) -> str:
@@ -151,6 +154,10 @@ class _Builder:
         elif depth := self._find({tag}, _SCOPES):
             self._end_inline(depth)
 
+    def finish(self) -> Element:
+        self._close_from(1)
+        return self.root
+
     def _end_inline(self, depth: int) -> None:
         """Close an inline element. Blocks that are still open in it move out, with a copy of it inside them."""
         inline, *inner = self._open[depth:]
@@ -177,7 +184,11 @@ class _Builder:
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            self._depths[self._open.pop().tag].pop()
+            closed = self._open.pop()
+            self._depths[closed.tag].pop()
+            if closed.tag == "table" and self._depths["table"]:
+                outer = self._open[self._depths["table"][-1]]
+                outer.inner_tables = max(outer.inner_tables, closed.inner_tables + 1)
 
     def _close(self, tags: Collection[str], barriers: Collection[str]) -> bool:
         if depth := self._find(tags, barriers):
