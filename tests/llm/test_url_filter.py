@@ -9,7 +9,7 @@ from tests.llm.support import corpus_sql, unordered, with_clashing_columns
 from tests.support import records, runs, tuples
 from txrisk.llm import queries
 from txrisk.llm.queries import URL_RULES
-from txrisk.llm.url_filter import HostReputation, beta_quantile, judge_urls
+from txrisk.llm.url_filter import HostReputation, Rule, beta_quantile, judge_urls
 
 OUTCOMES = "url string, bad boolean"
 PAGES = "page_id long, url string"
@@ -34,7 +34,7 @@ def test_the_query_applies_the_longest_rule(result, data_dir):
 def test_odd_urls_are_judged_without_any_outcomes(spark):
     urls = [None, "", "example.org/es/", "://", "HTTP://A.Example.ORG/es/É?q=/#f", "x://example.org/en/12", "x://org"]
     urls += ["x://notexample.org/es/", "x://a.com/de", "x://a.com?/de/", "x://u@a.org:80/"]
-    urls += ["x://É.com/de/://b\n", "x://[::1]/"]
+    urls += ["x://É.com/de/://b\n", "x://[::1]/", f"x://{'a.' * 50_000}com/de/{'b' * 100_000}"]
     rows = [*enumerate(urls), (0, None), (None, "x://a.com/fr/")]
     pages, reputation = spark.createDataFrame(rows, PAGES), HostReputation.fit(spark.createDataFrame([], OUTCOMES))
     verdicts = judge_urls(with_clashing_columns(pages), reputation, URL_RULES)
@@ -64,6 +64,38 @@ def test_hosts_inherit_the_reputation_of_their_relatives_until_they_earn_their_o
     assert 0.03 < reputation.spreads["site"] < reputation.spreads["domain"] < 0.3
 
 
+def test_a_table_of_rules_is_joined_and_a_block_wins_a_tie(spark):
+    tied = [Rule("allow", "a.net", "/x"), Rule("block", "net", "/xyz"), Rule("allow", "b.net"), Rule("block", "b.net")]
+    listed = spark.range(20_000).selectExpr("'block'", "concat('h', id, '.com')", "''")
+    rules = spark.createDataFrame(tied, "verdict string, host string, path string").union(listed)
+    urls = ["x://a.net/xyz", "x://a.net/xy", "x://b.net/", "x://www.h19999.com", "x://h20000.com/"]
+    reputation = HostReputation.fit(spark.createDataFrame([], OUTCOMES))
+    judged = tuples(judge_urls(spark.createDataFrame(list(enumerate(urls)), PAGES), reputation, rules), by="page_id")
+    assert [row[4] for row in judged] == ["net/xyz", "a.net/x", "b.net/", "h19999.com", None]
+    assert [row[5] for row in judged] == ["block", "allow", "block", "block", "allow"]
+
+
+def test_posteriors_match_a_simulation_of_the_whole_hierarchy(spark):
+    # By registered domain and host: the pages, and the bad ones among them.
+    seen = {"a": {"x": (6, 5), "y": (3, 2), "new": (0, 0)}, "b": {"x": (8, 1), "y": (2, 1)}, "c": {"new": (0, 0)}}
+    hosts = {f"{host}.{domain}.com.sg": counts for domain, own in seen.items() for host, counts in own.items()}
+    outcomes = [(f"x://{host}/", page < bad) for host, (pages, bad) in hosts.items() for page in range(pages)]
+    reputation, rng = HostReputation.fit(spark.createDataFrame(outcomes, OUTCOMES)), np.random.default_rng(2)
+
+    def around(parent, level):
+        strength = 1 / reputation.spreads[level] - 1
+        return rng.beta(strength * parent + 1e-9, strength * (1 - parent) + 1e-9)
+
+    suffix = around(np.full(400_000, reputation.bad_rate), "suffix")
+    domains = {domain: around(suffix, "domain") for domain in seen}
+    rates = [around(domains[domain], "site") for domain, own in seen.items() for _ in own]
+    fit = np.prod([rate**bad * (1 - rate) ** (pages - bad) for rate, (pages, bad) in zip(rates, hosts.values())], 0)
+    pages = spark.createDataFrame([(number, f"x://{host}/") for number, host in enumerate(hosts)], PAGES)
+    for row, rate in zip(records(judge_urls(pages, reputation), "page_id"), rates, strict=True):
+        bound = float(np.quantile(rate, 0.05, weights=fit, method="inverted_cdf"))
+        assert (row["bad_rate"], row["bad_bound"]) == pytest.approx((np.average(rate, weights=fit), bound), abs=0.02)
+
+
 def test_quantiles_match_those_of_random_draws():
     alpha, beta = np.array([0.3, 1, 4, 50, 2e6]), np.array([2, 1, 0.5, 200, 7e6])
     drawn = np.random.default_rng(1).beta(alpha, beta, (400_000, 5))

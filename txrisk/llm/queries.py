@@ -21,6 +21,7 @@ from txrisk.llm.language_model import LanguageModel
 from txrisk.llm.mixing import plan_source_mix
 from txrisk.llm.packing import pack
 from txrisk.llm.quality import fit_quality
+from txrisk.llm.rows import known_labels
 from txrisk.llm.search import BlockMaxIndex, quantized
 from txrisk.llm.simhash import near_duplicates
 from txrisk.llm.tokens import cut_into_pieces
@@ -93,11 +94,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's verdict by ``URL_RULES`` or else by its host's reputation.
 
     A page's path ends in the id of the document that it shows. Its outcome is bad if that document is
-    labelled toxic or of low quality, and unknown if there is no such number or label.
+    labelled toxic or of low quality, and unknown if there is no such number or label, or its labels disagree.
     """
     pages = read(spark, data_dir, "pages")
     shown = F.regexp_extract(host_and_path(F.col("url"))[1], r"/([0-9]++)[^/0-9]*+/?\z", 1).try_cast("long")
-    labels = read(spark, data_dir, "labels").selectExpr("doc_id", "toxic = 1 OR quality = 0 AS bad")
+    labels = known_labels(read(spark, data_dir, "labels").selectExpr("doc_id", "toxic = 1 OR quality = 0 AS label"))
+    labels = labels.selectExpr("doc_id", "label = 1 AS bad")
     outcomes = lookup(pages.select("page_id", "url", shown.alias("doc_id")), labels, ["doc_id"])
     verdicts = judge_urls(pages, HostReputation.fit(outcomes), URL_RULES)
     return verdicts.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_bound")

@@ -8,9 +8,11 @@ reputation of its relatives, and one with many earns its own.
 
 from __future__ import annotations
 
+import json
 import string
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +22,12 @@ from pyspark.sql import functions as F
 from txrisk.functions.numbers import total
 from txrisk.functions.structs import named
 from txrisk.operators.joins import lookup
-from txrisk.session import materialize, materialize_measured
+from txrisk.session import as_table, materialize, materialize_measured, one_row
 
-# Widely used public suffixes of more than one label. Pass the full public list to know them all.
-SUFFIXES = (
-    *("ac.uk", "co.uk", "gov.uk", "org.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.za"),
-    *("com.ar", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "blogspot.com", "github.io"),
-)
+# Hosting services whose users get a domain each. Pass the full public suffix list, as a table, to know them all.
+SUFFIXES = ("blogspot.com", "github.io")
+# The labels under which countries commonly register domains, as in ``co.uk`` and ``com.sg``.
+_COUNTRY_SUFFIX = r"(\A|\.)(ac|co|com|edu|go|gov|ne|net|or|org)\.[a-z]{2}\z"
 LEVELS = ("site", "domain", "suffix")
 
 _HOST_AND_PATH = r"://([^/?#]*+)([^?#]*+)"
@@ -37,8 +38,7 @@ _LEAST_SPREAD, _MOST_SPREAD = 0.001, 0.9
 _GUESSED_SPREAD, _GUESSED_SIBLINGS = 0.05, 4
 
 
-@dataclass(frozen=True)
-class Rule:
+class Rule(NamedTuple):
     """The ``verdict``, allow or block, for ``host`` and its subdomains where the path starts with ``path``."""
 
     verdict: str
@@ -49,11 +49,6 @@ class Rule:
     def name(self) -> str:
         return self.host + self.path
 
-    def decision(self, host: Column, path: Column) -> Column:
-        """The ``rule`` and its ``verdict`` if it fits, else null."""
-        fits = ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
-        return F.when(fits, F.struct(*named(rule=F.lit(self.name), verdict=F.lit(self.verdict))))
-
 
 @dataclass(frozen=True)
 class HostReputation:
@@ -66,11 +61,16 @@ class HostReputation:
     bad_rate: float
     evidence: dict[str, DataFrame]
     spreads: dict[str, float]
-    suffixes: Collection[str]
+    suffixes: DataFrame
 
     @classmethod
-    def fit(cls, outcomes: DataFrame, suffixes: Collection[str] = SUFFIXES) -> HostReputation:
-        """Learn from each row's ``url`` and whether it was ``bad``. Rows without a host or outcome are ignored."""
+    def fit(cls, outcomes: DataFrame, suffixes: DataFrame | Collection[str] = SUFFIXES) -> HostReputation:
+        """Learn from each row's ``url`` and whether it was ``bad``. Rows without a host or outcome are ignored.
+
+        A repeated row counts again. Public ``suffixes`` of several labels are a list, or a table with a ``suffix``.
+        """
+        if not isinstance(suffixes, DataFrame):
+            suffixes = _table_of(outcomes, [{"suffix": suffix} for suffix in suffixes], "suffix: string")
         counted = outcomes.where(F.isnotnull("bad")).groupBy(host_and_path(F.col("url"))[0].alias("host"))
         counted = counted.agg(F.count("*").alias("pages"), F.count_if("bad").alias("bad")).where("host != ''")
         sums = named(pages=total("pages"), bad=total("bad"))
@@ -121,7 +121,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 def judge_urls(
     pages: DataFrame,
     reputation: HostReputation,
-    rules: Sequence[Rule] = (),
+    rules: DataFrame | Sequence[Rule] = (),
     max_bad_rate: float = 1 / 3,
     confidence: float = 0.95,
 ) -> DataFrame:
@@ -129,8 +129,13 @@ def judge_urls(
 
     The longest rule that fits decides, and of equally long ones a block. Otherwise a page is blocked if
     ``bad_bound``, which its host's bad rate exceeds with the given posterior ``confidence``, is above
-    ``max_bad_rate``. A null or hostless url is judged as an unknown host. Repeated rows stay repeated.
+    ``max_bad_rate``. A null or hostless url is judged as an unknown host, and one of any length whole. Repeated
+    rows stay repeated, other columns are left out, and an empty table gives no rows.
+
+    ``rules`` are joined, so they may be a table of any size, with the columns of a :class:`Rule`.
     """
+    if not isinstance(rules, DataFrame):
+        rules = _table_of(pages, [rule._asdict() for rule in rules], "verdict: string, host: string, path: string")
     urls = pages.select("page_id", "url", *named(**dict(zip(("host", "path"), host_and_path(F.col("url"))))))
     hosts = materialize(urls.groupBy("host").count())
 
@@ -143,11 +148,15 @@ def judge_urls(
         "host", *named(bad_rate=alpha / (alpha + beta), bad_bound=lower_bound(alpha, beta))
     )
     by_reputation = F.when(F.col("bad_bound") > max_bad_rate, "block").otherwise("allow")
-    in_order = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block"))
-    decisions = [rule.decision(F.col("host"), F.col("path")) for rule in in_order]
-    decision = F.coalesce(*decisions, F.struct(*named(rule=F.lit(None).cast("string"), verdict=by_reputation)))
-    judged = lookup(urls, rated, ["host"], sizes=hosts).withColumn("decision", decision)
-    return judged.select(*urls.columns, "decision.*", "bad_rate", "bad_bound")
+    # A path matters only up to the longest rule for its host, so most pages of a host share their ``stem``.
+    lengths = rules.select(F.col("host").alias("ending"), F.length("path").alias("length")).distinct()
+    lengths = materialize(_ending_in(hosts, "host", lengths))
+    rated = rated.join(lengths.groupBy("host").agg(F.max("length").alias("reach")), "host", "left")
+    stem, key = F.left("path", F.zeroifnull("reach")), ["host", "stem"]
+    urls = as_table(lookup(urls, rated, ["host"], sizes=hosts).withColumn("stem", stem))
+    judged = lookup(urls, _deciding_rules(urls.select(*key).distinct(), lengths, rules), key, "left")
+    verdict = F.coalesce("verdict", by_reputation).alias("verdict")
+    return judged.select("page_id", "url", "host", "path", "rule", verdict, "bad_rate", "bad_bound")
 
 
 def beta_quantile(alpha: np.ndarray, beta: np.ndarray, share: float) -> np.ndarray:
@@ -162,12 +171,34 @@ def beta_quantile(alpha: np.ndarray, beta: np.ndarray, share: float) -> np.ndarr
     return np.exp(-np.logaddexp(0, -edges[:, 0] - (covered * np.diff(edges)).sum(axis=1)))
 
 
-def _with_lineage(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
+def _table_of(beside: DataFrame, rows: list[dict], fields: str) -> DataFrame:
+    return one_row(beside.sparkSession, F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")))
+
+
+def _ending_in(hosts: DataFrame, name: str, listed: DataFrame) -> DataFrame:
+    """Each distinct ``name`` with the ``listed`` rows whose ``ending`` is that name or a domain above it."""
+    deepest = listed.agg(F.max(F.size(F.split("ending", r"\.")))).first()[0] or 1
+    depths = f"sequence(1, least(size(split({name}, '[.]')), {deepest}))"
+    endings = f"explode(transform({depths}, depth -> substring_index({name}, '.', -depth))) AS ending"
+    return lookup(hosts.select(name).distinct().selectExpr(name, endings), listed, ["ending"])
+
+
+def _deciding_rules(stems: DataFrame, lengths: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``rule`` and ``verdict`` of each ``host`` and ``stem`` that any rule fits."""
+    wanted = materialize(lookup(stems, lengths, ["host"]).withColumn("path", F.left("stem", "length")))
+    fitting = lookup(wanted, rules.select(F.col("host").alias("ending"), "path", "verdict"), ["ending", "path"])
+    name = F.concat("ending", "path")
+    strongest = F.max(F.struct(F.length(name), F.col("verdict") == "block", name.alias("rule"), "verdict"))
+    return fitting.groupBy("host", "stem").agg(*named(rule=strongest["rule"], verdict=strongest["verdict"]))
+
+
+def _with_lineage(hosts: DataFrame, suffixes: DataFrame) -> DataFrame:
     """Add the ``site`` (a host without user and port), its registered ``domain`` and its public ``suffix``."""
-    hosts = hosts.withColumn("site", F.regexp_replace("host", _AROUND_THE_NAME, ""))
-    site, labels = F.col("site"), F.lit(1)
-    for count in sorted({suffix.count(".") + 1 for suffix in suffixes}):
-        labels = F.when(F.substring_index(site, ".", -count).isin(*suffixes), count).otherwise(labels)
+    hosts = materialize(hosts.withColumn("site", F.regexp_replace("host", _AROUND_THE_NAME, "")))
+    listed = _ending_in(hosts, "site", suffixes.select(F.col("suffix").alias("ending")))
+    listed = listed.groupBy("site").agg(F.max(F.size(F.split("ending", r"\."))).alias("listed"))
+    hosts, site = lookup(hosts, listed, ["site"], "left"), F.col("site")
+    labels = F.greatest("listed", F.when(site.rlike(_COUNTRY_SUFFIX), 2).otherwise(1))
 
     def ending(count: Column) -> Column:
         return F.call_function("substring_index", site, F.lit("."), -count)
