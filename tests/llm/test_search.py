@@ -1,10 +1,12 @@
 import random
+import re
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from tests.llm.support import corpus_sql, with_clashing_columns
-from tests.support import assert_same_rows, column, runs, tuples
+from tests.support import assert_same_rows, column, plan_of, runs, tuples
 from txrisk.llm import queries, queries_sql
 from txrisk.llm.search import BlockMaxIndex, IndexLayout, best_in_blocks, build_blocks, quantized
 
@@ -33,6 +35,19 @@ def test_ties_are_exact_across_blocks_shards_and_batches(spark):
     assert found == list(brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 10 == 0], 7))
 
 
+def test_clustered_queries_skip_most_shards_and_the_index_never_moves(spark):
+    rng = np.random.default_rng(3)
+    weights = rng.integers(-100, 100, (12, 24))[rng.integers(12, size=1200)] + rng.integers(-5, 5, (1200, 24))
+    vectors = dict(enumerate(weights.tolist()))
+    table = spark.createDataFrame(list(vectors.items()), VECTORS)
+    index = BlockMaxIndex.build(table, IndexLayout(shard_weights=1200, batch_weights=24))
+    with mock.patch.object(BlockMaxIndex, "_scan", autospec=True, side_effect=BlockMaxIndex._scan) as scan:
+        found = index.search(table.where("vec_id < 60"), k=5)
+    assert sorted(tuples(found)) == list(brute_force(vectors, range(60), 5))
+    assert sum(call.args[1].count() for call in scan.call_args_list) < 0.2 * 60 * index.regions.shard_count
+    assert index.width > 1 and not re.search(r"Exchange\nInput.*blocks", plan_of(found))
+
+
 def test_odd_vectors_have_a_defined_result(spark):
     usable = {1: [1, 2], 2: [], 3: [5, 0, 7], 4: [2**53 + 1, 1], 5: [2**63 - 1, -(2**63)], 6: [-(2**62), 0]}
     usable[9] = [3] * 100_000

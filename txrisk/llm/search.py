@@ -5,6 +5,10 @@ into blocks of consecutive documents. A block has a forward index of its documen
 least weight of every term, which bound any query's score in it. A query visits the blocks from the
 highest bound down, and stops at the first whose bound is below its k-th score.
 
+Similar vectors share a *region* of shards, which has such bounds too. The index stays where it is and the
+queries travel: first to one shard of their most promising region, and then, with the k-th score found there,
+only to the regions whose bound reaches it.
+
 The result is exact for any data. How much is skipped depends on how sparse or clustered the vectors are.
 """
 
@@ -12,6 +16,7 @@ from __future__ import annotations
 
 import io
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,14 +27,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import is_finite, total
-from txrisk.session import materialize, materialize_measured, shuffle_partitions
+from txrisk.llm.regions import Regions, as_matrix
+from txrisk.session import in_session, iteration_session, materialize, materialize_measured, shuffle_partitions
 
 _LONG = np.iinfo(np.int64)
 
 
 @dataclass(frozen=True)
 class IndexLayout:
-    """Documents per block, term weights per shard, and term weights per batch of queries."""
+    """Documents per block, term weights per shard, and term weights of the queries that a task unpacks at once."""
 
     block_size: int = 16
     shard_weights: int = 2**20
@@ -61,10 +67,11 @@ def quantized(vector: Column | str, scale: int) -> Column:
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """Indexed vectors: rows of ``blocks`` by ``shard``."""
+    """Indexed vectors: rows of ``blocks``, in ``width`` partitions by ``shard``, and the ``regions`` of the shards."""
 
     shards: DataFrame
-    shard_count: int
+    width: int
+    regions: Regions
     layout: IndexLayout
 
     @classmethod
@@ -72,7 +79,8 @@ class BlockMaxIndex:
         """Index every ``vec_id`` and its integer ``vector``.
 
         Here and among queries, rows with a null id, vector or component take no part, an id that repeats
-        counts once with its greatest vector, and a shorter vector is 0 in the terms that it lacks.
+        counts once with its greatest vector, and a shorter vector is 0 in the terms that it lacks. Other columns
+        are left out, and an empty table on either side gives no results.
         """
         block_size = layout.block_size
 
@@ -80,45 +88,66 @@ class BlockMaxIndex:
             # Vectors of very different lengths are indexed apart, so that padding at most doubles a shard.
             _, length_classes = np.frexp(pc.list_value_length(rows["vector"]).to_numpy())
             parts = [rows.filter(length_classes == length_class) for length_class in np.unique(length_classes)]
-            stored = [build_blocks(*_as_matrix(part), block_size).to_bytes() for part in parts]
-            return pa.table({"shard": [key[0]] * len(stored), "blocks": stored})
+            built = [build_blocks(part["vec_id"].to_numpy(), as_matrix(part["vector"]), block_size) for part in parts]
+            return pa.table({"shard": [key[0]] * len(built), "blocks": [blocks.to_bytes() for blocks in built]})
 
-        dealt, shard_count = _dealt(vectors, "shard", layout.shard_weights)
-        shards = dealt.groupBy("shard").applyInArrow(index, "shard int, blocks binary")
-        return cls(materialize(shards), shard_count, layout)
+        vectors, measured = materialize_measured(_usable(vectors), weights=total("weights"))
+        regions, dealt = Regions.of(vectors, measured["weights"], layout.shard_weights)
+        # Without adaptive execution, the stored index keeps its partitioning, and no search has to move it.
+        spark = iteration_session(vectors.sparkSession, measured["weights"])
+        width = min(regions.shard_count, shuffle_partitions(spark))
+        shards = in_session(spark, dealt).groupBy("shard").applyInArrow(index, "shard int, blocks binary")
+        return cls(materialize(shards.repartition(width, "shard")), width, regions, layout)
 
     def search(self, queries: DataFrame, k: int, skip_own_id: bool = True) -> DataFrame:
         """Each query's ``k`` best, or all if fewer: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-        Ties go to the smaller id, and a score beyond the range of a long counts as that range's end. Every
-        batch of queries meets every shard in one bounded task, which returns only its own best.
+        Ties go to the smaller id, and a score beyond the range of a long counts as that range's end.
         """
 
-        def scan(shard: pa.Table, batch: pa.Table) -> pa.Table:
-            found = [np.empty((3, 0), dtype=np.int64)]
-            for stored in shard["blocks"]:
-                exact = Blocks.from_bytes(stored.as_py())
-                fast = Blocks(exact.ids, *[weights.astype(float) for weights in exact[1:]])
-                largest = max(fast.maxima.max(initial=0), -fast.minima.min(initial=0))
-                for query_id, query in zip(*_as_matrix(batch, exact.maxima.shape[1])):
+        def best(found: DataFrame) -> DataFrame:
+            rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+            return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+        queries = materialize(_usable(queries).withColumn("home", self.regions.most_promising_shard()))
+        at_home = queries.withColumns({"shard": F.col("home"), "floor": F.lit(_LONG.min)})
+        first = materialize(best(self._scan(at_home, k, skip_own_id)))
+        floors = first.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        onward = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(_LONG.min)))
+        onward = self.regions.at_shards_reaching(onward, "floor").where("shard != home")
+        return best(first.drop("rank").union(self._scan(onward, k, skip_own_id)))
+
+    def _scan(self, visits: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
+        """Each query's best from its ``floor`` on, in the ``shard`` it visits. A task holds one shard at a time."""
+        batch_weights = self.layout.batch_weights
+
+        def answer(exact: Blocks, fast: Blocks, queries: pa.RecordBatch) -> Iterator[np.ndarray]:
+            largest, terms = max(fast.maxima.max(initial=0), -fast.minima.min(initial=0)), exact.maxima.shape[1]
+            for batch in pa.table(queries).to_batches(1 + batch_weights // max(terms, 1)):
+                ids, floors = batch["vec_id"].to_numpy(), batch["floor"].to_numpy()
+                for query_id, query, floor in zip(ids, as_matrix(batch["vector"], terms), floors):
                     # Doubles are exact, and much faster, while no sum can pass 53 bits.
                     is_small = np.abs(query.astype(float)).sum() * largest < 2**52
                     blocks, query = (fast, query.astype(float)) if is_small else (exact, query.astype(object))
-                    best, scores, _ = best_in_blocks(blocks, query, k, query_id if skip_own_id else None)
-                    found.append(np.stack([np.full(len(best), query_id), best, scores]))
-            return pa.table(dict(zip(("query_id", "vec_id", "score"), np.concatenate(found, axis=1))))
-
-        queries, batches = _dealt(queries, "batch", self.layout.batch_weights)
-        width = min(batches * self.shard_count, shuffle_partitions(queries.sparkSession))
-        shards, queries = (
-            side.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-            .repartition(width, "shard", "batch")
-            .groupBy("shard", "batch")
-            for side, name, count in ((self.shards, "batch", batches), (queries, "shard", self.shard_count))
-        )
-        candidates = shards.cogroup(queries).applyInArrow(scan, "query_id long, vec_id long, score long")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return candidates.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+                    best, scores, _ = best_in_blocks(blocks, query, k, query_id if skip_own_id else None, floor)
+                    yield np.stack([np.full(len(best), query_id), best, scores])
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = {}
+            for batch in batches:
+                found = [np.empty((3, 0), dtype=np.int64)]
+                for shard, start, size in zip(*np.unique(batch["shard"], return_index=True, return_counts=True)):
+                    held, stored = {shard: held.get(shard, [])}, batch["blocks"].slice(start, size).drop_null()
+                    for exact in map(Blocks.from_bytes, stored.to_pylist()):
+                        held[shard].append((exact, Blocks(exact.ids, *[part.astype(float) for part in exact[1:]])))
+                    for blocks in held[shard]:
+                        found += answer(*blocks, batch.slice(start + len(stored), size - len(stored)))
+                yield pa.record_batch(dict(zip(("query_id", "vec_id", "score"), np.concatenate(found, axis=1))))
+
+        visits = visits.select("shard", "vec_id", "vector", "floor").repartition(self.width, "shard")
+        together = self.shards.unionByName(visits, allowMissingColumns=True).repartition(self.width, "shard")
+        blocks_first = together.sortWithinPartitions("shard", F.isnull("blocks"))
+        return blocks_first.mapInArrow(scan, "query_id long, vec_id long, score long")
 
 
 def build_blocks(ids: np.ndarray, weights: np.ndarray, block_size: int) -> Blocks:
@@ -141,22 +170,22 @@ def build_blocks(ids: np.ndarray, weights: np.ndarray, block_size: int) -> Block
 
 
 def best_in_blocks(
-    blocks: Blocks, query: np.ndarray, k: int, skipped_id: int | None
+    blocks: Blocks, query: np.ndarray, k: int, skipped_id: int | None, floor: int = _LONG.min
 ) -> tuple[np.ndarray, np.ndarray, int]:
-    """The ids and scores of the ``k`` best documents, and the number of blocks that had to be scored.
+    """The ids and scores of the ``k`` best documents from ``floor`` on, and how many blocks had to be scored.
 
     Blocks are scored in steps that double in length, and the k-th score is renewed after each step. A block
     whose bound equals that score is still visited, as it may hold a smaller id.
     """
     bounds = _saturated(blocks.maxima @ np.maximum(query, 0) + blocks.minima @ np.minimum(query, 0))
-    queue, block_size = np.argsort(~bounds), blocks.forward.shape[1]
+    queue, block_size = np.argsort(~bounds)[: (bounds >= floor).sum()], blocks.forward.shape[1]
     ids, scores, visited = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), 0
     while len(queue):
         step, queue = queue[: visited + 1], queue[visited + 1 :]
         visited += len(step)
         rows = (step[:, None] * block_size + np.arange(block_size)).ravel()
         found = _saturated(blocks.forward[step].reshape(len(rows), -1) @ query)
-        contends = (rows < len(blocks.ids)) & (found >= (scores[-1] if len(scores) == k else _LONG.min))
+        contends = (rows < len(blocks.ids)) & (found >= (scores[-1] if len(scores) == k else floor))
         ids, scores = np.append(ids, blocks.ids[rows[contends]]), np.append(scores, found[contends])
         ranking = np.lexsort((ids, ~scores))
         best = ranking[ids[ranking] != skipped_id][:k]
@@ -170,23 +199,10 @@ def _saturated(sums: np.ndarray) -> np.ndarray:
     return (np.clip(sums, _LONG.min, _LONG.max) if sums.dtype == object else sums).astype(np.int64)
 
 
-def _dealt(vectors: DataFrame, name: str, weights_each: int) -> tuple[DataFrame, int]:
-    """The usable vectors, numbered in the column ``name`` by group of about so many weights; and the groups."""
+def _usable(vectors: DataFrame) -> DataFrame:
+    """One ``vector`` per ``vec_id``, with its number of ``weights``."""
     usable = vectors.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
     usable = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
         F.max(F.col("vector").cast("array<long>")).alias("vector")
     )
-    usable, measured = materialize_measured(usable, weights=total(F.greatest(F.size("vector"), F.lit(1))))
-    groups = max(1, math.ceil(measured["weights"] / weights_each))
-    return usable.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")), groups
-
-
-def _as_matrix(rows: pa.Table, terms: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The ids, and the vectors filled with zeros or cut to so many ``terms``."""
-    vectors = rows["vector"].combine_chunks()
-    if terms is not None:
-        vectors = pc.list_slice(vectors, 0, max(terms, 1))
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=terms or 0)), dtype=np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), matrix[:, :terms]
+    return usable.withColumn("weights", F.greatest(F.size("vector"), F.lit(1)))
