@@ -81,6 +81,21 @@ def test_islands_beat_best_fit_decreasing_in_every_shard(spark, as_if_large):
     assert len(sequences_of(packed, 100)) <= 150 + (plain - 150) / 2
 
 
+def fewest_bins(sizes, capacity, loads=()):
+    """By trying every item in every bin."""
+    if not sizes:
+        return len(loads)
+    placings = [(*loads[:n], load + sizes[0], *loads[n + 1 :]) for n, load in enumerate((*loads, 0))]
+    return min(fewest_bins(sizes[1:], capacity, placed) for placed in placings if max(placed) <= capacity)
+
+
+def test_a_small_case_is_packed_as_tightly_as_an_exhaustive_search_can(spark):
+    sizes = [51, 51, 27, 27, 26, 26, 23, 23, 23, 23]
+    greedy = Island(np.array(sorted(sizes)), 100, np.random.default_rng(0)).founders(1)[0].max() + 1
+    packed = records(pack(spark.createDataFrame(list(enumerate(sizes)), "doc_id long, length long"), 100))
+    assert len(sequences_of(packed, 100)) == fewest_bins(sizes, 100) < greedy
+
+
 def test_odd_rows_come_back_whole_from_their_sequences(spark):
     pieces = cut_into_pieces(with_clashing_columns(documents(spark, odd_rows())), tokenizer_file(), 64, end_id=2)
     packed = pack(with_clashing_columns(pieces), 64)

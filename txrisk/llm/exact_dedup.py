@@ -63,7 +63,8 @@ def exact_duplicates(
     Returns a row for every row of ``docs``: ``doc_id``, ``text_hash``, the binary ``digest`` of the
     normalised text, ``keep_id`` (the group's smallest id), ``group_size`` and ``kept``. Null and empty
     texts form one group. Exactly one row of each group is kept, also among repeated rows; ``keep_id`` is
-    null only if all the group's ids are.
+    null only if all the group's ids are. Other columns are left out, and an empty table gives no rows. A text
+    of any length is hashed whole, and is shuffled only if another has its digest.
     """
     texts = docs.select(*identity(), F.regexp_replace(whole_text(), _UNEVEN_SPACE, " ").alias("text"))
     texts = texts.withColumn("digest", digest(F.col("text")))

@@ -44,7 +44,8 @@ def pack(pieces: DataFrame, capacity: int, settings: PackingSettings = PackingSe
 
     No sequence holds more than ``capacity``, and no shard needs more of them than best-fit decreasing
     would. Other columns are passed on. Repeated rows and null ids are packed like any others. A row whose
-    length is null or not from 1 to ``capacity`` gets no place: both results are null.
+    length is null or not from 1 to ``capacity`` gets no place: both results are null. They replace any
+    columns of their names. An empty table stays empty.
     """
     pieces = pieces.drop("sequence_id", "offset")
     rows = pieces.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("piece"))

@@ -32,7 +32,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
 
     Only a document of more than ``capacity`` ids is cut, and only its first piece may be shorter than that.
     A null or empty text is the end id alone. Every row is cut on its own, whatever its id. The file, in
-    the format of the ``tokenizers`` library, is read where this function is called.
+    the format of the ``tokenizers`` library, is read where this function is called. A text is encoded whole,
+    with memory in proportion to its length. Other columns are left out, and an empty table gives no pieces.
     """
     # A reused Python worker keeps a broadcast's value, and with it the encoder and the words it knows.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
