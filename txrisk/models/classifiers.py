@@ -54,13 +54,14 @@ def fit_boosted_trees(train: DataFrame, settings: BoostingSettings = BoostingSet
 
 
 def with_fraud_probability(featurized: DataFrame, model: Classifier, name: str) -> DataFrame:
+    """Score with the result of :func:`fit_forest` or of :func:`fit_boosted_trees`."""
     if not isinstance(model, Trees):
         scored = model.transform(with_feature_vector(featurized))
         return scored.select(*featurized.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
     @F.arrow_udf("double")
     def probability(features: pa.Array) -> pa.Array:
-        return pa.array(np.exp(-np.logaddexp(0, -model.output(feature_matrix(features)))))
+        return pa.array(logistic(model.output(feature_matrix(features))))
 
     return featurized.withColumn(name, probability(F.array(*feature_values())))
 
@@ -69,6 +70,10 @@ def feature_matrix(features: pa.Array) -> np.ndarray:
     return features.flatten().to_numpy().reshape(-1, len(FEATURES))
 
 
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def forest_trees(spark: SparkSession, forest: RandomForestClassificationModel) -> Trees:
     """The forest as trees whose output is its fraud probability. MLlib shows its nodes only when it saves them."""
     path = scratch_folder(spark, "forest")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.models.bundle import ModelBundle
-from txrisk.models.classifiers import feature_matrix, forest_trees
+from txrisk.models.classifiers import feature_matrix
 from txrisk.models.trees import Trees
 from txrisk.operators.features import FEATURES, feature_values
 from txrisk.session import shuffle_partitions
@@ -34,7 +34,7 @@ def with_explanations(decided: DataFrame, models: ModelBundle, flag: str = "is_f
 
         return shapley_values(F.array(*feature_values()))
 
-    ensembles = {"rf": forest_trees(spark, models.forest), "xgb": models.boosted}
+    ensembles = {"rf": models.forest, "xgb": models.boosted}
     # An explanation costs far more than a score, and alerts come in clusters, so they are spread anew.
     alerts = decided.where(is_flagged).repartition(shuffle_partitions(spark)).withColumns(
         {f"{name}_base": F.lit(trees.expected_output()) for name, trees in ensembles.items()}

@@ -111,7 +111,7 @@ def feature_values() -> list[Column]:
 
     Tables always show the infinity. Trees only compare values, so the two rank alike.
     """
-    return [F.greatest(F.least(name, F.lit(_LARGEST_FLOAT)), F.lit(-_LARGEST_FLOAT)).alias(name) for name in FEATURES]
+    return [F.expr(f"greatest(least({name}, {_LARGEST_FLOAT}D), -{_LARGEST_FLOAT}D) AS {name}") for name in FEATURES]
 
 
 def with_feature_vector(featurized: DataFrame, finite: bool = True) -> DataFrame:
