@@ -21,6 +21,7 @@ from tests.support import (
     records,
     tuples,
 )
+from txrisk.graph import halves
 from txrisk.graph.cycle_census import accounts_in_cycles, cycle_edges
 from txrisk.graph.cycle_closures import closing_edges
 from txrisk.graph.cycles import CycleRule, detect_cycles
@@ -220,3 +221,29 @@ def test_closures_at_a_hub_and_on_parallel_edges_are_counted_not_listed(spark):
         assert [cycles for _, cycles, _, _ in found] == [*range(1, partners + 1), *on_the_pair]
         peaks.append(max(sizes))
     assert peaks[1] < 2.3 * peaks[0]
+
+
+def over_36_hours(partners, parallel, **crowd):
+    """A hub and a pair of accounts whose edges arrive in no order of their times, some exactly a day apart."""
+    rng = random.Random(partners)
+    edges = two_way_hub(partners, range(1, 99), extra=["XY", "YX"] * parallel + crowd.pop("extra", []), **crowd)
+    return [hop | {"event_time": ago(hours=rng.randrange(37), microseconds=rng.randrange(2))} for hop in edges]
+
+
+def test_closures_across_days_are_exact_when_every_junction_goes_by_paths(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(halves, "ROWS_PER_PATH", 0)
+    repeats = [pair for n in range(4) for pair in (("H", f"p{n}"), (f"p{n}", "H"), (f"p{n}", f"p{n + 1}"))]
+    edges = over_36_hours(12, 12, hubs=TWO_HUBS, extra=[*SHORTCUTS, *repeats]) + tangle(10, 60, range(1, 99), size=14)
+    edges = [hop | {"edge_id": number} for number, hop in enumerate(edges)]
+    assert closures(spark, edges, 30) == every_closure(edges, 30)
+
+
+def test_doubling_a_batch_of_36_hours_about_doubles_the_rows(spark):
+    small = over_36_hours(60, 20)
+    assert closures(spark, small) == every_closure(small)
+    peaks = []
+    for size in (800, 1_600):
+        with intermediate_sizes(spark) as sizes:
+            assert len(closures(spark, over_36_hours(size, size))) > 2.5 * size
+        peaks.append(max(sizes))
+    assert peaks[1] < 2.5 * peaks[0] and peaks[1] < 30 * 1_600

@@ -3,9 +3,8 @@
 An edge closes, on a route, as many cycles as there are ways to pick earlier edges for the other hops. That
 is a product of running counts, and the greatest total is a sum of running maxima.
 
-Event times enter only through *windows*. A route whose edges all fit in the allowed span has one. Any other
-has its maximal runs of edges that fit, which count positively, and the overlaps of neighbouring runs,
-which count negatively, so that every timely cycle is counted once in all.
+That holds while all the route's edges fit in the allowed span. Routes that don't are counted by
+:mod:`txrisk.graph.timely_sets`, and the many routes around hubs by :mod:`txrisk.graph.halves`.
 """
 
 from __future__ import annotations
@@ -13,24 +12,24 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.numbers import to_cents
-from txrisk.functions.structs import stacked
+from txrisk.functions.numbers import to_cents, total
 from txrisk.functions.times import HOUR
 from txrisk.graph import routes
 from txrisk.graph.cycle_census import MAX_CENSUS_DEPTH
 from txrisk.graph.edges import TransferGraph
-from txrisk.graph.halves import closed_by_settled_pairs, halves_of, other_pairs
+from txrisk.graph.halves import closed_by_counted_pairs, halves_of, other_pairs
+from txrisk.graph.timely_sets import timely_sets
 from txrisk.graph.wedges import Wedges
-from txrisk.operators.joins import lookup
 from txrisk.operators.ordering import earlier_aggregates
-from txrisk.session import materialize, materialize_measured, run_together
+from txrisk.session import PARTITION_ROWS, materialize, materialize_measured, run_together, setting
 
 # Below this share of new edges, narrowing the graph to their surroundings costs less than it saves.
 _FEW_NEW_EDGES = 0.05
-_WINDOW = ["route", "first", "sign"]
+# How a route is counted: by running products, by a tree in one task, or by a tree over many.
+_FITTING, _SPREAD, _CROWDED = "fitting", "spread", "crowded"
 
 
 def closing_edges(graph: TransferGraph, max_depth: int = 5, hours: float = 24.0) -> DataFrame:
@@ -56,9 +55,9 @@ def closing_edges(graph: TransferGraph, max_depth: int = 5, hours: float = 24.0)
         )
         halves = halves_of(routes.lobes_of(loops, max_depth), wide, span, graph.busy)
         whole = loops.where(has_new).select("hops").union(other_pairs(halves, graph.busy).where(could_be_timely))
-        settled = halves.where("settled").select("hops", F.lit(True)).distinct()
+        settled = halves.where("counted AND NOT by_paths").select("hops", F.lit(True)).distinct()
         counted = materialize(_closed_on(whole.select("hops", is_whole).union(settled), graph, max_depth, span))
-        paired = closed_by_settled_pairs(halves, counted.where("is_half"), graph.busy)
+        paired = closed_by_counted_pairs(halves, counted.where("is_half"), graph, span)
         closed = counted.where("NOT is_half").select(*paired.columns).union(paired)
     return closed.dropna(subset="closer").groupBy("closer.edge_id", "closer.transaction_id").agg(
         F.sum("cycles").alias("cycles_closed"),
@@ -99,7 +98,22 @@ def _closed_on(listed: DataFrame, graph: TransferGraph, max_depth: int, span: in
 
     The closer is null for all edges that are not new. A path that ``is_half`` a route is treated alike.
     """
-    laid, most_uses = _edges_by_window(listed, graph, span)
+    laid, sizes, most_uses = _edges_by_route(listed, graph, span)
+    columns, kind = ["accounts", "is_half", "closer", "cycles", "total"], F.col("kind")
+    closing = _by_running_products(laid.where(kind == _FITTING), max_depth, most_uses).select(*columns)
+    # The edges that a set has of one link can take that link's hops in any order.
+    cycles = F.expr("aggregate(needs, sets, (so_far, need) -> so_far * factorial(need)) DIV symmetry")
+    for name in filter(sizes.get, (_SPREAD, _CROWDED)):
+        edges = laid.where(kind == name).drop("kind", "slots", "ranks")
+        sets = timely_sets(edges, span, sizes[name], is_crowded=name == _CROWDED)
+        closing = closing.union(sets.withColumn("cycles", cycles).select(*columns))
+    return closing.groupBy("accounts", "is_half", "closer", (F.size("accounts") - 1).alias("length")).agg(
+        F.sum("cycles").alias("cycles"), F.max("total").alias("total")
+    )
+
+
+def _by_running_products(laid: DataFrame, max_depth: int, most_uses: int) -> DataFrame:
+    """Those of the routes' edges that complete any ``cycles``, whatever their times, with the best ``total``."""
     positions, slot = range(max_depth), F.col("slot")
     # Pass ``rank`` finds each link's largest amount but so many. An amount contends for the next rank if
     # a larger one came before it, and otherwise the one that it displaces does.
@@ -107,34 +121,34 @@ def _closed_on(listed: DataFrame, graph: TransferGraph, max_depth: int, span: in
     ranks = range(min(most_uses, max_depth - 1))
     for rank in ranks:
         largest = {f"largest_{n}_{rank}": F.when(slot == n, contender) for n in positions}
-        laid = earlier_aggregates(materialize(laid), _WINDOW, ["edge_id"], {} if rank else counts, largest)
+        laid = materialize(laid) if rank else laid
+        laid = earlier_aggregates(laid, ["route"], ["edge_id"], {} if rank else counts, largest)
         before = F.array(*largest)[slot]
         contender = F.when(before.isNotNull(), F.least(contender, before))
 
     earlier = F.array(*counts)
     amounts = F.array(*[F.array(*[f"largest_{n}_{rank}" for rank in ranks]) for n in positions])
-    choices, total = [], F.col("amount")
+    choices, best = [], F.col("amount")
     for position in positions:
         link, rank = F.get("slots", position), F.get("ranks", position)
         # The closer can stand at any of its link's hops, and is counted at the last.
         is_other = (link != slot) | (rank < F.col("uses") - 1)
         choices.append(F.when(is_other, earlier[link] - rank).otherwise(1))
-        total += F.when(is_other, F.get(amounts[link], rank)).otherwise(0)
+        best += F.when(is_other, F.get(amounts[link], rank)).otherwise(0)
     cycles = F.call_function("div", reduce(operator.mul, choices, F.col("uses").cast("long")), F.col("symmetry"))
-    closer = F.when(F.col("is_new"), F.struct("edge_id", "transaction_id"))
-    closing = laid.withColumns({"closer": closer, "cycles": cycles, "total": total}).where("cycles > 0")
-    return closing.groupBy("accounts", "is_half", "closer", (F.size("accounts") - 1).alias("length")).agg(
-        F.sum(F.col("sign") * F.col("cycles")).alias("cycles"), F.max("total").alias("total")
-    )
+    return laid.withColumns({"cycles": cycles, "total": best}).where("cycles > 0")
 
 
-def _edges_by_window(listed: DataFrame, graph: TransferGraph, span: int) -> tuple[DataFrame, int]:
-    """Every route's edges, once per window that they lie in; and the most hops that any route has on one link.
+def _edges_by_route(listed: DataFrame, graph: TransferGraph, span: int) -> tuple[DataFrame, dict[str, int], int]:
+    """Every route's edges; at most how many by ``kind`` of route; and the most hops that a route has on one link.
 
     An edge's ``slot`` is the route's first hop on its link, and ``uses`` the number of these hops. The route
     has the ``slots`` of all its hops, and their ``ranks`` among the hops of their link.
     """
-    links = F.arrays_zip("hops.src", "hops.dst")
+    links, size = F.arrays_zip("hops.src", "hops.dst"), routes.edge_count()
+    fits = F.array_max("hops.latest") - F.array_min("hops.earliest") < span
+    is_small = size <= setting(listed.sparkSession, PARTITION_ROWS)
+    kind = F.when(fits, _FITTING).when(is_small, _SPREAD).otherwise(_CROWDED)
     shapes = listed.where(routes.is_walkable()).select(
         F.monotonically_increasing_id().alias("route"),
         "is_half",
@@ -142,31 +156,16 @@ def _edges_by_window(listed: DataFrame, graph: TransferGraph, span: int) -> tupl
         F.transform(links, lambda link: F.array_position(links, link).cast("int") - 1).alias("slots"),
         routes.per_hop(lambda _, earlier: earlier).alias("ranks"),
         routes.symmetry().alias("symmetry"),
-        (F.array_max("hops.latest") - F.array_min("hops.earliest") < span).alias("fits"),
-    )
-    shapes, measured = materialize_measured(shapes, last_rank=F.max(F.array_max("ranks")))
-
-    slot = F.col("slot")
-    slots = shapes.withColumn("slot", F.explode(F.array_distinct("slots"))).withColumns(
-        {
-            "src": F.col("accounts")[slot],
-            "dst": F.col("accounts")[slot + 1],
-            "uses": F.size(F.filter("slots", lambda other: other == slot)),
-        }
+        kind.alias("kind"),
+        size.alias("size"),
     )
-    edges = graph.edges.select(*routes.LINK, "edge_id", "transaction_id", "amount", "event_time", "is_new")
-    time = F.when(F.col("fits"), 0).otherwise(F.unix_micros("event_time"))
-    laid = graph.busy.pair(edges.dropna(subset="event_time"), slots, routes.LINK).withColumn("time", time)
-    laid = materialize(laid.drop(*routes.LINK, "event_time", "fits"))
-    inside = F.col("time").between(F.col("first"), F.col("last"))
-    return lookup(laid, _windows(laid, span), ["route"]).where(inside), (measured["last_rank"] or 0) + 1
-
-
-def _windows(laid: DataFrame, span: int) -> DataFrame:
-    """Each route's windows: the ``first`` and ``last`` time in it, and the ``sign`` with which it counts."""
-    by_time, reach = Window.partitionBy("route").orderBy("first"), F.col("reach")
-    runs = laid.select("route", F.col("time").alias("first")).distinct()
-    runs = runs.withColumn("reach", F.max("first").over(by_time.rangeBetween(Window.unboundedPreceding, span - 1)))
-    runs = runs.withColumn("overlap", F.lag(reach).over(by_time)).where(~reach.eqNullSafe(F.col("overlap")))
-    signed = stacked([{"last": reach, "sign": F.lit(1)}, {"last": F.col("overlap"), "sign": F.lit(-1)}])
-    return runs.select("route", "first", signed).where("last >= first")
+    sizes = {name: total(F.when(F.col("kind") == name, F.col("size"))) for name in (_SPREAD, _CROWDED)}
+    shapes, measured = materialize_measured(shapes, last_rank=F.max(F.array_max("ranks")), **sizes)
+
+    needs = "transform(array_distinct(slots), slot -> size(filter(slots, other -> other = slot))) AS needs"
+    slots = shapes.drop("size").selectExpr("*", needs, "posexplode(array_distinct(slots)) AS (link, slot)")
+    slots = slots.selectExpr("*", "accounts[slot] AS src", "accounts[slot + 1] AS dst", "needs[link] AS uses")
+    closer = "if(is_new, struct(edge_id, transaction_id), null) AS closer"
+    edges = graph.edges.selectExpr(*routes.LINK, "edge_id", "amount", "unix_micros(event_time) AS time", closer)
+    laid = graph.busy.pair(edges.dropna(subset="time"), slots, routes.LINK).drop(*routes.LINK)
+    return materialize(laid), measured, (measured["last_rank"] or 0) + 1

@@ -1,30 +1,43 @@
 """The routes of four or five hops that new edges close around hubs, without pairing all paths between them.
 
 Such a route is two *halves*: a *trip* of two hops from a ``start`` to an ``end``, which may be the same
-account, and a way back. A half is *settled* if all its edges lie in the span of time that ends at the
-newest edge of this *junction*. Two settled halves are always timely together, and if they share no other
-account, their edges combine freely. Such pairs, which are nearly all on a live stream, are counted from
-running sums. Only the others are listed as routes.
+account, and a way back. Two halves of this *junction* that share no other account combine freely, as long as
+their times do. Such pairs are counted from range sums over time and arrival, in *pieces* that are timely
+together either wholly or not at all:
+
+- On a live stream nearly all halves are *settled*: their edges lie in the span that ends at the junction's
+  newest edge. Each of these is one piece, however many parallel edges it has.
+- Where many are not, as in a batch of several days, the junction is counted *by paths*: every choice of edges
+  along a half is a piece.
+
+Only the pairs with one of the remaining halves are listed as routes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txrisk.functions.numbers import total
 from txrisk.functions.structs import named, stacked
 from txrisk.graph import routes
+from txrisk.graph.edges import TransferGraph
 from txrisk.operators.joins import HotKeys, lookup
-from txrisk.operators.ordering import earlier_aggregates, number_rows
-from txrisk.session import materialize, materialize_measured
+from txrisk.operators.ordering import earlier_aggregates, running_totals
+from txrisk.operators.ranges import at_nodes_above, at_nodes_between
+from txrisk.session import materialize
+
+# Roughly what counting one path costs, in the rows that listing a route costs per edge.
+ROWS_PER_PATH = 16
 
 _JUNCTION = ["start", "end"]
 _BEFORE_ALL_EDGES = -(2**63)
 
 
 def halves_of(lobes: DataFrame, wide: DataFrame, span: int, busy: HotKeys) -> DataFrame:
-    """The halves at each junction where one ``has_new`` edges, with the accounts ``away`` from it and ``settled``.
+    """The halves at each junction where one ``has_new`` edges, with the accounts ``away`` from it.
 
+    They tell whether the junction goes ``by_paths`` and whether they are ``counted``; both affect only the cost.
     Each of the ``lobes`` is a way back to its root, and also a trip if it has two hops. ``wide`` has the
     halves of wide loops, each with ``is_trip``. Hops have the ``earliest`` and ``latest`` time of their
     edges, and the ``newest`` of the new ones.
@@ -38,87 +51,143 @@ def halves_of(lobes: DataFrame, wide: DataFrame, span: int, busy: HotKeys) -> Da
             "end": F.when(is_trip, ends[1]).otherwise(ends[0]),
             "earliest": F.array_min("hops.earliest"),
             "newest": F.array_max("hops.newest"),
+            "edges": routes.edge_count(),
+            "paths": F.aggregate("hops.edges", F.lit(1.0), lambda so_far, edges: so_far * edges),
         }
     )
     horizon = F.when(F.max("newest").isNotNull(), F.greatest(F.max("newest"), F.min("earliest") + span - 1))
-    horizons, horizon = halves.groupBy(*_JUNCTION).agg(horizon.alias("horizon")).dropna(), F.col("horizon")
+    junctions = halves.groupBy(*_JUNCTION).agg(*named(horizon=horizon, partners=F.count("*"))).dropna()
+    horizon, paths, listing = F.col("horizon"), F.col("paths"), F.col("partners") * F.col("edges").cast("double")
+    is_settled = (F.col("earliest") > horizon - span) & (F.array_max("hops.latest") <= horizon)
+    # The paths of one half must be told apart from each other, so too many cost more than listing it.
+    has_few_paths = paths * paths <= listing
+    halves = materialize(busy.join(halves, junctions, _JUNCTION, "hops.src"))
+
+    cost = total(F.when(has_few_paths, ROWS_PER_PATH * paths).otherwise(listing))
+    by_paths = halves.groupBy(*_JUNCTION).agg((cost < total(F.when(~is_settled, listing))).alias("by_paths"))
     return materialize(
-        busy.join(halves, horizons, _JUNCTION, "hops.src").select(
+        busy.join(halves, by_paths, _JUNCTION, "hops.src").select(
             *_JUNCTION,
             is_trip,
             "hops",
+            "by_paths",
             F.array_except("hops.src", F.array(*_JUNCTION)).alias("away"),
             F.isnotnull("newest").alias("has_new"),
-            ((F.col("earliest") > horizon - span) & (F.array_max("hops.latest") <= horizon)).alias("settled"),
+            F.when(F.col("by_paths"), has_few_paths).otherwise(is_settled).alias("counted"),
         )
     )
 
 
 def other_pairs(halves: DataFrame, busy: HotKeys) -> DataFrame:
-    """The ``hops`` of each pair of halves that has a new edge, unless both are settled and apart."""
-    settled, has_new, via = F.col("settled"), F.col("has_new"), F.col("via")
+    """The ``hops`` of each pair of halves that has a new edge, unless both are counted and apart."""
+    counted, has_new, via = F.col("counted"), F.col("has_new"), F.col("via")
     ways_back = halves.where("NOT is_trip")
     trips = halves.where("is_trip").select(
-        *_JUNCTION, *named(via=F.col("away")[0], trip=F.col("hops"), trip_settled=settled, trip_new=has_new)
+        *_JUNCTION, *named(via=F.col("away")[0], trip=F.col("hops"), trip_counted=counted, trip_new=has_new)
     )
     # Halves that touch make a route that passes two accounts twice, or a figure-eight of another junction.
     touching = ways_back.withColumn("via", F.explode("away")).where("start = end AND start < via")
     touching = busy.join(touching, trips, [*_JUNCTION, "via"], "away").where(has_new | F.col("trip_new"))
 
     either = F.lit(False), F.lit(True)
-    kinds = stacked({"trip_settled": one, "trip_new": other} for one in either for other in either)
-    seeking = ways_back.select("*", kinds).where((has_new | F.col("trip_new")) & ~(settled & F.col("trip_settled")))
-    unsettled = busy.pair(seeking, trips, [*_JUNCTION, "trip_settled", "trip_new"])
-    unsettled = unsettled.where(~F.array_contains("away", via) & (~_is_also_a_trip() | (F.col("away")[0] > via)))
-    return touching.unionByName(unsettled).select(F.concat("hops", "trip").alias("hops"))
+    kinds = stacked({"trip_counted": one, "trip_new": other} for one in either for other in either)
+    seeking = ways_back.select("*", kinds).where((has_new | F.col("trip_new")) & ~(counted & F.col("trip_counted")))
+    uncounted = busy.pair(seeking, trips, [*_JUNCTION, "trip_counted", "trip_new"])
+    uncounted = uncounted.where(~F.array_contains("away", via) & (~_is_round_trip() | (F.col("away")[0] > via)))
+    return touching.unionByName(uncounted).select(F.concat("hops", "trip").alias("hops"))
 
 
-def closed_by_settled_pairs(halves: DataFrame, closed: DataFrame, busy: HotKeys) -> DataFrame:
-    """The ``closer``, ``length``, ``cycles`` and best ``total`` of the pairs that are settled and apart.
+def closed_by_counted_pairs(halves: DataFrame, closed: DataFrame, graph: TransferGraph, span: int) -> DataFrame:
+    """The ``closer``, ``length``, ``cycles`` and best ``total`` of the pairs that are counted and apart.
 
-    ``closed`` has the same for single halves, by their ``accounts``. Whichever half of a pair is completed
-    later closes it, with all that the other half has completed by then.
+    ``closed`` has the same for single settled halves, by their ``accounts``. Whichever piece of a pair is
+    completed later closes it, with all that the other piece has completed by then.
     """
-    seats, is_trip, key = _seats(halves.where("settled"), busy), F.col("is_trip"), [*_JUNCTION, "node"]
-    arrival = F.coalesce("closer.edge_id", F.lit(_BEFORE_ALL_EDGES)).alias("arrival")
-    seated = lookup(closed, seats, ["accounts"]).groupBy(*key, is_trip, "closer", arrival).agg(
-        F.min("length").alias("length"), F.sum("cycles").alias("cycles"), F.max("total").alias("total")
-    )
+    seats, seeks = _seats(_pieces(halves.where("counted"), graph, span), span, graph.busy), F.col("seeks")
+    key, arrival = [*_JUNCTION, "among_trips", "node"], F.coalesce("closer.edge_id", F.lit(_BEFORE_ALL_EDGES))
+    of_wholes = lookup(closed, seats.where("path IS NULL").select(*key, seeks, "accounts"), ["accounts"])
+    of_paths = seats.dropna(subset="path").select(*key, seeks, "path.*", F.lit(1).alias("cycles"))
+    length, cycles, amount = map(F.col, ("length", "cycles", "total"))
+    seated = of_paths.union(of_wholes.select(*of_paths.columns)).withColumn("arrival", arrival)
+    per_closer = named(length=F.min(length), cycles=F.sum(cycles), total=F.max(amount))
+    seated = seated.groupBy(*key, seeks, "closer", "arrival").agg(*per_closer)
 
     def per_side(name: str, value: Column) -> dict[str, Column]:
-        return {f"{name}_{side}": F.when(is_trip == side, value) for side in (False, True)}
+        return {f"{name}_{side}": F.when(seeks == side, value) for side in (False, True)}
 
     def other(name: str) -> Column:
-        return F.when(is_trip, F.col(f"{name}_False")).otherwise(F.col(f"{name}_True"))
+        return F.when(seeks, F.col(f"{name}_False")).otherwise(F.col(f"{name}_True"))
 
-    length, cycles, total = map(F.col, ("length", "cycles", "total"))
-    sums, maxima = per_side("cycles", cycles), per_side("total", total) | per_side("brevity", -length)
-    met = earlier_aggregates(materialize(seated), key, ["arrival", "is_trip"], sums, maxima)
-    pair = named(length=length - other("brevity"), cycles=cycles * other("cycles"), total=total + other("total"))
+    sums, maxima = per_side("cycles", cycles), per_side("total", amount) | per_side("brevity", -length)
+    met = earlier_aggregates(materialize(seated), key, ["arrival", "seeks"], sums, maxima)
+    pair = named(length=length - other("brevity"), cycles=cycles * other("cycles"), total=amount + other("total"))
     return met.where(other("cycles") > 0).select("closer", *pair)
 
 
-def _seats(halves: DataFrame, busy: HotKeys) -> DataFrame:
-    """The nodes of a binary tree at which each half sits, so that two that are apart meet at exactly one.
+def _pieces(halves: DataFrame, graph: TransferGraph, span: int) -> DataFrame:
+    """Each piece with its ``first`` and ``last`` time and, unless it is a whole half, its ``path``."""
+    is_way_back = ~F.col("is_trip") | _is_round_trip()
+    halves = halves.where(F.col("is_trip") | ~_is_round_trip()).withColumns(
+        {"is_way_back": is_way_back, "accounts": routes.accounts()}
+    )
+    columns = [*_JUNCTION, "is_trip", "is_way_back", "away", "accounts"]
+    times = named(first=F.array_min("hops.earliest"), last=F.array_max("hops.latest"))
+    wholes, spread = halves.where("NOT by_paths").select(*columns, *times), halves.where("by_paths")
+    if spread.isEmpty():
+        spread = spread.limit(0)
+
+    edge = F.struct("edge_id", "transaction_id", "is_new", "amount", F.unix_micros("event_time").alias("time"))
+    edges = graph.edges.dropna(subset="event_time").select(*routes.LINK, edge.alias("edge"))
+    first, last, hops = F.array_min("taken.time"), F.array_max("taken.time"), F.size("taken")
+    is_complete = hops == F.size("accounts") - 1
+
+    def extended(paths: DataFrame) -> DataFrame:
+        paths = paths.withColumns({"src": F.col("accounts")[hops], "dst": F.col("accounts")[hops + 1]})
+        taken = F.array_append("taken", F.col("edge")).alias("taken")
+        return graph.busy.pair(edges, paths, routes.LINK).select(*columns, taken).where(last - first < span)
+
+    nothing = F.array().cast(f"array<{edges.schema['edge'].dataType.simpleString()}>")
+    paths = materialize(extended(extended(spread.select(*columns, nothing.alias("taken")))))
+    paths, newest = paths.where(is_complete).union(extended(paths.where(~is_complete))), F.array_max("taken")
+    path = named(
+        closer=F.when(newest["is_new"], newest.dropFields("is_new", "amount", "time")),
+        length=hops,
+        total=F.aggregate("taken.amount", F.lit(0.0), lambda so_far, amount: so_far + amount),
+    )
+    paths = paths.select(*columns, *named(first=first, last=last, path=F.struct(*path)))
+    return wholes.unionByName(paths, allowMissingColumns=True)
+
+
+def _seats(pieces: DataFrame, span: int, busy: HotKeys) -> DataFrame:
+    """The nodes at which each piece sits, so that two that make timely cycles meet at exactly one.
 
-    A junction's trips are the leaves, and each sits at all nodes above it. A way back sits beside the paths
-    to the trips that it touches, which covers all other trips.
+    A junction's pieces are ranked by their last time. Each ``seeks`` partners among the higher ranks, up to
+    the last that ends within a span of its own first time, and leaves gaps at those that it touches.
     """
-    trips = halves.where("is_trip").select(*_JUNCTION, F.col("away")[0].alias("via"))
-    leaves, measured = materialize_measured(number_rows(trips, ["via"], "leaf", _JUNCTION), most=F.max("leaf"))
-    height = ((measured["most"] or 1) - 1).bit_length()
-    path = F.array(*[F.shiftright(F.col("leaf") - 1 + 2**height, level) for level in range(height + 1)])
-    half = [*_JUNCTION, "is_trip", "accounts"]
-    touched = halves.withColumns({"accounts": routes.accounts(), "left_only": _is_also_a_trip()})
-    touched = busy.join(touched.withColumn("via", F.explode("away")), leaves, [*_JUNCTION, "via"], "accounts", "left")
-    above = touched.groupBy(*half, "left_only").agg(F.array_compact(F.flatten(F.collect_list(path))).alias("above"))
-
-    siblings = F.array_prepend(F.transform("above", lambda ancestor: ancestor.bitwiseXOR(1)), F.lit(1).cast("long"))
-    beside = F.filter(F.array_except(siblings, "above"), lambda node: ~F.col("left_only") | (node % 2 == 0))
-    nodes = F.when(F.col("is_trip"), F.col("above")).otherwise(beside)
-    return above.select(*half, F.explode(nodes).alias("node")).where("node > 0")
-
-
-def _is_also_a_trip() -> Column:
-    """Whether a way back is a trip of its own junction. Two of these must be paired in one order only."""
+    pieces = materialize(pieces.select(*_JUNCTION, *named(piece=F.struct("*"), id=F.monotonically_increasing_id())))
+    ends = {False: F.col("piece.last"), True: F.col("piece.first") + span - 1}
+    marks = pieces.select("*", stacked({"time": time, "is_limit": F.lit(kind)} for kind, time in ends.items()))
+    marks = running_totals(marks, _JUNCTION, ["time", "is_limit", "id"], rank=(~F.col("is_limit")).cast("long"))
+    ranks = named(piece=F.first("piece"), rank=F.min("rank"), beyond=F.max("rank") + 1)
+    ranked = materialize(marks.groupBy("id").agg(*ranks).select("piece.*", "rank", "beyond"))
+
+    def passing(role: str) -> DataFrame:
+        return ranked.where(role).select(*_JUNCTION, F.explode("away").alias("via"), F.struct("*").alias(role))
+
+    touching = busy.pair(passing("is_way_back"), passing("is_trip"), [*_JUNCTION, "via"])
+    lower = F.when(F.expr("is_trip.rank < is_way_back.rank"), F.col("is_trip")).otherwise(F.col("is_way_back"))
+    gaps = touching.select(*named(lower=lower, gap=F.greatest("is_trip.rank", "is_way_back.rank")))
+    gaps = gaps.select("lower.*", "gap").where("gap > rank AND gap < beyond").union(ranked.select("*", "beyond"))
+    previous = F.coalesce(F.lag("gap").over(Window.partitionBy(*_JUNCTION, "rank").orderBy("gap")), "rank")
+
+    seeking = at_nodes_between(gaps.withColumn("previous", previous), "previous", "gap")
+    seeking = seeking.withColumns({"seeks": F.lit(True), "among_trips": ~F.col("is_trip")})
+    among = F.explode(F.array_distinct(F.array("is_trip", ~F.col("is_way_back"))))
+    sought = at_nodes_above(ranked.withColumn("among_trips", among), "rank").withColumn("seeks", F.lit(False))
+    columns = [*_JUNCTION, "among_trips", "node", "seeks", "accounts", "path"]
+    return seeking.select(*columns).union(sought.select(*columns))
+
+
+def _is_round_trip() -> Column:
+    """Whether a half is both a trip and a way back of its junction. Two of these pair in one order only."""
     return (F.col("start") == F.col("end")) & (F.size("hops") == routes.MIN_LENGTH)
