@@ -28,8 +28,12 @@ from tests.support import (
     records,
     transfer,
     tuples,
+    watching_checkpoints,
 )
 from txrisk import schemas
+from txrisk.graph.bursts import BurstRule
+from txrisk.graph.edges import TransferGraph
+from txrisk.graph.scan import ScanSettings, scan
 from txrisk.jobs.compaction import compact_stores
 from txrisk.jobs.dashboard import latest_snapshot, publish_dashboard
 from txrisk.jobs.end_to_end import run_end_to_end
@@ -320,3 +324,19 @@ def test_each_batch_is_scanned_and_logged_once(spark, tmp_path):
     crash_and_resume(lambda: ScanWatch(spark, stores.root, NOON, together).run(drain=True), "scan_log")
     assert [tuple(row.values())[:3] for row in records(stores.scan_log.read(), "scan_id")] == [(1, 0, 1), (2, 1, 1)]
     assert column(stores.read_alerts(), "graph_pattern", "transaction_id") == ["ring", "cycle"]
+
+
+def test_a_rescan_finds_what_a_batch_scan_does_without_copying_the_old_edges(spark, tmp_path):
+    rng, settings = random.Random(5), ScanSettings(bursts=BurstRule(threshold=3))
+    times = [ago(days=rng.randint(3, 9), minutes=rng.randrange(30)) for _ in range(600)] + [ago(minutes=5)] * 8
+    edges = [edge(n, *rng.sample("ABCDE", 2), n % 7, event_time=at, is_fraud=n % 4 == 0) for n, at in enumerate(times)]
+    stores = stores_with_edges(spark, tmp_path, edges, per_batch=400)
+    marked = [{"scan_id": 1, "transaction_id": hop["transaction_id"]} for hop in edges[::6]]
+    stores.mark_edges(frame(spark, schemas.PATTERN_MARKS, marked))
+    together = frame(spark, schemas.COMMUNITIES, [{"account_id": name, "community_id": "all"} for name in "ABCDE"])
+    watch = ScanWatch(spark, stores.root, NOON, together, settings)
+    with watching_checkpoints(spark, lambda _, stored: "transaction_id" in stored.columns and stored.count()) as sizes:
+        watch.run(drain=True)
+    findings = stores.findings.read(watch.last_scan())
+    assert_same_rows(findings, scan(TransferGraph.snapshot(stores.read_edges()), NOON, together, settings).findings)
+    assert set(column(findings, "pattern")) == {"cycle", "ring", "burst", "hub"} and max(sizes) == 400

@@ -16,6 +16,7 @@ from txrisk.session import in_session, iteration_session, materialize_measured
 
 FLOW_COLUMNS = ("src", "dst", "amount")
 DETECTOR_COLUMNS = ("transaction_id", *FLOW_COLUMNS, "event_time", "is_fraud")
+LINK_SUMS = ("amount", "edge_count", "fraud_count")
 
 
 @dataclass(frozen=True)
@@ -99,6 +100,13 @@ def edge_records(transfers: DataFrame, fraud_ids: DataFrame | None = None) -> Da
     return edges.withColumn("is_fraud", F.col("flagged").eqNullSafe(True)).drop("flagged")
 
 
+def as_links(edges: DataFrame) -> DataFrame:
+    """Each edge as a link of its own, with the columns that add up: ``LINK_SUMS``. Links stay as they are."""
+    if "edge_count" in edges.columns:
+        return edges
+    return edges.selectExpr("*", "1L AS edge_count", "if(is_fraud, 1L, 0L) AS fraud_count")
+
+
 def weighted_links(edges: DataFrame) -> DataFrame:
     """Parallel edges collapsed into one link per ordered pair, weighted by their amounts."""
     return edges.groupBy("src", "dst").agg(F.sum("amount").alias("weight"), F.count("*").alias("edge_count"))

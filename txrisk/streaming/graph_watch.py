@@ -8,21 +8,23 @@ day, and read back only the days that a batch can affect.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions.times import HOUR, resolve_time
+from txrisk.functions.times import HOUR, instant, resolve_time
 from txrisk.graph.bursts import BurstRule, bursting_senders, latest_windows
 from txrisk.graph.cycle_closures import closing_edges
 from txrisk.graph.edges import DETECTOR_COLUMNS, TransferGraph, first_edges
+from txrisk.graph.growing import GrowingGraph
 from txrisk.graph.scan import Scan, ScanSettings, scan
 from txrisk.jobs.scanning import record_scan
 from txrisk.operators.joins import HotKeys
 from txrisk.schemas import DOUBLE, EDGES, INT, LONG, TEXT, TIME, record
-from txrisk.session import materialize
+from txrisk.session import Checkpoints, materialize, one_row
 from txrisk.sources.keys import WantedKeys
 from txrisk.sources.stores import Stores
 from txrisk.sources.tables import Table, UpsertTable
@@ -114,6 +116,9 @@ class ScanWatch(_EdgeWatch):
 
     Rings are sought in ``membership`` if given, else in discovered communities. The scan time is
     ``as_of`` if given, else the time of each scan. Without new edges there is no scan.
+
+    The edges are summed into links once per start, and after that a trigger only adds its own. Cycles are
+    sought in the days that their window touches.
     """
 
     def __init__(
@@ -127,8 +132,11 @@ class ScanWatch(_EdgeWatch):
     ) -> None:
         super().__init__(spark, store_path, "scan_watch", **locations)
         self.as_of, self.membership, self.settings = as_of, membership, settings
+        self._graph: GrowingGraph | None = None
+        self._checkpoints = Checkpoints()
 
     def run(self, interval_seconds: float = 60, drain: bool = False) -> StreamingQuery:
+        self._graph = None
         return super().run(interval_seconds, drain)
 
     def last_scan(self) -> str | None:
@@ -136,10 +144,22 @@ class ScanWatch(_EdgeWatch):
         return max(set(self.counted.batches()) & set(self.stores.scan_log.batches()), default=None)
 
     def _update(self, new_edges: DataFrame, batch: MicroBatch) -> None:
-        as_of = resolve_time(self.as_of)
-
-        def rescan() -> Scan:
-            graph = TransferGraph.of(self.stores.marked(self.counted.read()).select(*DETECTOR_COLUMNS))
-            return scan(graph, as_of, self.membership, self.settings)
-
-        record_scan(self.stores, batch.name, as_of, rescan)
+        graph, as_of = self._graph, resolve_time(self.as_of)
+        graph = graph.plus(new_edges) if graph else GrowingGraph.of(self.counted.read(), self.settings.bursts)
+        self._checkpoints.release_all_but(*[self._checkpoints.own(part.edges) for part in (graph.links, graph.latest)])
+        self._graph = graph
+        record_scan(self.stores, batch.name, as_of, lambda: self._scan(graph, as_of))
+
+    def _scan(self, graph: GrowingGraph, as_of: datetime) -> Scan:
+        links, edges, hours = graph.links, self.counted.read().select(*DETECTOR_COLUMNS), self.settings.cycles.hours
+        size = links.edges.agg(F.sum("edge_count")).first()[0]
+        everything = recent = TransferGraph(edges, size, HotKeys.of(edges, "src", "dst", size=size))
+        if hours is not None:
+            now = one_row(self.stores.spark, instant(as_of).alias("time"))
+            recent = TransferGraph.of(self.counted.read_around(now, round(hours * HOUR), 0).select(*DETECTOR_COLUMNS))
+        if self.stores.edge_marks.last_batch():
+            marked = self.counted.find(WantedKeys.of(self.stores.edge_marks.read().select("transaction_id")))
+            flags = marked.where("is_fraud IS NOT TRUE").selectExpr("src", "dst", "0D", "0L", "1L")
+            links = replace(links, edges=links.edges.union(flags))
+        latest = None if self.settings.bursts.wrap_days else graph.latest
+        return scan(everything, as_of, self.membership, self.settings, links=links, recent=recent, latest=latest)
