@@ -16,7 +16,8 @@ def test_a_csv_file_travels_through_the_commands(spark, tmp_path, capsys):
         ["scan", stores, "--cycle-hours", "0"],
         ["dashboard", stores],
         ["compact", stores, f"{stores}-compact"],
-        ["export", f"{stores}-compact", export],
+        ["repair", f"{stores}-compact", f"{stores}-repaired"],
+        ["export", f"{stores}-repaired", export],
     ):
         main(command, spark)
     shown = capsys.readouterr().out

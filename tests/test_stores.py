@@ -14,6 +14,7 @@ from tests.support import (
     NOON,
     ago,
     alert,
+    assert_same_rows,
     column,
     edge,
     edges_along,
@@ -33,6 +34,7 @@ from txrisk import schemas
 from txrisk.functions.times import DAY
 from txrisk.jobs.dashboard import publish_dashboard
 from txrisk.jobs.export import AuditExport, id_ranges, table_definitions
+from txrisk.jobs.repair import repair_stores
 from txrisk.jobs.scanning import scan_and_confirm
 from txrisk.operators.alerts import with_decision, with_flag
 from txrisk.operators.cleaning import clean
@@ -221,6 +223,35 @@ def test_a_failed_scan_logs_nothing_and_is_finished_by_a_rerun(spark, stores):
     assert column(stores.communities.read(), "community_id", "account_id") == list("AACC")
 
 
+def test_a_repair_records_its_changes_survives_a_failure_and_has_nothing_to_do_twice(spark, tmp_path):
+    old, once, twice = (str(tmp_path / name) for name in ("old", "once", "twice"))
+    stores = Stores(spark, old)
+    stores.transactions.append(frame(spark, schemas.TRANSACTIONS, [alert("t001"), alert("t009")]))
+    repeat = edge(2, "A", "B", transaction_id="t001", is_fraud=True)
+    stores.edges.append(frame(spark, schemas.EDGES, [edge(1, "A", "B", 7), repeat, edge(9, "A", "B")]))
+    stores.alerts.append(frame(spark, schemas.ALERTS, [alert("lost", confidence=0.9)]))
+    stores.confirm_alerts(marks(spark, (1, "lost", "ring")))
+    with failing_write("repairs", after_writing=True), pytest.raises(OSError):
+        repair_stores(spark, old, once, NOON)
+    assert [path.name for path in tmp_path.iterdir()] == ["old"]
+
+    repaired, again = repair_stores(spark, old, once, NOON), repair_stores(spark, once, twice)
+    changes = {(row["transaction_id"], row["store"], row["change"]): row for row in records(repaired.repairs.read())}
+    assert sorted(changes) == [
+        ("lost", "edges", "added"),
+        ("lost", "log", "added"),
+        ("t001", "alerts", "added"),
+        ("t001", "edges", "changed"),
+        ("t001", "edges", "removed"),
+    ]
+    before, after = (json.loads(changes["t001", "edges", "changed"][name]) for name in ("old_row", "new_row"))
+    assert before["amount"] == 7 and after == before | {"amount": 100, "is_fraud": True}
+    assert tuples(repaired.edges.read(), "edge_id", "is_fraud", by="edge_id") == [(1, True), (9, False), (10, True)]
+    assert column(again.read_alerts(), "graph_pattern", "transaction_id") == ["ring", None]
+    for name in ("transactions", "edges", "alerts", "repairs"):
+        assert_same_rows(getattr(again, name).read(), getattr(repaired, name).read())
+
+
 def scan_beside_rings(spark, data_dir):
     return side_by_side(scan=storage.scan_graph_and_confirm(spark, data_dir), rings=graph.detect_rings(spark, data_dir))
 

@@ -24,6 +24,7 @@ from txrisk.jobs.compaction import compact_stores
 from txrisk.jobs.dashboard import publish_dashboard
 from txrisk.jobs.end_to_end import run_end_to_end
 from txrisk.jobs.export import AuditExport, table_definitions
+from txrisk.jobs.repair import repair_stores
 from txrisk.jobs.scanning import scan_and_confirm
 from txrisk.jobs.training import train_and_evaluate
 from txrisk.operators.feeds import labelled_feed
@@ -134,6 +135,12 @@ def compact(spark: SparkSession, args: Namespace) -> Outcome:
     compact_stores(spark, args.stores, args.output, **dict(args.store))
 
 
+def repair(spark: SparkSession, args: Namespace) -> Outcome:
+    """Copy the stores to a new root in which log, graph and alerts agree. Stop their jobs first, as for compact."""
+    stores = repair_stores(spark, args.stores, args.output, args.as_of, **dict(args.store))
+    return stores.repairs.read().groupBy("repaired_at", "store", "change").count().orderBy("repaired_at", "store")
+
+
 def run(spark: SparkSession, args: Namespace) -> Outcome:
     """Train if need be, drain the topic, scan the graph and publish the dashboard."""
     return run_end_to_end(spark, args.csv, args.topic, args.models, args.stores, args.as_of)
@@ -194,6 +201,7 @@ def build_parser() -> ArgumentParser:
     command(export, "stores", "output").add_argument("--jdbc-url")
     command(schema)
     command(compact, "stores", "output")
+    command(repair, "stores", "output", dated=True)
     command(run, "csv", "topic", "models", "stores", dated=True)
     return parser
 

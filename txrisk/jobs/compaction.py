@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -27,24 +29,35 @@ def compact_stores(spark: SparkSession, store_path: str, target_path: str, **loc
     compacted edges as new files and skips those it has counted. The dashboard stream and the minute
     metrics depend on the stores alone, and catch up from them in their first batch.
     """
+    with copying_stores(spark, store_path, target_path, **locations):
+        return Stores(spark, target_path)
+
+
+@contextmanager
+def copying_stores(
+    spark: SparkSession, store_path: str, target_path: str, left_out: Sequence[str] = (), **locations: str
+) -> Iterator[Stores]:
+    """Yield a compacted draft of all but the stores ``left_out``. It becomes ``target_path`` if the block succeeds."""
     files = Files(spark)
     if files.exists(target_path):
-        raise FileExistsError(f"{target_path} exists already; compact into a new folder")
-    tables, checkpoints = _parts(spark, store_path, **locations)
+        raise FileExistsError(f"{target_path} exists already; write to a new folder")
+    tables, checkpoints = _parts(spark, store_path, left_out, **locations)
     with files.publishing(target_path) as draft:
         files.make_folder(draft)
-        new_tables, new_checkpoints = _parts(spark, draft)
+        new_tables, new_checkpoints = _parts(spark, draft, left_out)
         run_together(spark, *[partial(table.compact_into, target) for table, target in zip(tables, new_tables)])
         for checkpoint, target in zip(checkpoints, new_checkpoints):
             if files.exists(checkpoint):
                 files.copy(checkpoint, target)
-    return Stores(spark, target_path)
+        yield Stores(spark, draft)
 
 
-def _parts(spark: SparkSession, root: str, **locations: str) -> tuple[list[Table | UpsertTable], list[str]]:
+def _parts(
+    spark: SparkSession, root: str, left_out: Sequence[str], **locations: str
+) -> tuple[list[Table | UpsertTable], list[str]]:
     """The tables and the stream checkpoints under a root."""
     stores = Stores(spark, root, **locations)
     consumer, watches = stores.work_folder(CONSUMER), [job(spark, root) for job in (BurstWatch, CycleWatch, ScanWatch)]
     job_tables = [SenderHistory(spark, consumer).tails, *[table for watch in watches for table in watch.tables()]]
-    work_paths = [consumer, *[watch.path for watch in watches]]
-    return [*stores.tables(), *job_tables], [checkpoint_of(path) for path in work_paths]
+    kept = [table for table in stores.tables() if not any(table is getattr(stores, name) for name in left_out)]
+    return [*kept, *job_tables], [checkpoint_of(path) for path in (consumer, *[watch.path for watch in watches])]

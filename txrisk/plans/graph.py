@@ -7,14 +7,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.graph import bursts, communities, cycle_census, cycles, edges, investigation, pagerank
+from txrisk.graph import bursts, communities, cycle_census, cycles, edges, investigation, pagerank, pass_through
 from txrisk.graph.cases import group_into_cases
 from txrisk.graph.edges import DETECTOR_COLUMNS, FLOW_COLUMNS, TransferGraph
 from txrisk.graph.growth import graph_growth
+from txrisk.graph.history_features import GRAPH_FEATURES, with_graph_history
 from txrisk.graph.louvain import louvain
 from txrisk.graph.scan import Scan, scan
 from txrisk.graph.tracing import trace_funds
 from txrisk.plans.inputs import STORES_AS_OF, read
+from txrisk.plans.intake import clean_transfers
 
 
 def project_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +113,18 @@ def trace_confirmed_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_funds(_graph(spark, data_dir), read(spark, data_dir, "fraud_alerts"))
 
 
+def measure_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its receipts each account passes on and how fast, which exposes mules too small to be hubs."""
+    return pass_through.pass_through(_graph(spark, data_dir, pass_through.COLUMNS))
+
+
+def graph_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each incoming transfer's label, and its place in the graph of the transfers received before it."""
+    needed = ["seq", "transaction_id", "is_fraud", "sender_id", "receiver_id", "amount", "received_at"]
+    described = with_graph_history(clean_transfers(spark, data_dir).select(*needed))
+    return described.selectExpr("seq", "transaction_id", "is_fraud AS is_fraud_label", *GRAPH_FEATURES)
+
+
 def scan_by_agent(spark: SparkSession, data_dir: str, as_of: datetime) -> Scan:
     return scan(_graph(spark, data_dir), as_of, agents(spark, data_dir))
 

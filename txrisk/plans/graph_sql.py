@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from txrisk.plans.decisions_sql import ratio
-from txrisk.plans.intake_sql import half_even
+from txrisk.plans.intake_sql import VALID_TRANSFERS, half_even
 
 EDGES = "SELECT * FROM sent_edges QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY edge_id) = 1"
 
@@ -236,3 +236,72 @@ taken (edge_id, dst, event_time, hops) USING KEY (edge_id) AS (
 SELECT reached.*, count(edge_id) AS onward_edges, coalesce(round(sum(amount), 2), 0) AS onward_amount
 FROM reached LEFT JOIN edges ON src = account_id AND event_time >= first_reached GROUP BY ALL
 """
+
+# Every receipt is compared with every payment of its account, after a ledger has been walked move by move.
+PASS_THROUGH = f"""
+WITH RECURSIVE moves AS (
+    SELECT account_id, side = 'src' AS spends, epoch_us(event_time) AS time,
+           (amount::VARCHAR::DECIMAL(30, 2) * 100)::HUGEINT AS cents,
+           row_number() OVER (PARTITION BY account_id ORDER BY event_time, edge_id) AS step
+    FROM (UNPIVOT (FROM ({EDGES}) WHERE src <> dst) ON src, dst INTO NAME side VALUE account_id)
+    WHERE event_time IS NOT NULL
+), ledger(account_id, step, spends, time, moved, received, forwarded) AS (
+    SELECT DISTINCT account_id, 0::BIGINT, false, 0::BIGINT, 0::HUGEINT, 0::HUGEINT, 0::HUGEINT FROM moves
+    UNION ALL
+    SELECT m.account_id, m.step, m.spends, m.time, if(m.spends, least(cents, received - forwarded), cents),
+           received + if(m.spends, 0, cents), if(m.spends, least(forwarded + cents, received), forwarded)
+    FROM ledger l JOIN moves m ON m.account_id = l.account_id AND m.step = l.step + 1
+), pieces AS (
+    SELECT r.account_id, (p.time - r.time) / 1e6 AS hold,
+           least(r.received, p.forwarded) - greatest(r.received - r.moved, p.forwarded - p.moved) AS cents
+    FROM ledger r JOIN ledger p ON r.account_id = p.account_id AND p.spends AND NOT r.spends
+    WHERE cents > 0
+), holds AS (
+    SELECT account_id, sum(cents * hold) / sum(cents) AS mean, min(hold) FILTER (2 * within >= in_all) AS median
+    FROM (
+        SELECT *, sum(cents) OVER (PARTITION BY account_id ORDER BY hold) AS within,
+               sum(cents) OVER (PARTITION BY account_id) AS in_all
+        FROM pieces
+    )
+    GROUP BY account_id
+)
+SELECT account_id, max(received) / 100 AS received_amount, max(forwarded) / 100 AS forwarded_amount,
+       max(forwarded) / max(received) AS forwarded_share, mean AS mean_hold_seconds, median AS median_hold_seconds
+FROM ledger LEFT JOIN holds USING (account_id)
+GROUP BY account_id, mean, median
+HAVING max(received) > 0
+"""
+
+GRAPH_HISTORY_FEATURES = f"""
+WITH transfers AS (
+    FROM ({VALID_TRANSFERS}) QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY seq) = 1
+), partners AS (
+    SELECT account, partner, min(received_at) AS since
+    FROM (
+        SELECT sender_id AS account, receiver_id AS partner, received_at FROM transfers
+        UNION ALL SELECT receiver_id, sender_id, received_at FROM transfers
+    )
+    GROUP BY ALL
+), shared AS (
+    SELECT seq, count(*) AS partners
+    FROM transfers JOIN partners a ON a.account = sender_id JOIN partners b ON b.account = receiver_id
+    WHERE a.partner = b.partner AND a.partner NOT IN (sender_id, receiver_id)
+      AND greatest(a.since, b.since) < received_at
+    GROUP BY seq
+), past AS (
+    SELECT t.seq, p.sender_id AS payer, p.receiver_id AS payee, p.amount AS paid,
+           p.received_at > t.received_at - INTERVAL 24 HOURS AS is_recent
+    FROM transfers t JOIN transfers p ON p.received_at < t.received_at
+    WHERE p.sender_id = t.sender_id OR p.receiver_id IN (t.sender_id, t.receiver_id)
+)
+SELECT seq, transaction_id, is_fraud AS is_fraud_label,
+       count(*) FILTER (payer = sender_id AND payee = receiver_id) AS pair_count,
+       count(*) FILTER (payer = receiver_id AND payee = sender_id) AS reverse_count,
+       coalesce(any_value(partners), 0) AS shared_partners,
+       count(DISTINCT payee) FILTER (is_recent AND payer = sender_id) AS sender_fan_out,
+       count(DISTINCT payer) FILTER (is_recent AND payee = receiver_id) AS receiver_fan_in,
+       round(coalesce(sum(paid::VARCHAR::DECIMAL(28, 10)) FILTER (is_recent AND payee = sender_id), 0), 2)::DOUBLE
+           AS sender_inflow
+FROM transfers LEFT JOIN past USING (seq) LEFT JOIN shared USING (seq)
+GROUP BY seq, transaction_id, is_fraud
+"""

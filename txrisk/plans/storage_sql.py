@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from txrisk.plans.decisions_sql import MODEL_ALERTS
-from txrisk.plans.graph_sql import SCAN_FINDINGS
+from txrisk.plans.graph_sql import EDGES, SCAN_FINDINGS
 from txrisk.plans.intake_sql import VALID_TRANSFERS
 from txrisk.plans.reports_sql import PRESENT
 
@@ -139,3 +139,22 @@ FROM tx_log
 JOIN ledger AS sender ON sender.transaction_id = tx_log.transaction_id AND sender.account_id = sender_id
 JOIN ledger AS receiver ON receiver.transaction_id = tx_log.transaction_id AND receiver.account_id = receiver_id
 """
+
+REPAIRED_STORES = f"""
+WITH masters AS (
+    FROM (
+        SELECT 1 AS precedence, transaction_id, 'log' AS master_store, sender_id, receiver_id, amount, tx_type,
+               event_time, created_at
+        FROM tx_log
+        UNION ALL SELECT 2, transaction_id, 'edges', src, dst, amount, tx_type, event_time, {PRESENT} FROM ({EDGES})
+        UNION ALL SELECT 3, transaction_id, 'alerts', sender_id, receiver_id, amount, 'unknown', event_time, {PRESENT}
+        FROM fraud_alerts
+    )
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY precedence) = 1
+)
+SELECT m.* EXCLUDE (precedence), 1::BIGINT AS edge_count, m.amount AS edge_amount,
+       a.transaction_id IS NOT NULL OR flagged_id IS NOT NULL AS edge_flag,
+       CASE WHEN edge_flag THEN m.amount END AS alert_amount, confidence
+FROM masters m LEFT JOIN fraud_alerts a ON a.transaction_id = m.transaction_id
+LEFT JOIN (SELECT DISTINCT transaction_id AS flagged_id FROM sent_edges WHERE is_fraud) ON flagged_id = m.transaction_id
+"""

@@ -128,6 +128,11 @@ ACCOUNTS = record(account_id=TEXT, opening_balance=DOUBLE, agent_id=LONG)
 
 PATTERN_MARKS = record(scan_id=LONG, transaction_id=TEXT, graph_pattern=TEXT)
 
+# A row of a ``store`` that a repair added, changed or removed, as JSON from before and after.
+REPAIRS = record(
+    transaction_id=TEXT, master_store=TEXT, store=TEXT, change=TEXT, old_row=TEXT, new_row=TEXT, repaired_at=TIME
+)
+
 COMMUNITIES = record(account_id=TEXT, community_id=TEXT, community_size=LONG)
 
 FINDINGS = record(pattern=TEXT, finding_rank=INT, subject=TEXT, score=DOUBLE, transaction_ids=ArrayType(TEXT))

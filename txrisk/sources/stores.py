@@ -57,6 +57,7 @@ class Stores:
         self.communities = Table(spark, path("communities"), schemas.COMMUNITIES)
         self.findings = Table(spark, path("findings"), schemas.FINDINGS)
         self.scan_log = Table(spark, path("scan_log"), schemas.SCAN_LOG)
+        self.repairs = Table(spark, path("repairs"), schemas.REPAIRS)
         self.dashboards = Table(spark, path("dashboards"), SNAPSHOT, file_format="json")
         if locations:
             raise ValueError(f"There are no such stores: {', '.join(locations)}")
