@@ -64,7 +64,7 @@ def test_hosts_inherit_the_reputation_of_their_relatives_until_they_earn_their_o
     assert 0.03 < reputation.spreads["site"] < reputation.spreads["domain"] < 0.3
 
 
-def test_a_table_of_rules_is_joined_and_a_block_wins_a_tie(spark):
+def test_a_table_of_rules_is_joined_and_a_block_wins_a_tie(spark, as_if_large):
     tied = [Rule("allow", "a.net", "/x"), Rule("block", "net", "/xyz"), Rule("allow", "b.net"), Rule("block", "b.net")]
     listed = spark.range(20_000).selectExpr("'block'", "concat('h', id, '.com')", "''")
     rules = spark.createDataFrame(tied, "verdict string, host string, path string").union(listed)

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import total
 from txrisk.functions.structs import named
-from txrisk.operators.joins import lookup
-from txrisk.session import as_table, materialize, materialize_measured, one_row
+from txrisk.operators.joins import fits_broadcast, lookup
+from txrisk.session import materialize, materialize_measured, one_row
 
 # Hosting services whose users get a domain each. Pass the full public suffix list, as a table, to know them all.
 SUFFIXES = ("blogspot.com", "github.io")
@@ -50,6 +50,25 @@ class Rule(NamedTuple):
         return self.host + self.path
 
 
+@dataclass(frozen=True)
+class _Listing:
+    """A table about host names by their ``ending``, which has at most ``deepest`` labels."""
+
+    rows: DataFrame
+    deepest: int
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> _Listing:
+        widest = F.max(F.octet_length(F.concat_ws("", *rows.columns)))
+        size, row_bytes, deepest = rows.agg(F.count("*"), widest, F.max(_labels("ending"))).first()
+        return cls(rows, deepest or 1, fits_broadcast(rows, size, row_bytes or 0))
+
+    def join(self, left: DataFrame, part: DataFrame, on: list[str], how: str) -> DataFrame:
+        """Join ``left``, however skewed, to a ``part`` of the table."""
+        return left.join(F.broadcast(part), on, how) if self.is_small else lookup(materialize(left), part, on, how)
+
+
 @dataclass(frozen=True)
 class HostReputation:
     """The overall ``bad_rate`` and, for each of ``LEVELS``, its ``evidence`` and estimated ``spreads``.
@@ -61,7 +80,7 @@ class HostReputation:
     bad_rate: float
     evidence: dict[str, DataFrame]
     spreads: dict[str, float]
-    suffixes: DataFrame
+    suffixes: _Listing
 
     @classmethod
     def fit(cls, outcomes: DataFrame, suffixes: DataFrame | Collection[str] = SUFFIXES) -> HostReputation:
@@ -71,6 +90,7 @@ class HostReputation:
         """
         if not isinstance(suffixes, DataFrame):
             suffixes = _table_of(outcomes, [{"suffix": suffix} for suffix in suffixes], "suffix: string")
+        suffixes = _Listing.of(materialize(suffixes.select(F.col("suffix").alias("ending")).distinct()))
         counted = outcomes.where(F.isnotnull("bad")).groupBy(host_and_path(F.col("url"))[0].alias("host"))
         counted = counted.agg(F.count("*").alias("pages"), F.count_if("bad").alias("bad")).where("host != ''")
         sums = named(pages=total("pages"), bad=total("bad"))
@@ -148,15 +168,11 @@ def judge_urls(
         "host", *named(bad_rate=alpha / (alpha + beta), bad_bound=lower_bound(alpha, beta))
     )
     by_reputation = F.when(F.col("bad_bound") > max_bad_rate, "block").otherwise("allow")
-    # A path matters only up to the longest rule for its host, so most pages of a host share their ``stem``.
-    lengths = rules.select(F.col("host").alias("ending"), F.length("path").alias("length")).distinct()
-    lengths = materialize(_ending_in(hosts, "host", lengths))
-    rated = rated.join(lengths.groupBy("host").agg(F.max("length").alias("reach")), "host", "left")
-    stem, key = F.left("path", F.zeroifnull("reach")), ["host", "stem"]
-    urls = as_table(lookup(urls, rated, ["host"], sizes=hosts).withColumn("stem", stem))
-    judged = lookup(urls, _deciding_rules(urls.select(*key).distinct(), lengths, rules), key, "left")
-    verdict = F.coalesce("verdict", by_reputation).alias("verdict")
-    return judged.select("page_id", "url", "host", "path", "rule", verdict, "bad_rate", "bad_bound")
+    rules = _Listing.of(rules.selectExpr("host AS ending", "path AS stem", "verdict"))
+    rated = materialize(rated.join(_rule_shapes(hosts, rules), "host", "left"))
+    judged = _with_deciding_rule(lookup(urls, rated, ["host"], sizes=hosts), rules)
+    verdict = F.coalesce("decision.verdict", by_reputation).alias("verdict")
+    return judged.select(*urls.columns, "decision.rule", verdict, "bad_rate", "bad_bound")
 
 
 def beta_quantile(alpha: np.ndarray, beta: np.ndarray, share: float) -> np.ndarray:
@@ -175,34 +191,47 @@ def _table_of(beside: DataFrame, rows: list[dict], fields: str) -> DataFrame:
     return one_row(beside.sparkSession, F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")))
 
 
-def _ending_in(hosts: DataFrame, name: str, listed: DataFrame) -> DataFrame:
-    """Each distinct ``name`` with the ``listed`` rows whose ``ending`` is that name or a domain above it."""
-    deepest = listed.agg(F.max(F.size(F.split("ending", r"\.")))).first()[0] or 1
-    depths = f"sequence(1, least(size(split({name}, '[.]')), {deepest}))"
-    endings = f"explode(transform({depths}, depth -> substring_index({name}, '.', -depth))) AS ending"
-    return lookup(hosts.select(name).distinct().selectExpr(name, endings), listed, ["ending"])
+def _labels(name: str) -> Column:
+    return F.size(F.split(name, "[.]"))
+
 
+def _rule_shapes(hosts: DataFrame, rules: _Listing) -> DataFrame:
+    """Each distinct host's ``shapes``: the endings of it that have rules, with the lengths of those rules' paths."""
+    depths = hosts.select("host", F.explode(F.sequence(F.lit(1), F.least(_labels("host"), F.lit(rules.deepest)))))
+    endings = depths.selectExpr("host", "substring_index(host, '.', -col) AS ending")
+    lengths = rules.rows.selectExpr("ending", "length(stem) AS length").distinct()
+    shapes = F.collect_list(F.struct("ending", "length")).alias("shapes")
+    return rules.join(endings, lengths, ["ending"], "inner").groupBy("host").agg(shapes)
 
-def _deciding_rules(stems: DataFrame, lengths: DataFrame, rules: DataFrame) -> DataFrame:
-    """The ``rule`` and ``verdict`` of each ``host`` and ``stem`` that any rule fits."""
-    wanted = materialize(lookup(stems, lengths, ["host"]).withColumn("path", F.left("stem", "length")))
-    fitting = lookup(wanted, rules.select(F.col("host").alias("ending"), "path", "verdict"), ["ending", "path"])
-    name = F.concat("ending", "path")
-    strongest = F.max(F.struct(F.length(name), F.col("verdict") == "block", name.alias("rule"), "verdict"))
-    return fitting.groupBy("host", "stem").agg(*named(rule=strongest["rule"], verdict=strongest["verdict"]))
+
+def _with_deciding_rule(urls: DataFrame, rules: _Listing) -> DataFrame:
+    """Look each url up in all its ``shapes``, and replace these by the ``decision`` of the strongest rule found."""
+    columns, name = urls.drop("shapes").columns, F.concat("ending", "stem")
+    asked = urls.select(*columns, F.posexplode_outer("shapes").alias("place", "shape"))
+    asked = asked.selectExpr(*columns, "nvl(place, 0) AS place", "shape.ending", "left(path, shape.length) AS stem")
+    strength = F.struct(F.length(name), F.col("verdict") == "block", name.alias("rule"), "verdict")
+    decided = rules.join(asked, rules.rows.distinct(), ["ending", "stem"], "left")
+    # A url may fit several rules in one shape, so its repeats are counted under each verdict apart.
+    decided = decided.groupBy(*columns, "verdict").agg(
+        F.count_if(F.col("place") == 0).alias("rows"), F.max(F.when(F.isnotnull("verdict"), strength)).alias("decision")
+    )
+    decided = decided.groupBy(*columns).agg(*named(rows=F.max("rows"), decision=F.max("decision")))
+    return decided.withColumn("rows", F.explode(F.sequence(F.lit(1), "rows")))
 
 
-def _with_lineage(hosts: DataFrame, suffixes: DataFrame) -> DataFrame:
+def _with_lineage(hosts: DataFrame, suffixes: _Listing) -> DataFrame:
     """Add the ``site`` (a host without user and port), its registered ``domain`` and its public ``suffix``."""
-    hosts = materialize(hosts.withColumn("site", F.regexp_replace("host", _AROUND_THE_NAME, "")))
-    listed = _ending_in(hosts, "site", suffixes.select(F.col("suffix").alias("ending")))
-    listed = listed.groupBy("site").agg(F.max(F.size(F.split("ending", r"\."))).alias("listed"))
-    hosts, site = lookup(hosts, listed, ["site"], "left"), F.col("site")
-    labels = F.greatest("listed", F.when(site.rlike(_COUNTRY_SUFFIX), 2).otherwise(1))
+    site, labels = F.col("site"), F.col("labels")
 
     def ending(count: Column) -> Column:
         return F.call_function("substring_index", site, F.lit("."), -count)
 
+    hosts = hosts.withColumn("site", F.regexp_replace("host", _AROUND_THE_NAME, ""))
+    hosts = hosts.withColumn("labels", F.when(site.rlike(_COUNTRY_SUFFIX), 2).otherwise(1))
+    listed = suffixes.rows.withColumn("listed", _labels("ending"))
+    for depth in range(2, suffixes.deepest + 1):
+        hosts = suffixes.join(hosts.withColumn("ending", ending(F.lit(depth))), listed, ["ending"], "left")
+        hosts = hosts.withColumn("labels", F.greatest(labels, "listed")).drop("ending", "listed")
     is_address = site.rlike(_ADDRESS)
     domain = F.when(is_address, site).otherwise(ending(labels + 1))
     return hosts.withColumns({"domain": domain, "suffix": F.when(is_address, "").otherwise(ending(labels))})
