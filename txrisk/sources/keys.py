@@ -94,9 +94,10 @@ class WantedKeys:
 
 
 def without_known(rows: DataFrame, key: str, stored: DataFrame, wanted: WantedKeys | None = None) -> DataFrame:
-    """The ``rows`` whose ``key`` is not among the ``stored`` ones."""
+    """The ``rows``, unique by ``key``, whose key is not among the ``stored`` ones."""
     wanted = wanted or WantedKeys.of(rows.select(key))
-    return wanted.join(rows, wanted.found_in(stored, key).select(key).distinct(), key, "left_anti")
+    known = wanted.found_in(stored, key).select(key).distinct()
+    return rows.join(F.broadcast(known) if wanted.is_small else known, key, "left_anti")
 
 
 def _bucket(key: str, width: int) -> Column:
