@@ -1,4 +1,4 @@
-"""Telling a reviewer how much each feature drove an alert."""
+"""Telling an analyst how much each feature drove an alert."""
 
 from __future__ import annotations
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.numbers import total
 from txrisk.operators.joins import fits_broadcast, lookup
 from txrisk.schemas import TEXT
-from txrisk.session import BUCKET_ROWS, LISTED_KEYS, PARTITION_ROWS, setting
+from txrisk.session import BUCKET_ROWS, LISTED_KEYS, setting
 
 BUCKET = "key_bucket"
 
@@ -29,12 +29,13 @@ _FALSE_POSITIVES = 1e-6
 _MOST_FILTER_BYTES = 8 * 1024 * 1024
 
 
-def keyed_writer(rows: DataFrame, key: str, size: int, partitions: list[str]) -> DataFrameWriter:
-    """Lay ``rows`` out for lookups by ``key``, given that each of the other ``partitions`` has about ``size``."""
-    spark = rows.sparkSession
-    width = max(width for width in _WIDTHS if width == 1 or width * setting(spark, BUCKET_ROWS) <= size)
+def keyed_writer(rows: DataFrame, key: str, size: int, partitions: list[str], is_tiny: bool) -> DataFrameWriter:
+    """Lay ``rows`` out for lookups by ``key``, given that each of the other ``partitions`` has about ``size``.
+
+    A write that ``is_tiny`` is done by one task, without a shuffle.
+    """
+    width = max(width for width in _WIDTHS if width == 1 or width * setting(rows.sparkSession, BUCKET_ROWS) <= size)
     rows, partitions = rows.withColumn(BUCKET, _bucket(key, width)), [*partitions, BUCKET]
-    is_tiny = size <= setting(spark, PARTITION_ROWS)
     rows = rows.coalesce(1) if is_tiny else rows.hint("rebalance", *partitions)
     options = {
         "maxRecordsPerFile": _MOST_ROWS_PER_FILE,

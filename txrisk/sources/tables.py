@@ -19,7 +19,7 @@ from pyspark.sql.types import DateType, StructType
 
 from txrisk.functions.times import DAY, JSON_TIMES, utc_date
 from txrisk.schemas import INT, LONG, TEXT, record
-from txrisk.session import empty_frame, materialize
+from txrisk.session import PARTITION_ROWS, empty_frame, materialize, setting
 from txrisk.sources.batch_source import holds_batches, stream_batches
 from txrisk.sources.files import Files
 from txrisk.sources.keys import BUCKET, WantedKeys, keyed_writer, without_known
@@ -67,9 +67,10 @@ class Table:
         if self.dated_by:
             rows = rows.withColumn("day", utc_date(self.dated_by))
         if self.key:
+            is_tiny = size is not None and size <= setting(self.spark, PARTITION_ROWS)
             if size is None:
                 size = rows.groupBy(*days).count().agg(F.max("count")).first()[0] or 0
-            writer = keyed_writer(rows, self.key, size, days)
+            writer = keyed_writer(rows, self.key, size, days, is_tiny)
         else:
             # Rebalancing merges small partitions into few files and splits a busy day over many tasks.
             writer = rows.hint("rebalance", *days).write.partitionBy(days)

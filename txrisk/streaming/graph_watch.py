@@ -75,7 +75,7 @@ class BurstWatch(_EdgeWatch):
             return F.unix_micros(time) > F.unix_micros("time") - self.rule.span
 
         active = new_edges.groupBy(F.col("src").alias("account_id")).agg(F.max("event_time").alias("newest"))
-        known = self._senders.look_up(WantedKeys.of(new_edges.select("src")), batch.number)
+        known = self._senders.look_up(senders := WantedKeys.of(new_edges.select("src")), batch.number)
         windows = active.join(known, "account_id", "left").withColumn("time", F.greatest("newest", "latest_time"))
         windows = materialize(windows.where(is_in_window("newest")).select("account_id", "time"))
 
@@ -84,7 +84,7 @@ class BurstWatch(_EdgeWatch):
         graph = TransferGraph.of(relevant.where(is_in_window("event_time")).drop("time"))
         bursting = bursting_senders(latest_windows(graph, self.rule), self.rule).drop("latest_time")
         examined = windows.toDF("account_id", "latest_time")
-        self._senders.upsert(examined.join(bursting, "account_id", "left"), batch.number)
+        self._senders.upsert(examined.join(bursting, "account_id", "left"), batch.number, senders.size)
 
 
 class CycleWatch(_EdgeWatch):
