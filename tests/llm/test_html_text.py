@@ -141,6 +141,17 @@ def test_text_at_every_level_of_an_endless_nest_stays_in_proportion(unit):
     assert len(text) < 50_000 * (1030 if "rowspan" in unit else 90) and time.process_time() - started < 15
 
 
+def test_thousands_of_misplaced_end_tags_over_thousands_of_blocks_stay_cheap():
+    started, depth = time.process_time(), 20_000
+    text = render("<b>" * depth + "<div>x" * depth + "</b>y" * depth + "</div>" * depth + "z")[1]
+    assert text == "x\n" * (depth - 1) + "x" + "y" * depth + "\nz" and time.process_time() - started < 10
+
+
+@pytest.mark.parametrize("blocks, visible", [(8, "b\nc"), (9, "c")])
+def test_a_hidden_inline_element_ends_at_the_latest_with_its_blocks(blocks, visible):
+    assert render("<b hidden>" + "<div>" * blocks + "a</b>b" + "</div>" * blocks + "c")[1] == visible
+
+
 def test_every_limit_on_white_space_can_be_lifted():
     wide = f"<table><td>{'w' * 2000}<td>a<tr><td>b<td>c</table>"
     assert render(wide)[1].split("\n")[1] == "b".ljust(82) + "c"

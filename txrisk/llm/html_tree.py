@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass, field
@@ -30,6 +31,9 @@ _RAW_TEXT_ENDS = {
     for tag in ("iframe", "noembed", "noframes", "noscript", "script", "style", "xmp", *_ESCAPABLE_TEXT)
 }
 
+# As in the standard's adoption agency algorithm, one misplaced end tag moves at most so many blocks.
+_MOST_MOVED_BLOCKS = 8
+
 _MARKUP = re.compile(
     r"""<(?: (?P<closing>/?) (?P<tag>[A-Za-z][^\s/>]*+)
              (?P<attributes>(?: =\s*+"[^"]*+" | =\s*+'[^']*+' | [^>=]++ | = )*+) (?:>|\Z)
@@ -61,10 +65,7 @@ class Page(NamedTuple):
 
 
 def parse_html(html: str) -> Page:
-    """Read any text, however broken or deeply nested.
-
-    Time is linear in its length, plus one step for each block that a misplaced inline end tag leaves open.
-    """
+    """Read any text, however broken or deeply nested, in time and memory that are linear in its length."""
     builder, position, title, sheets = _Builder(), 0, None, []
     html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
     while markup := _MARKUP.search(html, position):
@@ -104,6 +105,8 @@ class _Builder:
         self._open = [self.root]
         # Where each tag stands in the stack, so that no search has to walk it.
         self._depths: dict[str, list[int]] = defaultdict(list)
+        # The depths of inline elements that have had their end tag and only wait for what is open in them.
+        self._ended: set[int] = set()
 
     def is_in(self, tags: Collection[str]) -> bool:
         return self._innermost(tags) > 0
@@ -159,7 +162,12 @@ class _Builder:
         return self.root
 
     def _end_inline(self, depth: int) -> None:
-        """Close an inline element. Blocks that are still open in it move out, with a copy of it inside them."""
+        """Close an inline element. Blocks that are still open in it move out, with a copy of it inside them.
+
+        If they are too many to move, it ends together with them instead.
+        """
+        if len(self._open) - depth > _MOST_MOVED_BLOCKS and self._blocks_inside(depth) > _MOST_MOVED_BLOCKS:
+            return self._ended.add(self._depths[self._open[depth].tag].pop())
         inline, *inner = self._open[depth:]
         self._close_from(depth)
         blocks = [parent.children.pop() for parent, child in zip([inline, *inner], inner) if child.tag in BLOCKS]
@@ -168,6 +176,9 @@ class _Builder:
             self.add(block)
             self._push(block)
 
+    def _blocks_inside(self, depth: int) -> int:
+        return sum(len(depths) - bisect(depths, depth) for depths in map(self._depths.get, BLOCKS) if depths)
+
     def _find(self, tags: Collection[str], barriers: Collection[str]) -> int:
         """The depth of the innermost open element among ``tags``; 0 if there is none, or a barrier comes first."""
         if self._open[-1].tag in tags:
@@ -183,9 +194,12 @@ class _Builder:
         self._open.append(element)
 
     def _close_from(self, depth: int) -> None:
-        while len(self._open) > depth:
+        while len(self._open) > depth or len(self._open) - 1 in self._ended:
             closed = self._open.pop()
-            self._depths[closed.tag].pop()
+            if len(self._open) in self._ended:
+                self._ended.remove(len(self._open))
+            else:
+                self._depths[closed.tag].pop()
             if closed.tag == "table" and self._depths["table"]:
                 outer = self._open[self._depths["table"][-1]]
                 outer.inner_tables = max(outer.inner_tables, closed.inner_tables + 1)
