@@ -74,6 +74,17 @@ def test_most_blocks_are_never_scored(kind):
     else:
         weights = rng.integers(-100, 100, (40, 32))[rng.integers(40, size=4000)] + rng.integers(-9, 9, (4000, 32))
     query = weights[np.abs(weights).sum(axis=1).argsort()[2000]]
-    ids, scores, visited = best_in_blocks(build_blocks(np.arange(4000), weights, 16), query, 10, None)
+    blocks, no_floor = build_blocks(np.arange(4000), weights, 16), np.array([-(2**63)])
+    (_, ids, scores), visited = best_in_blocks(blocks, query[None], 10, no_floor)
     assert list(zip(-scores, ids)) == sorted(zip(-weights @ query, range(4000)))[:10]
     assert visited < 0.2 * 4000 / 16
+
+
+def test_queries_that_share_a_pass_keep_their_own_floors_and_visit_only_their_own_blocks():
+    rng = np.random.default_rng(4)
+    weights = rng.integers(-9, 9, (8, 6))[rng.integers(8, size=501)] + rng.integers(-1, 2, (501, 6))
+    blocks, ids, floors = build_blocks(np.arange(501), weights, 8), np.arange(40), rng.integers(0, 250, 40)
+    best, visits = best_in_blocks(blocks, weights[ids], 5, floors, ids)
+    expected = brute_force(dict(enumerate(weights.tolist())), range(40), 5)
+    assert best.T.tolist() == [[n, vec_id, score] for n, _, vec_id, score in expected if score >= floors[n]]
+    assert visits == sum(best_in_blocks(blocks, weights[[n]], 5, floors[[n]], ids[[n]])[1] for n in ids)

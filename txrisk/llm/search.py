@@ -35,11 +35,11 @@ _LONG = np.iinfo(np.int64)
 
 @dataclass(frozen=True)
 class IndexLayout:
-    """Documents per block, term weights per shard, and term weights of the queries that a task unpacks at once."""
+    """Documents per block, term weights per shard, and the queries' weights or bounds that a task holds at once."""
 
     block_size: int = 16
     shard_weights: int = 2**20
-    batch_weights: int = 2**16
+    batch_weights: int = 2**19
 
 
 class Blocks(NamedTuple):
@@ -123,14 +123,16 @@ class BlockMaxIndex:
 
         def answer(exact: Blocks, fast: Blocks, queries: pa.RecordBatch) -> Iterator[np.ndarray]:
             largest, terms = max(fast.maxima.max(initial=0), -fast.minima.min(initial=0)), exact.maxima.shape[1]
-            for batch in pa.table(queries).to_batches(1 + batch_weights // max(terms, 1)):
+            for batch in pa.table(queries).to_batches(1 + batch_weights // max(terms, len(exact.maxima))):
                 ids, floors = batch["vec_id"].to_numpy(), batch["floor"].to_numpy()
-                for query_id, query, floor in zip(ids, as_matrix(batch["vector"], terms), floors):
-                    # Doubles are exact, and much faster, while no sum can pass 53 bits.
-                    is_small = np.abs(query.astype(float)).sum() * largest < 2**52
-                    blocks, query = (fast, query.astype(float)) if is_small else (exact, query.astype(object))
-                    best, scores, _ = best_in_blocks(blocks, query, k, query_id if skip_own_id else None, floor)
-                    yield np.stack([np.full(len(best), query_id), best, scores])
+                vectors = as_matrix(batch["vector"], terms)
+                # Doubles are exact, and much faster, while no sum can pass 53 bits.
+                is_small = np.abs(vectors.astype(float)).sum(axis=1) * largest < 2**52
+                for chosen, blocks, number in ((is_small, fast, float), (~is_small, exact, object)):
+                    if chosen.any():
+                        skipped_ids = ids[chosen] if skip_own_id else None
+                        best, _ = best_in_blocks(blocks, vectors[chosen].astype(number), k, floors[chosen], skipped_ids)
+                        yield np.vstack([ids[chosen][best[0]], best[1:]])
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = {}
@@ -170,29 +172,48 @@ def build_blocks(ids: np.ndarray, weights: np.ndarray, block_size: int) -> Block
 
 
 def best_in_blocks(
-    blocks: Blocks, query: np.ndarray, k: int, skipped_id: int | None, floor: int = _LONG.min
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """The ids and scores of the ``k`` best documents from ``floor`` on, and how many blocks had to be scored.
+    blocks: Blocks, queries: np.ndarray, k: int, floors: np.ndarray, skipped_ids: np.ndarray | None = None
+) -> tuple[np.ndarray, int]:
+    """Each query's ``k`` best documents from its floor on, and how often a query had to score a block.
 
-    Blocks are scored in steps that double in length, and the k-th score is renewed after each step. A block
-    whose bound equals that score is still visited, as it may hold a smaller id.
+    The result has three rows: the query's index, the document's id and the score. Every query takes its own
+    blocks in steps that double in length, and renews its k-th score after each step. A block whose bound
+    equals that score is still visited, as it may hold a smaller id.
     """
-    bounds = _saturated(blocks.maxima @ np.maximum(query, 0) + blocks.minima @ np.minimum(query, 0))
-    queue, block_size = np.argsort(~bounds)[: (bounds >= floor).sum()], blocks.forward.shape[1]
-    ids, scores, visited = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), 0
-    while len(queue):
-        step, queue = queue[: visited + 1], queue[visited + 1 :]
-        visited += len(step)
-        rows = (step[:, None] * block_size + np.arange(block_size)).ravel()
-        found = _saturated(blocks.forward[step].reshape(len(rows), -1) @ query)
-        contends = (rows < len(blocks.ids)) & (found >= (scores[-1] if len(scores) == k else floor))
-        ids, scores = np.append(ids, blocks.ids[rows[contends]]), np.append(scores, found[contends])
-        ranking = np.lexsort((ids, ~scores))
-        best = ranking[ids[ranking] != skipped_id][:k]
-        ids, scores = ids[best], scores[best]
-        if len(scores) == k:
-            queue = queue[bounds[queue] >= scores[-1]]
-    return ids, scores, visited
+    bounds = _saturated(np.maximum(queries, 0) @ blocks.maxima.T + np.minimum(queries, 0) @ blocks.minima.T)
+    queues, block_size = np.argsort(~bounds), blocks.forward.shape[1]
+    bounds, floors = np.take_along_axis(bounds, queues, axis=1), floors.copy()
+    best, last_ids, start, visits = np.empty((3, 0), dtype=np.int64), np.full(len(queries), _LONG.max), 0, 0
+    while (is_due := bounds[:, start : 2 * start + 1] >= floors[:, None]).any():
+        askers, places = np.nonzero(is_due)
+        askers, visited, scores = _scored_by_block(blocks, queries, askers, queues[askers, start + places])
+        start, visits = 2 * start + 1, visits + len(visited)
+
+        visit, slot = np.nonzero(scores >= floors[askers, None])
+        owners, rows, scores = askers[visit], visited[visit] * block_size + slot, scores[visit, slot]
+        ids = blocks.ids.take(rows, mode="clip")
+        contends = (rows < len(blocks.ids)) & ((scores > floors[owners]) | (ids <= last_ids[owners]))
+        if skipped_ids is not None:
+            contends &= ids != skipped_ids[owners]
+        best = np.c_[best, np.stack([owners, ids, scores])[:, contends]]
+        best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
+        ranks = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
+        filled, kth_ids, kth_scores = best[:, ranks == k - 1]
+        best, last_ids[filled], floors[filled] = best[:, ranks < k], kth_ids, kth_scores
+    return best, visits
+
+
+def _scored_by_block(
+    blocks: Blocks, queries: np.ndarray, askers: np.ndarray, visited: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The visits in block order, with their scores. A block's forward index is read once for all its visitors."""
+    order = np.argsort(visited)
+    askers, visited = askers[order], visited[order]
+    starts = np.flatnonzero(np.diff(visited, prepend=-1)).tolist()
+    scores = np.empty((len(askers), blocks.forward.shape[1]), dtype=queries.dtype)
+    for visitors in map(slice, starts, [*starts[1:], None]):
+        scores[visitors] = queries.take(askers[visitors], axis=0) @ blocks.forward[visited[visitors.start]].T
+    return askers, visited, _saturated(scores)
 
 
 def _saturated(sums: np.ndarray) -> np.ndarray:
