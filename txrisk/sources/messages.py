@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from txrisk.functions.numbers import parse_decimal
-from txrisk.functions.structs import evaluated_once, named
+from txrisk.functions.structs import evaluated_once, stacked
 from txrisk.functions.times import parse_event_time
 from txrisk.operators.cleaning import validate
 from txrisk.schemas import BALANCES, MONEY_COLUMNS, TEXT, record
@@ -55,16 +55,16 @@ def encode_messages(transfers: DataFrame, columns: Sequence[str] = MESSAGE_COLUM
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the typed columns of each ``msg_value``, and ``is_corrupt`` unless it is one strict JSON object."""
-    body = F.col("_body")
+    body, label = F.col("_body"), F.col("_label")
     fields = {name: body[_WIRE_NAMES.get(name, name)] for name in MESSAGE_COLUMNS}
-    label = F.to_json(fields["is_fraud"])
     fields |= {name: parse_decimal(fields[name]) for name in MONEY_COLUMNS} | {
-        "event_time": parse_event_time(fields["event_time"].cast("string")),
+        "event_time": parse_event_time(F.col("_time")),
         "is_fraud": F.when(label.isin("true", "false"), label == "true"),
     }
-    return _with_body(messages).select(
-        *messages.columns, F.inline(F.array(F.struct(*named(is_corrupt=body.isNull(), **fields))))
-    )
+    # A generator shares no common subexpressions, so the variants are turned into text before it.
+    as_text = {"_time": body["timestamp"].cast("string"), "_label": F.to_json(body["is_fraud"])}
+    typed = stacked([{"is_corrupt": body.isNull()} | fields])
+    return _with_body(messages).withColumns(as_text).select(*messages.columns, typed)
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
