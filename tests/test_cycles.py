@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from datetime import timedelta
 from math import comb
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from tests.support import (
     records,
     tuples,
 )
-from txrisk.graph import halves
+from txrisk.graph import halves, routes
 from txrisk.graph.cycle_census import accounts_in_cycles, cycle_edges
 from txrisk.graph.cycle_closures import closing_edges
 from txrisk.graph.cycles import CycleRule, detect_cycles
@@ -125,6 +126,17 @@ def test_the_largest_cycles_are_exact(spark, as_if_large, edges, rule):
     assert reported(spark, edges, rule) == largest(edges, rule)
 
 
+def test_small_loops_are_examined_only_where_a_chain_could_win(spark):
+    trips = [(f"a{n}", f"b{n}", 1 + n % 20) for n in range(300)] + [(f"c{n}", f"d{n}", 100) for n in range(3)]
+    trips += [("H", "rich", 99.5), ("H", "poor", 1), ("G", "even", 51), ("G", "alike", 51)]
+    hops = [hop for one, other, amount in trips for hop in ((one, other, amount), (other, one, amount))]
+    edges, rule = [edge(number, *hop) for number, hop in enumerate(hops)], CycleRule(limit=3)
+    with mock.patch.object(routes, "as_routes", side_effect=routes.as_routes) as examined:
+        found = reported(spark, edges, rule)
+    assert found == largest(edges, rule) and [-amount for amount, _, _ in found] == [204, 201, 200]
+    assert examined.call_args.args[0].count() == 7
+
+
 def test_the_window_and_the_amount_decide_which_edges_count(spark):
     closing = [{}, {"event_time": NOON}, {"event_time": ago(hours=24)}, {"event_time": ago(seconds=-1)}]
     closing += [{"event_time": None}, {"amount": 99.99}]
