@@ -2,12 +2,15 @@
 
 import re
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
-from tests.support import plan_of, session_settings, watching_checkpoints
+from tests.support import assert_same_rows, plan_of, session_settings, watching_checkpoints
 from txrisk import session
+from txrisk.operators import ordering
 from txrisk.operators.cleaning import clean
+from txrisk.operators.features import featurize
 from txrisk.plans import decisions, graph, inputs, intake, reports, storage
 from txrisk.sources import history, messages
 
@@ -58,6 +61,23 @@ def test_the_cuts_are_a_constant_of_the_plan(spark, data_dir):
         assert "from_json" not in plan_of(intake.feed_progress(spark, data_dir))
 
 
+def test_the_dashboard_document_is_read_once(spark, data_dir):
+    assert plan_of(reports.dashboard_snapshot(spark, data_dir), "simple").count("FileScan json") == 1
+
+
+def test_a_batch_is_sampled_for_busy_senders_only_if_it_could_have_one(spark, data_dir):
+    transfers = clean(inputs.read(spark, data_dir, "raw_transactions"))
+    size = transfers.count()
+    with mock.patch.object(ordering, "_sample_cuts", side_effect=ordering._sample_cuts) as sample:
+        with session_settings(spark, {session.SLICE_ROWS: 2 * size}):
+            whole = featurize(transfers, batch_size=size)
+        assert not sample.called
+        with session_settings(spark, {session.SLICE_ROWS: size // 20}):
+            sliced = featurize(transfers, batch_size=size)
+        assert sample.called
+    assert_same_rows(whole, sliced)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

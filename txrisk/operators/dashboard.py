@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from txrisk.functions.structs import named
 from txrisk.functions.times import resolve_time
 from txrisk.operators import reports
 from txrisk.operators.ordering import top_per_key
@@ -115,25 +113,24 @@ def snapshot(inputs: DashboardInputs, as_of: datetime | None = None) -> DataFram
 
 
 def snapshot_fields(document: DataFrame) -> DataFrame:
-    """A snapshot as one row per section, row and field, with the value in the column of its type."""
+    """A snapshot as one row per section, row and field, with the value in the column of its type.
 
-    def cell(field: StructField) -> Column:
-        kind = field.dataType if field.dataType in (TEXT, TIME) else DOUBLE
-        values = {
-            name: (F.col("row")[field.name] if data_type == kind else F.lit(None)).cast(data_type)
+    The document is read once for all its sections.
+    """
+
+    def cell(section: str, field: StructField) -> str:
+        kind, value = field.dataType if field.dataType in (TEXT, TIME) else DOUBLE, f"entry.{field.name}"
+        values = ", ".join(
+            f"CAST({value if data_type == kind else 'NULL'} AS {data_type.simpleString()}) AS {name}"
             for name, data_type in _VALUE_COLUMNS.items()
-        }
-        return F.struct(*named(field_name=F.lit(field.name), **values))
-
-    sections = [
-        document.select(F.posexplode(section.name).alias("index", "row")).select(
-            F.lit(section.name).alias("section"),
-            (F.col("index") + 1).alias("row_no"),
-            F.inline(F.array(*map(cell, section.dataType.elementType))),
         )
-        for section in document.schema
-    ]
-    return reduce(DataFrame.unionByName, sections)
+        return f"struct('{section}' AS section, place + 1 AS row_no, '{field.name}' AS field_name, {values})"
+
+    def cells(section: StructField) -> str:
+        of_entry = ", ".join(cell(section.name, field) for field in section.dataType.elementType)
+        return f"flatten(transform({section.name}, (entry, place) -> array({of_entry})))"
+
+    return document.selectExpr(f"inline(flatten(array_compact(array({', '.join(map(cells, document.schema))}))))")
 
 
 def _as_array(report: DataFrame) -> Column:

@@ -56,12 +56,16 @@ def with_transfer_features(transfers: DataFrame) -> DataFrame:
 
 
 def with_history_features(
-    transfers: DataFrame, earlier: DataFrame | None = None, order: Sequence[str] = ("seq",), size: int = HISTORY_SIZE
+    transfers: DataFrame,
+    earlier: DataFrame | None = None,
+    order: Sequence[str] = ("seq",),
+    size: int = HISTORY_SIZE,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Add count, mean, maximum and rate of the sender's previous ``size`` transfers in ``order`` of arrival.
 
     ``earlier`` holds entries in the form of :func:`history_state` that precede all of ``transfers``.
-    A busy sender is split over many tasks.
+    A busy sender is split over many tasks. A ``batch_size`` that is known to be small saves looking for one.
     """
     rows = transfers.withColumns({"_slot": F.lit(_AFTER_ALL_SLOTS), "_epoch": epoch_seconds("event_time")})
     if earlier is not None:
@@ -75,6 +79,7 @@ def with_history_features(
         order=["_slot", *order],
         size=size,
         inputs=["amount", "_epoch"],
+        longest=None if batch_size is None else batch_size + size,
         _count=F.count("amount"),
         _mean=F.avg("amount"),
         _max=F.max("amount"),
@@ -100,9 +105,14 @@ def history_state(transfers: DataFrame, size: int = HISTORY_SIZE) -> DataFrame:
     )
 
 
-def featurize(transfers: DataFrame, earlier: DataFrame | None = None, order: Sequence[str] = ("seq",)) -> DataFrame:
+def featurize(
+    transfers: DataFrame,
+    earlier: DataFrame | None = None,
+    order: Sequence[str] = ("seq",),
+    batch_size: int | None = None,
+) -> DataFrame:
     """Add all features in single precision. Training, batch scoring and streams all come through here."""
-    rows = with_transfer_features(with_history_features(transfers, earlier, order))
+    rows = with_transfer_features(with_history_features(transfers, earlier, order, batch_size=batch_size))
     return rows.withColumns({name: F.col(name).cast("float") for name in FEATURES})
 
 

@@ -7,7 +7,8 @@ needs from its predecessors is handed over separately. Only a key that straddles
 over, so that data is bounded by the number of cuts.
 
 ``order`` must be unique within a key, and keys must not be null. The input is read three times (to
-sample, to hand over and to compute), so materialize it first if it is costly.
+sample, to hand over and to compute), so materialize it first if it is costly. A caller who knows that no
+key has over ``longest`` rows can say so; if these fit in one slice, the input is read once.
 """
 
 from __future__ import annotations
@@ -40,9 +41,11 @@ def earlier_aggregates(
     return _running(df, key, order, sums, maxima, last_row=-1)
 
 
-def number_rows(df: DataFrame, order: Sequence[str], name: str, key: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    df: DataFrame, order: Sequence[str], name: str, key: Sequence[str] = (), longest: int | None = None
+) -> DataFrame:
     """Number the rows of the table, or of each key, from 1 without gaps."""
-    return running_totals(df, key, order, **{name: F.lit(1)})
+    return _running(df, key, order, {name: F.lit(1)}, {}, last_row=0, longest=longest)
 
 
 def trailing_aggregates(
@@ -51,10 +54,11 @@ def trailing_aggregates(
     order: Sequence[str],
     size: int,
     inputs: Sequence[str],
+    longest: int | None = None,
     **aggregates: Column,
 ) -> DataFrame:
     """Add aggregates of the ``inputs`` columns over the key's ``size`` rows just before each row."""
-    sliced, is_cut = _sliced(df, key, order)
+    sliced, is_cut = _sliced(df, key, order, longest)
     group = Window.partitionBy(*key, "_slice")
     rows = sliced.withColumn("_borrowed", F.lit(False))
     if is_cut:
@@ -110,8 +114,9 @@ def _running(
     sums: dict[str, Column],
     maxima: dict[str, Column],
     last_row: int,
+    longest: int | None = None,
 ) -> DataFrame:
-    sliced, is_cut = _sliced(df.withColumns(sums | maxima), key, order)
+    sliced, is_cut = _sliced(df.withColumns(sums | maxima), key, order, longest)
     group, aggregates = [*key, "_slice"], {name: (F.sum if name in sums else F.max)(name) for name in sums | maxima}
     so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
     totals = sliced.withColumns({name: aggregate.over(so_far) for name, aggregate in aggregates.items()})
@@ -133,12 +138,14 @@ def _running(
     return totals.select(*dict.fromkeys([*df.columns, *aggregates]))
 
 
-def _sliced(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, bool]:
+def _sliced(df: DataFrame, key: Sequence[str], order: Sequence[str], longest: int | None) -> tuple[DataFrame, bool]:
     """Add ``_slice`` and ``_continues`` (the key goes on in the next slice); tell if any cut was made."""
+    sliced, index = df.withColumn("_slice", F.lit(0)), F.col("_slice")
+    if longest is not None and longest <= setting(df.sparkSession, SLICE_ROWS):
+        return sliced, False
     position = F.struct(*key, *order)
     positions = df.select(position.alias("cut"))
     cuts, cut_type = _sample_cuts(positions), positions.schema["cut"].dataType
-    sliced, index = df.withColumn("_slice", F.lit(0)), F.col("_slice")
     if not cuts:
         return sliced, False
 

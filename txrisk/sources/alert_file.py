@@ -46,7 +46,7 @@ class AlertFile:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Table(spark, path, ALERT_LINE, file_format="json")
 
-    def append(self, flagged: DataFrame, batch: str | None = None) -> None:
+    def append(self, flagged: DataFrame, batch: str | None = None, size: int | None = None) -> None:
         votes = F.struct(*[F.col(column).alias(field) for column, field in _VOTES.items()])
         lines = with_reported_scores(flagged).withColumns(
             {
@@ -55,7 +55,7 @@ class AlertFile:
                 "prediction": F.struct("is_fraud_predicted", "confidence", "reason", votes.alias("model_votes")),
             }
         )
-        self.table.append(lines.withColumnsRenamed(_FIELDS), batch)
+        self.table.append(lines.withColumnsRenamed(_FIELDS), batch, size=size)
 
     def read(self) -> DataFrame:
         """The lines, flattened and under the library's column names."""

@@ -27,6 +27,7 @@ _ID = "transaction_id"
 # The column in which ``with_holders`` lists the stores that have a transfer. Its metadata has the batch's size.
 _HELD_BY = "held_by"
 _PARTIES = ("sender", "receiver")
+KEYS_PER_TRANSFER = 1 + len(_PARTIES)
 
 
 class Stores:
@@ -83,7 +84,7 @@ class Stores:
         for party in _PARTIES:
             transfers = wanted.join(transfers, held.toDF(f"{party}_id", f"{party}_known"), f"{party}_id", "left")
         known = {f"{party}_known": F.expr(f"array_contains({party}_known, 'accounts') <=> true") for party in _PARTIES}
-        return transfers.withColumns(known).withMetadata(_HELD_BY, {"size": wanted.size // (1 + len(_PARTIES))})
+        return transfers.withColumns(known).withMetadata(_HELD_BY, {"size": wanted.size // KEYS_PER_TRANSFER})
 
     def add_transactions(self, transfers: DataFrame, batch: str | None = None) -> None:
         """Log the first delivery of each clean transfer that the log lacks."""
@@ -109,11 +110,11 @@ class Stores:
             return
         if self._last_edge_id is None:
             self._last_edge_id = self.edges.read().agg(F.max("edge_id")).first()[0] or 0
-        edges, size = edge_records(_lacking(transfers, "edges"), fraud_ids), _looked_up_size(transfers)
+        edges, size = edge_records(_lacking(transfers, "edges"), fraud_ids), looked_up_size(transfers)
         if size is None:
             edges = materialize(edges)
             size = edges.count()
-        edges = number_rows(edges, ["seq"], "edge_id")
+        edges = number_rows(edges, ["seq"], "edge_id", longest=size)
         edges = edges.withColumns({"edge_id": F.col("edge_id") + self._last_edge_id, "graph_pattern": F.lit(None)})
         self._last_edge_id += size
         _add(self.edges, edges, transfers, batch)
@@ -151,7 +152,7 @@ def keys_of(transfers: DataFrame) -> WantedKeys:
     return WantedKeys.of(transfers.select(F.explode(F.array(_ID, *[f"{party}_id" for party in _PARTIES]))))
 
 
-def _looked_up_size(transfers: DataFrame) -> int | None:
+def looked_up_size(transfers: DataFrame) -> int | None:
     """The number of transfers that were looked up together, if these came from ``with_holders``."""
     return transfers.schema[_HELD_BY].metadata["size"] if _HELD_BY in transfers.columns else None
 
@@ -164,7 +165,7 @@ def _lacking(transfers: DataFrame, store: str) -> DataFrame:
 
 def _add(table: Table, rows: DataFrame, transfers: DataFrame, batch: str | None) -> None:
     """Add the ``rows`` made of ``transfers``, which the table looks up unless that has been done."""
-    if (size := _looked_up_size(transfers)) is None:
+    if (size := looked_up_size(transfers)) is None:
         table.append_new(rows, batch)
     else:
         table.append(rows, batch, size=size)

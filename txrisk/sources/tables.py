@@ -60,20 +60,21 @@ class Table:
         """Add ``rows``, all or nothing, unless a batch of this name has been added before.
 
         A keyed table first counts them to size its buckets and filters, unless it is told their rough ``size``.
+        Rows that are known to be few are written by one task, without a shuffle.
         """
         if self.has(batch):
             return
         rows, days = rows.to(self.schema), ["day"] if self.dated_by else []
         if self.dated_by:
             rows = rows.withColumn("day", utc_date(self.dated_by))
+        is_tiny = size is not None and size <= setting(self.spark, PARTITION_ROWS)
         if self.key:
-            is_tiny = size is not None and size <= setting(self.spark, PARTITION_ROWS)
             if size is None:
                 size = rows.groupBy(*days).count().agg(F.max("count")).first()[0] or 0
             writer = keyed_writer(rows, self.key, size, days, is_tiny)
         else:
             # Rebalancing merges small partitions into few files and splits a busy day over many tasks.
-            writer = rows.hint("rebalance", *days).write.partitionBy(days)
+            writer = (rows.coalesce(1) if is_tiny else rows.hint("rebalance", *days)).write.partitionBy(days)
         with Files(self.spark).publishing(self._folder(batch or uuid.uuid4().hex)) as draft:
             writer.save(draft, self.file_format, **self._options())
 
