@@ -39,7 +39,7 @@ from txrisk.jobs.scanning import scan_and_confirm
 from txrisk.operators.alerts import with_decision, with_flag
 from txrisk.operators.cleaning import clean
 from txrisk.plans import graph, graph_sql, storage
-from txrisk.session import BROADCAST_BYTES, BUCKET_ROWS, LISTED_KEYS, materialize
+from txrisk.session import BROADCAST_BYTES, BUCKET_ROWS, GROUP_ROWS, LISTED_BYTES, LISTED_KEYS, materialize
 from txrisk.sources.keys import WantedKeys
 from txrisk.sources.stores import Stores, keys_of
 from txrisk.sources.tables import Table, UpsertTable
@@ -128,6 +128,53 @@ def test_the_oldest_id_is_still_ignored(spark, long_lived, tmp_path, limits):
     assert (table.read("first").count(), table.read("again").count()) == (1 + 3, 0)
 
 
+@pytest.fixture(scope="module")
+def compacted(spark, tmp_path_factory):
+    """A table of 160,000 ids in 16 buckets and row groups of 700, and a small append after them."""
+    table = Table(spark, str(tmp_path_factory.mktemp("compacted")), schemas.record(id=schemas.TEXT), key="id")
+    with session_settings(spark, {BUCKET_ROWS: 5_000, GROUP_ROWS: 700}):
+        for bounds in ((0, 160_000), (160_000, 160_010)):
+            table.append(ids(spark, *bounds))
+    return table
+
+
+def test_a_full_batch_reads_little_more_than_the_row_groups_of_its_known_ids(spark, compacted):
+    known = ids(spark, 0, 160_001, 16_000)
+    batch = WantedKeys.of(ids(spark, -8_000, 0).union(known))
+    assert scan_counts(compacted.find(batch))[1] == 160_010
+    with session_settings(spark, {LISTED_BYTES: 100_000}):
+        found = compacted.find(batch)
+    in_vain = scan_counts(found)[1] - (10 * 700 + 10)
+    assert in_vain < 160_000 / 10 and "hashpartitioning" not in plan_of(found)
+    assert_same_rows(found, known)
+
+
+def test_a_long_list_still_opens_only_its_buckets_and_spares_small_files(spark, compacted):
+    with session_settings(spark, {LISTED_KEYS: 1, LISTED_BYTES: 1_000_000}):
+        files, rows = scan_counts(compacted.find(WantedKeys.of(ids(spark, -2, 0))))
+    assert files <= 2 + 1 and rows == 10
+
+
+@pytest.mark.parametrize("limits", [{}, {LISTED_KEYS: 1, LISTED_BYTES: 1}], ids=["short list", "long list"])
+def test_an_id_that_is_not_valid_text_is_stored_once(spark, tmp_path, limits):
+    table = Table(spark, str(tmp_path), schemas.record(id=schemas.TEXT), key="id")
+    with session_settings(spark, limits):
+        for name in ("first", "again"):
+            # The broken id is made up. No other id of the batch is known, so nothing else opens its row group.
+            table.append_new(spark.sql(f"SELECT explode(array('{name}', string(X'ff00'))) AS id"), name)
+    assert (table.read("first").count(), column(table.read("again"), "id")) == (2, ["again"])
+
+
+def test_a_table_without_buckets_gets_them_by_compaction(spark, tmp_path):
+    old, new = (Table(spark, str(tmp_path / name), schemas.record(id=schemas.TEXT), key="id") for name in "ab")
+    for number in range(3):
+        ids(spark, 10 * number, 10 * number + 10).write.parquet(f"{old.path}/batch=run-{number}")
+    old.compact_into(new)
+    new.append_new(ids(spark, 32), "next")
+    assert all("key_bucket=" in file for file in new.read().inputFiles())
+    assert_same_rows(new.read(), ids(spark, 32))
+
+
 def test_compaction_drops_the_old_versions_of_an_upserted_row(spark, tmp_path):
     schema = schemas.record(id=schemas.LONG, value=schemas.INT)
     table, copy = (UpsertTable(spark, str(tmp_path / name), schema, ["id"]) for name in ("table", "copy"))

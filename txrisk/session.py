@@ -21,7 +21,9 @@ HOT_KEY_ROWS = "spark.txrisk.hotKeyRows"
 BROADCAST_BYTES = "spark.txrisk.broadcastBytes"
 PARTITION_ROWS = "spark.txrisk.partitionRows"
 BUCKET_ROWS = "spark.txrisk.bucketRows"
+GROUP_ROWS = "spark.txrisk.groupRows"
 LISTED_KEYS = "spark.txrisk.listedKeys"
+LISTED_BYTES = "spark.txrisk.listedBytes"
 
 _DEFAULTS = {
     # Smallest average size of the slices into which ordered groups are cut.
@@ -34,8 +36,12 @@ _DEFAULTS = {
     PARTITION_ROWS: 20_000,
     # Smallest average size of the hash buckets into which a write to a keyed table is split.
     BUCKET_ROWS: 250_000,
-    # Most keys of a lookup that are handed to Parquet as a filter.
+    # Rows per Parquet row group of a keyed table, which is what finding one key reads. They fill a 256 KB filter.
+    GROUP_ROWS: 50_000,
+    # Keys of a lookup that are handed to Parquet as a filter whatever the size of the table.
     LISTED_KEYS: 1_000,
+    # A larger table is handed that many keys for every so many of its bytes.
+    LISTED_BYTES: 64 * 1024 * 1024,
 }
 
 

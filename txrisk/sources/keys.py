@@ -2,13 +2,15 @@
 
 A keyed table is partitioned by ``key_bucket``, a hash of the key, and its files are sorted by the key and
 carry Bloom filters. A lookup is a semi join. If its keys can be broadcast, the store is never shuffled, and
-dynamic partition pruning opens only their buckets. If they are also few enough to be listed in a filter,
-Parquet skips every row group whose range or Bloom filter rules them all out.
+dynamic partition pruning opens only their buckets. If they are also few beside the store, they are listed in
+a filter, and Parquet skips every row group whose range or Bloom filter rules them all out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.numbers import total
 from txrisk.operators.joins import fits_broadcast, lookup
 from txrisk.schemas import TEXT
-from txrisk.session import BUCKET_ROWS, LISTED_KEYS, setting
+from txrisk.session import BUCKET_ROWS, GROUP_ROWS, LISTED_BYTES, LISTED_KEYS, setting
 
 BUCKET = "key_bucket"
 
@@ -24,9 +26,10 @@ BUCKET = "key_bucket"
 # numbered from their count on, which tells the widths apart: a key has one possible bucket of each width.
 _WIDTHS = (1, 16, 256, 4096, 65_536)
 _MOST_ROWS_PER_FILE = 1_000_000
-# Low enough that a thousand absent keys together rarely open a row group. It takes 5 to 10 bytes per key.
+# As Parquet's filters do worse than asked, 8,000 absent keys open one row group in 20. It takes 5 to 10 bytes a key.
 _FALSE_POSITIVES = 1e-6
-_MOST_FILTER_BYTES = 8 * 1024 * 1024
+# Planning with a list of keys costs about as much as handing it to so many files.
+_FILES_PER_PLAN = 64
 
 
 def keyed_writer(rows: DataFrame, key: str, size: int, partitions: list[str], is_tiny: bool) -> DataFrameWriter:
@@ -37,12 +40,13 @@ def keyed_writer(rows: DataFrame, key: str, size: int, partitions: list[str], is
     width = max(width for width in _WIDTHS if width == 1 or width * setting(rows.sparkSession, BUCKET_ROWS) <= size)
     rows, partitions = rows.withColumn(BUCKET, _bucket(key, width)), [*partitions, BUCKET]
     rows = rows.coalesce(1) if is_tiny else rows.hint("rebalance", *partitions)
+    group_rows = setting(rows.sparkSession, GROUP_ROWS)
     options = {
         "maxRecordsPerFile": _MOST_ROWS_PER_FILE,
-        "parquet.bloom.filter.max.bytes": _MOST_FILTER_BYTES,
+        "parquet.block.row.count.limit": group_rows,
         f"parquet.bloom.filter.enabled#{key}": True,
         f"parquet.bloom.filter.fpp#{key}": _FALSE_POSITIVES,
-        f"parquet.bloom.filter.expected.ndv#{key}": min(size // width + 1, _MOST_ROWS_PER_FILE),
+        f"parquet.bloom.filter.expected.ndv#{key}": min(size // width + 1, group_rows),
     }
     return rows.sortWithinPartitions(*partitions, key).write.partitionBy(partitions).options(**options)
 
@@ -57,42 +61,63 @@ class WantedKeys:
     rows: DataFrame
     size: int
     is_small: bool
-    listed: str | None
 
     @classmethod
     def of(cls, keys: DataFrame) -> WantedKeys:
         """``keys`` is read several times, so it should be cheap to compute."""
         keys, text = keys.toDF("key"), F.col("key").cast("string")
         size, key_bytes = keys.agg(F.count("*"), total(F.octet_length(text))).first()
-        is_small, listed = fits_broadcast(keys, size * len(_WIDTHS), key_bytes // max(size, 1) + 1), None
-        if is_small and size <= setting(keys.sparkSession, LISTED_KEYS) and keys.schema[0].dataType == TEXT:
-            in_hex = {digits for (digits,) in keys.dropna().select(F.hex("key")).collect()}
-            listed = ", ".join(f"string(X'{digits}')" for digits in sorted(in_hex))
-        return cls(keys, size, is_small, listed)
+        return cls(keys, size, fits_broadcast(keys, size * len(_WIDTHS), key_bytes // max(size, 1) + 1))
 
-    def narrowed_to(self, keys: DataFrame) -> WantedKeys:
-        """Some of these keys, which need no measuring of their own."""
-        return replace(self, rows=keys.toDF("key"))
+    def narrowed_to(self, keys: DataFrame, size: int) -> WantedKeys:
+        """At most ``size`` of these keys, which need no measuring of their own."""
+        return replace(self, rows=keys.toDF("key"), size=size)
 
     def found_in(self, stored: DataFrame, key: str) -> DataFrame:
         """The ``stored`` rows with one of the keys. Only if these exceed the broadcast limit is it a shuffle."""
-        wanted = self.rows.toDF("_wanted")
+        wanted, matches = self.rows.toDF("_wanted"), F.col(key) == F.col("_wanted")
         if not self.is_small:
-            return stored.join(wanted.distinct(), F.col(key) == F.col("_wanted"), "left_semi")
-        if self.listed:
-            stored = stored.where(f"{key} IN ({self.listed})")
-        matches = F.col(key) == F.col("_wanted")
+            return stored.join(wanted.distinct(), matches, "left_semi")
         if BUCKET in stored.columns:
             buckets = F.explode(F.array(*[_bucket("_wanted", width) for width in _WIDTHS]))
             # Spark prunes partitions only for a side that has some filter.
             wanted = wanted.withColumn("_bucket", buckets).where("_bucket > 0")
             matches &= F.coalesce(BUCKET, F.lit(1)) == F.col("_bucket")
-        return stored.join(F.broadcast(wanted), matches, "left_semi")
+        return self._screened(stored, key).join(F.broadcast(wanted), matches, "left_semi")
 
     def join(self, rows: DataFrame, found: DataFrame, on: str, how: str) -> DataFrame:
         """Join ``rows`` to what was ``found``: at most one short row for each of the keys."""
         return rows.join(F.broadcast(found), on, how) if self.is_small else lookup(rows, found, [on], how)
 
+    def _screened(self, stored: DataFrame, key: str) -> DataFrame:
+        """``stored`` with the keys as a filter for Parquet, wherever that is cheaper than reading the key column.
+
+        A short list always is. A long one needs a store that is large in proportion, and goes only to its
+        large files; the small ones of recent appends are simply read.
+        """
+        short, unit = (setting(stored.sparkSession, name) for name in (LISTED_KEYS, LISTED_BYTES))
+        if not short or self.rows.schema[0].dataType != TEXT:
+            return stored
+        if self.size <= short:
+            return stored.where(self._lists(F.col(key)))
+        worthwhile = self.size * unit // short
+        if BUCKET not in stored.columns or _file_bytes(stored) < worthwhile:
+            return stored
+        is_large = F.col("_metadata.file_size") >= worthwhile // _FILES_PER_PLAN
+        return stored.where(is_large & self._lists(F.col(key))).union(stored.where(~is_large))
+
+    @cached_property
+    def _lists(self) -> Callable[[Column], Column]:
+        """A test that all the keys pass. They stay in the JVM, as ``isin`` would make a call to it for each.
+
+        Spark hands Parquet a key as decoded text, which alters one that is not valid UTF-8. Such a key would
+        never be found, so the test then lets everything pass.
+        """
+        gathered = self.rows.agg(F.collect_set("key"), F.count_if(~F.is_valid_utf8("key")))._jdf.first()
+        if gathered.getLong(1):
+            return lambda key: F.lit(True)
+        return lambda key: Column(key._jc.isInCollection(gathered.getList(0)))
+
 
 def without_known(rows: DataFrame, key: str, stored: DataFrame, wanted: WantedKeys | None = None) -> DataFrame:
     """The ``rows``, unique by ``key``, whose key is not among the ``stored`` ones."""
@@ -101,5 +126,10 @@ def without_known(rows: DataFrame, key: str, stored: DataFrame, wanted: WantedKe
     return rows.join(F.broadcast(known) if wanted.is_small else known, key, "left_anti")
 
 
+def _file_bytes(stored: DataFrame) -> int:
+    """The size of the files that Spark has listed for ``stored``."""
+    return int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _bucket(key: str, width: int) -> Column:
     return F.expr(f"int({width} + pmod(xxhash64(string({key})), {width}))")

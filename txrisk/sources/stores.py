@@ -27,6 +27,7 @@ _ID = "transaction_id"
 # The column in which ``with_holders`` lists the stores that have a transfer. Its metadata has the batch's size.
 _HELD_BY = "held_by"
 _PARTIES = ("sender", "receiver")
+_PARTY_IDS = [f"{party}_id" for party in _PARTIES]
 KEYS_PER_TRANSFER = 1 + len(_PARTIES)
 
 
@@ -74,17 +75,21 @@ class Stores:
         """Find out, in one pass over all stores, what they already have of ``transfers``, by their :func:`keys_of`.
 
         This adds ``held_by``, ``sender_known`` and ``receiver_known``. Each store can then be given these
-        transfers once, and looks nothing up itself. The stores need not agree with each other.
+        transfers once, and looks nothing up itself. The stores need not agree with each other. Each is asked
+        only for its own kind of key, as the others would open buckets for nothing.
         """
-        tables = {name: getattr(self, name) for name in ("transactions", "edges", "alerts", "accounts")}
-        found = [table.find(wanted).select(table.key, F.lit(name)) for name, table in tables.items()]
+        size = wanted.size // KEYS_PER_TRANSFER
+        ids = wanted.narrowed_to(transfers.select(_ID), size)
+        parties = wanted.narrowed_to(transfers.select(F.explode(F.array(*_PARTY_IDS))), wanted.size - size)
+        found = [getattr(self, name).find(ids).select(_ID, F.lit(name)) for name in ("transactions", "edges", "alerts")]
+        found.append(self.accounts.find(parties).select("account_id", F.lit("accounts")))
         found = reduce(DataFrame.union, found).toDF("key", "store")
         held = materialize(found.groupBy("key").agg(F.collect_set("store")))
         transfers = wanted.join(transfers, held.toDF(_ID, _HELD_BY), _ID, "left")
         for party in _PARTIES:
             transfers = wanted.join(transfers, held.toDF(f"{party}_id", f"{party}_known"), f"{party}_id", "left")
         known = {f"{party}_known": F.expr(f"array_contains({party}_known, 'accounts') <=> true") for party in _PARTIES}
-        return transfers.withColumns(known).withMetadata(_HELD_BY, {"size": wanted.size // KEYS_PER_TRANSFER})
+        return transfers.withColumns(known).withMetadata(_HELD_BY, {"size": size})
 
     def add_transactions(self, transfers: DataFrame, batch: str | None = None) -> None:
         """Log the first delivery of each clean transfer that the log lacks."""
@@ -149,7 +154,7 @@ class Stores:
 
 def keys_of(transfers: DataFrame) -> WantedKeys:
     """The transaction ids, senders and receivers of ``transfers``."""
-    return WantedKeys.of(transfers.select(F.explode(F.array(_ID, *[f"{party}_id" for party in _PARTIES]))))
+    return WantedKeys.of(transfers.select(F.explode(F.array(_ID, *_PARTY_IDS))))
 
 
 def looked_up_size(transfers: DataFrame) -> int | None:
