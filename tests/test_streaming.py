@@ -7,7 +7,9 @@ import json
 import os
 import random
 from functools import partial
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -42,7 +44,7 @@ from txrisk.operators.cleaning import clean
 from txrisk.operators.dashboard import snapshot_fields
 from txrisk.operators.features import featurize, history_state, with_history_features
 from txrisk.operators.rules import Rules
-from txrisk.session import run_together
+from txrisk.session import checkpoint_scope, materialize, run_together, shared_folder
 from txrisk.sources.messages import decode_messages
 from txrisk.sources.stores import Stores
 from txrisk.sources.tables import Table
@@ -78,6 +80,34 @@ def stores_with_edges(spark, tmp_path, edges, per_batch):
     return stores
 
 
+def checkpoints_on_disk(spark):
+    shared_folder(spark)
+    return set(Path(urlsplit(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*"))
+
+
+def test_a_scope_deletes_what_it_materialized_also_after_a_failure_and_nothing_else(spark):
+    outside, before = materialize(spark.range(3)), checkpoints_on_disk(spark)
+    with the_failure(), checkpoint_scope():
+        inside = run_together(spark, *[partial(materialize, outside.union(outside))] * 2)
+        assert len(checkpoints_on_disk(spark) - before) == len(inside)
+        raise OSError("made-up failure")
+    assert checkpoints_on_disk(spark) <= before and outside.count() == 3
+
+
+def test_streams_leave_no_checkpoints_of_past_batches(spark, tmp_path):
+    messages = [message(seq, sender_id=src, receiver_id=dst) for seq, (src, dst) in enumerate(["AB", "BA"])]
+    topic, root = topic_of(spark, tmp_path, messages, per_batch=1), str(tmp_path / "consumed")
+    scanned = stores_with_edges(spark, tmp_path / "scanned", edges_along("AB BA"), per_batch=1)
+    watch, before = ScanWatch(spark, scanned.root, NOON), checkpoints_on_disk(spark)
+    # Holding on to every DataFrame keeps the garbage collector from doing the work.
+    with watching_checkpoints(spark, lambda _, stored: stored) as made:
+        consumer.consume(spark, topic, root, alert_source="label", rules=Rules(), feed=consumer.Feed(), drain=True)
+        assert made and checkpoints_on_disk(spark) <= before
+        watch.run(drain=True)
+        links_and_windows = checkpoints_on_disk(spark) - before
+    assert len(links_and_windows) == 2 and column(scanned.scan_log.read(), "cycles_found", "scan_id") == [0, 1]
+
+
 def test_a_replay_delivers_full_batches_in_order(spark, tmp_path, as_if_large):
     rows = spark.range(0, 210, 3).repartition(4)
     source = stage_replay(rows, ["id"], str(tmp_path / "replay"), rows_per_batch=23)

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -44,6 +45,8 @@ _DEFAULTS = {
     LISTED_BYTES: 64 * 1024 * 1024,
 }
 
+_SCOPE: ContextVar[Checkpoints | None] = ContextVar("checkpoint_scope", default=None)
+
 
 def build_session(master: str | None = None, config: dict[str, Any] | None = None) -> SparkSession:
     """Return a session with the recommended settings; ``config`` overrides them."""
@@ -104,7 +107,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, so that it can be reused and outlives executors."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored, scope = df.checkpoint(), _SCOPE.get()
+    return scope.own(stored) if scope else stored
 
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -142,6 +146,12 @@ class Checkpoints:
         self._made[folder] = stored.sparkSession
         return stored
 
+    def hand_over(self, stored: DataFrame, heir: Checkpoints) -> DataFrame:
+        """Leave one of these checkpoints to ``heir``, for a DataFrame that must outlive the others."""
+        (folder,) = _checkpoint_folders(stored)
+        heir._made[folder] = self._made.pop(folder)
+        return stored
+
     def release_all_but(self, *needed: DataFrame) -> None:
         """Delete those of the loop's checkpoints that none of the ``needed`` DataFrames reads."""
         for folder in set(self._made).difference(*map(_checkpoint_folders, needed)):
@@ -150,6 +160,20 @@ class Checkpoints:
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def checkpoint_scope() -> Iterator[Checkpoints]:
+    """Delete at the end of the block all that it has materialized, however deep down or in :func:`run_together`.
+
+    Work in other threads is not affected.
+    """
+    with Checkpoints() as made:
+        outer = _SCOPE.set(made)
+        try:
+            yield made
+        finally:
+            _SCOPE.reset(outer)
+
+
 def _checkpoint_folders(df: DataFrame) -> set[str]:
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
     rdds = [leaf.rdd() for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRDD"]
@@ -224,5 +248,5 @@ def iteration_session(spark: SparkSession, rows: int) -> SparkSession:
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -146,7 +146,8 @@ class ScanWatch(_EdgeWatch):
     def _update(self, new_edges: DataFrame, batch: MicroBatch) -> None:
         graph, as_of = self._graph, resolve_time(self.as_of)
         graph = graph.plus(new_edges) if graph else GrowingGraph.of(self.counted.read(), self.settings.bursts)
-        self._checkpoints.release_all_but(*[self._checkpoints.own(part.edges) for part in (graph.links, graph.latest)])
+        kept = [batch.checkpoints.hand_over(part.edges, self._checkpoints) for part in (graph.links, graph.latest)]
+        self._checkpoints.release_all_but(*kept)
         self._graph = graph
         record_scan(self.stores, batch.name, as_of, lambda: self._scan(graph, as_of))
 

@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.session import in_session, materialize
+from txrisk.session import Checkpoints, checkpoint_scope, in_session, materialize
 
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The ``rows`` of one trigger. After a failure Spark delivers them again under the same ``number``."""
+    """The ``rows`` of one trigger. After a failure Spark delivers them again under the same ``number``.
+
+    The rows and all else that is materialized for the batch are its ``checkpoints``, and are deleted when it ends.
+    """
 
     rows: DataFrame
     number: int
     stream_id: str
+    checkpoints: Checkpoints
 
     @property
     def name(self) -> str:
@@ -46,15 +50,17 @@ def run_stream(
     """Call ``handle`` for every micro-batch, resuming from the checkpoint in ``work_path``.
 
     With ``drain``, work off the input that is there and return when done. Otherwise return the running
-    query, which looks for input every ``interval_seconds``.
+    query, which looks for input every ``interval_seconds``. However long it runs, the shared folder holds the
+    intermediate results of one batch only.
     """
     spark = stream.sparkSession
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        # The batch is computed once, however often it is used, so state is updated once. It then
-        # leaves the stream's own session, where adaptive execution is off.
-        rows = in_session(spark, materialize(rows))
-        handle(MicroBatch(rows, number, spark.sparkContext.getLocalProperty("sql.streaming.queryId")))
+        with checkpoint_scope() as checkpoints:
+            # The batch is computed once, however often it is used, so state is updated once. It then
+            # leaves the stream's own session, where adaptive execution is off.
+            rows = in_session(spark, materialize(rows))
+            handle(MicroBatch(rows, number, spark.sparkContext.getLocalProperty("sql.streaming.queryId"), checkpoints))
 
     trigger = {"availableNow": True} if drain else {"processingTime": f"{round(interval_seconds * 1000)} milliseconds"}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)

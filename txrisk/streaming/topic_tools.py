@@ -133,7 +133,10 @@ class TopicMonitor:
     def run(
         self, topic: str, every: int = 100, handler: Callable[[DataFrame, str], None] | None = None, drain: bool = False
     ) -> StreamingQuery:
-        """Watch the topic. A ``handler`` also gets each batch's decoded, numbered messages and its name."""
+        """Watch the topic. A ``handler`` also gets each batch's decoded, numbered messages and its name.
+
+        The messages can be read only until it returns.
+        """
 
         def handle(batch: MicroBatch) -> None:
             before = self._totals.read(batch.previous) if batch.previous else self._totals.read().limit(0)
