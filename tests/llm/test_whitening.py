@@ -55,6 +55,26 @@ def test_inertia_counts_eigenvalues_also_at_a_zero_pivot():
     assert list(Inertia(np.array([[2.0, 1.0], [1.0, 2.0]])).above(np.array([0.0, 2.0, 4.0]))) == [2, 1, 0]
 
 
+@pytest.mark.parametrize("size", [48, 49, 200])
+def test_inertia_counts_stay_right_across_panels(size):
+    values = np.r_[np.linspace(9, 1, size - 20), np.full(10, 0.5), np.zeros(10)]
+    shifts = np.r_[values - 1e-9, values + 1e-9]
+    for matrix in (with_spectrum(values)[0], np.diag(values)):
+        assert list(Inertia(matrix).above(shifts)) == [(values > shift).sum() for shift in shifts]
+
+
+@pytest.mark.parametrize("count", [0, 30])
+def test_a_saved_whitener_gives_the_same_coordinates(spark, tmp_path, count):
+    rows = spark.createDataFrame(list(enumerate(np.random.default_rng(2).random((40, 5)).tolist())), VECTORS)
+    model, path = Whitener.fit(rows.where(f"vec_id < {count}")), str(tmp_path / "model")
+    model.save(spark, path)
+    loaded = Whitener.load(spark, path)
+    found, expected = (np.array(column(each.transform(rows), "whitened", "vec_id")) for each in (loaded, model))
+    assert np.array_equal(found, expected) and np.array_equal(loaded.explained, model.explained)
+    with pytest.raises(FileExistsError):
+        model.save(spark, path)
+
+
 def test_the_contour_passes_its_own_eigenvectors_and_stops_the_others():
     matrix, basis = with_spectrum(np.array([10.0, 5.2, 4.9, 1.0]))
     assert contour_projection(matrix, 4, 6, basis, nodes=8) == pytest.approx(basis * [0, 1, 1, 0], abs=1e-4)

@@ -14,6 +14,7 @@ import numpy as np
 
 _BISECTIONS = 56
 _MAX_REFINEMENTS = 50
+_PANEL = 48
 # Relative to the largest eigenvalue: closer ones are never parted, and smaller ones count as zero.
 _INSEPARABLE = 1e-12
 _RESIDUAL = 1e-14
@@ -35,15 +36,7 @@ class Inertia:
         # Householder reflections keep the inertia and leave three diagonals, so a count takes linear time.
         rest, self._diagonal, self._couplings = matrix.astype(float), [], [0.0]
         while len(rest):
-            self._diagonal.append(rest[0, 0])
-            normal, rest = rest[1:, 0].copy(), rest[1:, 1:]
-            self._couplings.append(length := np.linalg.norm(normal))
-            if length:
-                normal[0] += np.copysign(length, normal[0])
-                normal /= np.linalg.norm(normal)
-                image = rest @ normal
-                image -= (normal @ image) * normal
-                rest -= 2 * (np.outer(normal, image) + np.outer(image, normal))
+            rest = self._reduce_panel(rest)
 
     def above(self, shifts: np.ndarray) -> np.ndarray:
         """The number of eigenvalues greater than each shift."""
@@ -55,6 +48,23 @@ class Inertia:
                 positive += pivots > 0
         return positive
 
+    def _reduce_panel(self, rest: np.ndarray) -> np.ndarray:
+        """Reduce the leading columns of ``rest``, and apply all their reflections to the others in one product."""
+        steps = min(_PANEL, len(rest))
+        normals, images = np.zeros((2, steps, len(rest)))
+        for step in range(steps):
+            normal = rest[step] - normals[:, step] @ images - images[:, step] @ normals
+            self._diagonal.append(normal[step])
+            normal[: step + 1] = 0
+            self._couplings.append(length := np.linalg.norm(normal))
+            if length:
+                normal[step + 1] += np.copysign(length, normal[step + 1])
+                normal /= np.linalg.norm(normal)
+                image = rest @ normal - (images @ normal) @ normals - (normals @ normal) @ images
+                normals[step], images[step] = normal, 2 * (image - (normal @ image) * normal)
+        change = normals[:, steps:].T @ images[:, steps:]
+        return rest[steps:, steps:] - (change + change.T)
+
 
 def top_intervals(matrix: np.ndarray, wanted: int, per_interval: int) -> list[Interval]:
     """Adjoining intervals, from the top, with at least the ``wanted`` largest eigenvalues that are not zero.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import is_finite
 from txrisk.llm.feast import eigenpairs_in, top_intervals
+from txrisk.llm.saved import load_parts, save_parts
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,14 @@ class Whitener:
         eigenvalues, components = _principal_components(rows.sparkSession, covariance, settings)
         return cls(count, sums, float(np.trace(covariance)), eigenvalues, components, settings.padding)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later vectors, such as queries, get the same coordinates."""
+        save_parts(spark, path, "whitener", **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitener:
+        return cls(**load_parts(spark, path, "whitener"))
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the variance."""
