@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -14,6 +15,7 @@ from txrisk.llm import queries
 from txrisk.llm.char_ngrams import CharacterTfidf
 from txrisk.llm.ftrl import FtrlSettings
 from txrisk.llm.language_id import LanguageIdentifier, LanguageSettings, learn_online
+from txrisk.llm.whitening import Whitener
 
 # Made-up languages. The first two share a third of their words.
 LANGUAGES = {"aa": WORDS[:60], "bb": WORDS[40:], "ru": ["да", "нет", "было"], "zh": ["中文", "你好", "世界"]}
@@ -86,6 +88,35 @@ def test_odd_rows_keep_their_columns_and_texts_without_letters_are_undetermined(
     assert [found[doc_id] for doc_id in (1, 9002, 9003, 9004)] == [["und", 0]] * 4 and found[2][0] == "zh"
 
 
+def test_hundreds_of_languages_give_the_dense_product_in_little_memory():
+    rng, features = random.Random(6), CharacterTfidf(3, np.ones(2**12))
+    weights = np.random.default_rng(6).standard_normal((2**12 + 1, 300))
+    weights[:-1:3] = 0
+    model = LanguageIdentifier(tuple(map(str, range(300))), features, weights)
+    texts = pa.array(["", prose(rng, 5_000, WORDS), *[prose(rng, 15, WORDS) for _ in range(1_500)]])
+    rows, buckets, values = features.vectors(texts)
+    dense = np.zeros((len(texts), len(weights)))
+    dense[rows, buckets], dense[:, -1] = values, 1
+
+    tracemalloc.start()
+    logits, peak = model.logits(texts), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(logits, dense @ weights) and peak < 50 * 2**20
+
+
+def test_a_saved_model_of_bounded_size_predicts_the_same(spark, tmp_path):
+    docs, path = corpus(spark, 7, 300, words=8), str(tmp_path / "model")
+    model = LanguageIdentifier.fit(docs, settings=LanguageSettings(max_weights=2**12))
+    model.save(spark, path)
+    loaded = LanguageIdentifier.load(spark, path)
+    assert loaded.weights.shape == (2**10 + 1, 4)
+    assert records(loaded.transform(docs), "doc_id") == records(model.transform(docs), "doc_id")
+    with pytest.raises(ValueError, match="holds no whitener"):
+        Whitener.load(spark, path)
+    with pytest.raises(ValueError, match="over 3 values"):
+        LanguageIdentifier.fit(docs, settings=LanguageSettings(max_languages=3))
+
+
 def test_without_examples_every_text_is_undetermined(spark):
     docs = corpus(spark, 5, 3, words=2)
     model = LanguageIdentifier.fit(docs.limit(0))

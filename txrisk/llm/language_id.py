@@ -22,18 +22,16 @@ from txrisk.llm.char_ngrams import PORTION_BYTES, CharacterTfidf
 from txrisk.llm.domains import constants, number_among
 from txrisk.llm.ftrl import FtrlSettings
 from txrisk.llm.rows import uniform, whole_text
+from txrisk.llm.saved import load_parts, save_parts
 from txrisk.llm.words import in_portions, portions
 from txrisk.session import as_table
 
 UNDETERMINED = "und"
 
-# These bound all that is collected or broadcast. With many languages, the n-grams share fewer buckets.
-MAX_LANGUAGES = 2048
-MAX_WEIGHTS = 2**22
-
 TEMPERATURES = 2.0 ** np.linspace(-6, 6, 193)
 _SHARD_BYTES = 8 * 1024 * 1024
 _BYTES_PER_EXAMPLE = 1024
+_PRODUCTS_AT_ONCE = 2**17
 
 
 @dataclass(frozen=True)
@@ -42,6 +40,9 @@ class LanguageSettings:
 
     The weights are fitted on a hash sample of about ``max_examples`` distinct texts, an equal part for each
     language, less the ``calibration_share`` that is set aside for the temperature.
+
+    The last two bound all that is collected or broadcast. With many languages, all n-grams share fewer buckets
+    to stay within ``max_weights``. More than ``max_languages`` are an error.
     """
 
     order: int = 3
@@ -49,6 +50,8 @@ class LanguageSettings:
     max_examples: int = 12_000
     calibration_share: float = 0.15
     training: FtrlSettings = FtrlSettings(alpha=2.0, beta=0.05, l1=0.01, l2=0.01, epochs=2, passes=2)
+    max_weights: int = 2**22
+    max_languages: int = 2048
 
 
 @dataclass(frozen=True)
@@ -72,11 +75,11 @@ class LanguageIdentifier:
         docs = in_portions(docs)
         labelled = docs.select(whole_text().alias("text"), F.col(label).cast("string").alias("language"))
         labelled = labelled.where(F.isnotnull("language") & F.col("text").rlike(r"\p{L}"))
-        sizes = dict(labelled.groupBy("language").count().orderBy("language").take(MAX_LANGUAGES + 1))
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"{label} has over {MAX_LANGUAGES} values")
+        sizes = dict(labelled.groupBy("language").count().orderBy("language").take(settings.max_languages + 1))
+        if len(sizes) > settings.max_languages:
+            raise ValueError(f"{label} has over {settings.max_languages} values")
         languages = tuple(sizes) or (UNDETERMINED,)
-        bits = min(settings.bits, (MAX_WEIGHTS // len(languages)).bit_length() - 1)
+        bits = min(settings.bits, (settings.max_weights // len(languages)).bit_length() - 1)
         features = CharacterTfidf.fit(labelled, settings.order, bits)
 
         seed, number = settings.training.seed, F.col("number")
@@ -88,6 +91,17 @@ class LanguageIdentifier:
         model = cls(languages, features, weights)
         return replace(model, temperature=model._best_temperature(examples.where(set_aside)))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, for corpora that have no labels of their own."""
+        parts = {"languages": self.languages, "weights": self.weights, "temperature": self.temperature}
+        save_parts(spark, path, "language identifier", **parts, **vars(self.features))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageIdentifier:
+        parts = load_parts(spark, path, "language identifier")
+        features = CharacterTfidf(parts["order"], parts["idf"])
+        return cls(tuple(parts["languages"]), features, parts["weights"], parts["temperature"])
+
     def transform(self, docs: DataFrame, prediction: str = "lang_pred", score: str = "score") -> DataFrame:
         """All rows with their likeliest language, the first in order on a tie, and its probability.
 
@@ -112,13 +126,19 @@ class LanguageIdentifier:
         )
 
     def logits(self, texts: pa.Array) -> np.ndarray:
-        """A row for each text and a column for each language, before the temperature."""
+        """A row for each text and a column for each language, before the temperature.
+
+        The more languages there are, the fewer n-grams are multiplied at a time, which keeps memory level.
+        """
         logits, in_use = np.tile(self.weights[-1], (len(texts), 1)), self.weights.any(axis=1)
+        stride = math.ceil(_PRODUCTS_AT_ONCE / len(self.languages))
         for part in portions(texts, PORTION_BYTES):
             vectors = self.features.vectors(texts[part])
-            rows, buckets, values = (entries[in_use[vectors.buckets]] for entries in vectors)
-            starts = np.flatnonzero(np.diff(rows, prepend=-1))
-            logits[part.start + rows[starts]] += np.add.reduceat(self.weights[buckets] * values[:, None], starts)
+            weighted = np.flatnonzero(in_use[vectors.buckets])
+            for first in range(0, len(weighted), stride):
+                rows, buckets, values = (entries[weighted[first : first + stride]] for entries in vectors)
+                starts = np.flatnonzero(np.diff(rows, prepend=-1))
+                logits[part.start + rows[starts]] += np.add.reduceat(self.weights[buckets] * values[:, None], starts)
         return logits
 
     def _best_temperature(self, examples: DataFrame) -> float:
