@@ -187,7 +187,11 @@ def test_compaction_drops_the_old_versions_of_an_upserted_row(spark, tmp_path):
         assert tuples(stored.look_up(WantedKeys.of(spark.range(1, 4)), version=8), by="id") == [(1, 7), (2, 0)]
 
 
-@pytest.mark.parametrize("limits", [{}, {BROADCAST_BYTES: 0}], ids=["small batch", "large batch"])
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {BROADCAST_BYTES: 0}, {LISTED_KEYS: 1, LISTED_BYTES: 1}],
+    ids=["small batch", "large batch", "large stores"],
+)
 def test_one_lookup_serves_stores_that_disagree(spark, stores, limits):
     stores.transactions.append(frame(spark, schemas.TRANSACTIONS, [alert("t001")]))
     stores.edges.append(frame(spark, schemas.EDGES, [edge(2, "A", "B")]))
