@@ -11,7 +11,7 @@ from txrisk.models.bundle import ModelBundle
 from txrisk.models.classifiers import feature_matrix
 from txrisk.models.trees import Trees
 from txrisk.operators.features import FEATURES, feature_values
-from txrisk.session import shuffle_partitions
+from txrisk.session import partitions_for
 
 
 def with_explanations(decided: DataFrame, models: ModelBundle, flag: str = "is_fraud_predicted") -> DataFrame:
@@ -20,7 +20,7 @@ def with_explanations(decided: DataFrame, models: ModelBundle, flag: str = "is_f
     ``rf_contributions`` and ``xgb_contributions`` are the features' exact Shapley values, in the models' order
     of features. With ``rf_base`` they add up to ``rf_score``, and with ``xgb_base`` to the log-odds of
     ``xgb_score``. ``top_feature`` has the greatest contribution in the model with the higher score; the forest,
-    and then the earlier feature, wins a tie. ``decided`` is read twice.
+    and then the earlier feature, wins a tie. ``decided`` is read three times.
     """
     spark, is_flagged = decided.sparkSession, F.col(flag).eqNullSafe(True)
 
@@ -35,8 +35,11 @@ def with_explanations(decided: DataFrame, models: ModelBundle, flag: str = "is_f
         return shapley_values(F.array(*feature_values()))
 
     ensembles = {"rf": models.forest, "xgb": models.boosted}
-    # An explanation costs far more than a score, and alerts come in clusters, so they are spread anew.
-    alerts = decided.where(is_flagged).repartition(shuffle_partitions(spark)).withColumns(
+    # An explanation costs far more than a score, and alerts come in clusters, so they are spread anew. The rows
+    # of a batch share much of the work, so few alerts get no more tasks than can run at once.
+    alerts = decided.where(is_flagged)
+    tasks = max(spark.sparkContext.defaultParallelism, partitions_for(spark, alerts.count()))
+    alerts = alerts.repartition(tasks).withColumns(
         {f"{name}_base": F.lit(trees.expected_output()) for name, trees in ensembles.items()}
         | {f"{name}_contributions": contributions(trees) for name, trees in ensembles.items()}
     )
