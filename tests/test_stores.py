@@ -208,6 +208,19 @@ def test_one_lookup_serves_stores_that_disagree(spark, stores, limits):
     assert added == [["t002", "t003"], ["t001", "t003"], ["t001", "t002"], ["t001"]]
 
 
+@pytest.mark.parametrize("limit, stored", [(200, 1), (0, 2)], ids=["few known", "many known"])
+def test_reading_a_large_looked_up_batch_shuffles_nothing(spark, stores, limit, stored):
+    stores.transactions.append(frame(spark, schemas.TRANSACTIONS, [alert("t001")]))
+    stores.accounts.append(frame(spark, schemas.ACCOUNTS, [{"account_id": "A"}]))
+    transfers = decided(spark, [transfer(seq) for seq in (1, 2)])
+    with session_settings(spark, {BROADCAST_BYTES: limit}), watching_checkpoints(spark, lambda *_: None) as made:
+        wanted = keys_of(transfers)
+        marked = stores.with_holders(transfers, wanted)
+    assert not wanted.is_small and len(made) == stored and "hashpartitioning" not in plan_of(marked, "simple")
+    known = tuples(marked, "held_by", "sender_known", "receiver_known", by="seq")
+    assert known == [(["transactions"], True, False), (None, True, False)]
+
+
 def test_edges_are_numbered_on_without_reading_the_stored_ones(spark, stores):
     stores.edges.append(frame(spark, schemas.EDGES, [edge(41, "A", "B")]))
     stores.add_edges(decided(spark, [transfer(1), transfer(2)]))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import total
-from txrisk.operators.joins import fits_broadcast, lookup
+from txrisk.operators.joins import fits_broadcast
 from txrisk.schemas import TEXT
 from txrisk.session import BUCKET_ROWS, GROUP_ROWS, LISTED_BYTES, LISTED_KEYS, setting
 
@@ -30,6 +30,7 @@ _MOST_ROWS_PER_FILE = 1_000_000
 _FALSE_POSITIVES = 1e-6
 # Planning with a list of keys costs about as much as handing it to so many files.
 _FILES_PER_PLAN = 64
+_BYTES_PER_FOUND_ROW = 8
 
 
 def keyed_writer(rows: DataFrame, key: str, size: int, partitions: list[str], is_tiny: bool) -> DataFrameWriter:
@@ -85,9 +86,12 @@ class WantedKeys:
             matches &= F.coalesce(BUCKET, F.lit(1)) == F.col("_bucket")
         return self._screened(stored, key).join(F.broadcast(wanted), matches, "left_semi")
 
-    def join(self, rows: DataFrame, found: DataFrame, on: str, how: str) -> DataFrame:
-        """Join ``rows`` to what was ``found``: at most one short row for each of the keys."""
-        return rows.join(F.broadcast(found), on, how) if self.is_small else lookup(rows, found, [on], how)
+    def can_broadcast(self, found: DataFrame) -> bool:
+        """Whether what was ``found``, one short row per ``key``, fits. Of many keys, often only few are found."""
+        if self.is_small:
+            return True
+        size, key_bytes = found.agg(F.count("*"), total(F.octet_length("key"))).first()
+        return fits_broadcast(found, size, key_bytes // max(size, 1) + _BYTES_PER_FOUND_ROW)
 
     def _screened(self, stored: DataFrame, key: str) -> DataFrame:
         """``stored`` with the keys as a filter for Parquet, wherever that is cheaper than reading the key column.

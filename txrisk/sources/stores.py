@@ -16,6 +16,7 @@ from txrisk.functions.structs import stacked
 from txrisk.graph.edges import distinct_accounts, edge_records, latest_marks, with_marks
 from txrisk.operators.alerts import alert_records, new_confirmations, with_confirmations
 from txrisk.operators.dashboard import SNAPSHOT
+from txrisk.operators.joins import lookup
 from txrisk.operators.ordering import first_per_key, number_rows
 from txrisk.operators.rules import RULE_HITS
 from txrisk.session import materialize
@@ -84,12 +85,23 @@ class Stores:
         found = [getattr(self, name).find(ids).select(_ID, F.lit(name)) for name in ("transactions", "edges", "alerts")]
         found.append(self.accounts.find(parties).select("account_id", F.lit("accounts")))
         found = reduce(DataFrame.union, found).toDF("key", "store")
-        held = materialize(found.groupBy("key").agg(F.collect_set("store")))
-        transfers = wanted.join(transfers, held.toDF(_ID, _HELD_BY), _ID, "left")
-        for party in _PARTIES:
-            transfers = wanted.join(transfers, held.toDF(f"{party}_id", f"{party}_known"), f"{party}_id", "left")
-        known = {f"{party}_known": F.expr(f"array_contains({party}_known, 'accounts') <=> true") for party in _PARTIES}
-        return transfers.withColumns(known).withMetadata(_HELD_BY, {"size": size})
+        held = materialize(found.groupBy("key").agg(F.collect_set("store").alias("stores")))
+        known_ids = held.where("stores != array('accounts')")
+        known_accounts = held.where("array_contains(stores, 'accounts')").select("key", F.lit(True))
+        few_ids, few_accounts = map(wanted.can_broadcast, (known_ids, known_accounts))
+        sides = [(known_ids.toDF(_ID, _HELD_BY), few_ids)]
+        sides += [(known_accounts.toDF(f"{party}_id", f"{party}_known"), few_accounts) for party in _PARTIES]
+
+        marked = transfers
+        for side, fits in sides:
+            on = side.columns[:1]
+            # Keys are counted in the bare transfers, or each join would run those before it once more.
+            sizes = None if fits else transfers.groupBy(on).count()
+            marked = marked.join(F.broadcast(side), on, "left") if fits else lookup(marked, side, on, "left", sizes)
+        marked = marked.withColumns({f"{party}_known": F.isnotnull(f"{party}_known") for party in _PARTIES})
+        # Featurizing reads the transfers several times, which must not repeat a shuffle.
+        marked = marked if few_ids and few_accounts else materialize(marked)
+        return marked.withMetadata(_HELD_BY, {"size": size})
 
     def add_transactions(self, transfers: DataFrame, batch: str | None = None) -> None:
         """Log the first delivery of each clean transfer that the log lacks."""
