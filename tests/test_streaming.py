@@ -11,6 +11,7 @@ from pathlib import Path
 from unittest import mock
 from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
@@ -28,6 +29,7 @@ from tests.support import (
     frame,
     message,
     records,
+    session_settings,
     transfer,
     tuples,
     watching_checkpoints,
@@ -44,7 +46,7 @@ from txrisk.operators.cleaning import clean
 from txrisk.operators.dashboard import snapshot_fields
 from txrisk.operators.features import featurize, history_state, with_history_features
 from txrisk.operators.rules import Rules
-from txrisk.session import checkpoint_scope, materialize, run_together, shared_folder
+from txrisk.session import PARTITION_ROWS, checkpoint_scope, materialize, run_together, shared_folder
 from txrisk.sources.messages import decode_messages
 from txrisk.sources.stores import Stores
 from txrisk.sources.tables import Table
@@ -370,3 +372,11 @@ def test_a_rescan_finds_what_a_batch_scan_does_without_copying_the_old_edges(spa
     findings = stores.findings.read(watch.last_scan())
     assert_same_rows(findings, scan(TransferGraph.snapshot(stores.read_edges()), NOON, together, settings).findings)
     assert set(column(findings, "pattern")) == {"cycle", "ring", "burst", "hub"} and max(sizes) == 400
+
+
+def test_many_tasks_can_share_a_replayed_batch(spark, tmp_path):
+    with session_settings(spark, {PARTITION_ROWS: 100}):
+        replay = stage_replay(spark.range(1000), ["id"], str(tmp_path / "replay"), 500)
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("part-*.parquet")]
+    assert max(file.row_group(group).num_rows for file in files for group in range(file.num_row_groups)) == 100
+    assert [column(replay.read(name), "id") for name in replay.batches()] == [[*range(500)], [*range(500, 1000)]]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txrisk.schemas import TEXT, record
-from txrisk.session import one_row
+from txrisk.session import PARTITION_ROWS, one_row, setting
 from txrisk.sources.files import Files
 
 _NAME = "%012d"
@@ -23,11 +23,16 @@ _OPENS = "opens_batch"
 
 
 def write_batches(rows: DataFrame, index: Column, path: str, rows_per_batch: int, columns: list[str]) -> None:
-    """Write the ``columns`` of ``rows``, in one job, as batches of consecutive ``index``, which counts from 0."""
+    """Write the ``columns`` of ``rows``, in one job, as batches of consecutive ``index``, which counts from 0.
+
+    Rows are written where they lie, so they should lie in runs of ``index``, as they do once numbered. Row groups
+    are kept small, because each is read, and so decoded, by a single task.
+    """
     number = F.format_string(_NAME, F.call_function("div", index, F.lit(rows_per_batch)))
     batches = rows.select(*columns, number.alias("batch"), (index % rows_per_batch == 0).alias(_OPENS))
     with Files(rows.sparkSession).publishing(path) as draft:
-        batches.hint("rebalance", "batch").write.partitionBy("batch", _OPENS).parquet(draft)
+        writer = batches.write.option("parquet.block.row.count.limit", setting(rows.sparkSession, PARTITION_ROWS))
+        writer.partitionBy("batch", _OPENS).parquet(draft)
 
 
 def holds_batches(spark: SparkSession, path: str) -> bool:

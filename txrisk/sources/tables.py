@@ -19,7 +19,7 @@ from pyspark.sql.types import DateType, StructType
 
 from txrisk.functions.times import DAY, JSON_TIMES, utc_date
 from txrisk.schemas import INT, LONG, TEXT, record
-from txrisk.session import PARTITION_ROWS, empty_frame, materialize, setting
+from txrisk.session import GROUP_ROWS, PARTITION_ROWS, empty_frame, materialize, setting
 from txrisk.sources.batch_source import holds_batches, stream_batches
 from txrisk.sources.files import Files
 from txrisk.sources.keys import BUCKET, WantedKeys, keyed_writer, without_known
@@ -75,6 +75,8 @@ class Table:
         else:
             # Rebalancing merges small partitions into few files and splits a busy day over many tasks.
             writer = (rows.coalesce(1) if is_tiny else rows.hint("rebalance", *days)).write.partitionBy(days)
+            # Readers can share a large file only by its row groups.
+            writer = writer.option("parquet.block.row.count.limit", setting(self.spark, GROUP_ROWS))
         with Files(self.spark).publishing(self._folder(batch or uuid.uuid4().hex)) as draft:
             writer.save(draft, self.file_format, **self._options())
 
