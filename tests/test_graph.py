@@ -24,6 +24,7 @@ from tests.support import (
     tuples,
     watching_checkpoints,
 )
+from txrisk.graph import tiles
 from txrisk.graph.bursts import BurstRule, audit_bursts, detect_bursts
 from txrisk.graph.cases import group_into_cases
 from txrisk.graph.communities import community_summary, detect_rings
@@ -141,6 +142,27 @@ def test_communities_do_not_depend_on_the_partitioning(spark, request):
     assert_same_rows(louvain(TransferGraph.of(graph.edges.repartition(5))).membership, plain)
 
 
+def test_sweeps_over_tiles_choose_like_sweeps_by_joins(spark, as_if_large, monkeypatch):
+    rng = random.Random(7)
+    accounts = ["hub"] * 12 + [f"Ç{number}" for number in range(40)]
+    edges = [edge(n, rng.choice(accounts), rng.choice(accounts), rng.choice([0, 1, 1, 2])) for n in range(70)]
+    graph, shards, appraise = graph_of(spark, edges), [], tiles.Tiles.appraise
+    monkeypatch.setattr(tiles.Tiles, "appraise", lambda *given: shards.append(given[0].shards) or appraise(*given))
+    by_joins = louvain(graph, max_levels=1, max_sweeps=4)
+    assert not shards
+    monkeypatch.setattr(tiles, "_FEWEST_PARTITIONS", 1)
+    by_tiles = louvain(graph, max_levels=1, max_sweeps=4)
+    assert len(shards) == 4 and by_tiles.modularity == by_joins.modularity
+    assert_same_rows(by_tiles.membership, by_joins.membership)
+
+
+def test_a_node_with_more_ties_than_a_shard_holds_is_left_to_the_salted_joins(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "_TIES_PER_SHARD", 10)
+    ties = spark.range(11).selectExpr("'hub' AS src", "string(id) AS dst", "1L AS weight")
+    with tiles.tiled(ties, 10**6, may_have_hubs=True) as laid_out:
+        assert laid_out is None
+
+
 def test_a_hierarchy_of_many_levels_is_planned_as_cheaply_as_its_first(spark, monkeypatch):
     estimates, merge = [], TransferGraph.of.__func__
 
