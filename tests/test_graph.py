@@ -156,6 +156,19 @@ def test_sweeps_over_tiles_choose_like_sweeps_by_joins(spark, as_if_large, monke
     assert_same_rows(by_tiles.membership, by_joins.membership)
 
 
+def test_a_sweep_shuffles_labels_and_no_ties(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "_FEWEST_PARTITIONS", 1)
+    ties = spark.range(300**2).selectExpr("string(id DIV 300) AS src", "string(id % 300) AS dst", "1L AS weight")
+    labels = spark.range(300).selectExpr("string(id)", "300L", "string(id)", "300L")
+    frame_class, shuffled = type(ties), []
+    deal = frame_class.repartitionById
+    with tiles.tiled(ties, 300**2, may_have_hubs=False) as laid_out:
+        monkeypatch.setattr(frame_class, "repartitionById", lambda *given: shuffled.append(given[0]) or deal(*given))
+        choices = laid_out.appraise(labels.toDF("node", "strength", "community", "volume"), 300**2)
+        assert column(choices, "regret") == [0] * 300
+        assert 0 < sum(rows.toArrow().nbytes for rows in shuffled) < 2 * 300**2
+
+
 def test_a_node_with_more_ties_than_a_shard_holds_is_left_to_the_salted_joins(spark, monkeypatch):
     monkeypatch.setattr(tiles, "_TIES_PER_SHARD", 10)
     ties = spark.range(11).selectExpr("'hub' AS src", "string(id) AS dst", "1L AS weight")
