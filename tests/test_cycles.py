@@ -27,6 +27,7 @@ from txrisk.graph.cycle_census import accounts_in_cycles, cycle_edges
 from txrisk.graph.cycle_closures import closing_edges
 from txrisk.graph.cycles import CycleRule, detect_cycles
 from txrisk.graph.edges import TransferGraph
+from txrisk.graph.wedges import Wedges
 from txrisk.schemas import ALERTS
 
 
@@ -259,3 +260,12 @@ def test_doubling_a_batch_of_36_hours_about_doubles_the_rows(spark):
             assert len(closures(spark, over_36_hours(size, size))) > 2.5 * size
         peaks.append(max(sizes))
     assert peaks[1] < 2.5 * peaks[0] and peaks[1] < 30 * 1_600
+
+
+def test_halves_are_made_only_from_the_wedges_on_loops(spark):
+    links = [*zip("ABCDE", "BCDEA"), *[(f"line {n}", f"line {n + 1}") for n in range(50)]]
+    wedges = Wedges(graph_of(spark, [edge(n, *link) for n, link in enumerate(links)]), 5)
+    with intermediate_sizes(spark) as sizes:
+        found = wedges.halves()
+    assert sizes[0] > 40 and sizes[-1] == 2
+    assert tuples(found, "is_trip", "accounts") == [(False, list("EABC")), (True, list("CDE"))]

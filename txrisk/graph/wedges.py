@@ -98,25 +98,36 @@ class Wedges:
         def along_the_links(*nodes: Column | str) -> Column:
             return F.when(F.col("forward"), F.array(*nodes)).otherwise(F.array(*reversed(nodes)))
 
-        sizes = materialize(self._rows.groupBy(*BUNDLE).count())
+        # Bundles are matched by their root's account, which is far cheaper to shuffle and sort than its node.
+        rows = self._rows.withColumns({"top": F.col("root"), "root": F.col("root.account")})
+        sizes = materialize(rows.groupBy(*BUNDLE, "top.degree").count())
         opposite = sizes.select("root", ~F.col("forward"), "end", "count").toDF(*BUNDLE, "other")
-        nodes = along_the_links("root", "via", "target")
+
+        # A step that ends in an opposite bundle is below the root. The degrees only rule out others early.
+        steps = self._onward.selectExpr("end", "forward", "target.account AS beyond", "target.degree AS rank")
+        stepped = self._busy.join(steps, sizes, ["end", "forward"], "beyond").where("rank <= degree AND beyond != root")
+        reaches = stepped.select(*BUNDLE, "beyond", "count").union(sizes.select(*BUNDLE, "end", "count"))
+        meetings = self._busy.join(reaches.toDF("root", "forward", "foot", "end", "count"), opposite, BUNDLE, "foot")
+        meetings = meetings.where("foot = end OR count < other OR count = other AND forward")
+        meetings = materialize(meetings.select("root", "forward", "foot", "end").toDF(*BUNDLE, "beyond"))
+        direct, bridges = meetings.where("end = beyond").select(*BUNDLE), meetings.where("end != beyond")
+        awaited = direct.union(bridges.select("root", ~F.col("forward"), "beyond"))
+
+        # Most wedges lie on no loop, so they go through one join only.
+        on_loops = awaited.union(bridges.select(*BUNDLE)).distinct()
+        rows = materialize(self._busy.join(rows, on_loops, BUNDLE, "via", "left_semi"))
+        nodes = along_the_links("top", "via", "target")
         accounts, is_first = nodes["account"], nodes[0] < nodes[2]
         spun = [
             F.when(may_spin & (nodes[n]["self_transfers"] > 0), F.array_insert(accounts, n + 1, accounts[n]))
             for n, may_spin in enumerate((is_first, F.lit(True), is_first))
         ]
-        met = self._busy.join(self._rows, opposite, BUNDLE, "via", "left_semi")
+        met = self._busy.join(rows, direct, BUNDLE, "via", "left_semi")
         met = met.select(F.explode(F.array_compact(F.array(F.when(is_first, accounts), *spun))).alias("accounts"))
+        bridged = self._busy.pair(rows, bridges, BUNDLE).where("via.account != beyond")
+        ways_back = met.union(bridged.select(along_the_links("root", "via.account", "end", "beyond")))
 
-        bridges = self._stepped(sizes).withColumns({"foot": F.col("end"), "end": F.col("target.account")})
-        bridges = self._busy.join(bridges, opposite, BUNDLE, "foot").where("count < other OR count = other AND forward")
-        bridges = bridges.select("root", "forward", "foot", "target").toDF(*BUNDLE, "beyond")
-        bridged = self._busy.pair(self._rows, bridges, BUNDLE).where("via != beyond")
-        ways_back = met.union(bridged.select(along_the_links("root", "via", "target", "beyond")["account"]))
-
-        awaited = opposite.select(*BUNDLE).union(bridges.select("root", ~F.col("forward"), "beyond.account")).distinct()
-        trips = self._busy.join(self._rows, awaited, BUNDLE, "via", "left_semi").select(accounts, F.lit(True))
+        trips = self._busy.join(rows, awaited.distinct(), BUNDLE, "via", "left_semi").select(accounts, F.lit(True))
         halves = ways_back.withColumn("is_trip", F.lit(False)).union(trips)
         return halves.where(F.size("accounts") - 1 + routes.MIN_LENGTH <= self._max_depth)
 
