@@ -1,10 +1,14 @@
 """The layout of a table's files."""
 
+from unittest import mock
+
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
-from tests.support import column, session_settings
+from tests.support import column, plan_of, session_settings
 from txrisk.schemas import LONG, record
-from txrisk.session import GROUP_ROWS
+from txrisk.session import BUCKET_ROWS, GROUP_ROWS
+from txrisk.sources.keys import WantedKeys
 from txrisk.sources.tables import Table
 
 
@@ -15,3 +19,17 @@ def test_a_compacted_file_can_be_read_by_many_tasks(spark, tmp_path):
         table.compact_into(copy)
     assert [pq.read_metadata(path).num_row_groups for path in (tmp_path / "copy").rglob("part-*.parquet")] == [10]
     assert column(copy.read(), "id") == [*range(1000)]
+
+
+def test_a_batch_that_is_laid_out_is_compacted_without_a_shuffle(spark, tmp_path):
+    table, copy, wider = (Table(spark, str(tmp_path / name), record(id=LONG), key="id") for name in "abc")
+    with mock.patch.object(DataFrameWriter, "save", autospec=True, side_effect=DataFrameWriter.save) as save:
+        table.append(spark.range(1000), "import")
+        table.compact_into(copy)
+        with session_settings(spark, {BUCKET_ROWS: 50}):
+            copy.compact_into(wider)
+    assert ["Exchange" in plan_of(call.args[0]._df) for call in save.call_args_list] == [True, False, True]
+    assert [len(stored.read().inputFiles()) for stored in (copy, wider)] == [1, 16]
+    assert column(copy.read("import"), "id") == column(wider.find(WantedKeys.of(copy.read())), "id") == [*range(1000)]
+    (path,) = (tmp_path / "b").rglob("part-*.parquet")
+    assert pq.read_metadata(path).row_group(0).column(0).compression == "ZSTD"

@@ -32,7 +32,7 @@ def write_batches(rows: DataFrame, index: Column, path: str, rows_per_batch: int
     batches = rows.select(*columns, number.alias("batch"), (index % rows_per_batch == 0).alias(_OPENS))
     with Files(rows.sparkSession).publishing(path) as draft:
         writer = batches.write.option("parquet.block.row.count.limit", setting(rows.sparkSession, PARTITION_ROWS))
-        writer.partitionBy("batch", _OPENS).parquet(draft)
+        writer.partitionBy("batch", _OPENS).parquet(draft, compression="zstd")
 
 
 def holds_batches(spark: SparkSession, path: str) -> bool:

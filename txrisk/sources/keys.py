@@ -33,14 +33,18 @@ _FILES_PER_PLAN = 64
 _BYTES_PER_FOUND_ROW = 8
 
 
-def keyed_writer(rows: DataFrame, key: str, size: int, partitions: list[str], is_tiny: bool) -> DataFrameWriter:
+def keyed_writer(
+    rows: DataFrame, key: str, size: int, partitions: list[str], is_tiny: bool, stored_width: int = 0
+) -> DataFrameWriter:
     """Lay ``rows`` out for lookups by ``key``, given that each of the other ``partitions`` has about ``size``.
 
-    A write that ``is_tiny`` is done by one task, without a shuffle.
+    A write that ``is_tiny`` is done by one task, without a shuffle. Nor is there one for rows that are read from
+    a single earlier write with a ``stored_width`` of at least as many buckets, as each of those lies in one of these.
     """
     width = max(width for width in _WIDTHS if width == 1 or width * setting(rows.sparkSession, BUCKET_ROWS) <= size)
     rows, partitions = rows.withColumn(BUCKET, _bucket(key, width)), [*partitions, BUCKET]
-    rows = rows.coalesce(1) if is_tiny else rows.hint("rebalance", *partitions)
+    if stored_width < width:
+        rows = rows.coalesce(1) if is_tiny else rows.hint("rebalance", *partitions)
     group_rows = setting(rows.sparkSession, GROUP_ROWS)
     options = {
         "maxRecordsPerFile": _MOST_ROWS_PER_FILE,

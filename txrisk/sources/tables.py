@@ -62,6 +62,9 @@ class Table:
         A keyed table first counts them to size its buckets and filters, unless it is told their rough ``size``.
         Rows that are known to be few are written by one task, without a shuffle.
         """
+        self._write(rows, batch, size)
+
+    def _write(self, rows: DataFrame, batch: str | None, size: int | None = None, stored_width: int = 0) -> None:
         if self.has(batch):
             return
         rows, days = rows.to(self.schema), ["day"] if self.dated_by else []
@@ -71,12 +74,14 @@ class Table:
         if self.key:
             if size is None:
                 size = rows.groupBy(*days).count().agg(F.max("count")).first()[0] or 0
-            writer = keyed_writer(rows, self.key, size, days, is_tiny)
+            writer = keyed_writer(rows, self.key, size, days, is_tiny, stored_width)
         else:
             # Rebalancing merges small partitions into few files and splits a busy day over many tasks.
             writer = (rows.coalesce(1) if is_tiny else rows.hint("rebalance", *days)).write.partitionBy(days)
             # Readers can share a large file only by its row groups.
             writer = writer.option("parquet.block.row.count.limit", setting(self.spark, GROUP_ROWS))
+        if self.file_format == "parquet":
+            writer = writer.option("compression", "zstd")
         with Files(self.spark).publishing(self._folder(batch or uuid.uuid4().hex)) as draft:
             writer.save(draft, self.file_format, **self._options())
 
@@ -102,7 +107,15 @@ class Table:
         if len(newest) < len(batches):
             target.append(self.read_with_batch().where(~F.col("batch").isin(*newest)), MERGED)
         for name in newest:
-            target.append(self.read(name), name)
+            self.copy_batch(name, target)
+
+    def copy_batch(self, batch: str, target: Table) -> None:
+        """Append one batch to ``target`` under its name. If it is laid out for that already, it is not shuffled."""
+        width = 0
+        if self.key and (self.key, self.dated_by) == (target.key, target.dated_by):
+            bucket = self._load(self._folder(batch)).select(BUCKET).first()
+            width = 2 ** bucket[0].bit_length() // 2 if bucket and bucket[0] else 0
+        target._write(self.read(batch), batch, stored_width=width)
 
     def read(self, batch: str | None = None) -> DataFrame:
         """All rows, or those of one batch, as of this call; later appends don't show."""
@@ -179,7 +192,7 @@ class UpsertTable:
         """Copy the last version, which may be repeated, and the state that it changed."""
         if last := self._changes.last_batch():
             target._changes.append(self._newest(self._changes.read().where(F.col("version") < int(last))), MERGED)
-            target._changes.append(self._changes.read(last), last)
+            self._changes.copy_batch(last, target._changes)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return changes.groupBy(*self._key).agg(F.max_by(F.struct("*"), "version").alias("row")).select("row.*")
