@@ -26,6 +26,8 @@ BUCKET = "key_bucket"
 # numbered from their count on, which tells the widths apart: a key has one possible bucket of each width.
 _WIDTHS = (1, 16, 256, 4096, 65_536)
 _MOST_ROWS_PER_FILE = 1_000_000
+# A bucket of a write is shared among as many tasks as get at least so many of its rows.
+_ROWS_PER_WRITER = 125_000
 # As Parquet's filters do worse than asked, 8,000 absent keys open one row group in 20. It takes 5 to 10 bytes a key.
 _FALSE_POSITIVES = 1e-6
 # Planning with a list of keys costs about as much as handing it to so many files.
@@ -43,7 +45,11 @@ def keyed_writer(
     """
     width = max(width for width in _WIDTHS if width == 1 or width * setting(rows.sparkSession, BUCKET_ROWS) <= size)
     rows, partitions = rows.withColumn(BUCKET, _bucket(key, width)), [*partitions, BUCKET]
-    if stored_width < width:
+    writers = size // (width * _ROWS_PER_WRITER)
+    if stored_width < width and writers > 1:
+        rows = rows.withColumn("_writer", F.pmod(F.hash(key), F.lit(writers)))
+        rows = rows.hint("rebalance", *partitions, "_writer").drop("_writer")
+    elif stored_width < width:
         rows = rows.coalesce(1) if is_tiny else rows.hint("rebalance", *partitions)
     group_rows = setting(rows.sparkSession, GROUP_ROWS)
     options = {

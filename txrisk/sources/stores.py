@@ -19,7 +19,7 @@ from txrisk.operators.dashboard import SNAPSHOT
 from txrisk.operators.joins import lookup
 from txrisk.operators.ordering import first_per_key, number_rows
 from txrisk.operators.rules import RULE_HITS
-from txrisk.session import materialize
+from txrisk.session import SLICE_ROWS, materialize, setting
 from txrisk.sources.alert_file import AlertFile
 from txrisk.sources.keys import WantedKeys
 from txrisk.sources.tables import Table
@@ -128,8 +128,10 @@ class Stores:
         if self._last_edge_id is None:
             self._last_edge_id = self.edges.read().agg(F.max("edge_id")).first()[0] or 0
         edges, size = edge_records(_lacking(transfers, "edges"), fraud_ids), looked_up_size(transfers)
-        if size is None:
+        # Numbering reads a long batch several times, which must not repeat the search for first deliveries.
+        if size is None or size > setting(self.spark, SLICE_ROWS):
             edges = materialize(edges)
+        if size is None:
             size = edges.count()
         edges = number_rows(edges, ["seq"], "edge_id", longest=size)
         edges = edges.withColumns({"edge_id": F.col("edge_id") + self._last_edge_id, "graph_pattern": F.lit(None)})
