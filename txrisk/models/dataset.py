@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import total
@@ -22,6 +22,8 @@ logger = logging.getLogger(__name__)
 LABELS = (0, 1)
 SEED = 42
 TEST_SHARE = 0.2
+# Hashes are counted in ranges that share so many leading bits.
+_RANGE_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -85,21 +87,35 @@ def class_sizes(rows: DataFrame) -> dict[int, int]:
 def stratified_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split_name``: exactly ``test_share`` of each label, rounded, is ``test``; the rest is ``train``.
 
-    The rows with the lowest hashes are held out. Only their keys are ranked, to find where each class
-    is cut; the rows themselves are not shuffled.
+    The rows with the lowest hashes are held out. Hashes are counted by range, and only the keys in the range where
+    a class is cut are ranked; the rows themselves are not shuffled.
     """
     rows = materialize(rows)
     draw = F.xxhash64(F.lit(seed), "line_pos")
-    held_out = F.lit([int(size * test_share + 0.5) for size in class_sizes(rows).values()])[F.col("label")]
-    ranked = number_rows(rows.select("label", draw.alias("draw"), "line_pos"), ["draw", "line_pos"], "rank", ["label"])
     is_test = F.lit(False)
-    # One row per label: the last one that is held out.
-    for last in ranked.where(F.col("rank") == held_out).collect():
+    for last in _last_held_out(rows.select("label", draw.alias("draw"), "line_pos"), test_share):
         is_drawn = (draw < last.draw) | ((draw == last.draw) & (F.col("line_pos") <= last.line_pos))
         is_test |= (F.col("label") == last.label) & is_drawn
     return rows.withColumn("split_name", F.when(is_test, "test").otherwise("train"))
 
 
+def _last_held_out(keys: DataFrame, test_share: float) -> list[Row]:
+    """For each label that has held-out rows, the last of them by ``draw`` and ``line_pos``."""
+    keys = keys.withColumn("range", F.shiftright("draw", 64 - _RANGE_BITS))
+    counted = keys.where(F.col("label").isin(*LABELS)).groupBy("label", "range").count().collect()
+    wanted, longest = F.lit(None).cast("long"), 0
+    for label in LABELS:
+        ranges = sorted((number, size) for own, number, size in counted if own == label)
+        rank = int(sum(size for _, size in ranges) * test_share + 0.5)
+        for number, size in ranges:
+            if 0 < rank <= size:
+                wanted = F.when((F.col("label") == label) & (F.col("range") == number), rank).otherwise(wanted)
+                longest = max(longest, size)
+            rank -= size
+    near = keys.withColumn("wanted", wanted).where(F.col("wanted").isNotNull())
+    return number_rows(near, ["draw", "line_pos"], "rank", ["label"], longest).where("rank = wanted").collect()
+
+
 def split_history(lines: DataFrame) -> DataFrame:
     """The training set of the history lines, split as usual."""
     return stratified_split(training_set(lines).rows)

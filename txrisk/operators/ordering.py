@@ -4,7 +4,7 @@ A window sends each of its partitions to a single task, which fails when one sen
 all rows or when there is no partition key at all. So the rows are first cut into *slices*: ranges of
 ``(key, order)`` between sampled rows. Windows run per ``(key, slice)``, and the little that a slice
 needs from its predecessors is handed over separately. Only a key that straddles a cut hands anything
-over, so that data is bounded by the number of cuts.
+over, so that data is bounded by the number of cuts. A key that holds no whole slice is not cut at all.
 
 ``order`` must be unique within a key, and keys must not be null. The input is read three times (to
 sample, to hand over and to compute), so materialize it first if it is costly. A caller who knows that no
@@ -13,7 +13,9 @@ key has over ``longest`` rows can say so; if these fit in one slice, the input i
 
 from __future__ import annotations
 
+import json
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -145,7 +147,7 @@ def _sliced(df: DataFrame, key: Sequence[str], order: Sequence[str], longest: in
         return sliced, False
     position = F.struct(*key, *order)
     positions = df.select(position.alias("cut"))
-    cuts, cut_type = _sample_cuts(positions), positions.schema["cut"].dataType
+    cuts, cut_type = _within_long_keys(_sample_cuts(positions), key), positions.schema["cut"].dataType
     if not cuts:
         return sliced, False
 
@@ -163,6 +165,15 @@ def _sliced(df: DataFrame, key: Sequence[str], order: Sequence[str], longest: in
     return sliced.select(*df.columns, stacked([{"_slice": index, "_continues": continues}])), True
 
 
+def _within_long_keys(cuts: list[str], key: Sequence[str]) -> list[str]:
+    """The cuts that share their key with another. Any other key is under two slices long, and can stay whole."""
+    if not key:
+        return cuts
+    keys = [repr([json.loads(cut).get(name) for name in key]) for cut in cuts]
+    counts = Counter(keys)
+    return [cut for cut, own in zip(cuts, keys) if counts[own] > 1]
+
+
 def _constant(cuts: Sequence[str], cut_type: DataType) -> Column:
     return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(cut_type), JSON_TIMES)
 
