@@ -21,10 +21,11 @@ from tests.support import (
     records,
     run_sql,
     runs,
+    session_settings,
     tuples,
     watching_checkpoints,
 )
-from txrisk.graph import tiles
+from txrisk.graph import score_tiles, tiles
 from txrisk.graph.bursts import BurstRule, audit_bursts, detect_bursts
 from txrisk.graph.cases import group_into_cases
 from txrisk.graph.communities import community_summary, detect_rings
@@ -36,7 +37,7 @@ from txrisk.graph.tracing import trace_funds
 from txrisk.plans import graph as graph_queries
 from txrisk.plans import graph_sql
 from txrisk.schemas import ALERTS
-from txrisk.session import materialize_measured
+from txrisk.session import materialize_measured, shuffle_partitions
 from txrisk.streaming.runner import one_side, side_by_side
 
 
@@ -107,6 +108,26 @@ def test_pagerank_follows_amounts_and_ignores_empty_transfers(spark):
     assert column(pagerank(graph), "pagerank_score", "account_id") == pytest.approx([0.15, 0.245625, 0.181875, 0.15])
 
 
+def test_updates_over_tiles_score_like_updates_by_joins(spark, as_if_large, monkeypatch):
+    rng, tiled = random.Random(7), []
+    accounts = ["hub"] * 12 + [f"Ç{number}" for number in range(40)]
+    edges = [edge(n, rng.choice(accounts), rng.choice(accounts), rng.choice([0, 1, 1, 2])) for n in range(70)]
+    graph = graph_of(spark, edges)
+    monkeypatch.setattr(score_tiles, "sharded", lambda *given: tiled.append(given) or tiles.sharded(*given))
+    by_joins = dict(pagerank(graph, updates=7).collect())
+    assert not tiled
+    monkeypatch.setattr(tiles, "_FEWEST_PARTITIONS", 1)
+    assert dict(pagerank(graph, updates=7).collect()) == pytest.approx(by_joins, rel=1e-12)
+    assert tiled
+
+
+def test_a_loop_has_one_task_per_core_until_these_grow_large(spark):
+    graph, cores = graph_of(spark, edges_along("AB")), spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 100 * cores}):
+        loops = [TransferGraph(graph.edges, cores * size, graph.busy).for_iteration() for size in (300_000, 1_000_000)]
+    assert [shuffle_partitions(loop.edges.sparkSession) for loop in loops] == [cores, 3 * cores]
+
+
 def test_two_joined_triangles_are_two_communities(spark):
     graph = graph_of(spark, [*edges_along("AB BC CA DE EF FD CD"), edge(9, "Y", "Z", 0)])
     found = louvain(graph)
