@@ -28,6 +28,7 @@ from txrisk.graph.cycle_closures import closing_edges
 from txrisk.graph.cycles import CycleRule, detect_cycles
 from txrisk.graph.edges import TransferGraph
 from txrisk.graph.wedges import Wedges
+from txrisk.operators.joins import HotKeys
 from txrisk.schemas import ALERTS
 
 
@@ -251,6 +252,17 @@ def test_closures_across_days_are_exact_when_every_junction_goes_by_paths(spark,
     assert closures(spark, edges, 30) == every_closure(edges, 30)
 
 
+def test_routes_and_paths_get_their_edges_from_one_join_of_the_graph(spark, monkeypatch):
+    monkeypatch.setattr(halves, "ROWS_PER_PATH", 0)
+    timed = over_36_hours(8, 3)
+    untimed = [edge(100, "hub", "p0", event_time=None), edge(101, "p1", "hub", event_time=None)]
+    one_way = [edge(200 + n, f"payer{n}", f"payee{n}") for n in range(1_000)]
+    with mock.patch.object(HotKeys, "pair", autospec=True, side_effect=HotKeys.pair) as pair:
+        assert closures(spark, timed + timed[:3] + untimed + one_way, 4) == every_closure(timed, 4)
+    joined = [call.args[1].count() for call in pair.call_args_list if call.args[3] == routes.LINK]
+    assert joined[0] == len(timed + one_way) and 0 < max(joined[1:]) <= len(timed)
+
+
 def test_doubling_a_batch_of_36_hours_about_doubles_the_rows(spark):
     small = over_36_hours(60, 20)
     assert closures(spark, small) == every_closure(small)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import operator
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from txrisk.functions.times import HOUR
 from txrisk.graph import routes
 from txrisk.graph.cycle_census import MAX_CENSUS_DEPTH
 from txrisk.graph.edges import TransferGraph
-from txrisk.graph.halves import closed_by_counted_pairs, halves_of, other_pairs
+from txrisk.graph.halves import closed_by_counted_pairs, halves_of, other_pairs, path_links
 from txrisk.graph.timely_sets import timely_sets
 from txrisk.graph.wedges import Wedges
 from txrisk.operators.ordering import earlier_aggregates
@@ -32,6 +33,22 @@ _FEW_NEW_EDGES = 0.05
 _FITTING, _SPREAD, _CROWDED = "fitting", "spread", "crowded"
 
 
+class _RouteEdges(NamedTuple):
+    """What one join of the graph's edges gives to all counting.
+
+    Attributes:
+        laid: Every route's edges.
+        sizes: At most how many of these there are, by ``kind`` of route.
+        most_uses: The most hops that a route has on one link.
+        on_links: The edges of the links that were asked for apart from any route.
+    """
+
+    laid: DataFrame
+    sizes: dict[str, int]
+    most_uses: int
+    on_links: DataFrame
+
+
 def closing_edges(graph: TransferGraph, max_depth: int = 5, hours: float = 24.0) -> DataFrame:
     """For each edge marked ``is_new``, the cycles on which it has the highest ``edge_id``.
 
@@ -45,7 +62,8 @@ def closing_edges(graph: TransferGraph, max_depth: int = 5, hours: float = 24.0)
     if max_depth > MAX_CENSUS_DEPTH:
         loops = routes.find_loops(graph, max_depth, _link_times).where(could_be_timely)
         chains = routes.chained(loops, max_depth, graph.busy, could_be_timely)
-        closed = _closed_on(loops.unionByName(chains).where(has_new).select("hops", is_whole), graph, max_depth, span)
+        listed = loops.unionByName(chains).where(has_new).select("hops", is_whole)
+        closed = _closed_on(_edges_by_route(listed, graph, span), max_depth, span)
     else:
         wedges = Wedges(graph, max_depth)
         loops, wide = run_together(
@@ -56,8 +74,9 @@ def closing_edges(graph: TransferGraph, max_depth: int = 5, hours: float = 24.0)
         halves = halves_of(routes.lobes_of(loops, max_depth), wide, span, graph.busy)
         whole = loops.where(has_new).select("hops").union(other_pairs(halves, graph.busy).where(could_be_timely))
         settled = halves.where("counted AND NOT by_paths").select("hops", F.lit(True)).distinct()
-        counted = materialize(_closed_on(whole.select("hops", is_whole).union(settled), graph, max_depth, span))
-        paired = closed_by_counted_pairs(halves, counted.where("is_half"), graph, span)
+        edges = _edges_by_route(whole.select("hops", is_whole).union(settled), graph, span, path_links(halves))
+        counted = materialize(_closed_on(edges, max_depth, span))
+        paired = closed_by_counted_pairs(halves, counted.where("is_half"), edges.on_links, span, graph.busy)
         closed = counted.where("NOT is_half").select(*paired.columns).union(paired)
     return closed.dropna(subset="closer").groupBy("closer.edge_id", "closer.transaction_id").agg(
         F.sum("cycles").alias("cycles_closed"),
@@ -93,12 +112,12 @@ def _link_times(edges: DataFrame) -> DataFrame:
     )
 
 
-def _closed_on(listed: DataFrame, graph: TransferGraph, max_depth: int, span: int) -> DataFrame:
+def _closed_on(route_edges: _RouteEdges, max_depth: int, span: int) -> DataFrame:
     """Per route (``accounts``, ``length``) and ``closer``: the ``cycles`` that it closes, and their best ``total``.
 
     The closer is null for all edges that are not new. A path that ``is_half`` a route is treated alike.
     """
-    laid, sizes, most_uses = _edges_by_route(listed, graph, span)
+    laid, sizes, most_uses, _ = route_edges
     columns, kind = ["accounts", "is_half", "closer", "cycles", "total"], F.col("kind")
     closing = _by_running_products(laid.where(kind == _FITTING), max_depth, most_uses).select(*columns)
     # The edges that a set has of one link can take that link's hops in any order.
@@ -139,8 +158,10 @@ def _by_running_products(laid: DataFrame, max_depth: int, most_uses: int) -> Dat
     return laid.withColumns({"cycles": cycles, "total": best}).where("cycles > 0")
 
 
-def _edges_by_route(listed: DataFrame, graph: TransferGraph, span: int) -> tuple[DataFrame, dict[str, int], int]:
-    """Every route's edges; at most how many by ``kind`` of route; and the most hops that a route has on one link.
+def _edges_by_route(
+    listed: DataFrame, graph: TransferGraph, span: int, other_links: DataFrame | None = None
+) -> _RouteEdges:
+    """The timed edges of the ``listed`` routes and of some distinct ``other_links``, from one shuffle of the graph.
 
     An edge's ``slot`` is the route's first hop on its link, and ``uses`` the number of these hops. The route
     has the ``slots`` of all its hops, and their ``ranks`` among the hops of their link.
@@ -165,7 +186,10 @@ def _edges_by_route(listed: DataFrame, graph: TransferGraph, span: int) -> tuple
     needs = "transform(array_distinct(slots), slot -> size(filter(slots, other -> other = slot))) AS needs"
     slots = shapes.drop("size").selectExpr("*", needs, "posexplode(array_distinct(slots)) AS (link, slot)")
     slots = slots.selectExpr("*", "accounts[slot] AS src", "accounts[slot + 1] AS dst", "needs[link] AS uses")
+    if other_links is not None:
+        slots = slots.unionByName(other_links, allowMissingColumns=True)
     closer = "if(is_new, struct(edge_id, transaction_id), null) AS closer"
     edges = graph.edges.selectExpr(*routes.LINK, "edge_id", "amount", "unix_micros(event_time) AS time", closer)
-    laid = graph.busy.pair(edges.dropna(subset="time"), slots, routes.LINK).drop(*routes.LINK)
-    return materialize(laid), measured, (measured["last_rank"] or 0) + 1
+    found = materialize(graph.busy.pair(edges.dropna(subset="time"), slots, routes.LINK))
+    laid, on_links = found.where("route IS NOT NULL").drop(*routes.LINK), found.where("route IS NULL")
+    return _RouteEdges(laid, measured, (measured["last_rank"] or 0) + 1, on_links.select(*edges.columns))

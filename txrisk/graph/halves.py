@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from txrisk.functions.numbers import total
 from txrisk.functions.structs import named, stacked
 from txrisk.graph import routes
-from txrisk.graph.edges import TransferGraph
 from txrisk.operators.joins import HotKeys, lookup
 from txrisk.operators.ordering import earlier_aggregates, running_totals
 from txrisk.operators.ranges import at_nodes_above, at_nodes_between
@@ -97,13 +96,22 @@ def other_pairs(halves: DataFrame, busy: HotKeys) -> DataFrame:
     return touching.unionByName(uncounted).select(F.concat("hops", "trip").alias("hops"))
 
 
-def closed_by_counted_pairs(halves: DataFrame, closed: DataFrame, graph: TransferGraph, span: int) -> DataFrame:
+def path_links(halves: DataFrame) -> DataFrame:
+    """The distinct links of the halves that are counted by paths."""
+    return halves.where("counted AND by_paths").select(F.inline("hops")).select(*routes.LINK).distinct()
+
+
+def closed_by_counted_pairs(
+    halves: DataFrame, closed: DataFrame, edges: DataFrame, span: int, busy: HotKeys
+) -> DataFrame:
     """The ``closer``, ``length``, ``cycles`` and best ``total`` of the pairs that are counted and apart.
 
     ``closed`` has the same for single settled halves, by their ``accounts``. Whichever piece of a pair is
     completed later closes it, with all that the other piece has completed by then.
+
+    ``edges`` are those on the :func:`path_links`, each with its ``time`` and, if it is new, itself as ``closer``.
     """
-    seats, seeks = _seats(_pieces(halves.where("counted"), graph, span), span, graph.busy), F.col("seeks")
+    seats, seeks = _seats(_pieces(halves.where("counted"), edges, span, busy), span, busy), F.col("seeks")
     key, arrival = [*_JUNCTION, "among_trips", "node"], F.coalesce("closer.edge_id", F.lit(_BEFORE_ALL_EDGES))
     of_wholes = lookup(closed, seats.where("path IS NULL").select(*key, seeks, "accounts"), ["accounts"])
     of_paths = seats.dropna(subset="path").select(*key, seeks, "path.*", F.lit(1).alias("cycles"))
@@ -124,7 +132,7 @@ def closed_by_counted_pairs(halves: DataFrame, closed: DataFrame, graph: Transfe
     return met.where(other("cycles") > 0).select("closer", *pair)
 
 
-def _pieces(halves: DataFrame, graph: TransferGraph, span: int) -> DataFrame:
+def _pieces(halves: DataFrame, edges: DataFrame, span: int, busy: HotKeys) -> DataFrame:
     """Each piece with its ``first`` and ``last`` time and, unless it is a whole half, its ``path``."""
     is_way_back = ~F.col("is_trip") | _is_round_trip()
     halves = halves.where(F.col("is_trip") | ~_is_round_trip()).withColumns(
@@ -136,21 +144,20 @@ def _pieces(halves: DataFrame, graph: TransferGraph, span: int) -> DataFrame:
     if spread.isEmpty():
         spread = spread.limit(0)
 
-    edge = F.struct("edge_id", "transaction_id", "is_new", "amount", F.unix_micros("event_time").alias("time"))
-    edges = graph.edges.dropna(subset="event_time").select(*routes.LINK, edge.alias("edge"))
+    edges = edges.select(*routes.LINK, F.struct("edge_id", "closer", "amount", "time").alias("edge"))
     first, last, hops = F.array_min("taken.time"), F.array_max("taken.time"), F.size("taken")
     is_complete = hops == F.size("accounts") - 1
 
     def extended(paths: DataFrame) -> DataFrame:
         paths = paths.withColumns({"src": F.col("accounts")[hops], "dst": F.col("accounts")[hops + 1]})
         taken = F.array_append("taken", F.col("edge")).alias("taken")
-        return graph.busy.pair(edges, paths, routes.LINK).select(*columns, taken).where(last - first < span)
+        return busy.pair(edges, paths, routes.LINK).select(*columns, taken).where(last - first < span)
 
     nothing = F.array().cast(f"array<{edges.schema['edge'].dataType.simpleString()}>")
     paths = materialize(extended(extended(spread.select(*columns, nothing.alias("taken")))))
-    paths, newest = paths.where(is_complete).union(extended(paths.where(~is_complete))), F.array_max("taken")
+    paths = paths.where(is_complete).union(extended(paths.where(~is_complete)))
     path = named(
-        closer=F.when(newest["is_new"], newest.dropFields("is_new", "amount", "time")),
+        closer=F.array_max("taken")["closer"],
         length=hops,
         total=F.aggregate("taken.amount", F.lit(0.0), lambda so_far, amount: so_far + amount),
     )
