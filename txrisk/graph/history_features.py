graph_history_features: shuffle each counter change and each pair once

Symptom: The features shuffled over 12 times the bytes of the transfers that they read.
Evidence: Counter changes were grouped by key and time, which merged few of them, and then shuffled again for the running totals (110 of 506 MB). Payments were deduplicated in a shuffle of their own (15 MB), and every pair of accounts was shuffled in both directions to be ranked and to find self-payers (54 MB).
Fix: Changes go straight to the running totals, and a link changes a count only where a run of payments begins or ends. Pairs are ranked once, and learn of self-payers in the same joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1020 -> 939 s, shuffle 5.43 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4597 -> 3161 s, shuffle 32.18 -> 21.58 GB, spill 2.40 -> 0.00 GB, read 2.24 -> 2.23 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 973 -> 470 MB; with hot keys, at 1 GB of input CPU 1143 -> 1100 s, shuffle 5.11 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -16,12 +16,14 @@ from txrisk.functions.numbers import to_cents
 from txrisk.functions.structs import named, stacked
 from txrisk.functions.times import HOUR
 from txrisk.operators.joins import HotKeys
-from txrisk.operators.ordering import earlier_aggregates, first_per_key
+from txrisk.operators.ordering import earlier_aggregates, first_per_key, with_neighbours
 from txrisk.session import materialize, run_together
 
 GRAPH_FEATURES = "pair_count reverse_count shared_partners sender_fan_out receiver_fan_in sender_inflow".split()
 
 _PAIR = ["low", "high"]
+# A row's role: a transfer that its key's first account sends or receives, or a change. At equal times changes go last.
+_SENDS, _RECEIVES, _CHANGES = range(3)
 # An amount enters a window and leaves it again, which only an exact sum survives without a residue. The rare
 # amounts beyond this type are summed apart, in floating point.
 _EXACT_MONEY = "decimal(28,10)"
@@ -49,11 +51,12 @@ def _pair_features(flows: DataFrame) -> DataFrame:
     counts = named(upward=(sender <= receiver).cast("long"), downward=(sender >= receiver).cast("long"))
     ties = materialize(flows.groupBy(*_PAIR).agg(F.min("time").alias("time")))
     changes = [flows.select(*_PAIR, "time", *counts), _new_shared_partners(ties)]
-    read = _totals_before(flows.select(*_PAIR, "time", "seq", (sender <= receiver).alias("is_upward")), changes, _PAIR)
+    role = F.when(sender <= receiver, _SENDS).otherwise(_RECEIVES)
+    read = _totals_before(flows.select(*_PAIR, "time", "seq", role.alias("role")), changes, _PAIR)
     return read.selectExpr(
         "seq",
-        "if(is_upward, upward, downward) AS pair_count",
-        "if(is_upward, downward, upward) AS reverse_count",
+        f"if(role = {_SENDS}, upward, downward) AS pair_count",
+        f"if(role = {_SENDS}, downward, upward) AS reverse_count",
         "shared_partners",
     )
 
@@ -63,12 +66,16 @@ def _new_shared_partners(ties: DataFrame) -> DataFrame:
 
     A triangle is found from its corner with the fewest partners, so a hub's partners are never paired.
     """
-    ends = stacked({"account": F.col(one), "partner": F.col(other)} for one, other in (_PAIR, _PAIR[::-1]))
-    arcs, busy = ties.where("low != high").select(ends, "time"), HotKeys.of(ties, *_PAIR)
-    ranks = materialize(arcs.groupBy("account").agg(F.struct(F.count("*").alias("partners"), "account")))
-    ranked = busy.join(arcs, ranks.toDF("account", "own_rank"), ["account"], "partner")
-    ranked = busy.join(ranked, ranks.toDF("partner", "rank"), ["partner"], "account")
-    upward = materialize(ranked.where("own_rank < rank").select("account", "partner", "time"))
+    is_self, busy = F.col("low") == F.col("high"), HotKeys.of(ties, *_PAIR)
+    ends = ties.select(F.explode(F.array(*_PAIR)).alias("account"), is_self.alias("is_self"))
+    accounts = materialize(ends.groupBy("account").agg(F.count_if(~F.col("is_self")), F.bool_or("is_self")))
+    ranked = ties.where(~is_self)
+    for end, other in (_PAIR, _PAIR[::-1]):
+        ranked = busy.join(ranked, accounts.toDF(end, f"{end}_partners", f"{end}_pays_itself"), [end], other)
+    ranked = materialize(ranked)
+    upward = ranked.selectExpr(
+        "if(low_partners <= high_partners, low, high)", "if(low_partners <= high_partners, high, low)", "time"
+    )
 
     sides = upward.toDF("account", "low", "to_low").join(upward.toDF("account", "high", "to_high"), "account")
     triangles = busy.join(sides.where("low < high"), ties, _PAIR, "account")
@@ -79,33 +86,41 @@ def _new_shared_partners(ties: DataFrame) -> DataFrame:
     gains = [gain(*_PAIR, "to_low", "to_high"), gain("account", "low", "to_high", "time")]
     gains = triangles.select(stacked([*gains, gain("account", "high", "to_low", "time")]))
     # An account shares all its partners with itself.
-    alone = busy.join(arcs, ties.where("low = high").select("low").toDF("account"), ["account"], "partner", "left_semi")
-    return gains.union(alone.select("account", "account", "time")).withColumn("shared_partners", F.lit(1))
+    alone = [ranked.where(f"{end}_pays_itself").select(end, end, "time") for end in _PAIR]
+    return reduce(DataFrame.union, alone, gains).withColumn("shared_partners", F.lit(1))
 
 
 def _recent_features(flows: DataFrame, span: int) -> DataFrame:
     time, link = F.col("time"), ["sender_id", "receiver_id"]
-    payments = materialize(flows.select(*link, time).distinct())
-    payments = earlier_aggregates(payments, link, ["time"], {}, {"previous": time})
-    # A link counts once: each payment takes over from when the one before it ceases to be recent.
-    starts, ends = F.greatest(time, F.col("previous") + span - 1), time + span - 1
-    partners = stacked(
-        {"account": F.col(end), "time": moment, "paid": F.lit(step * out), "paid_by": F.lit(step * (1 - out))}
-        for end, out in zip(link, (1, 0))
-        for moment, step in ((starts, 1), (ends, -1))
-    )
+    payments = with_neighbours(flows.dropna(subset="time"), link, ["time", "seq"])
+    # A link counts once: from the first of a run of payments until the last ceases to be recent.
+    opens, closes = (~(gap < span).eqNullSafe(True) for gap in (time - F.col("previous"), F.col("next") - time))
     is_rough = (exact := F.col("amount").try_cast(_EXACT_MONEY)).isNull()
-    terms = {"exact": exact, "rough": F.when(is_rough, F.col("amount")), "rough_count": is_rough.cast("int")}
-    entering, leaving = {"time": time} | terms, {"time": ends} | {name: -term for name, term in terms.items()}
-    inflows = flows.select(F.col("receiver_id").alias("account"), stacked([entering, leaving]))
-
-    parties = stacked({"account": F.col(end), "sends": F.lit(end == "sender_id")} for end in link)
-    read = _totals_before(flows.select("seq", time, parties), [payments.select(partners), inflows], ["account"])
+    entering = {"exact": exact, "rough": F.when(is_rough, F.col("amount")), "rough_count": is_rough.cast("int")}
+    leaving, ends = {name: -term for name, term in entering.items()}, time + span - 1
+
+    def change(account: str, moment: Column, **terms: Column | int) -> dict[str, Column]:
+        counters = {name: F.lit(terms.get(name)) for name in ("paid", "paid_by", *entering)}
+        return {"account": F.col(account), "time": moment} | counters
+
+    possible = [
+        change("sender_id", F.when(opens, time), paid=1),
+        change("sender_id", F.when(closes, ends), paid=-1),
+        change("receiver_id", time, paid_by=F.when(opens, 1), **entering),
+        change("receiver_id", ends, paid_by=F.when(closes, -1), **leaving),
+    ]
+    # Those without a time don't happen, and no transfer reads the ones from the last arrival on.
+    last_arrival = flows.agg(F.max(time)).first()[0]
+    changes = payments.select(stacked(possible)).where(time < last_arrival)
+
+    parties = stacked({"account": F.col(end), "role": F.lit(role)} for end, role in zip(link, (_SENDS, _RECEIVES)))
+    read = _totals_before(flows.select("seq", time, parties), [changes], ["account"])
     inflow = to_cents("exact").cast("double") + F.expr("if(rough_count > 0, rough, 0)")
+    sends = F.col("role") == _SENDS
     return read.groupBy("seq").agg(
-        F.expr("max(if(sends, paid, null))").alias("sender_fan_out"),
-        F.expr("max(if(sends, null, paid_by))").alias("receiver_fan_in"),
-        F.max(F.when(F.col("sends"), inflow)).alias("sender_inflow"),
+        F.max(F.when(sends, F.col("paid"))).alias("sender_fan_out"),
+        F.max(F.when(~sends, F.col("paid_by"))).alias("receiver_fan_in"),
+        F.max(F.when(sends, inflow)).alias("sender_inflow"),
     )
 
 
@@ -113,6 +128,7 @@ def _totals_before(readers: DataFrame, changes: list[DataFrame], key: list[str])
     """Each of the ``readers`` with the sum of every other column of ``changes`` to its key at earlier times."""
     changes = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), changes)
     counters = {name: F.col(name) for name in changes.columns if name not in (*key, "time")}
-    changes = changes.groupBy(*key, "time").agg(*[F.sum(name).alias(name) for name in counters])
-    rows = readers.unionByName(changes, allowMissingColumns=True).withColumn("is_change", F.isnull("seq"))
-    return earlier_aggregates(materialize(rows), key, ["time", "is_change", "seq"], counters, {}).where("NOT is_change")
+    # Changes are numbered too, so that a busy key's many changes at one time can be cut into slices.
+    changes = changes.withColumns({"role": F.lit(_CHANGES), "seq": F.monotonically_increasing_id()})
+    rows = materialize(readers.unionByName(changes, allowMissingColumns=True))
+    return earlier_aggregates(rows, key, ["time", "role", "seq"], counters, {}).where(F.col("role") != _CHANGES)

@@ -87,6 +87,23 @@ def trailing_aggregates(
     )
 
 
+def with_neighbours(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the ``previous`` and the ``next`` row's value of the first ``order`` column: null at a key's ends."""
+    sliced, is_cut = _sliced(df, key, order, None)
+    group, value = [*key, "_slice"], order[0]
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    rows = sliced.withColumns({"previous": F.lag(value).over(in_order), "next": F.lead(value).over(in_order)})
+    if is_cut:
+        # At most one key and two slices per cut, which bounds both broadcasts.
+        cut_keys = sliced.where("_continues").select(*key).distinct()
+        slices = Window.partitionBy(*key).orderBy("_slice")
+        beyond = named(_previous=F.lag(F.max(value)).over(slices), _next=F.lead(F.min(value)).over(slices))
+        handed_over = sliced.join(F.broadcast(cut_keys), list(key), "left_semi").groupBy(*group).agg(*beyond)
+        rows = rows.join(F.broadcast(handed_over), group, "left")
+        rows = rows.withColumns({name: F.coalesce(name, f"_{name}") for name in ("previous", "next")})
+    return rows.select(*df.columns, "previous", "next")
+
+
 def top_ranked(df: DataFrame, limit: int, order: Sequence[Column | str], rank: str) -> DataFrame:
     """The first ``limit`` rows with their rank in front. Only these few rows meet in one task."""
     position = F.row_number().over(Window.orderBy(*order))
