@@ -224,7 +224,8 @@ def test_reading_a_large_looked_up_batch_shuffles_nothing(spark, stores, limit,
 def test_edges_are_numbered_on_without_reading_the_stored_ones(spark, stores):
     stores.edges.append(frame(spark, schemas.EDGES, [edge(41, "A", "B")]))
     stores.add_edges(decided(spark, [transfer(1), transfer(2)]))
-    with mock.patch.object(Table, "read", side_effect=AssertionError):
+    forbidden = mock.Mock(side_effect=AssertionError)
+    with mock.patch.multiple(Table, read=forbidden, greatest=forbidden):
         stores.add_edges(decided(spark, [transfer(3)]))
     assert column(stores.edges.read(), "edge_id") == [41, 42, 43, 44]
 

@@ -1,12 +1,13 @@
 """The layout of a table's files."""
 
+from contextlib import contextmanager
 from unittest import mock
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrameWriter
 
-from tests.support import column, plan_of, session_settings
-from txrisk.schemas import LONG, record
+from tests.support import assert_same_rows, column, plan_of, session_settings
+from txrisk.schemas import LONG, TEXT, TIME, record
 from txrisk.session import BUCKET_ROWS, GROUP_ROWS
 from txrisk.sources.keys import WantedKeys
 from txrisk.sources.tables import Table
@@ -33,3 +34,47 @@ def test_a_batch_that_is_laid_out_is_compacted_without_a_shuffle(spark, tmp_path
     assert column(copy.read("import"), "id") == column(wider.find(WantedKeys.of(copy.read())), "id") == [*range(1000)]
     (path,) = (tmp_path / "b").rglob("part-*.parquet")
     assert pq.read_metadata(path).row_group(0).column(0).compression == "ZSTD"
+
+
+@contextmanager
+def collected_plans(spark):
+    """The plans of all that the block brings to the driver."""
+    frame_class, plans = type(spark.range(1)), []
+    collect = frame_class.collect
+
+    def watched(df):
+        plans.append(plan_of(df))
+        return collect(df)
+
+    with mock.patch.object(frame_class, "collect", watched):
+        yield plans
+
+
+def test_compaction_sizes_all_its_writes_from_the_footers(spark, tmp_path):
+    schema = record(id=TEXT, time=TIME)
+    table, copy = (Table(spark, str(tmp_path / name), schema, dated_by="time", key="id") for name in "ab")
+    # Ids repeat, and some ids and times are null. Only merged do the batches fill 16 buckets a day.
+    rows = spark.range(200).selectExpr("string(nullif(id % 90, 0)) id", "timestamp_seconds(nullif(id % 2, 0)) time")
+    for name in ("run-1", "run-2", "run-3", "import"):
+        table.append(rows, name)
+    table.append(rows.limit(0), "other-1")
+    with session_settings(spark, {BUCKET_ROWS: 10}), collected_plans(spark) as plans:
+        table.compact_into(copy)
+    assert ["PushedAggregation: [COUNT(*)]" in plan for plan in plans] == [True]
+    assert copy.batches() == ["0", "import", "other-1", "run-3"]
+    assert [len(copy.read(name).inputFiles()) > 2 for name in copy.batches()] == [True, False, False, False]
+    assert_same_rows(copy.read(), table.read())
+
+
+def test_the_greatest_value_comes_from_the_footers_unless_there_are_nulls(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), record(key=TEXT, id=LONG), key="key")
+    assert table.greatest("id") is None
+    table.append(spark.range(0).selectExpr("'a' AS key", "id"))
+    assert table.greatest("id") is None
+    for numbers in (spark.range(500, 1000), spark.range(-5, 500)):
+        table.append(numbers.selectExpr("string(id % 7) AS key", "id"))
+    with collected_plans(spark) as plans:
+        assert table.greatest("id") == 999
+    assert "PushedAggregation: [MAX(id)]" in plans[-1] and not any("PushedAggregation: []" in plan for plan in plans)
+    table.append(spark.range(3).selectExpr("'a' AS key", "CAST(null AS long) AS id"))
+    assert table.greatest("id") == 999

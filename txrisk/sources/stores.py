@@ -126,7 +126,7 @@ class Stores:
         if self.edges.has(batch):
             return
         if self._last_edge_id is None:
-            self._last_edge_id = self.edges.read().agg(F.max("edge_id")).first()[0] or 0
+            self._last_edge_id = self.edges.greatest("edge_id") or 0
         edges, size = edge_records(_lacking(transfers, "edges"), fraud_ids), looked_up_size(transfers)
         # Numbering reads a long batch several times, which must not repeat the search for first deliveries.
         if size is None or size > setting(self.spark, SLICE_ROWS):

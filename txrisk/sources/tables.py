@@ -10,8 +10,9 @@ from __future__ import annotations
 import operator
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql.types import DateType, StructType
 
 from txrisk.functions.times import DAY, JSON_TIMES, utc_date
 from txrisk.schemas import INT, LONG, TEXT, record
-from txrisk.session import GROUP_ROWS, PARTITION_ROWS, empty_frame, materialize, setting
+from txrisk.session import GROUP_ROWS, PARTITION_ROWS, empty_frame, materialize, setting, sibling_session
 from txrisk.sources.batch_source import holds_batches, stream_batches
 from txrisk.sources.files import Files
 from txrisk.sources.keys import BUCKET, WantedKeys, keyed_writer, without_known
@@ -28,6 +29,15 @@ from txrisk.sources.keys import BUCKET, WantedKeys, keyed_writer, without_known
 MERGED = "0"
 
 _MOST_TIME_FILTERS = 32
+# Spark's newer Parquet reader can take counts and maxima from the files' footers, without reading a row.
+_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": True}
+
+
+class _Layout(NamedTuple):
+    """How stored rows lie: how many their busiest day has, and in how many buckets. The defaults mean unknown."""
+
+    day_size: int | None = None
+    width: int = 0
 
 
 @dataclass(frozen=True)
@@ -56,15 +66,18 @@ class Table:
     def has(self, batch: str | None) -> bool:
         return batch is not None and Files(self.spark).exists(self._folder(batch))
 
-    def append(self, rows: DataFrame, batch: str | None = None, size: int | None = None) -> None:
+    def append(
+        self, rows: DataFrame, batch: str | None = None, size: int | None = None, day_size: int | None = None
+    ) -> None:
         """Add ``rows``, all or nothing, unless a batch of this name has been added before.
 
-        A keyed table first counts them to size its buckets and filters, unless it is told their rough ``size``.
-        Rows that are known to be few are written by one task, without a shuffle.
+        A keyed table first counts them to size its buckets and filters, unless it is told their rough ``size``
+        or the ``day_size`` of their busiest day. Rows whose ``size`` is small are written by one task, without a
+        shuffle.
         """
-        self._write(rows, batch, size)
+        self._write(rows, batch, size, _Layout(day_size))
 
-    def _write(self, rows: DataFrame, batch: str | None, size: int | None = None, stored_width: int = 0) -> None:
+    def _write(self, rows: DataFrame, batch: str | None, size: int | None, stored: _Layout) -> None:
         if self.has(batch):
             return
         rows, days = rows.to(self.schema), ["day"] if self.dated_by else []
@@ -72,9 +85,10 @@ class Table:
             rows = rows.withColumn("day", utc_date(self.dated_by))
         is_tiny = size is not None and size <= setting(self.spark, PARTITION_ROWS)
         if self.key:
+            size = stored.day_size if size is None else size
             if size is None:
                 size = rows.groupBy(*days).count().agg(F.max("count")).first()[0] or 0
-            writer = keyed_writer(rows, self.key, size, days, is_tiny, stored_width)
+            writer = keyed_writer(rows, self.key, size, days, is_tiny, stored.width)
         else:
             # Rebalancing merges small partitions into few files and splits a busy day over many tasks.
             writer = (rows.coalesce(1) if is_tiny else rows.hint("rebalance", *days)).write.partitionBy(days)
@@ -96,6 +110,13 @@ class Table:
         """The rows that have one of the ``wanted`` keys."""
         return wanted.found_in(self._load(self.path), self.key).select(*self.schema.names)
 
+    def greatest(self, column: str) -> int | None:
+        """The greatest value of an integer column, from the footers of the table's own files."""
+        footers = self._footers()
+        rows, values = footers.agg(F.count("*"), F.count(column)).first()
+        # A row group of nulls has no maximum in its footer, so a column with any is read.
+        return (footers if values == rows else self.read()).agg(F.max(column)).first()[0] if values else None
+
     def compact_into(self, target: Table) -> None:
         """Copy all rows to ``target`` in few files.
 
@@ -104,18 +125,30 @@ class Table:
         """
         batches = self.batches()
         newest = {name[: max(name.find("-"), 0)]: name for name in batches if name != MERGED}.values()
+        layouts = self._layouts(list(newest), target) if batches else {}
         if len(newest) < len(batches):
-            target.append(self.read_with_batch().where(~F.col("batch").isin(*newest)), MERGED)
+            older = self.read_with_batch().where(~F.col("batch").isin(*newest))
+            target.append(older, MERGED, day_size=layouts[MERGED].day_size)
         for name in newest:
-            self.copy_batch(name, target)
+            self.copy_batch(name, target, layouts[name])
 
-    def copy_batch(self, batch: str, target: Table) -> None:
+    def copy_batch(self, batch: str, target: Table, layout: _Layout | None = None) -> None:
         """Append one batch to ``target`` under its name. If it is laid out for that already, it is not shuffled."""
-        width = 0
-        if self.key and (self.key, self.dated_by) == (target.key, target.dated_by):
-            bucket = self._load(self._folder(batch)).select(BUCKET).first()
-            width = 2 ** bucket[0].bit_length() // 2 if bucket and bucket[0] else 0
-        target._write(self.read(batch), batch, stored_width=width)
+        target._write(self.read(batch), batch, None, layout or self._layouts([batch], target)[batch])
+
+    def _layouts(self, batches: Sequence[str], target: Table) -> dict[str, _Layout]:
+        """How each of ``batches`` lies, and all the others as ``MERGED``, as far as ``target`` is laid out alike."""
+        if not self.key or (self.key, self.dated_by) != (target.key, target.dated_by):
+            return dict.fromkeys([MERGED, *batches], _Layout())
+        days = ["day"] if self.dated_by else []
+        # Spark counts from the footers only if it groups by exactly the folders' columns.
+        folders = self._footers().groupBy("batch", *days, BUCKET).count()
+        part = F.when(F.col("batch").isin(*batches), F.col("batch")).otherwise(MERGED).alias("part")
+        per_day = folders.groupBy(part, *days).agg(F.sum("count").alias("rows"), F.min(BUCKET).alias(BUCKET))
+        layouts = dict.fromkeys([MERGED, *batches], _Layout(day_size=0))
+        for name, size, bucket in per_day.groupBy("part").agg(F.max("rows"), F.min(BUCKET)).collect():
+            layouts[name] = _Layout(size, 2 ** bucket.bit_length() // 2) if bucket else _Layout()
+        return layouts
 
     def read(self, batch: str | None = None) -> DataFrame:
         """All rows, or those of one batch, as of this call; later appends don't show."""
@@ -158,6 +191,10 @@ class Table:
             return self.spark.read.text(path)
         return self.spark.read.load(path, self.file_format, schema, **self._options())
 
+    def _footers(self) -> DataFrame:
+        """All rows, for aggregates that the footers can answer."""
+        return replace(self, spark=sibling_session(self.spark, _FROM_FOOTERS))._load(self.path)
+
     def _folder(self, batch: str) -> str:
         return f"{self.path}/batch={batch}"
 
